@@ -1,0 +1,46 @@
+"""Listing what a JSON document holds without knowing its schema or its depth."""
+
+import json
+from collections import Counter
+
+import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from cuverie.schemas import LONG, TEXT, record
+
+_TYPE_NAMES = {dict: "object", list: "array", str: "string", float: "number", bool: "boolean", type(None): "null"}
+_ARROW_PATHS = pa.list_(pa.struct([("path", pa.string()), ("json_type", pa.string()), ("values", pa.int64())]))
+
+
+def json_paths(column: str) -> Column:
+    """Entries (path, json_type, values) that count the values below a document's root; none unless it is an object.
+
+    A path joins keys with dots, and ``[]`` stands for the elements of an array.
+    """
+
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
+    def count_values(text: str) -> list[tuple[str, str, int]]:
+        try:
+            root = json.loads(text, parse_int=float, parse_constant=refuse)
+        except (TypeError, ValueError, RecursionError):
+            return []
+        found, waiting = Counter(), list(root.items()) if isinstance(root, dict) else []
+        while waiting:
+            path, value = waiting.pop()
+            found[path, _TYPE_NAMES[type(value)]] += 1
+            if isinstance(value, dict):
+                waiting += [(f"{path}.{key}", member) for key, member in value.items()]
+            elif isinstance(value, list):
+                waiting += [(f"{path}[]", element) for element in value]
+        # A key may escape half a surrogate pair, which UTF-8 cannot hold.
+        return [(path.encode(errors="replace").decode(), kind, values) for (path, kind), values in found.items()]
+
+    @F.arrow_udf(ArrayType(record(path=TEXT, json_type=TEXT, values=LONG)))
+    def paths_of(documents: pa.Array) -> pa.Array:
+        return pa.array([count_values(document.as_py()) for document in documents], _ARROW_PATHS)
+
+    return paths_of(column)
