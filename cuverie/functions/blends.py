@@ -18,10 +18,16 @@ WEAKER_SEPARATORS = ("(?<![0-9]),", "(?<!net)-(?![0-9])", " et ", r"\?")
 # What stands between the grape names of a blend, in any shop.
 SPELLING_SEPARATORS = "[0-9,;/%()?]+"
 
+# The word with which the auction shop starts a remark after the blend.
+BLENDING_REMARK = "assemblage"
+
 _GAP = r"\p{IsWhite_Space}*"
+SHARE_RANGE = f"([0-9]+){_GAP}[à-]{_GAP}([0-9]+){_GAP}%"
+
+# The forms of a boutique piece, in the order in which they are tried.
 _SHARE_FIRST = rf"(?s)\A({NUMBER}){_GAP}%(.+)\z"
 _SHARE_IN_BRACKETS = rf"(?s)\A(.+?)\(({NUMBER}){_GAP}%{_GAP}\)"
-_RANGE_FIRST = rf"(?s)\A([0-9]+){_GAP}[à-]{_GAP}([0-9]+){_GAP}%(.+)\z"
+_RANGE_FIRST = rf"(?s)\A{SHARE_RANGE}(.+)\z"
 _SHARE_LAST = rf"(?s)\A(.*?)({NUMBER}){_GAP}%\z"
 
 _GUIDE_LINK = rf"(?:({SHARE}) *% *)?https?:/(?=/)[^\p{{IsWhite_Space}},]*?/cepage_([A-Za-z_-]+)\.jsp"
@@ -95,7 +101,7 @@ def without_remark(text: str) -> str:
 
 def auction_text(grape: str) -> str:
     """An auction blend without its remarks, and with ``%`` for the ``ù`` that shares its key on French keyboards."""
-    return T.before(without_remark(T.swap(blend_text(grape), "ù", "%")), "assemblage")
+    return T.before(without_remark(T.swap(blend_text(grape), "ù", "%")), BLENDING_REMARK)
 
 
 def auction_components(text: str) -> str:

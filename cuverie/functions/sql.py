@@ -30,3 +30,23 @@ def switch(subject: str, cases: Mapping[str, str], default: str = "NULL") -> str
     """The expression that ``cases`` holds for the text value of ``subject``."""
     branches = " ".join(f"WHEN {literal(value)} THEN {sql}" for value, sql in cases.items())
     return f"CASE {subject} {branches} ELSE {default} END" if cases else default
+
+
+def stacked(rows: Mapping[str, str], *columns: str) -> str:
+    """A generator with one row per entry: its key as text in the first column, its expressions in the others."""
+    listed = ", ".join(f"{literal(key)}, {sql}" for key, sql in rows.items())
+    return f"stack({len(rows)}, {listed}) AS ({', '.join(columns)})"
+
+
+def evaluated_once(sql: str, name: str) -> str:
+    """A costly expression as a column that later filters read instead of working it out again.
+
+    The optimizer copies an ordinary column's expression into every filter on it, but not a generator's.
+    """
+    return f"explode(array({sql})) AS {name}"
+
+
+def between(value: str, low: float | None, high: float | None) -> str:
+    """The condition that a value lies within bounds, both included; a bound of None is open."""
+    bounds = [f"{value} {sign} {bound}" for sign, bound in ((">=", low), ("<=", high)) if bound is not None]
+    return " AND ".join(bounds) or "true"

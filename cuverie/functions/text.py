@@ -101,7 +101,7 @@ def quotes_to_spaces(text: str) -> str:
 
 def title_case(text: str) -> str:
     """Capitalise each run of letters and lower the rest, so ``d'aunis`` becomes ``D'Aunis``."""
-    runs = all_groups(text, r"\p{L}+|\P{L}+", 0)
+    runs = all_groups(text, r"\p{L}+\P{L}*|\P{L}+", 0)
     return f"array_join(transform({runs}, run -> initcap(run)), '')"
 
 

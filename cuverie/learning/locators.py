@@ -6,15 +6,19 @@ in an extraction profile.
 """
 
 import re
+import sys
+from collections import defaultdict
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from cuverie.functions import text as T
 from cuverie.functions.markup import Element, Locator, Page
-from cuverie.functions.sql import exprs, named
+from cuverie.functions.sql import exprs, literal, named
+from cuverie.operators.extraction import Field
 from cuverie.operators.groups import leading, lookup
 from cuverie.plans.offers import OFFER, current_offers
 from cuverie.registry import job
@@ -23,100 +27,127 @@ from cuverie.sources.captures import USABLE, once_each
 from cuverie.sources.tables import load
 from cuverie.workspace import materialize
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FIELDS = tuple(name for name in BOTTLE_FIELDS if name not in OFFER)
 
 _PLAIN_NAME = re.compile(r"[\w-]+")
-_LONGEST_LABEL = 40
-_ARROW_CANDIDATES = pa.list_(
-    pa.struct([("locator", pa.string()), ("label", pa.string()), ("pick", pa.int32()), ("value", pa.string())])
-)
-
-
-def page_candidates(html: str) -> Column:
-    """Entries (locator, label, pick, value): each way to address a value of the page, and what it yields there."""
-
-    def own_step(element: Element) -> str:
-        attributes = element.attributes | {"class": "".join(element.attributes.get("class", "").split()[:1])}
-        for name, form in (("id", "#{}"), ("itemprop", "[itemprop={}]"), ("name", "[name={}]"), ("class", ".{}")):
-            if _PLAIN_NAME.fullmatch(attributes.get(name, "")):
-                return element.tag + form.format(attributes[name])
-        return element.tag
-
-    def candidates_of(text: str, compiled: dict) -> list[tuple]:
-        page, selectors, addresses = Page(text), {}, {}
-        for element in page.elements:
-            if not _PLAIN_NAME.fullmatch(element.tag):
-                continue
-            # An element is addressed by its own id or class, else by the tags leading down from one that has either.
-            above = selectors.get(element.parent)
-            step, path = own_step(element), f"{above}>{element.tag}" if above else element.tag
-            selectors[element] = selector = path if step == element.tag else step
-            for name in filter(_PLAIN_NAME.fullmatch, element.attributes):
-                addresses[f"{path if name == 'class' else selector}@{name}", None] = None
-            for number in element.own_texts:
-                if not page.texts[number].isspace():
-                    label = page.label_of(number)
-                    addresses[selector, None] = addresses[selector, label if 0 < len(label) <= _LONGEST_LABEL else None] = None
-        found = []
-        for locator, label in addresses:
-            if (locator, label) not in compiled:
-                compiled[locator, label] = Locator(locator, label=label)
-            hits = page.read(compiled[locator, label])
-            found += [(locator, label, pick, value) for pick, value in enumerate(hits, 1)]
-            if hits and not label:
-                found.append((locator, None, -1, hits[-1]))
-        return found
 
-    @F.arrow_udf(ArrayType(record(locator=TEXT, label=TEXT, pick=INT, value=TEXT)))
-    def list_candidates(pages: pa.Array) -> pa.Array:
-        compiled = {}
-        return pa.array([candidates_of(page.as_py(), compiled) for page in pages], _ARROW_CANDIDATES)
+# The attributes that can tell an element from others, most telling first, each with its form in a selector.
+_MARKS = {"id": "#{}", "itemprop": "[itemprop={}]", "name": "[name={}]", "class": ".{}"}
+
+# A label is a few words. Longer text before a value is prose.
+_LONGEST_LABEL = 40
 
-    return list_candidates(html)
+_ADDRESS = record(locator=TEXT, label=TEXT, pick=INT)
+_ARROW_ADDRESS = pa.struct([("locator", pa.string()), ("label", pa.string()), ("pick", pa.int32())])
+_ARROW_VALUES = pa.list_(pa.struct([("value", pa.string()), ("addresses", pa.list_(_ARROW_ADDRESS))]))
+
+
+def _own_selector(element: Element) -> str | None:
+    for name, form in _MARKS.items():
+        value = element.attributes.get(name, "")
+        mark = "".join(value.split()[:1]) if name == "class" else value
+        if _PLAIN_NAME.fullmatch(mark):
+            return element.tag + form.format(mark)
+    return None
+
+
+def _locators_of(page: Page) -> set[tuple[str, str | None]]:
+    """Pairs (locator, label) that reach the page's values: by an element's own mark, else by the way down from one."""
+    selectors, found = {}, set()
+    for element in page.elements:
+        if not _PLAIN_NAME.fullmatch(element.tag):
+            continue
+        way_down = f"{selectors[element.parent]}>{element.tag}" if element.parent in selectors else element.tag
+        selectors[element] = selector = _own_selector(element) or way_down
+        for name in filter(_PLAIN_NAME.fullmatch, element.attributes):
+            found.add((f"{way_down if name == 'class' else selector}@{name}", None))
+        labels = [page.label_of(number) for number in element.own_texts if not page.texts[number].isspace()]
+        found.update((selector, label) for label in labels if 0 < len(label) <= _LONGEST_LABEL)
+        if labels:
+            found.add((selector, None))
+    return found
+
+
+def _addressed_values(pages: pa.Array) -> pa.Array:
+    """Per page, each of its values with every address (locator, label, pick) that yields it."""
+    checked, results = {}, []
+    for html in pages:
+        page, addresses = Page(html.as_py()), defaultdict(list)
+        for locator, label in sorted(_locators_of(page), key=str):
+            if (locator, label) not in checked:
+                checked[locator, label] = Locator(locator, label=label)
+            hits = page.read(checked[locator, label])
+            for pick, value in enumerate(hits, 1):
+                addresses[value].append((locator, label, pick))
+            if hits and not label:
+                addresses[hits[-1]].append((locator, None, -1))
+        results.append(list(addresses.items()))
+    return pa.array(results, _ARROW_VALUES)
 
 
 def _comparable(text: str) -> str:
     """The text's words between spaces, so that containment means whole words whatever the case and punctuation."""
-    return f"concat(' ', nullif(array_join({T.words(text)}, ' '), ''), ' ')"
+    return T.rewrite(T.plain_lower(f"concat(' ', {text}, ' ')"), "[^a-z0-9]+", " ")
+
+
+def _checks(captures: DataFrame, bottles: DataFrame) -> DataFrame:
+    """One row per capture of a known bottle and known field, with the page's values that hold the ``wanted`` one."""
+    known_values = ", ".join(f"struct('{name}' AS field, {name} AS value)" for name in FIELDS)
+    known = current_offers(bottles, *FIELDS).selectExpr(*OFFER, f"array({known_values}) AS known")
+    pages = lookup(captures.where(USABLE).select("capture_id", *OFFER, "html"), known, OFFER, "inner")
+    read_values = F.arrow_udf(_addressed_values, ArrayType(record(value=TEXT, addresses=ArrayType(_ADDRESS))))
+    compared = pages.withColumn("found", read_values("html")).withColumns(
+        exprs(
+            found=f"transform(found, f -> struct({_comparable('f.value')} AS shown, f.addresses))",
+            known=f"transform(known, k -> struct(k.field, {_comparable('k.value')} AS wanted))",
+        )
+    )
+    holders = "filter(found, f -> contains(f.shown, k.wanted))"
+    checks = f"transform(filter(known, k -> k.wanted <> ' '), k -> struct(k.field, k.wanted, {holders} AS holders))"
+    checked = compared.select("capture_id", "website", *named(training="pmod(hash(url), 5) > 0", checks=checks))
+    return materialize(once_each(checked)).selectExpr("website", "training", "inline(checks)")
 
 
-def propose_locators(captures: DataFrame, bottles: DataFrame, proposals: int = 3, least_share: float = 0.2) -> DataFrame:
+def propose_locators(
+    captures: DataFrame, bottles: DataFrame, proposals: int = 3, least_share: float = 0.2
+) -> DataFrame:
     """Each shop's best locators per field, of those that find the known value on ``least_share`` of the pages.
 
     ``share`` is measured on the pages that chose the locator and ``held_out_share`` on every fifth address, which had
     no say. ``tightness`` is how much of the text found is the value itself; below 1, the text needs cutting.
     """
-    known_values = ", ".join(f"struct('{name}' AS field, {_comparable(name)} AS wanted)" for name in FIELDS)
-    known = current_offers(bottles, *FIELDS).selectExpr(
-        *OFFER, f"filter(array({known_values}), value -> value.wanted IS NOT NULL) AS known"
-    )
-    pages = lookup(captures.where(USABLE).select("capture_id", *OFFER, "html"), known, OFFER, "inner")
-    shown = f"transform(found, c -> struct(c.locator, c.label, c.pick, {_comparable('c.value')} AS shown))"
-    checks = (
-        pages.withColumn("found", page_candidates("html"))
-        .selectExpr("*", f"explode(array({shown})) AS candidates")
-        .selectExpr("capture_id", "website", "pmod(hash(url), 5) > 0 AS training", "candidates", "inline(known)")
-        .selectExpr("* EXCEPT (candidates)", "filter(candidates, c -> contains(c.shown, wanted)) AS holders")
-    )
-    checks, field = materialize(once_each(checks)), ["website", "field"]
+    checks, field = _checks(captures, bottles), ["website", "field"]
     tried = checks.groupBy(*field).agg(*named(pages="count_if(training)", held_out_pages="count_if(NOT training)"))
     points = (
         checks.selectExpr(*field, "training", "wanted", "inline(holders)")
-        .groupBy(*field, "locator", "label", "pick")
+        .selectExpr(*field, "training", "length(wanted) / length(shown) AS tightness", "inline(addresses)")
+        .groupBy(*field, *_ADDRESS.names)
         .agg(
-            *named(hits="count_if(training)", held_out_hits="count_if(NOT training)"),
-            *named(tightness="round(avg(length(wanted) / length(shown)) FILTER (WHERE training), 3)"),
+            *named(
+                hits="count_if(training)",
+                held_out_hits="count_if(NOT training)",
+                tightness="round(avg(tightness) FILTER (WHERE training), 3)",
+            )
         )
     )
     shares = exprs(share="try_divide(hits, pages)", held_out_share="try_divide(held_out_hits, held_out_pages)")
     plausible = lookup(points, tried, field).withColumns(shares).where(f"share >= {least_share}")
-    merit = "share * (1 + tightness) DESC, label NULLS LAST, length(locator), locator, pick DESC"
+    merit = "share * (1 + tightness) DESC, label NULLS FIRST, length(locator), locator, pick DESC"
     return leading(plausible, field, merit, proposals).select(
-        *field, "place", "locator", "label", "pick", "pages", "share", "held_out_share", "tightness"
+        *field, "place", *_ADDRESS.names, "pages", "share", "held_out_share", "tightness"
     )
 
 
+def as_profile(proposals: DataFrame, shop: str) -> list[Field]:
+    """The shop's best proposals, at most one per bottle field, as a profile for ``extract``."""
+    best = proposals.where(f"website = {literal(shop)} AND place = 1").collect()
+    return [Field(row.field, row.locator, pick=row.pick, label=row.label) for row in best]
+
+
 @job
 def learn_page_locators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most promising locators for each shop and field, learned without looking at the built-in layouts."""
-    return propose_locators(load(spark, data_dir, "product_pages", spread=True), load(spark, data_dir, "crawled_bottles"))
+    captures = load(spark, data_dir, "product_pages", spread=True)
+    return propose_locators(captures, load(spark, data_dir, "crawled_bottles"))

@@ -10,6 +10,8 @@ from cuverie.functions.sql import exprs, named
 from cuverie.sinks.tables import publish
 from cuverie.workspace import measured
 
+_MOST_FEATURE_BITS = 22
+
 
 def tagged(**values: str) -> str:
     """One token per value, such as ``region=jura``; none for a null value."""
@@ -24,12 +26,14 @@ def tagged_words(tag: str, text: str) -> str:
 def featurized(rows: DataFrame, *token_lists: str) -> tuple[DataFrame, int]:
     """The rows with a vector of ``features``, and the number of them for which ``training`` is true.
 
-    Tokens are hashed, so no dictionary has to be built or broadcast. The vector's width follows the training set, up
-    to a fixed bound that keeps the model small.
+    Tokens are hashed, so no dictionary has to be built or broadcast. The vector's width follows the number of distinct
+    training tokens, up to a fixed bound that keeps the model small.
     """
     tokenized = rows.withColumns(exprs(tokens=f"concat({', '.join(token_lists)})"))
     tokenized, figures = measured(tokenized, examples="count_if(training)")
-    width = 1 << min(max(figures["examples"].bit_length() + 2, 12), 22)
+    tokens = tokenized.where("training").selectExpr("explode(tokens) AS token")
+    (vocabulary,) = tokens.selectExpr("approx_count_distinct(token)").first()
+    width = 1 << min(vocabulary.bit_length() + 2, _MOST_FEATURE_BITS)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
     return hashing.transform(tokenized), figures["examples"]
 

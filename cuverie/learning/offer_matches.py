@@ -6,7 +6,7 @@ hand-made labels, because the exact keys supply them: offers of one exactly matc
 wines that follow each other in a winery's range are examples of "different".
 """
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +19,18 @@ from cuverie.learning.models import saved_and_reloaded, write_report
 from cuverie.operators.graphs import with_component
 from cuverie.operators.groups import latest, lookup
 from cuverie.operators.ordered import number_rows
-from cuverie.operators.similar_pairs import similar_pairs
 from cuverie.plans.offers import current_offers
 from cuverie.plans.wines import IS_KEYED, NAMING_FIELDS, UNIT_PRICE, WINE, name_words, with_wine_keys
 from cuverie.registry import job
 from cuverie.sources.tables import load
 from cuverie.workspace import materialize, measured, output_folder
 
+_EQUAL = "2 * int({a} = {b}) - 1"
+
 # What an offer says about its wine apart from names, and how alike two such statements are, from -1 to 1.
 _TRAITS = {
-    "appellation": (T.fold("appellation"), "2 * int({a} = {b}) - 1"),
-    "color": (T.fold("color"), "2 * int({a} = {b}) - 1"),
+    "appellation": (T.fold("appellation"), _EQUAL),
+    "color": (T.fold("color"), _EQUAL),
     "alcohol": (N.alcohol_percent("alcool"), "2 * exp(-4 * abs({a} - {b})) - 1"),
     "log_price": (f"ln({UNIT_PRICE})", "2 * exp(-3 * abs({a} - {b})) - 1"),
     "grapes": (
@@ -38,119 +39,139 @@ _TRAITS = {
     ),
 }
 
-_YEAR_WORD = "word RLIKE '^(19|20)[0-9]{2}$'"
+_YEAR = r"\b(?:19|20)[0-9]{2}\b"
 
-# Two winery names are compared as possible misspellings of each other from this score.
-_SIMILAR_WINERY = 92
+# Without both a winery and a name the keys say too little to group by, so such an offer is a profile of its own.
+_PROFILE = (*WINE, "year", "loner")
 
 
 def described_offers(bottles: DataFrame) -> DataFrame:
-    """Each current offer with its keys, its ``traits``, and the ``title`` and ``year`` that its name gives."""
+    """Each current offer with its keys and ``traits``, its name's words as ``title``, and a ``year`` from anywhere."""
     fields = (*NAMING_FIELDS, "appellation", "color", "alcool", "grape", "price", "bottle_size")
-    offers = with_wine_keys(current_offers(bottles, *fields)).withColumns(exprs(words=name_words("name")))
-    others = T.words("concat_ws(' ', ranking, vintage)")
-    return offers.select(
-        "id",
-        "website",
-        *WINE,
-        *named(
-            title=f"array_join(filter(array_except(words, {others}), word -> NOT {_YEAR_WORD}), ' ')",
-            year=f"coalesce(vintage_year, int({last(f'filter(words, word -> {_YEAR_WORD})')}))",
-            traits="struct(" + ", ".join(f"{value} AS {name}" for name, (value, _) in _TRAITS.items()) + ")",
-        ),
+    beside_the_name = T.words("concat_ws(' ', ranking, vintage)")
+    described = named(
+        title=f"array_join(array_except({name_words('name')}, {beside_the_name}), ' ')",
+        year=f"coalesce(vintage_year, int({last(T.all_groups('name_key', _YEAR, 0))}))",
+        loner="if(winery_key <> '' AND name_key <> '', NULL, id)",
+        traits="struct(" + ", ".join(f"{value} AS {name}" for name, (value, _) in _TRAITS.items()) + ")",
+    )
+    return with_wine_keys(current_offers(bottles, *fields)).select("id", "website", *WINE, *described)
+
+
+def _profiles(offers: DataFrame) -> DataFrame:
+    """One row per profile, named by its smallest id, with each trait as its newest offer states it."""
+    newest = ", ".join(f"max_by(traits.{name}, nvl2(traits.{name}, id, NULL)) AS {name}" for name in _TRAITS)
+    summary = named(
+        profile="min(id)",
+        offers="count(*)",
+        in_several_shops="min(website) <> max(website)",
+        complete=f"({IS_KEYED}) IS TRUE",
+        title="max_by(title, (length(title), id))",
+        first_traits="min_by(traits, id)",
+        traits=f"struct({newest})",
     )
+    return offers.groupBy(*_PROFILE).agg(*summary)
 
 
 def _with_features(pairs: DataFrame) -> DataFrame:
     """Add how alike ``traits`` and ``other_traits`` are; a trait that either side lacks counts as 0."""
     alike = (rule.format(a=f"traits.{name}", b=f"other_traits.{name}") for name, (_, rule) in _TRAITS.items())
     values = ", ".join(f"coalesce(nanvl(double({likeness}), 0), 0)" for likeness in alike)
-    return pairs.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    return pairs.withColumn("features", array_to_vector(F.expr(f"array({values})"))).drop("traits", "other_traits")
 
 
 def _examples(offers: DataFrame, profiles: DataFrame) -> DataFrame:
     """Labelled pairs from the exactly keyed wines. Every fifth winery is held out."""
-    wines = profiles.where("complete")
-    founders = wines.selectExpr("profile", "first_traits AS other_traits")
-    same = lookup(offers.where("id <> profile"), founders, ["profile"], "inner")
-    in_order = number_rows(wines.where("shops > 1"), ["winery_key", "year", "name_key"], "place")
-    following = in_order.selectExpr("place - 1 AS place", "name_key AS other_name", "first_traits AS other_traits")
+    same = offers.where("complete AND id <> profile").withColumnRenamed("first_traits", "other_traits")
+    wines = profiles.where("complete AND in_several_shops").selectExpr(*WINE, "first_traits AS traits")
+    in_order = number_rows(wines, ["winery_key", "vintage_year", "name_key"], "place")
+    following = in_order.selectExpr("place - 1 AS place", "name_key AS other_name", "traits AS other_traits")
     different = in_order.join(following, "place").where("name_key <> other_name")
     kept = ("traits", "other_traits", "pmod(hash(winery_key), 5) > 0 AS training")
     return _with_features(same.selectExpr(*kept, "1 AS label").union(different.selectExpr(*kept, "0")))
 
 
+def _train(examples: DataFrame, folder: str) -> LogisticRegressionModel | None:
+    """A model in which both labels weigh the same, stored with its held-out report; None if a label never occurs."""
+    examples, seen = measured(
+        examples, same="count_if(training AND label = 1)", different="count_if(training AND label = 0)"
+    )
+    if not all(seen.values()):
+        return None
+    weight = f"1D / if(label = 1, {seen['same']}, {seen['different']}) AS weight"
+    learner = LogisticRegression(weightCol="weight", probabilityCol="chances", regParam=1e-3, maxIter=15, tol=1e-4)
+    fitted = learner.fit(examples.where("training").selectExpr("features", "label", weight))
+    model = saved_and_reloaded(examples.sparkSession, fitted, f"{folder}/offer_match_model")
+    hits = "count_if(prediction = 1 AND label = 1)"
+    write_report(
+        model.transform(examples.where("NOT training")),
+        f"{folder}/offer_match_report",
+        sum(seen.values()),
+        precision=f"try_divide({hits}, count_if(prediction = 1))",
+        recall=f"try_divide({hits}, count_if(label = 1))",
+    )
+    return model
+
+
+def _cues(profiles: DataFrame) -> DataFrame:
+    """Rows (cue, seeks) per profile. Profiles of one year that might be one wine have a cue in common."""
+
+    def without_year(words: str) -> str:
+        return f"nullif(trim({T.rewrite(words, f' ?{_YEAR}')}), '')"
+
+    def cue(text: str, seeks: str = "true") -> str:
+        return f"struct(nvl2({text}, xxhash64(year, {text}), NULL) AS cue, {seeks} AS seeks)"
+
+    # Two names that one typo separates become equal when the right character is left out of one or both.
+    within_a_typo = f"transform(sequence(1, length(full_name) + 1), i -> {cue('overlay(full_name, space(0), i, 1)')})"
+    partial = (
+        cue("if(title = cuvee AND winery_key <> '', NULL, title)"),
+        # These leave out part of the name, so only a profile that lacks this part seeks others by them.
+        cue("concat('?/', cuvee, '/', traits.appellation)", seeks="winery_key = ''"),
+        cue("concat(nullif(winery_key, ''), '/?/', traits.appellation, traits.alcohol)", seeks="cuvee IS NULL"),
+    )
+    return (
+        profiles.withColumns(exprs(cuvee=without_year("name_key"), title=without_year("title")))
+        .withColumns(exprs(full_name="concat(nullif(winery_key, ''), ' ', cuvee)"))
+        .selectExpr("*", f"inline(concat(coalesce({within_a_typo}, array()), array({', '.join(partial)})))")
+        .where("cue IS NOT NULL")
+    )
+
+
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs (profile, other) of one year that share a cue, ``other`` being the best attested profile with that cue.
+    """Pairs (profile, other) with their traits, ``other`` being the best attested profile with a cue of the first.
 
     Comparing each profile with its cue's leader links a whole group without forming the pairs within it.
     """
-    wineries = profiles.where("winery_key <> ''").selectExpr("winery_key AS text").distinct()
-    alike = similar_pairs(wineries, _SIMILAR_WINERY).select("a", "b")
-    families = with_component(wineries, "text", alike).toDF("winery_key", "family")
-    cuvee = f"nullif(array_join(filter(split(name_key, ' '), word -> NOT {_YEAR_WORD}), ' '), '')"
-    named_profiles = lookup(profiles, families, ["winery_key"]).withColumns(exprs(cuvee=cuvee))
-    cues = (
-        "concat('title:', if(title = cuvee AND winery_key <> '', NULL, nullif(title, '')))",
-        "concat('title:', nullif(winery_key, ''), ' ', cuvee)",
-        "concat('family:', family, '/', cuvee)",
-        "concat('no winery:', cuvee, '/', traits.appellation)",
-        "concat('no name:', family, '/', traits.appellation, '/', traits.alcohol)",
-    )
-    cued = named_profiles.selectExpr("*", f"explode(array_distinct(array_compact(array({', '.join(cues)})))) AS cue")
-    leader = "max_by(struct(profile AS other, traits AS other_traits), (complete, shops, offers, -profile))"
-    leaders = cued.groupBy("cue", "year").agg(*named(leader=leader)).select("cue", "year", "leader.*")
-    # The last two cues leave out part of the name, so they speak only for profiles that lack this part.
-    seeking = cued.where(
-        "CASE WHEN cue LIKE 'no winery:%' THEN winery_key = '' WHEN cue LIKE 'no name:%' THEN cuvee IS NULL ELSE true END"
-    )
-    pairs = lookup(seeking, leaders, ["cue", "year"], "inner").where("profile <> other")
-    return pairs.select("profile", "other", "traits", "other_traits")
+    standing = "shiftleft(2L * int(complete) + int(in_several_shops), 56) + offers AS standing"
+    cues = _cues(profiles.selectExpr("*", standing))
+    leaders = cues.groupBy("cue").agg(*named(members="count(*)", best="max(standing)")).where("members > 1")
+    shared = materialize(lookup(cues.select("cue", "seeks", "profile", "standing"), leaders, ["cue"], "inner"))
+    heads = shared.where("standing = best").groupBy("cue").agg(*named(other="min(profile)"))
+    pairs = lookup(shared.where("seeks"), heads, ["cue"]).where("profile <> other").select("profile", "other").distinct()
+    pairs = lookup(pairs, profiles.selectExpr("profile AS other", "traits AS other_traits"), ["other"], "inner")
+    return pairs.join(profiles.select("profile", "traits"), "profile")
 
 
 def link_offers(bottles: DataFrame, folder: str, least_probability: float = 0.5) -> DataFrame:
     """Give each current offer a ``wine_id``, storing the model and its held-out report in ``folder``."""
-    # Without both winery and name the keys say too little to group by, so such an offer is a profile of its own.
-    identity = [*WINE, "year", "loner"]
-    offers = materialize(
-        described_offers(bottles).withColumns(exprs(loner="if(winery_key <> '' AND name_key <> '', NULL, id)"))
-    )
-    newest_known = ", ".join(f"max_by(traits.{n}, if(traits.{n} IS NULL, NULL, id)) AS {n}" for n in _TRAITS)
-    profiles = offers.groupBy(*identity).agg(
-        *named(profile="min(id)", offers="count(*)", shops="count(DISTINCT website)", complete=f"({IS_KEYED}) IS TRUE"),
-        *named(title="max_by(title, (length(title), id))", first_traits="min_by(traits, id)"),
-        *named(traits=f"struct({newest_known})"),
-    )
-    profiles = materialize(profiles)
-    offers = lookup(offers, profiles.select(*identity, "profile", "complete"), identity)
+    offers = materialize(described_offers(bottles))
+    profiles = materialize(_profiles(offers))
+    offers = lookup(offers, profiles.select(*_PROFILE, "profile", "complete", "first_traits"), _PROFILE)
 
-    examples, seen = measured(
-        _examples(offers, profiles), same="count_if(training AND label = 1)", total="count_if(training)"
-    )
-    links = profiles.limit(0).selectExpr("profile", "profile AS other", "1D AS probability")
-    if 0 < seen["same"] < seen["total"]:
-        balance = f"if(label = 1, 1D / {seen['same']}, 1D / {seen['total'] - seen['same']}) AS weight"
-        learner = LogisticRegression(weightCol="weight", probabilityCol="chances", regParam=1e-3, maxIter=15)
-        fitted = learner.fit(examples.where("training").selectExpr("features", "label", balance))
-        model = saved_and_reloaded(bottles.sparkSession, fitted, f"{folder}/offer_match_model")
-        hits = "count_if(prediction = 1 AND label = 1)"
-        write_report(
-            model.transform(examples.where("NOT training")),
-            f"{folder}/offer_match_report",
-            seen["total"],
-            precision=f"try_divide({hits}, count_if(prediction = 1))",
-            recall=f"try_divide({hits}, count_if(label = 1))",
-        )
+    if model := _train(_examples(offers, profiles), folder):
         scored = model.transform(_with_features(_candidates(profiles)))
         scored = scored.select("profile", "other", vector_to_array("chances")[1].alias("probability"))
         # Each profile keeps only its best link, so a vague one cannot bridge two different wines.
         best = latest(scored, ["profile"], ["probability", "other"])
         links = materialize(best.where(f"probability >= {least_probability}"))
+    else:
+        links = profiles.limit(0).selectExpr("profile", "profile AS other", "1D AS probability")
 
     linked = profiles.select("profile").join(links, "profile", "left")
     members = with_component(linked, "profile", links.selectExpr("profile AS a", "other AS b"))
     wines = lookup(members, members.groupBy("component").agg(*named(wine_id="min(profile)")), ["component"])
-    method = "CASE WHEN other IS NOT NULL THEN 'learned' WHEN complete THEN 'exact' ELSE 'unmatched' END AS method"
+    method = "CASE WHEN other IS NOT NULL THEN 'learned' WHEN complete THEN 'exact' ELSE 'partial' END AS method"
     return lookup(offers, wines, ["profile"]).selectExpr(
         "id", "website", "wine_id", "if(complete, profile, NULL) AS exact_wine_id", method, "probability"
     )
@@ -160,6 +181,7 @@ def link_offers(bottles: DataFrame, folder: str, least_probability: float = 0.5)
 def learn_offer_matches(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each current offer with its wine, found by the exact keys or, where those fail, by a learned model.
 
-    ``exact_wine_id`` is what the exact keys alone give, and ``probability`` is the model's for a learned link.
+    ``method`` is 'learned' if the model linked the offer, with its ``probability``; else 'exact' if the offer has all
+    three keys, and 'partial' if it is grouped by those it has. ``exact_wine_id`` is what the exact keys alone give.
     """
     return link_offers(load(spark, data_dir, "crawled_bottles"), output_folder(spark, output_dir))

@@ -44,7 +44,7 @@ def predict_bottle_color(spark: SparkSession, data_dir: str, output_dir: str | N
     offers = (
         current_offers(load(spark, data_dir, "crawled_bottles"), "color", "grape", "appellation", "region", "name")
         .withColumns(exprs(code=f"nullif(array_position({colors}, replace(lower(color), 'rosé', 'rose')), 0) - 1"))
-        .withColumns(exprs(label=f"{colors}[int(code)]", training=f"code IS NOT NULL AND NOT {_HELD_OUT}"))
+        .withColumns(exprs(label=f"get({colors}, int(code))", training=f"code IS NOT NULL AND NOT {_HELD_OUT}"))
         .withColumns(exprs(grapes=f"coalesce({grapes}, array())"))
     )
     rows, examples = featurized(

@@ -1,7 +1,7 @@
 """Row numbers, running totals and medians for groups that may be too large for one task.
 
-A window sends each whole group to one task. Here the rows are instead cut into balanced slices by range, so that a
-large group spans many tasks, and only one summary per slice crosses the cuts.
+A window sends each whole group to one task. Here the rows are instead sorted across the cluster and cut into slices of
+bounded size, so that a large group spans many tasks, and only one summary per slice crosses the cuts.
 """
 
 from collections.abc import Mapping, Sequence
@@ -10,29 +10,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cuverie.functions.sql import exprs, named
-from cuverie.operators.groups import lookup
 from cuverie.workspace import materialize
 
+ROWS_PER_SLICE = 16_384
+
 # A running figure: the aggregate's name and the expression that it aggregates.
 Figure = tuple[str, str]
 
 _COMBINED = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
+def _ticked(rows: DataFrame, order: Sequence, *extra: str) -> DataFrame:
+    """Add a ``_tick`` that rises in that order, by one within a task. It is stored, so a retry cannot change it."""
+    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(ordered.selectExpr("*", "monotonically_increasing_id() AS _tick", *extra))
+
+
 def number_rows(rows: DataFrame, order: Sequence, name: str) -> DataFrame:
-    """Number all rows from 1 by the columns in ``order``, which must leave no ties."""
-    placed = materialize(
-        rows.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .selectExpr("*", "spark_partition_id() AS _slice", "monotonically_increasing_id() AS _tick")
-    )
-    slices = placed.groupBy("_slice").agg(*named(size="count(*)", first_tick="min(_tick)")).collect()
-    shifts, passed = [0] * (1 + max((row[0] for row in slices), default=0)), 0
-    for number, size, first_tick in sorted(slices):
+    """Number all rows from 1 by the columns in ``order``, which should leave no ties."""
+    placed = _ticked(rows, order, "spark_partition_id() AS _task")
+    tasks = placed.groupBy("_task").agg(*named(size="count(*)", first_tick="min(_tick)")).collect()
+    shifts, passed = [0] * (1 + max((row[0] for row in tasks), default=0)), 0
+    for number, size, first_tick in sorted(tasks):
         shifts[number] = passed + 1 - first_tick
         passed += size
-    shift = "array(" + ", ".join(f"{value}L" for value in shifts) + ")[_slice]"
-    return placed.withColumn(name, F.expr(f"_tick + {shift}")).drop("_slice", "_tick")
+    shift = "array(" + ", ".join(f"{value}L" for value in shifts) + ")[_task]"
+    return placed.withColumn(name, F.expr(f"_tick + {shift}")).drop("_task", "_tick")
 
 
 def key_ranges(rows: DataFrame, key: str, parts: int) -> list[str]:
@@ -42,9 +45,9 @@ def key_ranges(rows: DataFrame, key: str, parts: int) -> list[str]:
     return [f"{key} BETWEEN {start} AND {end - 1}" for start, end in zip(cuts, cuts[1:])]
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Add the ``_slice`` that ``running`` needs. Slices are stored, so a retried task sees the same cuts."""
-    return materialize(rows.repartitionByRange(*keys, order).selectExpr("*", "spark_partition_id() AS _slice"))
+def in_slices(rows: DataFrame, keys: Sequence[str], order: str, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    """Add the ``_slice`` that ``running`` needs: a number that rises with the keys and the order."""
+    return _ticked(rows, [*keys, order]).selectExpr("* EXCEPT (_tick)", f"_tick div {rows_per_slice} AS _slice")
 
 
 def running(
@@ -56,7 +59,7 @@ def running(
 ) -> DataFrame:
     """Add sums, minima or maxima over the rows of the same group strictly before, or strictly after, each row.
 
-    ``order`` must be unique within a group. Over no rows, a sum is 0 and the others are null.
+    Keys must not be null, and ``order`` must be unique within a group. Over no rows, a sum is 0 and the others are null.
     """
     figures = {name: (*figure, "ASC") for name, figure in (before or {}).items()}
     figures |= {name: (*figure, "DESC") for name, figure in (after or {}).items()}
@@ -72,7 +75,6 @@ def running(
         within_slice = f"{aggregate}({value}) OVER {passed(f'{group}, _slice', order, direction)}"
         combined[name] = _COMBINED[aggregate].format(within_slice, f"_carried_{name}")
 
-    # Only a slice's first and last group can continue in another, so this holds at most two rows per slice.
     across_cuts = (
         sliced.groupBy(*keys, "_slice")
         .agg(*named(**totals))
@@ -80,7 +82,7 @@ def running(
         .where("_slices > 1")
         .drop("_slices")
     )
-    return lookup(sliced, F.broadcast(across_cuts), [*keys, "_slice"]).withColumns(exprs(**combined)).drop(*carried)
+    return sliced.join(across_cuts, [*keys, "_slice"], "left").withColumns(exprs(**combined)).drop(*carried)
 
 
 def middle_values(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:

@@ -71,9 +71,9 @@ def similar_pairs(texts: DataFrame, threshold: int, texts_per_tile: int = TEXTS_
     """
     if not 1 <= threshold <= 100:
         raise ValueError(f"the threshold must be from 1 to 100, not {threshold}")
-    # Signing multiplies the rows, so it is spread over the cluster whatever the size of its input.
+    # Signing and scoring cost far more than their input's size suggests, so both are spread over all cores.
     tasks = texts.sparkSession.sparkContext.defaultParallelism
-    signed = materialize(_signed(texts.repartition(tasks, "text"), threshold))
+    signed = materialize(_signed(texts.repartition(tasks), threshold))
     blocks = signed.groupBy("block").agg(*named(members="count(*)", hosted="bool_or(hosts)"))
     shared = blocks.where("members > 1 AND hosted").selectExpr("block", f"ceil(members / {texts_per_tile}) AS tiles")
     meetings = (
@@ -96,5 +96,5 @@ def similar_pairs(texts: DataFrame, threshold: int, texts_per_tile: int = TEXTS_
             if found:
                 yield pa.record_batch([list(column) for column in zip(*found)], schema=schema)
 
-    distinct_meetings = meetings.select("texts").repartition(tasks, "texts").distinct()
+    distinct_meetings = meetings.select("texts").distinct().repartition(tasks)
     return distinct_meetings.mapInArrow(close_pairs, "a string, b string, score int").distinct()

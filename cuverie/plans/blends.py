@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuverie.functions import blends as B
 from cuverie.functions import text as T
-from cuverie.functions.sql import exprs, literals, named, switch
+from cuverie.functions.sql import evaluated_once, exprs, literals, named, switch
 from cuverie.operators.graphs import with_component
 from cuverie.operators.groups import leading, lookup, numbered_elements
 from cuverie.operators.matching import Matcher
@@ -139,8 +139,7 @@ def blend_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ELSE 'ok' END"""
     return (
         with_components(_blends(spark, data_dir, *PARSED_SHOPS))
-        # Passing the list through a generator keeps the filter below from parsing the blend again.
-        .selectExpr("id", "website", "explode(array(components)) AS components")
+        .selectExpr("id", "website", evaluated_once("components", "components"))
         .where("size(components) > 0")
         .withColumns(exprs(shares="array_compact(components.share)"))
         .withColumns(exprs(exact=exact_total("shares")))

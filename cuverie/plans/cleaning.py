@@ -8,7 +8,7 @@ from cuverie.functions import bottles as rules
 from cuverie.functions import text as T
 from cuverie.functions.blends import written_blend
 from cuverie.functions.numbers import centilitres_to_litres, decimal_dot, digits_or_null
-from cuverie.functions.sql import literals, named, switch
+from cuverie.functions.sql import exprs, literals, named, stacked, switch
 from cuverie.operators.matching import Matcher
 from cuverie.operators.ordered import key_ranges
 from cuverie.plans.blends import RESOLVED_BLEND, UNREADABLE, with_choices, with_components
@@ -16,7 +16,7 @@ from cuverie.plans.vocabulary import grape_matcher
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, BOTTLES, LONG, VOCABULARY, record
 from cuverie.sinks.loading import Loader
-from cuverie.sources.tables import read_table, table_path
+from cuverie.sources.tables import load, read_table, table_path
 from cuverie.workspace import output_folder
 
 _NAME = rules.bare_name("name", "ranking", "vintage")
@@ -47,10 +47,14 @@ SHOPS = tuple(RULES)
 NULL_TEXTS = {"merchant": ("",), "boutique": ("", "NULL"), "auction": ("", "NULL")}
 
 CLEANED_COLUMNS = ("raw_id", *BOTTLE_FIELDS)
+_VALUE_FIELDS = tuple(name for name in BOTTLE_FIELDS if name != "website")
 
 
 def clean_bottles(raw: DataFrame, shops: Sequence[str] = SHOPS, matcher: Matcher | None = None) -> DataFrame:
-    """The shops' raw rows cleaned in one pass, each with its ``raw_id`` and, if it had one, its ``unparsed_blend``."""
+    """The shops' raw rows cleaned in one pass, with ``id`` as ``raw_id``. Columns beyond the bottle's are kept.
+
+    ``unparsed_blend`` holds the raw blend of the rows that lost theirs because no rule could read it.
+    """
     if unknown := [shop for shop in shops if shop not in RULES]:
         raise ValueError(f"no cleaning rules for {', '.join(unknown)}; known shops: {', '.join(SHOPS)}")
     if "auction" in shops and matcher is None:
@@ -63,14 +67,15 @@ def clean_bottles(raw: DataFrame, shops: Sequence[str] = SHOPS, matcher: Matcher
     def rule(name: str) -> str:
         return switch("website", {shop: RULES[shop][name] for shop in shops if name in RULES[shop]}, name)
 
-    rows = raw.where(f"website IN ({literals(shops)})")
-    rows = with_components(rows.select("id", *named(**{name: blanked(name) for name in BOTTLE_FIELDS})), shops)
+    rows = raw.where(f"website IN ({literals(shops)})").withColumnRenamed("id", "raw_id")
+    rows = with_components(rows.withColumns(exprs(**{name: blanked(name) for name in _VALUE_FIELDS})), shops)
     if "auction" in shops:
         rows = with_choices(rows, matcher, "website = 'auction'")
+    ruled = {name: rule(name) for name in _VALUE_FIELDS if rule(name) != name}
     unparsed = f"CASE WHEN {UNREADABLE} THEN grape END" if "boutique" in shops else "string(NULL)"
-    rows = rows.select(*named(raw_id="id", unparsed_blend=unparsed, **{name: rule(name) for name in BOTTLE_FIELDS}))
-    final = {name: T.quotes_to_spaces(blanked(name)) for name in BOTTLE_FIELDS}
-    return rows.select("raw_id", *named(**final), "unparsed_blend")
+    final = {name: T.quotes_to_spaces(blanked(name) if name in ruled else name) for name in _VALUE_FIELDS}
+    rows = rows.withColumns(exprs(unparsed_blend=unparsed, **ruled)).drop("components", "choices")
+    return rows.withColumns(exprs(**final))
 
 
 def unparsed_blends(cleaned: DataFrame) -> DataFrame:
@@ -93,15 +98,14 @@ class Cleaner:
         vocabulary_path: str | None = None,
     ):
         self.shops = list(shops)
-        self.raw = read_table(spark, raw_path, BOTTLES, verify=True)
-        self._spread_raw = read_table(spark, raw_path, BOTTLES, spread=True)
+        self.raw = read_table(spark, raw_path, BOTTLES, verify=True, spread=True)
         self.cleaned = Loader(spark, cleaned_path, record(BOTTLES, raw_id=LONG), "raw_id")
         resolves = vocabulary_path and "auction" in shops
         self._matcher = grape_matcher(read_table(spark, vocabulary_path, VOCABULARY)) if resolves else None
 
     def run(self, increment: str = "true") -> DataFrame:
         """Clean and store the raw rows that meet the condition and are not loaded yet, and return them."""
-        wanted = self._spread_raw.where(f"website IN ({literals(self.shops)}) AND ({increment})")
+        wanted = self.raw.where(f"website IN ({literals(self.shops)}) AND ({increment})")
         cleaned = clean_bottles(self.cleaned.pending(wanted, "id"), self.shops, self._matcher)
         reports = {"unparsed_blends": unparsed_blends} if "boutique" in self.shops else {}
         return self.cleaned.load(cleaned, reports=reports).selectExpr(*CLEANED_COLUMNS)
@@ -157,3 +161,22 @@ def refresh_cleaned_catalogue(
     for increment in [*ranges, ranges[-1]]:
         cleaner.run(increment)
     return cleaner.reconcile()
+
+
+@job
+def cleaning_rule_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shop and field, how many values cleaning rewrites, empties and fills, with the oldest one rewritten.
+
+    A rule that suddenly empties many values shows that its shop has changed its wording.
+    """
+    raw = load(spark, data_dir, "crawled_bottles", spread=True).selectExpr("*", "struct(*) AS raw")
+    cleaned = clean_bottles(raw, SHOPS, grape_matcher(load(spark, data_dir, "business_grape")))
+    values = stacked({name: f"raw.{name}, {name}" for name in _VALUE_FIELDS}, "field", "old", "new")
+    effects = named(
+        bottles="count(*)",
+        rewritten="count_if(old <> new)",
+        emptied="count_if(old IS NOT NULL AND new IS NULL)",
+        filled="count_if(old IS NULL AND new IS NOT NULL)",
+        example_id="min(if(old <> new, raw_id, NULL))",
+    )
+    return cleaned.selectExpr("raw_id", "website", values).groupBy("website", "field").agg(*effects)

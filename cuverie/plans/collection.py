@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from cuverie.functions import json_text
 from cuverie.functions import text as T
 from cuverie.functions.arrays import first
-from cuverie.functions.sql import exprs, literals, named, switch
+from cuverie.functions.sql import evaluated_once, exprs, literals, named, stacked, switch
 from cuverie.operators.extraction import Field, extract, locate, locate_by
 from cuverie.operators.groups import lookup, numbered_elements
 from cuverie.plans.listings import wanted_products
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, BOTTLES, INSTANT, LONG, MAX_CHARS, TABLES, record
-from cuverie.shops import ATTRIBUTE_LAYOUTS, CELLAR_DOCUMENT, PRODUCT_LAYOUTS
-from cuverie.sinks.loading import Loader, set_aside
+from cuverie.shops import ATTRIBUTE_LAYOUTS, CELLAR_DOCUMENT, CELLAR_FIELDS, CELLAR_PRODUCT, PRODUCT_LAYOUTS
+from cuverie.sinks.loading import Loader, set_aside, text_fields
 from cuverie.sinks.tables import publish
 from cuverie.sources.captures import once_each, usable
 from cuverie.sources.tables import load, read_table, table_path
@@ -70,6 +70,14 @@ def attribute_pairs(captures: DataFrame) -> DataFrame:
     return pairs.select(*kept, "position", *named(label=T.trim("entry.label"), value=T.trim("entry.value")))
 
 
+def cellar_documents(captures: DataFrame) -> DataFrame:
+    """The JSON ``document`` in each distinct usable capture of the cellar shop, with a ``reason`` if it is unusable."""
+    located = locate(usable(captures, ["cellar"]), {"document": CELLAR_DOCUMENT})
+    documents = once_each(located.selectExpr("* EXCEPT (hits)", f"{first('hits.document')} AS document"))
+    reason = f"CASE WHEN NOT {json_text.is_object('document')} THEN nvl2(document, 'malformed', 'missing') END"
+    return documents.withColumns(exprs(reason=reason))
+
+
 def raw_table(spark: SparkSession, path: str) -> Loader:
     """The raw table: its 21 columns, followed by the capture that each row came from."""
     return Loader(spark, path, record(BOTTLES, capture_id=LONG, fetched_at=INSTANT), "capture_id")
@@ -77,15 +85,14 @@ def raw_table(spark: SparkSession, path: str) -> Loader:
 
 def store_bottles(raw: Loader, bottles: DataFrame) -> DataFrame:
     """Append extracted bottles with their apostrophes as spaces, and return them as they were extracted."""
-    return raw.load(bottles, stored_as={name: T.quotes_to_spaces(name) for name in BOTTLE_FIELDS})
+    return raw.load(bottles, stored_as={name: T.quotes_to_spaces(name) for name in text_fields(bottles)})
 
 
-def collect_shop(spark: SparkSession, shop: str, pages_path: str, raw_path: str) -> DataFrame:
-    """Add a shop's captures to the raw table unless it has them, and return the new bottles as extracted."""
+def collect_shops(spark: SparkSession, shops: Sequence[str], pages_path: str, raw_path: str) -> DataFrame:
+    """Add the shops' captures to the raw table unless it has them, and return the new bottles as extracted."""
     captures = read_table(spark, pages_path, TABLES["product_pages"], spread=True)
     raw = raw_table(spark, raw_path)
-    bottles = store_bottles(raw, extract_bottles(raw.pending(captures), [shop]))
-    return bottles.selectExpr("capture_id", *shop_fields(shop), "url", "website")
+    return store_bottles(raw, extract_bottles(raw.pending(captures), shops))
 
 
 def collect_linked(
@@ -109,7 +116,8 @@ def collect_linked(
 
 def _collect(spark: SparkSession, shop: str, data_dir: str, output_dir: str | None) -> DataFrame:
     raw_path = table_path(output_folder(spark, output_dir), "crawled_bottles")
-    return collect_shop(spark, shop, table_path(data_dir, "product_pages"), raw_path)
+    bottles = collect_shops(spark, [shop], table_path(data_dir, "product_pages"), raw_path)
+    return bottles.selectExpr("capture_id", *shop_fields(shop), "url", "website")
 
 
 @job
@@ -149,23 +157,34 @@ def overlong_value_quarantine(spark: SparkSession, data_dir: str, output_dir: st
     """Load all shops' captures, and show each value that was too long for the raw table and cost it a row."""
     raw = raw_table(spark, table_path(output_folder(spark, output_dir), "crawled_bottles"))
     bottles = store_bottles(raw, extract_bottles(raw.pending(load(spark, data_dir, "product_pages", spread=True))))
-    fields = ", ".join(f"'{name}', {name}" for name in BOTTLE_FIELDS)
-    values = bottles.selectExpr("capture_id", "website", "url", f"stack({len(BOTTLE_FIELDS)}, {fields}) AS (field, value)")
-    measured_values = values.selectExpr("capture_id", "field", "website", "url", "length(value) AS chars", "value")
-    return measured_values.where(f"chars > {MAX_CHARS}")
+    values = stacked({name: name for name in BOTTLE_FIELDS}, "field", "value")
+    return (
+        bottles.selectExpr("capture_id", "website", "url", values)
+        .selectExpr("capture_id", "field", "website", "url", "length(value) AS chars", "value")
+        .where(f"chars > {MAX_CHARS}")
+    )
 
 
 @job
 def collect_cellar_product_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The members of the JSON that the cellar shop embeds in each page; pages without any are quarantined."""
-    captures = usable(load(spark, data_dir, "product_pages", spread=True), ["cellar"])
-    located = locate(captures, {"document": CELLAR_DOCUMENT})
-    documents = once_each(located.select("capture_id", "url", *named(document=first("hits.document"))))
-    reason = f"CASE WHEN document IS NULL THEN 'missing' WHEN NOT {json_text.is_object('document')} THEN 'malformed' END"
-    documents = materialize(documents.withColumns(exprs(reason=reason)))
+    documents = materialize(cellar_documents(load(spark, data_dir, "product_pages", spread=True)))
     quarantine = f"{output_folder(spark, output_dir)}/cellar_documents_quarantine"
     set_aside(documents.where("reason IS NOT NULL"), quarantine, "capture_id")
-    return documents.where("reason IS NULL").selectExpr("capture_id", "url", f"inline({json_text.members('document')})")
+    members = f"inline({json_text.members('document')})"
+    return documents.where("reason IS NULL").selectExpr("capture_id", "url", members)
+
+
+@job
+def collect_cellar_bottles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Load the cellar shop's products into the raw table, from the JSON in their pages."""
+    raw = raw_table(spark, table_path(output_folder(spark, output_dir), "crawled_bottles"))
+    documents = cellar_documents(raw.pending(load(spark, data_dir, "product_pages", spread=True)))
+    products = documents.where("reason IS NULL").selectExpr("*", evaluated_once(CELLAR_PRODUCT, "product"))
+    bottles = products.where("product.id_product IS NOT NULL OR product.name IS NOT NULL").select(
+        "capture_id", "fetched_at", *named(**CELLAR_FIELDS), "url", "website"
+    )
+    return store_bottles(raw, bottles).drop("fetched_at")
 
 
 @job

@@ -5,11 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cuverie.functions import text as T
-from cuverie.functions.sql import exprs, named
+from cuverie.functions.sql import exprs, named, stacked
 from cuverie.operators.groups import lookup
+from cuverie.plans.listings import walked_listings
 from cuverie.registry import job
 from cuverie.sinks.loading import set_aside
 from cuverie.sinks.tables import publish
+from cuverie.sources.captures import USABLE
 from cuverie.sources.csv_files import records
 from cuverie.sources.ratings_api import MATCH_COUNT, WELL_FORMED
 from cuverie.sources.tables import load
@@ -104,3 +106,24 @@ def search_page_gaps(spark: SparkSession, data_dir: str, output_dir: str | None
         .where("from_page <= to_page")
     )
     return publish(gaps, f"{output_folder(spark, output_dir)}/search_gaps")
+
+
+@job
+def crawl_frontier(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the addresses that a walk from the start pages needs and that have no usable capture yet.
+
+    ``kind`` is 'listing' or 'product'. A page without products ends its section, whatever its pager says.
+    """
+    listings, products = (load(spark, data_dir, name) for name in ("listing_pages", "product_pages"))
+    onward = {"listing": "array(if(size(product_urls) > 0, next_url, NULL))", "product": "product_urls"}
+    asked_for = (
+        walked_listings(listings)
+        .selectExpr("website", stacked(onward, "kind", "urls"))
+        .selectExpr("website", "kind", "explode(urls) AS url")
+        .where("url IS NOT NULL")
+        .union(listings.where("is_start").selectExpr("website", "'listing'", "url"))
+    )
+    held = listings.where(USABLE).selectExpr("website", "'listing' AS kind", "url")
+    held = held.union(products.where(USABLE).selectExpr("website", "'product'", "url"))
+    frontier = asked_for.distinct().join(held.distinct(), ["website", "kind", "url"], "left_anti")
+    return publish(frontier, f"{output_folder(spark, output_dir)}/crawl_frontier")

@@ -147,9 +147,9 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     bottles = load(spark, data_dir, "crawled_bottles")
     rows = bottles.select("id", *named(**{name: T.present(name) for name in ("website", "url", "website_id")}))
     # The graph links addresses to shop ids, not rows to rows, so revisits of a product don't enlarge it.
-    rows = rows.select("id", *named(a=mark("url"), b=mark("website_id")))
+    rows = rows.select("id", "url", *named(a=mark("url"), b=mark("website_id")))
     rows = rows.withColumns(exprs(node="coalesce(a, b, concat('row:', id))"))
-    nodes = rows.groupBy("node").agg(*named(first_id="min(id)", visits="count(*)", is_url="count(a) > 0"))
+    nodes = rows.groupBy("node").agg(*named(first_id="min(id)", visits="count(*)", is_url="count(url) > 0"))
     nodes = with_component(nodes, "node", rows.select("a", "b").distinct())
     products = nodes.groupBy("component").agg(
         *named(product_id="min(first_id)", sightings="sum(visits)", urls="count_if(is_url)")
@@ -212,14 +212,15 @@ def catalogue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(*levels, "winery")
         .agg(*named(offers="count(*)", priced="count(price)", spent="sum(price)", max_price="max(price)"))
     )
-    rolled_up = per_winery.rollup(*levels).agg(
-        *named(
-            depth=f"{len(levels)} - bit_count(grouping_id())",
-            offers="sum(offers)",
-            wineries="count(DISTINCT winery)",
-            priced="sum(priced)",
-            mean_price="try_divide(sum(spent), sum(priced))",
-            max_price="max(max_price)",
-        )
+    # A row that counts for nothing gives even an empty catalogue its grand total.
+    nothing = spark.range(1, numPartitions=1).selectExpr("0L AS offers", "0L AS priced")
+    figures = named(
+        depth=f"{len(levels)} - bit_count(grouping_id())",
+        offers="sum(offers)",
+        wineries="count(DISTINCT winery)",
+        priced="sum(priced)",
+        mean_price="try_divide(sum(spent), sum(priced))",
+        max_price="max(max_price)",
     )
-    return rolled_up.selectExpr("depth", "* EXCEPT (depth)")
+    rolled_up = per_winery.unionByName(nothing, allowMissingColumns=True).rollup(*levels).agg(*figures)
+    return rolled_up.where("offers > 0 OR depth = 0").selectExpr("depth", "* EXCEPT (depth)")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cuverie.functions import text as T
 from cuverie.functions.dates import utc_week
-from cuverie.functions.sql import literal, literals, named, switch
+from cuverie.functions.sql import literal, literals, named, stacked, switch
 from cuverie.operators.groups import latest, lookup
 from cuverie.operators.json_paths import json_paths
 from cuverie.plans.collection import SHOPS, attribute_pairs, extract_bottles, shop_fields
@@ -20,18 +20,13 @@ from cuverie.workspace import materialize
 PLACEHOLDERS = {"blanks": "", "none_texts": "None", "null_texts": "NULL", "empty_texts": "empty", "dashes": "-"}
 
 
-def _stacked(values: dict[str, str], columns: str) -> str:
-    """A generator with one row per entry: its key as text, and its expression."""
-    return f"stack({len(values)}, " + ", ".join(f"'{name}', {sql}" for name, sql in values.items()) + f") AS ({columns})"
-
-
 @job
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per shop and field of the raw table, how often the value is filled and how often missing in each spelling."""
     fields = {name: name for name in BOTTLE_FIELDS if name != "website"}
     values = (
         load(spark, data_dir, "crawled_bottles", spread=True)
-        .selectExpr("website", _stacked(fields, "field, raw"))
+        .selectExpr("website", stacked(fields, "field", "raw"))
         .groupBy("website", "field", *named(value=T.trim("raw")))
         .agg(*named(n="count(*)", chars="max(length(raw))"))
     )
@@ -51,7 +46,7 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         extract_bottles(load(spark, data_dir, "product_pages", spread=True))
         .groupBy("website", *named(week_start=utc_week("fetched_at")))
         .agg(*named(captures="count(*)", **{name: f"count({name})" for name in fields}))
-        .selectExpr("website", "week_start", "captures", _stacked({name: name for name in fields}, "field, filled"))
+        .selectExpr("website", "week_start", "captures", stacked({name: name for name in fields}, "field", "filled"))
         .where(switch("website", {shop: f"field IN ({literals(shop_fields(shop))})" for shop in SHOPS}))
     )
     # This window holds one row per calendar week, however large the shop.

@@ -25,7 +25,6 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _COUNTERS = 10_000
 _FREQUENT_SHARE = 0.0045
 _MOST_FREQUENT = 250
-_MERGING_TASKS = 256
 
 
 def shop_summaries(bottles: DataFrame) -> DataFrame:
@@ -72,13 +71,10 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_frequent_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grape spellings that make up about half a percent or more of all uses, so that curators fix those first."""
-    uses = spelling_uses(load(spark, data_dir, "crawled_bottles"))
-    # The tasks' sketches are merged in two steps, so that no task receives one from every other.
-    partial = (
-        uses.selectExpr("lower(spelling) AS spelling", f"spark_partition_id() % {_MERGING_TASKS} AS merger")
-        .groupBy("merger")
-        .agg(*named(sketch=f"approx_top_k_accumulate(spelling, {_COUNTERS})", uses="count(*)"))
+    # Each task sends one sketch to be merged, so their number follows the cluster and not the table.
+    uses = spelling_uses(load(spark, data_dir, "crawled_bottles")).coalesce(2 * spark.sparkContext.defaultParallelism)
+    summary = uses.agg(
+        *named(leaders=f"approx_top_k(lower(spelling), {_MOST_FREQUENT}, {_COUNTERS})", total_uses="count(*)")
     )
-    merged = partial.agg(*named(sketch=f"approx_top_k_combine(sketch, {_COUNTERS})", total_uses="sum(uses)"))
-    leaders = f"inline(approx_top_k_estimate(sketch, {_MOST_FREQUENT})) AS (spelling, uses)"
-    return merged.where("total_uses > 0").selectExpr(leaders, "total_uses").where(f"uses >= {_FREQUENT_SHARE} * total_uses")
+    leaders = summary.selectExpr("inline(leaders) AS (spelling, uses)", "total_uses")
+    return leaders.where(f"uses >= {_FREQUENT_SHARE} * total_uses")

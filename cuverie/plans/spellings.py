@@ -10,7 +10,7 @@ from cuverie.operators.groups import lookup, numbered_elements
 from cuverie.operators.matching import Matcher
 from cuverie.operators.ordered import number_rows
 from cuverie.operators.similar_pairs import similar_pairs
-from cuverie.plans.vocabulary import grape_matcher
+from cuverie.plans.vocabulary import current_entries, grape_matcher
 from cuverie.registry import job
 from cuverie.sinks.tables import publish
 from cuverie.sources.tables import load
@@ -31,7 +31,7 @@ def distinct_spellings(bottles: DataFrame, once_per_bottle: bool = False) -> Dat
 
 
 def folded_spellings(bottles: DataFrame) -> DataFrame:
-    """One row (folded, uses) per non-empty folded spelling."""
+    """One row (folded, uses) per folded spelling."""
     return distinct_spellings(bottles).groupBy("folded").agg(*named(uses="sum(uses)"))
 
 
@@ -59,6 +59,27 @@ def grape_spelling_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return lookup(numbered, alike, ["folded"]).selectExpr("spelling", "uses", "sort_no", titled, "folded", "same_fold")
 
 
+@job
+def grape_spelling_notes(spark: SparkSession, data_dir: str, typo_score: int = 80) -> DataFrame:
+    """How each raw spelling differs from its closest grape's name, as a curator would note in the margin.
+
+    The ``note`` is 'exact', 'case', 'accents', 'punctuation', 'synonym', 'abbreviation', 'typo' or 'unknown'.
+    """
+    vocabulary = load(spark, data_dir, "business_grape")
+    resolved = with_best_grape(distinct_spellings(load(spark, data_dir, "crawled_bottles")), grape_matcher(vocabulary))
+    names = current_entries(vocabulary).select("grape", *named(name=T.trim("name")))
+    note = f"""CASE
+        WHEN spelling = name THEN 'exact'
+        WHEN lower(spelling) = lower(name) THEN 'case'
+        WHEN {T.plain_lower("spelling")} = {T.plain_lower("name")} THEN 'accents'
+        WHEN folded = grape THEN 'punctuation'
+        WHEN score = 100 THEN 'synonym'
+        WHEN startswith(grape, folded) THEN 'abbreviation'
+        WHEN score >= {typo_score} THEN 'typo'
+        ELSE 'unknown' END"""
+    return lookup(resolved, names, ["grape"]).select("spelling", "uses", "grape", "score", *named(note=note))
+
+
 @job
 def grape_match_review(spark: SparkSession, data_dir: str, sure_score: int = 90, safe_lead: int = 5) -> DataFrame:
     """The three best grapes for each spelling whose match is weak or closely contested."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cuverie.functions import text as T
 from cuverie.functions import urls
 from cuverie.functions.arrays import join_present
-from cuverie.functions.sql import exprs, literal, named
+from cuverie.functions.sql import between, exprs, literal, named
 from cuverie.operators.groups import earliest, latest, lookup
 from cuverie.operators.ordered import in_slices, number_rows, running
 from cuverie.registry import job
@@ -155,12 +155,6 @@ def load_early_bottles(spark: SparkSession, data_dir: str, output_dir: str | Non
     return loader.table.read().selectExpr(*_MATCH, *fields)
 
 
-def between(value: str, low: float | None, high: float | None) -> str:
-    """The condition that a value lies within bounds, both included; a bound of None is open."""
-    bounds = [f"{value} {sign} {bound}" for sign, bound in ((">=", low), ("<=", high)) if bound is not None]
-    return " AND ".join(bounds) or "true"
-
-
 @dataclass(frozen=True)
 class Search:
     """What to look for among the vintages. A criterion of None doesn't restrict."""

@@ -52,8 +52,8 @@ def variant_list(variants: str) -> str:
 
 
 def current_entries(vocabulary: DataFrame) -> DataFrame:
-    """One row (grape, entry_id, variants) per folded verified name. A name entered twice keeps its later entry."""
-    entries = vocabulary.where("verified").select(*named(grape=T.fold("name"), entry_id="id"), "variants")
+    """One verified entry per ``grape``, which is its folded name. A name entered twice keeps its later entry."""
+    entries = vocabulary.where("verified").select(*named(grape=T.fold("name"), entry_id="id"), "name", "variants")
     return latest(entries.where("grape <> ''"), ["grape"], ["entry_id"])
 
 

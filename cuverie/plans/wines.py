@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cuverie.functions import numbers as N
 from cuverie.functions import text as T
-from cuverie.functions.sql import exprs, named
+from cuverie.functions.sql import evaluated_once, exprs, named, stacked
 from cuverie.operators.groups import lookup
 from cuverie.operators.ordered import middle_values
 from cuverie.operators.similar_pairs import similar_pairs
@@ -43,9 +43,10 @@ def with_wine_keys(rows: DataFrame) -> DataFrame:
         )
     )
     own_words = "filter(_name, word -> NOT (array_contains(_winery, word) OR array_contains(_others, word)))"
-    keys = f"struct(array_join(_winery, ' '), array_join({own_words}, ' '), {N.year('vintage')})"
-    # Passing the keys through a generator keeps filters on them from working them out again.
-    return split.selectExpr("* EXCEPT (_winery, _name, _others)", f"inline(array({keys})) AS ({', '.join(WINE)})")
+    keys = ("array_join(_winery, ' ')", f"array_join({own_words}, ' ')", N.year("vintage"))
+    wine = "struct(" + ", ".join(f"{key} AS {name}" for key, name in zip(keys, WINE)) + ")"
+    keyed = split.selectExpr("*", evaluated_once(wine, "_wine"))
+    return keyed.selectExpr("* EXCEPT (_winery, _name, _others, _wine)", "_wine.*")
 
 
 def keyed_offers(bottles: DataFrame, *fields: str) -> DataFrame:
@@ -88,10 +89,9 @@ def golden_wine_records(spark: SparkSession, data_dir: str, output_dir: str | No
     """Write one master record per wine, each attribute chosen by its offers' votes, the newest offer breaking ties."""
     ballots = {name: f"lower({name})" for name in ("country", "appellation", "color")}
     ballots["alcohol_percent"] = f"string({N.alcohol_percent('alcool')})"
-    stacked = ", ".join(f"'{name}', {value}" for name, value in {"website": "website", **ballots}.items())
     votes = (
         keyed_offers(load(spark, data_dir, "crawled_bottles"), "country", "appellation", "color", "alcool")
-        .selectExpr("id", *WINE, f"stack({len(ballots) + 1}, {stacked}) AS (attribute, value)")
+        .selectExpr("id", *WINE, stacked({"website": "website", **ballots}, "attribute", "value"))
         .where("value IS NOT NULL")
         .groupBy(*WINE, "attribute", "value")
         .agg(*named(votes="count(*)", first_id="min(id)", last_id="max(id)"))
@@ -155,5 +155,5 @@ def winery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_similar_wineries(spark: SparkSession, data_dir: str, threshold: int = 95) -> DataFrame:
     """Pairs of winery names that are probably misspellings of each other."""
     spellings = load(spark, data_dir, "crawled_bottles").select("winery").distinct()
-    names = spellings.selectExpr(f"explode(array({T.fold(T.present('winery'))})) AS text")
+    names = spellings.selectExpr(evaluated_once(T.fold(T.present("winery")), "text"))
     return similar_pairs(names.where("text <> ''").distinct(), threshold).toDF("name_a", "name_b", "score")

@@ -3,9 +3,11 @@
 import importlib
 import pkgutil
 from collections.abc import Callable
+from importlib import resources
 
 from pyspark.sql import DataFrame
 
+_PACKAGES = ("cuverie.plans", "cuverie.streaming", "cuverie.learning", "cuverie.previews")
 _JOBS: dict[str, Callable[..., DataFrame]] = {}
 
 
@@ -20,7 +22,14 @@ def job(function):
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job of the package, by name."""
-    for package in map(importlib.import_module, ("cuverie.plans", "cuverie.streaming", "cuverie.learning")):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+    for package in map(importlib.import_module, _PACKAGES):
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
             importlib.import_module(module.name)
     return dict(sorted(_JOBS.items()))
+
+
+def equivalent_sql() -> dict[str, str]:
+    """For the jobs that have one, a DuckDB statement of the same result over views named like the input tables."""
+    folders = (resources.files(package) / "sql" for package in _PACKAGES)
+    files = (file for folder in folders if folder.is_dir() for file in folder.iterdir())
+    return dict(sorted((file.name.removesuffix(".sql"), file.read_text(encoding="utf-8")) for file in files))

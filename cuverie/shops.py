@@ -1,7 +1,7 @@
 """Where each shop's pages keep their data. Adding a shop means adding its layouts here."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from cuverie.functions import text as T
 from cuverie.functions import urls
@@ -60,7 +60,7 @@ class ListingLayout:
     pager: str
     next_url: str = "pager"
     root: str = ""
-    section: str = field(default=urls.without_query("url"))
+    section: str = urls.without_query("url")
 
 
 def color_from_caption(caption: str) -> str:
@@ -88,6 +88,11 @@ def size_from_caption(caption: str) -> str:
     return T.group(caption, r"(?s) Bouteille \((.*)\)")
 
 
+def after_heading(line: str) -> str:
+    """``Cépages : Merlot`` gives ``Merlot``."""
+    return T.trim(T.after_last(line, ":"))
+
+
 def alcohol_before_percent(value: str) -> str:
     """An auction value such as `` 13.5 %`` gives ``13.5``."""
     return T.drop_first_character(T.before(value, " %"))
@@ -203,7 +208,7 @@ _BOUTIQUE = ProductLayout(
         "website_id": first("hits.website_id"),
         "color": color_from_caption(first("hits.color")),
         "bottle_size": size_from_caption(first("hits.bottle_size")),
-        "grape": T.trim(T.after_last(first("hits.grape"), ":")),
+        "grape": after_heading(first("hits.grape")),
         "price": T.trim(T.swap(first("hits.price"), " ", "")),
         "image": first("hits.image"),
         **_BOUTIQUE_LABELS.values(),
@@ -287,8 +292,21 @@ ATTRIBUTE_LAYOUTS = {
     ),
 }
 
-# The cellar shop's pages carry their product as JSON in this attribute.
+# The cellar shop's pages carry their product as JSON in an attribute: where it is, how it parses, what it fills.
 CELLAR_DOCUMENT = "div.tab-pane.active@data-product"
+CELLAR_PRODUCT = (
+    "from_json(document, 'id_product string, name string, millesime string, price_amount string, "
+    "features array<struct<name: string, value: string>>')"
+)
+_CELLAR_FEATURES = labelled("product.features.name", "product.features.value")
+CELLAR_FIELDS = {
+    "website_id": "product.id_product",
+    "name": "product.name",
+    "vintage": "product.millesime",
+    "color": last_labelled(_CELLAR_FEATURES, "Couleur", exact=True),
+    "bottle_size": last_labelled(_CELLAR_FEATURES, "Format", exact=True),
+    "price": "product.price_amount",
+}
 
 
 def _with_query(parameter: str, page: str) -> str:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from cuverie.functions import json_text
-from cuverie.functions.sql import literal, named
+from cuverie.functions.sql import evaluated_once, literal, named
 from cuverie.operators.groups import latest, numbered_elements
 
 # The order in which a vintage's matches, and its detail documents, were seen.
@@ -75,11 +75,9 @@ def latest_matches(responses: DataFrame, **fields: str) -> DataFrame:
 
 def details(fetches: DataFrame, parsed: str = DETAIL) -> DataFrame:
     """One row per well-formed detail document that names a vintage, with ``vintage_id`` and ``wine``."""
-    # Passing the document through a generator keeps the filter below from parsing it again.
-    documents = fetches.where("http_status = 200").selectExpr(
-        *FETCH_ORDER, f"inline(array(CASE WHEN {WELL_FORMED} THEN {parsed} END))"
-    )
-    identified = documents.selectExpr(*FETCH_ORDER, "try_cast(id AS bigint) AS vintage_id", "wine")
+    document = evaluated_once(f"CASE WHEN {WELL_FORMED} THEN {parsed} END", "vintage")
+    documents = fetches.where("http_status = 200").selectExpr(*FETCH_ORDER, document)
+    identified = documents.selectExpr(*FETCH_ORDER, "try_cast(vintage.id AS bigint) AS vintage_id", "vintage.wine")
     return identified.where("vintage_id IS NOT NULL")
 
 

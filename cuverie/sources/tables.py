@@ -8,6 +8,7 @@ from cuverie.schemas import TABLES
 
 # Spark cannot divide a Parquet row group, which writers make about this large.
 _ROW_GROUP_BYTES = 128 << 20
+_SMALLEST_SPLIT_BYTES = 4 << 20
 _LEAST_BYTES_PER_TASK = 128 << 10
 
 
@@ -30,10 +31,21 @@ def read_table(
         if missing := [name for name in schema.names if name not in stored]:
             raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     rows = spark.read.schema(schema).parquet(*paths).to(schema)
-    cores = spark.sparkContext.defaultParallelism
-    if spread and folder.entry_count() < cores and 2 * _LEAST_BYTES_PER_TASK <= (size := folder.size()) <= _ROW_GROUP_BYTES:
-        return rows.repartition(min(cores, size // _LEAST_BYTES_PER_TASK))
-    return rows
+    return _spread(rows, folder) if spread else rows
+
+
+def _spread(rows: DataFrame, folder: Folder) -> DataFrame:
+    """Deal the rows out to all cores if reading their table would keep no more than half of them busy."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if folder.entry_count() >= cores:
+        return rows
+    size = folder.size()
+    if not 2 * _LEAST_BYTES_PER_TASK <= size <= cores * _ROW_GROUP_BYTES:
+        return rows
+    busy = size / _SMALLEST_SPLIT_BYTES
+    if 2 * busy > cores:
+        busy = rows.selectExpr("spark_partition_id()").distinct().count()
+    return rows if 2 * busy > cores else rows.repartition(min(cores, size // _LEAST_BYTES_PER_TASK))
 
 
 def load(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:

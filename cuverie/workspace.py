@@ -9,13 +9,18 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from cuverie.functions.sql import named
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether all tasks run in this one process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not runs_locally(spark):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="cuverie-")
     if in_use is None:
