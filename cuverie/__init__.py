@@ -1,3 +1 @@
 """Spark jobs that collect, clean, resolve and analyse a wine catalogue gathered from web shops."""
-
-__version__ = "0.1.0"

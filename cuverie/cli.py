@@ -15,7 +15,7 @@ from cuverie.plans import cleaning, collection
 from cuverie.plans.vintages import Search, catalogue_search_pages
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.registry import all_jobs
-from cuverie.schemas import TABLES, VOCABULARY
+from cuverie.schemas import VOCABULARY
 from cuverie.session import build_session
 from cuverie.sinks.database import append_to_database
 from cuverie.sinks.exports import export

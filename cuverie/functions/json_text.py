@@ -2,7 +2,6 @@
 
 from cuverie.functions import text as T
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?[0-9][0-9.eE+-]*+"
 
 # In valid JSON, a quote that follows a word character ends a string, and a colon after it makes that string a key.
@@ -28,32 +27,3 @@ def zeros_as_nulls(document: str, except_key: str) -> str:
     """The document with null for each member that is the number 0. The text ``"0"`` stays."""
     zero = r"-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?(?=\s*[,}])"
     return T.rewrite(document, f'((?<!"{except_key}){_KEY_END}){zero}', "$1null")
-
-
-def members(document: str) -> str:
-    """The top-level members of a JSON object as entries (field, value); a repeated key keeps its last value.
-
-    A value is a string's decoded content, null for null, and otherwise its source text without white space.
-    """
-    tokens = T.all_groups(document, rf'{_STRING}|[{{}}\[\],:]|[^\s"{{}}\[\],:]++', 0)
-    # A control character, which JSON cannot hold, replaces the colons and commas of the outermost object.
-    marked = f"""aggregate({tokens}, named_struct('depth', 0, 'done', '', 'open', ''), (seen, token) -> CASE
-        WHEN seen.depth = 0 THEN named_struct('depth', 1, 'done', '', 'open', '')
-        WHEN seen.depth = 1 AND token IN (':', ',', '}}')
-            THEN named_struct('depth', 1, 'done', concat(seen.done, seen.open, chr(1)), 'open', '')
-        ELSE named_struct(
-            'depth', seen.depth + int(token IN ('{{', '[')) - int(token IN ('}}', ']')),
-            'done', seen.done,
-            'open', concat(seen.open, token))
-        END, seen -> seen.done)"""
-    decoded = (
-        "source -> CASE WHEN startswith(source, '\"') THEN from_json(concat('[', source, ']'), 'array<string>')[0] "
-        "ELSE nullif(source, 'null') END"
-    )
-    pairs = T.all_groups(marked, r"([^\x01]+\x01[^\x01]+)\x01")
-    last_wins = (
-        f"aggregate(transform({pairs}, pair -> transform(split(pair, chr(1)), {decoded})), "
-        "cast(map() AS map<string, string>), "
-        "(kept, pair) -> map_concat(map_filter(kept, (k, v) -> k <> pair[0]), map(pair[0], pair[1])))"
-    )
-    return f"cast(map_entries({last_wins}) AS array<struct<field: string, value: string>>)"

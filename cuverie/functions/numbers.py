@@ -58,7 +58,9 @@ def decimal_text(number: str) -> str:
 def double_text(number: str) -> str:
     """A double as the shortest text that reads back the same, with at least one decimal and no exponent."""
     large, small = (decimal_text(f"try_cast({number} AS decimal(38, {scale}))") for scale in (12, 37))
-    spelled_out = f"CASE WHEN abs({number}) >= 1e7 THEN {large} WHEN abs({number}) BETWEEN 1e-20 AND 1e-3 THEN {small} END"
+    # Spark writes an exponent from ten million up and below a thousandth.
+    size = f"abs({number})"
+    spelled_out = f"CASE WHEN {size} >= 1e7 THEN {large} WHEN {size} BETWEEN 1e-20 AND 1e-3 THEN {small} END"
     return f"coalesce({spelled_out}, cast({number} AS string))"
 
 

@@ -13,6 +13,12 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+_LETTER_BINS = 32
+
+
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+
 
 def _as_integer(bits: np.ndarray) -> int:
     return int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
@@ -28,7 +34,7 @@ class Scorer:
     def __init__(self, texts: Sequence[str]):
         self._lengths = np.array([len(text) for text in texts], dtype=np.int64)
         self._starts = np.cumsum(self._lengths + 1) - self._lengths - 1
-        codes = np.frombuffer("".join(text + " " for text in texts).encode("utf-32-le"), dtype="<u4")
+        codes = _codes("".join(text + " " for text in texts))
         used = np.ones(len(codes), dtype=bool)
         used[self._starts + self._lengths] = False
         self._used, self._bytes = _as_integer(used), (len(codes) + 7) // 8
@@ -49,9 +55,9 @@ class Ranker:
 
     def __init__(self, pairs: Iterable[tuple[str, str]]):
         ordered = sorted(pairs)
-        self._firsts = [i for i, pair in enumerate(ordered) if i == 0 or pair[0] != ordered[i - 1][0]]
-        self._targets = [ordered[i][0] for i in self._firsts]
-        self._firsts = np.array(self._firsts, dtype=np.int64)
+        firsts = [i for i, (target, _) in enumerate(ordered) if i == 0 or target != ordered[i - 1][0]]
+        self._targets = [ordered[i][0] for i in firsts]
+        self._firsts = np.array(firsts, dtype=np.int64)
         self._scorer = Scorer([candidate for _, candidate in ordered])
 
     def best(self, text: str | None, count: int) -> list[dict]:
@@ -61,3 +67,29 @@ class Ranker:
         scores = np.maximum.reduceat(self._scorer.scores(text), self._firsts)
         leaders = np.argsort(-scores, kind="stable")[:count].tolist()
         return [{"target": self._targets[i], "score": int(scores[i])} for i in leaders if scores[i] > 0]
+
+
+def edit_slack(threshold: int) -> int:
+    """Texts that reach the threshold differ by at most this many inserted or deleted characters per 200 of both.
+
+    A rounded score of t needs 200 L / (a + b) >= t - 1/2, and the texts differ by a + b - 2 L characters.
+    """
+    return 201 - 2 * threshold
+
+
+def _letter_counts(text: str) -> np.ndarray:
+    return np.bincount(_codes(text) % _LETTER_BINS, minlength=_LETTER_BINS).astype(np.int32)
+
+
+def close_pairs(some: Sequence[str], others: Sequence[str], threshold: int) -> list[tuple[str, str, int]]:
+    """Triples (a, b, score) with a before b, for two different texts, one of each list, that reach the threshold."""
+    counts = np.array([_letter_counts(text) for text in others]).reshape(-1, _LETTER_BINS)
+    lengths, found = counts.sum(axis=1), set()
+    for text in some:
+        # Each surplus letter on either side takes an edit, which rules out most pairs without scoring them.
+        surplus = np.abs(counts - _letter_counts(text)).sum(axis=1)
+        possible = np.flatnonzero(200 * surplus <= edit_slack(threshold) * (lengths + len(text))).tolist()
+        if partners := [others[index] for index in possible if others[index] != text]:
+            scored = zip(partners, Scorer(partners).scores(text).tolist())
+            found.update((*sorted((text, partner)), score) for partner, score in scored if score >= threshold)
+    return sorted(found)

@@ -5,6 +5,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The window frame of all rows before the current one.
+EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
 def literal(text: str) -> str:
     """A Python string as a SQL string literal."""

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from cuverie.functions import text as T
@@ -40,8 +41,8 @@ _MARKS = {"id": "#{}", "itemprop": "[itemprop={}]", "name": "[name={}]", "class"
 _LONGEST_LABEL = 40
 
 _ADDRESS = record(locator=TEXT, label=TEXT, pick=INT)
-_ARROW_ADDRESS = pa.struct([("locator", pa.string()), ("label", pa.string()), ("pick", pa.int32())])
-_ARROW_VALUES = pa.list_(pa.struct([("value", pa.string()), ("addresses", pa.list_(_ARROW_ADDRESS))]))
+_VALUES = ArrayType(record(value=TEXT, addresses=ArrayType(_ADDRESS)))
+_ARROW_VALUES = to_arrow_type(_VALUES)
 
 
 def _own_selector(element: Element) -> str | None:
@@ -97,7 +98,7 @@ def _checks(captures: DataFrame, bottles: DataFrame) -> DataFrame:
     known_values = ", ".join(f"struct('{name}' AS field, {name} AS value)" for name in FIELDS)
     known = current_offers(bottles, *FIELDS).selectExpr(*OFFER, f"array({known_values}) AS known")
     pages = lookup(captures.where(USABLE).select("capture_id", *OFFER, "html"), known, OFFER, "inner")
-    read_values = F.arrow_udf(_addressed_values, ArrayType(record(value=TEXT, addresses=ArrayType(_ADDRESS))))
+    read_values = F.arrow_udf(_addressed_values, _VALUES)
     compared = pages.withColumn("found", read_values("html")).withColumns(
         exprs(
             found=f"transform(found, f -> struct({_comparable('f.value')} AS shown, f.addresses))",

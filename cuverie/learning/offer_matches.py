@@ -133,7 +133,8 @@ def _cues(profiles: DataFrame) -> DataFrame:
     return (
         profiles.withColumns(exprs(cuvee=without_year("name_key"), title=without_year("title")))
         .withColumns(exprs(full_name="concat(nullif(winery_key, ''), ' ', cuvee)"))
-        .selectExpr("*", f"inline(concat(coalesce({within_a_typo}, array()), array({', '.join(partial)})))")
+        .withColumns(exprs(cues=f"concat(coalesce({within_a_typo}, array()), array({', '.join(partial)}))"))
+        .selectExpr("* EXCEPT (cues)", "inline_outer(cues)")
         .where("cue IS NOT NULL")
     )
 
@@ -148,7 +149,8 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     leaders = cues.groupBy("cue").agg(*named(members="count(*)", best="max(standing)")).where("members > 1")
     shared = materialize(lookup(cues.select("cue", "seeks", "profile", "standing"), leaders, ["cue"], "inner"))
     heads = shared.where("standing = best").groupBy("cue").agg(*named(other="min(profile)"))
-    pairs = lookup(shared.where("seeks"), heads, ["cue"]).where("profile <> other").select("profile", "other").distinct()
+    led = lookup(shared.where("seeks"), heads, ["cue"])
+    pairs = led.where("profile <> other").select("profile", "other").distinct()
     pairs = lookup(pairs, profiles.selectExpr("profile AS other", "traits AS other_traits"), ["other"], "inner")
     return pairs.join(profiles.select("profile", "traits"), "profile")
 

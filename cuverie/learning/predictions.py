@@ -15,7 +15,7 @@ from cuverie.functions.blends import raw_spellings
 from cuverie.functions.sql import exprs, literal, literals, named
 from cuverie.learning.models import featurized, saved_and_reloaded, tagged, tagged_words, write_report
 from cuverie.plans.offers import current_offers
-from cuverie.plans.wines import NAMING_FIELDS, STANDARD_LITRES, with_wine_keys
+from cuverie.plans.wines import LITRES, NAMING_FIELDS, with_wine_keys
 from cuverie.registry import job
 from cuverie.sources.tables import load
 from cuverie.workspace import output_folder
@@ -88,7 +88,7 @@ def predict_bottle_price(spark: SparkSession, data_dir: str, output_dir: str | N
     described = (*NAMING_FIELDS, "appellation", "region", "color", "bottle_size")
     offers = (
         with_wine_keys(current_offers(load(spark, data_dir, "crawled_bottles"), *described, "price"))
-        .withColumns(exprs(price=N.price_eur("price"), litres=f"coalesce({N.litres('bottle_size')}, {STANDARD_LITRES})"))
+        .withColumns(exprs(price=N.price_eur("price"), litres=LITRES))
         .withColumns(exprs(log_price="ln(price)", training=f"price < double('inf') IS TRUE AND NOT {_HELD_OUT}"))
     )
     traits = tagged(

@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuverie.functions.sql import literals, named
+from cuverie.functions.sql import evaluated_once, literals, named
 from cuverie.operators.groups import lookup
 from cuverie.plans.blends import resolved_blends
 from cuverie.plans.vocabulary import grape_matcher
@@ -35,7 +35,8 @@ def with_styles(mixes: DataFrame, styles: int) -> DataFrame:
     width = len(axes) + (_SHARED_AXES if len(axes) == _OWN_AXES else 0)
     own = f"nullif(array_position(array({literals(axes)}), held.grape), 0)"
     axis = f"coalesce({own}, {len(axes) + 1} + pmod(hash(held.grape), {_SHARED_AXES}))"
-    placed = mixes.selectExpr("*", f"explode(array(transform(mix, held -> struct({axis} AS axis, held.part AS part)))) AS placed")
+    coordinates = f"transform(mix, held -> struct({axis} AS axis, held.part AS part))"
+    placed = mixes.selectExpr("*", evaluated_once(coordinates, "placed"))
     dense = f"transform(sequence(1, {width}), i -> aggregate(placed, 0D, (x, p) -> x + if(p.axis = i, p.part, 0)))"
     points = materialize(placed.withColumn("features", array_to_vector(F.expr(dense))).drop("placed"))
     learner = KMeans(k=styles, weightCol="bottles", predictionCol="style", maxIter=100, tol=1e-3, seed=1)

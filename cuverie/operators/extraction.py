@@ -10,6 +10,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from cuverie.functions import urls
@@ -31,7 +32,8 @@ def locate_by(pages: DataFrame, layout: str, layouts: Mapping[str, Locators]) ->
         for key, locators in layouts.items()
     }
     names = sorted({name for locators in checked.values() for name in locators})
-    arrow_type = pa.struct([(name, pa.list_(pa.string())) for name in names])
+    hits_type = record(**dict.fromkeys(names, ArrayType(TEXT)))
+    arrow_type = to_arrow_type(hits_type)
 
     def hits_in(key: str | None, html: str | None) -> dict:
         if html is None or key not in checked:
@@ -39,7 +41,7 @@ def locate_by(pages: DataFrame, layout: str, layouts: Mapping[str, Locators]) ->
         page = Page(html)
         return {name: page.read(locator) for name, locator in checked[key].items()}
 
-    @F.arrow_udf(record(**dict.fromkeys(names, ArrayType(TEXT))))
+    @F.arrow_udf(hits_type)
     def find_hits(keys: pa.Array, htmls: pa.Array) -> pa.Array:
         return pa.array([hits_in(key, html.as_py()) for key, html in zip(keys.to_pylist(), htmls)], arrow_type)
 

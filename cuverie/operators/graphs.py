@@ -86,12 +86,15 @@ def shortest_hops(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Dat
 
 
 def _by_doubling(links: DataFrame) -> DataFrame:
-    """Extend the nodes within n hops to those within 2n, using jumps of exactly n steps, and double the jumps."""
+    """Extend the nodes within n hops to those within 2n, using jumps of exactly n steps, and double the jumps.
+
+    Along chains each node keeps one jump; it has more only where paths of different lengths fork.
+    """
     place = ["graph", "node"]
     starts = links.where("is_start").select(*place).distinct()
     reached, size = counted(starts.selectExpr("*", "0 AS hops", "node AS start"))
     steps = links.selectExpr("graph", "node AS origin", "target AS node")
-    jumps, stride = steps.join(links.select(*place).distinct(), place, "left_semi"), 1
+    jumps, stride = lookup(steps, links.select(*place).distinct(), place, "left_semi"), 1
     while True:
         # A shortest path never returns to a node that was reached sooner, so such jumps can be forgotten.
         jumps = materialize(lookup(jumps.distinct(), reached, place, "left_anti"))

@@ -2,15 +2,28 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cuverie.functions.sql import named
+from cuverie.workspace import measured
+
+_MOST_BROADCAST_BYTES = 64 << 20
+_BYTES_PER_ROW = 32
+
+
+def grouped_by_text(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """Group by the keys and, ahead of them, by their ``_hash``.
+
+    Aggregates that hold text make Spark sort by the keys, and it sorts fastest when their first bytes differ, which
+    those of addresses never do.
+    """
+    return rows.groupBy(*named(_hash=f"xxhash64({', '.join(keys)})"), *keys)
 
 
 def _extreme(rows: DataFrame, keys: Sequence[str], order: Sequence[str], choose: str) -> DataFrame:
     others = ", ".join(f"`{name}`" for name in rows.columns if name not in keys)
-    chosen = rows.groupBy(*keys).agg(*named(_row=f"{choose}(struct({others}), struct({', '.join(order)}))"))
+    chosen = grouped_by_text(rows, keys).agg(*named(_row=f"{choose}(struct({others}), struct({', '.join(order)}))"))
     return chosen.select(*keys, "_row.*")
 
 
@@ -45,6 +58,18 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def among(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], most_bytes: int = _MOST_BROADCAST_BYTES
+) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, such as those of a large table that a small batch touches.
+
+    The wanted keys are measured first. If they fit ``most_bytes`` they are broadcast, and ``rows`` stay where they are.
+    """
+    size = f"coalesce(sum({_BYTES_PER_ROW} + octet_length(concat_ws('', {', '.join(keys)}))), 0)"
+    wanted, figures = measured(wanted.select(*keys).distinct(), size=size)
+    return lookup(rows, F.broadcast(wanted) if figures["size"] <= most_bytes else wanted, keys, "left_semi")
+
+
 def numbered_elements(rows: DataFrame, items: str, name: str, *kept: str) -> DataFrame:
     """One row per element of the array ``items``: the kept columns, ``position`` from 1, and the element."""
     # The outer form stops the optimizer from evaluating ``items`` a second time in an inferred filter.

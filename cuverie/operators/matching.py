@@ -1,11 +1,14 @@
 """Matching names to the closest entries of a vocabulary, however far away those are."""
 
 import math
+from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
 from cuverie.functions.similarity import Ranker
@@ -17,9 +20,10 @@ from cuverie.workspace import counted, materialize, measured
 # The most vocabulary text, in characters, that one task scores against.
 CHARS_PER_TASK = 1_000_000
 NAMES_PER_TASK = 20_000
+_REMEMBERED_NAMES = 100_000
 
 _CHOICES = ArrayType(record(target=TEXT, score=INT))
-_ARROW_CHOICES = pa.list_(pa.struct([("target", pa.string()), ("score", pa.int32())]))
+_ARROW_CHOICES = to_arrow_type(_CHOICES)
 
 
 class Matcher:
@@ -51,11 +55,13 @@ class Matcher:
         pairs = self._pairs
 
         @F.arrow_udf(ArrayType(_CHOICES))
-        def best_targets(lists: pa.Array) -> pa.Array:
-            ranker = Ranker(pairs.value)
-            encoded = lists.flatten().fill_null("").dictionary_encode()
-            choices = pa.array([ranker.best(name, count) for name in encoded.dictionary.to_pylist()], _ARROW_CHOICES)
-            return pa.ListArray.from_arrays(pc.subtract(lists.offsets, lists.offsets[0]), choices.take(encoded.indices))
+        def best_targets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            best = lru_cache(_REMEMBERED_NAMES)(Ranker(pairs.value).best)
+            for lists in batches:
+                encoded = lists.flatten().fill_null("").dictionary_encode()
+                choices = pa.array([best(name, count) for name in encoded.dictionary.to_pylist()], _ARROW_CHOICES)
+                offsets = pc.subtract(lists.offsets, lists.offsets[0])
+                yield pa.ListArray.from_arrays(offsets, choices.take(encoded.indices))
 
         # Marked so only to keep the optimizer from repeating the call in every filter on its result.
         return rows.withColumn(result, best_targets.asNondeterministic()(F.expr(names)))

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cuverie.functions.sql import exprs, named
+from cuverie.functions.sql import EARLIER_ROWS, exprs, named
 from cuverie.workspace import materialize
 
 ROWS_PER_SLICE = 16_384
@@ -59,14 +59,14 @@ def running(
 ) -> DataFrame:
     """Add sums, minima or maxima over the rows of the same group strictly before, or strictly after, each row.
 
-    Keys must not be null, and ``order`` must be unique within a group. Over no rows, a sum is 0 and the others are null.
+    Keys must not be null, and ``order`` must be unique within a group. Over no rows, a sum is 0, the others null.
     """
     figures = {name: (*figure, "ASC") for name, figure in (before or {}).items()}
     figures |= {name: (*figure, "DESC") for name, figure in (after or {}).items()}
     group = ", ".join(keys)
 
     def passed(partition: str, by: str, direction: str) -> str:
-        return f"(PARTITION BY {partition} ORDER BY {by} {direction} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        return f"(PARTITION BY {partition} ORDER BY {by} {direction} {EARLIER_ROWS})"
 
     totals, carried, combined = {}, {}, {}
     for name, (aggregate, value, direction) in figures.items():

@@ -5,96 +5,104 @@ than d classes: those characters fall into at most d of them, so with the right
 equal. Each text therefore gets one signature per way of striking out d classes, and only texts that share a signature
 are scored. No pair is missed. Unlike signatures cut by position, these draw on the whole text, so a beginning that a
 third of all names share (``chateau``) creates no crowded block.
+
+This suits names. Texts as long as sentences may differ by more characters than there are classes; they are still
+matched exactly, but against all others of about their length.
 """
 
 import math
-from collections.abc import Iterator
 from itertools import combinations
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import ArrayType
 
-from cuverie.functions.similarity import Scorer
-from cuverie.functions.sql import literal, named
+from cuverie.functions.similarity import close_pairs, edit_slack
+from cuverie.functions.sql import exprs, literal, named
 from cuverie.operators.groups import lookup
+from cuverie.schemas import INT, TEXT, record
 from cuverie.workspace import materialize
 
-TEXTS_PER_TILE = 500
+TEXTS_PER_TILE = 2000
 
 # Characters by their frequency in French names. Dealing them out in turn gives classes of similar weight.
 _BY_FREQUENCY = "ea rionlsutdcmvgbphfqxzyjkw"
 _MOST_CLASSES = 12
 _MOST_SIGNATURES = 70
 
-# Texts that may differ by more than this have too few characters left per class. They are blocked by length alone.
-_MOST_EDITS = 11
+_PAIRS = ArrayType(record(a=TEXT, b=TEXT, score=INT))
 
 
 def _scheme(edits: int) -> str:
     """The number of classes for texts within that many edits, and each choice of classes to strike out as a mask."""
-    if edits > _MOST_EDITS:
-        classes, masks = 1, [1]
-    else:
-        classes = max(n for n in range(edits + 1, _MOST_CLASSES + 1) if math.comb(n, edits) <= _MOST_SIGNATURES)
-        classes = min(classes, 4 * edits + 1)
-        masks = [sum(1 << number for number in struck) for struck in combinations(range(classes), edits)]
+    sizes = range(edits, min(_MOST_CLASSES, 3 * edits + 1) + 1)
+    classes = max(size for size in sizes if math.comb(size, edits) <= _MOST_SIGNATURES)
+    masks = (sum(1 << number for number in struck) for struck in combinations(range(classes), edits))
     return f"named_struct('classes', {classes}, 'masks', array({', '.join(map(str, masks))}))"
 
 
 def _signed(texts: DataFrame, threshold: int) -> DataFrame:
     """Rows (block, text, hosts). A pair meets in the scheme of its longer text, which is said to host it."""
-    # A rounded score of t needs 200 L / (a + b) >= t - 1/2, so the edits a + b - 2 L are at most slack (a + b) / 200.
-    slack = 201 - 2 * threshold
-    own_edits = f"int(length(text) * {slack}L div 100)"
+    slack = edit_slack(threshold)
     longest_partner = f"length(text) * {200 + slack}L div {200 - slack}"
+    own_edits, most_edits = (f"int(({length}) * {slack}L div 100)" for length in ("length(text)", longest_partner))
     rank = f"coalesce(nullif(instr({literal(_BY_FREQUENCY)}, letter), 0), ascii(letter))"
-    schemes = "array(" + ", ".join(map(_scheme, range(_MOST_EDITS + 2))) + ")"
-    kept = "filter(ranks, rank -> getbit(mask, rank % scheme.classes) = 0)"
+    schemes = "array(" + ", ".join(map(_scheme, range(_MOST_CLASSES + 1))) + ")"
+    # Each class's letters are hashed once, in their order. A signature then combines the hashes of the classes kept.
+    per_class = "transform(sequence(0, scheme.classes - 1), c -> xxhash64(filter(ranks, r -> r % scheme.classes = c)))"
+    signature = "xxhash64(edits, mask, filter(hashes, (h, c) -> getbit(mask, c) = 0))"
     return (
         texts.selectExpr("text", f"transform(split(text, ''), letter -> {rank}) AS ranks")
-        .selectExpr("*", f"explode(sequence({own_edits}, int(({longest_partner}) * {slack} div 100))) AS edits")
-        .selectExpr("*", f"{schemes}[least(edits, {_MOST_EDITS + 1})] AS scheme")
-        .selectExpr(
-            f"explode(transform(scheme.masks, mask -> xxhash64(edits, mask, {kept}))) AS block",
-            "text",
-            f"edits = {own_edits} AS hosts",
-        )
+        .selectExpr("*", f"explode(sequence({own_edits}, {most_edits})) AS edits")
+        .withColumns(exprs(scheme=f"{schemes}[least(edits, {_MOST_CLASSES})]", hosts=f"edits = {own_edits}"))
+        .withColumns(exprs(hashes=per_class))
+        .selectExpr(f"explode(transform(scheme.masks, mask -> {signature})) AS block", "text", "hosts")
+    )
+
+
+def _meetings(signed: DataFrame, texts_per_tile: int) -> DataFrame:
+    """Distinct lists (hosts, guests) to compare. A large block is cut into tiles on both sides."""
+    tiles = named(
+        members="count(*)",
+        host_tiles=f"ceil(count_if(hosts) / {texts_per_tile})",
+        guest_tiles=f"ceil(count(*) / {texts_per_tile})",
+    )
+    shared = signed.groupBy("block").agg(*tiles).where("members > 1 AND host_tiles > 0")
+    seat = "named_struct('host_tile', {}, 'guest_tile', {}, 'as_host', {})".format
+    as_guest = f"transform(sequence(0, host_tiles - 1), i -> {seat('i', 'pmod(xxhash64(text), guest_tiles)', False)})"
+    as_host = f"transform(sequence(0, guest_tiles - 1), i -> {seat('pmod(xxhash64(text), host_tiles)', 'i', True)})"
+    sides = named(
+        hosts="array_sort(collect_set(text) FILTER (WHERE as_host))",
+        guests="array_sort(collect_set(text) FILTER (WHERE NOT as_host))",
+    )
+    return (
+        lookup(signed, shared, ["block"], "inner")
+        .selectExpr("block", "text", f"inline(concat({as_guest}, if(hosts, {as_host}, array())))")
+        .groupBy("block", "host_tile", "guest_tile")
+        .agg(*sides)
+        .select("hosts", "guests")
+        .distinct()
     )
 
 
 def similar_pairs(texts: DataFrame, threshold: int, texts_per_tile: int = TEXTS_PER_TILE) -> DataFrame:
     """Rows (a, b, score) with a before b, for the distinct non-empty values of ``text`` that score ``threshold``.
 
-    A block that is still large is cut into tiles that meet two at a time, so no task holds more than about twice
-    ``texts_per_tile`` texts of it, and only pairs that reach the threshold become rows.
+    No task holds more than about twice ``texts_per_tile`` texts of a block, and only pairs that reach the threshold
+    become rows.
     """
     if not 1 <= threshold <= 100:
         raise ValueError(f"the threshold must be from 1 to 100, not {threshold}")
+    arrow_type = to_arrow_type(_PAIRS)
+
+    @F.arrow_udf(_PAIRS)
+    def compare(hosts: pa.Array, guests: pa.Array) -> pa.Array:
+        found = [close_pairs(some.as_py(), others.as_py(), threshold) for some, others in zip(hosts, guests)]
+        return pa.array(found, arrow_type)
+
     # Signing and scoring cost far more than their input's size suggests, so both are spread over all cores.
     tasks = texts.sparkSession.sparkContext.defaultParallelism
-    signed = materialize(_signed(texts.repartition(tasks), threshold))
-    blocks = signed.groupBy("block").agg(*named(members="count(*)", hosted="bool_or(hosts)"))
-    shared = blocks.where("members > 1 AND hosted").selectExpr("block", f"ceil(members / {texts_per_tile}) AS tiles")
-    meetings = (
-        lookup(signed, shared, ["block"], "inner")
-        .selectExpr("block", "text", "pmod(xxhash64(text), tiles) AS own", "explode(sequence(0, tiles - 1)) AS other")
-        .groupBy("block", *named(low="least(own, other)", high="greatest(own, other)"))
-        .agg(*named(texts="array_sort(collect_set(text))"))
-    )
-
-    def close_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("a", pa.string()), ("b", pa.string()), ("score", pa.int32())])
-        for batch in batches:
-            found = set()
-            for meeting in batch.column(0):
-                members = meeting.as_py()
-                scorer = Scorer(members)
-                for number, text in enumerate(members[1:], 1):
-                    scores = scorer.scores(text)[:number]
-                    found.update((members[i], text, int(scores[i])) for i in np.flatnonzero(scores >= threshold))
-            if found:
-                yield pa.record_batch([list(column) for column in zip(*found)], schema=schema)
-
-    distinct_meetings = meetings.select("texts").distinct().repartition(tasks)
-    return distinct_meetings.mapInArrow(close_pairs, "a string, b string, score int").distinct()
+    meetings = _meetings(materialize(_signed(texts.repartition(tasks), threshold)), texts_per_tile)
+    return meetings.repartition(tasks).select(F.inline(compare("hosts", "guests"))).distinct()

@@ -10,6 +10,7 @@ from cuverie.functions.arrays import first
 from cuverie.functions.sql import evaluated_once, exprs, literals, named, stacked, switch
 from cuverie.operators.extraction import Field, extract, locate, locate_by
 from cuverie.operators.groups import lookup, numbered_elements
+from cuverie.operators.json_documents import json_members
 from cuverie.plans.listings import wanted_products
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, BOTTLES, INSTANT, LONG, MAX_CHARS, TABLES, record
@@ -56,8 +57,8 @@ def extract_bottles(captures: DataFrame, shops: Sequence[str] = SHOPS) -> DataFr
         rules = {shop: PRODUCT_LAYOUTS[shop].fields[name] for shop in shops if name in shop_fields(shop)}
         return switch("website", rules, "string(NULL)")
 
-    located = locate_products(captures, shops)
-    return once_each(located.select("capture_id", "fetched_at", *named(**{name: value(name) for name in BOTTLE_FIELDS})))
+    fields = {name: value(name) for name in BOTTLE_FIELDS}
+    return once_each(locate_products(captures, shops).select("capture_id", "fetched_at", *named(**fields)))
 
 
 def attribute_pairs(captures: DataFrame) -> DataFrame:
@@ -71,11 +72,9 @@ def attribute_pairs(captures: DataFrame) -> DataFrame:
 
 
 def cellar_documents(captures: DataFrame) -> DataFrame:
-    """The JSON ``document`` in each distinct usable capture of the cellar shop, with a ``reason`` if it is unusable."""
+    """The text of the JSON ``document`` in each distinct usable capture of the cellar shop; null if it has none."""
     located = locate(usable(captures, ["cellar"]), {"document": CELLAR_DOCUMENT})
-    documents = once_each(located.selectExpr("* EXCEPT (hits)", f"{first('hits.document')} AS document"))
-    reason = f"CASE WHEN NOT {json_text.is_object('document')} THEN nvl2(document, 'malformed', 'missing') END"
-    return documents.withColumns(exprs(reason=reason))
+    return once_each(located.selectExpr("* EXCEPT (hits)", f"{first('hits.document')} AS document"))
 
 
 def raw_table(spark: SparkSession, path: str) -> Loader:
@@ -167,12 +166,13 @@ def overlong_value_quarantine(spark: SparkSession, data_dir: str, output_dir: st
 
 @job
 def collect_cellar_product_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The members of the JSON that the cellar shop embeds in each page; pages without any are quarantined."""
-    documents = materialize(cellar_documents(load(spark, data_dir, "product_pages", spread=True)))
-    quarantine = f"{output_folder(spark, output_dir)}/cellar_documents_quarantine"
-    set_aside(documents.where("reason IS NOT NULL"), quarantine, "capture_id")
-    members = f"inline({json_text.members('document')})"
-    return documents.where("reason IS NULL").selectExpr("capture_id", "url", members)
+    """The members of the JSON that the cellar shop embeds in each page; pages without valid JSON are set aside."""
+    documents = cellar_documents(load(spark, data_dir, "product_pages", spread=True))
+    read = materialize(documents.withColumn("members", json_members("document")))
+    reason = "nvl2(document, 'malformed', 'missing') AS reason"
+    unreadable = read.where("members IS NULL").selectExpr("capture_id", "url", "document", reason)
+    set_aside(unreadable, f"{output_folder(spark, output_dir)}/cellar_documents_quarantine", "capture_id")
+    return read.selectExpr("capture_id", "url", "inline(members)")
 
 
 @job
@@ -180,7 +180,8 @@ def collect_cellar_bottles(spark: SparkSession, data_dir: str, output_dir: str |
     """Load the cellar shop's products into the raw table, from the JSON in their pages."""
     raw = raw_table(spark, table_path(output_folder(spark, output_dir), "crawled_bottles"))
     documents = cellar_documents(raw.pending(load(spark, data_dir, "product_pages", spread=True)))
-    products = documents.where("reason IS NULL").selectExpr("*", evaluated_once(CELLAR_PRODUCT, "product"))
+    product = f"CASE WHEN {json_text.is_object('document')} THEN {CELLAR_PRODUCT} END"
+    products = documents.selectExpr("*", evaluated_once(product, "product"))
     bottles = products.where("product.id_product IS NOT NULL OR product.name IS NOT NULL").select(
         "capture_id", "fetched_at", *named(**CELLAR_FIELDS), "url", "website"
     )

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from cuverie.functions import text as T
-from cuverie.functions.sql import exprs, named, stacked
+from cuverie.functions.sql import EARLIER_ROWS, exprs, named, stacked
 from cuverie.operators.groups import lookup
 from cuverie.plans.listings import walked_listings
 from cuverie.registry import job
@@ -89,7 +89,7 @@ def search_page_gaps(spark: SparkSession, data_dir: str, output_dir: str | None
     pages = responses.groupBy("search_key", "page").agg(*named(tries="count(*)", fewest_matches="min(matches)"))
     # Pages were clamped above, so a search has at most LAST_SEARCH_PAGE + 3 rows in these windows.
     search = "PARTITION BY search_key ORDER BY page"
-    held_before = f"max(if(fewest_matches IS NULL, NULL, page)) OVER ({search} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    held_before = f"max(if(fewest_matches IS NULL, NULL, page)) OVER ({search} {EARLIER_ROWS})"
     placed = pages.selectExpr(
         "*", f"greatest({held_before}, 0) + 1 AS gap_start", f"lead(page) OVER ({search}) IS NULL AS is_last"
     )

@@ -6,7 +6,7 @@ from cuverie.functions import numbers as N
 from cuverie.functions import text as T
 from cuverie.functions.sql import exprs, named
 from cuverie.operators.graphs import with_component
-from cuverie.operators.groups import latest, lookup
+from cuverie.operators.groups import grouped_by_text, latest, lookup
 from cuverie.operators.ordered import in_slices, key_ranges, middle_values, running
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, LONG, TEXT, record
@@ -54,11 +54,13 @@ def merge_into_catalogue(catalogue: KeyedTable, bottles: DataFrame) -> None:
     )
     merged = named(
         **{name: f"max_by({name}, {name}_source)" for name in _DETAILS},
-        **{"first_id": "min(first_id)", "last_id": "max(last_id)", "sightings": "sum(sightings)"},
         **{f"{name}_source": f"max({name}_source)" for name in _DETAILS},
+        first_id="min(first_id)",
+        last_id="max(last_id)",
+        sightings="sum(sightings)",
     )
     old_and_new = records.unionByName(catalogue.read(touched=records))
-    catalogue.upsert(old_and_new.groupBy(*OFFER).agg(*merged), raw_ids=bottles.select("id"))
+    catalogue.upsert(grouped_by_text(old_and_new, OFFER).agg(*merged).drop("_hash"), raw_ids=bottles.select("id"))
 
 
 def price_periods(bottles: DataFrame) -> DataFrame:
@@ -166,7 +168,9 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = 8, fewest_p
     priced = priced.where("appellation IS NOT NULL AND price IS NOT NULL")
     middles = middle_values(priced, ["appellation"], "price").where(f"valued >= {fewest_peers}")
     medians = middles.selectExpr("appellation", "lower_middle AS median_price", "valued AS peers")
-    direction = f"CASE WHEN price > median_price * {factor} THEN 'high' WHEN price < median_price / {factor} THEN 'low' END"
+    direction = f"""CASE
+        WHEN price > median_price * {factor} THEN 'high'
+        WHEN price < median_price / {factor} THEN 'low' END"""
     compared = lookup(priced, medians, ["appellation"], "inner")
     return compared.withColumns(exprs(direction=direction)).where("direction IS NOT NULL")
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from cuverie.functions import text as T
 from cuverie.functions.dates import utc_week
-from cuverie.functions.sql import literal, literals, named, stacked, switch
+from cuverie.functions.sql import EARLIER_ROWS, literal, literals, named, stacked, switch
 from cuverie.operators.groups import latest, lookup
-from cuverie.operators.json_paths import json_paths
+from cuverie.operators.json_documents import json_paths
 from cuverie.plans.collection import SHOPS, attribute_pairs, extract_bottles, shop_fields
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS
@@ -31,7 +31,8 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(*named(n="count(*)", chars="max(length(raw))"))
     )
     filled = f"value NOT IN ({literals(PLACEHOLDERS.values())})"
-    kinds = {"nulls": "value IS NULL", **{k: f"value = {literal(v)}" for k, v in PLACEHOLDERS.items()}, "filled": filled}
+    placeholders = {name: f"value = {literal(text)}" for name, text in PLACEHOLDERS.items()}
+    kinds = {"nulls": "value IS NULL", **placeholders, "filled": filled}
     counts = {name: f"sum(if({condition}, n, 0))" for name, condition in kinds.items()}
     return values.groupBy("website", "field").agg(
         *named(**counts, distinct_filled=f"count_if({filled})", max_chars="max(chars)")
@@ -50,7 +51,7 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(switch("website", {shop: f"field IN ({literals(shop_fields(shop))})" for shop in SHOPS}))
     )
     # This window holds one row per calendar week, however large the shop.
-    earlier = "OVER (PARTITION BY website, field ORDER BY week_start ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    earlier = f"OVER (PARTITION BY website, field ORDER BY week_start {EARLIER_ROWS})"
     return weekly.selectExpr(
         *("website", "week_start", "field", "captures", "filled", "filled / captures AS coverage"),
         f"sum(filled) {earlier} / sum(captures) {earlier} AS earlier_coverage",

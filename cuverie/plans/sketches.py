@@ -11,7 +11,11 @@ from cuverie.sinks.tables import Table
 from cuverie.sources.tables import load
 from cuverie.workspace import output_folder
 
-_COUNTED = {"urls": T.present("url"), "wineries": f"lower({T.present('winery')})", "blends": f"lower({T.present('grape')})"}
+_COUNTED = {
+    "urls": T.present("url"),
+    "wineries": f"lower({T.present('winery')})",
+    "blends": f"lower({T.present('grape')})",
+}
 
 # 2^14 registers give HyperLogLog a standard error below 1%.
 _REGISTER_BITS = 14

@@ -1,5 +1,6 @@
 WITH terms AS (
-    SELECT app_id, rating, unnest(list_distinct(regexp_extract_all(lower(concat_ws(' ', title, review)), '\pL{4,}'))) AS term
+    SELECT app_id, rating,
+        unnest(list_distinct(regexp_extract_all(lower(concat_ws(' ', title, review)), '\pL{4,}'))) AS term
     FROM (SELECT DISTINCT * FROM app_reviews)
 ), counts AS (
     SELECT

@@ -1,5 +1,6 @@
 WITH lists AS (
-    SELECT response_id, fetched_at, json_extract(if(json_valid(body), body, NULL), '$.explore_vintage.matches[*]') AS listed
+    SELECT response_id, fetched_at,
+        json_extract(if(json_valid(body), body, NULL), '$.explore_vintage.matches[*]') AS listed
     FROM explore_responses
     WHERE http_status = 200
 ), matches AS (

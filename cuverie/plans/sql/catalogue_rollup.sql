@@ -5,7 +5,8 @@ WITH offers AS (
             regexp_replace(COLUMNS(['color', 'appellation', 'winery']), '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g'),
             '^(None|NULL|empty)$', ''), '')),
         nullif(try_cast(regexp_extract(
-            replace(regexp_replace(price, '[\s\pZ\x0B\x85]|€', '', 'g'), ',', '.'), '^[0-9]+(\.[0-9]+)?$') AS DOUBLE), 0) AS amount
+            replace(regexp_replace(price, '[\s\pZ\x0B\x85]|€', '', 'g'), ',', '.'),
+                '^[0-9]+(\.[0-9]+)?$') AS DOUBLE), 0) AS amount
     FROM crawled_bottles
     WHERE website IS NOT NULL AND url IS NOT NULL
     QUALIFY id = max(id) OVER (PARTITION BY website, url)

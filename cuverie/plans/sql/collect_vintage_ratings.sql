@@ -2,7 +2,8 @@ WITH newest AS (
     SELECT *
     FROM rating_pages
     WHERE reviews IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY vintage_ref, vintage_year, page_no ORDER BY fetched_at DESC, fetch_id DESC) = 1
+    QUALIFY row_number() OVER (PARTITION BY vintage_ref, vintage_year, page_no
+        ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ), unbroken AS (
     SELECT *
     FROM newest

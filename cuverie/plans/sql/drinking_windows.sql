@@ -1,7 +1,8 @@
 WITH offers AS (
     SELECT
         nullif(regexp_replace(
-            regexp_replace(COLUMNS(['color', 'vintage', 'apogee', 'garde']), '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g'),
+            regexp_replace(COLUMNS(['color', 'vintage', 'apogee', 'garde']),
+                '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g'),
             '^(None|NULL|empty)$', ''), '')
     FROM crawled_bottles
     WHERE website IS NOT NULL AND url IS NOT NULL
@@ -15,7 +16,8 @@ WITH offers AS (
         ] AS named_years,
         CASE
             WHEN len(named_years) > 1 THEN list_min(named_years)
-            WHEN coalesce(apogee, garde) ILIKE '%jusqu%' AND regexp_full_match(vintage, '[0-9]{4}') AND vintage >= '1900'
+            WHEN coalesce(apogee, garde) ILIKE '%jusqu%' AND regexp_full_match(vintage, '[0-9]{4}')
+                AND vintage >= '1900'
                 THEN try_cast(vintage AS INTEGER)
         END AS opens,
         list_max(named_years) AS closes

@@ -17,6 +17,7 @@ SELECT
     id,
     region,
     coalesce(bottles.country, winner) AS country,
-    CASE WHEN bottles.country IS NOT NULL THEN 'given' WHEN winner IS NOT NULL THEN 'inferred' ELSE 'unknown' END AS source,
+    CASE WHEN bottles.country IS NOT NULL THEN 'given' WHEN winner IS NOT NULL THEN 'inferred'
+        ELSE 'unknown' END AS source,
     CASE WHEN bottles.country IS NULL THEN part END AS support
 FROM bottles LEFT JOIN winners ON lower(region) = area

@@ -2,7 +2,8 @@ WITH folded AS (
     SELECT
         id,
         translate(
-            replace(replace(replace(strip_accents(lower(COLUMNS(['name', 'variants']))), 'œ', 'oe'), 'æ', 'ae'), 'ß', 'ss'),
+            replace(replace(replace(strip_accents(lower(COLUMNS(['name', 'variants']))),
+                'œ', 'oe'), 'æ', 'ae'), 'ß', 'ss'),
             '_-.', '  ')
     FROM business_grape
     WHERE verified

@@ -2,7 +2,8 @@ WITH offers AS (
     SELECT
         id, website,
         nullif(regexp_replace(
-            regexp_replace(COLUMNS(['winery', 'name', 'ranking', 'vintage']), '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g'),
+            regexp_replace(COLUMNS(['winery', 'name', 'ranking', 'vintage']),
+                '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g'),
             '^(None|NULL|empty)$', ''), '')
     FROM crawled_bottles
     WHERE website IS NOT NULL AND url IS NOT NULL
@@ -17,7 +18,8 @@ WITH offers AS (
     SELECT
         id, website, vintage,
         regexp_extract_all(
-            replace(replace(replace(strip_accents(lower(COLUMNS('winery|name|omitted'))), 'œ', 'oe'), 'æ', 'ae'), 'ß', 'ss'),
+            replace(replace(replace(strip_accents(lower(COLUMNS('winery|name|omitted'))),
+                'œ', 'oe'), 'æ', 'ae'), 'ß', 'ss'),
             '[a-z0-9]+')
     FROM texts
 ), keyed AS (

@@ -2,7 +2,8 @@ WITH priced AS (
     SELECT
         website, url, id,
         nullif(try_cast(regexp_extract(
-            replace(regexp_replace(price, '[\s\pZ\x0B\x85]|€', '', 'g'), ',', '.'), '^[0-9]+(\.[0-9]+)?$') AS DOUBLE), 0) AS amount
+            replace(regexp_replace(price, '[\s\pZ\x0B\x85]|€', '', 'g'), ',', '.'),
+                '^[0-9]+(\.[0-9]+)?$') AS DOUBLE), 0) AS amount
     FROM crawled_bottles
     WHERE website IS NOT NULL AND url IS NOT NULL
 ), runs AS (

@@ -1,7 +1,8 @@
 WITH compact AS (
     SELECT
         id,
-        replace(regexp_replace(COLUMNS(['price', 'bottle_size', 'alcool', 'vintage']), '[\s\pZ\x0B\x85]', '', 'g'), ',', '.')
+        replace(regexp_replace(COLUMNS(['price', 'bottle_size', 'alcool', 'vintage']),
+            '[\s\pZ\x0B\x85]', '', 'g'), ',', '.')
     FROM crawled_bottles
 )
 SELECT

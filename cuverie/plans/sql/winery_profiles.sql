@@ -1,10 +1,12 @@
 WITH bottles AS (
     SELECT
         nullif(regexp_replace(
-            regexp_replace(COLUMNS(['winery', 'url', 'website', 'vintage']), '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g'),
+            regexp_replace(COLUMNS(['winery', 'url', 'website', 'vintage']),
+                '^[\s\pZ\x0B\x85]+|[\s\pZ\x0B\x85]+$', '', 'g'),
             '^(None|NULL|empty)$', ''), ''),
         nullif(try_cast(regexp_extract(
-            replace(regexp_replace(price, '[\s\pZ\x0B\x85]|€', '', 'g'), ',', '.'), '^[0-9]+(\.[0-9]+)?$') AS DOUBLE), 0) AS amount
+            replace(regexp_replace(price, '[\s\pZ\x0B\x85]|€', '', 'g'), ',', '.'),
+                '^[0-9]+(\.[0-9]+)?$') AS DOUBLE), 0) AS amount
     FROM crawled_bottles
 ), spelled AS (
     SELECT

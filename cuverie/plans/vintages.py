@@ -181,7 +181,8 @@ def _discount_percent(price: str, former: str) -> str:
     """Rounded half up by integer division of decimals, where doubles would fall on either side of a half."""
     now, then = (f"try_cast({amount} AS decimal(30, 16))" for amount in (price, former))
     exact = f"((20000 * ({then} - {now}) + {then}) div nullif(2 * {then}, 0)) * 0.01"
-    percent = f"coalesce(try_cast({exact} AS decimal(5, 2)), try_cast(100 - try_divide(100 * {price}, {former}) AS decimal(5, 2)))"
+    beyond_decimals = f"100 - try_divide(100 * {price}, {former})"
+    percent = f"coalesce(try_cast({exact} AS decimal(5, 2)), try_cast({beyond_decimals} AS decimal(5, 2)))"
     return f"CASE WHEN {former} > {price} THEN {percent} ELSE cast(0 AS decimal(5, 2)) END"
 
 

@@ -19,10 +19,9 @@ WINE = ("winery_key", "name_key", "vintage_year")
 NAMING_FIELDS = ("winery", "name", "ranking", "vintage")
 IS_KEYED = "winery_key <> '' AND name_key <> '' AND vintage_year IS NOT NULL"
 
-STANDARD_LITRES = 0.75
-
-# An offer's price per litre, taking a bottle of unknown size as a standard one.
-UNIT_PRICE = f"{N.price_eur('price')} / coalesce({N.litres('bottle_size')}, {STANDARD_LITRES}D)"
+# An offer's size, taking a bottle of unknown size as a standard one, and its price per litre.
+LITRES = f"coalesce({N.litres('bottle_size')}, 0.75D)"
+UNIT_PRICE = f"{N.price_eur('price')} / {LITRES}"
 
 
 def name_words(name: str) -> str:

@@ -9,6 +9,6 @@ from cuverie.functions.sql import named
 
 
 def effect(inputs: DataFrame, rule: str | None = None, **rules: str) -> DataFrame:
-    """Each distinct input row, how often it ``occurs``, and the ``result`` of the rule for it, or of each named rule."""
+    """Each distinct input row, how often it ``occurs``, and the rule's ``result`` for it, or each named rule's."""
     distinct = inputs.groupBy(*inputs.columns).agg(*named(occurs="count(*)"))
     return distinct.select("*", *named(**(rules or {"result": rule})))

@@ -7,7 +7,13 @@ from cuverie.folders import FULL, Folder
 from cuverie.functions.sql import exprs, literal
 from cuverie.schemas import TEXT, record
 
-_CSV = {"header": True, "escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 
 # Null is written as nothing and empty text as "". The reader tells them apart once null has a name that no value has.
 _CSV_READING = _CSV | {"multiLine": True, "nullValue": chr(0xFFFF) * 4}

@@ -1,6 +1,6 @@
 """Parquet tables that a stopped or repeated job cannot damage. Each table takes one writer at a time."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from cuverie.folders import FULL, Folder
 from cuverie.functions.sql import named
-from cuverie.operators.groups import latest, lookup
+from cuverie.operators.groups import among, latest, lookup
 from cuverie.workspace import measured
 
 _MOST_BROADCAST_KEYS = 2_000_000
@@ -76,8 +76,12 @@ class Table:
         return any(load.tag == tag for load in self.folder.loads())
 
     def next_id(self) -> int:
-        """The first number above every stored ``id``."""
-        return 1 + (self.read().selectExpr("coalesce(max(id), 0)").first()[0] if self.exists() else 0)
+        """The first number above every stored ``id``. Ids rise from load to load, so the newest rows tell."""
+        for load in reversed(self.folder.current_loads()):
+            (greatest,) = self.spark.read.schema(self.schema).parquet(load.path).selectExpr("max(id)").first()
+            if greatest is not None:
+                return greatest + 1
+        return 1
 
     def with_new_ids(self, rows: DataFrame) -> DataFrame:
         """The rows with an ``id`` above the stored ones. Each task counts in a range of its own, which leaves gaps."""
@@ -99,26 +103,34 @@ class KeyedTable(Table):
         """The current rows: all of them, or those whose key occurs in ``touched``."""
         load_number = "bigint(regexp_extract(_metadata.file_path, '/load=([0-9]+)[^/]*/[^/]+$'))"
         rows = super().read().select("*", *named(_load=load_number))
-        if touched is not None:
-            rows = lookup(rows, touched.select(*self.keys).distinct(), self.keys, "left_semi")
+        if touched is not None and self.exists():
+            rows = among(rows, touched, self.keys)
         if len(self.folder.current_loads()) > 1:
             rows = latest(rows, self.keys, ["_load"])
         return rows.selectExpr(*self.schema.names)
 
     def upsert(self, rows: DataFrame, tag: str = "", **attachments: DataFrame) -> None:
-        """Insert or replace one row per key. Attachments are published in the same step, hidden from readers."""
+        """Insert or replace one row per key.
+
+        Attachments are further rows that are published in the same step but hidden from the table's readers. Every
+        upsert of a table must attach the same names.
+        """
         if len(self.folder.current_loads()) >= self.most_loads:
-            self.append(self.read(), FULL)
+            so_far = {name: self.attached(name, attached.schema) for name, attached in attachments.items()}
+            self._publish(self.read(), FULL, so_far)
+        self._publish(rows, tag, attachments)
+
+    def attached(self, name: str, schema: StructType) -> DataFrame:
+        """What all upserts so far attached under that name."""
+        paths = [f"{load.path}/_attached/{name}" for load in self.folder.current_loads()]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _publish(self, rows: DataFrame, tag: str, attachments: Mapping[str, DataFrame]) -> None:
         with self.folder.new_load(tag) as path:
             conform(rows, self.schema).write.parquet(path)
             for name, attached in attachments.items():
                 attached.write.parquet(f"{path}/_attached/{name}")
 
-    def attached(self, name: str, schema: StructType) -> DataFrame:
-        """What all upserts so far attached under that name; each of them must have attached it."""
-        paths = [f"{load.path}/_attached/{name}" for load in self.folder.loads() if load.tag != FULL]
-        return self.spark.read.schema(schema).parquet(*paths)
-
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
     """Make the rows the whole content of the table at ``path``, and return them as read back."""

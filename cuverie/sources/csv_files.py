@@ -18,7 +18,9 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Small CSV files as rows (list_id, fetched_at, csv_text), the form in which ``records`` takes them."""
     files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("xxhash64(path) AS list_id", "modificationTime AS fetched_at", "string(content) AS csv_text")
+    return files.selectExpr(
+        "xxhash64(path) AS list_id", "modificationTime AS fetched_at", "string(content) AS csv_text"
+    )
 
 
 def records(files: DataFrame, text: str, fields: Sequence[str]) -> DataFrame:

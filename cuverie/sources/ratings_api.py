@@ -16,8 +16,8 @@ _MATCH_LIST = r'"matches"\s*:\s*\['
 _NAMES = "array<struct<name: string>>"
 
 
-def _search_schema(number: str = "double", count: str = "bigint") -> str:
-    return f"""explore_vintage struct<matches: array<struct<
+def _match_schema(number: str, count: str) -> str:
+    return f"""struct<
         price: struct<amount: {number}, url: string, discounted_from: {number}>,
         vintage: struct<
             id: {count},
@@ -31,30 +31,39 @@ def _search_schema(number: str = "double", count: str = "bigint") -> str:
                 type_id: {count},
                 winery: struct<name: string>,
                 region: struct<name: string, country: struct<name: string>>,
-                style: struct<name: string, grapes: {_NAMES}, food: {_NAMES}>>>>>>"""
+                style: struct<name: string, grapes: {_NAMES}, food: {_NAMES}>>>>"""
 
 
-def _detail_schema(number: str = "double", count: str = "bigint") -> str:
+def _detail_schema(number: str, count: str) -> str:
     wine = f"struct<grapes: {_NAMES}, alcohol: {number}, style: struct<acidity: {number}>>"
-    return f"vintage struct<id: {count}, wine: {wine}>"
+    return f"struct<vintage: struct<id: {count}, wine: {wine}>>"
 
 
 def _parsed(document: str, schema: str) -> str:
-    return f"from_json({document}, {literal(' '.join(schema.split()))})"
+    return f"from_json({document}, {literal(' '.join(schema.split()))}, map('allowSingleQuotes', 'false'))"
+
+
+def _listed(document: str, element: str) -> str:
+    return _parsed(document, f"struct<explore_vintage: struct<matches: array<{element}>>>") + ".explore_vintage.matches"
+
+
+def _matches_in(document: str, number: str = "double", count: str = "bigint") -> str:
+    # One element that is not an object makes Spark give up the whole list; only then is each parsed on its own.
+    schema = _match_schema(number, count)
+    one_by_one = f"transform({_listed(document, 'string')}, element -> {_parsed('element', schema)})"
+    return f"coalesce({_listed(document, schema)}, {one_by_one})"
 
 
 # The matches in ``body``: with typed numbers; with null for the zeros that mean "unknown"; with numbers as written.
-MATCHES = _parsed("body", _search_schema()) + ".explore_vintage.matches"
-KNOWN_MATCHES = _parsed(json_text.zeros_as_nulls("body", "id"), _search_schema()) + ".explore_vintage.matches"
-WRITTEN_MATCHES = (
-    _parsed(json_text.numbers_as_strings("body"), _search_schema("string", "string")) + ".explore_vintage.matches"
-)
+MATCHES = _matches_in("body")
+KNOWN_MATCHES = _matches_in(json_text.zeros_as_nulls("body", except_key="id"))
+WRITTEN_MATCHES = _matches_in(json_text.numbers_as_strings("body"), "string", "string")
 
 # How many matches ``body`` lists, whatever they look like; null if it has no such list.
-MATCH_COUNT = f"array_size({_parsed('body', 'explore_vintage struct<matches: array<string>>')}.explore_vintage.matches)"
+MATCH_COUNT = f"array_size({_listed('body', 'string')})"
 
 # The vintage in a detail ``body``: with typed numbers; with numbers as written.
-DETAIL = _parsed("body", _detail_schema()) + ".vintage"
+DETAIL = _parsed("body", _detail_schema("double", "bigint")) + ".vintage"
 WRITTEN_DETAIL = _parsed(json_text.numbers_as_strings("body"), _detail_schema("string", "string")) + ".vintage"
 
 

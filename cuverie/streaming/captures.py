@@ -1,6 +1,6 @@
 """Product captures as they arrive.
 
-No watermark is set: a capture may come again, or late, at any time, and must still count exactly once.
+By default no watermark is set: a capture may come again, or late, at any time, and must still count exactly once.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,14 +41,19 @@ def health_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, schema, ["website", "hour_start"])
 
 
-def watch_fetches(captures: DataFrame, health_path: str, every: str | None = None) -> StreamingQuery:
-    """Keep the counts of fetch outcomes per shop and hour up to date, rewriting only the hours that changed."""
-    hourly = (
-        captures.select("capture_id", "website", *named(hour_start=utc_hour("fetched_at"), outcome=_OUTCOME))
-        .dropDuplicates(["capture_id"])
-        .groupBy("website", "hour_start")
-        .agg(*named(attempts="count(*)", **{name: f"count_if(outcome = '{name}')" for name in _OUTCOMES}))
-    )
+def watch_fetches(
+    captures: DataFrame, health_path: str, every: str | None = None, horizon: str | None = None
+) -> StreamingQuery:
+    """Keep the counts of fetch outcomes per shop and hour up to date, rewriting only the hours that changed.
+
+    Where lateness is known to be limited, a ``horizon`` such as ``"7 days"`` bounds the state: older hours are
+    forgotten, and captures that still arrive for them are ignored.
+    """
+    fetches = captures.select("capture_id", "website", *named(hour_start=utc_hour("fetched_at"), outcome=_OUTCOME))
+    if horizon:
+        fetches = fetches.withWatermark("hour_start", horizon)
+    counts = named(attempts="count(*)", **{name: f"count_if(outcome = '{name}')" for name in _OUTCOMES})
+    hourly = fetches.dropDuplicates(["capture_id", "hour_start"]).groupBy("website", "hour_start").agg(*counts)
     table = health_table(captures.sparkSession, health_path)
     return start(hourly, once_per_batch(table, table.upsert), health_path, every)
 

@@ -65,7 +65,8 @@ def replay(
         rows = load(spark, data_dir, name, spread=True)
         ranges = key_ranges(rows, rows.columns[0], batches)
         delivery = "CASE " + " ".join(f"WHEN {ids} THEN {number}" for number, ids in enumerate(ranges)) + " END"
-        rows.selectExpr("*", f"{delivery} AS delivery").write.parquet(f"{folder}/waiting/{name}", partitionBy="delivery")
+        assigned = rows.selectExpr("*", f"{delivery} AS delivery")
+        assigned.write.parquet(f"{folder}/waiting/{name}", partitionBy="delivery")
         Folder(spark, f"{folder}/inbox/{name}").create()
     session = with_state_on_disk(spark)
     streams = [read_stream(session, f"{folder}/inbox/{name}", name) for name in tables]

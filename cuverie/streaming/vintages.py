@@ -8,13 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import ArrayType
 
 from cuverie.functions.sql import named
-from cuverie.operators.groups import earliest, leading, lookup
+from cuverie.operators.groups import among, earliest, leading
 from cuverie.operators.nearest import first_within
 from cuverie.plans.vintages import DETAIL_GRAPES, EXPORTED
 from cuverie.registry import job
 from cuverie.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from cuverie.sinks.loading import set_aside
-from cuverie.sinks.tables import KeyedTable, Table, not_among
+from cuverie.sinks.tables import KeyedTable, Table
 from cuverie.sources import ratings_api as api
 from cuverie.streaming.runner import once_per_batch, replay, start
 from cuverie.workspace import materialize, measured, output_folder
@@ -31,7 +31,8 @@ _PRICES = record(
 
 
 def new_vintages_table(spark: SparkSession, path: str) -> Table:
-    return Table(spark, path, record(record(vintage_id=LONG), _MATCH, name=TEXT, winery=TEXT, rating=DOUBLE, price=DOUBLE))
+    schema = record(record(vintage_id=LONG), _MATCH, name=TEXT, winery=TEXT, rating=DOUBLE, price=DOUBLE)
+    return Table(spark, path, schema)
 
 
 def pass_on_new_vintages(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -43,7 +44,10 @@ def pass_on_new_vintages(responses: DataFrame, path: str, every: str | None = No
         set_aside(api.malformed_responses(batch), f"{path}_malformed", "response_id")
         shown = api.matches(batch, api.KNOWN_MATCHES).where("vintage_id IS NOT NULL")
         firsts = earliest(shown.select("vintage_id", *_MATCH.names, *described), ["vintage_id"], _MATCH.names)
-        table.append(not_among(materialize(firsts), table.read(), "vintage_id") if table.exists() else firsts, tag)
+        if table.exists():
+            firsts = materialize(firsts)
+            firsts = firsts.join(among(table.read(), firsts, ["vintage_id"]), "vintage_id", "left_anti")
+        table.append(firsts, tag)
 
     return start(responses, once_per_batch(table, write), path, every)
 
@@ -65,17 +69,16 @@ def track_prices(responses: DataFrame, path: str, every: str | None = None) -> S
         contenders = new.union(known.selectExpr("vintage_id", "explode(last_two)"))
         newest = leading(contenders, ["vintage_id"], "sighting DESC", 2).drop("place")
         tallies = new.selectExpr("vintage_id", "sighting.amount AS lowest_price", "1L AS sightings")
-        merged = (
-            tallies.unionByName(known.select(tallies.columns))
-            .unionByName(newest, allowMissingColumns=True)
-            .groupBy("vintage_id")
-            .agg(
-                *named(lowest_price="min(lowest_price)", sightings="sum(sightings)"),
-                *named(last_two="sort_array(collect_list(sighting), false)"),
-            )
+        figures = named(
+            lowest_price="min(lowest_price)",
+            sightings="sum(sightings)",
+            last_two="sort_array(collect_list(sighting), false)",
         )
-        current = named(price="last_two[0].amount", seen_at="last_two[0].fetched_at")
-        table.upsert(merged.select("*", *current, *named(previous_price="get(last_two, 1).amount")), tag)
+        current = named(
+            price="last_two[0].amount", seen_at="last_two[0].fetched_at", previous_price="get(last_two, 1).amount"
+        )
+        parts = tallies.unionByName(known.select(tallies.columns)).unionByName(newest, allowMissingColumns=True)
+        table.upsert(parts.groupBy("vintage_id").agg(*figures).select("*", *current), tag)
 
     return start(priced.selectExpr("vintage_id", sighting), once_per_batch(table, write), path, every)
 
@@ -105,7 +108,7 @@ def pair_with_details(responses: DataFrame, fetches: DataFrame, path: str, every
         if not log.has_load(tag):
             log.append(new, tag)
         in_reach = log.read().where(f"moment BETWEEN {span['first'] - DETAIL_WAIT} AND {span['last'] + DETAIL_WAIT}")
-        nearby = lookup(in_reach, new.select("vintage_id").distinct(), ["vintage_id"], "left_semi")
+        nearby = among(in_reach, new, ["vintage_id"])
         affected = nearby.where(f"detail IS NULL AND moment <= {span['last']}").drop("detail")
         paired = first_within(affected, nearby.where("detail IS NOT NULL"), "vintage_id", "detail", DETAIL_WAIT)
         table.upsert(paired.select(*_MATCH.names, "vintage_id", "detail.*"), tag)

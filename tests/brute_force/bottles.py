@@ -29,7 +29,7 @@ from tests.brute_force.basics import (
     values,
     year,
 )
-from tests.brute_force.grapes import blend_parse_boutique, blend_resolve_auction, bottle_grape_shares, close_pairs, written
+from tests.brute_force.grapes import blend_parse_boutique, blend_resolve_auction, close_pairs, written
 
 
 def cleaned(source, shop, blanks, changes):
@@ -136,14 +136,27 @@ def stream_clean_bottles(tables):
 
 def bulk_append_early_bottles(tables):
     yield from ({"appended": False} | only(row, FIELDS) for row in tables.crawled_bottles)
-    renamed = {"pays": "country", "millesime": "vintage", "cepage": "grape", "degre_alcool": "alcool", "classement": "ranking"}
+    renamed = {
+        "pays": "country",
+        "millesime": "vintage",
+        "cepage": "grape",
+        "degre_alcool": "alcool",
+        "classement": "ranking",
+    }
     for early in tables.early_bottles:
         row = {renamed.get(name, name): value for name, value in early.items() if value not in MISSING}
         yield {"appended": True} | only(row, FIELDS) | {"winery": row.get("domaine") or row.get("producteur")}
 
 
 def missing_value_profile(tables):
-    kinds = {None: "nulls", "": "blanks", "None": "none_texts", "NULL": "null_texts", "empty": "empty_texts", "-": "dashes"}
+    kinds = {
+        None: "nulls",
+        "": "blanks",
+        "None": "none_texts",
+        "NULL": "null_texts",
+        "empty": "empty_texts",
+        "-": "dashes",
+    }
     for shop, rows in grouped(tables.crawled_bottles, "website").items():
         for field in FIELDS[:-1]:
             trimmed = [trim(row[field]) for row in rows]
@@ -199,9 +212,15 @@ def fill_missing_country(tables):
     rows = tidied(row for row in tables.crawled_bottles if row["website"] == "boutique")
     votes = {region: values(voters, "country") for region, voters in grouped(lowered(rows, "region"), "region").items()}
     for row in rows:
-        result = only(row, ["id", "region", "country", "support"]) | {"source": "given" if row["country"] else "unknown"}
+        result = only(row, ["id", "region", "country", "support"]) | {
+            "source": "given" if row["country"] else "unknown"
+        }
         if not row["country"] and row["region"] and (cast := votes[row["region"].lower()]):
-            result |= {"country": commonest(cast), "source": "inferred", "support": cast.count(commonest(cast)) / len(cast)}
+            result |= {
+                "country": commonest(cast),
+                "source": "inferred",
+                "support": cast.count(commonest(cast)) / len(cast),
+            }
         yield result
 
 
@@ -259,7 +278,9 @@ def drinking_windows(tables):
         if len(years) == 1 and "jusqu" in text.lower() and 1900 <= (year(row["vintage"]) or 0) <= years[0]:
             years.append(year(row["vintage"]))
         for each in range(min(years), max(years) + 1) if len(years) > 1 else ():
-            covered.append({"year": each, "color": lower(row["color"]), "first": each == min(years), "last": each == max(years)})
+            covered.append(
+                {"year": each, "color": lower(row["color"]), "first": each == min(years), "last": each == max(years)}
+            )
     for (each, color), rows in grouped(covered, "year", "color").items():
         ends = {"opening": sum(values(rows, "first")), "closing": sum(values(rows, "last"))}
         yield {"calendar_year": each, "color": color, "ready": len(rows)} | ends
@@ -292,7 +313,9 @@ def wine_key(winery, name, ranking, vintage):
 
 @cache
 def wines(source):
-    keyed = [row | {"key": wine_key(row["winery"], row["name"], row["ranking"], row["vintage"])} for row in offers(source)]
+    keyed = [
+        row | {"key": wine_key(row["winery"], row["name"], row["ranking"], row["vintage"])} for row in offers(source)
+    ]
     return [
         (dict(zip(["winery_key", "name_key", "vintage_year"], key)) | {"wine_id": min(values(rows, "id"))}, rows)
         for key, rows in grouped(keyed, "key").items()
@@ -307,7 +330,11 @@ def match_offers_across_shops(tables):
 
 def cross_shop_prices(tables):
     for wine, rows in wines(tables):
-        priced = [row | {"unit": price(row["price"]) / (measures(row)["litres"] or 0.75)} for row in rows if price(row["price"])]
+        priced = [
+            row | {"unit": price(row["price"]) / (measures(row)["litres"] or 0.75)}
+            for row in rows
+            if price(row["price"])
+        ]
         if len(shops := set(values(priced, "website"))) > 1:
             lowest, highest = min(values(priced, "unit")), max(values(priced, "unit"))
             cheapest = min((row["id"], row["website"]) for row in priced if row["unit"] - lowest <= 1e-6)

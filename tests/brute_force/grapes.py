@@ -163,12 +163,16 @@ def grape_spelling_list(tables):
 
 
 def folded_uses(source):
-    return {folded: sum(values(rows, "uses")) for folded, rows in grouped(grape_spelling_list(source), "folded").items()}
+    return {
+        folded: sum(values(rows, "uses")) for folded, rows in grouped(grape_spelling_list(source), "folded").items()
+    }
 
 
 def resolve_grape_spellings(tables):
     for row in grape_spelling_list(tables):
-        yield only(row, ["spelling", "folded", "uses"]) | dict(zip(["grape", "score"], resolve(tables, row["spelling"])))
+        yield only(row, ["spelling", "folded", "uses"]) | dict(
+            zip(["grape", "score"], resolve(tables, row["spelling"]))
+        )
 
 
 def grape_spelling_notes(tables):
@@ -232,7 +236,13 @@ def bottle_grape_shares(tables):
         for grape, same in grouped(matched, "grape").items():
             share = float(sum(map(Decimal, values(same, "share")))) if values(same, "share") else None
             if grape:
-                yield {"id": bottle, "grape": grape, "website": shop, "share": share, "score": min(values(same, "score"))}
+                yield {
+                    "id": bottle,
+                    "grape": grape,
+                    "website": shop,
+                    "share": share,
+                    "score": min(values(same, "score")),
+                }
 
 
 def grape_synonym_groups(tables):
@@ -248,7 +258,10 @@ def merge_grape_vocabulary(tables):
     def variants_in(rows, grape):
         return {fold(piece) for row in rows for piece in unquoted(row["variants"] or "").split(",")} - {"", grape}
 
-    entries = [row | {"grape": fold(unquoted(row["name"] or ""))} for row in [*tables.business_grape, *collect_grape_list(tables)]]
+    entries = [
+        row | {"grape": fold(unquoted(row["name"] or ""))}
+        for row in [*tables.business_grape, *collect_grape_list(tables)]
+    ]
     for grape, rows in grouped(entries, "grape").items():
         curated = [row for row in rows if "id" in row]
         grown = variants_in(rows, grape) != variants_in(curated, grape)

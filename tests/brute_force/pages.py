@@ -172,9 +172,18 @@ def merchant_bottle(page, url):
 def boutique_bottle(page, url):
     shown, caption, blend, size = (
         at(texts(page.find(*steps)))
-        for steps in (["span.regular-price"], ["div.product-name-1"], ["div.product-name-4"], ["div.price-box", "span.par_toto"])
+        for steps in (
+            ["span.regular-price"],
+            ["div.product-name-1"],
+            ["div.product-name-4"],
+            ["div.price-box", "span.par_toto"],
+        )
     )
-    unit_ends = [i for i, c in enumerate(caption or "") if c == "l" and caption[i - 1 : i] != "B" and caption[i + 1 : i + 2] != "a"]
+    unit_ends = [
+        i
+        for i, c in enumerate(caption or "")
+        if c == "l" and caption[i - 1 : i] != "B" and caption[i + 1 : i + 2] != "a"
+    ]
     inside = (size or "").partition(" Bouteille (")[2]
     lines = [halves for text in texts(page.find("ul.colonne1", "li")) if len(halves := text.split(" : ")) == 2]
     return {
@@ -197,7 +206,9 @@ def joined_text(items):
 
 
 def auction_bottle(page, url):
-    entries = [(at(texts([strong_of(li)])) or "", li) for li in page.find("article.prez-3", "ul", "li") if strong_of(li)]
+    entries = [
+        (at(texts([strong_of(li)])) or "", li) for li in page.find("article.prez-3", "ul", "li") if strong_of(li)
+    ]
     entry = {field: at([li for label, li in entries if word in label], -1) for word, field in AUCTION_LABELS.items()}
     value = {field: li and at(texts([li])) for field, li in entry.items()}
     blend, picture = entry["grape"], at(attributes(page.find("img.skip-lazy"), "src"))
@@ -350,7 +361,11 @@ def product_attribute_pairs(tables):
                 label = strong and strong.all_text().strip().removesuffix(":")
                 pairs.append((label, joined_text(item for item in li.content if item is not strong)))
         for position, (label, value) in enumerate(pairs, 1):
-            yield only(row, ["capture_id", "website"]) | {"position": position, "label": trim(label), "value": trim(value)}
+            yield only(row, ["capture_id", "website"]) | {
+                "position": position,
+                "label": trim(label),
+                "value": trim(value),
+            }
 
 
 def unmapped_labels(tables):
@@ -388,7 +403,11 @@ def collect_grape_list(tables):
         for position, cell in enumerate(cells, 1):
             name = at(texts([child for child in cell.children() if child.tag == "a"]))
             if position > 2 and name not in (None, "↑↑"):
-                entry = {"name": name, "code": plain(name).replace(" ", "_"), "variants": at(texts(cell.find("ul", "li")))}
+                entry = {
+                    "name": name,
+                    "code": plain(name).replace(" ", "_"),
+                    "variants": at(texts(cell.find("ul", "li"))),
+                }
                 yield {"url": row["url"], "position": position} | {key: unquoted(text) for key, text in entry.items()}
 
 
@@ -450,7 +469,9 @@ def reachable_listing_pages(tables):
             for target in {(page[0], row["next_url"]) for row in steps[page]} & steps.keys():
                 if target not in best or (hops + 1, start) < best[target]:
                     best[target], improved = (hops + 1, start), True
-    return [{"website": shop, "url": url, "hops": hops, "start_url": start} for (shop, url), (hops, start) in best.items()]
+    return [
+        {"website": shop, "url": url, "hops": hops, "start_url": start} for (shop, url), (hops, start) in best.items()
+    ]
 
 
 def crawl_frontier(tables):
@@ -511,7 +532,11 @@ def fetch_retry_queue(tables):
     for source in ("listing_pages", "product_pages", "explore_responses", "vintage_details"):
         for url, rows in grouped(getattr(tables, source), "url").items():
             attempts = [row for _, row in sorted({(r["fetched_at"], next(iter(r.values()))): r for r in rows}.items())]
-            good = [i for i, r in enumerate(attempts) if r["http_status"] == 200 and r.get("html", r.get("body")) is not None]
+            good = [
+                i
+                for i, r in enumerate(attempts)
+                if r["http_status"] == 200 and r.get("html", r.get("body")) is not None
+            ]
             if failures := len(attempts) - 1 - max(good, default=-1):
                 yield {
                     "source": source,

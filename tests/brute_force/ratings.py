@@ -85,7 +85,10 @@ def latest_matches(source):
 @cache
 def details(source):
     """Each vintage's detail documents, oldest first."""
-    rows = [row | document | {"id": number(document, "vintage.id", int)} for row, document in documents(source.vintage_details)]
+    rows = [
+        row | document | {"id": number(document, "vintage.id", int)}
+        for row, document in documents(source.vintage_details)
+    ]
     rows.sort(key=lambda row: (row["fetched_at"], row["fetch_id"]))
     return grouped([row for row in rows if row["id"] is not None], "id")
 
@@ -123,11 +126,15 @@ def export_vintages_csv(tables):
 def stream_new_vintages(tables):
     for seen in grouped(identified(tables), "vintage_id").values():
         first = min(seen, key=lambda match: (match["response_id"], match["position"]))
-        yield only(first, ["vintage_id", "response_id", "position"]) | only(exported(first), ["name", "winery", "rating", "price"])
+        yield only(first, ["vintage_id", "response_id", "position"]) | only(
+            exported(first), ["name", "winery", "rating", "price"]
+        )
 
 
 def load_red_wines(tables):
-    fetched = newest([row for row in tables.label_images if row["image_bytes"] is not None], ["url"], ["fetched_at", "fetch_id"])
+    fetched = newest(
+        [row for row in tables.label_images if row["image_bytes"] is not None], ["url"], ["fetched_at", "fetch_id"]
+    )
     pictures = {row["url"]: row["image_bytes"] for row in fetched}
     for match in matches(tables):
         vintage, detail = match["vintage"], latest_detail(tables, match)
@@ -183,10 +190,15 @@ def rated(source):
 def catalogue_search_pages(tables):
     found = []
     for row in rated(tables):
-        if number(row, "match.vintage.wine.type_id") == 1 and (row["rating"] or 0) >= 3.5 and 7 <= (row["price"] or 0) <= 30:
+        if number(
+            row, "match.vintage.wine.type_id"
+        ) == 1 and (row["rating"] or 0) >= 3.5 and 7 <= (row["price"] or 0) <= 30:
             now, then = (number(row, f"match.price.{key}", Fraction) or 0 for key in ("amount", "discounted_from"))
             hundredths = math.floor(10000 * (then - now) / then + Fraction(1, 2)) if then > now else 0
-            found.append(only(row, ["vintage_id", "name", "rating", "price"]) | {"discount_percent": Decimal(hundredths).scaleb(-2)})
+            found.append(
+                only(row, ["vintage_id", "name", "rating", "price"])
+                | {"discount_percent": Decimal(hundredths).scaleb(-2)}
+            )
     found.sort(key=lambda row: (-row["discount_percent"], row["vintage_id"]))
     return [row | {"result_no": index + 1, "page_no": index // 25 + 1} for index, row in enumerate(found)]
 
@@ -195,7 +207,9 @@ def best_value_by_region(tables):
     qualified = [row for row in rated(tables) if (row["rating"] or 0) > 0 and (row["price"] or 0) > 0]
     for area, rivals in grouped(qualified, "country", "region").items():
         for row in rivals if None not in area else ():
-            no_worse = {(r["rating"], r["price"]) for r in rivals if r["rating"] >= row["rating"] and r["price"] <= row["price"]}
+            no_worse = {
+                (r["rating"], r["price"]) for r in rivals if r["rating"] >= row["rating"] and r["price"] <= row["price"]
+            }
             if len(no_worse) == 1:
                 yield only(row, set(row) - {"match"}) | {"rivals": len(rivals)}
 
@@ -218,7 +232,9 @@ def food_grape_pairings(tables):
 def link_offers_to_ratings(tables):
     keyed = []
     for match in latest_matches(tables):
-        winery, name, vintage = (present(get(match, f"vintage.{path}")) for path in ("wine.winery.name", "wine.name", "year"))
+        winery, name, vintage = (
+            present(get(match, f"vintage.{path}")) for path in ("wine.winery.name", "wine.name", "year")
+        )
         keyed.append(
             {
                 "key": wine_key(winery, name, None, vintage),
@@ -231,7 +247,9 @@ def link_offers_to_ratings(tables):
     by_key = grouped(keyed, "key")
     for offer in (offer for _, offers in wines(tables) for offer in offers):
         options = by_key[offer["key"]]
-        yield {"id": offer["id"], "candidates": len(options)} | only([*options, {}][0], ["vintage_id", "rating", "ratings_count"])
+        yield {"id": offer["id"], "candidates": len(options)} | only(
+            [*options, {}][0], ["vintage_id", "rating", "ratings_count"]
+        )
 
 
 def stream_match_details(tables):
@@ -301,12 +319,16 @@ def duplicate_label_images(tables):
 
 def collect_vintage_ratings(tables):
     keys = ["vintage_ref", "vintage_year", "page_no"]
-    fetched = newest([row for row in tables.rating_pages if row["reviews"] is not None], keys, ["fetched_at", "fetch_id"])
+    fetched = newest(
+        [row for row in tables.rating_pages if row["reviews"] is not None], keys, ["fetched_at", "fetch_id"]
+    )
     for rows in grouped(fetched, *keys[:2]).values():
         pages = {row["page_no"]: row for row in rows if row["reviews"]}
         for page_no in range(1, next(page_no for page_no in count(1) if page_no not in pages)):
             for position, review in enumerate(pages[page_no]["reviews"], 1):
-                yield only(pages[page_no], keys) | {"position": position} | only(review or {}, ["rating", "note", "created_at"])
+                yield only(pages[page_no], keys) | {"position": position} | only(
+                    review or {}, ["rating", "note", "created_at"]
+                )
 
 
 def vintage_rating_summary(tables):
@@ -327,7 +349,10 @@ def vintage_rating_summary(tables):
 
 def export_app_reviews(tables):
     for row in tables.app_reviews:
-        flattened = {"developer_response": get(row, "developer_response.body"), "review_date": f"{row['posted_at']:%d/%m/%Y}"}
+        flattened = {
+            "developer_response": get(row, "developer_response.body"),
+            "review_date": f"{row['posted_at']:%d/%m/%Y}",
+        }
         yield only(row, ["app_id", "app_name", "title", "review", "rating"]) | flattened
 
 
@@ -337,7 +362,9 @@ def reviews_by_app(source):
 
 def app_rating_trend(tables):
     for app, rows in reviews_by_app(tables):
-        months = grouped([row | {"month": 12 * row["posted_at"].year + row["posted_at"].month} for row in rows], "month")
+        months = grouped(
+            [row | {"month": 12 * row["posted_at"].year + row["posted_at"].month} for row in rows], "month"
+        )
         for month, reviews in months.items():
             yield {
                 "app_id": app,

@@ -1,4 +1,4 @@
-"""Small input tables full of awkward rows. Everything here, broken pages and relays included, is made up for the tests."""
+"""Small input tables full of awkward rows. All of it, broken pages and relays included, is made up for the tests."""
 
 import json
 import random
@@ -92,10 +92,32 @@ CHOICES = {
     "bottle_size": ["0.75L", "1.5L", "0.29L", "75 cl", "150cl", "300 CL", "37,5 cl", "75", "0 cl", "5cl", "Lot mixte"],
     "grape": BLENDS,
     "viticulture": ["-", " - ", "agriculture biologique ", "vin d'artisan", "null"],
-    "apogee": ["2025-2031", "2031 / 2025 / 2028", "JUSQU en 2030", "jusqu en 2010", "dès 2020", "20250-2030", "2020-2020"],
+    "apogee": [
+        "2025-2031",
+        "2031 / 2025 / 2028",
+        "JUSQU en 2030",
+        "jusqu en 2010",
+        "dès 2020",
+        "20250-2030",
+        "2020-2020",
+    ],
     "garde": ["5 à 10 ans", "de 1899 à 2101", "de 2098 à 2100", "jusqu'en 2016"],
     "alcool": ["13,5%", "14°", "13", "12.5 % vol.", "13,50", "%", "0", "fort", "13\n"],
-    "price": ["10", "10,0", "10.00", "12,5", f"1{NBSP}250,50 €", "80", "80,01", "1.25", "0", "0,1", "-5", "1.250,00", "1e3"],
+    "price": [
+        "10",
+        "10,0",
+        "10.00",
+        "12,5",
+        f"1{NBSP}250,50 €",
+        "80",
+        "80,01",
+        "1.25",
+        "0",
+        "0,1",
+        "-5",
+        "1.250,00",
+        "1e3",
+    ],
     "ranking": ["Grand Cru", "4.5", "Haute", None, None, None],
     "image": ["a.jpg", "b.jpg,c.jpg"],
     "url": ["https://shop.example/hot"] * 60 + [f"https://shop.example/{n}" for n in range(90)] + ["l'url", "l url"],
@@ -112,7 +134,9 @@ def crawled_bottles():
         {name: chance.choice(MISSING if chance.random() < 0.12 else CHOICES[name]) for name in BOTTLE_FIELDS}
         for _ in range(500)
     ]
-    rows += [{"website": shop, "grape": blend, "url": blend[:9]} for shop in ("auction", "boutique") for blend in BLENDS]
+    rows += [
+        {"website": shop, "grape": blend, "url": blend[:9]} for shop in ("auction", "boutique") for blend in BLENDS
+    ]
     rows += [{"website": "chain", "url": f"u{step // 2}", "website_id": f"u{(step + 1) // 2}"} for step in range(40)]
     rows += [{}, {"url": "without a shop"}, rows[0], {"website": "merchant", "url": "long", "soil": "é" * 401}]
     return [row | {"id": 3 * number - 9} for number, row in enumerate(rows)]
@@ -172,29 +196,38 @@ def cellar_page(document):
 
 
 def product_pages():
-    market = """<SCRIPT>var a = "<h1 class='wine-name'>no</h1>";</SCRIPT><H1 CLASS="wine-name">&nbsp;Vin d'ici <i>x</i></H1>
+    market = """<SCRIPT>var a = "<h1 class='wine-name'>no</h1>";</SCRIPT>
+        <H1 CLASS="wine-name">&nbsp;Vin d'ici <i>x</i></H1>
         <input name="related_product" value="0"><input value='7>8' name="product">
         <div class="breadcrumbs"><ul><li><a>A</a></li><li><a></a></li><li><a>B</a></li><li><a>Jura</a></li></ul></div>
-        <span class="badge-color"><span class="puce-rouge-s"></span>rouge</span><span class="badge-color"> 75 cl clos</span>
+        <span class="badge-color"><span class="puce-rouge-s"></span>rouge</span>
+        <span class="badge-color"> 75 cl clos</span>
         <aside><span itemprop="price" content="9"></span></aside>
         <div class="tarif"><p><span content="24.1" itemprop="price"></span></div><img id="image-main" src="a.jpg">
         <div class="apogee"><p>Apogée<br> 2030 </p></div><div class="alcool"><p>Alcool</p></div>
         <div class="terroir"><h2><span>Terroir</span><span>{soil}</span></h2></div>"""
-    merchant = """<div class="product-name"><h1>Mas "Haut 2011"</h1></div><span class="offer-price">1 250,5&nbsp;€</span>
+    merchant = """<div class="product-name"><h1>Mas "Haut 2011"</h1></div>
+        <span class="offer-price">1 250,5&nbsp;€</span>
         <div class="product-full"><img src=""></div><div class="product-rotate"><div><img src="r.jpg"></div></div>
-        <dl class="list-group-flush"><dt>Pays<dd> France <dt>Pays d'origine<dd>Chili<dt>Couleur<dd>Rouge<dt>Couleur</dl>"""
+        <dl class="list-group-flush">
+        <dt>Pays<dd> France <dt>Pays d'origine<dd>Chili<dt>Couleur<dd>Rouge<dt>Couleur</dl>"""
     boutique = """<div class="product-name-1">75 cl Blanc </div><div class="product-name-4">a : b : Merlot\n</div>
         <div class="price-box"><span class="regular-price">\n 1 3,10 €\t</span>
         <span class="par_toto">La Bouteille (75 cl) (x)</span></div><ul class="colonne1"><li>Nom : A</li>
         <li>Nom du Domaine : B</li><li>Pays : a : b</li><li>sans valeur</li><li>Garde : 5 ans</li></ul>"""
-    document = '{ "a": 1.50, "t": "\\u00e9 &amp; \\"x\\"", "n": null, "l": [1e3, {"k" : "a, b: }"}], "a": -0, "s": "null", "": true }'
+    document = r"""{ "a": 1.50, "t": "\u00e9 &amp; \"x\"", "n": null,
+        "l": [1e3, {"k" : "a, b: }"}], "a": -0, "s": "null", "": true }"""
     features = [{"name": "Format", "value": "75"}, None, {"name": "Format", "value": "150"}]
     bottle = {"id_product": 7, "name": "Vin d'été", "millesime": None, "price_amount": 9.5, "features": features}
     return captures(
         [
             ("auction", "https://auction.example/lot/L1-2-3-vin.jsp", auction_page("1 250", 6)),
             ("auction", "https://auction.example/lot/L1-2-3-vin.jsp", auction_page("120 000 000", 1)),
-            ("auction", "https://auction.example/lot/seul", auction_page("1", 3000, "<li><strong>Niveau :</strong> haut")),
+            (
+                "auction",
+                "https://auction.example/lot/seul",
+                auction_page("1", 3000, "<li><strong>Niveau :</strong> haut"),
+            ),
             ("auction", "https://auction.example/lot/", auction_page("10", 0)),
             ("auction", "https://auction.example/lot/x", auction_page("12,5", 2)),
             ("market", "https://market.example/l'un", market.format(soil="é" * 400) + '<img id="image-0" src="b.jpg">'),
@@ -221,11 +254,16 @@ def product_pages():
 def listing_pages():
     def auction(following, *links):
         pager = "<li><a href='javascript:go(1)'>1</a>" * 10 + f"<li><a href='javascript:go({following})'>&gt;</a>"
-        return f"<ol class='pagingV2'>{pager}</ol>" + "".join(f"<a class='truncatetype' href='{x}'>v</a>" for x in links)
+        return f"<ol class='pagingV2'>{pager}</ol>" + "".join(
+            f"<a class='truncatetype' href='{x}'>v</a>" for x in links
+        )
 
     def market(*links):
-        anchors = "".join(f'<a href="https://market.example/{x}" class="no_focus no-text-decoration">v</a>' for x in links)
-        return '<a class="next_page_link" href="/s?dir=asc&amp;p=2">Suite</a><a class="no_focus" href="/no">+</a>' + anchors
+        anchors = "".join(
+            f'<a href="https://market.example/{x}" class="no_focus no-text-decoration">v</a>' for x in links
+        )
+        pager = '<a class="next_page_link" href="/s?dir=asc&amp;p=2">Suite</a>'
+        return f'{pager}<a class="no_focus" href="/no">+</a>{anchors}'
 
     start, section = {"is_start": True}, "https://auction.example/s/"
     cellar = """<ul><li><a href="before">1</a></li><li class="active"><a href="#">2</a></li><li>…</li>
@@ -245,7 +283,11 @@ def listing_pages():
             ("merchant", "https://merchant.example/s?page=7", "<ul class='inline-list'><li class='active'> 7 </ul>"),
             ("merchant", "https://merchant.example/s", "<a class='inline-link' href='a.html'>v</a>", start),
             ("boutique", "https://boutique.example/s", "<li class='current'>fin</li>", start),
-            ("boutique", "https://boutique.example/t", "<div class='product-info'><a href='https://shop.example/1'>v</a>"),
+            (
+                "boutique",
+                "https://boutique.example/t",
+                "<div class='product-info'><a href='https://shop.example/1'>v</a>",
+            ),
             ("cellar", "https://cellar.example/s?page=2", cellar),
             ("curio", "https://curio.example/s", "<ul><li class='active'>1</li></ul><ul><li><a href='x'>x</a></ul>"),
             ("other", "https://other.example/s", cellar, start),
@@ -265,7 +307,9 @@ def grape_pages():
         "<a>Pineau d'Aunis</a>",
         "<a>Merlot</a>",
     ]
-    table = "<table><tbody>" + "".join(f"<tr><td>{cell}</td><td><a>N</a></td></tr>" for cell in cells) + "</tbody></table>"
+    table = "<table><tbody>" + "".join(
+        f"<tr><td>{cell}</td><td><a>N</a></td></tr>" for cell in cells
+    ) + "</tbody></table>"
     old = table.replace("Merlot", "Périmé")
     pages = [("a", old, 200, 0), ("a", table, 200, 0), ("a", old, 200, -1), ("a", old, 500, 1), ("b", None, 200, 0)]
     return [
@@ -275,7 +319,11 @@ def grape_pages():
 
 
 def match(vintage_id, amount=10.0, former=None, rating=4.0, ratings=5, year=2015):
-    style = {"name": "Style d'ici", "grapes": [{"name": "Cot"}, {}, None], "food": [{"name": "Bœuf"}, {"name": "Bœuf"}, {}]}
+    style = {
+        "name": "Style d'ici",
+        "grapes": [{"name": "Cot"}, {}, None],
+        "food": [{"name": "Bœuf"}, {"name": "Bœuf"}, {}],
+    }
     wine = {"name": "Cuvée Haute", "type_id": 1, "winery": {"name": "Château Œuf"}, "style": style}
     return {
         "price": {"amount": amount, "discounted_from": former, "url": ' "a",\r\nb\\ '},
@@ -299,12 +347,18 @@ def explore_responses():
     sparse = {"vintage": {"id": 2**62, "name": "x" * 401, "year": "0", "wine": {"name": "", "style": {"grapes": []}}}}
     pictured = {"vintage": {"id": 0, "image": {"variations": {"bottle_medium": "///img.example/b.png"}}}, "price": ""}
     responses = [
-        ("a", 2, 200, 0, search_body(match(1, 9.99, 20), match(2, 7.99, 8, ratings=None), match(1, 12.0), None, {})),
+        ("a", 2, 200, 0, search_body(match(1, 9.99, 20), match(2, 7.99, 8, ratings=None), match(1, 12.0), None, 0)),
         ("a", 1, 200, -60, search_body(match(1, 30), match(3, 15.99, 16, rating=3.5, year=0), sparse, pictured)),
         ("a", 5, 500, 1, search_body(match(90))),
         ("a", 5, 200, 2, search_body(match(91))[:-1]),
         ("a", 6, 200, 3, search_body(match(92)) + " trailing"),
-        ("a", 8, 200, 0, search_body(match(4, 19.99, 40, rating=4.25), match(5, 19.99, rating=4.25)).replace("4.25", "4.50")),
+        (
+            "a",
+            8,
+            200,
+            0,
+            search_body(match(4, 19.99, 40, rating=4.25), match(5, 19.99, rating=4.25)).replace("4.25", "4.50"),
+        ),
         ("b", 1, 200, 9, search_body(match(None), match(6, 0, 0, rating=0, ratings=0, year="N.V."), match(2, 7.0, 8))),
         ("b", 2, 200, 9, " \n" + search_body() + "\n"),
         ("b", 2, 200, 0, search_body(match(1, 8.0, 12.8), match(7, 7.996, 16, ratings=9), match(8, "", rating=""))),
@@ -342,22 +396,41 @@ def vintage_details():
         (200, 3, None),
     ]
     return [
-        {"fetch_id": number, "url": f"d{number % 4}", "http_status": status, "fetched_at": instant(minutes), "body": text}
+        {
+            "fetch_id": number,
+            "url": f"d{number % 4}",
+            "http_status": status,
+            "fetched_at": instant(minutes),
+            "body": text,
+        }
         for number, (status, minutes, text) in enumerate(fetches)
     ]
 
 
 def label_images():
-    fetches = [("a", b"old", 0), ("a", b"\x00same", 1), ("a", None, 2), ("b", b"\x00same", 0), ("b", b"", 1), ("c", b"old", 0)]
+    fetches = [
+        ("a", b"old", 0),
+        ("a", b"\x00same", 1),
+        ("a", None, 2),
+        ("b", b"\x00same", 0),
+        ("b", b"", 1),
+        ("c", b"old", 0),
+    ]
     return [
-        {"fetch_id": number, "url": f"http://img.example/{name}.png", "image_bytes": data, "fetched_at": instant(minutes)}
+        {
+            "fetch_id": number,
+            "url": f"http://img.example/{name}.png",
+            "image_bytes": data,
+            "fetched_at": instant(minutes),
+        }
         for number, (name, data, minutes) in enumerate(fetches)
     ]
 
 
 def rating_pages():
     good, blank, unrated = (
-        {"rating": rating, "note": note, "created_at": instant(days=-3)} for rating, note in ((4.5, "Bon"), (1.0, NBSP), (None, None))
+        {"rating": rating, "note": note, "created_at": instant(days=-3)}
+        for rating, note in ((4.5, "Bon"), (1.0, NBSP), (None, None))
     )
     pages = [
         ("1", "2015", 1, [good, blank]),
@@ -375,7 +448,8 @@ def rating_pages():
         ("7", "2015", 2**31 - 1, [good]),
     ]
     return [
-        dict(zip(["vintage_ref", "vintage_year", "page_no", "reviews"], page)) | {"fetch_id": number, "fetched_at": instant()}
+        dict(zip(["vintage_ref", "vintage_year", "page_no", "reviews"], page))
+        | {"fetch_id": number, "fetched_at": instant()}
         for number, page in enumerate(pages)
     ]
 
@@ -397,7 +471,8 @@ def app_reviews():
 def proxy_lists():
     files = [
         '\r\nhost,80\r\n a.example , 080 ,"x,\n""y"",1"\r\n\r\n"b,c.example","80"\r\nA.example,80\r\na.example,080',
-        '"h\n1",2\n,80\nalone.example\nd.example,n/a\nd.example,８０\n \na.example,080,5" tall\n"q""x",1\ne.example,\t1\n',
+        '"h\n1",2\n,80\nalone.example\nd.example,n/a\nd.example,８０\n'
+        ' \na.example,080,5" tall\n"q""x",1\ne.example,\t1\n',
         "only,1",
         "",
         None,
@@ -406,11 +481,18 @@ def proxy_lists():
 
 
 def pages():
-    html = """<TITLE>A &amp;amp; B&amp</TITLE><style>h1{}</style><!-- <h1>no</h1> --><nav><ul><li><A HREF="/a?x=1&amp;y">a</A>
-        <li><a href=//cdn.example/b>b</a><a>c</a><a href='c'>c</a><a href="/a?x=1&amp;y">a</a></ul></nav><a href="/out">o</a>
+    html = """<TITLE>A &amp;amp; B&amp</TITLE><style>h1{}</style><!-- <h1>no</h1> -->
+        <nav><ul><li><A HREF="/a?x=1&amp;y">a</A>
+        <li><a href=//cdn.example/b>b</a><a>c</a><a href='c'>c</a><a href="/a?x=1&amp;y">a</a></ul></nav>
+        <a href="/out">o</a>
         <div class="advert">no</div><div class="big ad"><b>x</b> pub </div>
         <article><p><b>un<br><script>"</article>"</script><p>deux &lt;i&gt;</article><article>second</article>"""
-    rows = [("https://h.example:8/p?q", html), (None, html), ("h.example/p", "<h1><i>x</i></h1><h1>y</h1><article>"), ("u", None)]
+    rows = [
+        ("https://h.example:8/p?q", html),
+        (None, html),
+        ("h.example/p", "<h1><i>x</i></h1><h1>y</h1><article>"),
+        ("u", None),
+    ]
     return [{"page_id": number, "url": url, "html": text} for number, (url, text) in enumerate(rows)]
 
 

@@ -26,10 +26,14 @@ def test_list(cuverie, capsys):
 
 
 def test_collect_then_clean(cuverie, inputs, tmp_path):
-    cuverie("collect --shops auction --pages IN/product_pages.parquet --listings IN/listing_pages.parquet --raw OUT/raw")
+    cuverie(
+        "collect --shops auction --pages IN/product_pages.parquet --listings IN/listing_pages.parquet --raw OUT/raw"
+    )
     assert len(stored_rows(tmp_path / "raw")) == 3
     cuverie("collect --pages IN/product_pages.parquet --raw OUT/raw")
-    assert len({row["id"] for row in stored_rows(tmp_path / "raw")}) == len(MODELS["stream_pages_to_raw"](inputs["odd"]))
+    assert len(
+        {row["id"] for row in stored_rows(tmp_path / "raw")}
+    ) == len(MODELS["stream_pages_to_raw"](inputs["odd"]))
     cuverie("clean --raw OUT/raw --vocabulary IN/business_grape.parquet --cleaned OUT/cleaned")
     assert {row["grape"] for row in stored_rows(tmp_path / "cleaned")} == {"60_malbec/40_merlot", "Merlot", None}
 
@@ -56,7 +60,9 @@ def test_search(cuverie, tmp_path):
 def test_extract(cuverie, tmp_path):
     (tmp_path / "profile.json").write_text(json.dumps([{"name": "heading", "locator": "h1", "fallback": "div.ad>b"}]))
     cuverie("extract --pages IN/pages.parquet --profile OUT/profile.json --save OUT/read")
-    assert {row["page_id"]: row["heading"] for row in stored_rows(tmp_path / "read")} == {0: "x", 1: "x", 2: "y", 3: None}
+    assert {
+        row["page_id"]: row["heading"] for row in stored_rows(tmp_path / "read")
+    } == {0: "x", 1: "x", 2: "y", 3: None}
 
 
 def test_stream(cuverie, inputs, tmp_path):

@@ -67,7 +67,10 @@ def test_held_out_prices_do_not_reach_the_model(spark, inputs, result, tmp_path)
 
 
 def test_stars(spark, folders, inputs, tmp_path):
-    reviews = [same[0] for same in grouped(inputs["larger"].app_reviews, "app_id", "posted_at", "title", "review", "rating").values()]
+    reviews = [
+        same[0]
+        for same in grouped(inputs["larger"].app_reviews, "app_id", "posted_at", "title", "review", "rating").values()
+    ]
     training = [row["rating"] for row in reviews if row["posted_at"].year < 2024]
     rows = rows_of(predictions.predict_review_stars(spark, folders["larger"], str(tmp_path)))
     assert len(rows) == len(reviews) - len(training)
@@ -101,7 +104,9 @@ def test_blend_styles(data, spark, folders, inputs, tmp_path):
     assert mean([row["distance"] <= min(to.values()) + 1e-9 for row, to in zip(rows, distances)]) >= 0.95
     overall = centre(list(vectors.values()))
     assert sum(values(rows, "distance")) <= 0.9 * sum(distance(vector, overall) for vector in vectors.values())
-    assert {row["style"]: row["bottles"] for row in stored_rows(tmp_path / "blend_styles")} == Counter(values(rows, "style"))
+    assert {
+        row["style"]: row["bottles"] for row in stored_rows(tmp_path / "blend_styles")
+    } == Counter(values(rows, "style"))
 
 
 def made_up_wines(count):
@@ -138,7 +143,11 @@ def test_offers_with_broken_keys_find_their_wine(spark, tmp_path):
     ]
     wines, rows = made_up_wines(300), []
     for number, wine in enumerate(wines):
-        worded = {"a": {}, "b": {"name": f"{wine['winery']} {wine['name']} {wine['vintage']}"}, "c": damages[number % 6](wine)}
+        worded = {
+            "a": {},
+            "b": {"name": f"{wine['winery']} {wine['name']} {wine['vintage']}"},
+            "c": damages[number % 6](wine),
+        }
         rows += [wine | changes | {"website": shop, "url": str(number)} for shop, changes in worded.items()]
     data_dir = write_tables(tmp_path / "in", crawled_bottles=[row | {"id": n} for n, row in enumerate(rows)])
     found = rows_of(offer_matches.learn_offer_matches(spark, data_dir, str(tmp_path)))
@@ -157,7 +166,8 @@ def test_learned_locators_read_pages_of_unknown_bottles(spark, tmp_path):
     def page(wine):
         facts = chance.sample([("Robe", wine["color"]), ("Année", wine["vintage"]), ("AOC", wine["appellation"])], 3)
         return (
-            f"<h2>Promotions</h2><div class='fiche'><h2>{wine['name']}</h2><meta itemprop=brand content='{wine['winery']}'>"
+            f"<h2>Promotions</h2><div class='fiche'><h2>{wine['name']}</h2>"
+            f"<meta itemprop=brand content='{wine['winery']}'>"
             f"<table>{''.join(f'<tr><th>{label}<td>{value}' for label, value in facts)}</table></div>"
         )
 

@@ -116,13 +116,19 @@ def test_running_figures_cross_slices(scattered):
     chance = random.Random(5)
     rows = [(chance.choice("aaaaaabcdefg"), number, chance.randrange(100)) for number in range(400)]
     sliced = in_slices(scattered.createDataFrame(rows, "k string, n int, v int"), ["k"], "n", rows_per_slice=9)
-    figures = running(sliced, ["k"], "n", before={"total": ("sum", "v"), "peak": ("max", "v")}, after={"low": ("min", "v")})
+    figures = running(
+        sliced, ["k"], "n", before={"total": ("sum", "v"), "peak": ("max", "v")}, after={"low": ("min", "v")}
+    )
     found = rows_of(figures)
     assert len(found) == len(rows)
     assert max(map(len, grouped(found, "_slice").values())) <= 9
     for row in found:
         before, after = ([v for k, n, v in rows if k == row["k"] and (n - row["n"]) * sign > 0] for sign in (-1, 1))
-        assert (row["total"], row["peak"], row["low"]) == (sum(before), max(before, default=None), min(after, default=None))
+        assert (row["total"], row["peak"], row["low"]) == (
+            sum(before),
+            max(before, default=None),
+            min(after, default=None),
+        )
 
 
 def test_middle_values_are_exact(scattered):
@@ -131,7 +137,8 @@ def test_middle_values_are_exact(scattered):
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     found = middle_values(scattered.createDataFrame(rows, "k int, v int"), ["k"], "v")
     assert sorted(map(tuple, found.collect())) == [
-        (key, len(values), statistics.median_low(values), statistics.median_high(values)) for key, values in groups.items()
+        (key, len(values), statistics.median_low(values), statistics.median_high(values))
+        for key, values in groups.items()
     ]
 
 

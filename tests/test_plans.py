@@ -40,7 +40,12 @@ def test_only_the_needed_columns_are_read(spark, folders, plan_of):
 
 @pytest.mark.parametrize(
     "build",
-    [listings.listing_product_links, listings.unseen_product_urls, collection.product_attribute_pairs, quality.extraction_coverage],
+    [
+        listings.listing_product_links,
+        listings.unseen_product_urls,
+        collection.product_attribute_pairs,
+        quality.extraction_coverage,
+    ],
 )
 def test_pages_are_parsed_once_and_never_shuffled(build, spark, folders, plan_of):
     frame = build(spark, folders["sample"])
@@ -49,8 +54,10 @@ def test_pages_are_parsed_once_and_never_shuffled(build, spark, folders, plan_of
     assert shuffled and not any("html#" in columns for columns in shuffled)
 
 
-def test_documents_are_parsed_once(spark, folders, table, plan_of):
-    assert plan_of(ratings_api.latest_matches(table("explore_responses"), name="vintage.name")).count("from_json") == 1
+def test_the_optimizer_makes_no_copies_of_a_documents_parsing(spark, folders, table, plan_of):
+    matches = plan_of(ratings_api.latest_matches(table("explore_responses"), name="vintage.name"))
+    assert matches.count("from_json") == ratings_api.MATCHES.count("from_json")
+    assert matches.count("lengthOfJsonArray") == 1
     assert plan_of(ratings_api.details(table("vintage_details"))).count("from_json") == 1
     assert plan_of(quality.api_path_census(spark, folders["sample"])).count("ArrowEvalPython") <= 2
 

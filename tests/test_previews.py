@@ -44,7 +44,9 @@ RULES = {
     "clean_alcohol": lambda text: (text if text[-1:].isdigit() else text[:-1]).replace(",", "."),
     "size_to_litres": lambda text: at([str(int(n) / 100) for n in re.findall(r"^\s*(0*[1-9][0-9]*)\s*(?:cl)?$", text)]),
     "dash_to_null_title": lambda text: None if text == "-" else basics.title(text).strip(),
-    "before_column_value": lambda *row: bottles.name_and_vintage(dict(zip(["name", "ranking", "vintage"], row)))["name"],
+    "before_column_value": lambda *row: bottles.name_and_vintage(
+        dict(zip(["name", "ranking", "vintage"], row))
+    )["name"],
     "strip_size_suffix": without_size,
     "strip_case_note": lambda name: name.partition("(cbo")[0].partition("(Cbo")[0].partition("(CBO")[0],
     "keyword_any": lambda text: bool(re.search("sud|ouest|rh[ôo]ne|alpes", text.lower())),
@@ -94,7 +96,10 @@ def numbered(key, found):
 
 
 def scanned_pages(tables):
-    return [only(row, ["capture_id", "website", "url"]) | {"chars": len(row["html"])} for row in usable(tables.product_pages)]
+    return [
+        only(row, ["capture_id", "website", "url"]) | {"chars": len(row["html"])}
+        for row in usable(tables.product_pages)
+    ]
 
 
 def followed_links(tables):
@@ -107,7 +112,9 @@ def followed_links(tables):
 def breadcrumbs(tables):
     for key, page in shop_pages(tables, "market"):
         crumbs = texts(page.find("div.breadcrumbs", "ul", "li", "a"))
-        yield key | {name: at(crumbs, index) for name, index in {"first": 0, "second": 1, "third": 2, "last": -1}.items()}
+        yield key | {
+            name: at(crumbs, index) for name, index in {"first": 0, "second": 1, "third": 2, "last": -1}.items()
+        }
 
 
 def zipped_lists(tables):
@@ -132,12 +139,16 @@ def optional_parts(tables):
 
 
 def flat_matches(tables):
-    return [only(match, [*MATCH, "page_no", "vintage_id"]) | ratings.exported(match) for match in ratings.matches(tables)]
+    return [
+        only(match, [*MATCH, "page_no", "vintage_id"]) | ratings.exported(match) for match in ratings.matches(tables)
+    ]
 
 
 def short_matches(tables):
     for match, wine in zip(ratings.matches(tables), ratings.load_red_wines(tables)):
-        yield only(match, ["vintage_id", "url"]) | only(wine, set(wine) - {"img_content", "grapes", "acidity", "alcohol"})
+        yield only(match, ["vintage_id", "url"]) | only(
+            wine, set(wine) - {"img_content", "grapes", "acidity", "alcohol"}
+        )
 
 
 def csv_records(tables):
@@ -158,30 +169,46 @@ TABLES = {
     "append_non_null": lambda t: storable(bottles.clean_boutique_bottles(t)),
     "append_rows": lambda t: [row for row in pages.stream_pages_to_raw(t) if row["website"] == "market"],
     "scan_pages": scanned_pages,
-    "union_seeds": lambda t: part(newest([r for r in t.listing_pages if r["is_start"]], ["website", "url"], []), ["website", "url"]),
+    "union_seeds": lambda t: part(
+        newest([r for r in t.listing_pages if r["is_start"]], ["website", "url"], []), ["website", "url"]
+    ),
     "follow_links": followed_links,
     "following_sibling": lambda t: [row for row in pages.listing_next_page(t) if row["website"] in ("cellar", "curio")],
     "html_text_first": lambda t: [key | {"value": at(texts(page.find("h1")))} for key, page in web_pages(t)],
     "html_text_all": lambda t: [
-        row for key, page in web_pages(t) for row in numbered(key, texts([a for nav in page.find("nav") for a in nav.find("a")]))
+        row
+        for key, page in web_pages(t)
+        for row in numbered(key, texts([a for nav in page.find("nav") for a in nav.find("a")]))
+    ],
+    "html_attr": lambda t: [
+        row for key, page in web_pages(t) for row in numbered(key, attributes(page.find("a"), "href"))
     ],
-    "html_attr": lambda t: [row for key, page in web_pages(t) for row in numbered(key, attributes(page.find("a"), "href"))],
     "html_descendant_text": lambda t: [
         key | {"value": at([footer.all_text() for footer in page.find("footer")])} for key, page in web_pages(t)
     ],
     "nth_element": breadcrumbs,
     "concat_pair": lambda t: part(pages.collect_market_bottles(t), ["capture_id", "image"]),
     "zip_lists": zipped_lists,
-    "attribute_pivot_exact": lambda t: part(pages.collect_merchant_bottles(t), ["capture_id", *pages.MERCHANT_LABELS.values()]),
-    "attribute_pivot_contains": lambda t: part(pages.collect_boutique_bottles(t), ["capture_id", *pages.BOUTIQUE_LABELS.values()]),
+    "attribute_pivot_exact": lambda t: part(
+        pages.collect_merchant_bottles(t), ["capture_id", *pages.MERCHANT_LABELS.values()]
+    ),
+    "attribute_pivot_contains": lambda t: part(
+        pages.collect_boutique_bottles(t), ["capture_id", *pages.BOUTIQUE_LABELS.values()]
+    ),
     "last_value_per_label": lambda t: part(
-        newest([row for row in pages.product_attribute_pairs(t) if row["label"] is not None], ["capture_id", "label"], ["position"]),
+        newest(
+            [row for row in pages.product_attribute_pairs(t) if row["label"] is not None],
+            ["capture_id", "label"],
+            ["position"],
+        ),
         ["capture_id", "label", "position", "value"],
     ),
     "last_containing": lambda t: part(pages.collect_auction_bottles(t), ["capture_id", "bottle_size"]),
     "union_sites": all_shops,
     "scan_json_docs": lambda t: part(ratings.matches(t), [*MATCH, "page_no", "vintage_id"]),
-    "page_range": lambda t: part([match for match in ratings.matches(t) if match["page_no"] >= 1], [*MATCH, "vintage_id"]),
+    "page_range": lambda t: part(
+        [match for match in ratings.matches(t) if match["page_no"] >= 1], [*MATCH, "vintage_id"]
+    ),
     "key_exists": optional_parts,
     "flatten_matches": flat_matches,
     "collect_names": lambda t: part(flat_matches(t), [*MATCH, "grapes", "top_list_rankings"]),

@@ -10,6 +10,7 @@ from cuverie import shops
 from cuverie.functions import blends, bottles, json_text, numbers, urls
 from cuverie.functions import text as T
 from cuverie.functions.sql import literal
+from cuverie.operators.json_documents import json_members
 from tests.brute_force import basics, grapes
 
 
@@ -123,16 +124,30 @@ def test_title_case_equals_pythons(apply):
 
 def test_unit_prices_are_written_as_the_shortest_text(apply):
     chance = random.Random(2)
-    lots = [(chance.randrange(10 ** chance.randint(1, 12)), chance.choice([1, 3, 6, 7, 12, 24, 9999])) for _ in range(20_000)]
+    lots = [
+        (chance.randrange(10 ** chance.randint(1, 12)), chance.choice([1, 3, 6, 7, 12, 24, 9999]))
+        for _ in range(20_000)
+    ]
     written = apply(lambda *lot: numbers.double_text(numbers.unit_price(*lot)), [tuple(map(str, lot)) for lot in lots])
     assert written == [f"{Decimal(repr(price / count)):f}" for price, count in lots]
 
 
-def test_members_of_a_long_document(apply):
-    document = {"text": 'a"b,' * 20_000, "list": list(range(3000))}
-    assert apply(json_text.members, [json.dumps(document)]) == [
-        [{"field": "text", "value": document["text"]}, {"field": "list", "value": str(document["list"]).replace(" ", "")}]
-    ]
+def test_members_of_json_documents(spark):
+    long = {"text": 'a"b,' * 20_000, "list": list(range(3000))}
+    examples = {
+        json.dumps(long): [("text", long["text"]), ("list", str(long["list"]).replace(" ", ""))],
+        '{"a": 1, "n": null, "a": 1.50, "o": {"k" : [1E3, "a b"]}}': [
+            ("a", "1.50"),
+            ("n", None),
+            ("o", '{"k":[1E3,"a b"]}'),
+        ],
+        '{"half": "\\ud83c"}': [("half", "?")],
+        " { } ": [],
+        '{"a": NaN}': None,
+        "{'a': 1}": None,
+    }
+    read = spark.createDataFrame(zip(examples), "text string").select("text", json_members("text")).collect()
+    assert {text: members and list(map(tuple, members)) for text, members in read} == examples
 
 
 def test_literals_survive_quotes_backslashes_and_variables(spark):

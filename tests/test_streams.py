@@ -10,7 +10,7 @@ from cuverie.streaming.runner import with_state_on_disk
 from tests.brute_force import MODELS
 from tests.brute_force.basics import only
 from tests.comparing import assert_same_rows, rows_of, stored_rows
-from tests.odd_tables import write_table
+from tests.odd_tables import instant, write_table
 from tests.stopping import stopping_before_publishing
 
 # Each stream's replaying job, with how to start the stream, its inputs, its table, and its side tables' sizes.
@@ -23,9 +23,19 @@ STREAMS = {
     ),
     "stream_fetch_health": (captures.watch_fetches, ["product_pages"], captures.health_table, {}),
     "stream_clean_bottles": (bottles.keep_newest_cleaned, ["crawled_bottles"], bottles.newest_bottles_table, {}),
-    "stream_new_vintages": (vintages.pass_on_new_vintages, ["explore_responses"], vintages.new_vintages_table, {"malformed": 6}),
+    "stream_new_vintages": (
+        vintages.pass_on_new_vintages,
+        ["explore_responses"],
+        vintages.new_vintages_table,
+        {"malformed": 6},
+    ),
     "stream_vintage_prices": (vintages.track_prices, ["explore_responses"], vintages.prices_table, {}),
-    "stream_match_details": (vintages.pair_with_details, ["explore_responses", "vintage_details"], vintages.pairs_table, {}),
+    "stream_match_details": (
+        vintages.pair_with_details,
+        ["explore_responses", "vintage_details"],
+        vintages.pairs_table,
+        {},
+    ),
 }
 
 
@@ -62,3 +72,14 @@ def test_a_stream_survives_disorder_a_stop_and_a_repeated_batch(name, spark, fol
     expected = list(MODELS[name](inputs["odd"]))
     assert_same_rows([only(row, expected[0]) for row in rows_of(open_table(spark, path).read())], expected)
     assert {suffix: len(stored_rows(tmp_path / f"table_{suffix}")) for suffix in side_tables} == side_tables
+
+
+def test_a_horizon_ignores_only_what_comes_later_than_it(spark, tmp_path):
+    session, path = with_state_on_disk(spark), str(tmp_path / "table")
+    for number, days in enumerate([[20], [20], [19, 1]]):
+        rows = [{"capture_id": day, "website": "market", "fetched_at": instant(days=day)} for day in days]
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "product_pages", rows)
+        stream = read_stream(session, str(tmp_path / "inbox"), "product_pages")
+        captures.watch_fetches(stream, path, horizon="7 days").awaitTermination()
+    counted = {row["hour_start"]: row["attempts"] for row in rows_of(captures.health_table(spark, path).read())}
+    assert counted == {instant(minutes=-30, days=day): 1 for day in (19, 20)}
