@@ -6,9 +6,10 @@ import inspect
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
-from typing import get_args
+from typing import NamedTuple, get_args
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from cuverie.operators.extraction import Field, extract
 from cuverie.plans import cleaning, collection
@@ -19,19 +20,26 @@ from cuverie.schemas import VOCABULARY
 from cuverie.session import build_session
 from cuverie.sinks.database import append_to_database
 from cuverie.sinks.exports import export
+from cuverie.sinks.tables import Table
 from cuverie.sources.database import read_database_table
 from cuverie.sources.tables import read_stream, read_table
 from cuverie.streaming import bottles, captures, vintages
 from cuverie.streaming.runner import with_state_on_disk
 
-# Each stream with the function that starts it and the tables whose arriving rows it reads.
+
+class Stream(NamedTuple):
+    start: Callable[..., StreamingQuery]
+    inputs: Sequence[str]
+    open_table: Callable[[SparkSession, str], Table]
+
+
 STREAMS = {
-    "raw-bottles": (captures.load_raw_bottles, ["product_pages"]),
-    "fetch-health": (captures.watch_fetches, ["product_pages"]),
-    "cleaned-bottles": (bottles.keep_newest_cleaned, ["crawled_bottles"]),
-    "new-vintages": (vintages.pass_on_new_vintages, ["explore_responses"]),
-    "vintage-prices": (vintages.track_prices, ["explore_responses"]),
-    "match-details": (vintages.pair_with_details, ["explore_responses", "vintage_details"]),
+    "raw-bottles": Stream(captures.load_raw_bottles, ["product_pages"], captures.raw_bottles_table),
+    "fetch-health": Stream(captures.watch_fetches, ["product_pages"], captures.health_table),
+    "cleaned-bottles": Stream(bottles.keep_newest_cleaned, ["crawled_bottles"], bottles.newest_bottles_table),
+    "new-vintages": Stream(vintages.pass_on_new_vintages, ["explore_responses"], vintages.new_vintages_table),
+    "vintage-prices": Stream(vintages.track_prices, ["explore_responses"], vintages.prices_table),
+    "match-details": Stream(vintages.pair_with_details, ["explore_responses", "vintage_details"], vintages.pairs_table),
 }
 
 
@@ -90,14 +98,14 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_database_table(spark, args.source, args.table, args.key)
 
 
-def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table up to date from the Parquet files that arrive in <inbox>/<input table>/."""
-    start, tables = STREAMS[args.stream]
-    session = with_state_on_disk(spark)
-    inputs = [read_stream(session, f"{args.inbox}/{name}", name) for name in tables]
-    if start is bottles.keep_newest_cleaned:
+    stream, session = STREAMS[args.stream], with_state_on_disk(spark)
+    inputs = [read_stream(session, f"{args.inbox}/{name}", name) for name in stream.inputs]
+    if stream.start is bottles.keep_newest_cleaned:
         inputs.append(grape_matcher(read_table(session, args.vocabulary, VOCABULARY)))
-    start(*inputs, args.table, every=args.every).awaitTermination()
+    stream.start(*inputs, args.table, every=args.every).awaitTermination()
+    return stream.open_table(spark, args.table).read()
 
 
 def _search_options(parser: argparse.ArgumentParser) -> None:
@@ -123,39 +131,39 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="the format for --save")
     result.add_argument("--insert", nargs=2, metavar=("JDBC_JSON", "TABLE"), help="append the result to a database")
 
-    def command(action: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def command(action: Callable) -> argparse.ArgumentParser:
         about = _summary(action)
-        added = commands.add_parser(action.__name__.lstrip("_"), help=about, description=about, parents=parents)
+        added = commands.add_parser(action.__name__.lstrip("_"), help=about, description=about, parents=[result])
         added.set_defaults(action=action)
         return added
 
-    run = command(_run, result)
+    run = command(_run)
     run.add_argument("job", choices=all_jobs(), metavar="JOB", help="a name from the list command")
     run.add_argument("--tables", required=True, help="the folder that holds <table>.parquet")
     run.add_argument("--output", help="where a job that stores tables keeps them; reuse it to continue a load")
     run.add_argument("--set", type=_setting, action="append", default=[], metavar="NAME=VALUE", help="a job parameter")
 
-    collect = command(_collect, result)
+    collect = command(_collect)
     collect.add_argument("--shops", nargs="+", choices=collection.SHOPS, default=collection.SHOPS)
     collect.add_argument("--pages", required=True, help="the product captures")
     collect.add_argument("--listings", help="the listing captures; if given, only linked products are loaded")
     collect.add_argument("--raw", required=True, help="the raw table, created if missing")
 
-    clean = command(_clean, result)
+    clean = command(_clean)
     clean.add_argument("--shops", nargs="+", choices=cleaning.SHOPS, default=cleaning.SHOPS)
     clean.add_argument("--raw", required=True, help="the raw table")
     clean.add_argument("--vocabulary", help="the grape vocabulary, which the auction shop needs")
     clean.add_argument("--cleaned", required=True, help="the cleaned table, created if missing")
 
-    search = command(_search, result)
+    search = command(_search)
     search.add_argument("--tables", required=True, help="the folder that holds explore_responses.parquet")
     _search_options(search)
 
-    profile = command(_extract, result)
+    profile = command(_extract)
     profile.add_argument("--pages", required=True)
     profile.add_argument("--profile", required=True, type=_json_file, help="a JSON list of {name, locator, fallback}")
 
-    pull = command(_pull, result)
+    pull = command(_pull)
     pull.add_argument("source", type=_json_file, metavar="JDBC_JSON", help="a JSON file of JDBC options")
     pull.add_argument("table")
     pull.add_argument("--key", default="id", help="the integer column by which to divide the reading")

@@ -4,6 +4,7 @@ A load is written under a hidden name and then renamed to ``load=N``, so readers
 renaming a folder is atomic. Published loads are never changed or removed.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -14,6 +15,8 @@ from pyspark.sql import SparkSession
 # The tag of a load that holds the whole table and so supersedes the loads before it.
 FULL = "full"
 
+_LISTED_LOAD = re.compile(r"/(load=([0-9]+)(?:-([\w-]+))?)(?=[,}])")
+
 
 class Load(NamedTuple):
     number: int
@@ -21,13 +24,22 @@ class Load(NamedTuple):
     path: str
 
 
+class NothingToPublish(Exception):
+    """Raised inside ``Folder.new_load`` to withdraw the load quietly."""
+
+
+def current(loads: list[Load]) -> list[Load]:
+    """The loads that no later one supersedes."""
+    return loads[max((index for index, load in enumerate(loads) if load.tag == FULL), default=0) :]
+
+
 class Folder:
     """One location, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._as_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._as_path = self._java_class("org.apache.hadoop.fs.Path")
         self._root = self._as_path(self.path)
         self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -39,9 +51,7 @@ class Folder:
 
     def entry_count(self) -> int:
         """The visible files and folders directly inside; a plain file counts as one."""
-        if self._files.isFile(self._root):
-            return 1
-        return len(self._matching("[^._]*"))
+        return 1 if self._files.isFile(self._root) else len(self._matching("[^._]*"))
 
     def size(self) -> int:
         """The bytes of all files below."""
@@ -57,18 +67,22 @@ class Folder:
 
     def loads(self) -> list[Load]:
         """Every published load, oldest first."""
-        found = []
-        for status in self._matching("load=*"):
-            name = status.getPath().getName()
-            number, _, tag = name.removeprefix("load=").partition("-")
-            found.append(Load(int(number), tag, f"{self.path}/{name}"))
-        return sorted(found)
+        if not (statuses := self._matching("load=*")):
+            return []
+        # The listing comes over as one text; asking the JVM for each name would slow a long-running stream.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = _LISTED_LOAD.findall(self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths))
+        return sorted(Load(int(number), tag, f"{self.path}/{name}") for name, number, tag in listed)
 
     def current_loads(self) -> list[Load]:
-        """The loads that no later one supersedes, oldest first."""
+        return current(self.loads())
+
+    def current_paths(self) -> list[str]:
+        """Paths or patterns from which Spark reads exactly the current loads; none if there is no load."""
         loads = self.loads()
-        start = max((index for index, load in enumerate(loads) if load.tag == FULL), default=0)
-        return loads[start:]
+        if len(loads) > 1 and current(loads) == loads:
+            return [f"{self.path}/load=*"]
+        return [load.path for load in current(loads)]
 
     @contextmanager
     def new_load(self, tag: str = "") -> Iterator[str]:
@@ -83,9 +97,14 @@ class Folder:
             if self.loads() != loads:
                 raise FileExistsError(f"another job wrote to {self.path} during this load")
             staging.rename(f"{self.path}/{name}")
-        except Exception:
+        except Exception as error:
+            # Only the staging folder, which this very call named and filled, is ever removed.
             self._files.delete(staging._root, True)
-            raise
+            if not isinstance(error, NothingToPublish):
+                raise
 
     def _matching(self, pattern: str):
         return self._files.globStatus(self._as_path(f"{self.path}/{pattern}")) or []
+
+    def _java_class(self, name: str):
+        return getattr(self.spark._jvm, name)

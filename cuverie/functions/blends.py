@@ -30,7 +30,7 @@ _SHARE_IN_BRACKETS = rf"(?s)\A(.+?)\(({NUMBER}){_GAP}%{_GAP}\)"
 _RANGE_FIRST = rf"(?s)\A{SHARE_RANGE}(.+)\z"
 _SHARE_LAST = rf"(?s)\A(.*?)({NUMBER}){_GAP}%\z"
 
-_GUIDE_LINK = rf"(?:({SHARE}) *% *)?https?:/(?=/)[^\p{{IsWhite_Space}},]*?/cepage_([A-Za-z_-]+)\.jsp"
+_GUIDE_LINK = rf"(?:({SHARE}) *% *)?https?://[^\p{{IsWhite_Space}},]*?/cepage_([A-Za-z_-]+)\.jsp"
 
 
 def _component(share: str = "NULL", name: str = "NULL", parse_error: bool = False) -> str:

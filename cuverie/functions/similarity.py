@@ -5,7 +5,8 @@ substitution as one edit instead of two, so it ranks names differently and canno
 """
 
 import sys
-from collections.abc import Iterable, Sequence
+from collections import Counter
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 from pyspark import cloudpickle
@@ -13,11 +14,27 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LETTER_BINS = 32
+_LANES = 32
+_BITS_PER_LANE = 32
 
 
-def _codes(text: str) -> np.ndarray:
-    return np.frombuffer(text.encode("utf-32-le"), dtype="<u4")
+def _matched(text: str, places: Mapping[str, int], used: int) -> int:
+    """One set bit per character of the longest common subsequence, by the bit-parallel method of Hyyrö (2004).
+
+    The other text is given as bits: all those it ``used``, and the ``places`` of each of its characters.
+    """
+    unmatched = used
+    for character in text:
+        hits = unmatched & places.get(character, 0)
+        unmatched = ((unmatched + hits) | (unmatched - hits)) & used
+    return unmatched ^ used
+
+
+def similarity(a: str, b: str) -> int:
+    places = {}
+    for place, character in enumerate(b):
+        places[character] = places.get(character, 0) | 1 << place
+    return round(200 * _matched(a, places, (1 << len(b)) - 1).bit_count() / max(len(a) + len(b), 1))
 
 
 def _as_integer(bits: np.ndarray) -> int:
@@ -25,29 +42,25 @@ def _as_integer(bits: np.ndarray) -> int:
 
 
 class Scorer:
-    """Scores one text against many at once.
+    """Scores one text against many at once, by laying them side by side in one long integer.
 
-    This is the bit-parallel method of Hyyrö (2004), with all the texts side by side in one long integer. A spare bit
-    after each text absorbs the carry that would otherwise run into its neighbour.
+    A spare bit after each text absorbs the carry that would otherwise run into its neighbour.
     """
 
     def __init__(self, texts: Sequence[str]):
         self._lengths = np.array([len(text) for text in texts], dtype=np.int64)
         self._starts = np.cumsum(self._lengths + 1) - self._lengths - 1
-        codes = _codes("".join(text + " " for text in texts))
+        codes = np.frombuffer("".join(text + " " for text in texts).encode("utf-32-le"), dtype="<u4")
         used = np.ones(len(codes), dtype=bool)
         used[self._starts + self._lengths] = False
         self._used, self._bytes = _as_integer(used), (len(codes) + 7) // 8
         self._places = {chr(code): _as_integer(used & (codes == code)) for code in np.unique(codes).tolist()}
 
     def scores(self, text: str) -> np.ndarray:
-        unmatched = self._used
-        for character in text:
-            hits = unmatched & self._places.get(character, 0)
-            unmatched = ((unmatched + hits) | (unmatched - hits)) & self._used
-        matched = np.frombuffer((unmatched ^ self._used).to_bytes(self._bytes, "little"), dtype=np.uint8)
-        common = np.add.reduceat(np.unpackbits(matched, bitorder="little"), self._starts, dtype=np.int64)
-        return np.rint(200 * common / np.maximum(self._lengths + len(text), 1)).astype(np.int64)
+        matched = _matched(text, self._places, self._used).to_bytes(self._bytes, "little")
+        bits = np.unpackbits(np.frombuffer(matched, dtype=np.uint8), bitorder="little")
+        common = np.add.reduceat(bits, self._starts, dtype=np.int64)
+        return np.rint(200 * common / np.maximum(self._lengths + len(text), 1)).astype(np.int16)
 
 
 class Ranker:
@@ -60,13 +73,13 @@ class Ranker:
         self._firsts = np.array(firsts, dtype=np.int64)
         self._scorer = Scorer([candidate for _, candidate in ordered])
 
-    def best(self, text: str | None, count: int) -> list[dict]:
-        """The first ``count`` targets that score above 0; of equal scores, the smallest target comes first."""
+    def best(self, text: str | None, count: int) -> list[tuple[str, int]]:
+        """The first ``count`` pairs (target, score) above 0; of equal scores, the smallest target comes first."""
         if not text or not self._targets:
             return []
         scores = np.maximum.reduceat(self._scorer.scores(text), self._firsts)
         leaders = np.argsort(-scores, kind="stable")[:count].tolist()
-        return [{"target": self._targets[i], "score": int(scores[i])} for i in leaders if scores[i] > 0]
+        return [(self._targets[i], int(scores[i])) for i in leaders if scores[i] > 0]
 
 
 def edit_slack(threshold: int) -> int:
@@ -77,19 +90,21 @@ def edit_slack(threshold: int) -> int:
     return 201 - 2 * threshold
 
 
-def _letter_counts(text: str) -> np.ndarray:
-    return np.bincount(_codes(text) % _LETTER_BINS, minlength=_LETTER_BINS).astype(np.int32)
+def _letter_tally(text: str) -> int:
+    """Each letter's count as a run of bits. Two texts need an edit for every bit in which their tallies differ."""
+    tally = 0
+    for letter, count in Counter(text).items():
+        tally |= ((1 << min(count, _BITS_PER_LANE)) - 1) << (ord(letter) % _LANES * _BITS_PER_LANE)
+    return tally
 
 
 def close_pairs(some: Sequence[str], others: Sequence[str], threshold: int) -> list[tuple[str, str, int]]:
     """Triples (a, b, score) with a before b, for two different texts, one of each list, that reach the threshold."""
-    counts = np.array([_letter_counts(text) for text in others]).reshape(-1, _LETTER_BINS)
-    lengths, found = counts.sum(axis=1), set()
-    for text in some:
-        # Each surplus letter on either side takes an edit, which rules out most pairs without scoring them.
-        surplus = np.abs(counts - _letter_counts(text)).sum(axis=1)
-        possible = np.flatnonzero(200 * surplus <= edit_slack(threshold) * (lengths + len(text))).tolist()
-        if partners := [others[index] for index in possible if others[index] != text]:
-            scored = zip(partners, Scorer(partners).scores(text).tolist())
-            found.update((*sorted((text, partner)), score) for partner, score in scored if score >= threshold)
-    return sorted(found)
+    slack, tallies = edit_slack(threshold), {text: _letter_tally(text) for text in {*some, *others}}
+    possible = {
+        (min(text, other), max(text, other))
+        for text in some
+        for other in others
+        if 200 * (tallies[text] ^ tallies[other]).bit_count() <= slack * (len(text) + len(other)) and text != other
+    }
+    return [(a, b, score) for a, b in sorted(possible) if (score := similarity(a, b)) >= threshold]

@@ -6,6 +6,7 @@ values and tidying text is left to native expressions.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -43,7 +44,9 @@ def locate_by(pages: DataFrame, layout: str, layouts: Mapping[str, Locators]) ->
 
     @F.arrow_udf(hits_type)
     def find_hits(keys: pa.Array, htmls: pa.Array) -> pa.Array:
-        return pa.array([hits_in(key, html.as_py()) for key, html in zip(keys.to_pylist(), htmls)], arrow_type)
+        # Copies of a page compress so well that a task may be handed very many; they are parsed once per batch.
+        read = cache(hits_in)
+        return pa.array([read(key, html.as_py()) for key, html in zip(keys.to_pylist(), htmls)], arrow_type)
 
     return pages.withColumn("hits", find_hits(F.expr(layout), "html")).drop("html")
 

@@ -23,7 +23,7 @@ from cuverie.functions.similarity import close_pairs, edit_slack
 from cuverie.functions.sql import exprs, literal, named
 from cuverie.operators.groups import lookup
 from cuverie.schemas import INT, TEXT, record
-from cuverie.workspace import materialize
+from cuverie.workspace import materialize, task_count
 
 TEXTS_PER_TILE = 2000
 
@@ -103,6 +103,6 @@ def similar_pairs(texts: DataFrame, threshold: int, texts_per_tile: int = TEXTS_
         return pa.array(found, arrow_type)
 
     # Signing and scoring cost far more than their input's size suggests, so both are spread over all cores.
-    tasks = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = task_count(texts.sparkSession)
     meetings = _meetings(materialize(_signed(texts.repartition(tasks), threshold)), texts_per_tile)
     return meetings.repartition(tasks).select(F.inline(compare("hosts", "guests"))).distinct()

@@ -29,6 +29,7 @@ _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 _COUNTERS = 10_000
 _FREQUENT_SHARE = 0.0045
 _MOST_FREQUENT = 250
+_MOST_SKETCHES = 8192
 
 
 def shop_summaries(bottles: DataFrame) -> DataFrame:
@@ -75,8 +76,8 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def approx_frequent_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grape spellings that make up about half a percent or more of all uses, so that curators fix those first."""
-    # Each task sends one sketch to be merged, so their number follows the cluster and not the table.
-    uses = spelling_uses(load(spark, data_dir, "crawled_bottles")).coalesce(2 * spark.sparkContext.defaultParallelism)
+    # Each task sends one sketch to be merged, so their number is limited.
+    uses = spelling_uses(load(spark, data_dir, "crawled_bottles")).coalesce(_MOST_SKETCHES)
     summary = uses.agg(
         *named(leaders=f"approx_top_k(lower(spelling), {_MOST_FREQUENT}, {_COUNTERS})", total_uses="count(*)")
     )

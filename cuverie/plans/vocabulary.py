@@ -14,7 +14,7 @@ from cuverie.schemas import FLAG, INT, LONG, TEXT, VOCABULARY, record
 from cuverie.sinks.tables import KeyedTable, Table
 from cuverie.sources.captures import USABLE
 from cuverie.sources.tables import load, table_path
-from cuverie.workspace import counted, materialize, measured, output_folder
+from cuverie.workspace import materialize, measured, output_folder
 
 _FIRST_CELL = "tbody>tr>td:nth-of-type(1)"
 _HEADING_ROWS = 2
@@ -113,9 +113,7 @@ def collect_grape_list(spark: SparkSession, data_dir: str, output_dir: str | Non
     table = Table(spark, path, record(VOCABULARY, url=TEXT, position=INT))
     entries = fresh = materialize(index_entries(load(spark, data_dir, "grape_pages", spread=True)))
     if table.exists():
-        fresh, size = counted(lookup(entries, table.read().select(entries.columns), entries.columns, "left_anti"))
-        if not size:
-            return entries
+        fresh = lookup(entries, table.read().select(entries.columns), entries.columns, "left_anti")
     table.append(table.with_new_ids(fresh).selectExpr("*", "false AS verified"))
     return entries
 

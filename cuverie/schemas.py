@@ -32,6 +32,7 @@ def texts(names: str) -> StructType:
     return record(**dict.fromkeys(names.split(), TEXT))
 
 
+# What is recorded about a bottle. apogee and garde say when to drink it, and alcool is its strength.
 BOTTLE = texts(
     "website_id name vintage winery country region appellation soil color bottle_size grape viticulture "
     "apogee garde alcool price ranking image url website"
@@ -41,11 +42,13 @@ BOTTLE_FIELDS = tuple(BOTTLE.names)
 # The raw and the cleaned table share these 21 columns.
 BOTTLES = record(record(id=LONG), BOTTLE)
 
+# The older layout of the raw table, with French names and four critics' marks.
 EARLY_BOTTLES = texts(
     "name pays domaine producteur appellation millesime color cepage degre_alcool viticulture apogee price "
     "classement note_wa note_wd note_ws note_jmq website url"
 )
 
+# A vintage of the rating service. grade is its mean rating, and score the number of its ratings.
 RED_WINES = record(
     texts("title grade score country img_url"),
     record(img_content=BYTES),

@@ -103,6 +103,7 @@ def following_page(number: str) -> str:
     return f"try_add({integer(T.trim(number))}, 1)"
 
 
+# The market shop gives every field an element of its own.
 _MARKET = ProductLayout(
     locators={
         "website_id": "input[name=product]@value",
@@ -141,6 +142,7 @@ _MARKET = ProductLayout(
     },
 )
 
+# The labels in the merchant shop's list of terms and descriptions, each with the field that it fills.
 _MERCHANT_LABELS = LabelledList(
     entries=labelled("hits.labels", "hits.values"),
     words={
@@ -178,6 +180,7 @@ _MERCHANT = ProductLayout(
     labels=_MERCHANT_LABELS,
 )
 
+# The words in the labels of the boutique shop's "label : value" lines, each with the field that it fills.
 _BOUTIQUE_LABELS = LabelledList(
     entries=f"transform(hits.lines, line -> {T.label_and_value('line')})",
     words={
@@ -222,6 +225,7 @@ _AUCTION_ENTRY = "article.prez-3>ul>li"
 _BEFORE_LABEL = "left(line, instr(line, label) - 1)"
 _AFTER_LABEL = "substring(line, instr(line, label) + length(label))"
 
+# The words in the bold labels of the auction shop's entries, each with the value that it names.
 _AUCTION_LABELS = LabelledList(
     entries=labelled("hits.labels", "hits.values"),
     words={

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from cuverie.functions.sql import named
 from cuverie.schemas import MAX_CHARS, TEXT, record
 from cuverie.sinks.tables import Table, conform, not_among
-from cuverie.workspace import counted, measured
+from cuverie.workspace import measured
 
 # Source keys closer together than this are reused, shifted, as ids. Anything wider would use up the ids too fast.
 _WIDEST_KEY_SPAN = 1 << 44
@@ -29,12 +29,10 @@ def text_fields(rows: DataFrame) -> list[str]:
 
 
 def set_aside(rows: DataFrame, path: str, key: str) -> None:
-    """Add rows to the quarantine at ``path``, except those whose integer ``key`` it already holds."""
+    """Add rows to the quarantine at ``path``, except those whose ``key`` it already holds."""
     quarantine = Table(rows.sparkSession, path, rows.schema)
     if quarantine.exists():
-        rows, size = counted(not_among(rows, quarantine.read(), key))
-        if not size:
-            return
+        rows = rows.join(quarantine.read(), key, "left_anti")
     quarantine.append(rows)
 
 

@@ -1,12 +1,13 @@
 """Parquet tables that a stopped or repeated job cannot damage. Each table takes one writer at a time."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuverie.folders import FULL, Folder
+from cuverie.folders import FULL, Folder, NothingToPublish
 from cuverie.functions.sql import named
 from cuverie.operators.groups import among, latest, lookup
 from cuverie.workspace import measured
@@ -66,11 +67,16 @@ class Table:
 
     def read(self) -> DataFrame:
         """The rows published so far; later loads don't change the result."""
-        return self.spark.read.schema(self.schema).parquet(*(load.path for load in self.folder.current_loads()))
+        return self._rows_at(*self.folder.current_paths())
 
     def append(self, rows: DataFrame, tag: str = "") -> None:
+        """Add the rows as one load. A load that would change nothing is left out."""
+        rows, written = conform(rows, self.schema), Observation()
+        optional = tag != FULL and self.exists()
         with self.folder.new_load(tag) as path:
-            conform(rows, self.schema).write.parquet(path)
+            (rows.observe(written, *named(size="count(*)")) if optional else rows).write.parquet(path)
+            if optional and not written.get["size"]:
+                raise NothingToPublish
 
     def has_load(self, tag: str) -> bool:
         return any(load.tag == tag for load in self.folder.loads())
@@ -78,7 +84,7 @@ class Table:
     def next_id(self) -> int:
         """The first number above every stored ``id``. Ids rise from load to load, so the newest rows tell."""
         for load in reversed(self.folder.current_loads()):
-            (greatest,) = self.spark.read.schema(self.schema).parquet(load.path).selectExpr("max(id)").first()
+            (greatest,) = self._rows_at(load.path).selectExpr("max(id)").first()
             if greatest is not None:
                 return greatest + 1
         return 1
@@ -87,6 +93,11 @@ class Table:
         """The rows with an ``id`` above the stored ones. Each task counts in a range of its own, which leaves gaps."""
         return rows.withColumn("id", F.expr(f"{self.next_id()}L + monotonically_increasing_id()"))
 
+    def _rows_at(self, *paths: str) -> DataFrame:
+        if not paths:
+            return conform(self.spark.range(0).drop("id"), self.schema)
+        return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
+
 
 class KeyedTable(Table):
     """A table with one current row per key.
@@ -101,11 +112,14 @@ class KeyedTable(Table):
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``touched``."""
-        load_number = "bigint(regexp_extract(_metadata.file_path, '/load=([0-9]+)[^/]*/[^/]+$'))"
-        rows = super().read().select("*", *named(_load=load_number))
-        if touched is not None and self.exists():
+        loads = self.folder.current_loads()
+        if not loads:
+            return self._rows_at()
+        numbered = (self._rows_at(load.path).selectExpr("*", f"{load.number} AS _load") for load in loads)
+        rows = reduce(DataFrame.union, numbered)
+        if touched is not None:
             rows = among(rows, touched, self.keys)
-        if len(self.folder.current_loads()) > 1:
+        if len(loads) > 1:
             rows = latest(rows, self.keys, ["_load"])
         return rows.selectExpr(*self.schema.names)
 

@@ -25,7 +25,7 @@ def read_table(
     much work per row: it deals out a table that is too small for Spark to split, and leaves larger ones unshuffled.
     """
     folder = Folder(spark, path)
-    paths = [load.path for load in folder.current_loads()] or [folder.path]
+    paths = folder.current_paths() or [folder.path]
     if verify:
         stored = spark.read.parquet(*paths).columns
         if missing := [name for name in schema.names if name not in stored]:

@@ -12,7 +12,7 @@ from cuverie.plans.collection import extract_bottles, raw_table, store_bottles
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, INSTANT, LONG, TEXT, record
 from cuverie.sinks.loading import set_aside
-from cuverie.sinks.tables import KeyedTable
+from cuverie.sinks.tables import KeyedTable, Table
 from cuverie.sources.captures import USABLE, once_each
 from cuverie.streaming.runner import once_per_batch, replay, start
 from cuverie.workspace import output_folder
@@ -25,6 +25,10 @@ _OUTCOME = f"""CASE
     ELSE 'other_failures' END"""
 
 
+def raw_bottles_table(spark: SparkSession, path: str) -> Table:
+    return raw_table(spark, path).table
+
+
 def load_raw_bottles(captures: DataFrame, raw_path: str, every: str | None = None) -> StreamingQuery:
     """Append each arriving capture to the raw table once. Failed fetches are listed in ``<raw_path>_failed``."""
 
@@ -63,7 +67,7 @@ def stream_pages_to_raw(spark: SparkSession, data_dir: str, batches: int = 3) ->
     """Replay the product captures as a stream into a new raw table, and return it."""
     path = f"{output_folder(spark)}/crawled_bottles"
     replay(spark, data_dir, ["product_pages"], lambda captures: load_raw_bottles(captures, path), batches)
-    return raw_table(spark, path).table.read().selectExpr("capture_id", "fetched_at", *BOTTLE_FIELDS)
+    return raw_bottles_table(spark, path).read().selectExpr("capture_id", "fetched_at", *BOTTLE_FIELDS)
 
 
 @job

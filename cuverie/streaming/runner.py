@@ -9,7 +9,7 @@ from cuverie.folders import Folder
 from cuverie.operators.ordered import key_ranges
 from cuverie.sinks.tables import Table
 from cuverie.sources.tables import load, read_stream
-from cuverie.workspace import output_folder, runs_locally
+from cuverie.workspace import output_folder, task_count
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -43,11 +43,7 @@ def once_per_batch(table: Table, write: Callable[[DataFrame, str], None]) -> Cal
 def with_state_on_disk(spark: SparkSession) -> SparkSession:
     """A session like this one whose streams keep their state in RocksDB, since these jobs never forget a key."""
     session = spark.newSession()
-    stores = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    if runs_locally(spark):
-        # Each partition opens a store of its own, and a single machine gains nothing from more than one per core.
-        stores = min(stores, spark.sparkContext.defaultParallelism)
-    session.conf.set("spark.sql.shuffle.partitions", stores)
+    session.conf.set("spark.sql.shuffle.partitions", task_count(spark))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     return session

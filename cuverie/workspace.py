@@ -14,6 +14,12 @@ def runs_locally(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
 
 
+def task_count(spark: SparkSession) -> int:
+    """Over how many tasks to spread costly work. A cluster may still grow, so its shuffle setting counts too."""
+    cores = spark.sparkContext.defaultParallelism
+    return cores if runs_locally(spark) else max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach: ``spark.checkpoint.dir``, or a temporary one in local mode."""
     context = spark.sparkContext

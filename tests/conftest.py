@@ -23,7 +23,8 @@ def spark():
         # An offset of five and a half hours exposes any result that depends on the session's time zone.
         "spark.sql.session.timeZone": "Asia/Kolkata",
     }
-    return build_session("local[*]", settings)
+    # Each task gets a second attempt, as on a cluster.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

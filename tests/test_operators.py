@@ -9,8 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cuverie.functions.similarity import Scorer
+from cuverie.functions.similarity import Scorer, similarity
 from cuverie.operators.graphs import connected_components, shortest_hops
+from cuverie.operators.groups import among
 from cuverie.operators.matching import Matcher
 from cuverie.operators.nearest import first_within
 from cuverie.operators.ordered import in_slices, middle_values, number_rows, running
@@ -33,7 +34,9 @@ TEXTS = st.text("ab é🍇", max_size=150)
 @settings(deadline=None, database=None)
 @given(st.lists(TEXTS, min_size=1, max_size=6), TEXTS)
 def test_scores_equal_the_textbook_algorithm(texts, probe):
-    assert Scorer(texts).scores(probe).tolist() == [score(text, probe) for text in texts]
+    expected = [score(text, probe) for text in texts]
+    assert Scorer(texts).scores(probe).tolist() == expected
+    assert [similarity(text, probe) for text in texts] == expected
 
 
 VOCABULARY = [
@@ -107,6 +110,13 @@ def test_shortest_hops_with_cycles_forks_and_ties(spark, edges_per_task):
     assert sorted(map(tuple, shortest_hops(frame, edges_per_task).collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("most_bytes", [10_000, 0], ids=["broadcast", "shuffled"])
+def test_rows_among_wanted_keys(spark, most_bytes):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, n int")
+    wanted = spark.createDataFrame([("a",), ("a",), (None,), ("c",)], "k string")
+    assert sorted(row.n for row in among(rows, wanted, ["k"], most_bytes).collect()) == [1, 2, 4]
+
+
 def test_rows_are_numbered_across_tasks(scattered):
     numbered = number_rows(scattered.range(0, 5000, 1, 7), [F.desc("id")], "number")
     assert sorted(map(tuple, numbered.collect())) == [(n, 5000 - n) for n in range(5000)]

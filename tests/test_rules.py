@@ -11,6 +11,8 @@ from cuverie.functions import blends, bottles, json_text, numbers, urls
 from cuverie.functions import text as T
 from cuverie.functions.sql import literal
 from cuverie.operators.json_documents import json_members
+from cuverie.plans.spellings import with_best_grape
+from cuverie.plans.vocabulary import grape_matcher
 from tests.brute_force import basics, grapes
 
 
@@ -41,21 +43,23 @@ EXAMPLES = {
         "60% Cabernet-Sauvignon - 40% Merlot": "60_Cabernet Sauvignon/40_Merlot",
         "12,5% mourvèdre, 87,5% syrah": "12.5_Mourvèdre/87.5_Syrah",
         "melon-de-bourgogne": "Melon-De-Bourgogne",
-        "10 à 20% Gamay 80 à 90% pinot": "unreadable",
+        "30 à 40% Savagnin 60 à 70% chardonnay": "unreadable",
         "Merlot %": "unreadable",
         "": None,
     },
     auction_blend: {
-        "70% Gamay 20% pinot nior 10% Petit meslier": "70_Gamay/20_Pinot Nior/10_Petit Meslier",
-        "50% cabernet franc, 40% merlot": "50_Cabernet Franc,/40_Merlot",
-        "Picpoul 40% Terret 30% carignan": "40_Picpoul/30_Terret",
+        "70% Merlot 20% cabernet sauvgnon 10% Petit verdot": "70_Merlot/20_Cabernet Sauvgnon/10_Petit Verdot",
+        "50% cabernet sauvignon, 40% merlot": "50_Cabernet Sauvignon,/40_Merlot",
+        "Clairette 40% Grenache 30% bourboulenc": "40_Clairette/30_Grenache",
         "Merlot (70%)": "70_Merlot",
         "Merlot (vieilles vignes)": "Merlot",
         "12,5ù X 30% Y 5": "12.5_X/30_Y",
     },
     origin: {
-        " Chili - Aconcagua - Leyda": ["Chili", "Aconcagua"],
-        "Nouvelle-Zélande - nouvelle-zélande": ["Nouvelle-Zélande", None],
+        " Japon - Honshu - Miyagi": ["Japon", "Honshu"],
+        "Etats-Unis - Etats-Unis": ["Etats-Unis", None],
+        "Guyane britannique - Demerara-Mahaica": ["Guyane Britannique", "Demerara-Mahaica"],
+        "Languedoc-Roussillon": ["France", "Languedoc-Roussillon"],
         "Rhône-Alpes": ["France", "Rhône-Alpes"],
         "Afrique du Sud - Stellenbosch": ["France", "Afrique du Sud - Stellenbosch"],
         "Autres régions": ["France", None],
@@ -83,6 +87,53 @@ def test_examples(rule, apply):
     assert dict(zip(EXAMPLES[rule], apply(rule, EXAMPLES[rule]))) == EXAMPLES[rule]
 
 
+# A small vocabulary: each name with its variants.
+GRAPES = {
+    "Cabernet Franc": None,
+    "Cabernet Sauvignon": None,
+    "Chenin Blanc": None,
+    "Gewurztraminer": None,
+    "Macabeu": "Macabeo",
+    "Malbec": "Cot,Auxerrois",
+    "Merlot": None,
+    "Mondeuse Noire": "Mondeuse",
+    "Muscat Blanc à Petits Grains": "Muscat",
+    "Petit Verdot": None,
+    "Poulsard": "Ploussard",
+    "Prensal": None,
+    "Trebbiano": "Ugni blanc",
+}
+
+# Spellings as shops write them, each with its closest grape and score. The closest one stands however far it is.
+CLOSEST = {
+    "cab fr": ("cabernet franc", 60),
+    "Chenin Blan": ("chenin blanc", 96),
+    "De Cabernet Franc": ("cabernet franc", 90),
+    "De Cabernet Sauvignon": ("cabernet sauvignon", 92),
+    "De Merlot": ("merlot", 80),
+    "De Petit Verdot": ("petit verdot", 89),
+    "Gewurztra": ("gewurztraminer", 78),
+    "Macabeo": ("macabeu", 100),
+    "Malbec.": ("malbec", 100),
+    "Merlot (Pas De Petit Verdot Dans Ce Millésime)": ("muscat blanc a petits grains", 43),
+    "Mondeuse": ("mondeuse noire", 100),
+    "Muscat blanc à petits grains": ("muscat blanc a petits grains", 100),
+    "Poulsar": ("poulsard", 93),
+    "Uugni": ("trebbiano", 53),
+    "Pressac": ("prensal", 71),
+    "Cabernet Sauvignon,": ("cabernet sauvignon", 97),
+    "Gewürztraminer": ("gewurztraminer", 100),
+    "???": (None, 0),
+}
+
+
+def test_spellings_find_their_closest_verified_grape(spark):
+    entries = [(number, *entry, True) for number, entry in enumerate(GRAPES.items())] + [(99, "Pressac", None, False)]
+    matcher = grape_matcher(spark.createDataFrame(entries, "id long, name string, variants string, verified boolean"))
+    spellings = spark.createDataFrame(zip(CLOSEST), "text string").selectExpr("text", f"{T.fold('text')} AS folded")
+    assert {row.text: (row.grape, row.score) for row in with_best_grape(spellings, matcher).collect()} == CLOSEST
+
+
 def jumbles(*fragments, count=3000):
     """Nonsense made up for the tests from the given fragments."""
     chance = random.Random(1)

@@ -2,7 +2,6 @@
 
 import pytest
 
-from cuverie.plans.collection import raw_table
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.sources.tables import load, read_stream
 from cuverie.streaming import bottles, captures, vintages
@@ -18,7 +17,7 @@ STREAMS = {
     "stream_pages_to_raw": (
         captures.load_raw_bottles,
         ["product_pages"],
-        lambda spark, path: raw_table(spark, path).table,
+        captures.raw_bottles_table,
         {"failed": 3, "quarantine": 1},
     ),
     "stream_fetch_health": (captures.watch_fetches, ["product_pages"], captures.health_table, {}),
