@@ -1,8 +1,8 @@
 """Proposing locators for a new or redesigned shop, from captured pages of bottles that are already known.
 
 Every text and attribute of a page is a candidate, addressed both by its place and by its label. A candidate earns a
-point for a field on each page where it holds the value that the raw table knows. The winners can be used as they are
-in an extraction profile.
+point for a field from each bottle on whose newest page it holds the value that the raw table knows; older pages may
+show a layout that is gone. The winners can be used as they are in an extraction profile.
 """
 
 import re
@@ -20,13 +20,13 @@ from cuverie.functions import text as T
 from cuverie.functions.markup import Element, Locator, Page
 from cuverie.functions.sql import exprs, literal, named
 from cuverie.operators.extraction import Field
-from cuverie.operators.groups import leading, lookup
+from cuverie.operators.groups import latest, leading, lookup
 from cuverie.plans.offers import OFFER, current_offers
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, INT, TEXT, record
-from cuverie.sources.captures import USABLE, once_each
+from cuverie.sources.captures import USABLE
 from cuverie.sources.tables import load
-from cuverie.workspace import materialize
+from cuverie.workspace import materialize, task_count
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -94,10 +94,12 @@ def _comparable(text: str) -> str:
 
 
 def _checks(captures: DataFrame, bottles: DataFrame) -> DataFrame:
-    """One row per capture of a known bottle and known field, with the page's values that hold the ``wanted`` one."""
+    """One row per known bottle and field, with the values on the bottle's newest page that hold the ``wanted`` one."""
     known_values = ", ".join(f"struct('{name}' AS field, {name} AS value)" for name in FIELDS)
     known = current_offers(bottles, *FIELDS).selectExpr(*OFFER, f"array({known_values}) AS known")
-    pages = lookup(captures.where(USABLE).select("capture_id", *OFFER, "html"), known, OFFER, "inner")
+    pages = latest(captures.where(USABLE), OFFER, ["fetched_at", "capture_id"]).join(known, list(OFFER))
+    # Reading a page costs far more than its compressed size suggests, so the pages are spread over all cores.
+    pages = pages.repartition(task_count(captures.sparkSession))
     read_values = F.arrow_udf(_addressed_values, _VALUES)
     compared = pages.withColumn("found", read_values("html")).withColumns(
         exprs(
@@ -107,8 +109,8 @@ def _checks(captures: DataFrame, bottles: DataFrame) -> DataFrame:
     )
     holders = "filter(found, f -> contains(f.shown, k.wanted))"
     checks = f"transform(filter(known, k -> k.wanted <> ' '), k -> struct(k.field, k.wanted, {holders} AS holders))"
-    checked = compared.select("capture_id", "website", *named(training="pmod(hash(url), 5) > 0", checks=checks))
-    return materialize(once_each(checked)).selectExpr("website", "training", "inline(checks)")
+    checked = compared.select("website", *named(training="pmod(hash(url), 5) > 0", checks=checks))
+    return materialize(checked).selectExpr("website", "training", "inline(checks)")
 
 
 def propose_locators(

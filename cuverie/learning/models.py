@@ -1,18 +1,30 @@
 """What the supervised jobs share: hashed features, stored models and reports."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.ml import Model
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame, SparkSession
 
 from cuverie.folders import FULL, Folder
 from cuverie.functions import text as T
-from cuverie.functions.sql import exprs, named
+from cuverie.functions.sql import named
 from cuverie.sinks.tables import publish
-from cuverie.workspace import measured
+from cuverie.workspace import counted, materialize
 
+_FEWEST_FEATURE_BITS = 14
 _MOST_FEATURE_BITS = 22
 
 
+class Split(NamedTuple):
+    """The rows to learn from, how many they are, and the rows to predict."""
+
+    training: DataFrame
+    examples: int
+    others: DataFrame
+
+
 def tagged(**values: str) -> str:
     """One token per value, such as ``region=jura``; none for a null value."""
     return "array_compact(array(" + ", ".join(f"concat('{tag}=', {sql})" for tag, sql in values.items()) + "))"
@@ -23,19 +35,19 @@ def tagged_words(tag: str, text: str) -> str:
     return f"coalesce(transform({T.words(text)}, word -> concat('{tag}~', word)), array())"
 
 
-def featurized(rows: DataFrame, *token_lists: str) -> tuple[DataFrame, int]:
-    """The rows with a vector of ``features``, and the number of them for which ``training`` is true.
+def featurized(rows: DataFrame, kept: Sequence[str], training: str, tokens: Sequence[str]) -> Split:
+    """The kept columns with a vector of ``features`` made from lists of tokens, split by the condition ``training``.
 
     Tokens are hashed, so no dictionary has to be built or broadcast. The vector's width follows the number of distinct
     training tokens, up to a fixed bound that keeps the model small.
     """
-    tokenized = rows.withColumns(exprs(tokens=f"concat({', '.join(token_lists)})"))
-    tokenized, figures = measured(tokenized, examples="count_if(training)")
-    tokens = tokenized.where("training").selectExpr("explode(tokens) AS token")
-    (vocabulary,) = tokens.selectExpr("approx_count_distinct(token)").first()
-    width = 1 << min(vocabulary.bit_length() + 2, _MOST_FEATURE_BITS)
+    tokenized = materialize(rows.select(*kept, *named(training=training, tokens=f"concat({', '.join(tokens)})")))
+    seen = tokenized.where("training").selectExpr("explode(tokens) AS token")
+    (vocabulary,) = seen.selectExpr("approx_count_distinct(token)").first()
+    width = 1 << min(max(vocabulary.bit_length() + 1, _FEWEST_FEATURE_BITS), _MOST_FEATURE_BITS)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
-    return hashing.transform(tokenized), figures["examples"]
+    vectors = hashing.transform(tokenized).drop("tokens")
+    return Split(*counted(vectors.where("training")), vectors.where("NOT training"))
 
 
 def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model:

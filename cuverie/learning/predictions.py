@@ -41,20 +41,20 @@ def predict_bottle_color(spark: SparkSession, data_dir: str, output_dir: str | N
     """The colour of each unlabelled or held-out offer, learned from blends, origins and names."""
     folder, colors = output_folder(spark, output_dir), f"array({literals(COLORS)})"
     grapes = f"array_remove(transform({raw_spellings('grape')}, piece -> {T.fold('piece')}), '')"
+    code = f"int(nullif(array_position({colors}, replace(lower(color), 'rosé', 'rose')), 0)) - 1"
     offers = (
         current_offers(load(spark, data_dir, "crawled_bottles"), "color", "grape", "appellation", "region", "name")
-        .withColumns(exprs(code=f"nullif(array_position({colors}, replace(lower(color), 'rosé', 'rose')), 0) - 1"))
-        .withColumns(exprs(label=f"get({colors}, int(code))", training=f"code IS NOT NULL AND NOT {_HELD_OUT}"))
-        .withColumns(exprs(grapes=f"coalesce({grapes}, array())"))
+        .withColumns(exprs(code=code, grapes=f"coalesce({grapes}, array())"))
+        .withColumns(exprs(label=f"get({colors}, code)"))
     )
-    rows, examples = featurized(
-        offers,
+    tokens = (
         tagged(appellation=T.fold("appellation"), region=T.fold("region"), lead="get(grapes, 0)"),
         tagged_words("lead", "get(grapes, 0)"),
         tagged_words("grape", "array_join(grapes, ' ')"),
         tagged_words("name", "name"),
     )
-    training, others = rows.where("training"), rows.where("NOT training")
+    trains = f"code IS NOT NULL AND NOT {_HELD_OUT}"
+    training, examples, others = featurized(offers, ["id", "code", "label"], trains, tokens)
     if not examples:
         return others.select("id", "label", *named(predicted=literal(COLORS[0]), confidence=f"1D / {len(COLORS)}"))
 
@@ -89,7 +89,7 @@ def predict_bottle_price(spark: SparkSession, data_dir: str, output_dir: str | N
     offers = (
         with_wine_keys(current_offers(load(spark, data_dir, "crawled_bottles"), *described, "price"))
         .withColumns(exprs(price=N.price_eur("price"), litres=LITRES))
-        .withColumns(exprs(log_price="ln(price)", training=f"price < double('inf') IS TRUE AND NOT {_HELD_OUT}"))
+        .withColumns(exprs(log_price="ln(price)"))
     )
     traits = tagged(
         **{name: T.fold(name) for name in ("appellation", "region", "ranking", "color")},
@@ -100,16 +100,17 @@ def predict_bottle_price(spark: SparkSession, data_dir: str, output_dir: str | N
         winery="nullif(winery_key, '')",
         cuvee="concat(nullif(winery_key, ''), '/', name_key)",
     )
-    rows, examples = featurized(offers, traits, tagged_words("name", "concat_ws(' ', winery, name)"))
-    training, others = rows.where("training"), rows.where("NOT training")
+    tokens = (traits, tagged_words("name", "concat_ws(' ', winery, name)"))
+    trains = f"(price < double('inf')) IS TRUE AND NOT {_HELD_OUT}"
+    training, examples, others = featurized(offers, ["id", "price", "log_price"], trains, tokens)
     if not examples:
         return others.selectExpr("id", "price", "1D AS predicted")
 
-    learner = _ridge("log_price", examples, prior_weight=1.0, iterations=20)
-    first_fit = learner.fit(training).transform(training)
-    trust = f"if(abs(log_price - prediction) < ln({_WRONG_PRICE_FACTOR}), 1, 1e-3)"
-    reweighted = first_fit.select("log_price", "features", *named(trust=trust))
-    model = saved_and_reloaded(spark, learner.setWeightCol("trust").fit(reweighted), f"{folder}/price_model")
+    first_fit = _ridge("log_price", examples, prior_weight=1.0, iterations=10).fit(training)
+    trust = f"if(abs(log_price - prediction) < ln({_WRONG_PRICE_FACTOR}), 1, 1e-3) AS trust"
+    reweighted = first_fit.transform(training).selectExpr("log_price", "features", trust)
+    learner = _ridge("log_price", examples, prior_weight=1.0, iterations=20).setWeightCol("trust")
+    model = saved_and_reloaded(spark, learner.fit(reweighted), f"{folder}/price_model")
     low, median, high = training.selectExpr("min(price)", "percentile_approx(price, 0.5)", "max(price)").first()
     predicted = model.transform(others).selectExpr(
         "id", "price", f"greatest({low}D, least(exp(prediction), {high}D)) AS predicted"
@@ -130,21 +131,13 @@ def predict_review_stars(
 ) -> DataFrame:
     """The stars that each newer app review's words suggest, learned from the reviews posted before a UTC day."""
     folder, kept = output_folder(spark, output_dir), ("app_id", "posted_at", "title", "review", "rating")
-    reviews = (
-        load(spark, data_dir, "app_reviews")
-        .select(*kept)
-        .distinct()
-        .withColumns(
-            exprs(
-                training=f"posted_at < timestamp({literal(trained_before + ' 00:00:00Z')})",
-                words=tagged_words("review", "review"),
-            )
-        )
-    )
+    reviews = load(spark, data_dir, "app_reviews").select(*kept).distinct()
+    reviews = reviews.withColumns(exprs(words=tagged_words("review", "review")))
     # Pairs of neighbouring words keep a negation with what it negates.
     word_pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
-    rows, examples = featurized(reviews, tagged_words("title", "title"), "words", word_pairs)
-    training, others = rows.where("training"), rows.where("NOT training")
+    tokens = (tagged_words("title", "title"), "words", word_pairs)
+    trains = f"posted_at < timestamp({literal(trained_before + ' 00:00:00Z')})"
+    training, examples, others = featurized(reviews, kept, trains, tokens)
     if not examples:
         return others.selectExpr(*kept, "3D AS predicted")
 

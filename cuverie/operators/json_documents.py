@@ -3,7 +3,7 @@
 import json
 import re
 import sys
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -68,13 +68,20 @@ def _storable(text: str | None) -> str | None:
 def _count_values(text: str | None) -> list[tuple] | None:
     if (root := _as_object(text)) is None:
         return None
-    values = list(root.items())
-    for path, value in values:
-        if isinstance(value, dict):
-            values += [(f"{path}.{key}", member) for key, member in value.items()]
-        elif isinstance(value, list):
-            values += [(f"{path}[]", element) for element in value]
-    counts = Counter([(path, type(value)) for path, value in values])
+    counts, waiting = Counter(), [(key, [member]) for key, member in root.items()]
+    while waiting:
+        path, values = waiting.pop()
+        members, elements = defaultdict(list), []
+        for value in values:
+            counts[path, type(value)] += 1
+            if isinstance(value, dict):
+                for key, member in value.items():
+                    members[key].append(member)
+            elif isinstance(value, list):
+                elements += value
+        waiting += [(f"{path}.{key}", found) for key, found in members.items()]
+        if elements:
+            waiting.append((f"{path}[]", elements))
     return [(_storable(path), _TYPE_NAMES[kind], count) for (path, kind), count in counts.items()]
 
 

@@ -43,13 +43,15 @@ def merge_into_catalogue(catalogue: KeyedTable, bottles: DataFrame) -> None:
         if bottles.isEmpty():
             return
     set_aside(bottles.where(f"NOT ({HAS_ADDRESS})"), f"{catalogue.folder.path}_quarantine", "id")
+    details = f"transform(array({', '.join(_DETAILS)}), value -> {T.present('value')})"
     records = (
         bottles.where(HAS_ADDRESS)
-        .select("id", *OFFER, *named(**{name: T.present(name) for name in _DETAILS}))
-        .selectExpr(
-            "* EXCEPT (id)",
-            *("id AS first_id", "id AS last_id", "1L AS sightings"),
-            *(f"if({name} IS NULL, NULL, id) AS {name}_source" for name in _DETAILS),
+        .withColumns(exprs(details=details))
+        .select(
+            *OFFER,
+            *named(first_id="id", last_id="id", sightings="1L"),
+            *named(**{name: f"details[{i}]" for i, name in enumerate(_DETAILS)}),
+            *named(**{f"{name}_source": f"nvl2(details[{i}], id, NULL)" for i, name in enumerate(_DETAILS)}),
         )
     )
     merged = named(

@@ -13,6 +13,9 @@ from cuverie.workspace import output_folder, task_count
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# Replayed files get small row groups, so that even a delivery of few files keeps many tasks busy.
+_ROW_GROUP_BYTES = 2 << 20
+
 
 def start(
     stream: DataFrame, write: Callable[[DataFrame, str], None], table_path: str, every: str | None = None
@@ -43,6 +46,8 @@ def once_per_batch(table: Table, write: Callable[[DataFrame, str], None]) -> Cal
 def with_state_on_disk(spark: SparkSession) -> SparkSession:
     """A session like this one whose streams keep their state in RocksDB, since these jobs never forget a key."""
     session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", task_count(spark))
     session.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
     session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
@@ -61,8 +66,8 @@ def replay(
         rows = load(spark, data_dir, name, spread=True)
         ranges = key_ranges(rows, rows.columns[0], batches)
         delivery = "CASE " + " ".join(f"WHEN {ids} THEN {number}" for number, ids in enumerate(ranges)) + " END"
-        assigned = rows.selectExpr("*", f"{delivery} AS delivery")
-        assigned.write.parquet(f"{folder}/waiting/{name}", partitionBy="delivery")
+        writer = rows.selectExpr("*", f"{delivery} AS delivery").write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(f"{folder}/waiting/{name}", partitionBy="delivery")
         Folder(spark, f"{folder}/inbox/{name}").create()
     session = with_state_on_disk(spark)
     streams = [read_stream(session, f"{folder}/inbox/{name}", name) for name in tables]
