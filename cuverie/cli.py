@@ -8,12 +8,13 @@ from collections.abc import Callable, Sequence
 from pathlib import Path
 from typing import NamedTuple, get_args
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cuverie.operators.extraction import Field, extract
 from cuverie.plans import cleaning, collection
-from cuverie.plans.vintages import Search, catalogue_search_pages
+from cuverie.plans.search import Search, catalogue_search_pages
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.registry import all_jobs
 from cuverie.schemas import VOCABULARY
@@ -177,6 +178,15 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
+    if args.insert:
+        append_to_database(rows, _json_file(args.insert[0]), args.insert[1])
+    if args.save:
+        print(f"saved to {export(rows, args.save, args.format)}")
+    if not (args.insert or args.save):
+        rows.show(truncate=40)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -190,13 +200,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} takes {', '.join(accepted) or 'no parameters'}")
     if args.command == "stream" and args.stream == "cleaned-bottles" and not args.vocabulary:
         parser.error("cleaned-bottles needs --vocabulary")
-
-    rows = args.action(SparkSession.getActiveSession() or build_session(), args)
-    if rows is None:
-        return
-    if args.insert:
-        append_to_database(rows, _json_file(args.insert[0]), args.insert[1])
-    if args.save:
-        print(f"saved to {export(rows, args.save, args.format)}")
-    if not (args.insert or args.save):
-        rows.show(truncate=40)
+    try:
+        _deliver(args.action(SparkSession.getActiveSession() or build_session(), args), args)
+    except (AnalysisException, FileExistsError, ValueError) as refusal:
+        parser.exit(1, f"cuverie: {refusal}\n")

@@ -78,10 +78,10 @@ class Folder:
         return current(self.loads())
 
     def current_paths(self) -> list[str]:
-        """Paths or patterns from which Spark reads exactly the current loads; none if there is no load."""
+        """The paths from which Spark reads exactly the current loads; none if there is no load."""
         loads = self.loads()
         if len(loads) > 1 and current(loads) == loads:
-            return [f"{self.path}/load=*"]
+            return [self.path]
         return [load.path for load in current(loads)]
 
     @contextmanager

@@ -21,15 +21,15 @@ SPELLING_SEPARATORS = "[0-9,;/%()?]+"
 # The word with which the auction shop starts a remark after the blend.
 BLENDING_REMARK = "assemblage"
 
-_GAP = r"\p{IsWhite_Space}*"
-SHARE_RANGE = f"([0-9]+){_GAP}[à-]{_GAP}([0-9]+){_GAP}%"
+SHARE_RANGE = "([0-9]+) *[à-] *([0-9]+) *%"
 
 # The forms of a boutique piece, in the order in which they are tried.
-_SHARE_FIRST = rf"(?s)\A({NUMBER}){_GAP}%(.+)\z"
-_SHARE_IN_BRACKETS = rf"(?s)\A(.+?)\(({NUMBER}){_GAP}%{_GAP}\)"
+_SHARE_FIRST = rf"(?s)\A({NUMBER}) *%(.+)\z"
+_SHARE_IN_BRACKETS = rf"(?s)\A(.+?)\(({NUMBER}) *% *\)"
 _RANGE_FIRST = rf"(?s)\A{SHARE_RANGE}(.+)\z"
-_SHARE_LAST = rf"(?s)\A(.*?)({NUMBER}){_GAP}%\z"
+_SHARE_LAST = rf"(?s)\A(.*?)({NUMBER}) *%\z"
 
+_OPENS_WITH_SHARE = rf"(?U)\A\s*{SHARE}\s*%"
 _GUIDE_LINK = rf"(?:({SHARE}) *% *)?https?://[^\p{{IsWhite_Space}},]*?/cepage_([A-Za-z_-]+)\.jsp"
 
 
@@ -126,7 +126,7 @@ def auction_components(text: str) -> str:
     )
     return f"""CASE
         WHEN NOT contains({text}, '%') THEN array({_component(name=T.title_case(T.trim(text)))})
-        WHEN {text} RLIKE {literal(f"^{_GAP}{SHARE}{_GAP}%")} THEN {shares_first}
+        WHEN {text} RLIKE {literal(_OPENS_WITH_SHARE)} THEN {shares_first}
         ELSE {names_first} END"""
 
 

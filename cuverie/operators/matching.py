@@ -15,11 +15,11 @@ from cuverie.functions.similarity import Ranker
 from cuverie.functions.sql import named
 from cuverie.operators.groups import leading, lookup
 from cuverie.schemas import INT, TEXT, record
-from cuverie.workspace import counted, materialize, measured
+from cuverie.workspace import counted, materialize, measured, task_count
 
 # The most vocabulary text, in characters, that one task scores against.
-CHARS_PER_TASK = 1_000_000
-NAMES_PER_TASK = 20_000
+CHARS_PER_TASK = 200_000
+NAMES_PER_TILE = 10_000
 _REMEMBERED_NAMES = 100_000
 
 _CHOICES = ArrayType(record(target=TEXT, score=INT))
@@ -76,7 +76,7 @@ class Matcher:
 
     def _choices(self, names: DataFrame, count: int) -> DataFrame:
         names, size = counted(names)
-        tiles, shards = max(1, math.ceil(size / NAMES_PER_TASK)), self._shards
+        tiles, shards = max(1, math.ceil(size / NAMES_PER_TILE)), self._shards
         visitors = names.selectExpr(
             f"pmod(hash(name), {tiles}) AS tile", f"explode(sequence(0, {shards - 1})) AS shard", "name"
         )
@@ -89,8 +89,10 @@ class Matcher:
             found = [ranker.best(name, count) for name in tile["name"].to_pylist()]
             return pa.table({"name": tile["name"], "choices": pa.array(found, _ARROW_CHOICES)})
 
-        met = visitors.groupBy("tile", "shard").cogroup(hosts.groupBy("tile", "shard"))
-        scored = met.applyInArrow(best_in_shard, record(name=TEXT, choices=_CHOICES))
+        # Scoring costs far more than its input's size suggests, so the number of tasks is not left to Spark.
+        tasks, meeting = task_count(names.sparkSession), ("tile", "shard")
+        visitors, hosts = (side.repartition(tasks, *meeting).groupBy(*meeting) for side in (visitors, hosts))
+        scored = visitors.cogroup(hosts).applyInArrow(best_in_shard, record(name=TEXT, choices=_CHOICES))
         per_target = scored.selectExpr("name", "inline(choices)").groupBy("name", "target")
         best = leading(per_target.agg(*named(score="max(score)")), ["name"], "score DESC, target", count)
         in_order = "array_sort(collect_list(struct(place, struct(target, score) AS choice))).choice"

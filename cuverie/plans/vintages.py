@@ -1,16 +1,12 @@
-"""The rating service's vintages: exported, loaded with their details, searched and compared."""
-
-from dataclasses import dataclass
+"""The rating service's vintages: exported as CSV, or loaded with their details and pictures."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cuverie.functions import text as T
 from cuverie.functions import urls
 from cuverie.functions.arrays import join_present
-from cuverie.functions.sql import between, exprs, literal, named
+from cuverie.functions.sql import between, exprs, named
 from cuverie.operators.groups import earliest, latest, lookup
-from cuverie.operators.ordered import in_slices, number_rows, running
 from cuverie.registry import job
 from cuverie.schemas import EARLY_BOTTLES, INT, LONG, RED_WINES, record
 from cuverie.sinks.exports import export, read_export
@@ -153,119 +149,3 @@ def load_early_bottles(spark: SparkSession, data_dir: str, output_dir: str | Non
     stored_form = named(**{name: T.quotes_to_spaces(value) for name, value in fields.items()})
     loader.load(_new_detailed_matches(spark, data_dir, loader.table).select(*_MATCH, *stored_form))
     return loader.table.read().selectExpr(*_MATCH, *fields)
-
-
-@dataclass(frozen=True)
-class Search:
-    """What to look for among the vintages. A criterion of None doesn't restrict."""
-
-    min_rating: float | None = 3.5
-    min_price: float | None = 7
-    max_price: float | None = 30
-    wine_type: int | None = 1
-    country: str | None = None
-    order_by: str = "discount_percent"
-    descending: bool = True
-    page_size: int = 25
-    first_page: int | None = None
-    last_page: int | None = None
-
-    def __post_init__(self):
-        if self.order_by not in ("discount_percent", "price", "rating", "name"):
-            raise ValueError(f"cannot order by {self.order_by}")
-        if self.page_size < 1:
-            raise ValueError("a page holds at least one result")
-
-
-def _discount_percent(price: str, former: str) -> str:
-    """Rounded half up by integer division of decimals, where doubles would fall on either side of a half."""
-    now, then = (f"try_cast({amount} AS decimal(30, 16))" for amount in (price, former))
-    exact = f"((20000 * ({then} - {now}) + {then}) div nullif(2 * {then}, 0)) * 0.01"
-    beyond_decimals = f"100 - try_divide(100 * {price}, {former})"
-    percent = f"coalesce(try_cast({exact} AS decimal(5, 2)), try_cast({beyond_decimals} AS decimal(5, 2)))"
-    return f"CASE WHEN {former} > {price} THEN {percent} ELSE cast(0 AS decimal(5, 2)) END"
-
-
-def matching_vintages(responses: DataFrame, search: Search) -> DataFrame:
-    """The vintages whose latest match meets the search's criteria, in no order."""
-    vintages = api.latest_matches(
-        responses,
-        name="vintage.name",
-        rating="vintage.statistics.ratings_average",
-        price="price.amount",
-        former_price="price.discounted_from",
-        wine_type="vintage.wine.type_id",
-        country="vintage.wine.region.country.name",
-    )
-    criteria = [
-        between("rating", search.min_rating, None),
-        between("price", search.min_price, search.max_price),
-        between("wine_type", search.wine_type, search.wine_type),
-        "true" if search.country is None else f"country = {literal(search.country)}",
-    ]
-    discount = f"{_discount_percent('price', 'former_price')} AS discount_percent"
-    return vintages.where(" AND ".join(criteria)).selectExpr("vintage_id", "name", "rating", "price", discount)
-
-
-@job
-def catalogue_search_pages(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
-    """Search the gathered vintages and number the results in pages. By default: well-rated reds, by discount."""
-    found = matching_vintages(load(spark, data_dir, "explore_responses", spread=True), search)
-    measure = F.desc(search.order_by) if search.descending else F.asc_nulls_last(search.order_by)
-    numbered = number_rows(found, [measure, "vintage_id"], "result_no")
-    paged = numbered.withColumns(exprs(page_no=f"(result_no - 1) div {search.page_size} + 1"))
-    return paged.where(between("page_no", search.first_page, search.last_page))
-
-
-@job
-def best_value_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vintages that no other of their region beats on both rating and price."""
-    area = ["country", "region"]
-    vintages = api.latest_matches(
-        load(spark, data_dir, "explore_responses", spread=True),
-        country="vintage.wine.region.country.name",
-        region="vintage.wine.region.name",
-        name="vintage.name",
-        rating="vintage.statistics.ratings_average",
-        price="price.amount",
-    )
-    rivals = materialize(vintages.where("country IS NOT NULL AND region IS NOT NULL AND rating > 0 AND price > 0"))
-    # A vintage is unbeaten if it is the cheapest at its rating and cheaper than everything rated higher.
-    levels = rivals.groupBy(*area, "rating").agg(*named(price="min(price)", n="count(*)"))
-    levels = running(
-        in_slices(levels, area, "rating"),
-        area,
-        "rating",
-        before={"worse": ("sum", "n")},
-        after={"better": ("sum", "n"), "better_from": ("min", "price")},
-    )
-    unbeaten = levels.where("better_from IS NULL OR price < better_from")
-    frontier = unbeaten.selectExpr(*area, "rating", "price", "worse + n + better AS rivals")
-    return lookup(rivals, frontier, [*area, "rating", "price"], "inner")
-
-
-@job
-def food_grape_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more often than by chance each food is recommended for wines of each grape."""
-    foods = api.latest_matches(
-        load(spark, data_dir, "explore_responses", spread=True),
-        foods="array_distinct(array_compact(vintage.wine.style.food.name))",
-    )
-    grapes = api.latest_details(
-        load(spark, data_dir, "vintage_details"), grapes="array_distinct(array_compact(wine.grapes.name))"
-    )
-    # With null standing for "any", one pass counts the pairs, each food, each grape and all vintages.
-    counts = materialize(
-        foods.where("size(foods) > 0")
-        .join(grapes.where("size(grapes) > 0"), "vintage_id")
-        .selectExpr("explode(concat(foods, array(NULL))) AS food", "grapes")
-        .selectExpr("food", "explode(concat(grapes, array(NULL))) AS grape")
-        .groupBy("food", "grape")
-        .agg(*named(vintages="count(*)"))
-    )
-    (everything,) = counts.selectExpr("coalesce(max(vintages), 0)").first()
-    pairs = counts.where("food IS NOT NULL AND grape IS NOT NULL")
-    for side, other in (("food", "grape"), ("grape", "food")):
-        pairs = lookup(pairs, counts.where(f"{other} IS NULL").selectExpr(side, f"vintages AS with_{side}"), [side])
-    lift = f"vintages * {everything}D / (double(with_food) * with_grape) AS lift"
-    return pairs.selectExpr("food", "grape", "vintages", lift)

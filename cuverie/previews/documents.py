@@ -8,6 +8,7 @@ from cuverie.functions.sql import between, named
 from cuverie.plans import vintages
 from cuverie.plans.fetching import relay_records
 from cuverie.plans.reviews import flat_app_reviews
+from cuverie.plans.search import Search, matching_vintages
 from cuverie.previews import effect
 from cuverie.registry import job
 from cuverie.sources import ratings_api as api
@@ -100,9 +101,9 @@ def enrich_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def catalog_search(spark: SparkSession, data_dir: str, search: vintages.Search = vintages.Search()) -> DataFrame:
+def catalog_search(spark: SparkSession, data_dir: str, search: Search = Search()) -> DataFrame:
     """The vintages that meet a search's criteria, before they are ordered and paged."""
-    return vintages.matching_vintages(_responses(spark, data_dir), search)
+    return matching_vintages(_responses(spark, data_dir), search)
 
 
 @job

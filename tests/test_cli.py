@@ -49,6 +49,12 @@ def test_a_parameter_that_the_job_lacks_is_refused(cuverie, capsys):
     assert "price_outliers takes factor, fewest_peers" in capsys.readouterr().err
 
 
+def test_a_missing_input_is_reported_in_one_line(cuverie, capsys):
+    with pytest.raises(SystemExit):
+        cuverie("run price_outliers --tables OUT")
+    assert "cuverie: [PATH_NOT_FOUND]" in capsys.readouterr().err
+
+
 def test_search(cuverie, tmp_path):
     cuverie(
         "search --tables IN --country France --min-rating 4 --max-price none --order-by price --no-descending "
