@@ -8,6 +8,7 @@ or with the suffix ``::all`` all text below each element.
 import re
 import sys
 from collections import defaultdict
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -16,23 +17,32 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_MARKUP = re.compile(
-    r"""<(?: !--.*?(?:-->|\Z)
-           | (script|style)(?=[\s/>]).*?(?:</\1\s*>|\Z)
-           | (/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*)(>?)
-           | [!?][^>]*>? )""",
+# One piece of markup and the text after it. Only a tag has groups: its slash, name, attributes and closing bracket.
+_TOKEN = re.compile(
+    r"""(?: <!--.*?(?:-->|\Z)
+          | <script[\s/>].*?(?:</script\s*>|\Z)
+          | <style[\s/>].*?(?:</style\s*>|\Z)
+          | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*)(>?)
+          | <[!?][^>]*>?
+        )?
+        ((?:[^<]+|<(?!/?[a-z]|[!?]))*)""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
-_ENTITY = re.compile(r"&#?\w+;")
-_STEP = re.compile(r"\s*([>~]?)\s*(?=[\w.#\[])([\w-]*)((?:[.#][\w-]+|\[[^\]]+\])*)(?::nth-of-type\((\d+)\))?")
-_CONDITION = re.compile(r"""\.([\w-]+)|#([\w-]+)|\[([\w-]+)=["']?(.*?)["']?\]""")
 
-# HTML's rules for end tags that may be left out: elements without content, and what an opening tag ends by itself.
+# In text an entity may lack its semicolon. In an attribute it may not, since ``&copy=2`` is part of an address.
+_TEXT_ENTITY = re.compile(r"&#?\w{1,32};?")
+_ATTRIBUTE_ENTITY = re.compile(r"&#?\w{1,32};")
+
+_LOCATOR = re.compile(r"\s*(.*?)\s*(?:@([\w-]+)|(::all))?\s*", re.DOTALL)
+_CONDITION = r"""\.[\w-]+|#[\w-]+|\[[\w-]+=[^\]]*\]"""
+_STEP = re.compile(rf"\s*([>~]?)\s*(?=[\w.#\[])([\w-]*)((?:{_CONDITION})*)(?::nth-of-type\((\d+)\))?")
+
+# HTML's rules for omitted end tags: the elements without content, and those that an opening tag ends by itself unless
+# a list or table has begun inside them.
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _BLOCKS = "p div ul ol dl table section article nav aside header footer form h1 h2 h3 h4 h5 h6".split()
 _ENDS = dict.fromkeys(_BLOCKS, ("p",)) | {
-    "a": ("a",),
     "li": ("li",),
     "dt": ("dt", "dd"),
     "dd": ("dt", "dd"),
@@ -43,17 +53,32 @@ _ENDS = dict.fromkeys(_BLOCKS, ("p",)) | {
     "tfoot": ("thead", "tbody"),
     "option": ("option",),
 }
-_NESTING_BARRIERS = ("ul", "ol", "dl", "table")
+_NESTING = ("ul", "ol", "dl", "table")
 
 
 class Step(NamedTuple):
+    """What one part of a selector asks of an element, and how it must be related to the part before."""
+
     relation: str
     tag: str
-    classes: frozenset[str]
+    classes: list[str]
     attributes: dict[str, str]
     place: int | None
 
 
+def _step(relation: str, tag: str, conditions: str, place: str) -> Step:
+    step = Step(relation, tag.lower(), [], {}, int(place) if place else None)
+    for condition in re.findall(_CONDITION, conditions):
+        if condition[0] == ".":
+            step.classes.append(condition[1:])
+        elif condition[0] == "#":
+            step.attributes["id"] = condition[1:]
+        else:
+            name, _, value = condition[1:-1].partition("=")
+            step.attributes[name.lower()] = value.strip("\"'")
+    return step
+
+
 class Locator:
     """A checked locator.
 
@@ -62,34 +87,40 @@ class Locator:
     """
 
     def __init__(self, text: str, each: str | None = None, label: str | None = None):
-        selector, self.attribute, whole = re.fullmatch(r"(.*?)\s*(?:@([\w-]+)|(::all))?", text.strip()).groups()
-        self.whole_text, self.label = bool(whole), label
-        self.each = each and Locator(each)
-        self.steps = []
-        for relation, tag, conditions, place in _STEP.findall(selector):
-            found = _CONDITION.findall(conditions)
-            classes = frozenset(name for name, *_ in found if name)
-            attributes = {key.lower() or "id": anchor or value for name, anchor, key, value in found if not name}
-            self.steps.append(Step(relation, tag.lower(), classes, attributes, int(place) if place else None))
-        if _STEP.sub(lambda step: _CONDITION.sub("", step[3]), selector) or not (selector or each):
+        selector, attribute, whole_text = _LOCATOR.fullmatch(text).groups()
+        if _STEP.sub("", selector) or not (selector or each):
             raise ValueError(f"not a supported locator: {text!r}")
+        self.steps = [_step(*parts) for parts in _STEP.findall(selector)]
+        self.attribute = attribute and attribute.lower()
+        self.whole_text = bool(whole_text)
+        self.each = each and Locator(each)
+        self.label = label
 
 
-class Element:
-    """An element, with the numbers of its own text nodes and the spans of the texts and elements below it."""
+def _decoded(text: str, entities: re.Pattern) -> str:
+    return entities.sub(lambda entity: unescape(entity[0]), text) if "&" in text else text
+
 
-    __slots__ = ("tag", "source", "parent", "number", "first_text", "own_texts", "end", "end_text", "_attributes")
+@dataclass(eq=False)
+class Element:
+    """An element. A page numbers its elements and its texts in order, so what lies below one is a span of each."""
 
-    def __init__(self, tag: str, source: str, parent: "Element | None", number: int, first_text: int):
-        self.tag, self.source, self.parent, self.number, self.first_text = tag, source, parent, number, first_text
-        self.own_texts = []
-        self.end = self.end_text = self._attributes = None
+    tag: str
+    source: str
+    parent: "Element | None"
+    number: int
+    first_text: int
+    own_texts: list[int]
+    end: int = sys.maxsize
+    end_text: int = sys.maxsize
+    _attributes: dict[str, str] | None = None
 
     @property
     def attributes(self) -> dict[str, str]:
+        """Read from the tag's source on first use. Of a repeated name, the first value counts."""
         if self._attributes is None:
             self._attributes = {
-                name.lower(): _ENTITY.sub(lambda entity: unescape(entity[0]), double or single or bare)
+                name.lower(): _decoded(double or single or bare, _ATTRIBUTE_ENTITY)
                 for name, double, single, bare in reversed(_ATTRIBUTE.findall(self.source))
             }
         return self._attributes
@@ -99,46 +130,25 @@ class Page:
     """The elements and decoded text nodes of a page. Comments, scripts and styles contribute neither."""
 
     def __init__(self, html: str):
-        self.root = current = Element("", "", None, -1, 0)
-        self.elements, self.texts, self.by_tag = elements, texts, by_tag = [], [], defaultdict(list)
-        still_open = defaultdict(list)
-
-        def close(element: Element) -> None:
-            nonlocal current
-            while current is not element.parent:
-                current.end, current.end_text = len(elements), len(texts)
-                current = still_open[current.tag].pop().parent
-
-        parts = iter([None] * 5 + _MARKUP.split(html))
-        for _, closing, tag, source, complete, text in zip(*[parts] * 6):
-            if complete:
-                tag = tag.lower()
-                if not closing:
-                    for ended in _ENDS.get(tag, ()):
-                        if still_open[ended]:
-                            sibling = still_open[ended][-1]
-                            barriers = (still_open[name][-1] for name in _NESTING_BARRIERS if still_open[name])
-                            if all(barrier.number < sibling.number for barrier in barriers):
-                                close(sibling)
-                    element = Element(tag, source, current, len(elements), len(texts))
-                    elements.append(element)
-                    by_tag[tag].append(element)
-                    if tag in _VOID or source == "/" or source.endswith((" /", '"/', "'/")):
-                        element.end, element.end_text = len(elements), len(texts)
-                    else:
-                        still_open[tag].append(current := element)
-                elif still_open[tag]:
-                    close(still_open[tag][-1])
+        self.elements: list[Element] = []
+        self.texts: list[str] = []
+        self._root = self._current = Element("", "", None, -1, 0, [])
+        self._by_tag, self._open_by_tag = defaultdict(list), defaultdict(list)
+        for slash, tag, source, bracket, text in _TOKEN.findall(html):
+            if bracket and not slash:
+                self._open(tag.lower(), source)
+            elif bracket and (still_open := self._open_by_tag[tag.lower()]):
+                self._close(still_open[-1])
             if text:
-                current.own_texts.append(len(texts))
-                texts.append(unescape(text) if "&" in text else text)
+                self._current.own_texts.append(len(self.texts))
+                self.texts.append(_decoded(text, _TEXT_ENTITY))
 
     def read(self, locator: Locator) -> list[str | None]:
         """What the locator yields, in document order."""
         if locator.each:
-            scopes = self._select(locator.each, self.root)
+            scopes = self._select(locator.each, self._root)
             return [next(iter(self._values(locator, scope)), None) for scope in scopes]
-        return self._values(locator, self.root)
+        return self._values(locator, self._root)
 
     def label_of(self, number: int) -> str:
         """What a text node is called: its own words before `` : ``, else the nearest text before it."""
@@ -146,10 +156,30 @@ class Page:
         earlier = (self.texts[n] for n in reversed(range(number)) if not self.texts[n].isspace())
         return (label if colon else next(earlier, "")).strip().removesuffix(":").rstrip()
 
+    def _open(self, tag: str, source: str) -> None:
+        for ended in _ENDS.get(tag, ()):
+            if (still_open := self._open_by_tag[ended]) and not self._nested_since(still_open[-1]):
+                self._close(still_open[-1])
+        self._current = element = Element(tag, source, self._current, len(self.elements), len(self.texts), [])
+        self.elements.append(element)
+        self._by_tag[tag].append(element)
+        self._open_by_tag[tag].append(element)
+        if tag in _VOID or source == "/" or source.endswith((" /", '"/', "'/")):
+            self._close(element)
+
+    def _nested_since(self, element: Element) -> bool:
+        return any(inner.number > element.number for tag in _NESTING for inner in self._open_by_tag[tag][-1:])
+
+    def _close(self, element: Element) -> None:
+        """End the element, and with it whatever was left open inside."""
+        while self._current is not element.parent:
+            ended = self._open_by_tag[self._current.tag].pop()
+            ended.end, ended.end_text = len(self.elements), len(self.texts)
+            self._current = ended.parent
+
     def _values(self, locator: Locator, scope: Element) -> list[str]:
         elements = self._select(locator, scope)
-        if locator.attribute:
-            name = locator.attribute.lower()
+        if name := locator.attribute:
             return [element.attributes[name] for element in elements if name in element.attributes]
         if locator.whole_text:
             return ["".join(self.texts[element.first_text : element.end_text]) for element in elements]
@@ -159,8 +189,8 @@ class Page:
     def _select(self, locator: Locator, scope: Element) -> list[Element]:
         found = [scope]
         for step in locator.steps:
-            if scope is self.root and step.tag:
-                fitting = self.by_tag[step.tag]
+            if scope is self._root and step.tag:
+                fitting = self._by_tag[step.tag]
             else:
                 fitting = [e for e in self.elements[scope.number + 1 : scope.end] if step.tag in ("", e.tag)]
             for name in step.classes:
@@ -169,30 +199,32 @@ class Page:
                 fitting = [e for e in fitting if e.attributes.get(name) == value]
             found = _related(fitting, step.relation, found)
             if step.place:
-                found = [element for element in found if self._nth_of_type(element, step.place)]
+                found = [element for element in found if self._is_nth_of_type(element, step.place)]
         return found
 
-    def _nth_of_type(self, element: Element, place: int) -> bool:
-        for number in range(element.parent.number + 1, element.number + 1):
+    def _is_nth_of_type(self, element: Element, place: int) -> bool:
+        elder_siblings = 0
+        for number in reversed(range(element.parent.number + 1, element.number)):
             other = self.elements[number]
-            place -= other.parent is element.parent and other.tag == element.tag
-            if not place:
-                return other is element
-        return False
+            if other.parent is element.parent and other.tag == element.tag:
+                elder_siblings += 1
+                if elder_siblings == place:
+                    break
+        return elder_siblings == place - 1
 
 
 def _related(candidates: list[Element], relation: str, anchors: list[Element]) -> list[Element]:
     """The candidates that are children (``>``), later siblings (``~``) or else descendants of an anchor."""
-    if relation == "~":
-        eldest = {anchor.parent: anchor.number for anchor in reversed(anchors)}
-        return [e for e in candidates if eldest.get(e.parent, e.number) < e.number]
     if relation == ">":
         parents = set(anchors)
         return [e for e in candidates if e.parent in parents]
-    kept, waiting, covered_until = [], anchors[::-1], 0
+    if relation == "~":
+        eldest = {anchor.parent: anchor.number for anchor in reversed(anchors)}
+        return [e for e in candidates if eldest.get(e.parent, e.number) < e.number]
+    descendants, waiting, covered_until = [], anchors[::-1], 0
     for element in candidates:
         while waiting and waiting[-1].number < element.number:
-            covered_until = max(covered_until, waiting.pop().end or sys.maxsize)
+            covered_until = max(covered_until, waiting.pop().end)
         if element.number < covered_until:
-            kept.append(element)
-    return kept
+            descendants.append(element)
+    return descendants

@@ -17,6 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # The most edges that one task is ever given to solve in memory.
 EDGES_PER_TASK = 200_000
 
+_JUMPS_PER_LINK = 8
+
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` of the edges (a, b) with a ``component``, which is one of its component's nodes.
@@ -82,13 +84,16 @@ def shortest_hops(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Dat
     links, figures = measured(lookup(links, sizes, ["graph"]), large_rows="count_if(large)")
     schema = links.selectExpr("graph", "node", "0 AS hops", "node AS start").schema
     reached = links.where("NOT large").groupBy("graph").applyInArrow(_breadth_first, schema)
-    return reached.unionByName(_by_doubling(links.where("large"))) if figures["large_rows"] else reached
+    if not figures["large_rows"]:
+        return reached
+    return reached.unionByName(_by_doubling(links.where("large"), _JUMPS_PER_LINK * figures["large_rows"]))
 
 
-def _by_doubling(links: DataFrame) -> DataFrame:
-    """Extend the nodes within n hops to those within 2n, using jumps of exactly n steps, and double the jumps.
+def _by_doubling(links: DataFrame, most_jumps: int) -> DataFrame:
+    """Extend the nodes reached by jumps of exactly ``stride`` steps, doubling the stride from pass to pass.
 
-    Along chains each node keeps one jump; it has more only where paths of different lengths fork.
+    Along a chain each node has one jump, but forks multiply them. A pass in which doubling would give more than
+    ``most_jumps`` keeps its stride instead.
     """
     place = ["graph", "node"]
     starts = links.where("is_start").select(*place).distinct()
@@ -100,12 +105,20 @@ def _by_doubling(links: DataFrame) -> DataFrame:
         jumps = materialize(lookup(jumps.distinct(), reached, place, "left_anti"))
         landed = lookup(jumps, reached.withColumnRenamed("node", "origin"), ["graph", "origin"], "inner")
         nearest = earliest(landed.selectExpr(*place, f"hops + {stride} AS hops", "start"), place, ["hops", "start"])
-        reached, grown = counted(reached.unionByName(nearest))
-        if grown == size:
+        size_before = size
+        reached, size = counted(reached.unionByName(nearest))
+        if size == size_before:
             return reached
-        first_halves, second_halves = (jumps.withColumnRenamed(end, "middle") for end in ("node", "origin"))
-        jumps = first_halves.join(second_halves, ["graph", "middle"]).drop("middle")
-        size, stride = grown, stride * 2
+        if _two_jump_paths(jumps) <= most_jumps:
+            first_halves, second_halves = (jumps.withColumnRenamed(end, "middle") for end in ("node", "origin"))
+            jumps, stride = first_halves.join(second_halves, ["graph", "middle"]).drop("middle"), stride * 2
+
+
+def _two_jump_paths(jumps: DataFrame) -> float:
+    """How many ways there are to make two jumps in a row, counted without listing them."""
+    ends = jumps.selectExpr("graph", "stack(2, node, 1D, 0D, origin, 0D, 1D) AS (middle, arriving, leaving)")
+    through = ends.groupBy("graph", "middle").agg(*named(paths="sum(arriving) * sum(leaving)"))
+    return through.selectExpr("coalesce(sum(paths), 0)").first()[0]
 
 
 def _breadth_first(links: pa.Table) -> pa.Table:

@@ -19,7 +19,7 @@ from cuverie.workspace import counted, materialize, measured, task_count
 
 # The most vocabulary text, in characters, that one task scores against.
 CHARS_PER_TASK = 200_000
-NAMES_PER_TILE = 10_000
+NAMES_PER_TILE = 2_000
 _REMEMBERED_NAMES = 100_000
 
 _CHOICES = ArrayType(record(target=TEXT, score=INT))

@@ -70,16 +70,20 @@ def _meetings(signed: DataFrame, texts_per_tile: int) -> DataFrame:
         guest_tiles=f"ceil(count(*) / {texts_per_tile})",
     )
     shared = signed.groupBy("block").agg(*tiles).where("members > 1 AND host_tiles > 0")
-    seat = "named_struct('host_tile', {}, 'guest_tile', {}, 'as_host', {})".format
-    as_guest = f"transform(sequence(0, host_tiles - 1), i -> {seat('i', 'pmod(xxhash64(text), guest_tiles)', False)})"
-    as_host = f"transform(sequence(0, guest_tiles - 1), i -> {seat('pmod(xxhash64(text), host_tiles)', 'i', True)})"
+    own_tiles = exprs(
+        own_host_tile="if(hosts, pmod(xxhash64(text), host_tiles), NULL)",
+        own_guest_tile="pmod(xxhash64(text), guest_tiles)",
+    )
+    visits = "transform(sequence(0, host_tiles - 1), tile -> struct(tile AS host_tile, own_guest_tile AS guest_tile))"
+    hostings = "transform(sequence(0, guest_tiles - 1), tile -> struct(own_host_tile AS host_tile, tile AS guest_tile))"
     sides = named(
-        hosts="array_sort(collect_set(text) FILTER (WHERE as_host))",
-        guests="array_sort(collect_set(text) FILTER (WHERE NOT as_host))",
+        hosts="sort_array(collect_list(if(host_tile = own_host_tile, text, NULL)))",
+        guests="sort_array(collect_list(if(guest_tile = own_guest_tile, text, NULL)))",
     )
     return (
         lookup(signed, shared, ["block"], "inner")
-        .selectExpr("block", "text", f"inline(concat({as_guest}, if(hosts, {as_host}, array())))")
+        .withColumns(own_tiles)
+        .selectExpr("*", f"inline(array_union({visits}, if(hosts, {hostings}, array())))")
         .groupBy("block", "host_tile", "guest_tile")
         .agg(*sides)
         .select("hosts", "guests")

@@ -35,6 +35,42 @@ def relay_records(files: DataFrame) -> DataFrame:
     return records(files, "csv_text", ["host", "port"]).withColumns(exprs(endpoint=endpoint))
 
 
+def search_pages(responses: DataFrame) -> DataFrame:
+    """Each requested page of each search: its ``tries``, whether it is ``held``, and whether it was ``never_empty``.
+
+    Pages outside the followed range count as the one just outside it, which bounds the rows of a search.
+    """
+    answers = responses.selectExpr(
+        "search_key",
+        f"greatest(-1, least(page_no, {LAST_SEARCH_PAGE + 1})) AS page",
+        f"CASE WHEN {WELL_FORMED} THEN {MATCH_COUNT} END AS matches",
+    )
+    figures = named(tries="count(*)", held="count(matches) > 0", never_empty="min(matches) > 0")
+    return answers.groupBy("search_key", "page").agg(*figures)
+
+
+def page_gaps(pages: DataFrame) -> DataFrame:
+    """The runs of expected pages that are not held, given ``search_pages``."""
+    search = "PARTITION BY search_key ORDER BY page"
+    placed = pages.withColumns(
+        exprs(
+            gap_start=f"greatest(max(if(held, page, NULL)) OVER ({search} {EARLIER_ROWS}), 0) + 1",
+            is_last=f"lead(page) OVER ({search}) IS NULL",
+        )
+    )
+    # A failed page lies in the gap that began after the last held one, and a held page ends that gap.
+    failed_tries = f"if(NOT held AND page BETWEEN 1 AND {LAST_SEARCH_PAGE}, tries, 0)"
+    up_to_here = f"gap_start, if(held, page - 1, page), {failed_tries}"
+    # A search whose last page was never empty also lacks the page after it.
+    beyond_the_end = "if(is_last AND never_empty, page + 1, NULL), page + 1, 0L"
+    return (
+        placed.selectExpr("search_key", f"stack(2, {up_to_here}, {beyond_the_end}) AS (from_page, to_page, attempts)")
+        .groupBy("search_key", "from_page")
+        .agg(*named(to_page=f"least(max(to_page), {LAST_SEARCH_PAGE})", attempts="sum(attempts)"))
+        .where("from_page <= to_page")
+    )
+
+
 @job
 def read_proxy_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The distinct ``host:port`` relays in the CSV files, with how often and how lately each was listed."""
@@ -68,11 +104,12 @@ def fetch_retry_queue(spark: SparkSession, data_dir: str, output_dir: str | None
         .where("last_success IS NULL OR attempt > last_success")
         .groupBy(*address, "last_try", "last_success")
         .agg(*named(failures="count(DISTINCT attempt.id)"))
-        .select(
+        .selectExpr(
             *address,
             "failures",
-            *named(last_status="last_try.http_status", last_tried_at="last_try.fetched_at"),
-            *named(last_success_at="last_success.fetched_at"),
+            "last_try.http_status AS last_status",
+            "last_try.fetched_at AS last_tried_at",
+            "last_success.fetched_at AS last_success_at",
         )
     )
     return publish(queue, f"{output_folder(spark, output_dir)}/retry_queue")
@@ -81,30 +118,7 @@ def fetch_retry_queue(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def search_page_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the ranges of result pages that each search still lacks, so that a stopped run can resume."""
-    responses = load(spark, data_dir, "explore_responses", spread=True).selectExpr(
-        "search_key",
-        f"greatest(-1, least(page_no, {LAST_SEARCH_PAGE + 1})) AS page",
-        f"CASE WHEN {WELL_FORMED} THEN {MATCH_COUNT} END AS matches",
-    )
-    pages = responses.groupBy("search_key", "page").agg(*named(tries="count(*)", fewest_matches="min(matches)"))
-    # Pages were clamped above, so a search has at most LAST_SEARCH_PAGE + 3 rows in these windows.
-    search = "PARTITION BY search_key ORDER BY page"
-    held_before = f"max(if(fewest_matches IS NULL, NULL, page)) OVER ({search} {EARLIER_ROWS})"
-    placed = pages.selectExpr(
-        "*", f"greatest({held_before}, 0) + 1 AS gap_start", f"lead(page) OVER ({search}) IS NULL AS is_last"
-    )
-    # A failed page lies in the gap that began after the last held one, and a held page ends that gap. A search
-    # whose last page was never empty also lacks the page after it.
-    stretches = f"""stack(2,
-        gap_start, if(fewest_matches IS NULL, page, page - 1),
-            if(fewest_matches IS NULL AND page BETWEEN 1 AND {LAST_SEARCH_PAGE}, tries, 0),
-        if(is_last AND fewest_matches > 0, page + 1, NULL), page + 1, 0L) AS (from_page, reaches, attempts)"""
-    gaps = (
-        placed.selectExpr("search_key", stretches)
-        .groupBy("search_key", "from_page")
-        .agg(*named(to_page=f"least(max(reaches), {LAST_SEARCH_PAGE})", attempts="sum(attempts)"))
-        .where("from_page <= to_page")
-    )
+    gaps = page_gaps(search_pages(load(spark, data_dir, "explore_responses", spread=True)))
     return publish(gaps, f"{output_folder(spark, output_dir)}/search_gaps")
 
 
@@ -114,7 +128,8 @@ def crawl_frontier(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     ``kind`` is 'listing' or 'product'. A page without products ends its section, whatever its pager says.
     """
-    listings, products = (load(spark, data_dir, name) for name in ("listing_pages", "product_pages"))
+    listings = load(spark, data_dir, "listing_pages", spread=True)
+    products = load(spark, data_dir, "product_pages")
     onward = {"listing": "array(if(size(product_urls) > 0, next_url, NULL))", "product": "product_urls"}
     asked_for = (
         walked_listings(listings)

@@ -26,6 +26,23 @@ CATALOGUE = record(
 )
 
 
+def _as_records(bottles: DataFrame) -> DataFrame:
+    """Each raw row as the catalogue record of a single sighting."""
+    # Tidying the details as one list keeps the generated code short enough for the JVM to compile.
+    tidied = bottles.withColumns(exprs(details=f"transform(array({', '.join(_DETAILS)}), raw -> {T.present('raw')})"))
+    values = {name: f"details[{index}]" for index, name in enumerate(_DETAILS)}
+    sources = {f"{name}_source": f"nvl2({value}, id, NULL)" for name, value in values.items()}
+    return tidied.select(*OFFER, *named(first_id="id", last_id="id", sightings="1L", **values, **sources))
+
+
+def _merged(records: DataFrame) -> DataFrame:
+    """One record per offer, each detail taken from the newest raw row that had it."""
+    values = {name: f"max_by({name}, {name}_source)" for name in _DETAILS}
+    sources = {f"{name}_source": f"max({name}_source)" for name in _DETAILS}
+    merged = named(first_id="min(first_id)", last_id="max(last_id)", sightings="sum(sightings)", **values, **sources)
+    return grouped_by_text(records, OFFER).agg(*merged).drop("_hash")
+
+
 def merge_into_catalogue(catalogue: KeyedTable, bottles: DataFrame) -> None:
     """Merge one load of raw rows. Rows merged before are recognised by their id and change nothing."""
     if catalogue.exists():
@@ -33,26 +50,8 @@ def merge_into_catalogue(catalogue: KeyedTable, bottles: DataFrame) -> None:
         if bottles.isEmpty():
             return
     set_aside(bottles.where(f"NOT ({HAS_ADDRESS})"), f"{catalogue.folder.path}_quarantine", "id")
-    details = f"transform(array({', '.join(_DETAILS)}), value -> {T.present('value')})"
-    records = (
-        bottles.where(HAS_ADDRESS)
-        .withColumns(exprs(details=details))
-        .select(
-            *OFFER,
-            *named(first_id="id", last_id="id", sightings="1L"),
-            *named(**{name: f"details[{i}]" for i, name in enumerate(_DETAILS)}),
-            *named(**{f"{name}_source": f"nvl2(details[{i}], id, NULL)" for i, name in enumerate(_DETAILS)}),
-        )
-    )
-    merged = named(
-        **{name: f"max_by({name}, {name}_source)" for name in _DETAILS},
-        **{f"{name}_source": f"max({name}_source)" for name in _DETAILS},
-        first_id="min(first_id)",
-        last_id="max(last_id)",
-        sightings="sum(sightings)",
-    )
-    old_and_new = records.unionByName(catalogue.read(touched=records))
-    catalogue.upsert(grouped_by_text(old_and_new, OFFER).agg(*merged).drop("_hash"), raw_ids=bottles.select("id"))
+    records = _as_records(bottles.where(HAS_ADDRESS))
+    catalogue.upsert(_merged(records.unionByName(catalogue.read(touched=records))), raw_ids=bottles.select("id"))
 
 
 def price_periods(bottles: DataFrame) -> DataFrame:

@@ -53,7 +53,12 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     # This window holds one row per calendar week, however large the shop.
     earlier = f"OVER (PARTITION BY website, field ORDER BY week_start {EARLIER_ROWS})"
     return weekly.selectExpr(
-        *("website", "week_start", "field", "captures", "filled", "filled / captures AS coverage"),
+        "website",
+        "week_start",
+        "field",
+        "captures",
+        "filled",
+        "filled / captures AS coverage",
         f"sum(filled) {earlier} / sum(captures) {earlier} AS earlier_coverage",
     )
 

@@ -43,7 +43,10 @@ def drinker_reviews(rating_pages: DataFrame) -> DataFrame:
 def flat_app_reviews(app_reviews: DataFrame) -> DataFrame:
     """The reviews with the developer's answer and the day of posting as plain text."""
     return app_reviews.selectExpr(
-        *("app_id", "app_name", "title", "review"),
+        "app_id",
+        "app_name",
+        "title",
+        "review",
         "developer_response.body AS developer_response",
         "rating",
         f"{day_month_year('posted_at')} AS review_date",
@@ -83,9 +86,13 @@ def vintage_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         totals.join(middle_values(per_rating, ["vintage_ref"], "rating", weight="n"), "vintage_ref", "left")
         .join(published, "vintage_ref", "left")
         .selectExpr(
-            *("vintage_ref", "reviews", "with_note", "mean_rating"),
+            "vintage_ref",
+            "reviews",
+            "with_note",
+            "mean_rating",
             "(lower_middle + upper_middle) / 2 AS median_rating",
-            *("last_review_at", "published_rating"),
+            "last_review_at",
+            "published_rating",
         )
     )
 
@@ -107,19 +114,23 @@ def export_app_reviews(
 @job
 def app_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each app month by month: its ratings, complaints and answers, and its mean over three calendar months."""
-    monthly = (
-        load(spark, data_dir, "app_reviews")
-        .distinct()
-        .groupBy("app_id", *named(month_start=utc_month("posted_at")))
-        .agg(
-            *named(reviews="count(*)", stars="sum(rating)"),
-            *named(complaints=f"count_if({BAD_REVIEW})", answered="count(developer_response.body)"),
-        )
+    figures = named(
+        reviews="count(*)",
+        stars="sum(rating)",
+        complaints=f"count_if({BAD_REVIEW})",
+        answered="count(developer_response.body)",
     )
+    reviews = load(spark, data_dir, "app_reviews").distinct()
+    monthly = reviews.groupBy("app_id", *named(month_start=utc_month("posted_at"))).agg(*figures)
     # This window holds one row per calendar month, however popular the app.
     quarter = "OVER (PARTITION BY app_id ORDER BY 12 * year(month_start) + month(month_start) RANGE 2 PRECEDING)"
     return monthly.selectExpr(
-        *("app_id", "month_start", "reviews", "stars / reviews AS mean_rating", "complaints", "answered"),
+        "app_id",
+        "month_start",
+        "reviews",
+        "stars / reviews AS mean_rating",
+        "complaints",
+        "answered",
         f"sum(stars) {quarter} / sum(reviews) {quarter} AS trailing_mean",
     )
 

@@ -138,14 +138,20 @@ def winery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rows = rows.where("winery IS NOT NULL").withColumns(exprs(winery_key="lower(winery)"))
     spellings = rows.groupBy("winery_key", "winery").agg(*named(n="count(*)", oldest="min(year)", youngest="max(year)"))
-    profiles = spellings.groupBy("winery_key").agg(
-        *named(usual_name="min_by(winery, (-n, winery))", sightings="sum(n)"),
-        *named(oldest="min(oldest)", youngest="max(youngest)"),
+    figures = named(
+        usual_name="min_by(winery, (-n, winery))", sightings="sum(n)", oldest="min(oldest)", youngest="max(youngest)"
     )
+    profiles = spellings.groupBy("winery_key").agg(*figures)
     reach = rows.groupBy("winery_key").agg(*named(products="count(DISTINCT url)", shops="int(count(DISTINCT website))"))
     joined = profiles.join(reach, "winery_key").join(middle_values(rows, ["winery_key"], "price"), "winery_key", "left")
     return joined.selectExpr(
-        *("winery_key", "usual_name", "sightings", "products", "shops", "oldest", "youngest"),
+        "winery_key",
+        "usual_name",
+        "sightings",
+        "products",
+        "shops",
+        "oldest",
+        "youngest",
         "(lower_middle + upper_middle) / 2 AS median_price",
     )
 

@@ -110,6 +110,13 @@ def test_shortest_hops_with_cycles_forks_and_ties(spark, edges_per_task):
     assert sorted(map(tuple, shortest_hops(frame, edges_per_task).collect())) == sorted(expected)
 
 
+def test_shortest_hops_where_forks_forbid_doubling(spark):
+    links = [("ladder", node, node == 0, node + step) for node in range(130) for step in range(1, 7)]
+    frame = spark.createDataFrame(links, "graph string, node int, is_start boolean, target int")
+    found = shortest_hops(frame, edges_per_task=20).collect()
+    assert sorted((row.node, row.hops) for row in found) == [(node, (node + 5) // 6) for node in range(130)]
+
+
 @pytest.mark.parametrize("most_bytes", [10_000, 0], ids=["broadcast", "shuffled"])
 def test_rows_among_wanted_keys(spark, most_bytes):
     rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3), (None, 4)], "k string, n int")
