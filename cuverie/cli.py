@@ -56,6 +56,11 @@ def _setting(text: str) -> tuple[str, object]:
         return name, value
 
 
+def _location(path: str) -> str:
+    """A table's path without a final slash, so that its side tables lie beside it and not inside."""
+    return path.rstrip("/")
+
+
 def _json_file(path: str):
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -148,7 +153,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--shops", nargs="+", choices=collection.SHOPS, default=collection.SHOPS)
     collect.add_argument("--pages", required=True, help="the product captures")
     collect.add_argument("--listings", help="the listing captures; if given, only linked products are loaded")
-    collect.add_argument("--raw", required=True, help="the raw table, created if missing")
+    collect.add_argument("--raw", required=True, type=_location, help="the raw table, created if missing")
 
     clean = command(_clean)
     clean.add_argument("--shops", nargs="+", choices=cleaning.SHOPS, default=cleaning.SHOPS)
@@ -172,7 +177,9 @@ def _parser() -> argparse.ArgumentParser:
     stream = command(_stream)
     stream.add_argument("stream", choices=STREAMS)
     stream.add_argument("--inbox", required=True)
-    stream.add_argument("--table", required=True, help="the table to keep; its checkpoint lies beside it")
+    stream.add_argument(
+        "--table", required=True, type=_location, help="the table to keep; its checkpoint lies beside it"
+    )
     stream.add_argument("--vocabulary", help="the grape vocabulary, which cleaned-bottles needs")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running and look this often, such as "1 minute"')
     return parser

@@ -14,23 +14,26 @@ from cuverie.workspace import counted, materialize, measured
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The most edges that one task is ever given to solve in memory.
-EDGES_PER_TASK = 200_000
+# A graph is contracted across the cluster until no more than this many edges are left.
+LAST_EDGES = 20_000
+
+# The most links of one graph that a task is given to search in memory.
+LINKS_PER_TASK = 100_000
 
 _JUMPS_PER_LINK = 8
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def connected_components(edges: DataFrame, last_edges: int = LAST_EDGES) -> DataFrame:
     """Label each ``node`` of the edges (a, b) with a ``component``, which is one of its component's nodes.
 
     The graph shrinks by randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into its
     neighbour with the smallest hash, which removes a constant share of the nodes per pass whatever the graph's shape.
-    Once the edges left are counted at ``edges_per_task`` or fewer, union-find finishes them. Nodes that are linked
+    Once the edges left are counted at ``last_edges`` or fewer, union-find finishes them. Nodes that are linked
     only to themselves get no row.
     """
     edges, size = counted(edges.where("a <> b").select("a", "b"))
     contractions = []
-    while size > edges_per_task:
+    while size > last_edges:
         seed = len(contractions)
         head = f"least(struct(xxhash64({seed}, a) AS luck, a AS n), struct(xxhash64({seed}, b) AS luck, b AS n))"
         ends = edges.selectExpr("explode(array(a, b)) AS node", f"{head} AS head")
@@ -41,7 +44,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         merged = edges.selectExpr("least(a_head, b_head) AS a", "greatest(a_head, b_head) AS b")
         edges, size = counted(merged.where("a <> b").distinct())
 
-    labels = edges.repartition(1).mapInArrow(_union_find, edges.toDF("node", "component").schema)
+    labels = edges.toDF("node", "component").limit(0)
+    if size:
+        labels = edges.repartition(1).mapInArrow(_union_find, labels.schema)
     for heads in reversed(contractions):
         relabelled = lookup(heads, labels.toDF("head", "component"), ["head"])
         labels = materialize(relabelled.selectExpr("node", "coalesce(component, head) AS component"))
@@ -73,14 +78,14 @@ def _union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"node": pa.array(nodes, node_type), "component": pa.array(map(root, nodes), node_type)})
 
 
-def shortest_hops(links: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def shortest_hops(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each node that a start node leads to, as (graph, node, hops, start).
 
     ``links`` has rows (graph, node, is_start, target), at least one per node; a target that is null or not itself a
     node of the graph leads nowhere. ``start`` is the smallest of the nearest start nodes. Graphs counted at
-    ``edges_per_task`` rows or fewer are searched within a task, and larger ones by doubling.
+    ``links_per_task`` rows or fewer are searched within a task, and larger ones by doubling.
     """
-    sizes = links.groupBy("graph").agg(*named(large=f"count(*) > {edges_per_task}"))
+    sizes = links.groupBy("graph").agg(*named(large=f"count(*) > {links_per_task}"))
     links, figures = measured(lookup(links, sizes, ["graph"]), large_rows="count_if(large)")
     schema = links.selectExpr("graph", "node", "0 AS hops", "node AS start").schema
     reached = links.where("NOT large").groupBy("graph").applyInArrow(_breadth_first, schema)

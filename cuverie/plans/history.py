@@ -113,11 +113,15 @@ def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     bottles = load(spark, data_dir, "crawled_bottles")
     rows = bottles.select("id", *named(**{name: T.present(name) for name in ("website", "url", "website_id")}))
-    # The graph links addresses to shop ids, not rows to rows, so revisits of a product don't enlarge it.
-    rows = rows.select("id", "url", *named(a=mark("url"), b=mark("website_id")))
-    rows = rows.withColumns(exprs(node="coalesce(a, b, concat('row:', id))"))
-    nodes = rows.groupBy("node").agg(*named(first_id="min(id)", visits="count(*)", is_url="count(url) > 0"))
-    nodes = with_component(nodes, "node", rows.select("a", "b").distinct())
+    # A node stands for all rows of one address, so revisits of a product don't enlarge the graph.
+    node = f"coalesce({mark('url')}, {mark('website_id')}, concat('row:', id))"
+    rows = rows.select("id", *named(node=node, shop_id=mark("website_id"), is_url="url IS NOT NULL"))
+    seen = materialize(rows.groupBy("node", "is_url", "shop_id").agg(*named(first_id="min(id)", visits="count(*)")))
+    # Linking each node to the smallest one with the same shop id connects them all without forming pairs.
+    hubs = seen.where("shop_id IS NOT NULL").groupBy("shop_id").agg(*named(b="min(node)", nodes="count(*)"))
+    edges = lookup(seen.withColumnRenamed("node", "a"), hubs.where("nodes > 1"), ["shop_id"], "inner")
+    nodes = seen.groupBy("node", "is_url").agg(*named(first_id="min(first_id)", visits="sum(visits)"))
+    nodes = with_component(nodes, "node", edges)
     products = nodes.groupBy("component").agg(
         *named(product_id="min(first_id)", sightings="sum(visits)", urls="count_if(is_url)")
     )

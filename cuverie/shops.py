@@ -1,6 +1,6 @@
 """Where each shop's pages keep their data. Adding a shop means adding its layouts here."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from cuverie.functions import text as T
@@ -52,15 +52,15 @@ class AttributeLayout:
 class ListingLayout:
     """The product links and the pager of a listing page.
 
-    ``next_url`` and ``section`` are expressions over ``url`` and ``pager``, the pager locator's first hit. ``root``
-    is put before each link.
+    ``next_url`` is an expression over ``url`` and ``pager``, the pager locator's first hit. ``root`` is put before each
+    link, and ``section`` gives the part of an address that all pages of one section share.
     """
 
     links: str
     pager: str
     next_url: str = "pager"
     root: str = ""
-    section: str = urls.without_query("url")
+    section: Callable[[str], str] = urls.without_query
 
 
 def color_from_caption(caption: str) -> str:
@@ -325,7 +325,7 @@ LISTING_LAYOUTS = {
         pager="ol.pagingV2>li:nth-of-type(11) a@href",
         next_url=f"concat({urls.folder('url')}, 'page-', {_IN_BRACKETS}, '.jsp')",
         root="https://auction.example",
-        section=urls.folder("url"),
+        section=urls.folder,
     ),
     "market": ListingLayout(
         links="a.no-text-decoration.no_focus@href",

@@ -11,6 +11,7 @@ from cuverie.sinks.tables import Table
 from cuverie.sources.tables import load, read_stream
 from cuverie.workspace import output_folder, task_count
 
+_BATCH_TAG = "batch-"
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 # Replayed files get small row groups, so that even a delivery of few files keeps many tasks busy.
@@ -25,9 +26,12 @@ def start(
     Progress is kept in ``<table_path>_checkpoint``. The query handles what has arrived and ends, unless ``every``
     gives an interval, such as ``"1 minute"``, at which to keep looking for more.
     """
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{table_path}_checkpoint")
+    table, checkpoint = (Folder(stream.sparkSession, path) for path in (table_path, f"{table_path}_checkpoint"))
+    if not checkpoint.exists() and any(stored.tag.startswith(_BATCH_TAG) for stored in table.loads()):
+        raise ValueError(f"{checkpoint.path} is gone, so new batches would be taken for those that {table.path} holds")
+    writer = stream.writeStream.outputMode("update").option("checkpointLocation", checkpoint.path)
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.foreachBatch(lambda batch, number: write(batch, f"batch-{number}")).start()
+    return writer.foreachBatch(lambda batch, number: write(batch, f"{_BATCH_TAG}{number}")).start()
 
 
 def once_per_batch(table: Table, write: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, str], None]:

@@ -289,6 +289,8 @@ def listing_pages():
                 "<div class='product-info'><a href='https://shop.example/1'>v</a>",
             ),
             ("cellar", "https://cellar.example/s?page=2", cellar),
+            ("cellar", "https://cellar.example/another-section", cellar, start),
+            ("cellar", "https://cellar.example/s?page=3", cellar),
             ("curio", "https://curio.example/s", "<ul><li class='active'>1</li></ul><ul><li><a href='x'>x</a></ul>"),
             ("other", "https://other.example/s", cellar, start),
         ]

@@ -89,31 +89,31 @@ def test_no_similar_pair_is_missed(spark, threshold, texts_per_tile):
     assert sorted(map(tuple, found.collect())) == expected
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 5], ids=["in one task", "contracted"])
-def test_components_of_a_chain_a_star_and_a_tangle(spark, edges_per_task):
+@pytest.mark.parametrize("last_edges", [10_000, 5], ids=["in one task", "contracted"])
+def test_components_of_a_chain_a_star_and_a_tangle(spark, last_edges):
     chance = random.Random(4)
     edges = [(n, n + 1) for n in range(400)] + [(1000, n) for n in range(1001, 1200)] + [(7, 7), (8, 7)]
     edges += [tuple(chance.sample(range(2000, 2200), 2)) for _ in range(90)]
-    labels = rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"), edges_per_task))
+    labels = rows_of(connected_components(spark.createDataFrame(edges, "a int, b int"), last_edges))
     found = [sorted(row["node"] for row in rows) for rows in grouped(labels, "component").values()]
     assert sorted(found) == sorted(map(sorted, families({node for edge in edges for node in edge}, edges)))
 
 
-@pytest.mark.parametrize("edges_per_task", [10_000, 20], ids=["in one task", "by doubling"])
-def test_shortest_hops_with_cycles_forks_and_ties(spark, edges_per_task):
+@pytest.mark.parametrize("links_per_task", [10_000, 20], ids=["in one task", "by doubling"])
+def test_shortest_hops_with_cycles_forks_and_ties(spark, links_per_task):
     steps = [(n, n + 1) for n in range(3, 150)] + [(2, 3), (1, 3), (149, 4), (10, 20), (500, 501), (501, None)]
     links = [("long", node, node in (1, 2), target) for node, target in steps]
     links += [("short", 3, True, 4), ("short", 4, False, 5), ("never started", 1, False, 1)]
     frame = spark.createDataFrame(links, "graph string, node int, is_start boolean, target int")
     expected = [("long", 1, 0, 1), ("long", 2, 0, 2), ("short", 3, 0, 3), ("short", 4, 1, 3)]
     expected += [("long", node, node - 2 if node < 20 else node - 11, 1) for node in range(3, 150)]
-    assert sorted(map(tuple, shortest_hops(frame, edges_per_task).collect())) == sorted(expected)
+    assert sorted(map(tuple, shortest_hops(frame, links_per_task).collect())) == sorted(expected)
 
 
 def test_shortest_hops_where_forks_forbid_doubling(spark):
     links = [("ladder", node, node == 0, node + step) for node in range(130) for step in range(1, 7)]
     frame = spark.createDataFrame(links, "graph string, node int, is_start boolean, target int")
-    found = shortest_hops(frame, edges_per_task=20).collect()
+    found = shortest_hops(frame, links_per_task=20).collect()
     assert sorted((row.node, row.hops) for row in found) == [(node, (node + 5) // 6) for node in range(130)]
 
 

@@ -1,5 +1,7 @@
 """The streams under awkward arrival orders, stops and repeated batches."""
 
+import shutil
+
 import pytest
 
 from cuverie.plans.vocabulary import grape_matcher
@@ -82,3 +84,22 @@ def test_a_horizon_ignores_only_what_comes_later_than_it(spark, tmp_path):
         captures.watch_fetches(stream, path, horizon="7 days").awaitTermination()
     counted = {row["hour_start"]: row["attempts"] for row in rows_of(captures.health_table(spark, path).read())}
     assert counted == {instant(minutes=-30, days=day): 1 for day in (19, 20)}
+
+
+def test_a_stream_keeps_running_and_refuses_to_restart_without_its_checkpoint(spark, inputs, tmp_path):
+    rows, path = inputs["odd"].explore_responses, str(tmp_path / "table")
+    (tmp_path / "inbox").mkdir()
+    responses = read_stream(spark, str(tmp_path / "inbox"), "explore_responses")
+    query = vintages.pass_on_new_vintages(responses, path, every="100 milliseconds")
+    try:
+        for number, part in enumerate([rows[:5], rows[5:]]):
+            write_table(tmp_path / "arriving.parquet", "explore_responses", part)
+            (tmp_path / "arriving.parquet").rename(tmp_path / "inbox" / f"{number}.parquet")
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(stored_rows(tmp_path / "table"), MODELS["stream_new_vintages"](inputs["odd"]))
+
+    shutil.copytree(tmp_path / "table", tmp_path / "copy")
+    with pytest.raises(ValueError, match="copy_checkpoint is gone"):
+        vintages.pass_on_new_vintages(responses, str(tmp_path / "copy"))
