@@ -101,19 +101,30 @@ def blend_split_boutique(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def blend_parse_boutique(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share and grape name in each piece of the boutique shop's blends."""
+    """The share and grape name in each piece of the boutique shop's blends.
+
+    Pieces may read ``70% Merlot``, ``Merlot (70%)``, ``30 à 40% Merlot``, ``Merlot 70%`` or just ``Merlot``. Anything
+    else with a percent sign is flagged in ``parse_error``.
+    """
     return _component_rows(spark, data_dir, "boutique")
 
 
 @job
 def blend_parse_auction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shares and grape names of the auction shop's blends."""
+    """The shares and grape names of the auction shop's blends.
+
+    A blend without any percentage is kept whole, as one name without a share.
+    """
     return _component_rows(spark, data_dir, "auction").drop("parse_error")
 
 
 @job
 def blend_resolve_auction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each auction blend rewritten in canonical grape names, with the score of its weakest match."""
+    """Each auction blend rewritten in canonical grape names, with the score of its weakest match.
+
+    The blend reads like ``70_merlot/30_syrah``. Every name takes its closest grape however poor the fit, so a low
+    ``lowest_score`` marks the blends to distrust.
+    """
     parsed = with_components(_blends(spark, data_dir, "auction"), ["auction"])
     resolved = with_choices(parsed, _matcher(spark, data_dir)).where("size(choices) > 0")
     lowest_score = "array_min(transform(choices, best -> coalesce(get(best, 0).score, 0)))"
@@ -129,7 +140,11 @@ def blend_from_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def blend_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each parsed blend's shares are complete and add up to 100."""
+    """Whether each parsed blend's shares are complete and add up to 100.
+
+    The ``verdict`` names the gravest finding: 'unreadable', 'no_shares', 'over', 'partial' (some share is not given),
+    'under', or else 'ok'. Shares are added as decimals, so 33.3 + 33.3 + 33.4 is exactly 100.
+    """
     verdict = f"""CASE
         WHEN {UNREADABLE} THEN 'unreadable'
         WHEN size(shares) = 0 THEN 'no_shares'
@@ -153,7 +168,11 @@ def blend_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def bottle_grape_shares(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the table that links each bottle to its canonical grapes and their shares."""
+    """Write the table that links each bottle to its canonical grapes and their shares.
+
+    Shares stay as the shop gave them, even if they don't add up. ``score`` is that of the weakest name behind the
+    grape.
+    """
     shares = grape_shares(_blends(spark, data_dir, *PARSED_SHOPS), _matcher(spark, data_dir), "website")
     table = shares.select("id", "grape", "website", "share", "score")
     return publish(table, f"{output_folder(spark, output_dir)}/bottle_grapes")
@@ -161,7 +180,11 @@ def bottle_grape_shares(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def grape_mix_by_appellation(spark: SparkSession, data_dir: str, grapes: int = 5) -> DataFrame:
-    """The grapes that most of an appellation's current offers hold."""
+    """The grapes that most of an appellation's current offers hold.
+
+    ``presence`` is the part of the appellation's offers with a resolved blend that hold the grape, and ``mean_share``
+    its mean share where one is given.
+    """
     offers = current_offers(load(spark, data_dir, "crawled_bottles"), "appellation", "grape")
     located = offers.where("appellation IS NOT NULL").withColumns(exprs(appellation="lower(appellation)"))
     # Every offer has exactly one first grape, so counting those gives the appellation's total without a second pass.
@@ -179,7 +202,10 @@ def grape_mix_by_appellation(spark: SparkSession, data_dir: str, grapes: int = 5
 
 @job
 def grape_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Vocabulary entries that shared synonyms tie into one grape, and how many bottles each such group covers."""
+    """Vocabulary entries that shared synonyms tie into one grape, and how many bottles each such group covers.
+
+    Ties are followed through any number of entries. A group is named after its alphabetically first grape.
+    """
     known = materialize(candidates(load(spark, data_dir, "business_grape")))
     # Linking each grape to the smallest one that shares a candidate connects them all without forming pairs.
     hubs = known.groupBy("candidate").agg(*named(b="min(grape)"))

@@ -145,7 +145,10 @@ def collect_auction_bottles(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def collect_all_shops(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Walk all shops from their start pages and load the products found into one raw table."""
+    """Walk all shops from their start pages and load the products found into one raw table.
+
+    Returns the table as stored, so overlong rows are absent and apostrophes are spaces.
+    """
     raw_path = table_path(output_folder(spark, output_dir), "crawled_bottles")
     inputs = (table_path(data_dir, name) for name in ("listing_pages", "product_pages"))
     return collect_linked(spark, SHOPS, *inputs, raw_path).selectExpr("capture_id", *BOTTLES.names)
@@ -190,7 +193,10 @@ def collect_cellar_bottles(spark: SparkSession, data_dir: str, output_dir: str |
 
 @job
 def product_attribute_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every label and value on the product pages in long form, whether or not a field uses it."""
+    """Every label and value on the product pages in long form, whether or not a field uses it.
+
+    A value without a label, or a label without a value, keeps its place with null on the other side.
+    """
     pairs = attribute_pairs(load(spark, data_dir, "product_pages", spread=True))
     return pairs.select("capture_id", "position", "website", "label", "value")
 

@@ -73,7 +73,11 @@ def page_gaps(pages: DataFrame) -> DataFrame:
 
 @job
 def read_proxy_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """The distinct ``host:port`` relays in the CSV files, with how often and how lately each was listed."""
+    """The distinct ``host:port`` relays in the CSV files, with how often and how lately each was listed.
+
+    Header names vary, so host and port are taken from the first two fields. A record without a host or a numeric port
+    goes to ``relays_quarantine``.
+    """
     relays = materialize(relay_records(load(spark, data_dir, "proxy_lists", spread=True)))
     invalid = relays.where("endpoint IS NULL").select("list_id", "position", "record")
     set_aside(invalid, f"{output_folder(spark, output_dir)}/relays_quarantine", "list_id")
@@ -83,7 +87,11 @@ def read_proxy_csv(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 @job
 def fetch_retry_queue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the addresses whose last attempt failed, with the number of failures since their last success."""
+    """Write the addresses whose last attempt failed, with the number of failures since their last success.
+
+    An attempt succeeds if it has status 200 and a body; whether the body makes sense is left to the jobs that read it.
+    ``source`` names the table that holds the attempts.
+    """
     tables = (
         load(spark, data_dir, name).selectExpr(
             f"'{name}' AS source",
@@ -117,7 +125,11 @@ def fetch_retry_queue(spark: SparkSession, data_dir: str, output_dir: str | None
 
 @job
 def search_page_gaps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the ranges of result pages that each search still lacks, so that a stopped run can resume."""
+    """Write the ranges of result pages that each search still lacks, so that a stopped run can resume.
+
+    A page is held once a response to it lists matches, even none. ``attempts`` counts the requests already spent on a
+    range.
+    """
     gaps = page_gaps(search_pages(load(spark, data_dir, "explore_responses", spread=True)))
     return publish(gaps, f"{output_folder(spark, output_dir)}/search_gaps")
 

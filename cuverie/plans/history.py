@@ -89,7 +89,11 @@ def price_periods(bottles: DataFrame) -> DataFrame:
 def upsert_offer_catalogue(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, loads: int = 3
 ) -> DataFrame:
-    """Merge the raw rows, load by load, into one record per shop address that holds each field's newest value."""
+    """Merge the raw rows, load by load, into one record per shop address that holds each field's newest value.
+
+    A visit that missed a field never erases what an earlier one found. Loads may come in any order or more than once,
+    and rows without a shop or address go to ``offer_catalogue_quarantine``.
+    """
     catalogue = KeyedTable(spark, f"{output_folder(spark, output_dir)}/offer_catalogue", CATALOGUE, OFFER)
     bottles = load(spark, data_dir, "crawled_bottles")
     for part in key_ranges(bottles, "id", loads):
@@ -99,14 +103,22 @@ def upsert_offer_catalogue(
 
 @job
 def offer_price_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write each offer's price periods, with the price before each."""
+    """Write each offer's price periods, with the price before each.
+
+    A period lasts from the raw row ``from_id`` up to ``until_id``, which is null for the current one. Visits without a
+    valid price neither count nor end a period.
+    """
     periods = price_periods(load(spark, data_dir, "crawled_bottles"))
     return publish(periods, f"{output_folder(spark, output_dir)}/price_history")
 
 
 @job
 def product_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One identity for all raw rows that a chain of shared addresses or shop ids ties together."""
+    """One identity for all raw rows that a chain of shared addresses or shop ids ties together.
+
+    Shops relist products under a new address or a new id, seldom both at once. ``product_id`` is the product's oldest
+    raw id; rows of different shops are never tied.
+    """
 
     def mark(field: str) -> str:
         return f"concat('{field}:', length(website), ':', website, {field})"

@@ -25,7 +25,10 @@ def current_offers(bottles: DataFrame, *fields: str) -> DataFrame:
 
 @job
 def typed_bottle_measures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each raw row's price, size, strength and vintage as numbers, with its price per litre."""
+    """Each raw row's price, size, strength and vintage as numbers, with its price per litre.
+
+    Text that is no such measure, like ``Sur demande`` or ``NM``, gives null, as does a price or size of 0.
+    """
     measures = named(
         price_eur=N.price_eur("price"),
         litres=N.litres("bottle_size"),
@@ -38,7 +41,11 @@ def typed_bottle_measures(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def fill_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each boutique row's country: its own, else the one that most rows of its region give."""
+    """Each boutique row's country: its own, else the one that most rows of its region give.
+
+    ``source`` says whether the country was 'given', 'inferred' or is 'unknown', and ``support`` what part of the
+    region's rows with a country agree with an inferred one.
+    """
     bottles = load(spark, data_dir, "crawled_bottles").where("website = 'boutique'")
     rows = bottles.select("id", *named(region=T.present("region"), country=T.present("country")))
     rows = rows.withColumns(exprs(area="lower(region)"))
@@ -51,7 +58,11 @@ def fill_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def price_outliers(spark: SparkSession, data_dir: str, factor: int = 8, fewest_peers: int = 5) -> DataFrame:
-    """Offers priced far from their appellation's median, as happens with lost commas and case prices."""
+    """Offers priced far from their appellation's median, as happens with lost commas and case prices.
+
+    An offer is 'high' or 'low' if it is off by more than ``factor``. Appellations with fewer than ``fewest_peers``
+    priced offers are not judged. Of two middle prices the lower is the median.
+    """
     offers = current_offers(load(spark, data_dir, "crawled_bottles"), "appellation", "price")
     priced = materialize(offers.select("id", *named(appellation="lower(appellation)", price=N.price_eur("price"))))
     priced = priced.where("appellation IS NOT NULL AND price IS NOT NULL")
@@ -66,7 +77,11 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: int = 8, fewest_p
 
 @job
 def drinking_windows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per calendar year and colour, how many offers are ready to drink, become so, and are in their last year."""
+    """Per calendar year and colour, how many offers are ready to drink, become so, and are in their last year.
+
+    The window comes from ``apogee``, else ``garde``: between the years that the text names, or from the vintage to the
+    one year after ``jusqu'en``. Texts such as ``5 à 10 ans`` give no window.
+    """
     offers = current_offers(load(spark, data_dir, "crawled_bottles"), "color", "vintage", "apogee", "garde")
     years = T.all_groups("coalesce(apogee, garde)", f"(?<![0-9])({_YEAR})(?![0-9])")
     periods = offers.select(
@@ -95,7 +110,11 @@ def drinking_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def catalogue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current offers by shop, colour and appellation, with subtotals and a grand total told apart by ``depth``."""
+    """Current offers by shop, colour and appellation, with subtotals and a grand total told apart by ``depth``.
+
+    Depth 3 is an appellation and depth 0 everything. A null colour or appellation within its depth means that the
+    offers don't state one.
+    """
     levels = ("website", "color", "appellation")
     offers = current_offers(load(spark, data_dir, "crawled_bottles"), "color", "appellation", "winery", "price")
     lowered = {name: f"lower({name})" for name in ("color", "appellation", "winery")}

@@ -22,7 +22,10 @@ PLACEHOLDERS = {"blanks": "", "none_texts": "None", "null_texts": "NULL", "empty
 
 @job
 def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shop and field of the raw table, how often the value is filled and how often missing in each spelling."""
+    """Per shop and field of the raw table, how often the value is filled and how often missing in each spelling.
+
+    Values are trimmed before they are classed, and a field's counts add up to its shop's rows.
+    """
     fields = {name: name for name in BOTTLE_FIELDS if name != "website"}
     values = (
         load(spark, data_dir, "crawled_bottles", spread=True)
@@ -41,7 +44,10 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Week by week, the share of each shop's pages on which each field was found, beside that of all earlier weeks."""
+    """Week by week, the share of each shop's pages on which each field was found, beside that of all earlier weeks.
+
+    A field whose ``coverage`` falls below its ``earlier_coverage`` has probably moved in a redesign.
+    """
     fields = [name for name in BOTTLE_FIELDS if name not in ("url", "website")]
     weekly = (
         extract_bottles(load(spark, data_dir, "product_pages", spread=True))
@@ -65,7 +71,10 @@ def extraction_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels that shops show but no field uses, with their first appearance and their usual value."""
+    """The labels that shops show but no field uses, with their first appearance and their usual value.
+
+    A label that appears on the day a field's coverage drops is usually that field's new name.
+    """
     known = {shop: layout.labels.knows("label") for shop, layout in PRODUCT_LAYOUTS.items() if layout.labels}
     pairs = attribute_pairs(load(spark, data_dir, "product_pages", spread=True))
     unmapped, label = materialize(pairs.where(f"NOT {switch('website', known)}")), ["website", "label"]
@@ -76,7 +85,11 @@ def unmapped_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def api_path_census(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every path and type in the rating service's JSON, how common it is and when it first appeared."""
+    """Every path and type in the rating service's JSON, how common it is and when it first appeared.
+
+    A path reads like ``explore_vintage.matches[].price``. New paths, and second types for old ones, show where the
+    declared schemas are falling behind.
+    """
     searches, details = (
         load(spark, data_dir, name, spread=True).selectExpr(f"'{name}' AS source", "fetched_at", "http_status", "body")
         for name in ("explore_responses", "vintage_details")

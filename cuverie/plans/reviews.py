@@ -55,7 +55,10 @@ def flat_app_reviews(app_reviews: DataFrame) -> DataFrame:
 
 @job
 def collect_vintage_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the table of drinkers' reviews."""
+    """Write the table of drinkers' reviews.
+
+    Each page counts in its latest successful fetch. A review that paging shows twice is stored twice.
+    """
     reviews = drinker_reviews(load(spark, data_dir, "rating_pages"))
     return publish(reviews, f"{output_folder(spark, output_dir)}/vintage_ratings")
 
@@ -113,7 +116,10 @@ def export_app_reviews(
 
 @job
 def app_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each app month by month: its ratings, complaints and answers, and its mean over three calendar months."""
+    """Each app month by month: its ratings, complaints and answers, and its mean over three calendar months.
+
+    Identical rows count once. A complaint is a rating of 2 or less, and ``trailing_mean`` weighs every review equally.
+    """
     figures = named(
         reviews="count(*)",
         stars="sum(rating)",
@@ -137,7 +143,11 @@ def app_rating_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def app_complaint_terms(spark: SparkSession, data_dir: str, terms: int = 20) -> DataFrame:
-    """The words that most set each app's bad reviews apart from its good ones."""
+    """The words that most set each app's bad reviews apart from its good ones.
+
+    ``contrast`` is the number of bad reviews with the word over that of good ones, each plus one. A word needs four
+    letters and two bad reviews.
+    """
     words = T.all_groups("lower(concat_ws(' ', title, review))", r"\p{L}{4,}", 0)
     counts = (
         load(spark, data_dir, "app_reviews")

@@ -78,7 +78,10 @@ def catalogue_search_pages(spark: SparkSession, data_dir: str, search: Search =
 
 @job
 def best_value_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vintages that no other of their region beats on both rating and price."""
+    """The vintages that no other of their region beats on both rating and price.
+
+    Each vintage counts with its latest match. Vintages equal in both all stay, and ``rivals`` is the size of the field.
+    """
     area = ["country", "region"]
     vintages = api.latest_matches(
         load(spark, data_dir, "explore_responses", spread=True),
@@ -105,7 +108,10 @@ def best_value_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def food_grape_pairings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much more often than by chance each food is recommended for wines of each grape."""
+    """How much more often than by chance each food is recommended for wines of each grape.
+
+    Foods come from each vintage's latest match and grapes from its latest detail document. A ``lift`` of 1 is chance.
+    """
     foods = api.latest_matches(
         load(spark, data_dir, "explore_responses", spread=True),
         foods="array_distinct(array_compact(vintage.wine.style.food.name))",

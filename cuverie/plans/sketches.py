@@ -64,7 +64,10 @@ def approx_catalogue_counts(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Price bands per shop and colour over every sighting with a valid price."""
+    """Price bands per shop and colour over every sighting with a valid price.
+
+    Each of ``p10`` to ``p99`` is a price that occurs, and its rank is off by at most 0.05% of the sightings.
+    """
     prices = load(spark, data_dir, "crawled_bottles").select(
         *named(website=T.present("website"), color=f"lower({T.present('color')})", price=price_eur("price"))
     )

@@ -43,7 +43,11 @@ def with_best_grape(spellings: DataFrame, matcher: Matcher, grape: str = "grape"
 
 @job
 def resolve_grape_spellings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the table that maps every raw spelling to the closest verified grape."""
+    """Write the table that maps every raw spelling to the closest verified grape.
+
+    ``score`` runs from 0 to 100 and ignores case, accents and punctuation. There is no threshold: the closest grape
+    stands, and ``grape_match_review`` lists the doubtful ones.
+    """
     spellings = distinct_spellings(load(spark, data_dir, "crawled_bottles"))
     resolved = with_best_grape(spellings, grape_matcher(load(spark, data_dir, "business_grape")))
     table = resolved.select("spelling", "folded", "uses", "grape", "score")
@@ -52,7 +56,10 @@ def resolve_grape_spellings(spark: SparkSession, data_dir: str, output_dir: str
 
 @job
 def grape_spelling_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All raw spellings numbered in code point order, with their normal forms, for a curator to read through."""
+    """All raw spellings numbered in code point order, with their normal forms, for a curator to read through.
+
+    ``same_fold`` counts the spellings that differ from this one only in case, accents or punctuation, itself included.
+    """
     numbered = number_rows(distinct_spellings(load(spark, data_dir, "crawled_bottles")), ["spelling"], "sort_no")
     alike = numbered.groupBy("folded").agg(*named(same_fold="count(*)"))
     titled = f"{T.title_case('spelling')} AS titled"
@@ -82,7 +89,10 @@ def grape_spelling_notes(spark: SparkSession, data_dir: str, typo_score: int = 8
 
 @job
 def grape_match_review(spark: SparkSession, data_dir: str, sure_score: int = 90, safe_lead: int = 5) -> DataFrame:
-    """The three best grapes for each spelling whose match is weak or closely contested."""
+    """The three best grapes for each spelling whose match is weak or closely contested.
+
+    A match is weak below ``sure_score``, and contested if it leads the next grape by less than ``safe_lead``.
+    """
     spellings = folded_spellings(load(spark, data_dir, "crawled_bottles"))
     ranked = grape_matcher(load(spark, data_dir, "business_grape")).match(spellings, "folded", "choices", 3)
     best, second = "get(choices, 0).score", "get(choices, 1).score"
@@ -93,7 +103,11 @@ def grape_match_review(spark: SparkSession, data_dir: str, sure_score: int = 90,
 
 @job
 def vocabulary_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The spellings that would resolve to another grape if every pending vocabulary entry were verified."""
+    """The spellings that would resolve to another grape if every pending vocabulary entry were verified.
+
+    Run it before approving entries. A score can also fall, because a newer entry replaces an older one of the same name
+    together with its variants.
+    """
     vocabulary = load(spark, data_dir, "business_grape")
     spellings = distinct_spellings(load(spark, data_dir, "crawled_bottles"), once_per_bottle=True)
     for age, entries in {"old": vocabulary, "new": vocabulary.withColumns(exprs(verified="true"))}.items():
@@ -104,7 +118,11 @@ def vocabulary_change_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def grape_spelling_clusters(spark: SparkSession, data_dir: str, threshold: int = 90) -> DataFrame:
-    """Families of near-identical spellings, each led by its most used one, as proposals for the vocabulary."""
+    """Families of near-identical spellings, each led by its most used one, as proposals for the vocabulary.
+
+    Two spellings belong together if they score ``threshold`` or more, directly or through others. No vocabulary is
+    used, so grapes that it lacks show up too.
+    """
     spellings = materialize(folded_spellings(load(spark, data_dir, "crawled_bottles"))).where("folded <> ''")
     members = with_component(spellings, "folded", similar_pairs(spellings.selectExpr("folded AS text"), threshold))
     families = members.groupBy("component").agg(*named(leader="min_by(folded, (-uses, folded))", members="count(*)"))

@@ -108,7 +108,11 @@ def export_vintages_csv(
     first_page: int | None = None,
     last_page: int | None = None,
 ) -> DataFrame:
-    """Write one CSV row per vintage on the given result pages, all by default, and return the rows as read back."""
+    """Write one CSV row per vintage on the given result pages, all by default, and return the rows as read back.
+
+    A vintage's first match in page order stands for it, and the service's zeros and empty texts, which mean "unknown",
+    become null. Malformed responses and matches without an id are set aside beside the export.
+    """
     path = f"{output_folder(spark, output_dir)}/vintages_csv"
     responses = load(spark, data_dir, "explore_responses", spread=True).where(between("page_no", first_page, last_page))
     flat = materialize(flat_matches(responses))

@@ -126,7 +126,10 @@ def grape_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def merge_grape_vocabulary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Merge the captured index into a stored copy of the curated vocabulary, keeping ids and verification."""
+    """Merge the captured index into a stored copy of the curated vocabulary, keeping ids and verification.
+
+    The ``outcome`` for a grape is 'added' if its name is new, 'extended' if it gained a variant, and else 'kept'.
+    """
     table = KeyedTable(spark, f"{output_folder(spark, output_dir)}/merged_vocabulary", MERGED_VOCABULARY, ["grape"])
     if not table.exists():
         table.upsert(folded_vocabulary(load(spark, data_dir, "business_grape")))

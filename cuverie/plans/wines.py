@@ -56,7 +56,11 @@ def keyed_offers(bottles: DataFrame, *fields: str) -> DataFrame:
 
 @job
 def match_offers_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offer with the wine that it is an offer of, and the number of shops that sell this wine."""
+    """Each offer with the wine that it is an offer of, and the number of shops that sell this wine.
+
+    Offers are one wine if winery, name and vintage agree once wording is set aside; ``wine_id`` is their smallest id.
+    Offers that lack one of the three are left to ``learn_offer_matches``.
+    """
     offers = materialize(keyed_offers(load(spark, data_dir, "crawled_bottles")))
     wines = offers.groupBy(*WINE).agg(*named(wine_id="min(id)", shops="int(count(DISTINCT website))"))
     return lookup(offers, wines, WINE)
@@ -64,7 +68,11 @@ def match_offers_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def cross_shop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each wine priced in several shops, the range of its price per litre and its cheapest offer."""
+    """For each wine priced in several shops, the range of its price per litre and its cheapest offer.
+
+    ``spread`` is the highest price over the lowest. Prices within a millionth of a euro count as equal, and then the
+    offer with the smallest id is the cheapest.
+    """
     keyed = keyed_offers(load(spark, data_dir, "crawled_bottles"), "price", "bottle_size")
     offers = materialize(keyed.select("id", "website", *WINE, *named(unit_price=UNIT_PRICE)))
     figures = {
@@ -85,7 +93,10 @@ def cross_shop_prices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def golden_wine_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write one master record per wine, each attribute chosen by its offers' votes, the newest offer breaking ties."""
+    """Write one master record per wine, each attribute chosen by its offers' votes, the newest offer breaking ties.
+
+    ``conflicts`` counts the attributes on which the offers disagreed.
+    """
     ballots = {name: f"lower({name})" for name in ("country", "appellation", "color")}
     ballots["alcohol_percent"] = f"string({N.alcohol_percent('alcool')})"
     votes = (
@@ -110,7 +121,10 @@ def golden_wine_records(spark: SparkSession, data_dir: str, output_dir: str | No
 
 @job
 def link_offers_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each offer with the rating service's most rated vintage that has the same three keys."""
+    """Each offer with the rating service's most rated vintage that has the same three keys.
+
+    ``candidates`` says how many vintages fitted; an offer that none fits keeps its row, without a rating.
+    """
     vintages = latest_matches(
         load(spark, data_dir, "explore_responses", spread=True),
         winery=T.present("vintage.wine.winery.name"),
@@ -128,7 +142,10 @@ def link_offers_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def winery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each winery over all raw rows: its usual spelling, its reach, its vintages and its exact median price."""
+    """Each winery over all raw rows: its usual spelling, its reach, its vintages and its exact median price.
+
+    Names are compared without case but with their accents; ``approx_similar_wineries`` finds the looser variants.
+    """
     rows = load(spark, data_dir, "crawled_bottles").select(
         *named(
             **{name: T.present(name) for name in ("winery", "url", "website")},
@@ -158,7 +175,10 @@ def winery_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def approx_similar_wineries(spark: SparkSession, data_dir: str, threshold: int = 95) -> DataFrame:
-    """Pairs of winery names that are probably misspellings of each other."""
+    """Pairs of winery names that are probably misspellings of each other.
+
+    Names are folded first, and every pair that scores ``threshold`` or more is found.
+    """
     spellings = load(spark, data_dir, "crawled_bottles").select("winery").distinct()
     names = spellings.selectExpr(evaluated_once(T.fold(T.present("winery")), "text"))
     return similar_pairs(names.where("text <> ''").distinct(), threshold).toDF("name_a", "name_b", "score")

@@ -72,7 +72,10 @@ def stream_pages_to_raw(spark: SparkSession, data_dir: str, batches: int = 3) ->
 
 @job
 def stream_fetch_health(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Replay the product captures as a stream, and return the outcomes of fetches per shop and hour."""
+    """Replay the product captures as a stream, and return the outcomes of fetches per shop and hour.
+
+    A fetch is throttled if it got status 403 or 429, and unanswered if it got no status at all.
+    """
     path = f"{output_folder(spark)}/fetch_health"
     replay(spark, data_dir, ["product_pages"], lambda captures: watch_fetches(captures, path), batches)
     return health_table(spark, path).read()

@@ -134,7 +134,10 @@ def stream_vintage_prices(spark: SparkSession, data_dir: str, batches: int = 3)
 
 @job
 def stream_match_details(spark: SparkSession, data_dir: str, batches: int = 3) -> DataFrame:
-    """Replay search responses and detail documents as two streams, and return each match with its detail, if any."""
+    """Replay search responses and detail documents as two streams, and return each match with its detail, if any.
+
+    A match's detail is the first document for its vintage that was fetched within ten minutes of it.
+    """
     path, tables = f"{output_folder(spark)}/match_details", ["explore_responses", "vintage_details"]
     replay(spark, data_dir, tables, lambda *streams: pair_with_details(*streams, path), batches)
     return pairs_table(spark, path).read()
