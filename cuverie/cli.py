@@ -25,7 +25,6 @@ from cuverie.sinks.tables import Table
 from cuverie.sources.database import read_database_table
 from cuverie.sources.tables import read_stream, read_table
 from cuverie.streaming import bottles, captures, vintages
-from cuverie.streaming.runner import with_state_on_disk
 
 
 class Stream(NamedTuple):
@@ -106,10 +105,10 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Keep a table up to date from the Parquet files that arrive in <inbox>/<input table>/."""
-    stream, session = STREAMS[args.stream], with_state_on_disk(spark)
-    inputs = [read_stream(session, f"{args.inbox}/{name}", name) for name in stream.inputs]
+    stream = STREAMS[args.stream]
+    inputs = [read_stream(spark, f"{args.inbox}/{name}", name) for name in stream.inputs]
     if stream.start is bottles.keep_newest_cleaned:
-        inputs.append(grape_matcher(read_table(session, args.vocabulary, VOCABULARY)))
+        inputs.append(grape_matcher(read_table(spark, args.vocabulary, VOCABULARY)))
     stream.start(*inputs, args.table, every=args.every).awaitTermination()
     return stream.open_table(spark, args.table).read()
 

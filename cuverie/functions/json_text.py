@@ -1,7 +1,9 @@
-"""JSON handling that ``from_json`` alone doesn't give: completeness, and numbers exactly as they were written."""
+"""JSON handling that ``from_json`` alone doesn't give: completeness, tolerant lists, and numbers as written."""
 
 from cuverie.functions import text as T
+from cuverie.functions.sql import literal
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?[0-9][0-9.eE+-]*+"
 
 # In valid JSON, a quote that follows a word character ends a string, and a colon after it makes that string a key.
@@ -18,6 +20,23 @@ def is_object(document: str) -> str:
     return f"coalesce({braced} AND json_array_length(concat('[', {document}, ']')) = 1, false)"
 
 
+def parsed(document: str, fields: str) -> str:
+    """A complete JSON object as a struct of the given fields, whose lists all hold objects.
+
+    A value of the wrong type becomes null. Within a list Spark would give up the other elements too, so a document that
+    doesn't fit is read a second time with such elements replaced by null.
+    """
+    schema = literal(" ".join(f"{fields}, misfit string".split()))
+
+    def read(text: str) -> str:
+        return f"from_json({text}, {schema}, map('columnNameOfCorruptRecord', 'misfit', 'allowSingleQuotes', 'false'))"
+
+    scalar_element = rf"\s*(?:{_STRING}|{_NUMBER}|true|false)(?=\s*[,\]])"
+    up_to_one = rf'\G((?:{_STRING}|[^"\[,]++|[\[,](?!{scalar_element}))*+[\[,])'
+    repaired = T.rewrite(document, up_to_one + scalar_element, "$1null")
+    return f"transform(array({read(document)}), found -> if(found.misfit IS NULL, found, {read(repaired)}))[0]"
+
+
 def numbers_as_strings(document: str) -> str:
     """The document with its numeric members quoted, so that parsing keeps ``14.0`` and ``1.50`` as they are."""
     return T.rewrite(document, f"({_KEY_END})({_NUMBER})", '$1"$2"')

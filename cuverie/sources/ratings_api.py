@@ -34,24 +34,17 @@ def _match_schema(number: str, count: str) -> str:
                 style: struct<name: string, grapes: {_NAMES}, food: {_NAMES}>>>>"""
 
 
-def _detail_schema(number: str, count: str) -> str:
-    wine = f"struct<grapes: {_NAMES}, alcohol: {number}, style: struct<acidity: {number}>>"
-    return f"struct<vintage: struct<id: {count}, wine: {wine}>>"
-
-
-def _parsed(document: str, schema: str) -> str:
-    return f"from_json({document}, {literal(' '.join(schema.split()))}, map('allowSingleQuotes', 'false'))"
-
-
 def _listed(document: str, element: str) -> str:
-    return _parsed(document, f"struct<explore_vintage: struct<matches: array<{element}>>>") + ".explore_vintage.matches"
+    return json_text.parsed(document, f"explore_vintage struct<matches: array<{element}>>") + ".explore_vintage.matches"
 
 
 def _matches_in(document: str, number: str = "double", count: str = "bigint") -> str:
-    # One element that is not an object makes Spark give up the whole list; only then is each parsed on its own.
-    schema = _match_schema(number, count)
-    one_by_one = f"transform({_listed(document, 'string')}, element -> {_parsed('element', schema)})"
-    return f"coalesce({_listed(document, schema)}, {one_by_one})"
+    return _listed(document, _match_schema(number, count))
+
+
+def _detail_in(document: str, number: str = "double", count: str = "bigint") -> str:
+    wine = f"struct<grapes: {_NAMES}, alcohol: {number}, style: struct<acidity: {number}>>"
+    return json_text.parsed(document, f"vintage struct<id: {count}, wine: {wine}>") + ".vintage"
 
 
 # The matches in ``body``: with typed numbers; with null for the zeros that mean "unknown"; with numbers as written.
@@ -63,8 +56,8 @@ WRITTEN_MATCHES = _matches_in(json_text.numbers_as_strings("body"), "string", "s
 MATCH_COUNT = f"array_size({_listed('body', 'string')})"
 
 # The vintage in a detail ``body``: with typed numbers; with numbers as written.
-DETAIL = _parsed("body", _detail_schema("double", "bigint")) + ".vintage"
-WRITTEN_DETAIL = _parsed(json_text.numbers_as_strings("body"), _detail_schema("string", "string")) + ".vintage"
+DETAIL = _detail_in("body")
+WRITTEN_DETAIL = _detail_in(json_text.numbers_as_strings("body"), "string", "string")
 
 
 def matches(responses: DataFrame, parsed: str = MATCHES) -> DataFrame:

@@ -1,6 +1,7 @@
 """Running a stream, and replaying stored tables through one."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -47,15 +48,25 @@ def once_per_batch(table: Table, write: Callable[[DataFrame, str], None]) -> Cal
     return guarded
 
 
-def with_state_on_disk(spark: SparkSession) -> SparkSession:
-    """A session like this one whose streams keep their state in RocksDB, since these jobs never forget a key."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
-    session.conf.set("spark.sql.shuffle.partitions", task_count(spark))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", _STATE_STORE)
-    session.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
-    return session
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep their state in RocksDB, where it may outgrow memory. The session is then restored."""
+    settings = {
+        "spark.sql.shuffle.partitions": task_count(spark),
+        "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def replay(
@@ -73,8 +84,7 @@ def replay(
         writer = rows.selectExpr("*", f"{delivery} AS delivery").write.option("parquet.block.size", _ROW_GROUP_BYTES)
         writer.parquet(f"{folder}/waiting/{name}", partitionBy="delivery")
         Folder(spark, f"{folder}/inbox/{name}").create()
-    session = with_state_on_disk(spark)
-    streams = [read_stream(session, f"{folder}/inbox/{name}", name) for name in tables]
+    streams = [read_stream(spark, f"{folder}/inbox/{name}", name) for name in tables]
     for number in range(batches):
         for name in tables:
             waiting = Folder(spark, f"{folder}/waiting/{name}/delivery={number}")

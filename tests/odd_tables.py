@@ -324,7 +324,7 @@ def match(vintage_id, amount=10.0, former=None, rating=4.0, ratings=5, year=2015
     style = {
         "name": "Style d'ici",
         "grapes": [{"name": "Cot"}, {}, None],
-        "food": [{"name": "Bœuf"}, {"name": "Bœuf"}, {}],
+        "food": ["a, 1]", 0, {"name": "Bœuf"}, {"name": "Bœuf"}, {}, True],
     }
     wine = {"name": "Cuvée Haute", "type_id": 1, "winery": {"name": "Château Œuf"}, "style": style}
     return {

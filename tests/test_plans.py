@@ -58,7 +58,8 @@ def test_the_optimizer_makes_no_copies_of_a_documents_parsing(spark, folders, ta
     matches = plan_of(ratings_api.latest_matches(table("explore_responses"), name="vintage.name"))
     assert matches.count("from_json") == ratings_api.MATCHES.count("from_json")
     assert matches.count("lengthOfJsonArray") == 1
-    assert plan_of(ratings_api.details(table("vintage_details"))).count("from_json") == 1
+    details = plan_of(ratings_api.details(table("vintage_details")))
+    assert details.count("from_json") == ratings_api.DETAIL.count("from_json")
     assert plan_of(quality.api_path_census(spark, folders["sample"])).count("ArrowEvalPython") <= 2
 
 

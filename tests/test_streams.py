@@ -7,7 +7,6 @@ import pytest
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.sources.tables import load, read_stream
 from cuverie.streaming import bottles, captures, vintages
-from cuverie.streaming.runner import with_state_on_disk
 from tests.brute_force import MODELS
 from tests.brute_force.basics import only
 from tests.comparing import assert_same_rows, rows_of, stored_rows
@@ -43,8 +42,8 @@ STREAMS = {
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stream_survives_disorder_a_stop_and_a_repeated_batch(name, spark, folders, inputs, tmp_path):
     start, sources, open_table, side_tables = STREAMS[name]
-    session, path = with_state_on_disk(spark), str(tmp_path / "table")
-    vocabulary = [grape_matcher(load(session, folders["odd"], "business_grape"))] if "clean" in name else []
+    path = str(tmp_path / "table")
+    vocabulary = [grape_matcher(load(spark, folders["odd"], "business_grape"))] if "clean" in name else []
 
     def deliver(number):
         for source in sources:
@@ -54,7 +53,7 @@ def test_a_stream_survives_disorder_a_stop_and_a_repeated_batch(name, spark, fol
             write_table(tmp_path / source / f"{number}.parquet", source, part)
 
     def run():
-        streams = [read_stream(session, str(tmp_path / source), source) for source in sources]
+        streams = [read_stream(spark, str(tmp_path / source), source) for source in sources]
         start(*streams, *vocabulary, path).awaitTermination()
 
     deliver(0)
@@ -76,14 +75,16 @@ def test_a_stream_survives_disorder_a_stop_and_a_repeated_batch(name, spark, fol
 
 
 def test_a_horizon_ignores_only_what_comes_later_than_it(spark, tmp_path):
-    session, path = with_state_on_disk(spark), str(tmp_path / "table")
+    path = str(tmp_path / "table")
     for number, days in enumerate([[20], [20], [19, 1]]):
         rows = [{"capture_id": day, "website": "market", "fetched_at": instant(days=day)} for day in days]
         write_table(tmp_path / "inbox" / f"{number}.parquet", "product_pages", rows)
-        stream = read_stream(session, str(tmp_path / "inbox"), "product_pages")
+        stream = read_stream(spark, str(tmp_path / "inbox"), "product_pages")
         captures.watch_fetches(stream, path, horizon="7 days").awaitTermination()
     counted = {row["hour_start"]: row["attempts"] for row in rows_of(captures.health_table(spark, path).read())}
     assert counted == {instant(minutes=-30, days=day): 1 for day in (19, 20)}
+    assert list(tmp_path.glob("table_checkpoint/state/**/*.changelog"))
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
 
 
 def test_a_stream_keeps_running_and_refuses_to_restart_without_its_checkpoint(spark, inputs, tmp_path):
