@@ -17,7 +17,7 @@ from cuverie.functions.arrays import last
 from cuverie.functions.sql import exprs, named
 from cuverie.learning.models import saved_and_reloaded, write_report
 from cuverie.operators.graphs import with_component
-from cuverie.operators.groups import latest, lookup
+from cuverie.operators.groups import latest, lookup, without_broadcast
 from cuverie.operators.ordered import number_rows
 from cuverie.plans.offers import current_offers
 from cuverie.plans.wines import IS_KEYED, NAMING_FIELDS, UNIT_PRICE, WINE, name_words, with_wine_keys
@@ -145,11 +145,11 @@ def _candidates(profiles: DataFrame) -> DataFrame:
     Comparing each profile with its cue's leader links a whole group without forming the pairs within it.
     """
     standing = "shiftleft(2L * int(complete) + int(in_several_shops), 56) + offers AS standing"
-    cues = _cues(profiles.selectExpr("*", standing))
+    cues = materialize(_cues(profiles.selectExpr("*", standing)).select("cue", "seeks", "profile", "standing"))
     leaders = cues.groupBy("cue").agg(*named(members="count(*)", best="max(standing)")).where("members > 1")
-    shared = materialize(lookup(cues.select("cue", "seeks", "profile", "standing"), leaders, ["cue"], "inner"))
+    shared = materialize(lookup(cues, without_broadcast(leaders), ["cue"], "inner"))
     heads = shared.where("standing = best").groupBy("cue").agg(*named(other="min(profile)"))
-    led = lookup(shared.where("seeks"), heads, ["cue"])
+    led = lookup(shared.where("seeks"), without_broadcast(heads), ["cue"])
     pairs = led.where("profile <> other").select("profile", "other").distinct()
     pairs = lookup(pairs, profiles.selectExpr("profile AS other", "traits AS other_traits"), ["other"], "inner")
     return pairs.join(profiles.select("profile", "traits"), "profile")

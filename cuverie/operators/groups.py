@@ -58,6 +58,11 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def without_broadcast(facts: DataFrame) -> DataFrame:
+    """Mark the facts for a join with exploded rows, whose number Spark underestimates and might then broadcast."""
+    return facts.hint("merge")
+
+
 def among(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], most_bytes: int = _MOST_BROADCAST_BYTES
 ) -> DataFrame:

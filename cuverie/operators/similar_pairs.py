@@ -21,7 +21,7 @@ from pyspark.sql.types import ArrayType
 
 from cuverie.functions.similarity import close_pairs, edit_slack
 from cuverie.functions.sql import exprs, literal, named
-from cuverie.operators.groups import lookup
+from cuverie.operators.groups import lookup, without_broadcast
 from cuverie.schemas import INT, TEXT, record
 from cuverie.workspace import materialize, task_count
 
@@ -81,7 +81,7 @@ def _meetings(signed: DataFrame, texts_per_tile: int) -> DataFrame:
         guests="sort_array(collect_list(if(guest_tile = own_guest_tile, text, NULL)))",
     )
     return (
-        lookup(signed, shared, ["block"], "inner")
+        lookup(signed, without_broadcast(shared), ["block"], "inner")
         .withColumns(own_tiles)
         .selectExpr("*", f"inline(array_union({visits}, if(hosts, {hostings}, array())))")
         .groupBy("block", "host_tile", "guest_tile")

@@ -215,5 +215,5 @@ def grape_synonym_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     matcher = Matcher(known.selectExpr("grape AS target", "candidate"))
     held = grape_shares(_blends(spark, data_dir, *PARSED_SHOPS), matcher).select("id", "grape")
     covered = lookup(held, grapes, ["grape"]).groupBy("component").agg(*named(bottles="count(DISTINCT id)"))
-    described = lookup(grapes, groups.join(covered, "component", "left"), ["component"])
+    described = lookup(grapes, lookup(groups, covered, ["component"]), ["component"])
     return described.selectExpr("grape", "group_name", "members", "coalesce(bottles, 0) AS bottles")

@@ -6,6 +6,7 @@ import pytest
 
 from cuverie.functions.sql import named
 from cuverie.operators.groups import latest, leading, lookup
+from cuverie.operators.similar_pairs import similar_pairs
 from cuverie.plans import cleaning, collection, listings, offers, quality
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.sources import ratings_api
@@ -69,10 +70,16 @@ def test_rows_are_chosen_before_the_shuffle_too(table, plan_of):
     assert re.search("Exchange.*WindowGroupLimit.*Partial", plan_of(leading(bottles, ["url"], "id", 3)), re.DOTALL)
 
 
+def test_signatures_are_not_broadcast_on_an_estimate(spark, plan_of):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10m")
+    assert "Broadcast" not in plan_of(similar_pairs(session.range(50).selectExpr("concat('clos ', id) AS text"), 90))
+
+
 def test_a_lookup_splits_a_hot_key(spark, plan_of):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "32k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
