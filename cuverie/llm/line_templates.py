@@ -19,19 +19,30 @@ from cuverie.llm.columns import TEXT_KEY, packed, unpacked, words
 from cuverie.operators.groups import among, lookup, without_broadcast
 from cuverie.workspace import materialize
 
+
+def _masked(tokens: str) -> str:
+    return f"transform({tokens}, token -> if(token RLIKE '[0-9@]|://', '<*>', token))"
+
+
 _LINES = r"split(text, '\n')"
+_MASKED_TOKENS = evaluated_once(_masked("split(line, ' ')"), "tokens")
+
+# The ``tokens`` at the ``fixed`` places, with a wildcard for each of the others.
+_GAP = "repeat('<*> ', place - coalesce(get(fixed, i - 1), -1) - 1)"
+_TEMPLATE = f"""array_join(transform(fixed, (place, i) -> {_GAP} || get(tokens, place)), ' ')
+    || repeat(' <*>', size(tokens) - 1 - element_at(fixed, -1))"""
 
 
 @dataclass(frozen=True)
 class TemplateTree:
     """How templates are found.
 
-    The first ``leading_tokens`` choose a line's leaf. A template fixes at least ``fixed_percent`` of its tokens, and it
-    recurs if ``min_documents`` different texts hold it.
+    One or more ``leading_tokens`` choose a line's leaf. A template fixes them and at least ``fixed_percent`` of the
+    other tokens, and it recurs if ``min_documents`` different texts hold it.
     """
 
     leading_tokens: int = 2
-    fixed_percent: int = 60
+    fixed_percent: int = 50
     min_documents: int = 3
 
 
@@ -75,10 +86,6 @@ def _recurring(uses: DataFrame, tree: TemplateTree) -> DataFrame:
     return counted.where(f"n_texts >= {tree.min_documents}")
 
 
-def _masked(tokens: str) -> str:
-    return f"transform({tokens}, token -> if(token RLIKE '[0-9@]|://', '<*>', token))"
-
-
 def _template_uses(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """(template, text_key, doc_id, line_numbers) for the lines of leaves with enough documents to hold a template."""
     lines = docs.selectExpr("doc_id", f"{TEXT_KEY} AS text_key", "text")
@@ -92,31 +99,26 @@ def _template_uses(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     crowded = lines.groupBy("leaf").agg(*named(enough=enough)).where("enough")
     per_text = among(lines, crowded, ["leaf"]).groupBy("leaf", "line", "text_key")
     candidates = materialize(per_text.agg(*named(doc_id="min(doc_id)", line_numbers="collect_set(number)")))
-
     candidates = candidates.withColumns(exprs(line_key="xxhash64(line)"))
-    generalised = lookup(candidates, _templates(candidates, tree), ["leaf", "line_key"])
-    uses = generalised.groupBy(*named(template="coalesce(template, line)"), "text_key")
-    return materialize(uses.agg(*named(doc_id="min(doc_id)", line_numbers="flatten(collect_list(line_numbers))")))
 
+    tokenized = lookup(candidates, _fixed_positions(candidates, tree), ["line_key"]).selectExpr("*", _MASKED_TOKENS)
+    uses = tokenized.selectExpr("*", evaluated_once(_TEMPLATE, "generalised"))
+    # A template must fix a token with a letter, or all rows of figures of one width would count as the same line.
+    uses = uses.groupBy(*named(template=r"if(generalised RLIKE r'\p{L}', generalised, line)"), "text_key")
+    return materialize(uses.agg(*named(doc_id="min(doc_id)", line_numbers="flatten(collect_list(line_numbers))")))
 
-def _templates(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(leaf, line_key, template) for the lines that share enough tokens with their leaf; others stand for themselves.
 
-    A template must fix a token with a letter, or all rows of figures of one width would count as the same line.
-    """
-    lines = candidates.groupBy("leaf", "line_key", "line").agg(*named(texts="count(*)"))
-    lines = lines.selectExpr("* EXCEPT (line)", evaluated_once(_masked("split(line, ' ')"), "tokens"))
-    cells = lines.selectExpr("* EXCEPT (tokens)", "size(tokens) AS width", "posexplode(tokens) AS (position, token)")
-    place = ["leaf", "position", "token"]
-    common = cells.groupBy(*place).agg(*named(support="sum(texts)")).where(f"support >= {tree.min_documents}")
-    shared = lookup(cells, without_broadcast(common), place, "inner").groupBy("leaf", "line_key", "width")
-    shared = shared.agg(*named(cells="sort_array(collect_list(struct(position, token, support)))"))
-
-    # The bar is the support that the required share of the line's tokens reaches; null if too few are common at all.
-    bar = f"get(sort_array(cells.support, false), int(ceil(width * {tree.fixed_percent} / 100)) - 1)"
-    shared = shared.selectExpr("*", evaluated_once(bar, "bar")).where("bar IS NOT NULL")
-    shared = shared.selectExpr("*", evaluated_once("filter(cells, cell -> cell.support >= bar)", "fixed"))
-    skipped = "cell.position - coalesce(get(fixed, i - 1).position, -1) - 1"
-    body = f"array_join(transform(fixed, (cell, i) -> repeat('<*> ', {skipped}) || cell.token), ' ')"
-    template = f"{body} || repeat(' <*>', width - 1 - element_at(fixed, -1).position)"
-    return shared.selectExpr("leaf", "line_key", f"{template} AS template").where(r"template RLIKE r'\p{L}'")
+def _fixed_positions(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
+    """(line_key, fixed) for the lines that share enough tokens with their leaf. The others stand for themselves."""
+    lines = candidates.groupBy("leaf", "line_key", "line").agg(*named(texts="count(*)")).selectExpr("*", _MASKED_TOKENS)
+    cells = lines.selectExpr("leaf", "line_key", "texts", "size(tokens) AS width", "posexplode(tokens) AS (place, token)")
+    cells = cells.where(f"place >= {tree.leading_tokens}").withColumns(exprs(cell="xxhash64(leaf, place, token)"))
+    common = cells.groupBy("cell").agg(*named(support="sum(texts)")).where(f"support >= {tree.min_documents}")
+    shared = lookup(cells, without_broadcast(common), ["cell"], "inner").groupBy("line_key", "width")
+    shared = shared.agg(*named(cells="sort_array(collect_list(struct(place, support)))"))
+
+    # The bar is the support that the required share of the tokens reaches; null if too few are common at all.
+    required = f"int(ceil((width - {tree.leading_tokens}) * {tree.fixed_percent} / 100))"
+    shared = shared.selectExpr("*", evaluated_once(f"get(sort_array(cells.support, false), {required} - 1)", "bar"))
+    fixed = f"sequence(0, {tree.leading_tokens - 1}) || filter(cells, cell -> cell.support >= bar).place"
+    return shared.where("bar IS NOT NULL").selectExpr("line_key", f"{fixed} AS fixed")

@@ -22,7 +22,7 @@ _SORTED_WINDOWS = f"""sort_array(transform(
 _REPEATED_WINDOWS = "filter(windows, (w, i) -> w.content IN (get(windows, i - 1).content, get(windows, i + 1).content))"
 _REPEATED_POSITIONS = f"flatten(transform({_REPEATED_WINDOWS}, w -> sequence(w.start, w.start + {_WINDOW - 1})))"
 
-# What is counted in each text. ``lines`` are those that hold a word, without the white space around them.
+# What is counted in each text. ``lines`` are those that hold a word, and ``trimmed`` lack the white space around them.
 MEASUREMENTS = {
     "n_words": "size(words)",
     "word_chars": "length(array_join(words, ''))",
@@ -32,9 +32,9 @@ MEASUREMENTS = {
     "n_lines": "size(lines)",
     "n_capitals": r"regexp_count(text, r'\p{Lu}')",
     "n_letterless_words": r"regexp_count(concat(' ', text), r'\s[^\s\p{L}]++(?!\S)')",
-    "n_bullet_lines": "size(filter(lines, line -> left(line, 1) IN ('-', '*', '•', '‣', '◦')))",
-    "n_ellipsis_lines": "size(filter(lines, line -> endswith(line, '...') OR endswith(line, '…')))",
-    "n_finished_lines": "size(filter(lines, line -> contains('.!?\"»”。！？', right(line, 1))))",
+    "n_bullet_lines": "size(filter(trimmed, line -> left(line, 1) IN ('-', '*', '•', '‣', '◦')))",
+    "n_ellipsis_lines": "size(filter(trimmed, line -> endswith(line, '...') OR endswith(line, '…')))",
+    "n_finished_lines": "size(filter(trimmed, line -> contains('.!?\"»”。！？', right(line, 1))))",
 }
 
 # When each rule fails. A rule's bit is its place here, so new rules go at the end and stored ledgers stay readable.
@@ -90,12 +90,13 @@ BASE_POLICY, CURRENT_POLICY = POLICIES[0], POLICIES[-1]
 
 def _audited(docs: DataFrame) -> DataFrame:
     """The packed documents with their measurements and ``failed_bits``."""
-    blanks = literal(" \t\v\f\r")
-    lines = f"array_remove(transform(split(text, '\\n'), line -> btrim(line, {blanks})), '')"
+    trim = "btrim(line, " + literal(" \t\v\f\r") + ")"
+    lines = f"filter(split(text, '\\n'), line -> {trim} <> '')"
     parts = packed(docs, text="coalesce(text, '')").withColumns(exprs(words=words("text"), lines=lines))
+    parts = parts.withColumns(exprs(windows=_SORTED_WINDOWS, trimmed=f"transform(lines, line -> {trim})"))
     figures = ", ".join(f"bigint({sql}) AS {name}" for name, sql in MEASUREMENTS.items())
     # A generator keeps the optimizer from copying the measurements into later filters and so taking them again.
-    measured = parts.withColumns(exprs(windows=_SORTED_WINDOWS)).selectExpr("row", f"inline(array(struct({figures})))")
+    measured = parts.selectExpr("row", f"inline(array(struct({figures})))")
     bits = " | ".join(f"if({fails}, {BITS[name]}L, 0L)" for name, fails in RULES.items())
     return measured.withColumns(exprs(failed_bits=bits))
 

@@ -1,17 +1,58 @@
 """Each operator applied, with its usual parameters, to a whole table in a folder of ``<table>.parquet``."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuverie.llm import line_templates, mixing, quality_rules
+from cuverie.functions.sql import exprs
+from cuverie.llm import quality_rules
+from cuverie.llm.columns import in_fold
+from cuverie.llm.language_id import identify_languages, train_language_identifier
+from cuverie.llm.language_model import score_texts, train_language_model
+from cuverie.llm.line_templates import drop_recurring_lines
+from cuverie.llm.main_text import extract_main_text
+from cuverie.llm.mixing import plan_mix
+from cuverie.llm.near_duplicates import near_duplicate_groups
+from cuverie.llm.piece_model import load_piece_model
+from cuverie.llm.quality_classifier import score_quality, train_quality_classifier
+from cuverie.llm.similar_vectors import similar_vector_groups
 from cuverie.llm.tables import load
+from cuverie.llm.tokenization import encode_documents
 from cuverie.operators.ordered import number_rows
 from cuverie.workspace import materialize
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the lines whose template recurs across documents."""
-    return line_templates.drop_recurring_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+    return drop_recurring_lines(load(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def score_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a model of nine tenths of the documents, beside its unigram score."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(0, 10)
+    model = train_language_model(docs.where(f"NOT {held_out}"))
+    scored = score_texts(docs, model).withColumns(exprs(held_out=held_out, train_tokens=f"{model.train_tokens}L"))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+
+
+def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, learned from three quarters of the documents."""
+    docs, held_out = load(spark, data_dir, "documents"), in_fold(2, 4)
+    model = train_language_identifier(docs.where(f"NOT {held_out}"))
+    predicted = identify_languages(docs.select("doc_id", "text"), model)
+    return predicted.selectExpr("doc_id", f"{held_out} AS held_out", "lang_pred", "score", "lang_share")
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    docs = load(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_documents(docs, load_piece_model(model_path), verify=True).drop("text")
+
+
+def extract_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(load(spark, data_dir, "pages").select("page_id", "url", "html")).drop("html")
 
 
 def _quality_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +72,11 @@ def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per policy and rule, the documents that fail it and those that lifting it alone would bring back."""
+    return quality_rules.ablation(_quality_ledger(spark, data_dir))
+
+
 def cycling_weights(docs: DataFrame) -> DataFrame:
     """The weights 1, 2, 3, 1, 2, ... for the sources in code point order, null last."""
     numbered = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")], "number")
@@ -40,4 +86,27 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of the corpus's own size takes from each document, with ``cycling_weights``."""
     docs = load(spark, data_dir, "documents").select("doc_id", "text", "source")
-    return mixing.plan_mix(docs, cycling_weights(docs)).accounts()
+    return plan_mix(docs, cycling_weights(docs)).accounts()
+
+
+def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being of good quality, learned from three quarters of the labels."""
+    docs, held_out = load(spark, data_dir, "documents").select("doc_id", "text"), in_fold(2, 4)
+    model = train_quality_classifier(docs, load(spark, data_dir, "labels").where(f"NOT {held_out}"))
+    return score_quality(docs, model).selectExpr("doc_id", f"{held_out} AS held_out", "score", "predicted")
+
+
+def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates, at 85% of shared five-word shingles."""
+    return near_duplicate_groups(load(spark, data_dir, "documents"))
+
+
+def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links and group within its label, at a cosine of 0.98."""
+    return similar_vector_groups(load(spark, data_dir, "embeddings"))
+
+
+def equivalent_sql() -> dict[str, str]:
+    """For the queries that have one, a DuckDB statement of the same result over views named like the tables."""
+    files = (resources.files(__package__) / "sql").iterdir()
+    return {file.name.removesuffix(".sql"): file.read_text(encoding="utf-8") for file in files}
