@@ -80,6 +80,11 @@ def from_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """A list per row."""
+    return pa.ListArray.from_arrays(matrix.shape[1] * np.arange(len(matrix) + 1), matrix.ravel())
+
+
 def offsets_of(counts: np.ndarray) -> np.ndarray:
     """Where runs of these lengths meet when laid end to end, from 0 to the total."""
     return np.concatenate([[0], np.cumsum(counts)])

@@ -2,7 +2,7 @@
 
 A leaf is predicted in three steps of 16 choices each: its class, its subclass and its place there. Each step is a
 maximum-entropy model whose logits are the log prior of the choices plus one row of weights per feature. The row is
-found by hashing the feature together with the choices made so far, so the table has a fixed size (Mikolov et al., 2011).
+found by hashing the feature with the choices made so far, so the table has a fixed size (Mikolov et al., 2011).
 """
 
 from typing import NamedTuple

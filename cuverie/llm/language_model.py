@@ -89,9 +89,8 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     A null or empty text is one end mark, a repeated row counts again, and ids only serve to shuffle the rows.
     """
     parts = docs.select("text").mapInArrow(_count_tokens, "token string, ending long, uses long")
-    counts, totals = measured(
-        parts.groupBy("token", "ending").agg(*named(uses="sum(uses)")), tokens="coalesce(sum(uses), 0)", kinds="count(*)"
-    )
+    counts = parts.groupBy("token", "ending").agg(*named(uses="sum(uses)"))
+    counts, totals = measured(counts, tokens="coalesce(sum(uses), 0)", kinds="count(*)")
     vocabulary = _vocabulary(counts, training.common_tokens)
     softmax = ClassSoftmax.untrained(vocabulary.masses, training.table_bits)
     shards = min(1 + totals["tokens"] // (training.syncs * training.tokens_per_shard), training.most_shards)
@@ -104,7 +103,7 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
 
 
 def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Per row: doc_id, n_tokens, the ``n_known`` of them seen in training, ``base_score``, ``score`` and ``perplexity``.
+    """Per row: doc_id, n_tokens, the ``n_known`` of them seen in training, base_score, score and perplexity.
 
     ``score`` is the model's log10 probability of the whole text, and ``base_score`` that of the smoothed unigram model.
     A null or empty text is scored as one end mark, and a model that has seen no rows knows no token but still scores.
@@ -116,7 +115,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
         docs.select("doc_id", "text"), "text", results, lambda texts: _score(texts, vocabulary, softmax), _MODEL_BYTES
     )
     scored = materialize(scored.drop("text").withColumns(exprs(row_id="monotonically_increasing_id()")))
-    rare = lookup(scored.selectExpr("row_id", "explode(rare) AS token"), without_broadcast(model.counts), ["token"], "inner")
+    rare = scored.selectExpr("row_id", "explode(rare) AS token")
+    rare = lookup(rare, without_broadcast(model.counts), ["token"], "inner")
     # Rare tokens are first scored as unseen. Those that have a count are raised by the ratio to that.
     found = rare.groupBy("row_id").agg(*named(n_found="count(*)", log_found=f"sum(log10(1 + uses / {SMOOTHING}D))"))
     log_counts = f"log_common + size(rare) * log10({SMOOTHING}D) + coalesce(log_found, 0)"
@@ -169,7 +169,8 @@ def _vocabulary(counts: DataFrame, most_tokens: int) -> Vocabulary:
 
     The tokens are taken in whole bands of like counts, of which there are a few hundred, so nothing needs sorting.
     """
-    banded = counts.where(f"octet_length(token) <= {_LONGEST_COMMON_BYTES}").withColumns(exprs(band="int(8 * log2(uses))"))
+    short = counts.where(f"octet_length(token) <= {_LONGEST_COMMON_BYTES}")
+    banded = short.withColumns(exprs(band="int(8 * log2(uses))"))
     sizes = sorted(banded.groupBy("band").count().collect(), reverse=True)
     fitting = np.searchsorted(np.cumsum([size for _, size in sizes]), most_tokens, side="right")
     common = banded.where(f"band > {sizes[fitting].band}") if fitting < len(sizes) else banded
@@ -212,5 +213,5 @@ def _score(texts: pa.Array, vocabulary: Vocabulary, softmax: ClassSoftmax) -> li
     common, starts = uses > 0, batches.offsets_of(tokens.counts)[:-1]
     per_token = common.astype(np.int64), log_leaves, common * np.log10(uses + SMOOTHING)
     n_common, *logs = (np.add.reduceat(values, starts) for values in per_token)
-    rare = tokens.distinct.take(tokens.codes[~common])
-    return [tokens.counts, n_common, *logs, pa.ListArray.from_arrays(batches.offsets_of(tokens.counts - n_common), rare)]
+    offsets, rare = batches.offsets_of(tokens.counts - n_common), tokens.distinct.take(tokens.codes[~common])
+    return [tokens.counts, n_common, *logs, pa.ListArray.from_arrays(offsets, rare)]

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cuverie.llm import batches
-from cuverie.llm.page_lines import Element, Line, page_lines
+from cuverie.llm.page_lines import Element, page_lines
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
@@ -90,11 +90,15 @@ def stretches(weights: list[int], places: list, window: int) -> list[Stretch]:
     lengths = [0 if number is None else weights[number] for number in column] + [0] * window
     totals = list(accumulate(lengths, initial=0))
     sums = [after - before for before, after in zip(totals, totals[window:])]
-    runs = (list(run) for risen, run in groupby(range(len(sums)), lambda row: sums[row] > 0) if risen)
-    return [
-        Stretch(column[run[0] + window - 1], column[run[-1]] + 1, totals[run[-1] + 1] - totals[run[0]], max(sums[row] for row in run))
-        for run in runs
-    ]
+    found = []
+    for risen, rows in groupby(range(len(sums)), lambda row: sums[row] > 0):
+        if risen:
+            rows = list(rows)
+            # The first window of the run ends with its first text, and the last window begins with its last.
+            first, last = rows[0] + window - 1, rows[-1]
+            weight, peak = totals[last + 1] - totals[first], max(sums[rows[0] : last + 1])
+            found.append(Stretch(column[first], column[last] + 1, weight, peak))
+    return found
 
 
 def _place(container: Element) -> tuple:

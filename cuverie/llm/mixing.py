@@ -30,7 +30,7 @@ class Mix:
     served: DataFrame
 
     def accounts(self) -> DataFrame:
-        """Per document: doc_id, size, source_size, target, the words ``taken``, source, and its number of ``copies``."""
+        """Per document: doc_id, size, source_size, target, the words ``taken``, source, and the ``copies`` taken."""
         uses = self.served.groupBy("key", "twin").agg(*named(copies="count(*)"))
         counted = self.members.join(uses, ["key", "twin"], "left").fillna({"copies": 0})
         return counted.selectExpr(

@@ -53,13 +53,14 @@ class Similarity:
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Per row: doc_id, n_shingles, ``component_id``, the smallest id that links lead to, and ``kept``, if it is its own.
+    """Per row: doc_id, n_shingles, ``component_id`` (the smallest id that links lead to) and ``kept`` (if its own).
 
     A null, empty or blank text has no shingles and is linked with nothing. Texts are compared whole, and a similarity
     exactly at the threshold links. Repeated rows get the same answer; rows that merely share an id are separate
     documents. Null ids name a group only if it has no other. Columns other than doc_id and text are ignored.
     """
-    return _grouped(docs, similarity).selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
+    grouped = _grouped(docs, similarity)
+    return grouped.selectExpr("doc_id", "n_shingles", "component_id", "doc_id <=> component_id AS kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -79,7 +80,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     prints = materialize(_fingerprints(texts, similarity))
     nodes = earliest(prints.where("n_shingles > 0"), _SET, ["doc_id IS NULL", *_DOCUMENT])
     nodes = materialize(nodes.withColumns(exprs(node="monotonically_increasing_id()")))
-    groups = with_component_ids(nodes.selectExpr(*_SET, "node", "doc_id AS first_id"), _linked(nodes, texts, similarity))
+    labels = _linked(nodes, texts, similarity)
+    groups = with_component_ids(nodes.selectExpr(*_SET, "node", "doc_id AS first_id"), labels)
     known = prints.select(*_DOCUMENT, *_SET, "n_shingles")
     wordless = known.where("n_shingles = 0").withColumns(exprs(component="bigint(NULL)", component_id="doc_id"))
     worded = lookup(known.where("n_shingles > 0"), groups.select(*_SET, "component", "component_id"), _SET)
@@ -89,8 +91,8 @@ def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
 def _fingerprints(texts: DataFrame, similarity: Similarity) -> DataFrame:
     def fingerprint(chunk: pa.Array) -> list:
         sets = shingle_sets(chunk, similarity.shingle_words)
-        buckets = sets.buckets(similarity.bands, similarity.permutations_per_band).ravel()
-        return [sets.sizes, *sets.digests(), pa.ListArray.from_arrays(similarity.bands * np.arange(len(chunk) + 1), buckets)]
+        buckets = sets.buckets(similarity.bands, similarity.permutations_per_band)
+        return [sets.sizes, *sets.digests(), batches.as_lists(buckets)]
 
     results = "n_shingles long, set_high long, set_low long, buckets array<long>"
     weighed = texts.withColumns(exprs(weight=f"octet_length(text) + {_BYTES_PER_NODE}L"))

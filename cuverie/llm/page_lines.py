@@ -43,7 +43,7 @@ _LEAST_WRAPPED_CHARS = 200
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element. ``chars`` counts the text inside it that is no link, and ``lines`` those lines that aren't stripped."""
+    """``chars`` counts the text inside an element that is no link, and ``lines`` its lines that aren't stripped."""
 
     tag: str = ""
     classes: str = ""

@@ -5,6 +5,7 @@ would leave every two neighbouring pieces as they are, which is exactly what mer
 """
 
 import math
+from collections.abc import Iterable
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,7 @@ from cuverie.llm.piece_model import PieceModel
 # UTF-8 never uses this byte, so no piece reaches across it.
 SEPARATOR = 0xFF
 
+_ID_BITS = 22
 _MOST_REMEMBERED_PAIRS = 1 << 19
 
 
@@ -48,8 +50,8 @@ class Segmenter:
 
     def segment(self, text: np.ndarray) -> np.ndarray:
         """The ids of the pieces of a text that is not empty."""
-        edges = zip(*map(memoryview, self.edges(text)))
-        last_pieces = self._relax_scores(edges, len(text)) if self.stable_pairs is None else self._relax_pairs(edges, len(text))
+        relax = self._relax_scores if self.stable_pairs is None else self._relax_pairs
+        last_pieces = relax(zip(*map(memoryview, self.edges(text))), len(text))
         path, position, lengths = [], len(text), self.lengths.tolist()
         while position:
             path.append(last_pieces[position])
@@ -59,7 +61,8 @@ class Segmenter:
     def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and id of each occurrence of a piece, by end and then start. Bytes in none stand alone."""
         suffixes = suffix_array(text, self.width)
-        prefixes = sliding_window_view(np.pad(text, (0, self.width)), self.width)[suffixes].view(self.lowest.dtype).ravel()
+        windows = sliding_window_view(np.pad(text, (0, self.width)), self.width)
+        prefixes = windows[suffixes].view(self.lowest.dtype).ravel()
         first, after = np.searchsorted(prefixes, self.lowest), np.searchsorted(prefixes, self.highest, side="right")
         starts = suffixes[first.repeat(after - first) + batches.places(after - first)]
         pieces = self.ids.repeat(after - first)
@@ -68,11 +71,11 @@ class Segmenter:
         bare = np.flatnonzero(np.cumsum(opened - closed)[:-1] == 0)
         starts, pieces = np.concatenate([starts, bare]), np.concatenate([pieces, self.byte_ids[text[bare]]])
         lengths = self.lengths[pieces]
-        keys = np.sort((starts + lengths) << 32 | (self.width - lengths) << 22 | pieces)
-        ends, pieces = keys >> 32, keys & (1 << 22) - 1
+        keys = np.sort((starts + lengths) << 32 | (self.width - lengths) << _ID_BITS | pieces)
+        ends, pieces = keys >> 32, keys & (1 << _ID_BITS) - 1
         return ends - self.lengths[pieces], ends, pieces
 
-    def _relax_scores(self, edges, size: int) -> list[int]:
+    def _relax_scores(self, edges: Iterable[tuple[int, int, int]], size: int) -> list[int]:
         """For each position, the last piece of the highest-scoring path to it."""
         scores, last_pieces, best = self.scores, [-1] * (size + 1), [0.0] + [-math.inf] * size
         for start, end, piece in edges:
@@ -80,17 +83,17 @@ class Segmenter:
                 best[end], last_pieces[end] = total, piece
         return last_pieces
 
-    def _relax_pairs(self, edges, size: int) -> list[int]:
+    def _relax_pairs(self, edges: Iterable[tuple[int, int, int]], size: int) -> list[int]:
         """For each position, the last piece of the path of stable pairs to it."""
         stable, last_pieces = self.stable_pairs, [int(self.byte_ids[SEPARATOR])] + [-1] * size
         for start, end, piece in edges:
-            if last_pieces[end] < 0 and stable[last_pieces[start] << 22 | piece]:
+            if last_pieces[end] < 0 and stable[last_pieces[start] << _ID_BITS | piece]:
                 last_pieces[end] = piece
         return last_pieces
 
 
 class _StablePairs(dict):
-    """Whether merging the characters of two pieces gives back just those two, remembered by ``left << 22 | right``."""
+    """Whether merging the characters of two pieces gives back just those two, remembered by their packed ids."""
 
     def __init__(self, model: PieceModel):
         self.texts = {piece: model.surfaces[piece].decode() for piece in model.text_ids}
@@ -100,7 +103,7 @@ class _StablePairs(dict):
     def __missing__(self, pair: int) -> bool:
         if len(self) >= _MOST_REMEMBERED_PAIRS:
             self.clear()
-        self[pair] = stable = self._is_stable(*divmod(pair, 1 << 22))
+        self[pair] = stable = self._is_stable(*divmod(pair, 1 << _ID_BITS))
         return stable
 
     def _is_stable(self, left: int, right: int) -> bool:

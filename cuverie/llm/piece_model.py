@@ -37,7 +37,8 @@ def load_piece_model(path: str | None = None) -> PieceModel:
     It must be a lossless BPE or unigram model: one with byte fallback that normalises nothing and splits at spaces.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
-    parts = [(number, dict(_fields(part))) for number, part in _fields(Path(path).read_bytes()) if number <= _NORMALIZER]
+    stored = Path(path).read_bytes()
+    parts = [(number, dict(_fields(part))) for number, part in _fields(stored) if number <= _NORMALIZER]
     trainer, normalizer = (
         {key: value for number, part in parts if number == wanted for key, value in part.items()}
         for wanted in (_TRAINER, _NORMALIZER)

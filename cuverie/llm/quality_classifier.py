@@ -133,7 +133,7 @@ def _sample(
     chosen = targets.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(luck).limit(training.sample_rows)
 
     def pooled_rows(texts: pa.Array) -> list:
-        return [pa.ListArray.from_arrays(POOLED_SIZE * np.arange(len(texts) + 1), pool(texts, context_vectors).ravel())]
+        return [batches.as_lists(pool(texts, context_vectors))]
 
     rows = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = batches.with_computed(rows, "text", "pooled array<float>", pooled_rows).drop("text")

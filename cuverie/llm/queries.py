@@ -33,7 +33,7 @@ def score_by_language_model(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = load(spark, data_dir, "documents"), in_fold(0, 10)
     model = train_language_model(docs.where(f"NOT {held_out}"))
     scored = score_texts(docs, model).withColumns(exprs(held_out=held_out, train_tokens=f"{model.train_tokens}L"))
-    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity")
+    return scored.select("doc_id held_out n_tokens n_known train_tokens base_score score perplexity".split())
 
 
 def predict_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,8 +22,8 @@ POOLED_SIZE = 3 * DIMENSIONS + 3
 _WORDS_AT_ONCE = 2048
 
 # A bit for each kind of byte: small letter or beyond ASCII, capital, digit, sentence punctuation, and anything else.
-_KINDS = (rb"[a-z\x80-\xff]", rb"[A-Z]", rb"[0-9]", rb"[.,;:'()-]", rb"(?s).")
-_KIND_BITS = np.array([1 << [bool(re.match(kind, bytes([byte]))) for kind in _KINDS].index(True) for byte in range(256)])
+_KINDS = re.compile(rb"([a-z\x80-\xff])|([A-Z])|([0-9])|([.,;:'()-])|(.)", re.DOTALL)
+_KIND_BITS = np.array([1 << (kind.lastindex - 1) for kind in _KINDS.finditer(bytes(range(256)))])
 
 
 def learn_context_vectors(docs: DataFrame, table_bits: int = 16) -> np.ndarray:

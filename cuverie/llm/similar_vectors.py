@@ -171,7 +171,8 @@ def _promising(block: _Block, rows: np.ndarray, columns: np.ndarray, threshold:
     partial = np.where(rows[:, None] < columns, block.offsets[rows, None] + block.offsets[columns], -np.inf)
     for start, end in pairwise([0, *ends]):
         partial += block.rotated[rows, start:end] @ block.rotated[columns, start:end].T
-        hopeful = partial + np.outer(block.suffix_norms[rows, end], block.suffix_norms[columns, end]) >= threshold - _SLACK
+        most_to_come = np.outer(block.suffix_norms[rows, end], block.suffix_norms[columns, end])
+        hopeful = partial + most_to_come >= threshold - _SLACK
         live_rows, live_columns = hopeful.any(axis=1), hopeful.any(axis=0)
         rows, columns, partial = rows[live_rows], columns[live_columns], partial[live_rows][:, live_columns]
         if not len(rows):

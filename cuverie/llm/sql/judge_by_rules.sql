@@ -40,5 +40,6 @@ SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, fail
        list_sum(list_transform(fails, lambda failed, place: failed::INTEGER << (place - 1)))::BIGINT AS failed_bits,
        coalesce(array_to_string(list_filter(
            ['too_short', 'repetitive', 'symbol_heavy', 'shouting', 'odd_word_length', 'repeated_lines', 'few_letters',
-            'bullet_list', 'trailing_off', 'unfinished_lines'], lambda name, place: fails[place]), ','), '') AS failed_rules
+            'bullet_list', 'trailing_off', 'unfinished_lines'],
+           lambda name, place: fails[place]), ','), '') AS failed_rules
 FROM judged

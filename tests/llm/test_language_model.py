@@ -2,7 +2,6 @@ import math
 import random
 import zlib
 from collections import Counter
-from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -60,9 +59,10 @@ def test_skip_features_are_learned_and_the_layout_of_the_rows_does_not_matter(sp
 @pytest.mark.parametrize("common_tokens", [Training.common_tokens, 5])
 def test_counts_are_exact_whether_sent_or_joined(spark, common_tokens):
     learned = AWKWARD[:-2]
-    model = train_language_model(documents(spark, learned), replace(Training(table_bits=14), common_tokens=common_tokens))
+    model = train_language_model(documents(spark, learned), Training(table_bits=14, common_tokens=common_tokens))
     expected, total = unigram_scorer(row[1] for row in learned)
-    found = score_texts(documents(spark, AWKWARD).selectExpr("*", "1 AS rare", "2 AS row_id", "3 AS score"), model).collect()
+    clashing = documents(spark, AWKWARD).selectExpr("*", "1 AS rare", "2 AS row_id", "3 AS score")
+    found = score_texts(clashing, model).collect()
     assert model.train_tokens == total and len(found) == len(AWKWARD)
     assert all((doc_id, *expected(text)) in [row[:4] for row in found] for doc_id, text, *_ in AWKWARD)
     assert all(-math.inf < row.score < 0 for row in found)

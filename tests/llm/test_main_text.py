@@ -24,12 +24,14 @@ LAYOUTS = {
     "cryptic": f'<div class="a">{BODY}</div><div class="b">' + f'<div class="c"><p>Ann<p>{REMARK}</div>' * 4 + "</div>",
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{NOTICE}</table>",
     "divs": f'<div class="x">{NOTICE}</div><div>' + BODY.replace("<p>", '<div class="p">').replace("</p>", "</div>"),
-    "split": f'<div class="t"><h1>{TITLE}</h1><p>{FIRST}</div><div class="ad">Buy</div><div class="t"><p>{SECOND}<p>{LAST}',
+    "split": f'<div class="t"><h1>{TITLE}</h1><p>{FIRST}</div><div class="ad">Buy</div>'
+    f'<div class="t"><p>{SECOND}<p>{LAST}',
     "interrupted": "<article>" + BODY.replace("</p>", '</p><div class="ad-slot">Buy now</div><form>Sign up</form>'),
     "nested": f"<article><header><h1>{TITLE}</h1></header><div><p>{FIRST}</div><section><div>{SECOND}</div></section>"
     f"{LAST}<article>{REMARK}</article></article><div>{REMARK}</div>",
     "byline": f'<div><h1>{TITLE}</h1><div class="by">By Ann</div><div><p>{FIRST}<p>{SECOND}<p>{LAST}</div></div>',
-    "wrapped": f'<form><div class="layout has-sidebar"><div>{BODY}</div><div role="complementary">{NOTICE}</div></form>',
+    "wrapped": f'<form><div class="layout has-sidebar"><div>{BODY}</div>'
+    f'<div role="complementary">{NOTICE}</div></form>',
     "unclosed": f"<nav>{LINKS}<article>{BODY}</article>",
     "flat": f"Welcome{LINKS}{BODY}{LINKS}<p>Imprint",
 }

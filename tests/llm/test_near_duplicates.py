@@ -46,7 +46,8 @@ def test_groups_equal_a_comparison_of_all_pairs_at_any_block_size(spark, block_b
 
 def test_awkward_rows_short_texts_and_the_exact_threshold(spark):
     words = [f"w{number}" for number in range(60)]
-    texts = ["Two Words", "two\twords", "words two", "É", "é", *map(" ".join, (words[:24], words[:21], words[30:55], words[30:51]))]
+    texts = ["Two Words", "two\twords", "words two", "É", "é"]
+    texts += map(" ".join, (words[:24], words[:21], words[30:55], words[30:51]))
     rows = [*AWKWARD, document(None, prose(4, 70) + " more"), *(document(20 + n, text) for n, text in enumerate(texts))]
     found = near_duplicate_groups(documents(spark, rows)).collect()
     assert bag(found) == bag(plain_groups(rows))

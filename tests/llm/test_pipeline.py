@@ -37,7 +37,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 
 
 def test_awkward_rows_and_clashing_columns_pass_through_every_stage(spark):
-    docs = documents(spark, AWKWARD).selectExpr("*", *(f"'{name}' AS {name}" for name in CLASHING), "map(1, 2) AS `a.b`")
+    extras = [f"'{name}' AS {name}" for name in CLASHING]
+    docs = documents(spark, AWKWARD).selectExpr("*", *extras, "map(1, 2) AS `a.b`")
     given, sizes = {str(row) for row in docs.collect()}, {}
     for name, stage in STAGES[:-1]:
         result = stage(spark, docs, "")

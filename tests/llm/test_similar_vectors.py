@@ -9,7 +9,8 @@ from tests.llm.corpora import bag, smallest_reachable
 
 
 def vectors(spark, rows):
-    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), "vec_id long, embedding array<double>, label int")
+    schema = "vec_id long, embedding array<double>, label int"
+    return spark.createDataFrame(spark.sparkContext.parallelize(rows, 2), schema)
 
 
 def plain_groups(rows):
@@ -23,8 +24,8 @@ def plain_groups(rows):
         comparable = labels[i] is not None and labels[i] == labels[j] and units[i] is not None and units[j] is not None
         return bool(i != j and comparable and len(units[i]) == len(units[j]) and units[i] @ units[j] >= 0.98)
 
-    firsts = smallest_reachable(ids, linked)
-    return [(ids[i], sum(linked(i, j) for j in range(len(ids))), firsts[i], ids[i] == firsts[i]) for i in range(len(ids))]
+    firsts, everyone = smallest_reachable(ids, linked), range(len(ids))
+    return [(ids[i], sum(linked(i, j) for j in everyone), firsts[i], ids[i] == firsts[i]) for i in everyone]
 
 
 @pytest.mark.parametrize("block_rows", [4096, 40])

@@ -15,7 +15,7 @@ from cuverie.llm.piece_model import DEFAULT_FILE, load_piece_model
 from cuverie.llm.tokenization import Codec, decode_documents, encode_documents
 from tests.llm.corpora import AWKWARD, bag, documents
 
-FRAGMENTS = [" ", "  ", " " * 17, "\n", "\r", "\t", "\0", "the", "ing", "a", "aaaa", "--", "====", "é", "日本", "🙂", "<s>"]
+FRAGMENTS = [" ", "  ", " " * 17, "\n", "\r", "\t", "\0", *"the ing a aaaa -- ==== é 日本 🙂 <s>".split()]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=6), max_size=25).map("".join)
 
 
