@@ -20,7 +20,7 @@ from cuverie.functions import text as T
 from cuverie.functions.markup import Element, Locator, Page
 from cuverie.functions.sql import exprs, literal, named
 from cuverie.operators.extraction import Field
-from cuverie.operators.groups import latest, leading, lookup
+from cuverie.operators.groups import latest, leading, lookup, without_broadcast
 from cuverie.plans.offers import OFFER, current_offers
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, INT, TEXT, record
@@ -93,13 +93,21 @@ def _comparable(text: str) -> str:
     return T.rewrite(T.plain_lower(f"concat(' ', {text}, ' ')"), "[^a-z0-9]+", " ")
 
 
+def newest_pages(captures: DataFrame, offers: DataFrame) -> DataFrame:
+    """The offers that have a usable capture, with the ``html`` of the newest. It is chosen before any page is moved."""
+    usable, order = captures.where(USABLE), ["fetched_at", "capture_id"]
+    chosen = latest(usable.select(*OFFER, *order), OFFER, order).join(offers, list(OFFER))
+    # Reading a page costs far more than its compressed size suggests, so its one shuffle spreads it over all cores.
+    tasks = task_count(captures.sparkSession)
+    pages, chosen = (side.repartition(tasks, "capture_id") for side in (usable.select("capture_id", "html"), chosen))
+    return pages.join(without_broadcast(chosen), "capture_id").dropDuplicates(["capture_id"])
+
+
 def _checks(captures: DataFrame, bottles: DataFrame) -> DataFrame:
     """One row per known bottle and field, with the values on the bottle's newest page that hold the ``wanted`` one."""
     known_values = ", ".join(f"struct('{name}' AS field, {name} AS value)" for name in FIELDS)
     known = current_offers(bottles, *FIELDS).selectExpr(*OFFER, f"array({known_values}) AS known")
-    pages = latest(captures.where(USABLE), OFFER, ["fetched_at", "capture_id"]).join(known, list(OFFER))
-    # Reading a page costs far more than its compressed size suggests, so the pages are spread over all cores.
-    pages = pages.repartition(task_count(captures.sparkSession))
+    pages = newest_pages(captures, known)
     read_values = F.arrow_udf(_addressed_values, _VALUES)
     compared = pages.withColumn("found", read_values("html")).withColumns(
         exprs(
@@ -152,5 +160,4 @@ def as_profile(proposals: DataFrame, shop: str) -> list[Field]:
 @job
 def learn_page_locators(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three most promising locators for each shop and field, learned without looking at the built-in layouts."""
-    captures = load(spark, data_dir, "product_pages", spread=True)
-    return propose_locators(captures, load(spark, data_dir, "crawled_bottles"))
+    return propose_locators(load(spark, data_dir, "product_pages"), load(spark, data_dir, "crawled_bottles"))

@@ -13,8 +13,8 @@ from cuverie.functions.sql import named
 from cuverie.sinks.tables import publish
 from cuverie.workspace import counted, materialize
 
-_FEWEST_FEATURE_BITS = 14
-_MOST_FEATURE_BITS = 22
+# Tokens with the same hash share a weight, so a job with far more distinct tokens than this should be given more.
+FEATURE_WIDTH = 1 << 17
 
 
 class Split(NamedTuple):
@@ -35,16 +35,12 @@ def tagged_words(tag: str, text: str) -> str:
     return f"coalesce(transform({T.words(text)}, word -> concat('{tag}~', word)), array())"
 
 
-def featurized(rows: DataFrame, kept: Sequence[str], training: str, tokens: Sequence[str]) -> Split:
+def featurized(rows: DataFrame, kept: Sequence[str], training: str, tokens: Sequence[str], width: int) -> Split:
     """The kept columns with a vector of ``features`` made from lists of tokens, split by the condition ``training``.
 
-    Tokens are hashed, so no dictionary has to be built or broadcast. The vector's width follows the number of distinct
-    training tokens, up to a fixed bound that keeps the model small.
+    Tokens are hashed to ``width`` places, so no dictionary has to be built or broadcast.
     """
     tokenized = materialize(rows.select(*kept, *named(training=training, tokens=f"concat({', '.join(tokens)})")))
-    seen = tokenized.where("training").selectExpr("explode(tokens) AS token")
-    (vocabulary,) = seen.selectExpr("approx_count_distinct(token)").first()
-    width = 1 << min(max(vocabulary.bit_length() + 1, _FEWEST_FEATURE_BITS), _MOST_FEATURE_BITS)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
     vectors = hashing.transform(tokenized).drop("tokens")
     return Split(*counted(vectors.where("training")), vectors.where("NOT training"))

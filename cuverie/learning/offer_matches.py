@@ -25,6 +25,8 @@ from cuverie.registry import job
 from cuverie.sources.tables import load
 from cuverie.workspace import materialize, measured, output_folder
 
+PROFILES_PER_TILE = 512
+
 _EQUAL = "2 * int({a} = {b}) - 1"
 
 # What an offer says about its wine apart from names, and how alike two such statements are, from -1 to 1.
@@ -140,19 +142,23 @@ def _cues(profiles: DataFrame) -> DataFrame:
 
 
 def _candidates(profiles: DataFrame) -> DataFrame:
-    """Pairs (profile, other) with their traits, ``other`` being the best attested profile with a cue of the first.
+    """Every pair of profiles of which one seeks a cue of the other, as (profile, other) with their traits.
 
-    Comparing each profile with its cue's leader links a whole group without forming the pairs within it.
+    Of two that seek each other, the less attested one is ``profile``, so links lead towards a wine's best profile. A
+    crowded cue is cut into tiles on both sides, and its pairs are scored where they are made, never shuffled.
     """
-    standing = "shiftleft(2L * int(complete) + int(in_several_shops), 56) + offers AS standing"
-    cues = materialize(_cues(profiles.selectExpr("*", standing)).select("cue", "seeks", "profile", "standing"))
-    leaders = cues.groupBy("cue").agg(*named(members="count(*)", best="max(standing)")).where("members > 1")
-    shared = materialize(lookup(cues, without_broadcast(leaders), ["cue"], "inner"))
-    heads = shared.where("standing = best").groupBy("cue").agg(*named(other="min(profile)"))
-    led = lookup(shared.where("seeks"), without_broadcast(heads), ["cue"])
-    pairs = led.where("profile <> other").select("profile", "other").distinct()
-    pairs = lookup(pairs, profiles.selectExpr("profile AS other", "traits AS other_traits"), ["other"], "inner")
-    return pairs.join(profiles.select("profile", "traits"), "profile")
+    standing = "struct(complete, in_several_shops, offers, ~profile AS seniority) AS standing"
+    cues = materialize(_cues(profiles).groupBy("cue", "profile").agg(*named(seeks="bool_or(seeks)")))
+    figures = named(members="count(*)", sought="bool_or(seeks)", tiles=f"ceil(count(*) / {PROFILES_PER_TILE})")
+    crowds = cues.groupBy("cue").agg(*figures).where("members > 1 AND sought").select("cue", "tiles")
+    shared = lookup(cues, without_broadcast(crowds), ["cue"], "inner")
+    shared = materialize(shared.join(profiles.selectExpr("profile", standing, "traits"), "profile"))
+    own, every = "pmod(xxhash64(profile), tiles)", "explode(sequence(0, tiles - 1))"
+    seekers = shared.where("seeks").selectExpr("*", f"{own} AS row", f"{every} AS column")
+    sought = shared.selectExpr("cue", f"{every} AS row", f"{own} AS column", "struct(*) AS other")
+    pairs = seekers.join(without_broadcast(sought), ["cue", "row", "column"])
+    pairs = pairs.where("other.standing > standing OR NOT other.seeks")
+    return pairs.selectExpr("profile", "other.profile AS other", "traits", "other.traits AS other_traits")
 
 
 def link_offers(bottles: DataFrame, folder: str, least_probability: float = 0.5) -> DataFrame:

@@ -2,6 +2,7 @@
 
 Each job holds rows out of training, stores its model under ``<name>_model``, and reports the held-out error beside a
 naive baseline's under ``<name>_report``. With nothing to learn from, it predicts a neutral value and stores no model.
+``feature_width`` is the number of weights that a model's hashed tokens share, whatever the size of the data.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -13,7 +14,7 @@ from cuverie.functions import numbers as N
 from cuverie.functions import text as T
 from cuverie.functions.blends import raw_spellings
 from cuverie.functions.sql import exprs, literal, literals, named
-from cuverie.learning.models import featurized, saved_and_reloaded, tagged, tagged_words, write_report
+from cuverie.learning.models import FEATURE_WIDTH, featurized, saved_and_reloaded, tagged, tagged_words, write_report
 from cuverie.plans.offers import current_offers
 from cuverie.plans.wines import LITRES, NAMING_FIELDS, with_wine_keys
 from cuverie.registry import job
@@ -37,7 +38,9 @@ def _ridge(label: str, examples: int, prior_weight: float, iterations: int) -> L
 
 
 @job
-def predict_bottle_color(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_bottle_color(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_width: int = FEATURE_WIDTH
+) -> DataFrame:
     """The colour of each unlabelled or held-out offer, learned from blends, origins and names."""
     folder, colors = output_folder(spark, output_dir), f"array({literals(COLORS)})"
     grapes = f"array_remove(transform({raw_spellings('grape')}, piece -> {T.fold('piece')}), '')"
@@ -54,7 +57,7 @@ def predict_bottle_color(spark: SparkSession, data_dir: str, output_dir: str | N
         tagged_words("name", "name"),
     )
     trains = f"code IS NOT NULL AND NOT {_HELD_OUT}"
-    training, examples, others = featurized(offers, ["id", "code", "label"], trains, tokens)
+    training, examples, others = featurized(offers, ["id", "code", "label"], trains, tokens, feature_width)
     if not examples:
         return others.select("id", "label", *named(predicted=literal(COLORS[0]), confidence=f"1D / {len(COLORS)}"))
 
@@ -78,7 +81,9 @@ def predict_bottle_color(spark: SparkSession, data_dir: str, output_dir: str | N
 
 
 @job
-def predict_bottle_price(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_bottle_price(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, feature_width: int = FEATURE_WIDTH
+) -> DataFrame:
     """A fair price for each unpriced or held-out offer, learned from its description.
 
     Each trait multiplies the price, so the model is linear in its logarithm. It is fitted twice, the second time
@@ -102,7 +107,7 @@ def predict_bottle_price(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     tokens = (traits, tagged_words("name", "concat_ws(' ', winery, name)"))
     trains = f"(price < double('inf')) IS TRUE AND NOT {_HELD_OUT}"
-    training, examples, others = featurized(offers, ["id", "price", "log_price"], trains, tokens)
+    training, examples, others = featurized(offers, ["id", "price", "log_price"], trains, tokens, feature_width)
     if not examples:
         return others.selectExpr("id", "price", "1D AS predicted")
 
@@ -127,7 +132,11 @@ def predict_bottle_price(spark: SparkSession, data_dir: str, output_dir: str | N
 
 @job
 def predict_review_stars(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, trained_before: str = "2024-01-01"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    trained_before: str = "2024-01-01",
+    feature_width: int = FEATURE_WIDTH,
 ) -> DataFrame:
     """The stars that each newer app review's words suggest, learned from the reviews posted before a UTC day."""
     folder, kept = output_folder(spark, output_dir), ("app_id", "posted_at", "title", "review", "rating")
@@ -137,7 +146,7 @@ def predict_review_stars(
     word_pairs = "transform(words, (word, i) -> concat_ws(' ', word, get(words, i + 1)))"
     tokens = (tagged_words("title", "title"), "words", word_pairs)
     trains = f"posted_at < timestamp({literal(trained_before + ' 00:00:00Z')})"
-    training, examples, others = featurized(reviews, kept, trains, tokens)
+    training, examples, others = featurized(reviews, kept, trains, tokens, feature_width)
     if not examples:
         return others.selectExpr(*kept, "3D AS predicted")
 

@@ -1,22 +1,26 @@
 """Typical blend styles, found by grouping bottles with similar grape proportions."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuverie.functions.sql import evaluated_once, literals, named
-from cuverie.operators.groups import lookup
+from cuverie.functions.sql import named
+from cuverie.operators.groups import lookup, without_broadcast
+from cuverie.operators.ordered import number_rows
 from cuverie.plans.blends import resolved_blends
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.registry import job
+from cuverie.schemas import record
 from cuverie.sinks.tables import publish
 from cuverie.sources.tables import load
-from cuverie.workspace import materialize, output_folder
+from cuverie.workspace import counted, materialize, measured, output_folder
 
-# The commonest grapes each get an axis of their own in the clustering; any further ones share a few more by hash.
-_OWN_AXES = 1024
-_SHARED_AXES = 64
+# The styles should leave at most this part of the distances that a single style would.
+_ENOUGH = 0.9
+
+# Each further attempt draws its seeds from more steps of sampling.
+_SEEDING_STEPS = (2, 5, 12)
 
 
 def proportions(blends: DataFrame) -> DataFrame:
@@ -26,21 +30,39 @@ def proportions(blends: DataFrame) -> DataFrame:
     return totalled.where("total > 0 AND total < double('inf')").selectExpr("id", f"{mix} AS mix")
 
 
+def as_points(mixes: DataFrame) -> DataFrame:
+    """The mixes with sparse ``features``, in which every grape has an axis of its own."""
+    axes, width = counted(number_rows(mixes.selectExpr("explode(mix.grape) AS grape").distinct(), ["grape"], "axis"))
+    placed = lookup(mixes.selectExpr("*", "inline(mix)"), without_broadcast(axes), ["grape"])
+    cells = "sort_array(collect_list(struct(axis - 1 AS axis, part)))"
+    listed = placed.groupBy(*mixes.columns).agg(*named(cells=cells))
+    # Spark has no function that builds a sparse vector, but it reads one from the JSON form of its storage.
+    stored = f"named_struct('type', 0, 'size', {width}, 'indices', cells.axis, 'values', cells.part)"
+    vector = F.from_json(F.expr(f"to_json(named_struct('features', {stored}))"), record(features=VectorUDT()))
+    return listed.withColumn("features", vector["features"]).drop("cells")
+
+
 def with_styles(mixes: DataFrame, styles: int) -> DataFrame:
-    """Add a ``style`` to distinct mixes by k-means, each mix weighing as much as its ``bottles``."""
-    used = mixes.selectExpr("inline(mix)", "bottles").groupBy("grape").agg(*named(weight="sum(bottles)"))
-    axes = [row.grape for row in used.orderBy(F.desc("weight"), "grape").limit(_OWN_AXES).collect()]
-    if not axes or styles < 2:
+    """Add a ``style`` to distinct mixes by k-means, each mix weighing as much as its ``bottles``.
+
+    Spark draws its seeds without regard to weights, so a common mix is first split into rows of about the mean weight.
+    If the styles still explain too little, they are sought again from more seeds, and the best ones stand.
+    """
+    squares = "sum(bottles * aggregate(mix, 0D, (total, held) -> total + held.part * held.part))"
+    mixes, seen = measured(mixes, kinds="count(*)", bottles="sum(bottles)", squares=squares)
+    if seen["kinds"] < 2 or styles < 2:
         return mixes.selectExpr("*", "0 AS style")
-    width = len(axes) + (_SHARED_AXES if len(axes) == _OWN_AXES else 0)
-    own = f"nullif(array_position(array({literals(axes)}), held.grape), 0)"
-    axis = f"coalesce({own}, {len(axes) + 1} + pmod(hash(held.grape), {_SHARED_AXES}))"
-    coordinates = f"transform(mix, held -> struct({axis} AS axis, held.part AS part))"
-    placed = mixes.selectExpr("*", evaluated_once(coordinates, "placed"))
-    dense = f"transform(sequence(1, {width}), i -> aggregate(placed, 0D, (x, p) -> x + if(p.axis = i, p.part, 0)))"
-    points = materialize(placed.withColumn("features", array_to_vector(F.expr(dense))).drop("placed"))
-    learner = KMeans(k=styles, weightCol="bottles", predictionCol="style", maxIter=100, tol=1e-3, seed=1)
-    return learner.fit(points).transform(points).drop("features")
+    amounts = mixes.selectExpr("inline(mix)", "bottles").groupBy("grape").agg(*named(amount="sum(part * bottles)"))
+    one_style = seen["squares"] - amounts.selectExpr("sum(amount * amount)").first()[0] / seen["bottles"]
+
+    points, rows = materialize(as_points(mixes)), f"ceil(bottles * {seen['kinds'] / seen['bottles']}D)"
+    evened = points.selectExpr("features", f"bottles / {rows} AS weight", f"explode(sequence(1, {rows}))")
+    learner, models = KMeans(k=styles, weightCol="weight", predictionCol="style", maxIter=100, tol=1e-4), []
+    for steps in _SEEDING_STEPS:
+        models.append(learner.setInitSteps(steps).setSeed(steps).fit(evened))
+        if models[-1].summary.trainingCost <= _ENOUGH * one_style:
+            break
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")
 
 
 @job

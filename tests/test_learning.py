@@ -7,7 +7,7 @@ from collections import Counter
 
 import pytest
 
-from cuverie.learning import locators, offer_matches, predictions, styles
+from cuverie.learning import locators, models, offer_matches, predictions, styles
 from cuverie.operators.extraction import extract
 from cuverie.registry import all_jobs
 from cuverie.sources.tables import load
@@ -109,6 +109,29 @@ def test_blend_styles(data, spark, folders, inputs, tmp_path):
     } == Counter(values(rows, "style"))
 
 
+@pytest.mark.parametrize("grapes", [280, 3000])
+def test_a_long_tail_of_rare_blends_does_not_take_the_styles(spark, grapes):
+    rows = [([(f"grape {number}", 1.0)], 201 if number < 6 else 1) for number in range(grapes)]
+    mixes = spark.createDataFrame(rows, "mix array<struct<grape: string, part: double>>, bottles long")
+    assert sorted(row.features.indices[0] for row in styles.as_points(mixes).collect()) == list(range(grapes))
+    found = [values(own, "bottles") for own in grouped(rows_of(styles.with_styles(mixes, 12)), "style").values()]
+
+    def squared_length(counts):
+        return sum(count**2 for count in counts) / sum(counts) ** 2
+
+    total = sum(sum(counts) * (1 - squared_length(counts)) for counts in found)
+    assert total <= 0.9 * (grapes + 1200) * (1 - squared_length([bottles for _, bottles in rows]))
+    lengths = list(map(squared_length, found))
+    settled = (n for counts, own in zip(found, lengths) for n in counts if own - 2 * n / sum(counts) <= min(lengths))
+    assert sum(settled) >= 0.95 * (grapes + 1200)
+
+
+def test_the_width_of_the_features_does_not_follow_the_data(spark):
+    for size in (3, 40_000):
+        split = models.featurized(spark.range(size), ["id"], "true", ["array(string(id))"], models.FEATURE_WIDTH)
+        assert split.training.first().features.size == models.FEATURE_WIDTH
+
+
 def made_up_wines(count):
     """Wines invented for the tests, five to a winery."""
     chance = random.Random(8)
@@ -160,6 +183,19 @@ def test_offers_with_broken_keys_find_their_wine(spark, tmp_path):
     assert min(report["precision"], report["recall"]) >= 0.95
 
 
+@pytest.mark.parametrize("profiles_per_tile", [512, 1])
+def test_two_offers_meet_although_another_wine_leads_their_cue(spark, tmp_path, monkeypatch, profiles_per_tile):
+    monkeypatch.setattr(offer_matches, "PROFILES_PER_TILE", profiles_per_tile)
+    wines = made_up_wines(100)
+    rows = [wine | {"website": shop, "url": str(number)} for number, wine in enumerate(wines) for shop in "ab"]
+    unlike = {"appellation": "Elsewhere", "color": "Rosé", "alcool": "9", "grape": "Unheard", "price": "900"}
+    # All three names differ in their last letter only, so their one common cue is led by the wine sold in two shops.
+    rows += [wines[0] | unlike | {"name": wines[0]["name"][:-1] + end, "website": "c", "url": end} for end in "xz"]
+    data_dir = write_tables(tmp_path / "in", crawled_bottles=[row | {"id": n} for n, row in enumerate(rows)])
+    found = {row["id"]: row["wine_id"] for row in rows_of(offer_matches.learn_offer_matches(spark, data_dir))}
+    assert [found[offer] for offer in (0, 200, 201)] == [0, 200, 200]
+
+
 def test_learned_locators_read_pages_of_unknown_bottles(spark, tmp_path):
     chance, wines = random.Random(9), made_up_wines(60)
 
