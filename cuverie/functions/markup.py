@@ -8,6 +8,7 @@ or with the suffix ``::all`` all text below each element.
 import re
 import sys
 from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -54,6 +55,7 @@ _ENDS = dict.fromkeys(_BLOCKS, ("p",)) | {
     "option": ("option",),
 }
 _NESTING = ("ul", "ol", "dl", "table")
+_INLINE = frozenset("a abbr b big cite code em font i label mark q s small span strong sub sup time u".split())
 
 
 class Step(NamedTuple):
@@ -138,7 +140,9 @@ class Page:
             if bracket and not slash:
                 self._open(tag.lower(), source)
             elif bracket and (still_open := self._open_by_tag[tag.lower()]):
-                self._close(still_open[-1])
+                # A stray end tag of an inline element doesn't end a block that began inside it.
+                if still_open[-1].tag not in _INLINE or not self._opened_since(still_open[-1], _ENDS):
+                    self._close(still_open[-1])
             if text:
                 self._current.own_texts.append(len(self.texts))
                 self.texts.append(_decoded(text, _TEXT_ENTITY))
@@ -158,7 +162,7 @@ class Page:
 
     def _open(self, tag: str, source: str) -> None:
         for ended in _ENDS.get(tag, ()):
-            if (still_open := self._open_by_tag[ended]) and not self._nested_since(still_open[-1]):
+            if (still_open := self._open_by_tag[ended]) and not self._opened_since(still_open[-1], _NESTING):
                 self._close(still_open[-1])
         self._current = element = Element(tag, source, self._current, len(self.elements), len(self.texts), [])
         self.elements.append(element)
@@ -167,8 +171,10 @@ class Page:
         if tag in _VOID or source == "/" or source.endswith((" /", '"/', "'/")):
             self._close(element)
 
-    def _nested_since(self, element: Element) -> bool:
-        return any(inner.number > element.number for tag in _NESTING for inner in self._open_by_tag[tag][-1:])
+    def _opened_since(self, element: Element, tags: Iterable[str]) -> bool:
+        """Whether an element with one of those tags is open inside this one."""
+        innermost = (inner for tag in tags for inner in self._open_by_tag[tag][-1:])
+        return element is not self._current and any(inner.number > element.number for inner in innermost)
 
     def _close(self, element: Element) -> None:
         """End the element, and with it whatever was left open inside."""
@@ -194,7 +200,9 @@ class Page:
             else:
                 fitting = [e for e in self.elements[scope.number + 1 : scope.end] if step.tag in ("", e.tag)]
             for name in step.classes:
-                fitting = [e for e in fitting if name in e.source and name in e.attributes.get("class", "").split()]
+                # Looking at the source first saves reading most attributes, unless an entity may hide the name.
+                fitting = [e for e in fitting if name in e.source or "&" in e.source]
+                fitting = [e for e in fitting if name in e.attributes.get("class", "").split()]
             for name, value in step.attributes.items():
                 fitting = [e for e in fitting if e.attributes.get(name) == value]
             found = _related(fitting, step.relation, found)
