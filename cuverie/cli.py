@@ -76,8 +76,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the shops' captured product pages to a raw table."""
     if args.listings:
-        return collection.collect_linked(spark, args.shops, args.listings, args.pages, args.raw)
-    return collection.collect_shops(spark, args.shops, args.pages, args.raw)
+        raw = collection.collect_linked(spark, args.shops, args.listings, args.pages, args.raw)
+    else:
+        raw = collection.collect_shops(spark, args.shops, args.pages, args.raw)
+    return collection.with_origins(raw)
 
 
 def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -152,7 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--shops", nargs="+", choices=collection.SHOPS, default=collection.SHOPS)
     collect.add_argument("--pages", required=True, help="the product captures")
     collect.add_argument("--listings", help="the listing captures; if given, only linked products are loaded")
-    collect.add_argument("--raw", required=True, type=_location, help="the raw table, created if missing")
+    collect.add_argument(
+        "--raw", required=True, type=_location, help="the raw table: a new one, or any Parquet folder with its columns"
+    )
 
     clean = command(_clean)
     clean.add_argument("--shops", nargs="+", choices=cleaning.SHOPS, default=cleaning.SHOPS)

@@ -7,7 +7,7 @@ renaming a folder is atomic. Published loads are never changed or removed.
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -15,6 +15,12 @@ from pyspark.sql import SparkSession
 # The tag of a load that holds the whole table and so supersedes the loads before it.
 FULL = "full"
 
+# Followed by a number, the tag of a load that supersedes only the loads from that one on.
+SINCE = "since-"
+
+# The hidden file by which a folder is known to be one that may be replaced.
+_REPLACEABLE = "_replaceable"
+
 _LISTED_LOAD = re.compile(r"/(load=([0-9]+)(?:-([\w-]+))?)(?=[,}])")
 
 
@@ -23,6 +29,13 @@ class Load(NamedTuple):
     tag: str
     path: str
 
+    @property
+    def first_number(self) -> int:
+        """The number of the oldest load whose rows this one holds."""
+        if self.tag.startswith(SINCE):
+            return int(self.tag.removeprefix(SINCE))
+        return 1 if self.tag == FULL else self.number
+
 
 class NothingToPublish(Exception):
     """Raised inside ``Folder.new_load`` to withdraw the load quietly."""
@@ -30,7 +43,15 @@ class NothingToPublish(Exception):
 
 def current(loads: list[Load]) -> list[Load]:
     """The loads that no later one supersedes."""
-    return loads[max((index for index, load in enumerate(loads) if load.tag == FULL), default=0) :]
+    kept = []
+    for load in reversed(loads):
+        if not kept or load.number < kept[-1].first_number:
+            kept.append(load)
+    return kept[::-1]
+
+
+def _next_name(loads: list[Load], tag: str) -> str:
+    return f"load={loads[-1].number + 1 if loads else 1:06d}" + (f"-{tag}" if tag else "")
 
 
 class Folder:
@@ -85,26 +106,65 @@ class Folder:
         return [load.path for load in current(loads)]
 
     @contextmanager
-    def new_load(self, tag: str = "") -> Iterator[str]:
-        """Give a path to write to, and publish it as the next load unless the block raises."""
+    def new_load(self, tag: str = "", part: str = "") -> Iterator[str]:
+        """Give a path to write to. Unless the block raises, it or its subfolder ``part`` becomes the next load."""
         loads = self.loads()
         if self.entry_count() > len(loads):
             raise ValueError(f"{self.path} holds files that are not loads; choose another location")
-        name = f"load={loads[-1].number + 1 if loads else 1:06d}" + (f"-{tag}" if tag else "")
-        staging = Folder(self.spark, f"{self.path}/_staging-{uuid.uuid4().hex}")
-        try:
+        with self._staging_in(self.path) as staging:
             yield staging.path
             if self.loads() != loads:
                 raise FileExistsError(f"another job wrote to {self.path} during this load")
-            staging.rename(f"{self.path}/{name}")
-        except Exception as error:
+            Folder(self.spark, f"{staging.path}/{part}").rename(f"{self.path}/{_next_name(loads, tag)}")
+
+    @contextmanager
+    def new_content(self) -> Iterator[str]:
+        """Give a path to write to, and put it in this folder's place unless the block raises.
+
+        What an earlier call put there is kept as the next load of ``<path>_replaced``. Any other content is refused.
+        """
+        if self.entry_count() and not self._files.exists(self._as_path(self._root, _REPLACEABLE)):
+            raise ValueError(f"{self.path} holds files that are not loads or exports; choose another location")
+        with self._staging_in(self._files.makeQualified(self._root).getParent().toString()) as staging:
+            yield staging.path
+            self._files.createNewFile(self._as_path(staging._root, _REPLACEABLE))
+            if self.exists():
+                earlier = Folder(self.spark, f"{self.path}_replaced")
+                earlier.create()
+                self.rename(f"{earlier.path}/{_next_name(earlier.loads(), FULL)}")
+            staging.rename(self.path)
+
+    @contextmanager
+    def _staging_in(self, parent: str) -> Iterator["Folder"]:
+        staging = Folder(self.spark, f"{parent}/_staging-{uuid.uuid4().hex}")
+        try:
+            with suppress(NothingToPublish):
+                yield staging
+        finally:
             # Only the staging folder, which this very call named and filled, is ever removed.
             self._files.delete(staging._root, True)
-            if not isinstance(error, NothingToPublish):
-                raise
 
     def _matching(self, pattern: str):
         return self._files.globStatus(self._as_path(f"{self.path}/{pattern}")) or []
 
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)
+
+
+class PlainFolder(Folder):
+    """An ordinary folder of Parquet files, which stays one: a load's files are moved in beside the others.
+
+    They appear one by one, so a stop can leave part of a load. That suits rows which name their own source.
+    """
+
+    def loads(self) -> list[Load]:
+        return [Load(1, "", self.path)]
+
+    @contextmanager
+    def new_load(self, tag: str = "", part: str = "") -> Iterator[str]:
+        if self._files.isFile(self._root) or self._matching("*=*"):
+            raise ValueError(f"only an unpartitioned folder of Parquet files can be extended, which {self.path} is not")
+        with self._staging_in(self.path) as staging:
+            yield staging.path
+            for status in Folder(self.spark, f"{staging.path}/{part}")._matching("part-*"):
+                Folder(self.spark, status.getPath().toString()).rename(f"{self.path}/{status.getPath().getName()}")

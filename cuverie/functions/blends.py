@@ -99,9 +99,14 @@ def without_remark(text: str) -> str:
     return T.rewrite(text, r"\A([^(]*+)\([^%]*\)([^)]*+)\z", "$1$2")
 
 
+def retyped_blend_text(grape: str) -> str:
+    """``blend_text`` with ``%`` for the ``ù`` that shares its key on French keyboards."""
+    return T.swap(blend_text(grape), "ù", "%")
+
+
 def auction_text(grape: str) -> str:
-    """An auction blend without its remarks, and with ``%`` for the ``ù`` that shares its key on French keyboards."""
-    return T.before(without_remark(T.swap(blend_text(grape), "ù", "%")), BLENDING_REMARK)
+    """An auction blend retyped and without its remarks."""
+    return T.before(without_remark(retyped_blend_text(grape)), BLENDING_REMARK)
 
 
 def auction_components(text: str) -> str:

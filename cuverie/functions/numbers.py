@@ -64,6 +64,11 @@ def double_text(number: str) -> str:
     return f"coalesce({spelled_out}, cast({number} AS string))"
 
 
+def bare_litres(text: str) -> str:
+    """``0.75L`` as the text ``0.75``."""
+    return T.swap(text, "L", "")
+
+
 def centilitres_to_litres(text: str) -> str:
     """``75 cl`` as the text ``0.75``; null unless the amount is a positive integer."""
     amount = T.if_fits(T.trim(T.swap(text, "cl", "")), "0*[1-9][0-9]*")

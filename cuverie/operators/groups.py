@@ -58,6 +58,13 @@ def lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(facts.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
+def lookup_unless_null(rows: DataFrame, facts: DataFrame, key: str, row_id: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` in which a null key matches nothing. Rows with one are spread over the tasks by ``row_id``."""
+    salted = rows.selectExpr("*", f"if({key} IS NULL, hash({', '.join(row_id)}), 0) AS _salt")
+    joined = salted.join(facts.selectExpr("*", f"int({key} IS NULL) AS _salt"), [key, "_salt"], "left")
+    return joined.select(*rows.columns, *(name for name in facts.columns if name != key))
+
+
 def without_broadcast(facts: DataFrame) -> DataFrame:
     """Mark the facts for a join with exploded rows, whose number Spark underestimates and might then broadcast."""
     return facts.hint("merge")

@@ -11,6 +11,7 @@ from cuverie.operators.graphs import with_component
 from cuverie.operators.groups import leading, lookup, numbered_elements
 from cuverie.operators.matching import Matcher
 from cuverie.plans.offers import current_offers
+from cuverie.plans.spellings import with_best_grape
 from cuverie.plans.vocabulary import candidates, grape_matcher
 from cuverie.registry import job
 from cuverie.sinks.tables import publish
@@ -61,7 +62,11 @@ def resolved_blends(bottles: DataFrame, matcher: Matcher, *kept: str) -> DataFra
     Components that resolve to one grape are added up within their row, so the bottles are never shuffled. The list is
     empty or null for a blend that is unreadable or resolves to nothing.
     """
-    parsed = with_components(bottles.where(f"website IN ({literals(PARSED_SHOPS)})"))
+    return resolved_components(with_components(bottles.where(f"website IN ({literals(PARSED_SHOPS)})")), matcher, *kept)
+
+
+def resolved_components(parsed: DataFrame, matcher: Matcher, *kept: str) -> DataFrame:
+    """``resolved_blends`` for bottles that have their ``components`` already."""
     matched = "named_struct('grape', get(best, 0).target, 'score', get(best, 0).score, 'share', part.share)"
     parts = with_choices(parsed, matcher, f"NOT {UNREADABLE}").selectExpr(
         "id", *kept, f"zip_with(components, choices, (part, best) -> {matched}) AS parts"
@@ -78,6 +83,32 @@ def grape_shares(bottles: DataFrame, matcher: Matcher, *kept: str) -> DataFrame:
     return held.select("id", "position", "held.*", *kept)
 
 
+def checked_blends(bottles: DataFrame) -> DataFrame:
+    """The bottles with a parsed blend, with its ``components``, the ``shares`` that they give, and a ``verdict``."""
+    verdict = f"""CASE
+        WHEN {UNREADABLE} THEN 'unreadable'
+        WHEN size(shares) = 0 THEN 'no_shares'
+        WHEN exact IS NULL OR exact > 100 THEN 'over'
+        WHEN size(shares) < size(components) THEN 'partial'
+        WHEN exact < 100 THEN 'under'
+        ELSE 'ok' END"""
+    return (
+        with_components(bottles)
+        .selectExpr("* EXCEPT (components)", evaluated_once("components", "components"))
+        .where("size(components) > 0")
+        .withColumns(exprs(shares="array_compact(components.share)"))
+        .withColumns(exprs(exact=exact_total("shares")))
+        .withColumns(exprs(verdict=verdict))
+    )
+
+
+def linked_grapes(bottles: DataFrame) -> DataFrame:
+    """One row (id, position, website, grape_name, share) per link to a grape guide in the bottles' blends."""
+    linking = bottles.where("contains(grape, '/cepage_')")
+    links = numbered_elements(linking, B.linked_grapes("grape"), "link", "id", "website")
+    return links.select("id", "position", "website", "link.*")
+
+
 def _blends(spark: SparkSession, data_dir: str, *shops: str) -> DataFrame:
     bottles = load(spark, data_dir, "crawled_bottles", spread=True)
     return bottles.where(f"website IN ({literals(shops)})").select("id", "website", "grape")
@@ -134,8 +165,18 @@ def blend_resolve_auction(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def blend_from_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The grapes and shares of blends that a shop gave as links to its grape guide."""
-    linking = load(spark, data_dir, "crawled_bottles").where("contains(grape, '/cepage_')")
-    return numbered_elements(linking, B.linked_grapes("grape"), "link", "id").select("id", "position", "link.*")
+    return linked_grapes(load(spark, data_dir, "crawled_bottles")).drop("website")
+
+
+@job
+def blend_resolve_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The canonical grape and the share of each link in the blends that a shop gave as links to its grape guide.
+
+    Links stay apart even if they lead to one grape, and shares stay as given. A name that has no letter in common with
+    any verified grape keeps its row, with a null grape and the score 0.
+    """
+    links = linked_grapes(load(spark, data_dir, "crawled_bottles")).withColumns(exprs(folded=T.fold("grape_name")))
+    return with_best_grape(links, _matcher(spark, data_dir)).drop("folded")
 
 
 @job
@@ -145,25 +186,8 @@ def blend_total_check(spark: SparkSession, data_dir: str) -> DataFrame:
     The ``verdict`` names the gravest finding: 'unreadable', 'no_shares', 'over', 'partial' (some share is not given),
     'under', or else 'ok'. Shares are added as decimals, so 33.3 + 33.3 + 33.4 is exactly 100.
     """
-    verdict = f"""CASE
-        WHEN {UNREADABLE} THEN 'unreadable'
-        WHEN size(shares) = 0 THEN 'no_shares'
-        WHEN exact IS NULL OR exact > 100 THEN 'over'
-        WHEN size(shares) < size(components) THEN 'partial'
-        WHEN exact < 100 THEN 'under'
-        ELSE 'ok' END"""
-    return (
-        with_components(_blends(spark, data_dir, *PARSED_SHOPS))
-        .selectExpr("id", "website", evaluated_once("components", "components"))
-        .where("size(components) > 0")
-        .withColumns(exprs(shares="array_compact(components.share)"))
-        .withColumns(exprs(exact=exact_total("shares")))
-        .select(
-            "id",
-            "website",
-            *named(components="size(components)", with_share="size(shares)", total=total("shares"), verdict=verdict),
-        )
-    )
+    figures = named(components="size(components)", with_share="size(shares)", total=total("shares"))
+    return checked_blends(_blends(spark, data_dir, *PARSED_SHOPS)).select("id", "website", *figures, "verdict")
 
 
 @job

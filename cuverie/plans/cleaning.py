@@ -7,20 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from cuverie.functions import bottles as rules
 from cuverie.functions import text as T
 from cuverie.functions.blends import written_blend
-from cuverie.functions.numbers import centilitres_to_litres, decimal_dot, digits_or_null
-from cuverie.functions.sql import exprs, literals, named, stacked, switch
+from cuverie.functions.numbers import bare_litres, centilitres_to_litres, decimal_dot, digits_or_null
+from cuverie.functions.sql import exprs, literal, literals, named, stacked, switch
 from cuverie.operators.matching import Matcher
 from cuverie.operators.ordered import key_ranges
 from cuverie.plans.blends import RESOLVED_BLEND, UNREADABLE, with_choices, with_components
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, BOTTLES, LONG, VOCABULARY, record
-from cuverie.sinks.loading import Loader
+from cuverie.sinks.loading import Loader, Report
 from cuverie.sources.tables import load, read_table, table_path
 from cuverie.workspace import output_folder
 
 _NAME = rules.bare_name("name", "ranking", "vintage")
-_AUCTION_LITRES = T.swap("bottle_size", "L", "")
+_AUCTION_LITRES = bare_litres("bottle_size")
 
 # Per shop, the fields that cleaning changes. Every rule sees the raw values; other fields are copied.
 RULES = {
@@ -48,6 +48,7 @@ NULL_TEXTS = {"merchant": ("",), "boutique": ("", "NULL"), "auction": ("", "NULL
 
 CLEANED_COLUMNS = ("raw_id", *BOTTLE_FIELDS)
 _VALUE_FIELDS = tuple(name for name in BOTTLE_FIELDS if name != "website")
+_UNPARSED_BLENDS = Report("unparsed_blend", shown=("website", "url"), instead_of="grape")
 
 
 def clean_bottles(raw: DataFrame, shops: Sequence[str] = SHOPS, matcher: Matcher | None = None) -> DataFrame:
@@ -78,10 +79,6 @@ def clean_bottles(raw: DataFrame, shops: Sequence[str] = SHOPS, matcher: Matcher
     return rows.withColumns(exprs(**final))
 
 
-def unparsed_blends(cleaned: DataFrame) -> DataFrame:
-    return cleaned.where("unparsed_blend IS NOT NULL").select("raw_id", "website", "url", "unparsed_blend")
-
-
 class Cleaner:
     """Keeps a cleaned table in step with a raw one.
 
@@ -103,12 +100,12 @@ class Cleaner:
         resolves = vocabulary_path and "auction" in shops
         self._matcher = grape_matcher(read_table(spark, vocabulary_path, VOCABULARY)) if resolves else None
 
-    def run(self, increment: str = "true") -> DataFrame:
-        """Clean and store the raw rows that meet the condition and are not loaded yet, and return them."""
-        wanted = self.raw.where(f"website IN ({literals(self.shops)}) AND ({increment})")
-        cleaned = clean_bottles(self.cleaned.pending(wanted, "id"), self.shops, self._matcher)
-        reports = {"unparsed_blends": unparsed_blends} if "boutique" in self.shops else {}
-        return self.cleaned.load(cleaned, reports=reports).selectExpr(*CLEANED_COLUMNS)
+    def run(self, increment: str = "true") -> int:
+        """Clean and store the raw rows that meet the condition and are not loaded yet, and return their number."""
+        pending = self.cleaned.pending(self.raw.where(f"website IN ({literals(self.shops)}) AND ({increment})"), "id")
+        reports = {"unparsed_blends": _UNPARSED_BLENDS} if "boutique" in self.shops else {}
+        cleaned = clean_bottles(pending, self.shops, self._matcher)
+        return self.cleaned.load(cleaned, pending.select("id"), reports=reports)
 
     def reconcile(self) -> DataFrame:
         """Per raw website, how many rows are found stored, found quarantined, or skipped for want of rules."""
@@ -130,22 +127,29 @@ def _cleaner(spark: SparkSession, shops: Sequence[str], data_dir: str, output_di
     return Cleaner(spark, shops, raw_path, cleaned_path, vocabulary_path)
 
 
+def _clean(spark: SparkSession, shop: str, data_dir: str, output_dir: str | None) -> DataFrame:
+    """Clean what is new, and return all of the shop's cleaned rows as read back, the quarantined ones too."""
+    cleaner = _cleaner(spark, [shop], data_dir, output_dir)
+    cleaner.run()
+    return cleaner.cleaned.loaded().where(f"website = {literal(shop)}").selectExpr(*CLEANED_COLUMNS)
+
+
 @job
 def clean_merchant_bottles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the merchant shop's rows to the cleaned table, with a decimal dot in their prices."""
-    return _cleaner(spark, ["merchant"], data_dir, output_dir).run()
+    return _clean(spark, "merchant", data_dir, output_dir)
 
 
 @job
 def clean_boutique_bottles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the boutique shop's rows to the cleaned table, with parsed blends and tidied names and measures."""
-    return _cleaner(spark, ["boutique"], data_dir, output_dir).run()
+    return _clean(spark, "boutique", data_dir, output_dir)
 
 
 @job
 def clean_auction_bottles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Add the auction shop's rows to the cleaned table, with canonical grapes and the country split from the region."""
-    return _cleaner(spark, ["auction"], data_dir, output_dir).run()
+    return _clean(spark, "auction", data_dir, output_dir)
 
 
 @job

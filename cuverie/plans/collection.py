@@ -9,7 +9,7 @@ from cuverie.functions import text as T
 from cuverie.functions.arrays import first
 from cuverie.functions.sql import evaluated_once, exprs, literals, named, stacked, switch
 from cuverie.operators.extraction import Field, extract, locate, locate_by
-from cuverie.operators.groups import lookup, numbered_elements
+from cuverie.operators.groups import among, lookup, numbered_elements
 from cuverie.operators.json_documents import json_members
 from cuverie.plans.listings import wanted_products
 from cuverie.registry import job
@@ -82,16 +82,33 @@ def raw_table(spark: SparkSession, path: str) -> Loader:
     return Loader(spark, path, record(BOTTLES, capture_id=LONG, fetched_at=INSTANT), "capture_id")
 
 
-def store_bottles(raw: Loader, bottles: DataFrame) -> DataFrame:
-    """Append extracted bottles with their apostrophes as spaces, and return them as they were extracted."""
-    return raw.load(bottles, stored_as={name: T.quotes_to_spaces(name) for name in text_fields(bottles)})
+def store_bottles(raw: Loader, bottles: DataFrame, captures: DataFrame | None = None) -> None:
+    """Append bottles with their apostrophes as spaces. Naming their ``captures`` saves extracting them twice."""
+    unquoted = {name: T.quotes_to_spaces(name) for name in text_fields(bottles)}
+    raw.load(bottles, (bottles if captures is None else captures).select("capture_id"), stored_as=unquoted)
+
+
+def load_captures(raw: Loader, captures: DataFrame, shops: Sequence[str] = SHOPS) -> None:
+    """Add the shops' captures to the raw table. Those that it has already, or has refused, aren't even parsed."""
+    pending = raw.pending(captures)
+    store_bottles(raw, extract_bottles(pending, shops), pending)
 
 
 def collect_shops(spark: SparkSession, shops: Sequence[str], pages_path: str, raw_path: str) -> DataFrame:
-    """Add the shops' captures to the raw table unless it has them, and return the new bottles as extracted."""
-    captures = read_table(spark, pages_path, TABLES["product_pages"], spread=True)
+    """Add the shops' captures to the raw table unless it has them, and return the whole table.
+
+    The table is created if it is missing. An ordinary Parquet folder with the 21 columns is extended in place: its rows
+    stay as they are, with a null ``capture_id``, and new ids continue above theirs.
+    """
     raw = raw_table(spark, raw_path)
-    return store_bottles(raw, extract_bottles(raw.pending(captures), shops))
+    load_captures(raw, read_table(spark, pages_path, TABLES["product_pages"], spread=True), shops)
+    return raw.table.read()
+
+
+def with_origins(raw: DataFrame) -> DataFrame:
+    """The raw table's 21 columns after each row's ``origin``, 'capture' or 'existing', and its id there."""
+    origin = named(origin="nvl2(capture_id, 'capture', 'existing')", origin_id="coalesce(capture_id, id)")
+    return raw.select(*origin, *BOTTLES.names)
 
 
 def collect_linked(
@@ -99,23 +116,30 @@ def collect_linked(
 ) -> DataFrame:
     """Load the products that the shops' reachable listing pages link, and return the whole raw table.
 
-    Linked products without a usable capture are listed in ``<raw_path>_uncaptured``, for the next fetch.
+    Which captures are both new and linked is settled without their pages, and only those are parsed. Linked products
+    without a usable capture are listed in ``<raw_path>_uncaptured``, for the next fetch.
     """
     listings = read_table(spark, listings_path, TABLES["listing_pages"], spread=True)
-    captures = read_table(spark, pages_path, TABLES["product_pages"], spread=True)
+    captures = usable(read_table(spark, pages_path, TABLES["product_pages"]), shops)
     raw, product = raw_table(spark, raw_path), ["website", "url"]
-    # Reading a few unwanted pages costs less than shuffling the HTML of all of them to find out which they are.
-    bottles = extract_bottles(raw.pending(captures), shops)
-    wanted = materialize(wanted_products(listings.where(f"website IN ({literals(shops)})")))
-    captured = usable(captures, shops).select(*product).distinct()
-    publish(wanted.join(captured, product, "left_anti"), f"{raw_path}_uncaptured")
-    store_bottles(raw, lookup(bottles, wanted, product, "inner"))
+    wanted = wanted_products(listings.where(f"website IN ({literals(shops)})"))
+    found = materialize(lookup(wanted, captures.select("capture_id", *product), product))
+    publish(found.where("capture_id IS NULL").select(*product), f"{raw_path}_uncaptured")
+    due = raw.pending(found.where("capture_id IS NOT NULL"))
+    pages = among(read_table(spark, pages_path, TABLES["product_pages"], spread=True), due, ["capture_id"])
+    store_bottles(raw, extract_bottles(pages, shops), due)
     return raw.table.read()
 
 
+def _raw_table_in(spark: SparkSession, output_dir: str | None) -> Loader:
+    return raw_table(spark, table_path(output_folder(spark, output_dir), "crawled_bottles"))
+
+
 def _collect(spark: SparkSession, shop: str, data_dir: str, output_dir: str | None) -> DataFrame:
-    raw_path = table_path(output_folder(spark, output_dir), "crawled_bottles")
-    bottles = collect_shops(spark, [shop], table_path(data_dir, "product_pages"), raw_path)
+    """All of the shop's bottles as extracted, of which only those that the raw table lacks are stored."""
+    raw = _raw_table_in(spark, output_dir)
+    bottles = materialize(extract_bottles(load(spark, data_dir, "product_pages", spread=True), [shop]))
+    store_bottles(raw, raw.pending(bottles))
     return bottles.selectExpr("capture_id", *shop_fields(shop), "url", "website")
 
 
@@ -157,11 +181,12 @@ def collect_all_shops(spark: SparkSession, data_dir: str, output_dir: str | None
 @job
 def overlong_value_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all shops' captures, and show each value that was too long for the raw table and cost it a row."""
-    raw = raw_table(spark, table_path(output_folder(spark, output_dir), "crawled_bottles"))
-    bottles = store_bottles(raw, extract_bottles(raw.pending(load(spark, data_dir, "product_pages", spread=True))))
+    raw = _raw_table_in(spark, output_dir)
+    load_captures(raw, load(spark, data_dir, "product_pages", spread=True))
+    rejected = raw.quarantine.read().where(f"website IN ({literals(SHOPS)})")
     values = stacked({name: name for name in BOTTLE_FIELDS}, "field", "value")
     return (
-        bottles.selectExpr("capture_id", "website", "url", values)
+        rejected.selectExpr("capture_id", "website", "url", values)
         .selectExpr("capture_id", "field", "website", "url", "length(value) AS chars", "value")
         .where(f"chars > {MAX_CHARS}")
     )
@@ -180,15 +205,22 @@ def collect_cellar_product_json(spark: SparkSession, data_dir: str, output_dir:
 
 @job
 def collect_cellar_bottles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the cellar shop's products into the raw table, from the JSON in their pages."""
-    raw = raw_table(spark, table_path(output_folder(spark, output_dir), "crawled_bottles"))
-    documents = cellar_documents(raw.pending(load(spark, data_dir, "product_pages", spread=True)))
+    """Load the cellar shop's products into the raw table, from the JSON in their pages.
+
+    A page whose JSON is missing, is malformed or names no product goes to ``cellar_products_quarantine``.
+    """
+    folder = output_folder(spark, output_dir)
+    documents = cellar_documents(load(spark, data_dir, "product_pages", spread=True))
     product = f"CASE WHEN {json_text.is_object('document')} THEN {CELLAR_PRODUCT} END"
-    products = documents.selectExpr("*", evaluated_once(product, "product"))
-    bottles = products.where("product.id_product IS NOT NULL OR product.name IS NOT NULL").select(
-        "capture_id", "fetched_at", *named(**CELLAR_FIELDS), "url", "website"
-    )
-    return store_bottles(raw, bottles).drop("fetched_at")
+    reason = """CASE WHEN document IS NULL THEN 'missing' WHEN product IS NULL THEN 'malformed'
+        WHEN product.id_product IS NULL AND product.name IS NULL THEN 'no product' END"""
+    read = materialize(documents.selectExpr("*", evaluated_once(product, "product")).withColumns(exprs(reason=reason)))
+    unreadable = read.where("reason IS NOT NULL").select("capture_id", "url", "document", "reason")
+    set_aside(unreadable, f"{folder}/cellar_products_quarantine", "capture_id")
+    bottles = read.where("reason IS NULL").select("capture_id", "fetched_at", *named(**CELLAR_FIELDS), "url", "website")
+    raw = _raw_table_in(spark, folder)
+    store_bottles(raw, raw.pending(bottles))
+    return bottles.drop("fetched_at")
 
 
 @job

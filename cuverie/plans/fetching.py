@@ -67,7 +67,7 @@ def page_gaps(pages: DataFrame) -> DataFrame:
         placed.selectExpr("search_key", f"stack(2, {up_to_here}, {beyond_the_end}) AS (from_page, to_page, attempts)")
         .groupBy("search_key", "from_page")
         .agg(*named(to_page=f"least(max(to_page), {LAST_SEARCH_PAGE})", attempts="sum(attempts)"))
-        .where("from_page <= to_page")
+        .where("from_page BETWEEN 1 AND to_page")
     )
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cuverie.functions import numbers as N
 from cuverie.functions import text as T
 from cuverie.functions.sql import exprs, named
-from cuverie.operators.groups import latest, lookup
+from cuverie.operators.groups import latest, lookup, lookup_unless_null
 from cuverie.operators.ordered import middle_values
 from cuverie.registry import job
 from cuverie.sources.tables import load
@@ -53,7 +53,7 @@ def fill_missing_country(spark: SparkSession, data_dir: str) -> DataFrame:
     winners = votes.groupBy("area").agg(*named(winner="min_by(country, (-n, country))", share="max(n) / sum(n)"))
     source = "CASE WHEN country IS NOT NULL THEN 'given' WHEN winner IS NOT NULL THEN 'inferred' ELSE 'unknown' END"
     filled = named(country="coalesce(country, winner)", source=source, support="if(country IS NULL, share, NULL)")
-    return lookup(rows, winners, ["area"]).select("id", "region", *filled)
+    return lookup_unless_null(rows, winners, "area", ["id"]).select("id", "region", *filled)
 
 
 @job

@@ -7,7 +7,7 @@ from cuverie.functions.numbers import price_eur
 from cuverie.functions.sql import named
 from cuverie.plans.spellings import spelling_uses
 from cuverie.registry import job
-from cuverie.sinks.tables import Table
+from cuverie.sinks.tables import Table, not_among
 from cuverie.sources.tables import load
 from cuverie.workspace import output_folder
 
@@ -33,10 +33,10 @@ _MOST_SKETCHES = 8192
 
 
 def shop_summaries(bottles: DataFrame) -> DataFrame:
-    """Per shop, the row count, the greatest id and a sketch of each counted field."""
+    """Per shop, the row count and a sketch of each counted field."""
     sketches = {name: f"hll_sketch_agg({value}, {_REGISTER_BITS})" for name, value in _COUNTED.items()}
     shops = bottles.groupBy(*named(website=T.present("website")))
-    return shops.agg(*named(raw_rows="count(*)", last_id="max(id)", **sketches))
+    return shops.agg(*named(raw_rows="count(*)", **sketches))
 
 
 def estimate_counts(summaries: DataFrame) -> DataFrame:
@@ -51,14 +51,13 @@ def estimate_counts(summaries: DataFrame) -> DataFrame:
 def approx_catalogue_counts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct products, wineries and blends per shop and overall.
 
-    The sketches are stored, and a later run reads only the raw rows whose ids lie above those summarised.
+    The sketches are stored together with the ids that they summarise, and a later run adds only the other raw rows.
     """
     bottles = load(spark, data_dir, "crawled_bottles")
-    summaries = shop_summaries(bottles)
-    table = Table(spark, f"{output_folder(spark, output_dir)}/catalogue_summaries", summaries.schema)
-    if table.exists() and (summarised := table.read().selectExpr("max(last_id)").first()[0]) is not None:
-        summaries = shop_summaries(bottles.where(f"id > {summarised}"))
-    table.append(summaries)
+    table = Table(spark, f"{output_folder(spark, output_dir)}/catalogue_summaries", shop_summaries(bottles).schema)
+    if table.exists():
+        bottles = not_among(bottles, table.attached("raw_ids", bottles.select("id").schema), "id")
+    table.append(shop_summaries(bottles), raw_ids=bottles.select("id"))
     return estimate_counts(table.read())
 
 

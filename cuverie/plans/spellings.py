@@ -17,11 +17,16 @@ from cuverie.sources.tables import load
 from cuverie.workspace import materialize, output_folder
 
 
+def spellings_in(grape: str) -> str:
+    """The list of a blend's spellings."""
+    trimmed = f"transform({raw_spellings(grape)}, piece -> {T.trim('piece')})"
+    return f"filter({trimmed}, piece -> piece NOT IN ({literals(T.MISSING)}))"
+
+
 def spelling_uses(bottles: DataFrame, once_per_bottle: bool = False) -> DataFrame:
     """One row per occurrence of a ``spelling`` in the bottles' blends."""
-    spellings = f"transform({raw_spellings('grape')}, piece -> {T.trim('piece')})"
-    listed = f"array_distinct({spellings})" if once_per_bottle else spellings
-    return bottles.selectExpr(f"explode({listed}) AS spelling").where(f"spelling NOT IN ({literals(T.MISSING)})")
+    listed = f"array_distinct({spellings_in('grape')})" if once_per_bottle else spellings_in("grape")
+    return bottles.selectExpr(f"explode({listed}) AS spelling")
 
 
 def distinct_spellings(bottles: DataFrame, once_per_bottle: bool = False) -> DataFrame:

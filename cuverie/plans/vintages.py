@@ -1,12 +1,13 @@
 """The rating service's vintages: exported as CSV, or loaded with their details and pictures."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cuverie.functions import text as T
 from cuverie.functions import urls
 from cuverie.functions.arrays import join_present
 from cuverie.functions.sql import between, exprs, named
-from cuverie.operators.groups import earliest, latest, lookup
+from cuverie.operators.groups import among, earliest, latest, lookup, lookup_unless_null
 from cuverie.registry import job
 from cuverie.schemas import EARLY_BOTTLES, INT, LONG, RED_WINES, record
 from cuverie.sinks.exports import export, read_export
@@ -14,9 +15,10 @@ from cuverie.sinks.loading import Loader, set_aside
 from cuverie.sinks.tables import Table, not_among
 from cuverie.sources import ratings_api as api
 from cuverie.sources.tables import load, table_path
-from cuverie.workspace import materialize, output_folder
+from cuverie.workspace import counted, output_folder
 
 _MATCH = {"response_id": LONG, "position": INT}
+_MOST_BROADCAST_FETCHES = 2_000_000
 
 # The exported columns in order, each with its path in a match.
 EXPORTED = {
@@ -45,10 +47,13 @@ def or_empty(value: str) -> str:
     return f"coalesce({value}, 'empty')"
 
 
+def _flat_columns() -> list:
+    return ["vintage_id", "page_no", *_MATCH, *named(**EXPORTED)]
+
+
 def flat_matches(responses: DataFrame) -> DataFrame:
     """Every match with its place and the exported columns, in which zeros and empty texts are null."""
-    matches = api.matches(responses, api.KNOWN_MATCHES)
-    return matches.select("vintage_id", "page_no", *_MATCH, *named(**EXPORTED))
+    return api.matches(responses, api.KNOWN_MATCHES).select(_flat_columns())
 
 
 def first_sightings(flat: DataFrame) -> DataFrame:
@@ -56,48 +61,58 @@ def first_sightings(flat: DataFrame) -> DataFrame:
     return earliest(flat.where("vintage_id IS NOT NULL"), ["vintage_id"], ["page_no", *_MATCH]).selectExpr(*EXPORTED)
 
 
+def _summary_columns() -> list:
+    texts = named(
+        title=or_empty("vintage.name"),
+        grade=or_empty("vintage.statistics.ratings_average"),
+        score=or_empty("vintage.statistics.ratings_count"),
+        country=or_empty("vintage.wine.region.country.name"),
+        img_url=urls.with_http(PICTURE),
+        winery=or_empty("vintage.wine.winery.name"),
+        region=or_empty("vintage.wine.region.name"),
+        regional_styles=or_empty("vintage.wine.style.name"),
+        food=join_present("vintage.wine.style.food.name", "|"),
+    )
+    return [*_MATCH, "vintage_id", "url", *texts]
+
+
 def match_summaries(responses: DataFrame) -> DataFrame:
     """Every match as text, with numbers as the service wrote them."""
-    return api.matches(responses, api.WRITTEN_MATCHES).select(
-        *_MATCH,
-        "vintage_id",
-        "url",
-        *named(
-            title=or_empty("vintage.name"),
-            grade=or_empty("vintage.statistics.ratings_average"),
-            score=or_empty("vintage.statistics.ratings_count"),
-            country=or_empty("vintage.wine.region.country.name"),
-            img_url=urls.with_http(PICTURE),
-            winery=or_empty("vintage.wine.winery.name"),
-            region=or_empty("vintage.wine.region.name"),
-            regional_styles=or_empty("vintage.wine.style.name"),
-            food=join_present("vintage.wine.style.food.name", "|"),
-        ),
-    )
+    return api.matches(responses, api.WRITTEN_MATCHES).select(_summary_columns())
 
 
 def with_details(summaries: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the grapes, acidity and alcohol of each match's latest detail document."""
-    details = api.latest_details(
-        fetches, api.WRITTEN_DETAIL, grapes=DETAIL_GRAPES, acidity="wine.style.acidity", alcohol="wine.alcohol"
-    )
-    detailed = lookup(summaries, details, ["vintage_id"])
+    """Add the grapes, acidity and alcohol of each match's latest detail document. Other documents aren't shuffled."""
+    facts = named(grapes=DETAIL_GRAPES, acidity="wine.style.acidity", alcohol="wine.alcohol")
+    details = api.details(fetches, api.WRITTEN_DETAIL).select("vintage_id", *api.FETCH_ORDER, *facts)
+    newest = latest(among(details, summaries, ["vintage_id"]), ["vintage_id"], api.FETCH_ORDER).drop(*api.FETCH_ORDER)
+    detailed = lookup_unless_null(summaries, newest, "vintage_id", list(_MATCH))
     return detailed.withColumns(exprs(acidity=or_empty("acidity"), alcohol=or_empty("alcohol")))
 
 
-def with_pictures(summaries: DataFrame, images: DataFrame) -> DataFrame:
-    """Add the latest bytes fetched from each match's ``img_url``."""
-    pictures = latest(images.where("image_bytes IS NOT NULL"), ["url"], api.FETCH_ORDER)
-    return lookup(summaries, pictures.selectExpr("url AS img_url", "image_bytes AS img_content"), ["img_url"])
+def with_pictures(summaries: DataFrame, images: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Add the latest bytes fetched from each match's ``img_url``, which is among the ``addresses``.
 
-
-def _new_detailed_matches(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """The detailed matches of the responses that the table lacks. Malformed ones are set aside beside it."""
+    The fetches are chosen without their bytes, so a picture is shuffled once, and only if a match may want it.
+    """
+    fetched = images.where("image_bytes IS NOT NULL").withColumnRenamed("url", "img_url")
+    wanted = lookup(fetched.drop("image_bytes"), addresses.select("img_url").distinct(), ["img_url"], "left_semi")
+    chosen, size = counted(latest(wanted, ["img_url"], api.FETCH_ORDER).select("img_url", "fetch_id"))
+    pictures = images.selectExpr("fetch_id", "image_bytes AS img_content")
+    if size <= _MOST_BROADCAST_FETCHES:
+        pictures = pictures.join(F.broadcast(chosen.select("fetch_id")), "fetch_id", "left_semi")
+    addressed = lookup_unless_null(summaries, chosen, "img_url", list(_MATCH))
+    return lookup_unless_null(addressed, pictures, "fetch_id", list(_MATCH)).drop("fetch_id")
+
+
+def _new_summaries(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """The matches of the responses that the table lacks. Malformed ones are set aside beside it."""
     responses = load(spark, data_dir, "explore_responses", spread=True)
     if table.exists():
         responses = not_among(responses, table.read(), "response_id")
-    set_aside(api.malformed_responses(responses), f"{table.folder.path}_malformed", "response_id")
-    return with_details(match_summaries(responses), load(spark, data_dir, "vintage_details"))
+    summaries, malformed = api.read_once(responses, api.WRITTEN_MATCHES, _summary_columns())
+    set_aside(malformed, f"{table.folder.path}_malformed", "response_id")
+    return summaries
 
 
 @job
@@ -115,8 +130,8 @@ def export_vintages_csv(
     """
     path = f"{output_folder(spark, output_dir)}/vintages_csv"
     responses = load(spark, data_dir, "explore_responses", spread=True).where(between("page_no", first_page, last_page))
-    flat = materialize(flat_matches(responses))
-    set_aside(api.malformed_responses(responses), f"{path}_malformed", "response_id")
+    flat, malformed = api.read_once(responses, api.KNOWN_MATCHES, _flat_columns())
+    set_aside(malformed, f"{path}_malformed", "response_id")
     set_aside(flat.where("vintage_id IS NULL"), f"{path}_without_id", "response_id")
     vintages = first_sightings(flat)
     export(vintages, path)
@@ -130,7 +145,9 @@ def load_red_wines(spark: SparkSession, data_dir: str, output_dir: str | None =
     Its 13 columns are followed by the response and position that each row came from.
     """
     table = Table(spark, f"{output_folder(spark, output_dir)}/red_wines", record(RED_WINES, **_MATCH))
-    wines = with_pictures(_new_detailed_matches(spark, data_dir, table), load(spark, data_dir, "label_images"))
+    summaries = _new_summaries(spark, data_dir, table)
+    detailed = with_details(summaries, load(spark, data_dir, "vintage_details"))
+    wines = with_pictures(detailed, load(spark, data_dir, "label_images"), summaries)
     table.append(wines.selectExpr(*table.schema.names))
     return table.read().selectExpr(*_MATCH, *RED_WINES.names)
 
@@ -151,5 +168,6 @@ def load_early_bottles(spark: SparkSession, data_dir: str, output_dir: str | Non
     path = table_path(output_folder(spark, output_dir), "early_bottles")
     loader = Loader(spark, path, record(EARLY_BOTTLES, **_MATCH), "response_id")
     stored_form = named(**{name: T.quotes_to_spaces(value) for name, value in fields.items()})
-    loader.load(_new_detailed_matches(spark, data_dir, loader.table).select(*_MATCH, *stored_form))
+    detailed = with_details(_new_summaries(spark, data_dir, loader.table), load(spark, data_dir, "vintage_details"))
+    loader.load(detailed.select(*_MATCH, *stored_form))
     return loader.table.read().selectExpr(*_MATCH, *fields)

@@ -54,6 +54,23 @@ def keyed_offers(bottles: DataFrame, *fields: str) -> DataFrame:
     return offers.where(IS_KEYED).selectExpr("id", "website", *WINE, *fields)
 
 
+def rated_offers(bottles: DataFrame, responses: DataFrame, *fields: str) -> DataFrame:
+    """The keyed offers with the fields asked for, and the most rated vintage that has the same keys, if any."""
+    vintages = latest_matches(
+        responses,
+        winery=T.present("vintage.wine.winery.name"),
+        name=T.present("vintage.wine.name"),
+        ranking="''",
+        vintage=T.present("vintage.year"),
+        rating="nullif(vintage.statistics.ratings_average, 0D)",
+        ratings_count="vintage.statistics.ratings_count",
+    )
+    most_rated = "max_by((vintage_id, rating, ratings_count), (ratings_count, ~vintage_id))"
+    rated = with_wine_keys(vintages).groupBy(*WINE).agg(*named(candidates="count(*)", chosen=most_rated))
+    linked = lookup(keyed_offers(bottles, *fields), rated, WINE)
+    return linked.selectExpr("id", "coalesce(candidates, 0) AS candidates", "chosen.*", *fields)
+
+
 @job
 def match_offers_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer with the wine that it is an offer of, and the number of shops that sell this wine.
@@ -125,19 +142,8 @@ def link_offers_to_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``candidates`` says how many vintages fitted; an offer that none fits keeps its row, without a rating.
     """
-    vintages = latest_matches(
-        load(spark, data_dir, "explore_responses", spread=True),
-        winery=T.present("vintage.wine.winery.name"),
-        name=T.present("vintage.wine.name"),
-        ranking="''",
-        vintage=T.present("vintage.year"),
-        rating="nullif(vintage.statistics.ratings_average, 0D)",
-        ratings_count="vintage.statistics.ratings_count",
-    )
-    most_rated = "max_by((vintage_id, rating, ratings_count), (ratings_count, ~vintage_id))"
-    rated = with_wine_keys(vintages).groupBy(*WINE).agg(*named(candidates="count(*)", chosen=most_rated))
-    linked = lookup(keyed_offers(load(spark, data_dir, "crawled_bottles")), rated, WINE)
-    return linked.selectExpr("id", "coalesce(candidates, 0) AS candidates", "chosen.*")
+    responses = load(spark, data_dir, "explore_responses", spread=True)
+    return rated_offers(load(spark, data_dir, "crawled_bottles"), responses)
 
 
 @job

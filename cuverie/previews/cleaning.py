@@ -56,8 +56,9 @@ def clean_alcohol(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def size_to_litres(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw sizes in centilitres, as litres."""
-    return effect(_raw(spark, data_dir, "bottle_size"), numbers.centilitres_to_litres("bottle_size"))
+    """Raw sizes, such as ``75 cl`` or ``0.75L``, as a number of litres."""
+    forms = ", ".join(rule("bottle_size") for rule in (numbers.bare_litres, numbers.centilitres_to_litres))
+    return effect(_raw(spark, data_dir, "bottle_size"), f"if(bottle_size RLIKE '[0-9] ?L', {forms})")
 
 
 @job
@@ -105,8 +106,8 @@ def url_site_id(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @job
 def clean_grape_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw blends trimmed and without no-break spaces or tabs."""
-    return effect(_raw(spark, data_dir, "grape"), blends.blend_text("grape"))
+    """Raw blends trimmed, without no-break spaces or tabs, and with ``%`` for a mistyped ``ù``."""
+    return effect(_raw(spark, data_dir, "grape"), blends.retyped_blend_text("grape"))
 
 
 @job

@@ -28,9 +28,9 @@ def scan_json_docs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def page_range(spark: SparkSession, data_dir: str, first_page: int = 1, last_page: int | None = None) -> DataFrame:
-    """The matches on a range of result pages, by default from the first on."""
-    return scan_json_docs(spark, data_dir).where(between("page_no", first_page, last_page))
+def page_range(spark: SparkSession, data_dir: str, first_page: int = 1, last_page: int | None = 9) -> DataFrame:
+    """Every match, with whether an export of that range of result pages would take it."""
+    return scan_json_docs(spark, data_dir).select("*", *named(in_range=between("page_no", first_page, last_page)))
 
 
 @job

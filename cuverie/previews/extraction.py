@@ -5,11 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from cuverie import shops
 from cuverie.functions import arrays, numbers, urls
 from cuverie.functions import text as T
-from cuverie.functions.arrays import first, last
+from cuverie.functions.arrays import first
 from cuverie.functions.sql import named
 from cuverie.operators.extraction import Field, extract, locate
 from cuverie.operators.groups import latest, lookup, numbered_elements
-from cuverie.plans.collection import attribute_pairs, collect_shops, extract_bottles, locate_products, raw_table
+from cuverie.plans.collection import attribute_pairs, collect_shops, extract_bottles, locate_products
 from cuverie.plans.listings import locate_listings, wanted_products
 from cuverie.previews import effect
 from cuverie.registry import job
@@ -146,7 +146,8 @@ def last_token(spark: SparkSession, data_dir: str) -> DataFrame:
 @job
 def price_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The amount in each price that merchant pages show."""
-    return effect(_found(spark, data_dir, "merchant", price=last("hits.price")), shops.amount_before_currency("price"))
+    prices = _found(spark, data_dir, "merchant", price=shops.MERCHANT_PRICE)
+    return effect(prices, shops.amount_before_currency("price"))
 
 
 @job
@@ -238,5 +239,4 @@ def union_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_rows(spark: SparkSession, data_dir: str, shop: str = "market") -> DataFrame:
     """A trial raw table of one shop, as read back: created, filled and given ids by one load."""
     raw_path = f"{output_folder(spark)}/crawled_bottles"
-    collect_shops(spark, [shop], table_path(data_dir, "product_pages"), raw_path)
-    return raw_table(spark, raw_path).table.read()
+    return collect_shops(spark, [shop], table_path(data_dir, "product_pages"), raw_path)

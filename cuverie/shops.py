@@ -159,6 +159,9 @@ _MERCHANT_LABELS = LabelledList(
     exact=True,
 )
 
+# The price that a merchant page shows, in either of its two places.
+MERCHANT_PRICE = T.first_filled(last("hits.price"), first("hits.other_price"))
+
 _MERCHANT = ProductLayout(
     locators={
         "name": "div.product-name>h1",
@@ -173,7 +176,7 @@ _MERCHANT = ProductLayout(
     fields={
         "name": first("hits.name"),
         "vintage": T.first_filled(first("hits.vintage"), vintage_from_name(first("hits.name"))),
-        "price": amount_before_currency(T.first_filled(last("hits.price"), first("hits.other_price"))),
+        "price": amount_before_currency(MERCHANT_PRICE),
         "image": T.first_filled(first("hits.image"), first("hits.other_image")),
         **_MERCHANT_LABELS.values(),
     },

@@ -1,9 +1,9 @@
-"""Files for people and other tools. Each run publishes a new version, and readers take the newest."""
+"""Files for people and other tools. An export's folder holds only its current rows, so any reader will do."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import ArrayType, StructType
 
-from cuverie.folders import FULL, Folder
+from cuverie.folders import Folder
 from cuverie.functions.sql import exprs, literal
 from cuverie.schemas import TEXT, record
 
@@ -24,7 +24,7 @@ def _list_columns(schema: StructType) -> dict[str, str]:
 
 
 def export(rows: DataFrame, path: str, file_format: str = "csv", folder_per: str | None = None) -> str:
-    """Replace the export at ``path`` and return the folder of the new version.
+    """Replace the export at ``path``, keeping the earlier one in ``<path>_replaced``, and return the path.
 
     CSV files have a header and hold lists as JSON text. ``folder_per`` names a column whose values each get a folder;
     rows are not shuffled by it, so a large group is written by many tasks.
@@ -34,19 +34,18 @@ def export(rows: DataFrame, path: str, file_format: str = "csv", folder_per: str
         rows = rows.withColumns(exprs(**{name: f"to_json({name})" for name in _list_columns(rows.schema)}))
         options = _CSV
     folder = Folder(rows.sparkSession, path)
-    with folder.new_load(FULL) as staging:
+    with folder.new_content() as staging:
         rows.write.save(staging, format=file_format, partitionBy=folder_per, **options)
-    return folder.loads()[-1].path
+    return folder.path
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:
-    """The rows of the newest export at ``path``, as they were given to ``export``."""
-    versions = Folder(spark, path).loads()
-    if not versions:
+    """The rows of the export at ``path``, as they were given to ``export``."""
+    if not Folder(spark, path).exists():
         raise FileNotFoundError(f"nothing has been exported to {path}")
     lists, options = (_list_columns(schema), _CSV_READING) if file_format == "csv" else ({}, {})
     stored = record(**{field.name: TEXT if field.name in lists else field.dataType for field in schema})
-    rows = spark.read.load(versions[-1].path, format=file_format, schema=stored, **options)
+    rows = spark.read.load(str(path), format=file_format, schema=stored, **options)
     return rows.selectExpr(
         *(f"from_json({name}, {literal(lists[name])}) AS {name}" if name in lists else name for name in schema.names)
     )

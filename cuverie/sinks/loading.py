@@ -1,15 +1,17 @@
 """Loading rows exactly once, with a quarantine for those that a table cannot take."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuverie.functions.sql import named
+from cuverie.folders import NothingToPublish, PlainFolder
+from cuverie.functions.sql import exprs, named, switch
 from cuverie.schemas import MAX_CHARS, TEXT, record
 from cuverie.sinks.tables import Table, conform, not_among
-from cuverie.workspace import measured
+from cuverie.workspace import materialize
 
 # Source keys closer together than this are reused, shifted, as ids. Anything wider would use up the ids too fast.
 _WIDEST_KEY_SPAN = 1 << 44
@@ -36,16 +38,35 @@ def set_aside(rows: DataFrame, path: str, key: str) -> None:
     quarantine.append(rows)
 
 
+class Report(NamedTuple):
+    """A side table of the rows whose text column ``note`` is not null: their key, the ``shown`` columns and the note.
+
+    The note is written together with the load, in the place of the table's column ``instead_of``.
+    """
+
+    note: str
+    shown: Sequence[str]
+    instead_of: str
+
+
 class Loader:
     """A table, with a quarantine beside it, in which each source row ends up exactly once.
 
     Both keep the ``key`` of each row's source, so they are their own record of what is loaded and cannot disagree with
     it after a stop. If the table has an ``id``, new rows get ids above the stored ones, in the order of their keys.
+
+    ``path`` may also be an ordinary folder of Parquet files with the columns that the schema has before the key. It is
+    extended in place, and its own rows have a null key.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
         self.key = key
         self.table = Table(spark, path, schema)
+        if self.table.folder.entry_count() and not self.table.exists():
+            self.table.folder = PlainFolder(spark, path)
+            found = {field.name: field.dataType for field in spark.read.parquet(str(path)).schema}
+            if unfit := [f.name for f in schema[: schema.names.index(key)] if found.get(f.name) != f.dataType]:
+                raise ValueError(f"{path} lacks the columns {', '.join(unfit)}, or has them with another type")
         rejected = StructType([field for field in schema if field.name != "id"])
         self.quarantine = Table(spark, f"{self.table.folder.path}_quarantine", record(rejected, reason=TEXT))
 
@@ -53,48 +74,66 @@ class Loader:
         """The source rows that are neither stored nor quarantined; ``key`` names their key column if it differs."""
         if not (self.table.exists() or self.quarantine.exists()):
             return sources
-        loaded = self.table.read().select(self.key).union(self.quarantine.read().select(self.key))
-        return not_among(sources, loaded.toDF(key or self.key), key or self.key)
+        return not_among(sources, self.loaded().select(self.key).toDF(key or self.key), key or self.key)
+
+    def loaded(self) -> DataFrame:
+        """The stored rows and the quarantined ones, which have a ``reason``."""
+        return self.table.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
 
     def load(
         self,
         rows: DataFrame,
+        keys: DataFrame | None = None,
         stored_as: Mapping[str, str] | None = None,
-        reports: Mapping[str, Callable[[DataFrame], DataFrame]] | None = None,
-    ) -> DataFrame:
-        """Store new rows, quarantine the overlong ones, and return them all, computed only once.
-
-        Columns that the table lacks are returned but not stored, and ``stored_as`` gives expressions for those that
-        are stored in another form. Each report picks rows for a further table, named like this one plus its suffix.
-        The table itself is written last, so a run that stops earlier is simply repeated.
+        reports: Mapping[str, Report] | None = None,
+    ) -> int:
+        """Store new rows, quarantine the overlong ones as they are, and return how many there were of both.
+
+        The rows are computed and written once, into a folder per destination. If they are costly, pass ``keys``, one
+        column that includes theirs. Columns that the table lacks are ignored, and ``stored_as`` gives expressions for
+        those that it holds in another form. Reports are named like the table plus their suffix. The table itself is
+        published last, so a run that stops earlier is simply repeated.
         """
-        storable = self.table.schema.names
-        rows, figures = measured(
-            rows.withColumn("reason", F.expr(overlong_reason(name for name in text_fields(rows) if name in storable))),
-            accepted="count_if(reason IS NULL)",
-            rejected="count(reason)",
-            low=f"min({self.key})",
-            high=f"max({self.key})",
-        )
-        for suffix, report in (reports or {}).items():
-            set_aside(report(rows), f"{self.table.folder.path}_{suffix}", self.key)
-        columns = {name: name for name in rows.columns if name in storable} | dict(stored_as or {})
-        shaped = rows.select(*named(**columns), "reason")
-        if figures["rejected"]:
-            rejected = conform(shaped.where("reason IS NOT NULL"), self.quarantine.schema)
-            set_aside(rejected, self.quarantine.folder.path, self.key)
-        if figures["accepted"]:
-            accepted = shaped.where("reason IS NULL").drop("reason")
-            self.table.append(self._with_ids(accepted, figures["low"], figures["high"]))
-        else:
-            self.table.create_if_missing()
-        return rows.drop("reason")
-
-    def _with_ids(self, rows: DataFrame, low: int, high: int) -> DataFrame:
+        reports, path = reports or {}, self.table.folder.path
+        reason = overlong_reason(name for name in text_fields(rows) if name in self.table.schema.names)
+        routed = self._routed(self._with_ids(rows, keys or rows.select(self.key)), reason, stored_as or {}, reports)
+        sizes, counts = Observation(), {to: f"count_if(_to = '{to}')" for to in ("table", "quarantine", *reports)}
+        with self.table.folder.new_load(part="_to=table") as staging:
+            routed.observe(sizes, *named(**counts)).write.parquet(staging, partitionBy="_to")
+            written, reader = sizes.get, rows.sparkSession.read.schema(self.table.schema)
+            for suffix, (note, shown, instead_of) in reports.items():
+                if written[suffix]:
+                    noted = reader.parquet(f"{staging}/_to={suffix}").withColumnRenamed(instead_of, note)
+                    set_aside(noted.select(self.key, *shown, note), f"{path}_{suffix}", self.key)
+            if written["quarantine"]:
+                rejected = reader.parquet(f"{staging}/_to=quarantine").drop("id").withColumns(exprs(reason=reason))
+                set_aside(rejected, self.quarantine.folder.path, self.key)
+            if not written["table"]:
+                raise NothingToPublish
+        self.table.create_if_missing()
+        return written["table"] + written["quarantine"]
+
+    def _routed(
+        self, rows: DataFrame, reason: str, stored_as: Mapping[str, str], reports: Mapping[str, Report]
+    ) -> DataFrame:
+        """Each row once per destination ``_to``, in the table's layout and in the form that it has there."""
+        noted = "".join(f", nvl2({report.note}, '{suffix}', NULL)" for suffix, report in reports.items())
+        sent = rows.selectExpr("*", f"explode(array(nvl2({reason}, 'quarantine', 'table'){noted})) AS _to")
+        forms = {"table": stored_as} | {suffix: {report.instead_of: report.note} for suffix, report in reports.items()}
+        values = {
+            name: switch("_to", {to: form[name] for to, form in forms.items() if name in form}, name)
+            for name in rows.columns
+            if name in self.table.schema.names
+        }
+        shaped = sent.where("_to IS NOT NULL").select("_to", *named(**values))
+        return conform(shaped, record(self.table.schema, _to=TEXT))
+
+    def _with_ids(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
         if "id" not in self.table.schema.names:
             return rows
+        low, high = keys.toDF("key").selectExpr("coalesce(min(key), 0)", "coalesce(max(key), 0)").first()
         if high - low > _WIDEST_KEY_SPAN:
-            return self.table.with_new_ids(rows.sort(self.key))
+            return self.table.with_new_ids(materialize(rows).sort(self.key))
         return rows.withColumn("id", F.expr(f"{self.key} - ({low}L) + {self.table.next_id()}L"))
 
 

@@ -7,13 +7,19 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuverie.folders import FULL, Folder, NothingToPublish
+from cuverie.folders import SINCE, Folder, Load, NothingToPublish
 from cuverie.functions.sql import named
 from cuverie.operators.groups import among, latest, lookup
+from cuverie.schemas import INT, record
+from cuverie.sinks.exports import export, read_export
 from cuverie.workspace import measured
 
 _MOST_BROADCAST_KEYS = 2_000_000
 
+# Keyed tables get small row groups and pages, which are the parts of a file that a reader can skip.
+_BUCKETS = 1 << 14
+_SKIPPABLE_PARTS = {"parquet.block.size": 8 << 20, "parquet.page.row.count.limit": 2048}
+
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The rows in the schema's layout, matched by name. Absent columns are null and unknown ones are refused."""
@@ -69,14 +75,18 @@ class Table:
         """The rows published so far; later loads don't change the result."""
         return self._rows_at(*self.folder.current_paths())
 
-    def append(self, rows: DataFrame, tag: str = "") -> None:
-        """Add the rows as one load. A load that would change nothing is left out."""
-        rows, written = conform(rows, self.schema), Observation()
-        optional = tag != FULL and self.exists()
-        with self.folder.new_load(tag) as path:
-            (rows.observe(written, *named(size="count(*)")) if optional else rows).write.parquet(path)
-            if optional and not written.get["size"]:
-                raise NothingToPublish
+    def append(self, rows: DataFrame, tag: str = "", **attachments: DataFrame) -> None:
+        """Add the rows as one load. A load that would change nothing is left out.
+
+        Attachments are further rows that are published in the same step but hidden from the table's readers. Every
+        load of a table must attach the same names.
+        """
+        self._publish(conform(rows, self.schema), tag, attachments, optional=self.exists())
+
+    def attached(self, name: str, schema: StructType, loads: Sequence[Load] = ()) -> DataFrame:
+        """What the given loads, by default all, attached under that name."""
+        paths = [f"{load.path}/_attached/{name}" for load in loads or self.folder.current_loads()]
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def has_load(self, tag: str) -> bool:
         return any(load.tag == tag for load in self.folder.loads())
@@ -98,56 +108,69 @@ class Table:
             return conform(self.spark.range(0).drop("id"), self.schema)
         return self.spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(*paths)
 
+    def _publish(
+        self, rows: DataFrame, tag: str, attachments: Mapping[str, DataFrame], optional: bool = False, **options: int
+    ) -> None:
+        written = Observation()
+        with self.folder.new_load(tag) as path:
+            observed = rows.observe(written, *named(size="count(*)")) if optional else rows
+            observed.write.options(**options).parquet(path)
+            if optional and not written.get["size"]:
+                raise NothingToPublish
+            for name, attached in attachments.items():
+                attached.write.parquet(f"{path}/_attached/{name}")
+
 
 class KeyedTable(Table):
-    """A table with one current row per key.
+    """A table with one current row per key. An upsert writes only the changed rows, and reading keeps the newest.
 
-    An upsert writes only the rows that changed, so its cost doesn't grow with the table; reading keeps each key's
-    newest row. Once ``most_loads`` have piled up they are folded into one.
+    Files are sorted by a bucket of the key's hash, so looking up a batch reads only the parts that hold its buckets. A
+    batch of more than about 10,000 keys touches most buckets and scans all. Once ``most_loads`` have piled up, the
+    newest are folded into one, together with any older load that is no larger than all those after it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], most_loads: int = 32):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, keys: Sequence[str], most_loads: int = 16):
         super().__init__(spark, path, schema)
         self.keys, self.most_loads = list(keys), most_loads
+        typed_keys = ", ".join(f"cast({key} AS {schema[key].dataType.simpleString()})" for key in keys)
+        self._bucket = f"int(pmod(xxhash64({typed_keys}), {_BUCKETS})) AS _bucket"
 
     def read(self, touched: DataFrame | None = None) -> DataFrame:
         """The current rows: all of them, or those whose key occurs in ``touched``."""
-        loads = self.folder.current_loads()
+        return self._newest(self.folder.current_loads(), touched)
+
+    def upsert(self, rows: DataFrame, tag: str = "", **attachments: DataFrame) -> None:
+        """Insert or replace one row per key, with attachments as in ``append``."""
+        if len(loads := self.folder.current_loads()) >= self.most_loads:
+            sizes = [Folder(self.spark, load.path).size() for load in loads]
+            outgrown = [place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])]
+            folded = loads[min(outgrown, default=-2) :]
+            so_far = {name: self.attached(name, attached.schema, folded) for name, attached in attachments.items()}
+            self._publish_sorted(self._newest(folded), f"{SINCE}{folded[0].first_number}", so_far)
+        self._publish_sorted(rows, tag, attachments)
+
+    def _publish_sorted(self, rows: DataFrame, tag: str, attachments: Mapping[str, DataFrame]) -> None:
+        bucketed = conform(rows, self.schema).selectExpr("*", self._bucket).hint("rebalance", "_bucket")
+        self._publish(bucketed.sortWithinPartitions("_bucket"), tag, attachments, **_SKIPPABLE_PARTS)
+
+    def _newest(self, loads: Sequence[Load], touched: DataFrame | None = None) -> DataFrame:
         if not loads:
             return self._rows_at()
-        numbered = (self._rows_at(load.path).selectExpr("*", f"{load.number} AS _load") for load in loads)
+        reader = self.spark.read.schema(record(self.schema, _bucket=INT))
+        numbered = (reader.parquet(load.path).selectExpr("*", f"{load.number} AS _load") for load in loads)
         rows = reduce(DataFrame.union, numbered)
         if touched is not None:
+            (buckets,) = touched.selectExpr(self._bucket).agg(F.collect_set("_bucket")).first()
+            if len(buckets) < _BUCKETS // 2:
+                # Rows stored without a bucket are asked for apart, since an OR would stop Parquet's dictionary filter.
+                wanted = f"_bucket IN ({', '.join(map(str, buckets or [-1]))})"
+                rows = rows.where(wanted).union(rows.where("_bucket IS NULL"))
             rows = among(rows, touched, self.keys)
         if len(loads) > 1:
             rows = latest(rows, self.keys, ["_load"])
         return rows.selectExpr(*self.schema.names)
 
-    def upsert(self, rows: DataFrame, tag: str = "", **attachments: DataFrame) -> None:
-        """Insert or replace one row per key.
-
-        Attachments are further rows that are published in the same step but hidden from the table's readers. Every
-        upsert of a table must attach the same names.
-        """
-        if len(self.folder.current_loads()) >= self.most_loads:
-            so_far = {name: self.attached(name, attached.schema) for name, attached in attachments.items()}
-            self._publish(self.read(), FULL, so_far)
-        self._publish(rows, tag, attachments)
-
-    def attached(self, name: str, schema: StructType) -> DataFrame:
-        """What all upserts so far attached under that name."""
-        paths = [f"{load.path}/_attached/{name}" for load in self.folder.current_loads()]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _publish(self, rows: DataFrame, tag: str, attachments: Mapping[str, DataFrame]) -> None:
-        with self.folder.new_load(tag) as path:
-            conform(rows, self.schema).write.parquet(path)
-            for name, attached in attachments.items():
-                attached.write.parquet(f"{path}/_attached/{name}")
-
 
 def publish(rows: DataFrame, path: str) -> DataFrame:
-    """Make the rows the whole content of the table at ``path``, and return them as read back."""
-    table = Table(rows.sparkSession, path, rows.schema)
-    table.append(rows, FULL)
-    return table.read()
+    """Make the rows the whole content of the plain Parquet folder at ``path``, and return them as read back."""
+    return read_export(rows.sparkSession, export(rows, path, "parquet"), rows.schema, "parquet")

@@ -1,10 +1,13 @@
 """The rating service's search and detail documents as rows."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 
 from cuverie.functions import json_text
-from cuverie.functions.sql import evaluated_once, literal, named
+from cuverie.functions.sql import evaluated_once, exprs, literal, named
 from cuverie.operators.groups import latest, numbered_elements
+from cuverie.workspace import materialize
 
 # The order in which a vintage's matches, and its detail documents, were seen.
 MATCH_ORDER = ("fetched_at", "response_id", "position")
@@ -13,6 +16,7 @@ FETCH_ORDER = ("fetched_at", "fetch_id")
 WELL_FORMED = f"http_status <=> 200 AND {json_text.is_object('body')}"
 
 _MATCH_LIST = r'"matches"\s*:\s*\['
+_MATCH_PARTS = ("try_cast(found.vintage.id AS bigint) AS vintage_id", "found.*")
 _NAMES = "array<struct<name: string>>"
 
 
@@ -66,7 +70,7 @@ def matches(responses: DataFrame, parsed: str = MATCHES) -> DataFrame:
     elements = numbered_elements(
         responses.where("http_status = 200"), f"CASE WHEN {WELL_FORMED} THEN {parsed} END", "found", *kept
     )
-    return elements.selectExpr(*kept, "position", "try_cast(found.vintage.id AS bigint) AS vintage_id", "found.*")
+    return elements.selectExpr(*kept, "position", *_MATCH_PARTS)
 
 
 def latest_matches(responses: DataFrame, **fields: str) -> DataFrame:
@@ -89,9 +93,25 @@ def latest_details(fetches: DataFrame, parsed: str = DETAIL, **fields: str) -> D
     return latest(seen, ["vintage_id"], FETCH_ORDER).drop(*FETCH_ORDER)
 
 
+def _malformation(complete: str) -> str:
+    return f"""CASE
+        WHEN NOT {complete} THEN 'incomplete JSON'
+        WHEN body NOT RLIKE {literal(_MATCH_LIST)} THEN 'no list of matches' END"""
+
+
 def malformed_responses(responses: DataFrame) -> DataFrame:
     """The search responses that claim success but hold no list of matches, each with its ``reason``."""
-    reason = f"""CASE
-        WHEN NOT {json_text.is_object("body")} THEN 'incomplete JSON'
-        WHEN body NOT RLIKE {literal(_MATCH_LIST)} THEN 'no list of matches' END"""
-    return responses.where("http_status = 200").selectExpr("*", f"{reason} AS reason").where("reason IS NOT NULL")
+    reason = evaluated_once(_malformation(json_text.is_object("body")), "reason")
+    return responses.where("http_status = 200").selectExpr("*", reason).where("reason IS NOT NULL")
+
+
+def read_once(responses: DataFrame, parsed: str, columns: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+    """Those columns of the ``matches``, and the ``malformed_responses``, both stored from one pass over the bodies."""
+    answered = responses.where("http_status = 200")
+    checked = answered.selectExpr("*", evaluated_once(json_text.is_object("body"), "whole"))
+    found = checked.selectExpr("*", f"posexplode_outer(CASE WHEN whole THEN {parsed} END) AS (place, found)")
+    found = found.withColumns(exprs(position="place + 1", reason=f"if(place IS NULL, {_malformation('whole')}, NULL)"))
+    found = found.selectExpr("*", *_MATCH_PARTS).where("place IS NOT NULL OR reason IS NOT NULL")
+    response = f"nvl2(reason, struct({', '.join(responses.columns)}, reason), NULL)"
+    stored = materialize(found.select(*columns, *named(refused=response)))
+    return stored.where("refused IS NULL").drop("refused"), stored.where("refused IS NOT NULL").select("refused.*")

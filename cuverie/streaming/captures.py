@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cuverie.functions.dates import utc_hour
 from cuverie.functions.sql import named
-from cuverie.plans.collection import extract_bottles, raw_table, store_bottles
+from cuverie.plans.collection import load_captures, raw_table
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, INSTANT, LONG, TEXT, record
 from cuverie.sinks.loading import set_aside
@@ -34,8 +34,7 @@ def load_raw_bottles(captures: DataFrame, raw_path: str, every: str | None = Non
 
     def write(batch: DataFrame, tag: str) -> None:
         set_aside(once_each(batch.where(f"NOT ({USABLE})").drop("html")), f"{raw_path}_failed", "capture_id")
-        raw = raw_table(batch.sparkSession, raw_path)
-        store_bottles(raw, extract_bottles(raw.pending(batch)))
+        load_captures(raw_table(batch.sparkSession, raw_path), batch)
 
     return start(captures, write, raw_path, every)
 

@@ -30,9 +30,9 @@ _PRICES = record(
 )
 
 
-def new_vintages_table(spark: SparkSession, path: str) -> Table:
+def new_vintages_table(spark: SparkSession, path: str) -> KeyedTable:
     schema = record(record(vintage_id=LONG), _MATCH, name=TEXT, winery=TEXT, rating=DOUBLE, price=DOUBLE)
-    return Table(spark, path, schema)
+    return KeyedTable(spark, path, schema, ["vintage_id"])
 
 
 def pass_on_new_vintages(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
@@ -46,8 +46,8 @@ def pass_on_new_vintages(responses: DataFrame, path: str, every: str | None = No
         firsts = earliest(shown.select("vintage_id", *_MATCH.names, *described), ["vintage_id"], _MATCH.names)
         if table.exists():
             firsts = materialize(firsts)
-            firsts = firsts.join(among(table.read(), firsts, ["vintage_id"]), "vintage_id", "left_anti")
-        table.append(firsts, tag)
+            firsts = firsts.join(table.read(touched=firsts), "vintage_id", "left_anti")
+        table.upsert(firsts, tag)
 
     return start(responses, once_per_batch(table, write), path, every)
 

@@ -9,6 +9,7 @@ from itertools import groupby
 from tests.brute_force.basics import (
     FIELDS,
     MISSING,
+    Tables,
     commonest,
     compact,
     families,
@@ -30,6 +31,7 @@ from tests.brute_force.basics import (
     year,
 )
 from tests.brute_force.grapes import blend_parse_boutique, blend_resolve_auction, close_pairs, written
+from tests.brute_force.pages import READERS, collect_all_shops, linked_captures, usable
 
 
 def cleaned(source, shop, blanks, changes):
@@ -383,3 +385,22 @@ def winery_profiles(tables):
 def approx_similar_wineries(tables):
     names = {fold(present(row["winery"]) or "") for row in tables.crawled_bottles} - {""}
     return [{"name_a": a, "name_b": b, "score": score(a, b)} for a, b in close_pairs(names, 95)]
+
+
+def captures_to_cleaned_catalogue(tables):
+    stage = Tables(tables.folder)
+    stage.crawled_bottles = [row | {"id": row["capture_id"]} for row in collect_all_shops(tables)]
+    raw, clean = grouped(stage.crawled_bottles, "id"), {row["raw_id"]: row for row in all_cleaned(stage)}
+    fetched, linked = grouped(usable(tables.product_pages), "capture_id"), linked_captures(tables)
+    for capture, (row, *_) in grouped(tables.product_pages, "capture_id").items():
+        stops = {
+            "failed": capture not in fetched,
+            "no_extractor": row["website"] not in READERS,
+            "unlinked": capture not in linked,
+            "raw_rejected": capture not in raw,
+            "raw_only": row["website"] == "market",
+            "clean_rejected": overlong(clean.get(capture, {})),
+        }
+        outcome = next(filter(stops.get, stops), "cleaned")
+        fields = only(clean[capture] if outcome == "cleaned" else {}, FIELDS)
+        yield fields | only(row, ["capture_id", "url", "website"]) | {"outcome": outcome}

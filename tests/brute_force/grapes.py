@@ -273,3 +273,10 @@ def merge_grape_vocabulary(tables):
                 "variants": sorted(variants_in(rows, grape)),
                 "outcome": "added" if not curated else "extended" if grown else "kept",
             }
+
+
+def blend_resolve_links(tables):
+    shops = {row["id"]: row["website"] for row in tables.crawled_bottles}
+    for link in blend_from_links(tables):
+        grape, points = resolve(tables, link["grape_name"])
+        yield link | {"website": shops[link["id"]], "grape": grape, "score": points}

@@ -278,11 +278,15 @@ def stream_pages_to_raw(tables):
     ]
 
 
-def collect_all_shops(tables):
-    reached = {(row["website"], row["url"]) for row in reachable_listing_pages(tables)}
-    links = listing_product_links(tables)
+def linked_captures(source):
+    reached = {(row["website"], row["url"]) for row in reachable_listing_pages(source)}
+    links = listing_product_links(source)
     wanted = {(row["website"], row["product_url"]) for row in links if (row["website"], row["listing_url"]) in reached}
-    linked = {row["capture_id"] for row in tables.product_pages if (row["website"], row["url"]) in wanted}
+    return {row["capture_id"] for row in source.product_pages if (row["website"], row["url"]) in wanted}
+
+
+def collect_all_shops(tables):
+    linked = linked_captures(tables)
     return [only(row, ["capture_id", *FIELDS]) for row in stream_pages_to_raw(tables) if row["capture_id"] in linked]
 
 

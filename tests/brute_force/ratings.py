@@ -3,15 +3,16 @@
 import json
 import math
 import statistics
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import timedelta
 from decimal import Decimal
 from fractions import Fraction
 from functools import cache
 from itertools import count, groupby
 
-from tests.brute_force.basics import grouped, mean, newest, only, overlong, present, trim, unquoted, values
+from tests.brute_force.basics import fold, grouped, mean, newest, only, overlong, present, trim, unquoted, values
 from tests.brute_force.bottles import wine_key, wines
+from tests.brute_force.grapes import candidates_of, resolve, spellings_in
 
 
 class Written(str):
@@ -389,3 +390,24 @@ def app_complaint_terms(tables):
         for place, (contrast, _, term) in enumerate(ranked[:20], 1):
             counts = {"bad_reviews": bad[term], "good_reviews": good[term], "contrast": -contrast}
             yield {"app_id": app, "place": place, "term": term} | counts
+
+
+def propose_grape_synonyms(tables):
+    raw, remains, meets = grouped(tables.crawled_bottles, "id"), defaultdict(set), defaultdict(set)
+    for offer in link_offers_to_ratings(tables):
+        listed = {fold(name or "") for name in names(latest_detail(tables, offer), "vintage.wine.grapes") or []} - {""}
+        terms = set(map(fold, spellings_in(raw[offer["id"]][0]))) - {""}
+        for term in terms - listed if listed else ():
+            remains[term].add(offer["vintage_id"])
+            meets[term] |= {(grape, offer["vintage_id"]) for grape in listed - terms}
+    for term in filter(meets.get, meets):
+        votes = Counter(grape for grape, _ in meets[term])
+        proposed = max(sorted(votes), key=votes.get)
+        yield {
+            "term": term,
+            "proposed": proposed,
+            "vintages": votes[proposed],
+            "term_vintages": len(remains[term]),
+            "known": (proposed, term) in grouped(candidates_of(tables), "grape", "candidate"),
+            "current_grape": resolve(tables, term)[0],
+        }

@@ -11,12 +11,9 @@ def rows_of(frame):
 
 
 def stored_rows(table_path):
-    """The rows of a table's loads since its last full one, read without the library."""
-    rows = []
-    for load in sorted(table_path.glob("load=*")):
-        loaded = [row for file in load.glob("*.parquet") for row in pq.ParquetFile(file).read().to_pylist()]
-        rows = loaded if load.name.endswith("-full") else rows + loaded
-    return rows
+    """The rows of a table as any Parquet reader sees them, without hidden columns."""
+    table = pq.read_table(table_path, partitioning=None)
+    return table.select([name for name in table.column_names if not name.startswith("_")]).to_pylist()
 
 
 def _comparable(value):

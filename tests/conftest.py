@@ -30,6 +30,8 @@ def spark():
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory):
     """The data folders by name: two sizes of sample data, hand-made awkward rows, and no rows at all."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
     samples = Path(os.environ["TEST_DATA_DIR"])
     return {
         "sample": str(samples / "sf0.001"),
@@ -47,12 +49,19 @@ def inputs(folders):
 
 @pytest.fixture(scope="session")
 def result(request, spark, folders):
-    """``result(job, data)`` gives a job's rows. The jobs that the selected tests name run side by side, once."""
+    """``result(job, data)`` gives a job's rows, once its columns have been found as ``result_columns.txt`` lists them.
+
+    The jobs that the selected tests name run side by side, once.
+    """
+    listed = Path(__file__).with_name("result_columns.txt").read_text(encoding="utf-8")
+    columns = dict(line.split(": ") for line in listed.splitlines())
     jobs, runs = all_jobs(), {}
     chosen = [item.callspec.params for item in request.session.items if hasattr(item, "callspec")]
 
     def run(job, data):
-        return rows_of(jobs[job](spark, folders[data]))
+        frame = jobs[job](spark, folders[data])
+        assert ", ".join(map(" ".join, frame.dtypes)) == columns[job]
+        return rows_of(frame)
 
     def rows(job, data):
         wanted = {job} | {params["job"] for params in chosen if "job" in params and params.get("data") == data}

@@ -396,6 +396,7 @@ def vintage_details():
         (200, 0, body(1, 13.25, "Syrah")),
         (200, 19, body(6, 12.25).replace("12.25", "1.250e1")),
         (200, 3, None),
+        (200, -2000, body(7, 11, "Merlot", "CÔT", " ", None, "Sirah")),
     ]
     return [
         {

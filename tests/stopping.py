@@ -14,7 +14,7 @@ def stopping_before_publishing(table_path):
     rename = Folder.rename
 
     def rename_or_stop(folder, target):
-        if target.startswith(f"{table_path}/"):
+        if f"{target}/".startswith(f"{table_path}/"):
             raise RuntimeError("stopped for the test")
         rename(folder, target)
 

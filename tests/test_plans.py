@@ -5,12 +5,14 @@ import re
 import pytest
 
 from cuverie.functions.sql import named
-from cuverie.operators.groups import latest, leading, lookup
+from cuverie.learning.locators import newest_pages
+from cuverie.operators.groups import latest, leading, lookup, lookup_unless_null
 from cuverie.operators.similar_pairs import similar_pairs
-from cuverie.plans import cleaning, collection, listings, offers, quality
+from cuverie.plans import cleaning, collection, listings, offers, quality, vintages
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.sources import ratings_api
 from cuverie.sources.tables import load
+from tests.brute_force.pages import linked_captures
 
 
 @pytest.fixture
@@ -55,6 +57,41 @@ def test_pages_are_parsed_once_and_never_shuffled(build, spark, folders, plan_of
     assert shuffled and not any("html#" in columns for columns in shuffled)
 
 
+def exchanges_of(column, plan):
+    return sum(f"{column}#" in columns for columns in re.findall(r"\) \w*Exchange\nInput.*", plan))
+
+
+def test_pictures_and_pages_to_learn_from_are_shuffled_once(table, plan_of):
+    summaries = vintages.match_summaries(table("explore_responses"))
+    plan = plan_of(vintages.with_pictures(summaries, table("label_images"), summaries), "formatted")
+    assert exchanges_of("image_bytes", plan) + exchanges_of("img_content", plan) == 1
+    pages = newest_pages(table("product_pages"), offers.current_offers(table("crawled_bottles")))
+    assert exchanges_of("html", plan_of(pages, "formatted")) == 1
+
+
+def test_only_new_linked_pages_are_parsed(spark, folders, inputs, tmp_path, monkeypatch):
+    extract, parsed = collection.extract_bottles, []
+
+    def noting(captures, shops):
+        parsed.append({row.capture_id for row in captures.select("capture_id").collect()})
+        return extract(captures, shops)
+
+    monkeypatch.setattr(collection, "extract_bottles", noting)
+    for _ in range(2):
+        collection.collect_all_shops(spark, folders["odd"], str(tmp_path))
+    assert parsed[0] and parsed[0] <= linked_captures(inputs["odd"]) and not parsed[1]
+
+
+def test_null_keys_match_nothing_and_are_spread(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    rows = session.range(400).selectExpr("id", "if(id = 7, id, NULL) AS key")
+    facts = session.sql("SELECT * FROM VALUES (7L, 'seven'), (NULL, 'none') AS facts (key, fact)")
+    joined = lookup_unless_null(rows, facts, "key", ["id"]).selectExpr("*", "spark_partition_id() AS task").collect()
+    assert len(joined) == 400 and [(row.id, row.fact) for row in joined if row.fact] == [(7, "seven")]
+    assert len({row.task for row in joined if row.key is None}) > 2
+
+
 def test_the_optimizer_makes_no_copies_of_a_documents_parsing(spark, folders, table, plan_of):
     matches = plan_of(ratings_api.latest_matches(table("explore_responses"), name="vintage.name"))
     assert matches.count("from_json") == ratings_api.MATCHES.count("from_json")

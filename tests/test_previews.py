@@ -3,6 +3,7 @@
 import csv
 import io
 import re
+from collections import Counter
 from decimal import Decimal
 from itertools import zip_longest
 
@@ -12,7 +13,7 @@ from cuverie.registry import all_jobs
 from tests.brute_force import basics, bottles, grapes, pages, ratings
 from tests.brute_force.basics import FIELDS, grouped, newest, only
 from tests.brute_force.pages import at, attributes, parse, texts, usable
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, rows_of
 
 MATCH = ["response_id", "position"]
 
@@ -22,6 +23,12 @@ def without_size(name, size):
     return name.replace(f"({int(float(litres[1]) * 100)}cl)", "") if litres else name
 
 
+def litres(size):
+    if re.search("[0-9] ?L", size):
+        return size.replace("L", "")
+    return at([str(int(amount) / 100) for amount in re.findall(r"^\s*(0*[1-9][0-9]*)\s*(?:cl)?$", size)])
+
+
 def price_each(price, quantity):
     try:
         return int(price.replace(" ", "")) / int(quantity.strip().split("\xa0")[0])
@@ -42,7 +49,7 @@ RULES = {
     "decimal_comma": lambda text: text.replace(",", "."),
     "digits_or_null": lambda text: text if text.isascii() and text.isdigit() else None,
     "clean_alcohol": lambda text: (text if text[-1:].isdigit() else text[:-1]).replace(",", "."),
-    "size_to_litres": lambda text: at([str(int(n) / 100) for n in re.findall(r"^\s*(0*[1-9][0-9]*)\s*(?:cl)?$", text)]),
+    "size_to_litres": litres,
     "dash_to_null_title": lambda text: None if text == "-" else basics.title(text).strip(),
     "before_column_value": lambda *row: bottles.name_and_vintage(
         dict(zip(["name", "ranking", "vintage"], row))
@@ -51,7 +58,7 @@ RULES = {
     "strip_case_note": lambda name: name.partition("(cbo")[0].partition("(Cbo")[0].partition("(CBO")[0],
     "keyword_any": lambda text: bool(re.search("sud|ouest|rh[ôo]ne|alpes", text.lower())),
     "url_site_id": lambda url: re.match("[^-]*(-[^-]*)?", url.rpartition("/")[2])[0],
-    "clean_grape_text": lambda text: basics.present(text) and re.sub("[\xa0\t]", "", text.strip()),
+    "clean_grape_text": lambda text: basics.present(text) and re.sub("[\xa0\t]", "", text.strip()).replace("ù", "%"),
     "drop_parens_without_percent": lambda text: re.sub(r"\(.*\)", lambda span: span[0] * ("%" in span[0]), text),
     "before_marker": lambda text: text.partition("assemblage")[0],
     "char_count": lambda text: text.count("%"),
@@ -206,9 +213,9 @@ TABLES = {
     "last_containing": lambda t: part(pages.collect_auction_bottles(t), ["capture_id", "bottle_size"]),
     "union_sites": all_shops,
     "scan_json_docs": lambda t: part(ratings.matches(t), [*MATCH, "page_no", "vintage_id"]),
-    "page_range": lambda t: part(
-        [match for match in ratings.matches(t) if match["page_no"] >= 1], [*MATCH, "vintage_id"]
-    ),
+    "page_range": lambda t: [
+        only(match, [*MATCH, "vintage_id"]) | {"in_range": 1 <= match["page_no"] <= 9} for match in ratings.matches(t)
+    ],
     "key_exists": optional_parts,
     "flatten_matches": flat_matches,
     "collect_names": lambda t: part(flat_matches(t), [*MATCH, "grapes", "top_list_rankings"]),
@@ -241,6 +248,103 @@ CHECKS = {
 }
 
 
+def raw(*fields, shop=None):
+    return lambda t: [[row[name] for name in fields] for row in t.crawled_bottles if shop in (None, row["website"])]
+
+
+def on_pages(shop, *readers):
+    return lambda t: [[read(page) for read in readers] for _, page in shop_pages(t, shop)]
+
+
+def first_text(*steps):
+    return lambda page: at(texts(page.find(*steps)))
+
+
+def first_attribute(name, *steps):
+    return lambda page: at(attributes(page.find(*steps), name))
+
+
+def lot_value(word):
+    def read(page):
+        labelled = filter(pages.strong_of, page.find("article.prez-3", "ul", "li"))
+        return at([at(texts([li])) for li in labelled if word in (at(texts([pages.strong_of(li)])) or "")], -1)
+
+    return read
+
+
+def merchant_price(page):
+    return at(texts(page.find("div.product-price", "span.details", "span")), -1) or first_text("span.offer-price")(page)
+
+
+def spellings(tables):
+    return [[spelling] for row in tables.crawled_bottles for spelling in grapes.spellings_in(row)]
+
+
+def pager_texts(tables):
+    for shop, steps in {"merchant": ["ul.inline-list", "li.active"], "boutique": ["li.current"]}.items():
+        yield from ([first_text(*steps)(parse(row["html"]))] for row in usable(tables.listing_pages, shop))
+
+
+# For each preview of a rule, every occurrence of an input in the source tables.
+INPUTS = {
+    "null_tokens": raw("appellation"),
+    "decimal_comma": raw("price"),
+    "digits_or_null": raw("vintage"),
+    "clean_alcohol": raw("alcool"),
+    "size_to_litres": raw("bottle_size"),
+    "dash_to_null_title": raw("viticulture"),
+    "before_column_value": raw("name", "ranking", "vintage"),
+    "strip_size_suffix": raw("name", "bottle_size", shop="auction"),
+    "keyword_any": raw("region"),
+    "split_country_region": raw("region", shop="auction"),
+    "url_site_id": raw("url", shop="auction"),
+    **dict.fromkeys(["quote_to_space", "strip_case_note"], raw("name")),
+    **dict.fromkeys(["clean_grape_text", "drop_parens_without_percent", "before_marker", "char_count"], raw("grape")),
+    **dict.fromkeys(["splice_list", "all_match"], raw("grape", shop="boutique")),
+    **dict.fromkeys(["title_case", "fold_key", "slug_code"], spellings),
+    "mean_of_range": lambda t: [
+        ends for row in t.crawled_bottles for ends in re.findall(r"([0-9]+)\s*[à-]\s*([0-9]+)\s*%", row["grape"] or "")
+    ],
+    "absolute_url": lambda t: [
+        [row["product_url"].removeprefix("https://auction.example")]
+        for row in pages.listing_product_links(t)
+        if row["website"] == "auction"
+    ],
+    "next_page_number": pager_texts,
+    "class_token": on_pages("market", first_attribute("class", "span.badge-color", "span")),
+    "last_token": on_pages("merchant", first_text("div.product-name", "h1")),
+    "price_text": on_pages("merchant", merchant_price),
+    "fallback_column": on_pages(
+        "merchant",
+        first_attribute("src", "div.product-full", "img"),
+        first_attribute("src", "div.product-rotate", "div", "img"),
+    ),
+    "kv_split": lambda t: [
+        [line] for _, page in shop_pages(t, "boutique") for line in texts(page.find("ul.colonne1", "li"))
+    ],
+    "color_from_caption": on_pages("boutique", first_text("div.product-name-1")),
+    "regexp_group": on_pages("boutique", first_text("div.price-box", "span.par_toto")),
+    "after_last_colon": on_pages("boutique", first_text("div.product-name-4")),
+    "drop_first_char": on_pages("auction", lot_value("Propriétaire")),
+    "alcohol_before_percent": on_pages("auction", lot_value("Pourcentage")),
+    "unit_price": on_pages("auction", first_text("span,id=input_prix"), lot_value("Quantité")),
+    "strip_leading_slashes": lambda t: [
+        [ratings.get(match, "vintage.image.variations.bottle_medium") or ratings.get(match, "vintage.image.location")]
+        for match in ratings.matches(t)
+    ],
+    "format_date_dmy": lambda t: [[row["posted_at"]] for row in t.app_reviews],
+}
+
+
+@pytest.mark.parametrize("job", [*RULES, *CHECKS])
+@pytest.mark.parametrize("data", ["sample", "odd"])
+def test_a_rule_preview_shows_every_input_of_the_source(job, data, result, inputs):
+    shown = Counter()
+    for row in result(job, data):
+        shown[tuple(row.values())[: list(row).index("occurs")]] += row["occurs"]
+    assert shown == Counter(map(tuple, INPUTS[job](inputs[data])))
+
+
 @pytest.mark.parametrize("job", RULES)
 @pytest.mark.parametrize("data", ["odd"])
 def test_rule_preview(job, data, result):
@@ -265,8 +369,10 @@ def test_table_preview(job, data, result, inputs):
     assert_same_rows(part(result(job, data), expected[0]), expected)
 
 
-def test_a_rule_preview_accounts_for_every_row(result, inputs):
-    assert sum(row["occurs"] for row in result("decimal_comma", "odd")) == len(inputs["odd"].crawled_bottles)
+def test_a_page_range_includes_both_its_bounds(spark, folders):
+    rows = rows_of(all_jobs()["page_range"](spark, folders["odd"], first_page=2, last_page=8))
+    taken = {row["page_no"]: row["in_range"] for row in rows}
+    assert [taken[page] for page in (1, 2, 8, 40000)] == [False, True, True, False]
 
 
 def test_every_preview_is_tested():
