@@ -20,11 +20,11 @@ _NEVER_OPEN = frozenset("html head body area base br col embed hr img input link
 
 # Words in a class, id or role that mark furniture, unless the name only describes the content, as "has-sidebar" does.
 _FURNITURE_NAMES = re.compile(
-    r"(?<![a-z])(?:ad|advert\w*|adsbygoogle|sponsor\w*|promo|banner|masthead|header|footer|contentinfo|copyright|nav"
+    r"(?<![a-z0-9])(ad|advert\w*|adsbygoogle|sponsor\w*|promo|banner|masthead|header|footer|contentinfo|copyright|nav"
     r"|navbar|navigation|menu|breadcrumb|pagination|sidebar|complementary|related|share|social|newsletter|subscribe"
-    r"|cookie|consent|notice|alert|popup|modal|dialog|comment|reply|replies|disqus)s?(?![a-z])"
+    r"|cookie|consent|notice|alert|popup|modal|dialog|comment|reply|replies|disqus)s?[0-9]?(?![a-z0-9])"
 )
-_DESCRIPTIVE_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|tag|category)[-_]|\S*with(?:out)?[-_])\S*")
+_DESCRIPTIVE_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|tag|category)[-_]|\S*with(?:out)?[-_]|(?:entry|post)-head)\S*")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 _MARKUP = re.compile(
@@ -140,7 +140,7 @@ def _opened(tag: str, source: str, parent: Element) -> Element:
         tag,
         attributes.get("class", ""),
         parent,
-        furniture=_is_furniture(tag, attributes, parent.in_article),
+        furniture=_is_furniture(tag, attributes, parent),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_main=parent.in_main or tag == "main",
         in_article=parent.in_article or tag == "article",
@@ -154,9 +154,10 @@ def _opened(tag: str, source: str, parent: Element) -> Element:
     return element
 
 
-def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> bool:
-    """An article's own header holds its title, and an article inside another is a comment on it."""
-    if tag in _FURNITURE and not (tag == "header" and in_article) or tag == "article" and in_article:
+def _is_furniture(tag: str, attributes: dict[str, str], parent: Element) -> bool:
+    """A header within the content holds its title, and an article inside another is a comment on it."""
+    harmless = {"header"} if parent.in_article or parent.in_main else set()
+    if (tag in _FURNITURE and tag not in harmless) or (tag == "article" and parent.in_article):
         return True
     if not attributes:
         return False
@@ -164,4 +165,4 @@ def _is_furniture(tag: str, attributes: dict[str, str], in_article: bool) -> boo
         return True
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     marks = set(_FURNITURE_NAMES.findall(_DESCRIPTIVE_NAMES.sub("", _CAMEL_HUMP.sub("-", names).lower())))
-    return tag not in _HEADINGS and bool(marks - {"header"} if in_article else marks)
+    return tag not in _HEADINGS and bool(marks - harmless)

@@ -32,6 +32,7 @@ LAYOUTS = {
     "byline": f'<div><h1>{TITLE}</h1><div class="by">By Ann</div><div><p>{FIRST}<p>{SECOND}<p>{LAST}</div></div>',
     "wrapped": f'<form><div class="layout has-sidebar"><div>{BODY}</div>'
     f'<div role="complementary">{NOTICE}</div></form>',
+    "titled": f"<main><header><h1>{TITLE}</h1></header><div><p>{FIRST}<p class='c4ad91'>{SECOND}<p>{LAST}</div></main>",
     "unclosed": f"<nav>{LINKS}<article>{BODY}</article>",
     "flat": f"Welcome{LINKS}{BODY}{LINKS}<p>Imprint",
 }
