@@ -4,8 +4,11 @@ Each stage takes (spark, docs, sf_dir) and is stored before the next one reads i
 that they were given, whatever their names, and no rows for no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
+from cuverie.folders import Folder
 from cuverie.llm import quality_rules
 from cuverie.llm.columns import packed, unpacked
 from cuverie.llm.line_templates import drop_recurring_lines
@@ -15,6 +18,8 @@ from cuverie.llm.piece_model import load_piece_model
 from cuverie.llm.queries import cycling_weights
 from cuverie.llm.tables import load
 from cuverie.llm.tokenization import encode_documents
+from cuverie.session import build_session
+from cuverie.sinks.exports import export
 from cuverie.workspace import output_folder
 
 
@@ -62,9 +67,19 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Take the ``documents`` in ``sf_dir`` through all stages, and return the last one's rows.
 
     Each stage is written to a folder of its name in ``output_dir``, by default a new one in ``spark.checkpoint.dir``.
+    A stage appears there only once it is complete, and one that is there already isn't run again.
     """
     docs, folder = load(spark, sf_dir, "documents"), output_folder(spark, output_dir)
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
+        if not Folder(spark, f"{folder}/{name}").exists():
+            export(stage(spark, docs, sf_dir), f"{folder}/{name}", "parquet")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="where the stages are stored; reuse it to resume")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables, arguments.output)
