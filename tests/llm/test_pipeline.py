@@ -35,6 +35,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     decoded = decode_documents(stored["sentencepiece"], load_piece_model()).select(stored["source_mix"].columns)
     assert bag(decoded.collect()) == bag(mixed)
 
+    files = sorted(tmp_path.rglob("*"))
+    assert run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(mixed) and sorted(tmp_path.rglob("*")) == files
+
 
 def test_awkward_rows_and_clashing_columns_pass_through_every_stage(spark):
     extras = [f"'{name}' AS {name}" for name in CLASHING]
