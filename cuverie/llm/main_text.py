@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cuverie.llm import batches
-from cuverie.llm.page_lines import Element, page_lines
+from cuverie.llm.page_lines import Element, Line, page_lines
 
 WINDOW_LINES = 3
 SURGE_CHARS = 80
@@ -23,6 +23,13 @@ SURGE_CHARS = 80
 _PREFERENCE = 4
 
 
+class Place(NamedTuple):
+    """Where a line stands. A container of that line alone is a kind of ``paragraph`` in the container around it."""
+
+    container: Element
+    paragraph: str
+
+
 class Stretch(NamedTuple):
     """The lines from a rise to the next dive, their whole weight and the greatest sum of a window."""
 
@@ -56,30 +63,41 @@ def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -
         return ""
 
     def preference(stretch: Stretch) -> int:
-        container, near = lines[stretch.start].container, lines[max(stretch.start - 2, 0) : stretch.end]
-        return _PREFERENCE ** (container.in_article + container.in_main + any(line.heading == "h1" for line in near))
+        container, headed = lines[stretch.start].container, _heading_above(lines, stretch.start)
+        titled = any(line.heading == "h1" for line in headed + lines[stretch.start : stretch.end])
+        return _PREFERENCE ** (container.in_article + container.in_main + titled)
 
     # A page whose sums all stay low is a short one, and its highest counts as a surge.
     needed = min(surge, max(stretch.peak * preference(stretch) for stretch in found))
     surging = [stretch for stretch in found if stretch.peak * preference(stretch) >= needed]
     lead = max(surging, key=lambda stretch: stretch.weight * preference(stretch))
+    home, leading = places[lead.start], lines[lead.start].container
 
     def continues(stretch: Stretch) -> bool:
-        """Whether it lies in the article's container, or surges beside it in one of the same kind or in none."""
-        own, leading = lines[stretch.start].container, lines[lead.start].container
-        if places[stretch.start] == places[lead.start]:
+        """Whether it is a paragraph of the article's container, or surges beside that in one of the same kind."""
+        place, own = places[stretch.start], lines[stretch.start].container
+        if place == home:
             return stretch == lead or stretch.peak >= surge or own.parent is not None
+        if home.paragraph and place.container is home.container:
+            return home.container.parent is not None and (stretch.peak >= surge or home.container.holds_title)
         twins = (own.parent, own.tag, own.classes) == (leading.parent, leading.tag, leading.classes)
         comparable = stretch.peak >= surge and (bool(own.classes) or 2 * stretch.weight >= lead.weight)
         return twins and comparable and not own.in_article
 
     parts = [stretch for stretch in found if continues(stretch)]
     kept = [line for part in found if parts[0] <= part <= parts[-1] for line in lines[part.start : part.end]]
-    # A title is short and often stands apart from its text, with a byline between them.
-    titles = [line for line in lines[max(parts[0].start - 2, 0) : parts[0].start] if line.heading]
-    if titles and not kept[0].heading and titles[-1].container.in_article == kept[0].container.in_article:
-        kept.insert(0, titles[-1])
-    return "\n".join(line.text for line in kept)
+    return "\n".join(line.text for line in _heading_above(lines, parts[0].start) + kept)
+
+
+def _heading_above(lines: list[Line], start: int) -> list[Line]:
+    """The heading, if any, of the text from ``start`` on. It often stands apart, with a short byline between them."""
+    for line in reversed(lines[max(start - 2, 0) : start]):
+        if line.heading:
+            outranks = line.heading < (lines[start].heading or "text")
+            return [line] if outranks and line.container.in_article == lines[start].container.in_article else []
+        if line.weight >= SURGE_CHARS:
+            break
+    return []
 
 
 def stretches(weights: list[int], places: list, window: int) -> list[Stretch]:
@@ -101,9 +119,8 @@ def stretches(weights: list[int], places: list, window: int) -> list[Stretch]:
     return found
 
 
-def _place(container: Element) -> tuple:
-    """Where a line stands. Containers of a single line are paragraphs, and those of one kind share a place."""
+def _place(container: Element) -> Place:
     outer = container
     while outer.lines == 1 and outer.parent and not outer.in_article:
         outer = outer.parent.container
-    return (outer,) if outer is container else (outer, container.tag, container.classes)
+    return Place(outer, "" if outer is container else f"{container.tag} {container.classes}")

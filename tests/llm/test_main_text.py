@@ -33,6 +33,8 @@ LAYOUTS = {
     "wrapped": f'<form><div class="layout has-sidebar"><div>{BODY}</div>'
     f'<div role="complementary">{NOTICE}</div></form>',
     "titled": f"<main><header><h1>{TITLE}</h1></header><div><p>{FIRST}<p class='c4ad91'>{SECOND}<p>{LAST}</div></main>",
+    "assorted": f"<div><h1>{TITLE}</h1><div class=q>{FIRST}</div><div class=r>{SECOND}</div><div>{LAST}</div></div>"
+    f"<div>{NOTICE}</div>",
     "unclosed": f"<nav>{LINKS}<article>{BODY}</article>",
     "flat": f"Welcome{LINKS}{BODY}{LINKS}<p>Imprint",
 }
