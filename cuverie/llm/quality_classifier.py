@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from cuverie.functions.sql import exprs, named
 from cuverie.llm import adam, batches
 from cuverie.llm.random_indexing import POOLED_SIZE, learn_context_vectors, pool, spreads
+from cuverie.workspace import counted
 
 _ROWS_PER_STEP = 128
 _CALIBRATING_EVERY = 5
@@ -130,7 +131,9 @@ def _sample(
     """The pooled vectors and targets of the sample. It is chosen on the ids alone, so no text is shuffled."""
     luck = F.xxhash64(F.lit(training.seed), "doc_id")
     targets = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(*named(target="avg(quality)"))
-    chosen = targets.join(docs.select("doc_id"), "doc_id", "left_semi").orderBy(luck).limit(training.sample_rows)
+    labelled, size = counted(targets.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    # Thinning first keeps every task from offering a whole sample's worth of rows.
+    chosen = labelled.where(F.pmod(luck, max(size, 1)) < training.sample_rows).orderBy(luck).limit(training.sample_rows)
 
     def pooled_rows(texts: pa.Array) -> list:
         return [batches.as_lists(pool(texts, context_vectors))]
