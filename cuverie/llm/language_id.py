@@ -108,7 +108,9 @@ def _identify(texts: pa.Array, model: LanguageIdentifier) -> list:
     # Per text and name, the sum of the positions' probabilities and the number of positions labelled with it.
     pooled, labelled = np.zeros((2, len(texts), len(names)))
     if model.network:
-        windows, filled, rows = _windows(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, None))
+        lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
+        windows, filled, owners = _windows(texts.take(lettered))
+        rows = lettered[owners]
         for start in range(0, len(rows), _WINDOWS_AT_ONCE):
             part = slice(start, start + _WINDOWS_AT_ONCE)
             chances, counted = model.network.probabilities(windows[:, part].copy()), filled[:, None, part].copy()
