@@ -11,6 +11,7 @@
 No bucket is capped and pairs are never listed, so a link is missed only if the two texts share no bucket.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -41,16 +42,21 @@ _POOLED = -1
 class Similarity:
     """Two sets are linked if their intersection is at least ``percent`` of their union.
 
-    With the usual bands, a pair at exactly 85% shares no bucket with a probability of 3 in a million, and one at 80%
-    with 6 in 10,000. ``block_bytes`` bounds a task's memory and doesn't change the result.
+    There are enough bands that a pair exactly at the threshold shares no bucket with at most ``miss_chance``, and
+    closer pairs far more rarely still. ``block_bytes`` bounds a task's memory and doesn't change the result.
     """
 
-    percent: int = 85
+    percent: int = 80
     shingle_words: int = 5
-    bands: int = 40
     permutations_per_band: int = 4
+    miss_chance: float = 3e-6
     block_bytes: int = 2 << 20
 
+    @property
+    def bands(self) -> int:
+        band_differs = 1 - (self.percent / 100) ** (2 * self.permutations_per_band)
+        return math.ceil(math.log(self.miss_chance, band_differs)) if band_differs else 1
+
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: doc_id, n_shingles, ``component_id`` (the smallest id that links lead to) and ``kept`` (if its own).

@@ -13,7 +13,7 @@ from cuverie.llm.language_model import score_texts, train_language_model
 from cuverie.llm.line_templates import drop_recurring_lines
 from cuverie.llm.main_text import extract_main_text
 from cuverie.llm.mixing import plan_mix
-from cuverie.llm.near_duplicates import near_duplicate_groups
+from cuverie.llm.near_duplicates import Similarity, near_duplicate_groups
 from cuverie.llm.piece_model import load_piece_model
 from cuverie.llm.quality_classifier import score_quality, train_quality_classifier
 from cuverie.llm.similar_vectors import similar_vector_groups
@@ -98,7 +98,7 @@ def classify_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def group_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates, at 85% of shared five-word shingles."""
-    return near_duplicate_groups(load(spark, data_dir, "documents"))
+    return near_duplicate_groups(load(spark, data_dir, "documents"), Similarity(percent=85))
 
 
 def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

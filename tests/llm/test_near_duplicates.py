@@ -40,7 +40,7 @@ def families():
 
 @pytest.mark.parametrize("block_bytes", [Similarity.block_bytes, 12_000])
 def test_groups_equal_a_comparison_of_all_pairs_at_any_block_size(spark, block_bytes):
-    found = near_duplicate_groups(documents(spark, families()), Similarity(block_bytes=block_bytes))
+    found = near_duplicate_groups(documents(spark, families()), Similarity(percent=85, block_bytes=block_bytes))
     assert bag(found.collect()) == bag(plain_groups(families()))
 
 
@@ -49,7 +49,7 @@ def test_awkward_rows_short_texts_and_the_exact_threshold(spark):
     texts = ["Two Words", "two\twords", "words two", "É", "é"]
     texts += map(" ".join, (words[:24], words[:21], words[30:55], words[30:51]))
     rows = [*AWKWARD, document(None, prose(4, 70) + " more"), *(document(20 + n, text) for n, text in enumerate(texts))]
-    found = near_duplicate_groups(documents(spark, rows)).collect()
+    found = near_duplicate_groups(documents(spark, rows), Similarity(percent=85)).collect()
     assert bag(found) == bag(plain_groups(rows))
     assert {(26, 17, 25, False), (28, 17, 28, True)} <= set(bag(found))
 
@@ -57,7 +57,7 @@ def test_awkward_rows_short_texts_and_the_exact_threshold(spark):
 def test_exactly_one_row_of_each_group_stays(spark):
     first, second = prose(1, 100), prose(2, 100)
     staying = [document(3, first), document(3, second), document(None, prose(3, 9)), document(8, ""), document(9, None)]
-    going = [document(3, first), document(4, reworded(first, {50}, "new")), document(None, second)]
+    going = [document(3, first), document(4, reworded(first, {30, 60}, "new")), document(None, second)]
     assert bag(drop_near_duplicates(documents(spark, going + staying)).collect()) == bag(staying)
 
 
@@ -69,9 +69,10 @@ def test_minima_and_maxima_each_estimate_the_similarity():
     assert np.var(agreeing.mean(axis=1)) < 1.25 * 0.25 / 128
 
 
-def test_pairs_at_the_threshold_share_a_bucket():
-    texts = [text for seed in range(2000) for text in (prose(seed, 21), f"{prose(seed, 21)} {prose(-seed - 1, 3)}")]
-    buckets = shingle_sets(pa.array(texts), 5).buckets(Similarity.bands, Similarity.permutations_per_band)
+@pytest.mark.parametrize("percent", [80, 85])
+def test_pairs_at_the_threshold_share_a_bucket(percent):
+    texts = [" ".join(prose(seed, 24).split()[:words]) for seed in range(2000) for words in (24, percent // 5 + 4)]
+    buckets = shingle_sets(pa.array(texts), 5).buckets(Similarity(percent).bands, Similarity.permutations_per_band)
     assert (buckets[::2] == buckets[1::2]).any(axis=1).all()
 
 
