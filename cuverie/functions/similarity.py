@@ -6,7 +6,8 @@ substitution as one edit instead of two, so it ranks names differently and canno
 
 import sys
 from collections import Counter
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import pairwise, product
 
 import numpy as np
 from pyspark import cloudpickle
@@ -14,8 +15,11 @@ from pyspark import cloudpickle
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_LANES = 32
-_BITS_PER_LANE = 32
+_LETTER_LANES, _BITS_PER_LETTER = 32, 32
+_BIGRAM_LANES, _BITS_PER_BIGRAM = 512, 2
+
+# Up to this many texts, comparing them directly is cheaper than tallying their bigrams.
+_FEW = 8
 
 
 def _matched(text: str, places: Mapping[str, int], used: int) -> int:
@@ -90,21 +94,43 @@ def edit_slack(threshold: int) -> int:
     return 201 - 2 * threshold
 
 
-def _letter_tally(text: str) -> int:
-    """Each letter's count as a run of bits. Two texts need an edit for every bit in which their tallies differ."""
+def _tally(counts: Counter, lanes: int, lane_bits: int) -> int:
+    """Each count as a run of bits, in the lane that its key falls into."""
     tally = 0
-    for letter, count in Counter(text).items():
-        tally |= ((1 << min(count, _BITS_PER_LANE)) - 1) << (ord(letter) % _LANES * _BITS_PER_LANE)
+    for key, count in counts.items():
+        tally |= ((1 << min(count, lane_bits)) - 1) << (key % lanes * lane_bits)
     return tally
 
 
+def _letter_tally(text: str) -> int:
+    """Two texts need an edit for every bit in which these differ."""
+    return _tally(Counter(map(ord, text)), _LETTER_LANES, _BITS_PER_LETTER)
+
+
+def _bigram_tally(text: str) -> int:
+    """Two texts need an edit for every three bits in which these differ. It tells long texts apart far better."""
+    return _tally(Counter(ord(a) * 31 + ord(b) for a, b in pairwise(text)), _BIGRAM_LANES, _BITS_PER_BIGRAM)
+
+
+def _with_like_bigrams(some: Sequence[str], others: Sequence[str], slack: int) -> Iterator[tuple[str, str]]:
+    """The pairs that their bigrams don't rule out, comparing each text with all others at once."""
+
+    def words(text: str) -> np.ndarray:
+        return np.frombuffer(_bigram_tally(text).to_bytes(_BIGRAM_LANES * _BITS_PER_BIGRAM // 8, "little"), np.uint64)
+
+    tallies, lengths = np.stack(list(map(words, others))), np.array(list(map(len, others)))
+    for text in some:
+        differing = np.bitwise_count(tallies ^ words(text)).sum(axis=1)
+        yield from ((text, others[n]) for n in np.flatnonzero(200 * differing <= 3 * slack * (lengths + len(text))))
+
+
 def close_pairs(some: Sequence[str], others: Sequence[str], threshold: int) -> list[tuple[str, str, int]]:
     """Triples (a, b, score) with a before b, for two different texts, one of each list, that reach the threshold."""
     slack, tallies = edit_slack(threshold), {text: _letter_tally(text) for text in {*some, *others}}
+    pairs = _with_like_bigrams(some, others, slack) if min(len(some), len(others)) > _FEW else product(some, others)
     possible = {
         (min(text, other), max(text, other))
-        for text in some
-        for other in others
+        for text, other in pairs
         if 200 * (tallies[text] ^ tallies[other]).bit_count() <= slack * (len(text) + len(other)) and text != other
     }
     return [(a, b, score) for a, b in sorted(possible) if (score := similarity(a, b)) >= threshold]

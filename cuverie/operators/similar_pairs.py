@@ -7,7 +7,7 @@ are scored. No pair is missed. Unlike signatures cut by position, these draw on
 third of all names share (``chateau``) creates no crowded block.
 
 This suits names. Texts as long as sentences may differ by more characters than there are classes; they are still
-matched exactly, but against all others of about their length.
+matched exactly. They meet all others of about their length, and a count of bigrams rules most of those out in bulk.
 """
 
 import math

@@ -96,7 +96,8 @@ class Loader:
         """
         reports, path = reports or {}, self.table.folder.path
         reason = overlong_reason(name for name in text_fields(rows) if name in self.table.schema.names)
-        routed = self._routed(self._with_ids(rows, keys or rows.select(self.key)), reason, stored_as or {}, reports)
+        numbered = self._with_ids(rows, rows.select(self.key) if keys is None else keys)
+        routed = self._routed(numbered, reason, stored_as or {}, reports)
         sizes, counts = Observation(), {to: f"count_if(_to = '{to}')" for to in ("table", "quarantine", *reports)}
         with self.table.folder.new_load(part="_to=table") as staging:
             routed.observe(sizes, *named(**counts)).write.parquet(staging, partitionBy="_to")

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from cuverie.functions.similarity import Scorer, similarity
+from cuverie.functions.similarity import Scorer, close_pairs, similarity
 from cuverie.operators.graphs import connected_components, shortest_hops
 from cuverie.operators.groups import among
 from cuverie.operators.matching import Matcher
@@ -89,6 +89,13 @@ def test_no_similar_pair_is_missed(spark, threshold, texts_per_tile):
     assert sorted(map(tuple, found.collect())) == expected
 
 
+@pytest.mark.parametrize("threshold", [70, 90])
+def test_counting_bigrams_rules_out_no_close_pair(threshold):
+    texts = mistyped_families()
+    scored = ((a, b, similarity(a, b)) for a, b in combinations(texts, 2))
+    assert close_pairs(texts, texts, threshold) == [triple for triple in scored if triple[2] >= threshold]
+
+
 @pytest.mark.parametrize("last_edges", [10_000, 5], ids=["in one task", "contracted"])
 def test_components_of_a_chain_a_star_and_a_tangle(spark, last_edges):
     chance = random.Random(4)
