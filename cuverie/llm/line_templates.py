@@ -13,24 +13,16 @@ for ``near_duplicates`` to remove.
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cuverie.functions.sql import evaluated_once, exprs, named
 from cuverie.llm.columns import TEXT_KEY, packed, unpacked, words
-from cuverie.operators.groups import among, lookup, without_broadcast
-from cuverie.workspace import materialize
-
-
-def _masked(tokens: str) -> str:
-    return f"transform({tokens}, token -> if(token RLIKE '[0-9@]|://', '<*>', token))"
-
+from cuverie.operators.groups import lookup, without_broadcast
+from cuverie.workspace import counted, materialize
 
 _LINES = r"split(text, '\n')"
-_MASKED_TOKENS = evaluated_once(_masked("split(line, ' ')"), "tokens")
-
-# The ``tokens`` at the ``fixed`` places, with a wildcard for each of the others.
-_GAP = "repeat('<*> ', place - coalesce(get(fixed, i - 1), -1) - 1)"
-_TEMPLATE = f"""array_join(transform(fixed, (place, i) -> {_GAP} || get(tokens, place)), ' ')
-    || repeat(' <*>', size(tokens) - 1 - element_at(fixed, -1))"""
+_TEMPLATE = ["leaf", "template"]
+_MOST_BROADCAST_LEAVES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -38,12 +30,14 @@ class TemplateTree:
     """How templates are found.
 
     One or more ``leading_tokens`` choose a line's leaf. A template fixes them and at least ``fixed_percent`` of the
-    other tokens, and it recurs if ``min_documents`` different texts hold it.
+    other tokens, and it recurs if ``min_documents`` different texts hold it. A leaf with more than ``lines_per_task``
+    is spread over the tasks, with the same result.
     """
 
     leading_tokens: int = 2
     fixed_percent: int = 50
     min_documents: int = 3
+    lines_per_task: int = 512
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -57,8 +51,8 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
     have any length. Every row is answered, repeated or not, and other columns pass through unless a result has their
     name.
     """
-    uses = _template_uses(docs, tree)
-    recurring = lookup(uses, _recurring(uses, tree).select("template", "first_use"), ["template"], "inner")
+    uses = materialize(_per_text(_templated_lines(docs, tree), "coalesce(template_key, line_key)"))
+    recurring = lookup(uses, _recurring(uses, tree), _TEMPLATE, "inner")
     if keep_first:
         recurring = recurring.where("text_key <> first_use.text_key")
     cuts = recurring.groupBy("text_key").agg(*named(dropped="flatten(collect_list(line_numbers))"))
@@ -76,49 +70,74 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """Each recurring ``template``, with the number of different texts that hold it and the smallest of their ids."""
-    found = _recurring(_template_uses(docs, tree), tree)
+    found = _recurring(_per_text(_templated_lines(docs, tree), "coalesce(template, line)"), tree)
     return found.selectExpr("template", "n_texts", "first_use.doc_id AS first_doc_id")
 
 
 def _recurring(uses: DataFrame, tree: TemplateTree) -> DataFrame:
     first_use = "min(struct(doc_id IS NULL AS unnumbered, doc_id, text_key))"
-    counted = uses.groupBy("template").agg(*named(n_texts="count(*)", first_use=first_use))
-    return counted.where(f"n_texts >= {tree.min_documents}")
+    templates = uses.groupBy(*_TEMPLATE).agg(*named(n_texts="count(*)", first_use=first_use))
+    return templates.where(f"n_texts >= {tree.min_documents}")
+
+
+def _per_text(lines: DataFrame, template: str) -> DataFrame:
+    """One row for each text and template, which that expression names."""
+    uses = lines.groupBy("leaf", *named(template=template), "text_key")
+    return uses.agg(*named(doc_id="min(doc_id)", line_numbers="flatten(collect_list(line_numbers))"))
 
 
-def _template_uses(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(template, text_key, doc_id, line_numbers) for the lines of leaves with enough documents to hold a template."""
+def _masked(tokens: str) -> str:
+    return f"transform({tokens}, token -> if(token RLIKE '[0-9@]|://', '<*>', token))"
+
+
+def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each text's lines in the leaves that have enough documents. ``template`` is null if a line stands for itself."""
     lines = docs.selectExpr("doc_id", f"{TEXT_KEY} AS text_key", "text")
     lines = lines.selectExpr("doc_id", "text_key", f"posexplode({_LINES}) AS (number, line)")
     lines = lines.selectExpr("* EXCEPT (line)", evaluated_once(words("line"), "tokens")).where("size(tokens) > 0")
     leaf = f"xxhash64(size(tokens), {_masked(f'slice(tokens, 1, {tree.leading_tokens})')})"
     lines = lines.selectExpr("* EXCEPT (tokens)", f"{leaf} AS leaf", "array_join(tokens, ' ') AS line")
 
-    # Most lines are alone in their leaf. Counting the leaves first means that only hashes of those lines are moved.
+    # Most lines are alone in their leaf. Counting the leaves first, by their hashes, rules those out cheaply.
     enough = f"count(*) >= {tree.min_documents} AND min(text_key.high) < max(text_key.high)"
-    crowded = lines.groupBy("leaf").agg(*named(enough=enough)).where("enough")
-    per_text = among(lines, crowded, ["leaf"]).groupBy("leaf", "line", "text_key")
+    leaves = lines.groupBy("leaf").agg(*named(enough=enough, large=f"count(*) > {tree.lines_per_task}"))
+    leaves, size = counted(leaves.where("enough").drop("enough"))
+    leaves = F.broadcast(leaves) if size <= _MOST_BROADCAST_LEAVES else without_broadcast(leaves)
+    per_text = lookup(lines, leaves, ["leaf"], "inner").groupBy("leaf", "large", "line", "text_key")
     candidates = materialize(per_text.agg(*named(doc_id="min(doc_id)", line_numbers="collect_set(number)")))
     candidates = candidates.withColumns(exprs(line_key="xxhash64(line)"))
+    return lookup(candidates, _templates(_common_tokens(candidates, tree), tree), ["line_key"])
 
-    tokenized = lookup(candidates, _fixed_positions(candidates, tree), ["line_key"]).selectExpr("*", _MASKED_TOKENS)
-    uses = tokenized.selectExpr("*", evaluated_once(_TEMPLATE, "generalised"))
-    # A template must fix a token with a letter, or all rows of figures of one width would count as the same line.
-    uses = uses.groupBy(*named(template=r"if(generalised RLIKE r'\p{L}', generalised, line)"), "text_key")
-    return materialize(uses.agg(*named(doc_id="min(doc_id)", line_numbers="flatten(collect_list(line_numbers))")))
 
+def _common_tokens(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Per distinct line, its ``cells`` (place, token, support) that enough texts have at that place in its leaf."""
+    lines = candidates.groupBy("leaf", "large", "line_key", "line").agg(*named(texts="count(*)"))
+    lines = lines.withColumns(exprs(salt="if(large, line_key, 0)")).repartition("leaf", "salt")
+    lines = lines.selectExpr("* EXCEPT (line)", evaluated_once(_masked("split(line, ' ')"), "tokens"))
+    lines = lines.withColumns(exprs(width="size(tokens)"))
+    cells = lines.selectExpr("* EXCEPT (tokens)", "posexplode(tokens) AS (place, token)")
+    cells = cells.withColumns(exprs(cell="xxhash64(leaf, place, token)"))
 
-def _fixed_positions(candidates: DataFrame, tree: TemplateTree) -> DataFrame:
-    """(line_key, fixed) for the lines that share enough tokens with their leaf. The others stand for themselves."""
-    lines = candidates.groupBy("leaf", "line_key", "line").agg(*named(texts="count(*)")).selectExpr("*", _MASKED_TOKENS)
-    cells = lines.selectExpr("leaf", "line_key", "texts", "size(tokens) AS width", "posexplode(tokens) AS (place, token)")
-    cells = cells.where(f"place >= {tree.leading_tokens}").withColumns(exprs(cell="xxhash64(leaf, place, token)"))
+    # A small leaf lies whole in one task, so its rare tokens can be dropped before they are shuffled.
+    cells = cells.withColumns(exprs(nearby="sum(texts) OVER (PARTITION BY cell, leaf, salt)"))
+    cells = cells.where(f"large OR nearby >= {tree.min_documents}")
     common = cells.groupBy("cell").agg(*named(support="sum(texts)")).where(f"support >= {tree.min_documents}")
     shared = lookup(cells, without_broadcast(common), ["cell"], "inner").groupBy("line_key", "width")
-    shared = shared.agg(*named(cells="sort_array(collect_list(struct(place, support)))"))
+    return shared.agg(*named(cells="sort_array(collect_list(struct(place, token, support)))"))
 
-    # The bar is the support that the required share of the tokens reaches; null if too few are common at all.
-    required = f"int(ceil((width - {tree.leading_tokens}) * {tree.fixed_percent} / 100))"
-    shared = shared.selectExpr("*", evaluated_once(f"get(sort_array(cells.support, false), {required} - 1)", "bar"))
-    fixed = f"sequence(0, {tree.leading_tokens - 1}) || filter(cells, cell -> cell.support >= bar).place"
-    return shared.where("bar IS NOT NULL").selectExpr("line_key", f"{fixed} AS fixed")
+
+def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The ``template`` and its hash for the lines that have enough common tokens.
+
+    A template must fix a token with a letter, or all rows of figures of one width would count as the same line.
+    """
+    # The bar is the support that the required number of tokens reach; null if too few are common at all.
+    required = f"{tree.leading_tokens} + int(ceil((width - {tree.leading_tokens}) * {tree.fixed_percent} / 100))"
+    lines = lines.selectExpr("*", evaluated_once(f"get(sort_array(cells.support, false), {required} - 1)", "bar"))
+    lines = lines.where(f"bar IS NOT NULL AND width > {tree.leading_tokens}")
+    lines = lines.selectExpr("*", evaluated_once("filter(cells, cell -> cell.support >= bar)", "fixed"))
+    gap = "repeat('<*> ', cell.place - coalesce(get(fixed, i - 1).place, -1) - 1)"
+    end = "repeat(' <*>', width - 1 - element_at(fixed, -1).place)"
+    template = f"array_join(transform(fixed, (cell, i) -> {gap} || cell.token), ' ') || {end}"
+    lines = lines.selectExpr("line_key", evaluated_once(template, "template"))
+    return lines.where(r"template RLIKE r'\p{L}'").withColumns(exprs(template_key="xxhash64(template)"))

@@ -5,7 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from cuverie.llm import queries
-from cuverie.llm.line_templates import drop_recurring_lines, recurring_templates
+from cuverie.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
 from tests.llm.corpora import AWKWARD, bag, document, documents, prose, words_of
 
 
@@ -50,8 +50,9 @@ def posts(spark):
     return documents(spark, [*texts, "Posted by mistake, then taken down\n10 20 30", "11 21 31", "12 22 32"])
 
 
-def test_variable_fields_are_generalised(posts):
-    assert sorted(map(tuple, recurring_templates(posts).collect())) == [
+@pytest.mark.parametrize("lines_per_task", [512, 2])
+def test_variable_fields_are_generalised(posts, lines_per_task):
+    assert sorted(map(tuple, recurring_templates(posts, TemplateTree(lines_per_task=lines_per_task)).collect())) == [
         ("Page <*> of <*>", 5, 0),
         ("Posted by <*> on <*> May", 5, 0),
         ("Write to <*> today", 5, 0),
