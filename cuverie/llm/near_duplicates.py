@@ -154,7 +154,10 @@ def _remaining_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The nodes with so many shingles that no other member has, that no intersection can reach the threshold."""
+    """The nodes with too many shingles that no other member has.
+
+    Those count towards no intersection, and they add to the union with even the smallest set of the neighbourhood.
+    """
 
     def count_holders(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
@@ -166,8 +169,10 @@ def _hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
 
     counts = members.select("node", "text").mapInArrow(count_holders, "shingle long, node long, holders long")
     private = counts.groupBy("shingle").agg(*named(node="min(node)", holders="sum(holders)")).where("holders = 1")
-    sized = private.groupBy("node").agg(*named(private="count(*)")).join(members.select("node", "n_shingles"), "node")
-    return sized.where(f"100 * (n_shingles - private) < {similarity.percent} * n_shingles").select("node")
+    sized = private.groupBy("node").agg(*named(private="count(*)")).join(members, "node")
+    sized = lookup(sized, members.groupBy("hood").agg(*named(smallest="min(n_shingles)")), ["hood"])
+    least_union = "greatest(n_shingles, smallest + private)"
+    return sized.where(f"100 * (n_shingles - private) < {similarity.percent} * {least_union}").select("node")
 
 
 def _confirmed(seats: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
