@@ -8,6 +8,7 @@ found by hashing the feature with the choices made so far, so the table has a fi
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 WIDTH, LEVELS = 16, 3
 LEAVES = WIDTH**LEVELS
@@ -35,6 +36,12 @@ class ClassSoftmax(NamedTuple):
         log_priors = np.log(below / below.sum(axis=1, keepdims=True)).astype(np.float32)
         return cls(log_priors, np.zeros((1 << table_bits, WIDTH), np.float32))
 
+    def working_copy(self) -> "ClassSoftmax":
+        """A copy in which each row of weights fills one cache line. Arrow aligns its memory so, and numpy doesn't."""
+        weights = np.frombuffer(pa.allocate_buffer(self.weights.nbytes), np.float32).reshape(self.weights.shape)
+        weights[:] = self.weights
+        return self._replace(weights=weights)
+
     def log10_probabilities(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         result = np.empty(len(leaves))
         for batch in _batches(len(leaves)):
@@ -56,16 +63,15 @@ class ClassSoftmax(NamedTuple):
         steps = np.minimum(rate / np.sqrt(visits + 16), 2 * len(batches) / len(features) / np.maximum(uses, 1))
         steps = steps.astype(np.float32)
         # Adding pairs of weights as complex numbers halves the indexing, which is most of the cost.
-        pairs, within_row = self.weights.view(np.complex64).ravel(), np.arange(WIDTH // 2)
+        columns = list(self.weights.view(np.complex64).T)
         for batch in batches:
             rows = self._rows(features[:, batch], leaves[batch])
             gradient, chosen = self._odds(rows, leaves[batch])
             gradient *= (-1 / (gradient @ np.ones(WIDTH, np.float32)))[:, None]
             gradient.ravel()[chosen] += 1
-            columns = np.tile(within_row, len(gradient))
-            for used in rows:
-                change = (gradient * steps.take(used)[:, None]).view(np.complex64)
-                np.add.at(pairs, (used * len(within_row)).repeat(len(within_row)) + columns, change.ravel())
+            changes = np.einsum("fs,sc->fsc", steps.take(rows), gradient, order="C").reshape(-1, WIDTH)
+            for column, change in zip(columns, changes.view(np.complex64).T):
+                np.add.at(column, rows.ravel(), change)
 
     def _rows(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """Per kind of feature, the row of weights for each step of each token."""

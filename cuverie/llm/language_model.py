@@ -55,21 +55,34 @@ class Training:
     common_tokens: int = 1 << 18
 
 
+class Leaves(NamedTuple):
+    """The leaves that the ``owners`` have to themselves, those that others share by ending, and each one's mass."""
+
+    owners: pa.Array
+    own: np.ndarray
+    shared: np.ndarray
+    masses: np.ndarray
+
+    def of(self, tokens: pa.Array) -> np.ndarray:
+        leaves, ranks = self.shared[_ending_groups(tokens)], pc.index_in(tokens, self.owners).fill_null(-1).to_numpy()
+        leaves[ranks >= 0] = self.own[ranks[ranks >= 0]]
+        return leaves
+
+
 class Vocabulary(NamedTuple):
-    """What every task is told: the common tokens with their counts and leaves, and each leaf's smoothed count."""
+    """What a task needs to score: the leaves, and the common tokens with their counts, sorted by hash."""
 
+    leaves: Leaves
+    hashes: np.ndarray
     tokens: pa.Array
-    counts: np.ndarray
-    own_leaves: np.ndarray
-    shared_leaves: np.ndarray
-    masses: np.ndarray
+    uses: np.ndarray
 
-    def locate(self, tokens: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's leaf, and its count if it is a common one, else 0."""
-        ranks = pc.index_in(tokens, self.tokens).fill_null(len(self.tokens)).to_numpy()
-        leaves, owning = self.shared_leaves[_ending_groups(tokens)], ranks < len(self.own_leaves)
-        leaves[owning] = self.own_leaves[ranks[owning]]
-        return leaves, np.append(self.counts, 0)[ranks]
+    def uses_of(self, tokens: pa.Array, hashes: np.ndarray) -> np.ndarray:
+        """The count of each token if it is a common one, else 0."""
+        if not len(self.tokens):
+            return np.zeros(len(tokens), np.int64)
+        places = np.searchsorted(self.hashes[:-1], hashes)
+        return self.uses[places] * pc.equal(self.tokens.take(places), tokens).to_numpy(zero_copy_only=False)
 
 
 @dataclass(frozen=True)
@@ -92,13 +105,13 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     counts = parts.groupBy("token", "ending").agg(*named(uses="sum(uses)"))
     counts, totals = measured(counts, tokens="coalesce(sum(uses), 0)", kinds="count(*)")
     vocabulary = _vocabulary(counts, training.common_tokens)
-    softmax = ClassSoftmax.untrained(vocabulary.masses, training.table_bits)
+    softmax = ClassSoftmax.untrained(vocabulary.leaves.masses, training.table_bits)
     shards = min(1 + totals["tokens"] // (training.syncs * training.tokens_per_shard), training.most_shards)
     dealt = docs.selectExpr("xxhash64(doc_id, text) AS luck", "text")
     for turn in range(training.syncs):
         share = dealt.where(f"pmod(luck, {training.syncs}) = {turn}")
         share = share.repartitionById(shards, F.hash("luck")).sortWithinPartitions("luck")
-        softmax = _improved(softmax, vocabulary, share.select("text"), training.rate / math.sqrt(1 + turn))
+        softmax = _improved(softmax, vocabulary.leaves, share.select("text"), training.rate / math.sqrt(1 + turn))
     return LanguageModel(counts, totals["tokens"], totals["kinds"], vocabulary, softmax)
 
 
@@ -144,10 +157,9 @@ def _ending_groups(tokens: pa.Array) -> np.ndarray:
     return batches.ending_hashes(tokens).view(np.int64) % _SHARED_LEAVES
 
 
-def _features(tokens: Words) -> np.ndarray:
+def _features(tokens: Words, hashes: np.ndarray) -> np.ndarray:
     """The hashed n-gram and skip features of each token. The context before a text's start is zeros."""
-    hashes, endings = (hashed(tokens.distinct) for hashed in (batches.word_hashes, batches.ending_hashes))
-    places = batches.places(tokens.counts)
+    endings, places = batches.ending_hashes(tokens.distinct), batches.places(tokens.counts)
 
     def earlier(values: np.ndarray, distance: int) -> np.ndarray:
         return np.roll(batches.mixed(values + np.uint64(distance)).take(tokens.codes), distance) * (places >= distance)
@@ -185,19 +197,20 @@ def _vocabulary(counts: DataFrame, most_tokens: int) -> Vocabulary:
     masses = np.concatenate([shared, own, np.zeros(LEAVES - len(shared) - len(own))])
     by_mass = np.argsort(-masses, kind="stable")
     shared_leaves, own_leaves, _ = np.split(np.argsort(by_mass), [len(shared), len(shared) + len(own)])
-    tokens, uses = common["token"].combine_chunks(), common["uses"].to_numpy()
-    return Vocabulary(tokens, uses, own_leaves, shared_leaves, masses[by_mass])
+    leaves = Leaves(pa.array(owners["token"].to_pylist(), pa.string()), own_leaves, shared_leaves, masses[by_mass])
+    hashes, order = np.unique(batches.word_hashes(common["token"].combine_chunks()), return_index=True)
+    return Vocabulary(leaves, hashes, common["token"].take(order).combine_chunks(), common["uses"].to_numpy()[order])
 
 
-def _improved(softmax: ClassSoftmax, vocabulary: Vocabulary, shards: DataFrame, rate: float) -> ClassSoftmax:
+def _improved(softmax: ClassSoftmax, leaves: Leaves, shards: DataFrame, rate: float) -> ClassSoftmax:
     """Train a copy on each partition, and move each row of weights by its mean change in the copies that used it."""
 
     def train_shard(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
-        local, visits = softmax._replace(weights=softmax.weights.copy()), np.zeros(len(softmax.weights), np.int64)
+        local, visits = softmax.working_copy(), np.zeros(len(softmax.weights), np.int64)
         for texts in batches.text_chunks(rows, _MODEL_BYTES):
             tokens = _tokens(texts)
-            leaves, _ = vocabulary.locate(tokens.distinct)
-            local.learn(_features(tokens), leaves[tokens.codes], visits, rate)
+            features = _features(tokens, batches.word_hashes(tokens.distinct))
+            local.learn(features, leaves.of(tokens.distinct)[tokens.codes], visits, rate)
         return np.column_stack([np.rint((local.weights - softmax.weights) / _GRAIN), visits > 0]).astype(np.int32)
 
     total = summed(shards, train_shard, (len(softmax.weights), WIDTH + 1))
@@ -208,8 +221,11 @@ def _improved(softmax: ClassSoftmax, vocabulary: Vocabulary, shards: DataFrame,
 def _score(texts: pa.Array, vocabulary: Vocabulary, softmax: ClassSoftmax) -> list:
     """All of each text's score that needs no join, and the rare tokens whose counts are still to be found."""
     tokens = _tokens(texts)
-    leaves, uses = (values[tokens.codes] for values in vocabulary.locate(tokens.distinct))
-    log_leaves = softmax.log10_probabilities(_features(tokens), leaves) - np.log10(vocabulary.masses[leaves])
+    hashes = batches.word_hashes(tokens.distinct)
+    leaves = vocabulary.leaves.of(tokens.distinct)[tokens.codes]
+    uses = vocabulary.uses_of(tokens.distinct, hashes)[tokens.codes]
+    log_leaves = softmax.log10_probabilities(_features(tokens, hashes), leaves)
+    log_leaves -= np.log10(vocabulary.leaves.masses[leaves])
     common, starts = uses > 0, batches.offsets_of(tokens.counts)[:-1]
     per_token = common.astype(np.int64), log_leaves, common * np.log10(uses + SMOOTHING)
     n_common, *logs = (np.add.reduceat(values, starts) for values in per_token)
