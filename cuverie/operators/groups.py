@@ -82,6 +82,17 @@ def among(
     return lookup(rows, F.broadcast(wanted) if figures["size"] <= most_bytes else wanted, keys, "left_semi")
 
 
+def narrowed(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int | None) -> DataFrame:
+    """A cheaper ``among`` for use ahead of a join, when ``wanted`` is stored and counted already. Others may remain.
+
+    The hashes of the wanted keys are broadcast if their number is known to fit. Otherwise all is left to the join.
+    """
+    if wanted_rows is None or wanted_rows * _BYTES_PER_ROW > _MOST_BROADCAST_BYTES:
+        return rows
+    hashes = wanted.selectExpr(f"xxhash64(cast({key} AS {rows.schema[key].dataType.simpleString()})) AS _wanted")
+    return rows.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
+
+
 def numbered_elements(rows: DataFrame, items: str, name: str, *kept: str) -> DataFrame:
     """One row per element of the array ``items``: the kept columns, ``position`` from 1, and the element."""
     # The outer form stops the optimizer from evaluating ``items`` a second time in an inferred filter.

@@ -1,13 +1,12 @@
 """The rating service's vintages: exported as CSV, or loaded with their details and pictures."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cuverie.functions import text as T
 from cuverie.functions import urls
 from cuverie.functions.arrays import join_present
 from cuverie.functions.sql import between, exprs, named
-from cuverie.operators.groups import among, earliest, latest, lookup, lookup_unless_null
+from cuverie.operators.groups import earliest, latest, lookup_unless_null, narrowed
 from cuverie.registry import job
 from cuverie.schemas import EARLY_BOTTLES, INT, LONG, RED_WINES, record
 from cuverie.sinks.exports import export, read_export
@@ -15,10 +14,9 @@ from cuverie.sinks.loading import Loader, set_aside
 from cuverie.sinks.tables import Table, not_among
 from cuverie.sources import ratings_api as api
 from cuverie.sources.tables import load, table_path
-from cuverie.workspace import counted, output_folder
+from cuverie.workspace import output_folder
 
 _MATCH = {"response_id": LONG, "position": INT}
-_MOST_BROADCAST_FETCHES = 2_000_000
 
 # The exported columns in order, each with its path in a match.
 EXPORTED = {
@@ -81,38 +79,40 @@ def match_summaries(responses: DataFrame) -> DataFrame:
     return api.matches(responses, api.WRITTEN_MATCHES).select(_summary_columns())
 
 
-def with_details(summaries: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Add the grapes, acidity and alcohol of each match's latest detail document. Other documents aren't shuffled."""
+def with_details(summaries: DataFrame, fetches: DataFrame, size: int | None = None) -> DataFrame:
+    """Add the grapes, acidity and alcohol of each match's latest detail document.
+
+    Given the number of matches as ``size``, the documents of other vintages can be left out before the shuffle.
+    """
     facts = named(grapes=DETAIL_GRAPES, acidity="wine.style.acidity", alcohol="wine.alcohol")
     details = api.details(fetches, api.WRITTEN_DETAIL).select("vintage_id", *api.FETCH_ORDER, *facts)
-    newest = latest(among(details, summaries, ["vintage_id"]), ["vintage_id"], api.FETCH_ORDER).drop(*api.FETCH_ORDER)
-    detailed = lookup_unless_null(summaries, newest, "vintage_id", list(_MATCH))
+    newest = latest(narrowed(details, summaries, "vintage_id", size), ["vintage_id"], api.FETCH_ORDER)
+    detailed = lookup_unless_null(summaries, newest.drop(*api.FETCH_ORDER), "vintage_id", list(_MATCH))
     return detailed.withColumns(exprs(acidity=or_empty("acidity"), alcohol=or_empty("alcohol")))
 
 
-def with_pictures(summaries: DataFrame, images: DataFrame, addresses: DataFrame) -> DataFrame:
-    """Add the latest bytes fetched from each match's ``img_url``, which is among the ``addresses``.
+def with_pictures(summaries: DataFrame, images: DataFrame, addresses: DataFrame, size: int | None = None) -> DataFrame:
+    """Add the latest bytes fetched from each match's ``img_url``, which is among the ``size`` ``addresses``.
 
-    The fetches are chosen without their bytes, so a picture is shuffled once, and only if a match may want it.
+    The fetches are chosen without their bytes, so a picture is shuffled once. Those of other addresses are left out
+    beforehand if ``size`` is given and fits a broadcast.
     """
-    fetched = images.where("image_bytes IS NOT NULL").withColumnRenamed("url", "img_url")
-    wanted = lookup(fetched.drop("image_bytes"), addresses.select("img_url").distinct(), ["img_url"], "left_semi")
-    chosen, size = counted(latest(wanted, ["img_url"], api.FETCH_ORDER).select("img_url", "fetch_id"))
-    pictures = images.selectExpr("fetch_id", "image_bytes AS img_content")
-    if size <= _MOST_BROADCAST_FETCHES:
-        pictures = pictures.join(F.broadcast(chosen.select("fetch_id")), "fetch_id", "left_semi")
+    images = narrowed(images.withColumnRenamed("url", "img_url"), addresses, "img_url", size)
+    fetched = images.where("image_bytes IS NOT NULL").select("img_url", *api.FETCH_ORDER)
+    chosen = latest(fetched, ["img_url"], api.FETCH_ORDER).select("img_url", "fetch_id")
     addressed = lookup_unless_null(summaries, chosen, "img_url", list(_MATCH))
+    pictures = images.selectExpr("fetch_id", "image_bytes AS img_content")
     return lookup_unless_null(addressed, pictures, "fetch_id", list(_MATCH)).drop("fetch_id")
 
 
-def _new_summaries(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def _new_summaries(spark: SparkSession, data_dir: str, table: Table) -> api.Reading:
     """The matches of the responses that the table lacks. Malformed ones are set aside beside it."""
     responses = load(spark, data_dir, "explore_responses", spread=True)
     if table.exists():
         responses = not_among(responses, table.read(), "response_id")
-    summaries, malformed = api.read_once(responses, api.WRITTEN_MATCHES, _summary_columns())
-    set_aside(malformed, f"{table.folder.path}_malformed", "response_id")
-    return summaries
+    new = api.read_once(responses, api.WRITTEN_MATCHES, _summary_columns())
+    set_aside(new.malformed, f"{table.folder.path}_malformed", "response_id")
+    return new
 
 
 @job
@@ -130,7 +130,7 @@ def export_vintages_csv(
     """
     path = f"{output_folder(spark, output_dir)}/vintages_csv"
     responses = load(spark, data_dir, "explore_responses", spread=True).where(between("page_no", first_page, last_page))
-    flat, malformed = api.read_once(responses, api.KNOWN_MATCHES, _flat_columns())
+    flat, _, malformed = api.read_once(responses, api.KNOWN_MATCHES, _flat_columns())
     set_aside(malformed, f"{path}_malformed", "response_id")
     set_aside(flat.where("vintage_id IS NULL"), f"{path}_without_id", "response_id")
     vintages = first_sightings(flat)
@@ -145,9 +145,9 @@ def load_red_wines(spark: SparkSession, data_dir: str, output_dir: str | None =
     Its 13 columns are followed by the response and position that each row came from.
     """
     table = Table(spark, f"{output_folder(spark, output_dir)}/red_wines", record(RED_WINES, **_MATCH))
-    summaries = _new_summaries(spark, data_dir, table)
-    detailed = with_details(summaries, load(spark, data_dir, "vintage_details"))
-    wines = with_pictures(detailed, load(spark, data_dir, "label_images"), summaries)
+    new = _new_summaries(spark, data_dir, table)
+    detailed = with_details(new.matches, load(spark, data_dir, "vintage_details"), new.size)
+    wines = with_pictures(detailed, load(spark, data_dir, "label_images"), new.matches, new.size)
     table.append(wines.selectExpr(*table.schema.names))
     return table.read().selectExpr(*_MATCH, *RED_WINES.names)
 
@@ -168,6 +168,7 @@ def load_early_bottles(spark: SparkSession, data_dir: str, output_dir: str | Non
     path = table_path(output_folder(spark, output_dir), "early_bottles")
     loader = Loader(spark, path, record(EARLY_BOTTLES, **_MATCH), "response_id")
     stored_form = named(**{name: T.quotes_to_spaces(value) for name, value in fields.items()})
-    detailed = with_details(_new_summaries(spark, data_dir, loader.table), load(spark, data_dir, "vintage_details"))
+    new = _new_summaries(spark, data_dir, loader.table)
+    detailed = with_details(new.matches, load(spark, data_dir, "vintage_details"), new.size)
     loader.load(detailed.select(*_MATCH, *stored_form))
     return loader.table.read().selectExpr(*_MATCH, *fields)

@@ -1,13 +1,14 @@
 """The rating service's search and detail documents as rows."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 
 from cuverie.functions import json_text
 from cuverie.functions.sql import evaluated_once, exprs, literal, named
 from cuverie.operators.groups import latest, numbered_elements
-from cuverie.workspace import materialize
+from cuverie.workspace import measured
 
 # The order in which a vintage's matches, and its detail documents, were seen.
 MATCH_ORDER = ("fetched_at", "response_id", "position")
@@ -105,7 +106,15 @@ def malformed_responses(responses: DataFrame) -> DataFrame:
     return responses.where("http_status = 200").selectExpr("*", reason).where("reason IS NOT NULL")
 
 
-def read_once(responses: DataFrame, parsed: str, columns: Sequence[Column | str]) -> tuple[DataFrame, DataFrame]:
+class Reading(NamedTuple):
+    """What some search responses hold: ``size`` matches, and the responses that are malformed."""
+
+    matches: DataFrame
+    size: int
+    malformed: DataFrame
+
+
+def read_once(responses: DataFrame, parsed: str, columns: Sequence[Column | str]) -> Reading:
     """Those columns of the ``matches``, and the ``malformed_responses``, both stored from one pass over the bodies."""
     answered = responses.where("http_status = 200")
     checked = answered.selectExpr("*", evaluated_once(json_text.is_object("body"), "whole"))
@@ -113,5 +122,6 @@ def read_once(responses: DataFrame, parsed: str, columns: Sequence[Column | str]
     found = found.withColumns(exprs(position="place + 1", reason=f"if(place IS NULL, {_malformation('whole')}, NULL)"))
     found = found.selectExpr("*", *_MATCH_PARTS).where("place IS NOT NULL OR reason IS NOT NULL")
     response = f"nvl2(reason, struct({', '.join(responses.columns)}, reason), NULL)"
-    stored = materialize(found.select(*columns, *named(refused=response)))
-    return stored.where("refused IS NULL").drop("refused"), stored.where("refused IS NOT NULL").select("refused.*")
+    stored, figures = measured(found.select(*columns, *named(refused=response)), size="count_if(refused IS NULL)")
+    malformed = stored.where("refused IS NOT NULL").select("refused.*")
+    return Reading(stored.where("refused IS NULL").drop("refused"), figures["size"], malformed)

@@ -6,7 +6,7 @@ import pytest
 
 from cuverie.functions.sql import named
 from cuverie.learning.locators import newest_pages
-from cuverie.operators.groups import latest, leading, lookup, lookup_unless_null
+from cuverie.operators.groups import latest, leading, lookup, lookup_unless_null, narrowed
 from cuverie.operators.similar_pairs import similar_pairs
 from cuverie.plans import cleaning, collection, listings, offers, quality, vintages
 from cuverie.plans.vocabulary import grape_matcher
@@ -69,6 +69,24 @@ def test_pictures_and_pages_to_learn_from_are_shuffled_once(table, plan_of):
     assert exchanges_of("html", plan_of(pages, "formatted")) == 1
 
 
+def test_a_join_is_narrowed_without_a_shuffle_and_only_by_counted_keys(spark, plan_of):
+    rows, wanted = spark.range(100), spark.sql("SELECT * FROM VALUES (3), (3), (7), (NULL) AS keys (id)")
+    few = narrowed(rows, wanted, "id", 4)
+    assert sorted(row.id for row in few.collect()) == [3, 7] and "hashpartitioning" not in plan_of(few)
+    assert narrowed(rows, wanted, "id", None) is rows and narrowed(rows, wanted, "id", 10**9) is rows
+
+
+def test_narrowing_changes_no_details_or_pictures(table):
+    few = vintages.match_summaries(table("explore_responses")).where("position = 1")
+
+    def wines(size):
+        detailed = vintages.with_details(few, table("vintage_details"), size)
+        return vintages.with_pictures(detailed, table("label_images"), few, size).orderBy("response_id").collect()
+
+    expected = wines(None)
+    assert any(row.img_content for row in expected) and wines(len(expected)) == expected
+
+
 def test_only_new_linked_pages_are_parsed(spark, folders, inputs, tmp_path, monkeypatch):
     extract, parsed = collection.extract_bottles, []
 
