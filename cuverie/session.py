@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "10m",
     # The JVM never compiles a longer method, which halves the speed of rules applied to twenty columns at once.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A load has a few destinations. With a file open for each, its rows needn't be sorted by destination.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
