@@ -20,7 +20,6 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 1024
 
 _WINDOW_BYTES = 64
-_EXCERPT_BYTES = 8 * _WINDOW_BYTES
 _WINDOWS_PER_STEP, _WINDOWS_AT_ONCE = 48, 512
 
 
@@ -28,10 +27,12 @@ _WINDOWS_PER_STEP, _WINDOWS_AT_ONCE = 48, 512
 class Training:
     """The network is fitted on at most ``sample_rows`` rows, in like numbers per language as far as those go.
 
-    Each gives 512 bytes from a random place in its text. ``hidden`` is the size of the state in each direction.
+    Each gives at most ``windows_per_row`` windows, spaced evenly over its whole text. ``hidden`` is the size of the
+    state in each direction.
     """
 
     sample_rows: int = 8192
+    windows_per_row: int = 8
     hidden: int = 16
     steps: int = 300
     seed: int = 0
@@ -84,13 +85,20 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     # Scaled by its language's size, a row's luck is about its rank in a shuffle of that language.
     luck = f"pmod(xxhash64({training.seed}, doc_id, text), {1 << 52}) / {1 << 52}"
     size = switch("lang", {language: f"{rows}L" for language, rows in sizes}, "0")
-    start = f"1 + pmod(hash(text), greatest(octet_length(text) - {_EXCERPT_BYTES}, 0) + 1)"
-    excerpt = f"substring(binary(text), {start}, {_EXCERPT_BYTES})"
+    excerpt = _spaced_windows(training.windows_per_row)
     ranked = labelled.selectExpr(f"{luck} * {size} AS rank", "lang", f"{excerpt} AS excerpt")
     wanted = ranked.where(f"rank < {max(32, training.sample_rows // max(1, len(sizes)))}")
     return wanted.orderBy("rank", "lang", "excerpt").limit(training.sample_rows).toArrow()
 
 
+def _spaced_windows(count: int) -> str:
+    """A window from each of ``count`` equal parts of ``text``, joined; all its bytes if they fill no more."""
+    part = f"greatest(octet_length(text) div {count}, {_WINDOW_BYTES})"
+    first = f"1 + pmod(hash(text), {part} - {_WINDOW_BYTES} + 1)"
+    window = f"substring(binary(text), {first} + number * {part}, {_WINDOW_BYTES})"
+    return f"aggregate(sequence(0, {count - 1}), X'', (joined, number) -> concat(joined, {window}))"
+
+
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The texts' windows, padded with blanks; which of their positions are filled; and the text that each is from."""
     data, offsets = batches.as_bytes(texts)
