@@ -24,17 +24,20 @@ from cuverie.llm.links import Forest, with_component_ids
 from cuverie.operators.graphs import connected_components
 from cuverie.operators.groups import lookup
 from cuverie.operators.ordered import number_rows
-from cuverie.workspace import materialize
+from cuverie.workspace import counted, materialize
 
 _COMPARABLE = """coalesce(label IS NOT NULL AND exists(embedding, x -> x <> 0)
     AND forall(embedding, x -> x IS NOT NULL AND abs(double(x)) < double('inf')), false)"""
 _COPY_KEY = "struct(xxhash64(label, embedding) AS high, hash(label, embedding) AS low)"
 
 _FIRST_STAGE = 16
-_STRIP_ROWS = 128
+_STRIP_ROWS, _STRIP_COLUMNS = 256, 2048
 
-# Bounds are loosened by this, so that rounding can't lose a link.
-_SLACK = 1e-9
+# A vector is shuffled once for each block that it meets. So blocks grow with the table, as far as memory allows.
+_LEAST_BLOCK_ROWS, _WANTED_BLOCKS, _MOST_BLOCK_COMPONENTS = 4096, 64, 1 << 22
+
+# Bounds are loosened by these, so that rounding can't lose a link. The second is for those in single precision.
+_SLACK, _SLACK_PER_COMPONENT = 1e-9, 2e-6
 
 # Sums of products travel as whole multiples of this.
 _GRAIN = 2.0**-20
@@ -47,21 +50,19 @@ class Axes(NamedTuple):
     rotation: np.ndarray
 
 
-class _Block(NamedTuple):
-    """Vectors ready for comparison. A cosine is the product of two ``rotated`` rows plus both their ``offsets``."""
+class _Stage(NamedTuple):
+    """One vector's ``left`` row times another's ``right`` row is what this stage adds to the bound on their cosine."""
 
-    vectors: np.ndarray
-    norms: np.ndarray
-    rotated: np.ndarray
-    offsets: np.ndarray
-    suffix_norms: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
 
 
-def similar_vector_groups(vectors: DataFrame, threshold: float = 0.98, block_rows: int = 4096) -> DataFrame:
+def similar_vector_groups(vectors: DataFrame, threshold: float = 0.98, block_rows: int | None = None) -> DataFrame:
     """Link the rows (vec_id, embedding, label) of one label whose cosine, in double precision, reaches the threshold.
 
     Returns per row: vec_id, ``n_links``, the other rows linked with it, ``component_id``, the smallest id that links
-    lead to, and ``kept``, if that is its own. ``block_rows`` bounds a task's memory and doesn't change the result.
+    lead to, and ``kept``, if that is its own. ``block_rows`` doesn't change the result. By default it follows the
+    table's size, and a block never holds over four million components.
 
     A row links with nothing if its label or vector is null, or the vector is empty, zero or has a null or non-finite
     component. Vectors of different lengths don't link. A repeated row links with its twin, and a null id names a group
@@ -70,7 +71,8 @@ def similar_vector_groups(vectors: DataFrame, threshold: float = 0.98, block_row
     rows = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding", "label")
     comparable = rows.where(_COMPARABLE).withColumns(exprs(key=_COPY_KEY))
     distinct = comparable.groupBy("key", "label", "embedding").agg(*named(copies="count(*)", first_id="min(vec_id)"))
-    distinct = materialize(distinct.withColumns(exprs(length="size(embedding)")))
+    distinct, size = counted(distinct.withColumns(exprs(length="size(embedding)")))
+    block_rows = block_rows or max(_LEAST_BLOCK_ROWS, size // _WANTED_BLOCKS)
     axes = principal_axes(distinct)
     nodes = number_rows(_with_positions(distinct, axes), ["label", "length", "position", "key"], "node")
 
@@ -114,13 +116,27 @@ def _matrix(embeddings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.linalg.norm(vectors, axis=1)
 
 
-def _prepared(embeddings: pa.Array, axes: Axes) -> _Block:
-    vectors, norms = _matrix(embeddings)
-    rotated = vectors / norms[:, None]
-    if vectors.shape[1] == len(axes.centre):
-        rotated = (rotated - axes.centre) @ axes.rotation
-    suffix_squares = np.cumsum(np.pad(rotated, ((0, 0), (0, 1)))[:, ::-1] ** 2, axis=1)[:, ::-1]
-    return _Block(vectors, norms, rotated, (1 - suffix_squares[:, 0]) / 2, np.sqrt(suffix_squares))
+def _rotated(vectors: np.ndarray, norms: np.ndarray, axes: Axes) -> np.ndarray:
+    units = vectors / norms[:, None]
+    return (units - axes.centre) @ axes.rotation if units.shape[1] == len(axes.centre) else units
+
+
+def _stages(rotated: np.ndarray) -> list[_Stage]:
+    """Factors by which each stage is one matrix product. Stages double in width.
+
+    A cosine is the product of two rotated rows plus an offset for each, which the first stage brings in. Every stage
+    adds its coordinates and the product of the suffix norms, and takes back that product of the stage before.
+    """
+    length = rotated.shape[1]
+    ends = sorted({min(_FIRST_STAGE << stage, length) for stage in range(length.bit_length())})
+    offsets, ones = (1 - np.linalg.norm(rotated, axis=1) ** 2) / 2, np.ones(len(rotated))
+    stages, corrections = [], ([offsets, ones], [ones, offsets])
+    for start, end in pairwise([0, *ends]):
+        suffix_norms = np.linalg.norm(rotated[:, end:], axis=1)
+        sides = (np.column_stack([rotated[:, start:end], suffix_norms, *side]) for side in corrections)
+        stages.append(_Stage(*(side.astype(np.float32) for side in sides)))
+        corrections = ([suffix_norms], [-suffix_norms])
+    return stages
 
 
 def _with_positions(vectors: DataFrame, axes: Axes) -> DataFrame:
@@ -130,16 +146,22 @@ def _with_positions(vectors: DataFrame, axes: Axes) -> DataFrame:
         for batch in rows:
             for length in pc.unique(batch["length"]):
                 alike = batch.filter(pc.equal(batch["length"], length))
-                yield alike.append_column("position", pa.array(_prepared(alike["embedding"], axes).rotated[:, 0]))
+                yield alike.append_column("position", pa.array(_rotated(*_matrix(alike["embedding"]), axes)[:, 0]))
 
     return vectors.mapInArrow(place, vectors.selectExpr("*", "0D AS position").schema)
 
 
+def _reach(threshold: float) -> float:
+    """How far apart two linked unit vectors can be, along any axis."""
+    return (2 - 2 * threshold + _SLACK) ** 0.5
+
+
 def _seated(nodes: DataFrame, threshold: float, block_rows: int) -> DataFrame:
     """Each node once for every ``tile``, a pair of blocks close enough on the first axis, that holds its block."""
-    nodes, group = nodes.withColumns(exprs(block=f"node div {block_rows}")), ["label", "length"]
+    fitting = f"least({block_rows}, greatest({_MOST_BLOCK_COMPONENTS} div length, 1))"
+    nodes, group = nodes.withColumns(exprs(block=f"node div {fitting}")), ["label", "length"]
     spans = nodes.groupBy(*group, "block").agg(*named(low="min(position)", high="max(position)"))
-    reach = f"{(2 - 2 * threshold + _SLACK) ** 0.5!r}D"
+    reach = f"{_reach(threshold)!r}D"
     near = lookup(spans, spans.toDF(*group, "other", "other_low", "other_high"), group, "inner")
     near = near.where(f"other_low - high <= {reach} AND low - other_high <= {reach}")
     tiles = near.selectExpr(*group, "block", "sort_array(array(block, other)) AS tile")
@@ -150,31 +172,45 @@ def _compare(tile: pa.Table, axes: Axes, threshold: float) -> pa.Table:
     """For each node with a link in this tile, the number of rows it is linked with here and its root in the forest."""
     tile = tile.sort_by("node")
     nodes, copies, blocks = (tile[name].to_numpy() for name in ("node", "copies", "block"))
-    block, (first, second) = _prepared(tile["embedding"].combine_chunks(), axes), tile["tile"][0].as_py()
-    left, right = np.flatnonzero(blocks == first), np.flatnonzero(blocks == second)
+    vectors, norms = _matrix(tile["embedding"].combine_chunks())
+    rotated = _rotated(vectors, norms, axes)
+    stages, floor = _stages(rotated), threshold - _SLACK_PER_COMPONENT * (rotated.shape[1] + _FIRST_STAGE)
+    left, right = (np.flatnonzero(blocks == block) for block in tile["tile"][0].as_py())
     forest, links = Forest(len(nodes)), np.zeros(len(nodes), np.int64)
-    for start in range(0, len(left), _STRIP_ROWS):
-        rows, columns = _promising(block, left[start : start + _STRIP_ROWS], right[right > start], threshold)
-        cosines = block.vectors[rows] @ block.vectors[columns].T / np.outer(block.norms[rows], block.norms[columns])
+    for strip in _strips(rotated[:, 0], left, right, _reach(threshold)):
+        rows, columns = _promising(stages, *strip, floor)
+        cosines = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns])
         linked = (cosines >= threshold) & (rows[:, None] < columns)
         links[rows] += linked @ copies[columns]
         links[columns] += copies[rows] @ linked
-        these, those = np.nonzero(linked)
+        these, those = np.nonzero(linked & (forest.roots[rows, None] != forest.roots[columns]))
         forest.link(rows[these], columns[those])
     return pa.table({"node": nodes, "root": nodes[forest.roots], "links": links}).filter(links > 0)
 
 
-def _promising(block: _Block, rows: np.ndarray, columns: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The rows and columns that have a pair whose bound survives every stage. Stages double in width."""
-    length = block.rotated.shape[1]
-    ends = sorted({min(_FIRST_STAGE << stage, length) for stage in range(length.bit_length())})
-    partial = np.where(rows[:, None] < columns, block.offsets[rows, None] + block.offsets[columns], -np.inf)
-    for start, end in pairwise([0, *ends]):
-        partial += block.rotated[rows, start:end] @ block.rotated[columns, start:end].T
-        most_to_come = np.outer(block.suffix_norms[rows, end], block.suffix_norms[columns, end])
-        hopeful = partial + most_to_come >= threshold - _SLACK
-        live_rows, live_columns = hopeful.any(axis=1), hopeful.any(axis=0)
-        rows, columns, partial = rows[live_rows], columns[live_columns], partial[live_rows][:, live_columns]
+def _strips(
+    positions: np.ndarray, left: np.ndarray, right: np.ndarray, reach: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Parts of a tile that fit the cache, in which each left row meets the later right ones within its reach."""
+    ahead = positions[right]
+    for start in range(0, len(left), _STRIP_ROWS):
+        rows = left[start : start + _STRIP_ROWS]
+        near = right[right.searchsorted(rows[0], "right") : ahead.searchsorted(positions[rows[-1]] + reach, "right")]
+        for offset in range(0, len(near), _STRIP_COLUMNS):
+            yield rows, near[offset : offset + _STRIP_COLUMNS]
+
+
+def _promising(
+    stages: list[_Stage], rows: np.ndarray, columns: np.ndarray, floor: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows and later columns that have a pair whose bound stays above the floor through every stage."""
+    bounds = np.where(rows[:, None] < columns, np.float32(0), -np.inf) if rows[-1] >= columns[0] else 0
+    for stage in stages:
+        bounds = stage.left[rows] @ stage.right[columns].T + bounds
+        live = bounds.max(axis=1) >= floor
+        rows, bounds = rows[live], bounds[live]
+        live = (bounds >= floor).any(axis=0)
+        columns, bounds = columns[live], bounds.compress(live, axis=1)
         if not len(rows):
             break
     return rows, columns

@@ -28,7 +28,7 @@ def plain_groups(rows):
     return [(ids[i], sum(linked(i, j) for j in everyone), firsts[i], ids[i] == firsts[i]) for i in everyone]
 
 
-@pytest.mark.parametrize("block_rows", [4096, 40])
+@pytest.mark.parametrize("block_rows", [None, 40])
 def test_links_equal_a_comparison_of_all_pairs_at_any_block_size(spark, block_rows):
     chance = np.random.default_rng(0)
     centres = chance.normal(0.3, np.geomspace(3, 0.3, 40), (25, 40))
@@ -42,6 +42,25 @@ def test_links_equal_a_comparison_of_all_pairs_at_any_block_size(spark, block_ro
     assert 0.1 < np.mean([kept for *_, kept in expected]) < 0.9
 
 
+def test_rounding_in_the_bounds_loses_no_link_in_tiles_of_many_strips(spark):
+    chance = np.random.default_rng(1)
+    points, turns = chance.normal(0.2, np.geomspace(2, 0.5, 70), (2, 2600, 70))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    turns -= points * (points * turns).sum(axis=1, keepdims=True)
+    turns /= np.linalg.norm(turns, axis=1, keepdims=True)
+    cosines = 0.98 + np.resize([1e-12, -1e-12], (len(points), 1))
+    pairs = np.stack([points, cosines * points + np.sqrt(1 - cosines**2) * turns], axis=1).reshape(-1, 70)
+    rows = [(number, point.tolist(), 0) for number, point in enumerate(pairs)]
+    expected = [(i, 1, i - i % 2, i % 2 == 0) if i % 4 < 2 else (i, 0, i, True) for i in range(len(rows))]
+    assert bag(similar_vector_groups(vectors(spark, rows)).collect()) == bag(expected)
+
+
+def test_every_link_of_a_crowd_of_near_copies_is_counted_once(spark):
+    crowd = np.random.default_rng(2).normal(1, 0.01, (5000, 20))
+    found = similar_vector_groups(vectors(spark, [(i, point.tolist(), 0) for i, point in enumerate(crowd)]))
+    assert bag(found.collect()) == bag((i, 4999, 0, i == 0) for i in range(5000))
+
+
 def test_awkward_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     rows = [(10 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
