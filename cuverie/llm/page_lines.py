@@ -1,7 +1,8 @@
 """Stripping a page's markup, which leaves one line for each block of its text.
 
 Scripts, styles and comments go with their content, and so does furniture: elements that say by their tag, role or name
-that they are menus, notices, adverts and the like. Broken markup is read leniently, in time linear in its length.
+that they are menus, notices, adverts and the like, and readers' comments under a heading that announces them. Broken
+markup is read leniently, in time linear in its length.
 """
 
 import html
@@ -27,6 +28,13 @@ _FURNITURE_NAMES = re.compile(
 _DESCRIPTIVE_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|tag|category)[-_]|\S*with(?:out)?[-_]|(?:entry|post)-head)\S*")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
+# Headings that announce readers' comments, in English, French, German and Spanish.
+_COMMENTS_HEADING = re.compile(
+    r"(?:(?:\d+ )?(?:reader |user )?(?:comments?|commentaires?|kommentare?|comentarios?)(?: ?\(\d+\))?"
+    r"|\d+ (?:responses?|reply|replies)|leave a (?:comment|reply)) ?:?",
+    re.IGNORECASE,
+)
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
     | <(script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(?:[^<>]*/>|.*?(?:</\1\b[^>]*>?|\Z))
@@ -43,7 +51,10 @@ _LEAST_WRAPPED_CHARS = 200
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``chars`` counts the text inside an element that is no link, and ``lines`` its lines that aren't stripped."""
+    """``chars`` counts the text inside an element that is no link, and ``lines`` its lines that aren't stripped.
+
+    Elements are numbered in page order, so those inside one have the next ``descendants`` numbers after its own.
+    """
 
     tag: str = ""
     classes: str = ""
@@ -58,6 +69,11 @@ class Element:
     holds_main: bool = False
     chars: int = 0
     lines: int = 0
+    number: int = 0
+    descendants: int = 0
+
+    def holds(self, other: "Element") -> bool:
+        return self.number <= other.number <= self.number + self.descendants
 
 
 class Line(NamedTuple):
@@ -74,26 +90,54 @@ def page_lines(page: str) -> list[Line]:
     elements, blocks = _parse(page)
     for element in reversed(elements[1:]):
         element.parent.chars += element.chars
+        element.parent.descendants += 1 + element.descendants
         element.parent.holds_title |= element.holds_title
         element.parent.holds_main |= element.holds_main
-    for element in elements[1:]:
+    for number, element in enumerate(elements[1:], 1):
+        element.number = number
         # A form around the whole page, or a menu that was never closed, must not take the article with it.
         wraps_page = element.holds_title and element.chars > max(elements[0].chars / 2, _LEAST_WRAPPED_CHARS)
         element.furniture = element.parent.furniture or (element.furniture and not (wraps_page or element.holds_main))
 
-    lines = []
+    found = []
     for block in blocks:
         shown = [(text, element) for text, element in block if not element.furniture]
         if text := " ".join("".join(text for text, _ in shown).split()):
             linked = sum(len(" ".join(part.split())) + 1 for part, element in shown if element.in_link)
             element = shown[0][1]
-            lines.append(Line(text, max(len(text) - linked, 0), element.heading, element.container))
-            element.container.lines += 1
+            found.append((Line(text, max(len(text) - linked, 0), element.heading, element.container), element))
+    lines = _without_comments(found)
+    for line in lines:
+        line.container.lines += 1
     for element in reversed(elements[1:]):
         element.parent.lines += element.lines
     return lines
 
 
+def _without_comments(found: list[tuple[Line, Element]]) -> list[Line]:
+    """Drop the lines from a subheading that announces comments to the end of the element around it.
+
+    Comments come last there. If an ordinary heading of at least that rank follows, they were a section of the text.
+    """
+    kept, comments, around = [], [], None
+    for line, element in found:
+        if comments and not around.holds(element):
+            comments = []
+        announces = line.heading > "h1" and _COMMENTS_HEADING.fullmatch(line.text)
+        if comments:
+            comments.append(line)
+            if "h1" <= line.heading <= comments[0].heading and not announces:
+                kept += comments
+                comments = []
+        elif announces and kept:
+            comments, around = [line], element
+            while around.heading:
+                around = around.parent
+        else:
+            kept.append(line)
+    return kept
+
+
 def _parse(page: str) -> tuple[list[Element], list[list[tuple[str, Element]]]]:
     """All elements in page order, the first being the page, and each block's texts with the element of each."""
     current = Element()

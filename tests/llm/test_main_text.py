@@ -36,6 +36,10 @@ LAYOUTS = {
     "assorted": f"<div><h1>{TITLE}</h1><div class=q>{FIRST}</div><div class=r>{SECOND}</div><div>{LAST}</div></div>"
     f"<div>{NOTICE}</div>",
     "unclosed": f"<nav>{LINKS}<article>{BODY}</article>",
+    "discussed": f"<div>{BODY}</div><div><h3>12 Comments</h3>{f'<p>{REMARK}' * 12}</div>",
+    "answered": f"<article>{BODY}<section><h2><b>Comments</b> (1)</h2><h4>Ann</h4><p>{REMARK}<h2>Leave a reply</h2>",
+    "trailed": f"<div>{BODY}<h2>2 Kommentare:</h2><p>{REMARK}<p>{NOTICE}</div>",
+    "preceded": f"<div>Site</div><div><h3>Comments</h3><p>{REMARK * 9}</div><div>{BODY}</div>",
     "flat": f"Welcome{LINKS}{BODY}{LINKS}<p>Imprint",
 }
 
@@ -66,6 +70,11 @@ def test_blocks_are_decoded_and_joined(markup, text):
     assert main_text(markup) == text
 
 
+def test_an_article_about_comments_stays_whole():
+    sections = f"<h1>Comments</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>Response</h2><p>{LAST}"
+    assert main_text(f"<article>{sections}") == "\n".join(["Comments", FIRST, "Comments", SECOND, "Response", LAST])
+
+
 def test_a_stretch_ends_only_where_a_whole_window_is_empty():
     weights, places = [0, 5, 0, 0, 7, 0, 0, 0, 9, 1, 4], ["a"] * 10 + ["b"]
     assert stretches(weights, places, 3) == [Stretch(1, 5, 12, 7), Stretch(8, 10, 10, 10), Stretch(10, 11, 4, 4)]
