@@ -23,12 +23,17 @@ _NEVER_OPEN = frozenset("html head body area base br col embed hr img input link
 _FURNITURE_NAMES = re.compile(
     r"(?<![a-z0-9])(ad|advert\w*|adsbygoogle|sponsor\w*|promo|banner|masthead|header|footer|contentinfo|copyright|nav"
     r"|navbar|navigation|menu|breadcrumb|pagination|sidebar|complementary|related|share|social|newsletter|subscribe"
-    r"|cookie|consent|notice|alert|popup|modal|dialog|comment|reply|replies|disqus)s?[0-9]?(?![a-z0-9])"
+    r"|cookie|consent|gdpr|notice|alert|popup|modal|dialog|comment|commentlist|reply|replies|disqus)"
+    r"s?[0-9]?(?![a-z0-9])"
+)
+_ARTICLE_NAMES = ("article", "entry", "post", "story")
+_DESCRIPTIVE_NAMES = re.compile(
+    rf"(?<!\S)(?:(?:has|no|tag|category)[-_]|\S*with(?:out)?[-_]|(?:{'|'.join(_ARTICLE_NAMES)})[-_]+head)\S*"
 )
-_DESCRIPTIVE_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|tag|category)[-_]|\S*with(?:out)?[-_]|(?:entry|post)-head)\S*")
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
-# Headings that announce readers' comments, in English, French, German and Spanish.
+# The lines that label an advert and the headings that announce comments, in English, French, German and Spanish.
+_ADVERT_LABEL = re.compile("advertisement|sponsored|publicité|anzeige|publicidad", re.IGNORECASE)
 _COMMENTS_HEADING = re.compile(
     r"(?:(?:\d+ )?(?:reader |user )?(?:comments?|commentaires?|kommentare?|comentarios?)(?: ?\(\d+\))?"
     r"|\d+ (?:responses?|reply|replies)|leave a (?:comment|reply)) ?:?",
@@ -51,7 +56,7 @@ _LEAST_WRAPPED_CHARS = 200
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``chars`` counts the text inside an element that is no link, and ``lines`` its lines that aren't stripped.
+    """``chars`` counts an element's text outside inner links and furniture, and ``lines`` its lines that stay.
 
     Elements are numbered in page order, so those inside one have the next ``descendants`` numbers after its own.
     """
@@ -64,6 +69,7 @@ class Element:
     in_link: bool = False
     in_main: bool = False
     in_article: bool = False
+    named_article: bool = False
     heading: str = ""
     holds_title: bool = False
     holds_main: bool = False
@@ -89,7 +95,8 @@ def page_lines(page: str) -> list[Line]:
     """The blocks of text outside furniture, in page order, with references decoded and white space collapsed."""
     elements, blocks = _parse(page)
     for element in reversed(elements[1:]):
-        element.parent.chars += element.chars
+        if not element.furniture or element.holds_title or element.holds_main:
+            element.parent.chars += element.chars
         element.parent.descendants += 1 + element.descendants
         element.parent.holds_title |= element.holds_title
         element.parent.holds_main |= element.holds_main
@@ -102,10 +109,10 @@ def page_lines(page: str) -> list[Line]:
     found = []
     for block in blocks:
         shown = [(text, element) for text, element in block if not element.furniture]
-        if text := " ".join("".join(text for text, _ in shown).split()):
-            linked = sum(len(" ".join(part.split())) + 1 for part, element in shown if element.in_link)
+        text = " ".join("".join(text for text, _ in shown).split())
+        if text and not _ADVERT_LABEL.fullmatch(text):
             element = shown[0][1]
-            found.append((Line(text, max(len(text) - linked, 0), element.heading, element.container), element))
+            found.append((Line(text, _weight(text, shown), element.heading, element.container), element))
     lines = _without_comments(found)
     for line in lines:
         line.container.lines += 1
@@ -114,6 +121,14 @@ def page_lines(page: str) -> list[Line]:
     return lines
 
 
+def _weight(text: str, parts: list[tuple[str, Element]]) -> int:
+    """The length of a line outside its links. Links with only signs between them are a menu, which weighs nothing."""
+    linked = sum(len(" ".join(part.split())) + 1 for part, element in parts if element.in_link)
+    if linked and not any(char.isalnum() for part, element in parts if not element.in_link for char in part):
+        return 0
+    return max(len(text) - linked, 0)
+
+
 def _without_comments(found: list[tuple[Line, Element]]) -> list[Line]:
     """Drop the lines from a subheading that announces comments to the end of the element around it.
 
@@ -188,6 +203,7 @@ def _opened(tag: str, source: str, parent: Element) -> Element:
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_main=parent.in_main or tag == "main",
         in_article=parent.in_article or tag == "article",
+        named_article=any(name in _ARTICLE_NAMES for name in attributes.get("class", "").split()),
         heading=tag if tag in _HEADINGS else parent.heading,
         holds_title=tag == "h1",
         holds_main=tag == "main",
@@ -200,7 +216,8 @@ def _opened(tag: str, source: str, parent: Element) -> Element:
 
 def _is_furniture(tag: str, attributes: dict[str, str], parent: Element) -> bool:
     """A header within the content holds its title, and an article inside another is a comment on it."""
-    harmless = {"header"} if parent.in_article or parent.in_main else set()
+    in_content = parent.in_article or parent.in_main or parent.named_article
+    harmless = {"header"} if in_content else set()
     if (tag in _FURNITURE and tag not in harmless) or (tag == "article" and parent.in_article):
         return True
     if not attributes:

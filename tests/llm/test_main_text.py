@@ -40,6 +40,14 @@ LAYOUTS = {
     "answered": f"<article>{BODY}<section><h2><b>Comments</b> (1)</h2><h4>Ann</h4><p>{REMARK}<h2>Leave a reply</h2>",
     "trailed": f"<div>{BODY}<h2>2 Kommentare:</h2><p>{REMARK}<p>{NOTICE}</div>",
     "preceded": f"<div>Site</div><div><h3>Comments</h3><p>{REMARK * 9}</div><div>{BODY}</div>",
+    "labelled": "<article>" + BODY.replace("</p>", '</p><div class="x9">Advertisement</div>'),
+    "crumbs": f"<div><p><a href=/>Home</a> &raquo; <a href=/a>News</a> &raquo; <a href=/b>Local</a>{BODY}</div>",
+    "misnamed": f'<div class="post comments-open">{BODY}</div><div class="comments"><p>{REMARK * 3}</div>',
+    "outweighed": f'<div class="page sidebar-right"><article>{BODY}</article></div><footer>{REMARK * 4}',
+    "listed": f'<div id="gdpr">{REMARK * 5}</div><div>{BODY}</div><ol class="commentlist"><li><article>{REMARK}',
+    "headed": f'<div class="post"><header><h1>{TITLE}</h1></header><p>{FIRST}<p>{SECOND}<p>{LAST}</div>',
+    "story": f'<div><div class="story__header"><h1>{TITLE}</h1></div><div><p>{FIRST}<p>{SECOND}<p>{LAST}</div></div>',
+    "branded": f"<header><h1>Site</h1><p>{NOTICE}</header><div><h2>{TITLE}</h2><p>{FIRST}<p>{SECOND}<p>{LAST}</div>",
     "flat": f"Welcome{LINKS}{BODY}{LINKS}<p>Imprint",
 }
 
