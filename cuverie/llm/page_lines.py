@@ -1,8 +1,8 @@
 """Stripping a page's markup, which leaves one line for each block of its text.
 
 Scripts, styles and comments go with their content, and so does furniture: elements that say by their tag, role or name
-that they are menus, notices, adverts and the like, and readers' comments under a heading that announces them. Broken
-markup is read leniently, in time linear in its length.
+that they are menus, notices, adverts and the like, links that stand loose between paragraphs, and readers' comments
+under a heading that announces them. Broken markup is read leniently, in time linear in its length.
 """
 
 import html
@@ -32,8 +32,13 @@ _DESCRIPTIVE_NAMES = re.compile(
 )
 _CAMEL_HUMP = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
-# The lines that label an advert and the headings that announce comments, in English, French, German and Spanish.
+# Lines that label an advert, claim a copyright or announce comments, in English, French, German and Spanish.
 _ADVERT_LABEL = re.compile("advertisement|sponsored|publicité|anzeige|publicidad", re.IGNORECASE)
+_COPYRIGHT_CLAIM = re.compile(
+    r"(?:©|copyright (?:©|\(c\)|\d{4})).{0,120}"
+    r"|.{0,80}(?:all rights reserved|tous droits réservés|alle rechte vorbehalten|todos los derechos reservados)\.?",
+    re.IGNORECASE,
+)
 _COMMENTS_HEADING = re.compile(
     r"(?:(?:\d+ )?(?:reader |user )?(?:comments?|commentaires?|kommentare?|comentarios?)(?: ?\(\d+\))?"
     r"|\d+ (?:responses?|reply|replies)|leave a (?:comment|reply)) ?:?",
@@ -59,6 +64,7 @@ class Element:
     """``chars`` counts an element's text outside inner links and furniture, and ``lines`` its lines that stay.
 
     Elements are numbered in page order, so those inside one have the next ``descendants`` numbers after its own.
+    ``block`` is the tag of the nearest block, be it the element itself or one around it.
     """
 
     tag: str = ""
@@ -70,6 +76,7 @@ class Element:
     in_main: bool = False
     in_article: bool = False
     named_article: bool = False
+    block: str = ""
     heading: str = ""
     holds_title: bool = False
     holds_main: bool = False
@@ -113,7 +120,10 @@ def page_lines(page: str) -> list[Line]:
         if text and not _ADVERT_LABEL.fullmatch(text):
             element = shown[0][1]
             found.append((Line(text, _weight(text, shown), element.heading, element.container), element))
-    lines = _without_comments(found)
+    lines = _without_comments(_without_teasers(found))
+    # On a page without containers, only its wording tells the footer from the text above it.
+    while lines and lines[-1].container is elements[0] and _COPYRIGHT_CLAIM.fullmatch(lines[-1].text):
+        lines.pop()
     for line in lines:
         line.container.lines += 1
     for element in reversed(elements[1:]):
@@ -129,6 +139,17 @@ def _weight(text: str, parts: list[tuple[str, Element]]) -> int:
     return max(len(text) - linked, 0)
 
 
+def _without_teasers(found: list[tuple[Line, Element]]) -> list[tuple[Line, Element]]:
+    """Drop the lines of nothing but links that stand among paragraphs without being one, or a heading, item or cell."""
+    with_paragraphs = {line.container for line, element in found if element.block == "p"}
+    loose = _CONTAINERS - {"td"}
+    return [
+        (line, element)
+        for line, element in found
+        if line.weight or line.heading or element.block not in loose or line.container not in with_paragraphs
+    ]
+
+
 def _without_comments(found: list[tuple[Line, Element]]) -> list[Line]:
     """Drop the lines from a subheading that announces comments to the end of the element around it.
 
@@ -204,6 +225,7 @@ def _opened(tag: str, source: str, parent: Element) -> Element:
         in_main=parent.in_main or tag == "main",
         in_article=parent.in_article or tag == "article",
         named_article=any(name in _ARTICLE_NAMES for name in attributes.get("class", "").split()),
+        block=tag if tag in _BLOCKS else parent.block,
         heading=tag if tag in _HEADINGS else parent.heading,
         holds_title=tag == "h1",
         holds_main=tag == "main",

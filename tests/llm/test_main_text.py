@@ -49,6 +49,9 @@ LAYOUTS = {
     "story": f'<div><div class="story__header"><h1>{TITLE}</h1></div><div><p>{FIRST}<p>{SECOND}<p>{LAST}</div></div>',
     "branded": f"<header><h1>Site</h1><p>{NOTICE}</header><div><h2>{TITLE}</h2><p>{FIRST}<p>{SECOND}<p>{LAST}</div>",
     "flat": f"Welcome{LINKS}{BODY}{LINKS}<p>Imprint",
+    "teased": "<article>" + BODY.replace("</p>", '</p><div class="x9"> <a href=/buy><b>Buy now</b></a></div>'),
+    "lured": "<div>" + BODY.replace("</p>", "</p><a href=/other>Read this next</a>") + "</div>",
+    "signed": f"{LINKS}{BODY}<p>&copy; 2024 Example Press<p>All rights reserved.",
 }
 
 
@@ -83,6 +86,15 @@ def test_an_article_about_comments_stays_whole():
     assert main_text(f"<article>{sections}") == "\n".join(["Comments", FIRST, "Comments", SECOND, "Response", LAST])
 
 
+def test_an_article_keeps_its_own_links_and_copyright_lines():
+    claim, remark = "Copyright 2019 Ann Example", "Copyright lasts seventy years."
+    assert main_text(f"<article>{BODY}<p>{claim}</article>") == f"{ARTICLE}\n{claim}"
+    assert main_text(f"{BODY}<p>{claim}<p>{remark}") == f"{ARTICLE}\n{claim}\n{remark}"
+    for opening in ("<div>", "<p>", "<li>"):
+        page = f"<article>{opening}{FIRST}{opening}<a href=x>a source</a>{opening}{SECOND}"
+        assert main_text(page) == f"{FIRST}\na source\n{SECOND}"
+
+
 def test_a_stretch_ends_only_where_a_whole_window_is_empty():
     weights, places = [0, 5, 0, 0, 7, 0, 0, 0, 9, 1, 4], ["a"] * 10 + ["b"]
     assert stretches(weights, places, 3) == [Stretch(1, 5, 12, 7), Stretch(8, 10, 10, 10), Stretch(10, 11, 4, 4)]
