@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from cuverie.functions.sql import named
+from cuverie.functions.sql import evaluated_once, named
 from cuverie.workspace import measured
 
 _MOST_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 32
 
+# With three bits a key, about 4% of unwanted rows pass a sieve of 16 million keys, and about half one of 64 million.
+_SIEVE_WORDS = _MOST_BROADCAST_BYTES // _BYTES_PER_ROW
+
 
 def grouped_by_text(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
     """Group by the keys and, ahead of them, by their ``_hash``.
@@ -70,25 +73,48 @@ def without_broadcast(facts: DataFrame) -> DataFrame:
     return facts.hint("merge")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = _SIEVE_WORDS) -> DataFrame:
+    """The rows whose key occurs in ``wanted``, and some others, found without moving ``rows``.
+
+    This thins out the input of a join whose keys are too many to broadcast. They are folded into a Bloom filter of at
+    most ``words`` 64-bit rows, however many they are. An overfull one lets more rows pass, and never loses any.
+    """
+    word = f"pmod(shiftright(_sieve_hash, 18), {words})"
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(_sieve_hash, {start}) & 63))" for start in (0, 6, 12))
+    alike = ", ".join(f"try_cast({key} AS {rows.schema[key].dataType.simpleString()})" for key in keys)
+    hashes = wanted.selectExpr(f"xxhash64({alike}) AS _sieve_hash")
+    placed = hashes.select(*named(_sieve_word=word, _sieve_bits=bits))
+    sieve = placed.groupBy("_sieve_word").agg(*named(_sieve_bits="bit_or(_sieve_bits)"))
+    hashed = rows.selectExpr("*", evaluated_once(f"xxhash64({', '.join(keys)})", "_sieve_hash"))
+    passes = F.expr(f"{word} = _sieve_word AND ({bits}) & ~_sieve_bits = 0")
+    return hashed.join(F.broadcast(sieve), passes, "left_semi").drop("_sieve_hash")
+
+
 def among(
     rows: DataFrame, wanted: DataFrame, keys: Sequence[str], most_bytes: int = _MOST_BROADCAST_BYTES
 ) -> DataFrame:
     """The rows whose key occurs in ``wanted``, such as those of a large table that a small batch touches.
 
     The wanted keys are measured first. If they fit ``most_bytes`` they are broadcast, and ``rows`` stay where they are.
+    Otherwise the rows are ``sieved`` before they are shuffled.
     """
     size = f"coalesce(sum({_BYTES_PER_ROW} + octet_length(concat_ws('', {', '.join(keys)}))), 0)"
     wanted, figures = measured(wanted.select(*keys).distinct(), size=size)
-    return lookup(rows, F.broadcast(wanted) if figures["size"] <= most_bytes else wanted, keys, "left_semi")
+    if figures["size"] <= most_bytes:
+        return lookup(rows, F.broadcast(wanted), keys, "left_semi")
+    return lookup(sieved(rows, wanted, keys), wanted, keys, "left_semi")
 
 
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int | None) -> DataFrame:
     """A cheaper ``among`` for use ahead of a join, when ``wanted`` is stored and counted already. Others may remain.
 
-    The hashes of the wanted keys are broadcast if their number is known to fit. Otherwise all is left to the join.
+    The hashes of the wanted keys are broadcast if their number fits, and else the rows are ``sieved``. If that number
+    is unknown, all is left to the join.
     """
-    if wanted_rows is None or wanted_rows * _BYTES_PER_ROW > _MOST_BROADCAST_BYTES:
+    if wanted_rows is None:
         return rows
+    if wanted_rows * _BYTES_PER_ROW > _MOST_BROADCAST_BYTES:
+        return sieved(rows, wanted, [key])
     hashes = wanted.selectExpr(f"xxhash64(cast({key} AS {rows.schema[key].dataType.simpleString()})) AS _wanted")
     return rows.join(F.broadcast(hashes), F.expr(f"xxhash64({key}) = _wanted"), "left_semi")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cuverie.functions.similarity import Scorer, close_pairs, similarity
 from cuverie.operators.graphs import connected_components, shortest_hops
-from cuverie.operators.groups import among
+from cuverie.operators.groups import among, sieved
 from cuverie.operators.matching import Matcher
 from cuverie.operators.nearest import first_within
 from cuverie.operators.ordered import in_slices, middle_values, number_rows, running
@@ -131,6 +131,16 @@ def test_rows_among_wanted_keys(spark, most_bytes):
     assert sorted(row.n for row in among(rows, wanted, ["k"], most_bytes).collect()) == [1, 2, 4]
 
 
+@pytest.mark.parametrize(("words", "most_strays"), [(1 << 21, 0), (250, 0.05), (1, 1)])
+def test_a_sieve_keeps_every_wanted_row_however_full_it_is(spark, words, most_strays):
+    rows = spark.range(20_000).selectExpr("id", "nullif(string(id % 7), '0') AS tag")
+    wanted = rows.where("id % 10 = 0").selectExpr("int(id) AS id", "tag")
+    passed = sieved(rows, wanted, ["id", "tag"], words)
+    ids = sorted(row.id for row in passed.collect())
+    assert passed.columns == rows.columns and [n for n in ids if n % 10 == 0] == list(range(0, 20_000, 10))
+    assert len(ids) - 2000 <= most_strays * 18_000
+
+
 def test_rows_are_numbered_across_tasks(scattered):
     numbered = number_rows(scattered.range(0, 5000, 1, 7), [F.desc("id")], "number")
     assert sorted(map(tuple, numbered.collect())) == [(n, 5000 - n) for n in range(5000)]

@@ -71,9 +71,11 @@ def test_pictures_and_pages_to_learn_from_are_shuffled_once(table, plan_of):
 
 def test_a_join_is_narrowed_without_a_shuffle_and_only_by_counted_keys(spark, plan_of):
     rows, wanted = spark.range(100), spark.sql("SELECT * FROM VALUES (3), (3), (7), (NULL) AS keys (id)")
-    few = narrowed(rows, wanted, "id", 4)
+    few, many = (narrowed(rows, wanted, "id", counted) for counted in (4, 10**9))
     assert sorted(row.id for row in few.collect()) == [3, 7] and "hashpartitioning" not in plan_of(few)
-    assert narrowed(rows, wanted, "id", None) is rows and narrowed(rows, wanted, "id", 10**9) is rows
+    assert sorted(row.id for row in many.collect()) == [3, 7] and "bit_or" in plan_of(many)
+    assert plan_of(many).count("hashpartitioning(") == plan_of(many).count("hashpartitioning(_sieve_word")
+    assert narrowed(rows, wanted, "id", None) is rows
 
 
 def test_narrowing_changes_no_details_or_pictures(table):
@@ -84,7 +86,7 @@ def test_narrowing_changes_no_details_or_pictures(table):
         return vintages.with_pictures(detailed, table("label_images"), few, size).orderBy("response_id").collect()
 
     expected = wines(None)
-    assert any(row.img_content for row in expected) and wines(len(expected)) == expected
+    assert any(row.img_content for row in expected) and wines(len(expected)) == wines(10**9) == expected
 
 
 def test_only_new_linked_pages_are_parsed(spark, folders, inputs, tmp_path, monkeypatch):
