@@ -2,6 +2,9 @@
 
 ``windows`` are always bytes with a row per position and a column per window. The two directions run in the same array
 operations, along a leading axis, the second of them over the reversed windows.
+
+Gates and candidates are squashed by the softsign x / (1 + |x|) (Glorot and Bengio, 2010). It is plain arithmetic, while
+tanh would take most of the time on processors for which numpy has no fast one.
 """
 
 from collections.abc import Iterator
@@ -43,7 +46,10 @@ class BiGru(NamedTuple):
 
     def probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The probability of each class, by position, class and window."""
-        return self._softmax(np.stack([self.output @ step.state.swapaxes(1, 2) for step in self._steps(windows)]))
+        votes = np.empty((len(windows), *self.output.shape[:2], windows.shape[1]), self.output.dtype)
+        for vote, step in zip(votes, self._steps(windows)):
+            np.matmul(self.output, step.state.swapaxes(1, 2), out=vote)
+        return self._softmax(votes)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "BiGru":
         """Backpropagation through time of the cross-entropy with each window's label, weighted per position."""
@@ -54,8 +60,8 @@ class BiGru(NamedTuple):
         from_output = errors.swapaxes(2, 3) @ self.output
 
         # How each gate's recurrent term responds to the state's gradient; only their product needs the loop.
-        via_candidate = (1 - keep) * (1 - candidate**2)
-        via_reset, via_keep = via_candidate * recalled * reset * (1 - reset), (previous - candidate) * keep * (1 - keep)
+        via_candidate = (1 - keep) * (1 - np.abs(candidate)) ** 2
+        via_reset, via_keep = via_candidate * recalled * _gate_slope(reset), (previous - candidate) * _gate_slope(keep)
         to_recurrent = np.stack([via_reset, via_keep, via_candidate * reset], axis=1)
         backwards, carried = self.recurrent.swapaxes(2, 3).copy(), 0
         for position in reversed(range(len(windows))):
@@ -75,7 +81,7 @@ class BiGru(NamedTuple):
         )
 
     def _steps(self, windows: np.ndarray) -> Iterator[_Step]:
-        # A sigmoid is computed as (1 + tanh(x / 2)) / 2, which can't overflow. The halving is done on the weights.
+        # A gate is (1 + softsign(x / 2)) / 2, as steep at 0 as the logistic function. The weights take the halving.
         halves = np.array([0.5, 0.5, 1], self.inputs.dtype).reshape(_GATES, 1, 1, 1)
         table, recurrent = (self.inputs * halves).reshape(-1, self.inputs.shape[-1]), self.recurrent * halves
         state = np.zeros((_DIRECTIONS, windows.shape[1], table.shape[1]), table.dtype)
@@ -83,20 +89,34 @@ class BiGru(NamedTuple):
             gates, recalled, previous = table.take(symbols + _TABLE_STARTS, axis=0), state @ recurrent, state
             switches, (reset, keep, candidate) = gates[:2], gates
             switches += recalled[:2]
-            np.tanh(switches, out=switches)
+            _squash(switches)
             switches += 1
             switches *= 0.5
             candidate += reset * recalled[2]
-            np.tanh(candidate, out=candidate)
+            _squash(candidate)
             state = previous - candidate
             state *= keep
             state += candidate
             yield _Step(previous, reset, keep, recalled[2], candidate, state)
 
     def _softmax(self, votes: np.ndarray) -> np.ndarray:
-        logits = votes[:, 0] + votes[::-1, 1] + self.bias
-        odds = np.exp(logits - logits.max(axis=1, keepdims=True))
-        return odds / odds.sum(axis=1, keepdims=True)
+        logits = votes[:, 0] + votes[::-1, 1]
+        logits += self.bias
+        logits -= logits.max(axis=1, keepdims=True)
+        odds = np.exp(logits, out=logits)
+        return np.divide(odds, odds.sum(axis=1, keepdims=True), out=odds)
+
+
+def _squash(values: np.ndarray) -> None:
+    """Replace the values by their softsign."""
+    divisors = np.abs(values)
+    divisors += 1
+    values /= divisors
+
+
+def _gate_slope(gate: np.ndarray) -> np.ndarray:
+    """The derivative of a gate by its input, from its value."""
+    return np.minimum(gate, 1 - gate) ** 2
 
 
 def _both_ways(by_position: np.ndarray) -> np.ndarray:
