@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from cuverie.functions.sql import evaluated_once, exprs, named
 from cuverie.llm.columns import TEXT_KEY, packed, unpacked, words
-from cuverie.operators.groups import lookup, without_broadcast
+from cuverie.operators.groups import lookup, sieved, without_broadcast
 from cuverie.workspace import counted, materialize
 
 _LINES = r"split(text, '\n')"
 _TEMPLATE = ["leaf", "template"]
-_MOST_BROADCAST_LEAVES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -31,13 +30,15 @@ class TemplateTree:
 
     One or more ``leading_tokens`` choose a line's leaf. A template fixes them and at least ``fixed_percent`` of the
     other tokens, and it recurs if ``min_documents`` different texts hold it. A leaf with more than ``lines_per_task``
-    is spread over the tasks, with the same result.
+    is spread over the tasks, and more than ``broadcast_leaves`` crowded ones are joined by a shuffle, for which a
+    filter of a fixed size first rules out other lines. Neither changes the result.
     """
 
     leading_tokens: int = 2
     fixed_percent: int = 50
     min_documents: int = 3
     lines_per_task: int = 512
+    broadcast_leaves: int = 2_000_000
 
 
 def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), keep_first: bool = True) -> DataFrame:
@@ -102,7 +103,10 @@ def _templated_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     enough = f"count(*) >= {tree.min_documents} AND min(text_key.high) < max(text_key.high)"
     leaves = lines.groupBy("leaf").agg(*named(enough=enough, large=f"count(*) > {tree.lines_per_task}"))
     leaves, size = counted(leaves.where("enough").drop("enough"))
-    leaves = F.broadcast(leaves) if size <= _MOST_BROADCAST_LEAVES else without_broadcast(leaves)
+    if size <= tree.broadcast_leaves:
+        leaves = F.broadcast(leaves)
+    else:
+        lines, leaves = sieved(lines, leaves, ["leaf"]), without_broadcast(leaves)
     per_text = lookup(lines, leaves, ["leaf"], "inner").groupBy("leaf", "large", "line", "text_key")
     candidates = materialize(per_text.agg(*named(doc_id="min(doc_id)", line_numbers="collect_set(number)")))
     candidates = candidates.withColumns(exprs(line_key="xxhash64(line)"))

@@ -50,9 +50,9 @@ def posts(spark):
     return documents(spark, [*texts, "Posted by mistake, then taken down\n10 20 30", "11 21 31", "12 22 32"])
 
 
-@pytest.mark.parametrize("lines_per_task", [512, 2])
-def test_variable_fields_are_generalised(posts, lines_per_task):
-    assert sorted(map(tuple, recurring_templates(posts, TemplateTree(lines_per_task=lines_per_task)).collect())) == [
+@pytest.mark.parametrize("limits", [{}, {"lines_per_task": 2}, {"broadcast_leaves": 0}], ids=str)
+def test_variable_fields_are_generalised(posts, limits):
+    assert sorted(map(tuple, recurring_templates(posts, TemplateTree(**limits)).collect())) == [
         ("Page <*> of <*>", 5, 0),
         ("Posted by <*> on <*> May", 5, 0),
         ("Write to <*> today", 5, 0),
