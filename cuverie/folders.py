@@ -70,6 +70,10 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
+    def uri(self) -> str:
+        """The location in full, with its file system, as a task or the catalog must be told it."""
+        return self._files.makeQualified(self._root).toUri().toString()
+
     def entry_count(self) -> int:
         """The visible files and folders directly inside; a plain file counts as one."""
         return 1 if self._files.isFile(self._root) else len(self._matching("[^._]*"))

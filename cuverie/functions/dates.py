@@ -25,6 +25,12 @@ def utc_hour(instant: str) -> str:
     return f"timestamp_seconds({_whole_periods(instant, 3600)} * 3600)"
 
 
+def utc_text(instant: str) -> str:
+    """The instant written like ``2024-03-05T07:08:09.000123Z``."""
+    clock = f"timestampadd(MICROSECOND, unix_micros({instant}), TIMESTAMP_NTZ '1970-01-01 00:00:00')"
+    return f"""date_format({clock}, "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")"""
+
+
 def day_month_year(instant: str) -> str:
     """The instant's day written like ``05/03/2024``."""
     return f"array_join(reverse(split(cast({utc_day(instant)} AS string), '-')), '/')"
