@@ -10,6 +10,7 @@ from cuverie.workspace import measured
 
 _MOST_BROADCAST_BYTES = 64 << 20
 _BYTES_PER_ROW = 32
+_SALTS = 4096
 
 # With three bits a key, about 4% of unwanted rows pass a sieve of 16 million keys, and about half one of 64 million.
 _SIEVE_WORDS = _MOST_BROADCAST_BYTES // _BYTES_PER_ROW
@@ -68,13 +69,25 @@ def lookup_unless_null(rows: DataFrame, facts: DataFrame, key: str, row_id: Sequ
     return joined.select(*rows.columns, *(name for name in facts.columns if name != key))
 
 
+def salted_lookup(rows: DataFrame, facts: DataFrame, keys: Sequence[str], row_id: Sequence[str]) -> DataFrame:
+    """A left ``lookup`` that spreads every key over the tasks by ``row_id``, without waiting for it to prove hot.
+
+    A fact is copied only for the salts under which its key occurs. ``rows`` are read twice, so they should be stored.
+    """
+    salted = rows.selectExpr("*", f"pmod(xxhash64({', '.join(row_id)}), {_SALTS}) AS _salt")
+    copies = lookup(salted.select(*keys, "_salt").distinct(), without_broadcast(facts), keys, "inner")
+    return lookup(salted, without_broadcast(copies), [*keys, "_salt"])
+
+
 def without_broadcast(facts: DataFrame) -> DataFrame:
     """Mark the facts for a join with exploded rows, whose number Spark underestimates and might then broadcast."""
     return facts.hint("merge")
 
 
-def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = _SIEVE_WORDS) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, and some others, found without moving ``rows``.
+def sieved(
+    rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int = _SIEVE_WORDS, held_back: bool = False
+) -> DataFrame:
+    """The rows whose key occurs in ``wanted`` and some others, or with ``held_back`` the rest, without moving any.
 
     This thins out the input of a join whose keys are too many to broadcast. They are folded into a Bloom filter of at
     most ``words`` 64-bit rows, however many they are. An overfull one lets more rows pass, and never loses any.
@@ -87,7 +100,7 @@ def sieved(rows: DataFrame, wanted: DataFrame, keys: Sequence[str], words: int =
     sieve = placed.groupBy("_sieve_word").agg(*named(_sieve_bits="bit_or(_sieve_bits)"))
     hashed = rows.selectExpr("*", evaluated_once(f"xxhash64({', '.join(keys)})", "_sieve_hash"))
     passes = F.expr(f"{word} = _sieve_word AND ({bits}) & ~_sieve_bits = 0")
-    return hashed.join(F.broadcast(sieve), passes, "left_semi").drop("_sieve_hash")
+    return hashed.join(F.broadcast(sieve), passes, "left_anti" if held_back else "left_semi").drop("_sieve_hash")
 
 
 def among(
@@ -98,13 +111,34 @@ def among(
     The wanted keys are measured first. If they fit ``most_bytes`` they are broadcast, and ``rows`` stay where they are.
     Otherwise the rows are ``sieved`` before they are shuffled.
     """
-    size = f"coalesce(sum({_BYTES_PER_ROW} + octet_length(concat_ws('', {', '.join(keys)}))), 0)"
-    wanted, figures = measured(wanted.select(*keys).distinct(), size=size)
-    if figures["size"] <= most_bytes:
+    wanted, size = _weighed(wanted.select(*keys).distinct())
+    if size <= most_bytes:
         return lookup(rows, F.broadcast(wanted), keys, "left_semi")
     return lookup(sieved(rows, wanted, keys), wanted, keys, "left_semi")
 
 
+def sparse_lookup(
+    rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "left", most_bytes: int = _MOST_BROADCAST_BYTES
+) -> DataFrame:
+    """A left or anti ``lookup`` for wide rows of which most have no fact. Those are not shuffled.
+
+    The facts are measured first, and broadcast if they fit ``most_bytes``. Otherwise the rows are read twice: the ones
+    that are ``sieved`` out bypass the join.
+    """
+    facts, size = _weighed(facts)
+    if size <= most_bytes:
+        return lookup(rows, F.broadcast(facts), keys, how)
+    joined = lookup(sieved(rows, facts, keys), without_broadcast(facts), keys, how)
+    return joined.unionByName(sieved(rows, facts, keys, held_back=True), allowMissingColumns=True)
+
+
+def _weighed(rows: DataFrame) -> tuple[DataFrame, int]:
+    """The rows as stored, and about how many bytes a broadcast of them would take."""
+    size = f"coalesce(sum({_BYTES_PER_ROW} + octet_length(cast(struct({', '.join(rows.columns)}) AS string))), 0)"
+    stored, figures = measured(rows, size=size)
+    return stored, figures["size"]
+
+
 def narrowed(rows: DataFrame, wanted: DataFrame, key: str, wanted_rows: int | None) -> DataFrame:
     """A cheaper ``among`` for use ahead of a join, when ``wanted`` is stored and counted already. Others may remain.
 
