@@ -44,3 +44,26 @@ def summed(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.nda
     if not totals:
         return np.zeros(shape, np.int64)
     return np.concatenate([cells_of(row.block, row.cells) for row in sorted(totals)]).reshape(shape)
+
+
+def tree_summed(
+    rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], tasks: int, fan_in: int = 256
+) -> np.ndarray:
+    """The sum of the short vectors of doubles that ``measure`` gives for each of at most ``tasks`` partitions.
+
+    They are added ``fan_in`` at a time until that many are left to collect, always in the order of the partitions, so
+    that a repeated task cannot change the rounding. There must be at least one row.
+    """
+
+    def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is not None:
+            cells = pa.array([np.ravel(measure(chain([first], batches)))], pa.list_(pa.float64()))
+            yield pa.record_batch({"task": [TaskContext.get().partitionId()], "cells": cells})
+
+    sums = rows.mapInArrow(measure_task, "task long, cells array<double>")
+    while tasks > fan_in:
+        parts = sums.groupBy(F.expr(f"task div {fan_in} AS parent"))
+        parts = parts.agg(F.expr("sort_array(collect_list(struct(task, cells))).cells AS parts"))
+        added = "aggregate(slice(parts, 2, size(parts)), parts[0], (sum, part) -> zip_with(sum, part, (a, b) -> a + b))"
+        sums, tasks = parts.selectExpr("parent AS task", f"{added} AS cells"), -(-tasks // fan_in)
+    return np.sum([cells for _, cells in sorted(sums.collect())], axis=0)

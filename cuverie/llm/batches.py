@@ -90,6 +90,11 @@ def offsets_of(counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts)])
 
 
+def run_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of the integers between each two offsets."""
+    return np.diff(np.concatenate([np.zeros(1, np.int64), np.cumsum(values, dtype=np.int64)])[offsets])
+
+
 def owners(counts: np.ndarray) -> np.ndarray:
     """For runs of these lengths laid end to end, the run that each element belongs to."""
     return np.repeat(np.arange(len(counts)), counts)

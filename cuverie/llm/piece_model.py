@@ -31,12 +31,19 @@ class PieceModel(NamedTuple):
     adds_prefix: bool
 
 
+def tokenizer_file(name: str) -> str:
+    """The path of that file in the folder that the environment variable TOKENIZER_DIR names."""
+    if "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give the tokenizer's path, or set TOKENIZER_DIR to the folder that holds {name}")
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def load_piece_model(path: str | None = None) -> PieceModel:
     """The model in a local file, by default ``piece_bpe_32k.model`` in the folder that TOKENIZER_DIR names.
 
     It must be a lossless BPE or unigram model: one with byte fallback that normalises nothing and splits at spaces.
     """
-    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+    path = path or tokenizer_file(DEFAULT_FILE)
     stored = Path(path).read_bytes()
     parts = [(number, dict(_fields(part))) for number, part in _fields(stored) if number <= _NORMALIZER]
     trainer, normalizer = (

@@ -5,7 +5,7 @@ from importlib import resources
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuverie.functions.sql import exprs
+from cuverie.functions.sql import evaluated_once, exprs
 from cuverie.llm import quality_rules
 from cuverie.llm.columns import in_fold
 from cuverie.llm.language_id import identify_languages, train_language_identifier
@@ -16,11 +16,15 @@ from cuverie.llm.mixing import plan_mix
 from cuverie.llm.near_duplicates import Similarity, near_duplicate_groups
 from cuverie.llm.piece_model import load_piece_model
 from cuverie.llm.quality_classifier import score_quality, train_quality_classifier
+from cuverie.llm.revisits import read_resolved, write_deduplicated
 from cuverie.llm.similar_vectors import similar_vector_groups
 from cuverie.llm.tables import load
+from cuverie.llm.token_alignment import align_documents, count_links
 from cuverie.llm.tokenization import encode_documents
+from cuverie.llm.tokenizer_pair import TokenizerPair
+from cuverie.llm.whitening import fit_whitening, usable_vectors, whiten
 from cuverie.operators.ordered import number_rows
-from cuverie.workspace import materialize
+from cuverie.workspace import materialize, output_folder
 
 
 def deduplicate_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +110,61 @@ def group_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_vector_groups(load(spark, data_dir, "embeddings"))
 
 
+def whiten_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A row for each embedding and each of 16 components, whitened after rounding the entries to a grid of integers.
+
+    The grid has steps of 1/64 and lies a million from zero, and the fit counts each different point once. ``deviation``
+    is the point's squared distance from the mean times n², exactly, or null if that exceeds a long. Rows whose vector
+    isn't among the ``usable_vectors`` on that grid are left out.
+    """
+    on_grid = f"if(abs(64 * double(entry)) < {2**62}, floor(64 * double(entry)) + 1000000, NULL)"
+    points = load(spark, data_dir, "embeddings").selectExpr("vec_id", f"transform(embedding, entry -> {on_grid}) AS x")
+    points, _ = usable_vectors(points, "x")
+    distinct = materialize(points.select("x").distinct())
+    model = fit_whitening(distinct, 16, "x")
+
+    totals = distinct.selectExpr("posexplode(x)").groupBy("pos").agg(F.expr("sum(cast(col AS decimal(20, 0)))"))
+    # With S = n q + r, n x - S is n (x - q) - r, which leaves the range of a long only if its square would too.
+    centre = ", ".join("({}L, {}L)".format(*divmod(int(total), model.rows)) for _, total in sorted(totals.collect()))
+    gap = f"try_subtract(try_multiply({model.rows}L, entry - at.col1), at.col2)"
+    gaps = f"zip_with(x, array({centre or '(0L, 0L)'}), (entry, at) -> {gap})"
+    deviation = f"aggregate({gaps}, 0L, (sum, gap) -> try_add(sum, try_multiply(gap, gap)))"
+    shares = ", ".join(f"{share!r}D" for share in model.explained.tolist())
+    return (
+        whiten(points, model, "x")
+        .selectExpr("vec_id", "whitened", evaluated_once(deviation, "deviation"))
+        .selectExpr("vec_id", "deviation", "posexplode(whitened) AS (place, whitened)")
+        .selectExpr(
+            "vec_id",
+            "place + 1 AS component",
+            f"{model.rows}L AS n",
+            "deviation",
+            "whitened",
+            f"double(array({shares})[place]) AS explained",
+            f"{model.identity_error!r}D AS identity_error",
+        )
+    )
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, tokenizers: TokenizerPair | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    docs, tokenizers = load(spark, data_dir, "documents").select("doc_id", "text"), tokenizers or TokenizerPair()
+    return align_documents(docs, tokenizers, count_links(docs, tokenizers)).selectExpr(
+        *"doc_id n_a n_b n_groups".split(),
+        "n_groups AS n_links",
+        "n_best",
+        "count_sum",
+        "if(n_groups = 0, '', sha2(groups, 256)) AS groups_sha256",
+    )
+
+
+def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the web pages as deduplicated WARC archives, and return each page's record as read back from them."""
+    captures = load(spark, data_dir, "pages").selectExpr("page_id", "url", "html AS payload")
+    records = read_resolved(spark, write_deduplicated(captures, f"{output_folder(spark, output_dir)}/archives"))
+    return records.select("page_id payload_bytes payload_digest record_type refers_to".split())
+
+
 def equivalent_sql() -> dict[str, str]:
     """For the queries that have one, a DuckDB statement of the same result over views named like the tables."""
     files = (resources.files(__package__) / "sql").iterdir()
