@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cuverie.functions.sql import exprs
+from cuverie.functions.sql import evaluated_once
 from cuverie.operators.groups import latest
 from cuverie.operators.matching import Matcher
 from cuverie.plans.cleaning import CLEANED_COLUMNS, SHOPS, clean_bottles
@@ -11,11 +11,11 @@ from cuverie.plans.offers import OFFER
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE, BOTTLE_FIELDS, LONG, record
-from cuverie.sinks.loading import overlong_reason, set_aside
+from cuverie.sinks.loading import overlong_reason
 from cuverie.sinks.tables import KeyedTable
 from cuverie.sources.tables import load
-from cuverie.streaming.runner import once_per_batch, replay, start
-from cuverie.workspace import measured, output_folder
+from cuverie.streaming.runner import Refused, replay, start_with_state
+from cuverie.workspace import output_folder
 
 
 def newest_bottles_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -25,20 +25,15 @@ def newest_bottles_table(spark: SparkSession, path: str) -> KeyedTable:
 def keep_newest_cleaned(raw: DataFrame, matcher: Matcher, path: str, every: str | None = None) -> StreamingQuery:
     """Clean arriving raw rows and keep the one with the greatest id per shop address, in whatever order they come.
 
-    Rows without an address or with an overlong value go to ``<path>_quarantine``.
+    The newest rows are in the stream's state, and a batch upserts the addresses that it shows without looking at the
+    table. Rows without an address or with an overlong value go to ``<path>_quarantine``.
     """
     table = newest_bottles_table(raw.sparkSession, path)
     reason = f"CASE WHEN url IS NULL THEN 'no url' ELSE {overlong_reason(BOTTLE_FIELDS)} END"
-
-    def write(batch: DataFrame, tag: str) -> None:
-        cleaned = clean_bottles(batch, SHOPS, matcher).selectExpr(*CLEANED_COLUMNS)
-        cleaned, figures = measured(cleaned.withColumns(exprs(reason=reason)), rejected="count(reason)")
-        if figures["rejected"]:
-            set_aside(cleaned.where("reason IS NOT NULL"), f"{path}_quarantine", "raw_id")
-        accepted = cleaned.where("reason IS NULL").drop("reason")
-        table.upsert(latest(accepted.unionByName(table.read(touched=accepted)), OFFER, ["raw_id"]), tag)
-
-    return start(raw, once_per_batch(table, write), path, every)
+    cleaned = clean_bottles(raw, SHOPS, matcher).selectExpr(*CLEANED_COLUMNS, evaluated_once(reason, "reason"))
+    newest = latest(cleaned.where("reason IS NULL").drop("reason"), OFFER, ["raw_id"])
+    rejected = Refused(cleaned.where("reason IS NOT NULL"), f"{path}_quarantine", "raw_id")
+    return start_with_state(newest, table, table.upsert, every, rejected)
 
 
 @job

@@ -14,7 +14,7 @@ from cuverie.schemas import BOTTLE_FIELDS, INSTANT, LONG, TEXT, record
 from cuverie.sinks.loading import set_aside
 from cuverie.sinks.tables import KeyedTable, Table
 from cuverie.sources.captures import USABLE, once_each
-from cuverie.streaming.runner import once_per_batch, replay, start, state_on_disk
+from cuverie.streaming.runner import replay, start, start_with_state
 from cuverie.workspace import output_folder
 
 _OUTCOMES = ("usable", "throttled", "unanswered", "other_failures")
@@ -58,8 +58,7 @@ def watch_fetches(
     counts = named(attempts="count(*)", **{name: f"count_if(outcome = '{name}')" for name in _OUTCOMES})
     hourly = fetches.dropDuplicates(["capture_id", "hour_start"]).groupBy("website", "hour_start").agg(*counts)
     table = health_table(captures.sparkSession, health_path)
-    with state_on_disk(captures.sparkSession):
-        return start(hourly, once_per_batch(table, table.upsert), health_path, every)
+    return start_with_state(hourly, table, table.upsert, every)
 
 
 @job

@@ -2,15 +2,17 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from cuverie.folders import Folder
 from cuverie.operators.ordered import key_ranges
+from cuverie.sinks.loading import set_aside
 from cuverie.sinks.tables import Table
 from cuverie.sources.tables import load, read_stream
-from cuverie.workspace import output_folder, task_count
+from cuverie.workspace import measured, output_folder, task_count
 
 _BATCH_TAG = "batch-"
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -35,6 +37,37 @@ def start(
     return writer.foreachBatch(lambda batch, number: write(batch, f"{_BATCH_TAG}{number}")).start()
 
 
+class Refused(NamedTuple):
+    """The rows of a stream that belong in the quarantine at ``path``, where ``key`` tells them apart."""
+
+    rows: DataFrame
+    path: str
+    key: str
+
+
+def start_with_state(
+    changes: DataFrame,
+    table: Table,
+    store: Callable[[DataFrame, str], None],
+    every: str | None = None,
+    refused: Refused | None = None,
+) -> StreamingQuery:
+    """``start`` a stream that has state, and ``store`` each batch of its changes in the table exactly once."""
+
+    def write(batch: DataFrame, tag: str) -> None:
+        if refused:
+            batch, figures = measured(batch, refused="count(_refused)")
+            if figures["refused"]:
+                set_aside(batch.where("_refused IS NOT NULL").select("_refused.*"), refused.path, refused.key)
+            batch = batch.where("_refused IS NULL").drop("_refused")
+        store(batch, tag)
+
+    if refused:
+        changes = changes.unionByName(refused.rows.selectExpr("struct(*) AS _refused"), allowMissingColumns=True)
+    with state_on_disk(changes.sparkSession):
+        return start(changes, once_per_batch(table, write), table.folder.path, every)
+
+
 def once_per_batch(table: Table, write: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, str], None]:
     """Guard a ``write`` that adds one load with the batch's tag to ``table``, so a repeated batch adds nothing."""
 

@@ -5,82 +5,73 @@ No watermark is set: a document may be late by any amount and must still count i
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
-from cuverie.functions.sql import named
-from cuverie.operators.groups import among, earliest, leading
+from cuverie.functions.sql import exprs, named
+from cuverie.operators.groups import among
 from cuverie.operators.nearest import first_within
 from cuverie.plans.vintages import DETAIL_GRAPES, EXPORTED
 from cuverie.registry import job
 from cuverie.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
-from cuverie.sinks.loading import set_aside
 from cuverie.sinks.tables import KeyedTable, Table
 from cuverie.sources import ratings_api as api
-from cuverie.streaming.runner import once_per_batch, replay, start
-from cuverie.workspace import materialize, measured, output_folder
+from cuverie.streaming.runner import Refused, once_per_batch, replay, start, start_with_state
+from cuverie.streaming.state import first_per_key, summary_per_key
+from cuverie.workspace import measured, output_folder
 
 # A detail document answers a match if it is fetched at most this many microseconds later.
 DETAIL_WAIT = 10 * 60 * 1_000_000
 
 _MATCH = record(response_id=LONG, position=INT)
 _DETAIL = record(detail_id=LONG, alcohol=DOUBLE, grapes=TEXT)
-_SIGHTING = record(record(fetched_at=INSTANT), _MATCH, amount=DOUBLE)
 _PRICES = record(
     vintage_id=LONG, price=DOUBLE, seen_at=INSTANT, previous_price=DOUBLE, lowest_price=DOUBLE, sightings=LONG
 )
 
 
-def new_vintages_table(spark: SparkSession, path: str) -> KeyedTable:
+def new_vintages_table(spark: SparkSession, path: str) -> Table:
     schema = record(record(vintage_id=LONG), _MATCH, name=TEXT, winery=TEXT, rating=DOUBLE, price=DOUBLE)
-    return KeyedTable(spark, path, schema, ["vintage_id"])
+    return Table(spark, path, schema)
 
 
 def pass_on_new_vintages(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Append each vintage once, from the first match that shows it. Malformed responses go to ``<path>_malformed``."""
+    """Append each vintage once, from the first match that shows it. Malformed responses go to ``<path>_malformed``.
+
+    The ids seen so far are in the stream's state, so the table is only ever written.
+    """
     table = new_vintages_table(responses.sparkSession, path)
     described = named(**{name: EXPORTED[name] for name in ("name", "winery", "rating", "price")})
-
-    def write(batch: DataFrame, tag: str) -> None:
-        set_aside(api.malformed_responses(batch), f"{path}_malformed", "response_id")
-        shown = api.matches(batch, api.KNOWN_MATCHES).where("vintage_id IS NOT NULL")
-        firsts = earliest(shown.select("vintage_id", *_MATCH.names, *described), ["vintage_id"], _MATCH.names)
-        if table.exists():
-            firsts = materialize(firsts)
-            firsts = firsts.join(table.read(touched=firsts), "vintage_id", "left_anti")
-        table.upsert(firsts, tag)
-
-    return start(responses, once_per_batch(table, write), path, every)
+    shown = api.matches(responses, api.KNOWN_MATCHES).where("vintage_id IS NOT NULL")
+    firsts = first_per_key(shown.select("vintage_id", *_MATCH.names, *described), "vintage_id", _MATCH.names)
+    malformed = Refused(api.malformed_responses(responses), f"{path}_malformed", "response_id")
+    return start_with_state(firsts, table, table.append, every, malformed)
 
 
 def prices_table(spark: SparkSession, path: str) -> KeyedTable:
-    """Each row also keeps the vintage's last two sightings, which is all that a late one must be compared with."""
-    return KeyedTable(spark, path, record(_PRICES, last_two=ArrayType(_SIGHTING)), ["vintage_id"])
+    return KeyedTable(spark, path, _PRICES, ["vintage_id"])
 
 
 def track_prices(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
-    """Keep each vintage's current, previous and lowest price, ordered by the time of fetching and not of arrival."""
-    table = prices_table(responses.sparkSession, path)
-    priced = api.matches(responses).where("vintage_id IS NOT NULL AND price.amount > 0")
-    sighting = f"struct({', '.join(api.MATCH_ORDER)}, price.amount AS amount) AS sighting"
+    """Keep each vintage's current, previous and lowest price, ordered by the time of fetching and not of arrival.
 
-    def write(batch: DataFrame, tag: str) -> None:
-        new = materialize(batch)
-        known = materialize(table.read(touched=new))
-        contenders = new.union(known.selectExpr("vintage_id", "explode(last_two)"))
-        newest = leading(contenders, ["vintage_id"], "sighting DESC", 2).drop("place")
-        tallies = new.selectExpr("vintage_id", "sighting.amount AS lowest_price", "1L AS sightings")
-        figures = named(
-            lowest_price="min(lowest_price)",
-            sightings="sum(sightings)",
-            last_two="sort_array(collect_list(sighting), false)",
-        )
-        current = named(
-            price="last_two[0].amount", seen_at="last_two[0].fetched_at", previous_price="get(last_two, 1).amount"
-        )
-        parts = tallies.unionByName(known.select(tallies.columns)).unionByName(newest, allowMissingColumns=True)
-        table.upsert(parts.groupBy("vintage_id").agg(*figures).select("*", *current), tag)
-
-    return start(priced.selectExpr("vintage_id", sighting), once_per_batch(table, write), path, every)
+    The stream's state holds each vintage's tallies and its last two sightings, which is all that a late one must be
+    compared with. A batch upserts the vintages that it shows, without looking at the table.
+    """
+
+    def combine(*summaries: tuple) -> tuple:
+        # A summary is (sightings, lowest_price, *last, *previous); after one sighting, previous is a mere filler.
+        seen = [summary[2:6] for summary in summaries] + [summary[6:] for summary in summaries if summary[0] > 1]
+        last, previous, *_ = sorted(seen, reverse=True)
+        counts, lowest, *_ = zip(*summaries)
+        return sum(counts), min(lowest), *last, *previous
+
+    last = dict(moment="unix_micros(fetched_at)", response_id="response_id", position="position", price="amount")
+    single = named(sightings="1L", lowest_price="amount", **last, **{f"previous_{name}": last[name] for name in last})
+    priced = api.matches(responses).selectExpr("vintage_id", *api.MATCH_ORDER, "price.amount")
+    sightings = priced.where("vintage_id IS NOT NULL AND amount > 0").select("vintage_id", *single)
+    shown = exprs(seen_at="timestamp_micros(moment)", previous_price="if(sightings > 1, previous_price, NULL)")
+    prices = summary_per_key(sightings, combine).withColumns(shown).select(_PRICES.names)
+    table = prices_table(responses.sparkSession, path)
+    return start_with_state(prices, table, table.upsert, every)
 
 
 def pairs_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -129,7 +120,7 @@ def stream_vintage_prices(spark: SparkSession, data_dir: str, batches: int = 3)
     """Replay the search responses as a stream, and return each vintage's current, previous and lowest price."""
     path = f"{output_folder(spark)}/vintage_prices"
     replay(spark, data_dir, ["explore_responses"], lambda responses: track_prices(responses, path), batches)
-    return prices_table(spark, path).read().selectExpr(*_PRICES.names)
+    return prices_table(spark, path).read()
 
 
 @job

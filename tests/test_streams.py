@@ -4,9 +4,11 @@ import shutil
 
 import pytest
 
-from cuverie.plans.vocabulary import grape_matcher
+from cuverie.operators.matching import Matcher
+from cuverie.plans.vocabulary import candidates, grape_matcher
 from cuverie.sources.tables import load, read_stream
 from cuverie.streaming import bottles, captures, vintages
+from cuverie.streaming.state import summary_per_key
 from tests.brute_force import MODELS
 from tests.brute_force.basics import only
 from tests.comparing import assert_same_rows, rows_of, stored_rows
@@ -104,3 +106,46 @@ def test_a_stream_keeps_running_and_refuses_to_restart_without_its_checkpoint(sp
     shutil.copytree(tmp_path / "table", tmp_path / "copy")
     with pytest.raises(ValueError, match="copy_checkpoint is gone"):
         vintages.pass_on_new_vintages(responses, str(tmp_path / "copy"))
+
+
+@pytest.mark.parametrize("name", ["stream_new_vintages", "stream_vintage_prices", "stream_clean_bottles"])
+def test_a_stream_with_state_never_reads_its_table(name, spark, folders, inputs, tmp_path):
+    start, (source,), open_table, _ = STREAMS[name]
+    path, rows, vocabulary = str(tmp_path / "table"), getattr(inputs["odd"], source), []
+    if "clean" in name:
+        known = candidates(load(spark, folders["odd"], "business_grape"))
+        vocabulary = [Matcher(known.selectExpr("grape AS target", "candidate"), chars_per_task=50)]
+
+    def run(number, part):
+        write_table(tmp_path / source / f"{number}.parquet", source, part)
+        query = start(read_stream(spark, str(tmp_path / source), source), *vocabulary, path)
+        query.awaitTermination()
+        return query.lastProgress.stateOperators[0].numRowsTotal
+
+    run(0, rows[: len(rows) // 2])
+    stored = {file: file.read_bytes() for file in tmp_path.glob("table/*/*.parquet")}
+    for file in stored:
+        # Deliberately corrupted for the length of one batch.
+        file.write_bytes(b"not Parquet")
+    remembered = run(1, rows[len(rows) // 2 :])
+    for file, content in stored.items():
+        file.write_bytes(content)
+    expected = list(MODELS[name](inputs["odd"]))
+    assert_same_rows(rows_of(open_table(spark, path).read()), expected)
+    assert stored and remembered == len(expected)
+
+
+def test_a_hot_key_is_combined_within_the_tasks_and_large_integers_stay_exact(spark, tmp_path):
+    def combine(one, other):
+        # The last field says how many rows had been combined by the time that two of different tasks first met.
+        apart = max(one[0], other[0]) if one[2] != other[2] else 0
+        return one[0] + other[0], max(one[1], other[1]), one[2], one[3] or other[3] or apart
+
+    columns = "7 AS k", "1L AS n", f"{2**62} + id AS big", "id div 1000 AS file"
+    rows = spark.range(3000, numPartitions=3).selectExpr(*columns)
+    rows.selectExpr("*", "0L AS met").write.parquet(str(tmp_path / "in"))
+    stream = spark.readStream.schema("k int, n long, big long, file long, met long").parquet(str(tmp_path / "in"))
+    seen, writer = [], summary_per_key(stream, combine).writeStream.outputMode("update").trigger(availableNow=True)
+    writer = writer.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
+    writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert [(row.n, row.big, row.met) for row in seen] == [(3000, 2**62 + 2999, 1000)]
