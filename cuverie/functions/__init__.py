@@ -2,6 +2,6 @@
 
 Most functions here take and return Spark SQL expressions as text, as in ``fold(trim("winery"))``. Text composes
 inside lambdas, works in ``selectExpr``, ``where`` and ``spark.sql`` alike, and hands a wide projection to the JVM in
-one call per column instead of one per operator. Only ``markup``, ``similarity`` and ``warc_records`` run in Python
-workers.
+one call per column instead of one per operator. ``cuverie.rules`` offers them for columns and by name in SQL. Only
+``markup``, ``similarity``, ``ranking`` and ``warc_records`` run in Python workers.
 """

@@ -1,25 +1,27 @@
 """Matching names to the closest entries of a vocabulary, however far away those are."""
 
-import math
-from collections.abc import Iterator
-from functools import lru_cache
+from collections.abc import Callable, Iterator
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
+from cuverie.functions.ranking import BoundedRanker
 from cuverie.functions.similarity import Ranker
 from cuverie.functions.sql import named
-from cuverie.operators.groups import leading, lookup
+from cuverie.operators.groups import lookup
+from cuverie.operators.name_index import ENTRIES_PER_SHARD, NameIndex
 from cuverie.schemas import INT, TEXT, record
-from cuverie.workspace import counted, materialize, measured, task_count
+from cuverie.workspace import materialize, measured
 
-# The most vocabulary text, in characters, that one task scores against.
-CHARS_PER_TASK = 200_000
-NAMES_PER_TILE = 2_000
+# Amounts of vocabulary text, in characters: what is scored faster whole than by bounds, what a task gets by default,
+# and the most that it gets where rows must be matched in place.
+_FEW_CHARS, CHARS_PER_TASK, _MOST_BROADCAST_CHARS = 20_000, 200_000, 8_000_000
 _REMEMBERED_NAMES = 100_000
 
 _CHOICES = ArrayType(record(target=TEXT, score=INT))
@@ -30,18 +32,17 @@ class Matcher:
     """Finds the best targets for names, given rows (target, candidate): the texts by which each target is known.
 
     The vocabulary is measured first. One that fits ``chars_per_task`` is broadcast, and rows are matched where they
-    are, without a shuffle. A larger one is cut into shards, and the distinct names visit each shard in tiles. Either
-    way only a name's best targets ever leave a task.
+    are, without a shuffle. A larger one becomes a ``NameIndex``, in which the distinct names are looked up. The
+    results are the same, and either way only a name's best targets ever leave a task.
     """
 
     def __init__(self, candidates: DataFrame, chars_per_task: int = CHARS_PER_TASK):
-        self._candidates, size = measured(
-            candidates.select("target", "candidate"), chars="coalesce(sum(length(target) + length(candidate)), 0)"
-        )
-        self._shards = max(1, math.ceil(size["chars"] / chars_per_task))
-        if self._shards == 1:
-            pairs = [tuple(row) for row in self._candidates.collect()]
-            self._pairs = candidates.sparkSession.sparkContext.broadcast(pairs)
+        chars = "coalesce(sum(length(target) + length(candidate)), 0)"
+        self._candidates, size = measured(candidates.select("target", "candidate"), chars=chars, entries="count(*)")
+        self._chars, self._index = size["chars"], None
+        if self._chars > chars_per_task:
+            fitting = max(1, size["entries"] * chars_per_task // self._chars)
+            self._index = NameIndex(self._candidates, min(fitting, ENTRIES_PER_SHARD))
 
     def match(self, rows: DataFrame, name: str, result: str, count: int = 1) -> DataFrame:
         """Add ``result``: up to ``count`` choices (target, score) for the expression ``name``, best first."""
@@ -49,51 +50,44 @@ class Matcher:
 
     def match_each(self, rows: DataFrame, names: str, result: str, count: int = 1) -> DataFrame:
         """Add ``result``: the choices for each element of the array expression ``names``, in its order."""
-        names = f"coalesce({names}, array())"
-        if self._shards > 1:
-            return self._match_sharded(materialize(rows.withColumn("_names", F.expr(names))), result, count)
-        pairs = self._pairs
+        names = F.expr(f"coalesce({names}, array())")
+        if self._index and not rows.isStreaming:
+            return self._match_in_index(materialize(rows.withColumn("_names", names)), result, count)
+        # Marked so only to keep the optimizer from repeating the call in every filter on its result.
+        return rows.withColumn(result, self.function(count).asNondeterministic()(names))
+
+    def function(self, count: int = 1) -> Callable[[Column], Column]:
+        """A function from a list of names to their choices, for streams and SQL. It broadcasts the vocabulary."""
+        pairs, is_small = self._broadcast, self._chars <= _FEW_CHARS
 
         @F.arrow_udf(ArrayType(_CHOICES))
         def best_targets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            best = lru_cache(_REMEMBERED_NAMES)(Ranker(pairs.value).best)
+            if is_small:
+                best = lru_cache(_REMEMBERED_NAMES)(Ranker(pairs.value).best)
+            else:
+                ranker = BoundedRanker(pairs.value)
             for lists in batches:
                 encoded = lists.flatten().fill_null("").dictionary_encode()
-                choices = pa.array([best(name, count) for name in encoded.dictionary.to_pylist()], _ARROW_CHOICES)
+                names = encoded.dictionary.to_pylist()
+                if is_small:
+                    choices = pa.array([best(name, count) for name in names], _ARROW_CHOICES)
+                else:
+                    choices = ranker.search(names, count).choices
                 offsets = pc.subtract(lists.offsets, lists.offsets[0])
                 yield pa.ListArray.from_arrays(offsets, choices.take(encoded.indices))
 
-        # Marked so only to keep the optimizer from repeating the call in every filter on its result.
-        return rows.withColumn(result, best_targets.asNondeterministic()(F.expr(names)))
+        return best_targets
 
-    def _match_sharded(self, rows: DataFrame, result: str, count: int) -> DataFrame:
+    @cached_property
+    def _broadcast(self) -> Broadcast:
+        if self._index and self._chars > _MOST_BROADCAST_CHARS:
+            raise ValueError(f"a vocabulary of {self._chars} characters is too large to match in a stream or in SQL")
+        return self._candidates.sparkSession.sparkContext.broadcast([tuple(row) for row in self._candidates.collect()])
+
+    def _match_in_index(self, rows: DataFrame, result: str, count: int) -> DataFrame:
         elements = rows.select("_names").distinct().selectExpr("_names", "posexplode(_names) AS (position, name)")
-        choices = self._choices(elements.select("name").distinct(), count)
-        in_order = "array_sort(collect_list(struct(position, coalesce(choices, array()) AS choices))).choices"
+        choices = self._index.closest(elements.select("name").distinct(), count).select("name", "choices")
+        in_order = "array_sort(collect_list(struct(position, choices))).choices"
         per_list = lookup(elements, choices, ["name"]).groupBy("_names").agg(*named(_choices=in_order))
         matched = lookup(rows, per_list, ["_names"])
         return matched.selectExpr("* EXCEPT (_names, _choices)", f"coalesce(_choices, array()) AS {result}")
-
-    def _choices(self, names: DataFrame, count: int) -> DataFrame:
-        names, size = counted(names)
-        tiles, shards = max(1, math.ceil(size / NAMES_PER_TILE)), self._shards
-        visitors = names.selectExpr(
-            f"pmod(hash(name), {tiles}) AS tile", f"explode(sequence(0, {shards - 1})) AS shard", "name"
-        )
-        hosts = self._candidates.selectExpr(
-            f"explode(sequence(0, {tiles - 1})) AS tile", f"pmod(hash(target, candidate), {shards}) AS shard", "*"
-        )
-
-        def best_in_shard(tile: pa.Table, shard: pa.Table) -> pa.Table:
-            ranker = Ranker(zip(shard["target"].to_pylist(), shard["candidate"].to_pylist()))
-            found = [ranker.best(name, count) for name in tile["name"].to_pylist()]
-            return pa.table({"name": tile["name"], "choices": pa.array(found, _ARROW_CHOICES)})
-
-        # Scoring costs far more than its input's size suggests, so the number of tasks is not left to Spark.
-        tasks, meeting = task_count(names.sparkSession), ("tile", "shard")
-        visitors, hosts = (side.repartition(tasks, *meeting).groupBy(*meeting) for side in (visitors, hosts))
-        scored = visitors.cogroup(hosts).applyInArrow(best_in_shard, record(name=TEXT, choices=_CHOICES))
-        per_target = scored.selectExpr("name", "inline(choices)").groupBy("name", "target")
-        best = leading(per_target.agg(*named(score="max(score)")), ["name"], "score DESC, target", count)
-        in_order = "array_sort(collect_list(struct(place, struct(target, score) AS choice))).choice"
-        return best.groupBy("name").agg(*named(choices=in_order))
