@@ -6,7 +6,7 @@ renaming a folder is atomic. Published loads are never changed or removed.
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager, suppress
 from typing import NamedTuple
 
@@ -70,9 +70,13 @@ class Folder:
     def exists(self) -> bool:
         return self._files.exists(self._root)
 
-    def uri(self) -> str:
-        """The location in full, with its file system, as a task or the catalog must be told it."""
-        return self._files.makeQualified(self._root).toUri().toString()
+    def full_path(self) -> str:
+        """The location with its file system, as a task or the catalog must be told it."""
+        return self._files.makeQualified(self._root).toString()
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders directly inside that match a glob pattern."""
+        return [status.getPath().getName() for status in self._matching(pattern)]
 
     def entry_count(self) -> int:
         """The visible files and folders directly inside; a plain file counts as one."""
@@ -132,12 +136,31 @@ class Folder:
         with self._staging_in(self._files.makeQualified(self._root).getParent().toString()) as staging:
             yield staging.path
             self._files.createNewFile(self._as_path(staging._root, _REPLACEABLE))
-            if self.exists():
-                earlier = Folder(self.spark, f"{self.path}_replaced")
-                earlier.create()
-                self.rename(f"{earlier.path}/{_next_name(earlier.loads(), FULL)}")
+            self.retire_to(f"{self.path}_replaced")
             staging.rename(self.path)
 
+    @contextmanager
+    def new_parts(self, names: Iterable[str]) -> Iterator[str]:
+        """Give a path to write subfolders to. Unless the block raises, they take the place of this folder's own.
+
+        Those and the named ones, which may have no successor, are kept in ``<path>_replaced``. All others stay.
+        """
+        self.create()
+        with self._staging_in(self.path) as staging:
+            yield staging.path
+            written = staging.names("[^._]*")
+            for name in sorted({*names, *written}):
+                Folder(self.spark, f"{self.path}/{name}").retire_to(f"{self.path}_replaced/{name}")
+                if name in written:
+                    Folder(self.spark, f"{staging.path}/{name}").rename(f"{self.path}/{name}")
+
+    def retire_to(self, archive: str) -> None:
+        """Move this folder, if it exists, out of its readers' way, to be the next load of ``archive``."""
+        if self.exists():
+            earlier = Folder(self.spark, archive)
+            earlier.create()
+            self.rename(f"{earlier.path}/{_next_name(earlier.loads(), FULL)}")
+
     @contextmanager
     def _staging_in(self, parent: str) -> Iterator["Folder"]:
         staging = Folder(self.spark, f"{parent}/_staging-{uuid.uuid4().hex}")
@@ -149,7 +172,8 @@ class Folder:
             self._files.delete(staging._root, True)
 
     def _matching(self, pattern: str):
-        return self._files.globStatus(self._as_path(f"{self.path}/{pattern}")) or []
+        escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
+        return self._files.globStatus(self._as_path(f"{escaped}/{pattern}")) or []
 
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)

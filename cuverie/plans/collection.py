@@ -79,7 +79,7 @@ def cellar_documents(captures: DataFrame) -> DataFrame:
 
 def raw_table(spark: SparkSession, path: str) -> Loader:
     """The raw table: its 21 columns, followed by the capture that each row came from."""
-    return Loader(spark, path, record(BOTTLES, capture_id=LONG, fetched_at=INSTANT), "capture_id")
+    return Loader(spark, path, record(BOTTLES, capture_id=LONG, fetched_at=INSTANT), "capture_id", stage="collection")
 
 
 def store_bottles(raw: Loader, bottles: DataFrame, captures: DataFrame | None = None) -> None:

@@ -35,23 +35,31 @@ def _as_records(bottles: DataFrame) -> DataFrame:
     return tidied.select(*OFFER, *named(first_id="id", last_id="id", sightings="1L", **values, **sources))
 
 
-def _merged(records: DataFrame) -> DataFrame:
-    """One record per offer, each detail taken from the newest raw row that had it."""
-    values = {name: f"max_by({name}, {name}_source)" for name in _DETAILS}
-    sources = {f"{name}_source": f"max({name}_source)" for name in _DETAILS}
-    merged = named(first_id="min(first_id)", last_id="max(last_id)", sightings="sum(sightings)", **values, **sources)
-    return grouped_by_text(records, OFFER).agg(*merged).drop("_hash")
+class OfferCatalogue(KeyedTable):
+    """One record per offer, each detail taken from the newest raw row that had it.
+
+    Records combine in any order, so a load stores only what its own rows say about each offer and never reads the
+    catalogue. They are combined with the earlier ones when the table is read, and for good when loads are folded.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, most_loads: int = 16):
+        super().__init__(spark, path, CATALOGUE, OFFER, most_loads)
+
+    def combined(self, versions: DataFrame) -> DataFrame:
+        values = {name: f"max_by({name}, {name}_source)" for name in _DETAILS}
+        sources = {f"{name}_source": f"max({name}_source)" for name in _DETAILS}
+        tallies = {"first_id": "min(first_id)", "last_id": "max(last_id)", "sightings": "sum(sightings)"}
+        return grouped_by_text(versions, OFFER).agg(*named(**tallies, **values, **sources)).drop("_hash")
 
 
-def merge_into_catalogue(catalogue: KeyedTable, bottles: DataFrame) -> None:
+def merge_into_catalogue(catalogue: OfferCatalogue, bottles: DataFrame) -> None:
     """Merge one load of raw rows. Rows merged before are recognised by their id and change nothing."""
     if catalogue.exists():
         bottles = not_among(bottles, catalogue.attached("raw_ids", record(id=LONG)), "id")
         if bottles.isEmpty():
             return
     set_aside(bottles.where(f"NOT ({HAS_ADDRESS})"), f"{catalogue.folder.path}_quarantine", "id")
-    records = _as_records(bottles.where(HAS_ADDRESS))
-    catalogue.upsert(_merged(records.unionByName(catalogue.read(touched=records))), raw_ids=bottles.select("id"))
+    catalogue.upsert(catalogue.combined(_as_records(bottles.where(HAS_ADDRESS))), raw_ids=bottles.select("id"))
 
 
 def price_periods(bottles: DataFrame) -> DataFrame:
@@ -94,7 +102,7 @@ def upsert_offer_catalogue(
     A visit that missed a field never erases what an earlier one found. Loads may come in any order or more than once,
     and rows without a shop or address go to ``offer_catalogue_quarantine``.
     """
-    catalogue = KeyedTable(spark, f"{output_folder(spark, output_dir)}/offer_catalogue", CATALOGUE, OFFER)
+    catalogue = OfferCatalogue(spark, f"{output_folder(spark, output_dir)}/offer_catalogue")
     bottles = load(spark, data_dir, "crawled_bottles")
     for part in key_ranges(bottles, "id", loads):
         merge_into_catalogue(catalogue, bottles.where(part))

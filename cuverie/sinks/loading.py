@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cuverie.folders import NothingToPublish, PlainFolder
-from cuverie.functions.sql import exprs, named, switch
+from cuverie.functions.sql import exprs, literal, named, switch
 from cuverie.schemas import MAX_CHARS, TEXT, record
 from cuverie.sinks.tables import Table, conform, not_among
 from cuverie.workspace import materialize
@@ -30,7 +30,7 @@ def text_fields(rows: DataFrame) -> list[str]:
     return [field.name for field in rows.schema if field.dataType == TEXT]
 
 
-def set_aside(rows: DataFrame, path: str, key: str) -> None:
+def set_aside(rows: DataFrame, path: str, key: str | list[str]) -> None:
     """Add rows to the quarantine at ``path``, except those whose ``key`` it already holds."""
     quarantine = Table(rows.sparkSession, path, rows.schema)
     if quarantine.exists():
@@ -59,8 +59,8 @@ class Loader:
     extended in place, and its own rows have a null key.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str):
-        self.key = key
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: str, stage: str = "loading"):
+        self.key, self.stage = key, stage
         self.table = Table(spark, path, schema)
         if self.table.folder.entry_count() and not self.table.exists():
             self.table.folder = PlainFolder(spark, path)
@@ -68,7 +68,8 @@ class Loader:
             if unfit := [f.name for f in schema[: schema.names.index(key)] if found.get(f.name) != f.dataType]:
                 raise ValueError(f"{path} lacks the columns {', '.join(unfit)}, or has them with another type")
         rejected = StructType([field for field in schema if field.name != "id"])
-        self.quarantine = Table(spark, f"{self.table.folder.path}_quarantine", record(rejected, reason=TEXT))
+        explained = record(rejected, reason=TEXT, stage=TEXT)
+        self.quarantine = Table(spark, f"{self.table.folder.path}_quarantine", explained)
 
     def pending(self, sources: DataFrame, key: str | None = None) -> DataFrame:
         """The source rows that are neither stored nor quarantined; ``key`` names their key column if it differs."""
@@ -77,7 +78,7 @@ class Loader:
         return not_among(sources, self.loaded().select(self.key).toDF(key or self.key), key or self.key)
 
     def loaded(self) -> DataFrame:
-        """The stored rows and the quarantined ones, which have a ``reason``."""
+        """The stored rows and the quarantined ones, which have a ``reason`` and the ``stage`` that refused them."""
         return self.table.read().unionByName(self.quarantine.read(), allowMissingColumns=True)
 
     def load(
@@ -107,7 +108,8 @@ class Loader:
                     noted = reader.parquet(f"{staging}/_to={suffix}").withColumnRenamed(instead_of, note)
                     set_aside(noted.select(self.key, *shown, note), f"{path}_{suffix}", self.key)
             if written["quarantine"]:
-                rejected = reader.parquet(f"{staging}/_to=quarantine").drop("id").withColumns(exprs(reason=reason))
+                rejected = reader.parquet(f"{staging}/_to=quarantine").drop("id")
+                rejected = rejected.withColumns(exprs(reason=reason, stage=literal(self.stage)))
                 set_aside(rejected, self.quarantine.folder.path, self.key)
             if not written["table"]:
                 raise NothingToPublish

@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cuverie.folders import SINCE, Folder, Load, NothingToPublish
+from cuverie.folders import FULL, SINCE, Folder, Load, NothingToPublish, PlainFolder
 from cuverie.functions.sql import named
 from cuverie.operators.groups import among, latest, lookup
 from cuverie.schemas import INT, record
 from cuverie.sinks.exports import export, read_export
 from cuverie.workspace import measured
 
+# The tag of a load whose ids may lie below those of earlier loads.
+OWN_IDS = "own-ids"
+
 _MOST_BROADCAST_KEYS = 2_000_000
 
 # Keyed tables get small row groups and pages, which are the parts of a file that a reader can skip.
@@ -83,6 +86,15 @@ class Table:
         """
         self._publish(conform(rows, self.schema), tag, attachments, optional=self.exists())
 
+    def replace(self, rows: DataFrame) -> None:
+        """Publish the rows as one load that supersedes all others, which are then kept in ``<path>_replaced``."""
+        if isinstance(self.folder, PlainFolder):
+            raise ValueError(f"{self.folder.path} is an ordinary folder, which can only be extended")
+        superseded = self.folder.loads()
+        self._publish(conform(rows, self.schema), FULL, {})
+        for load in superseded:
+            Folder(self.spark, load.path).retire_to(f"{self.folder.path}_replaced")
+
     def attached(self, name: str, schema: StructType, loads: Sequence[Load] = ()) -> DataFrame:
         """What the given loads, by default all, attached under that name."""
         paths = [f"{load.path}/_attached/{name}" for load in loads or self.folder.current_loads()]
@@ -92,9 +104,10 @@ class Table:
         return any(load.tag == tag for load in self.folder.loads())
 
     def next_id(self) -> int:
-        """The first number above every stored ``id``. Ids rise from load to load, so the newest rows tell."""
+        """The first number above every stored ``id``. The newest rows tell, unless they brought their own ids."""
         for load in reversed(self.folder.current_loads()):
-            (greatest,) = self._rows_at(load.path).selectExpr("max(id)").first()
+            rows = self.read() if load.tag == OWN_IDS else self._rows_at(load.path)
+            (greatest,) = rows.selectExpr("max(id)").first()
             if greatest is not None:
                 return greatest + 1
         return 1
@@ -149,6 +162,10 @@ class KeyedTable(Table):
             self._publish_sorted(self._newest(folded), f"{SINCE}{folded[0].first_number}", so_far)
         self._publish_sorted(rows, tag, attachments)
 
+    def combined(self, versions: DataFrame) -> DataFrame:
+        """The current row of each key, from its rows in several loads."""
+        return latest(versions, self.keys, ["_load"])
+
     def _publish_sorted(self, rows: DataFrame, tag: str, attachments: Mapping[str, DataFrame]) -> None:
         bucketed = conform(rows, self.schema).selectExpr("*", self._bucket).hint("rebalance", "_bucket")
         self._publish(bucketed.sortWithinPartitions("_bucket"), tag, attachments, **_SKIPPABLE_PARTS)
@@ -166,9 +183,7 @@ class KeyedTable(Table):
                 wanted = f"_bucket IN ({', '.join(map(str, buckets or [-1]))})"
                 rows = rows.where(wanted).union(rows.where("_bucket IS NULL"))
             rows = among(rows, touched, self.keys)
-        if len(loads) > 1:
-            rows = latest(rows, self.keys, ["_load"])
-        return rows.selectExpr(*self.schema.names)
+        return (self.combined(rows) if len(loads) > 1 else rows).selectExpr(*self.schema.names)
 
 
 def publish(rows: DataFrame, path: str) -> DataFrame:

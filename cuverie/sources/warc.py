@@ -7,6 +7,7 @@ PyArrow, which knows local and mounted disks, HDFS, S3, Google's and Azure's sto
 
 import gzip
 import json
+import re
 import sys
 import uuid
 import zlib
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from itertools import chain
-from urllib.parse import quote, unquote, urlsplit
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -74,7 +75,7 @@ def read_warc(spark: SparkSession, folder: str, as_text: bool = False, skip: Ite
         raise FileNotFoundError(f"there is no folder {folder}")
     spark.dataSource.register(WarcSource)
     options = {"as_text": as_text, "skip": json.dumps(list(skip)), "tasks": task_count(spark)}
-    return spark.read.load(location.uri(), format=WarcSource.name(), schema=RECORDS, **options)
+    return spark.read.load(location.full_path(), format=WarcSource.name(), schema=RECORDS, **options)
 
 
 def write_warc(records: DataFrame, folder: str, compressed: bool = True, file_bytes: int = _FILE_BYTES) -> None:
@@ -86,16 +87,15 @@ def write_warc(records: DataFrame, folder: str, compressed: bool = True, file_by
     spark = records.sparkSession
     spark.dataSource.register(WarcSource)
     writer = records.selectExpr("headers", "coalesce(binary(block), X'') AS block").write.format(WarcSource.name())
-    writer.save(Folder(spark, folder).uri(), mode="append", compressed=compressed, file_bytes=file_bytes)
+    writer.save(Folder(spark, folder).full_path(), mode="append", compressed=compressed, file_bytes=file_bytes)
 
 
-def opened(uri: str) -> tuple[fs.FileSystem, str]:
+def opened(location: str) -> tuple[fs.FileSystem, str]:
     """The file system of a location as Hadoop names it, and the location's path there."""
-    parts = urlsplit(uri)
-    if parts.scheme in ("", "file"):
-        return fs.LocalFileSystem(), unquote(parts.path) if parts.scheme else uri
-    scheme = _SCHEMES.get(parts.scheme, parts.scheme)
-    return fs.FileSystem.from_uri(f"{scheme}://{parts.netloc}{quote(unquote(parts.path))}")
+    scheme, host, path = re.fullmatch(r"(?:(\w+):)?(//[^/]*)?(.*)", location, re.DOTALL).groups("")
+    if scheme in ("", "file"):
+        return fs.LocalFileSystem(), path
+    return fs.FileSystem.from_uri(f"{_SCHEMES.get(scheme, scheme)}:{host}{quote(path)}")
 
 
 class WarcSource(DataSource):
@@ -114,19 +114,19 @@ class WarcSource(DataSource):
     def writer(self, schema: StructType, overwrite: bool) -> "_Writer":
         if overwrite:
             raise ValueError("archives are only added to; write in the mode append")
-        options = self.options
-        return _Writer(options["path"], options.get("compressed") != "false", int(options.get("file_bytes", _FILE_BYTES)))
+        compressed, file_bytes = self.options.get("compressed") != "false", self.options.get("file_bytes", _FILE_BYTES)
+        return _Writer(self.options["path"], compressed, int(file_bytes))
 
 
 @dataclass
 class _Reader(DataSourceReader):
-    uri: str
+    location: str
     as_text: bool
     skip: set[tuple[str, int]]
     tasks: int
 
     def partitions(self) -> list[InputPartition]:
-        files, root = opened(self.uri)
+        files, root = opened(self.location)
         listed = (info for info in files.get_file_info(fs.FileSelector(root, recursive=True)) if info.is_file)
         found = {(info.path.removeprefix(root).lstrip("/"), info.size) for info in listed} - self.skip
         wanted = sorted((file for file in found if _is_archive(file[0])), key=lambda file: (-file[1], file[0]))
@@ -141,7 +141,7 @@ class _Reader(DataSourceReader):
         return [InputPartition(group) for group in groups]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        (files, root), schema = opened(self.uri), to_arrow_schema(RECORDS)
+        (files, root), schema = opened(self.location), to_arrow_schema(RECORDS)
         rows, held = [], 0
         for name, size in partition.value:
             for found in _records_of(files, f"{root}/{name}"):
@@ -203,12 +203,12 @@ class _Written(WriterCommitMessage):
 class _Writer(DataSourceArrowWriter):
     """Each attempt of a task writes hidden files of its own, and only those of the successful attempts are revealed."""
 
-    uri: str
+    location: str
     compressed: bool
     file_bytes: int
 
     def write(self, batches: Iterator[pa.RecordBatch]) -> _Written:
-        (files, root), names = opened(self.uri), []
+        (files, root), names = opened(self.location), []
         rows = (row for batch in batches for row in zip(batch["headers"].to_pylist(), batch["block"].to_pylist()))
         for first in rows:
             name = f"part-{TaskContext.get().partitionId():05d}-{uuid.uuid4().hex}{_SUFFIXES[self.compressed]}"
@@ -223,13 +223,13 @@ class _Writer(DataSourceArrowWriter):
         return _Written(names)
 
     def commit(self, messages: list[_Written]) -> None:
-        files, root = opened(self.uri)
+        files, root = opened(self.location)
         files.create_dir(root)
         for name in (name for message in messages for name in message.names):
             files.move(f"{root}/_{name}", f"{root}/{name}")
 
     def abort(self, messages: list[_Written | None]) -> None:
-        files, root = opened(self.uri)
+        files, root = opened(self.location)
         for name in (name for message in messages if message for name in message.names):
             files.delete_file(f"{root}/_{name}")
 
