@@ -1,6 +1,6 @@
 """From the raw bottle table to the cleaned one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,28 +19,32 @@ from cuverie.sinks.loading import Loader, Report
 from cuverie.sources.tables import load, read_table, table_path
 from cuverie.workspace import output_folder
 
-_NAME = rules.bare_name("name", "ranking", "vintage")
-_AUCTION_LITRES = bare_litres("bottle_size")
-
-# Per shop, the fields that cleaning changes. Every rule sees the raw values; other fields are copied.
-RULES = {
-    "merchant": {"price": decimal_dot("price")},
-    "boutique": {
-        "name": _NAME,
-        "vintage": digits_or_null("vintage"),
-        "bottle_size": centilitres_to_litres("bottle_size"),
-        "grape": f"CASE WHEN NOT {UNREADABLE} THEN {written_blend('components.share', 'components.grape_name')} END",
-        "viticulture": rules.farming("viticulture"),
-        "alcool": rules.strength("alcool"),
-    },
-    "auction": {
-        "name": rules.without_case_note(rules.without_size(_NAME, _AUCTION_LITRES)),
-        "vintage": digits_or_null("vintage"),
-        **rules.origin("region"),
-        "bottle_size": _AUCTION_LITRES,
-        "grape": RESOLVED_BLEND,
-    },
-}
+
+def field_rules(raw: Callable[[str], str] = str) -> dict[str, dict[str, str]]:
+    """Per shop, the fields that cleaning changes; others are copied. ``raw`` gives each raw field's expression."""
+    name, litres = rules.bare_name(raw("name"), raw("ranking"), raw("vintage")), bare_litres(raw("bottle_size"))
+    blend = written_blend("components.share", "components.grape_name")
+    return {
+        "merchant": {"price": decimal_dot(raw("price"))},
+        "boutique": {
+            "name": name,
+            "vintage": digits_or_null(raw("vintage")),
+            "bottle_size": centilitres_to_litres(raw("bottle_size")),
+            "grape": f"CASE WHEN NOT {UNREADABLE} THEN {blend} END",
+            "viticulture": rules.farming(raw("viticulture")),
+            "alcool": rules.strength(raw("alcool")),
+        },
+        "auction": {
+            "name": rules.without_case_note(rules.without_size(name, litres)),
+            "vintage": digits_or_null(raw("vintage")),
+            **rules.origin(raw("region")),
+            "bottle_size": litres,
+            "grape": RESOLVED_BLEND,
+        },
+    }
+
+
+RULES = field_rules()
 SHOPS = tuple(RULES)
 
 # Per shop, the texts that are stored as null.
@@ -83,7 +87,8 @@ class Cleaner:
     """Keeps a cleaned table in step with a raw one.
 
     The cleaned table has the 21 bottle columns followed by ``raw_id``. Beside it lie ``<path>_quarantine`` for rows
-    with an overlong value and ``<path>_unparsed_blends`` for blends that no rule could read.
+    with an overlong value and ``<path>_unparsed_blends`` for blends that no rule could read. The ``vocabulary``, which
+    only the auction shop needs, is a table or its path.
     """
 
     def __init__(
@@ -92,19 +97,20 @@ class Cleaner:
         shops: Sequence[str],
         raw_path: str,
         cleaned_path: str,
-        vocabulary_path: str | None = None,
+        vocabulary: str | DataFrame | None = None,
     ):
-        self.shops = list(shops)
+        self.shops, self.matcher = list(shops), None
         self.raw = read_table(spark, raw_path, BOTTLES, verify=True, spread=True)
-        self.cleaned = Loader(spark, cleaned_path, record(BOTTLES, raw_id=LONG), "raw_id")
-        resolves = vocabulary_path and "auction" in shops
-        self._matcher = grape_matcher(read_table(spark, vocabulary_path, VOCABULARY)) if resolves else None
+        self.cleaned = Loader(spark, cleaned_path, record(BOTTLES, raw_id=LONG), "raw_id", stage="cleaning")
+        if vocabulary is not None and "auction" in shops:
+            entries = vocabulary if isinstance(vocabulary, DataFrame) else read_table(spark, vocabulary, VOCABULARY)
+            self.matcher = grape_matcher(entries)
 
     def run(self, increment: str = "true") -> int:
         """Clean and store the raw rows that meet the condition and are not loaded yet, and return their number."""
         pending = self.cleaned.pending(self.raw.where(f"website IN ({literals(self.shops)}) AND ({increment})"), "id")
         reports = {"unparsed_blends": _UNPARSED_BLENDS} if "boutique" in self.shops else {}
-        cleaned = clean_bottles(pending, self.shops, self._matcher)
+        cleaned = clean_bottles(pending, self.shops, self.matcher)
         return self.cleaned.load(cleaned, pending.select("id"), reports=reports)
 
     def reconcile(self) -> DataFrame:

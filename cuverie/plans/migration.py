@@ -1,13 +1,16 @@
-"""Moving bottles of the older 19-column layout into the raw table."""
+"""Bottles of the older 19-column layout: moving them into the raw table, and cleaning them."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cuverie import rules
 from cuverie.functions import text as T
-from cuverie.functions.sql import named
+from cuverie.functions.sql import exprs, named
+from cuverie.operators.matching import Matcher
+from cuverie.plans.vocabulary import grape_matcher
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE_FIELDS, BOTTLES, EARLY_BOTTLES
 from cuverie.sinks.loading import append_all_or_nothing
-from cuverie.sinks.tables import Table, conform
+from cuverie.sinks.tables import Table, conform, publish
 from cuverie.sources.tables import load, table_path
 from cuverie.workspace import output_folder
 
@@ -24,6 +27,21 @@ SOURCES = {
 
 _MIGRATION = "early-bottles"
 
+# The auction shop's older rows hold their region text where the others hold their country.
+_CLEANING = """
+    SELECT
+        if(website = 'auction', cuverie_auction_name(name, ranking, vintage, NULL), name) AS name,
+        cuverie_clean_vintage(vintage) AS vintage,
+        winery,
+        if(website = 'auction', cuverie_auction_country(country), country) AS country,
+        if(website = 'auction', cuverie_auction_region(country), NULL) AS region,
+        split(grape, '[/|]') AS grapes,
+        cuverie_price_eur(price) AS price_eur,
+        cuverie_alcohol_percent(alcool) AS alcohol_percent,
+        url,
+        website
+    FROM {bottles}"""
+
 
 def as_raw_bottles(early: DataFrame) -> DataFrame:
     """Older rows under the raw table's field names. A column that the older layout never had is refused."""
@@ -31,6 +49,22 @@ def as_raw_bottles(early: DataFrame) -> DataFrame:
     return conform(early, EARLY_BOTTLES).select(*named(**fields))
 
 
+def clean_early(early: DataFrame, matcher: Matcher) -> DataFrame:
+    """Older rows cleaned by SQL that calls the rules by name, with typed measures and their canonical ``grapes``."""
+    rules.register(early.sparkSession, *(name for name in rules.RULES if name in _CLEANING), prefix="cuverie_")
+    cleaned = early.sparkSession.sql(_CLEANING, bottles=as_raw_bottles(early))
+    matched = matcher.match_each(cleaned, f"transform(grapes, piece -> {T.fold('piece')})", "choices")
+    return matched.withColumns(exprs(grapes="flatten(choices).target")).select(cleaned.columns)
+
+
+@job
+def clean_early_bottles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the older table cleaned by the rules that any SQL can call. Grapes that match nothing are dropped."""
+    matcher = grape_matcher(load(spark, data_dir, "business_grape"))
+    cleaned = clean_early(load(spark, data_dir, "early_bottles", spread=True), matcher)
+    return publish(cleaned, f"{output_folder(spark, output_dir)}/cleaned_early_bottles")
+
+
 @job
 def bulk_append_early_bottles(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append all older rows to a copy of the raw table, or none of them, and return the table."""

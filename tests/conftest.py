@@ -83,3 +83,12 @@ def apply(spark):
         return [row["value"] for row in rows_of(frame.selectExpr(f"{rule(*names)} AS value"))]
 
     return values
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explained(frame, mode="simple"):
+        frame.explain(mode)
+        return capsys.readouterr().out
+
+    return explained

@@ -15,15 +15,6 @@ from cuverie.sources.tables import load
 from tests.brute_force.pages import linked_captures
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explained(frame, mode="simple"):
-        frame.explain(mode)
-        return capsys.readouterr().out
-
-    return explained
-
-
 @pytest.fixture
 def table(spark, folders):
     return lambda name: load(spark, folders["sample"], name)
