@@ -1,8 +1,8 @@
 """Finding text and attributes in one page of real-world HTML, which Spark's XPath functions reject.
 
-A locator is a CSS selector made of tags, ``.class``, ``#id``, ``[name=value]`` and ``:nth-of-type(n)``, joined by
-blanks, ``>`` or ``~``. It yields the direct text nodes of its elements, or with the suffix ``@name`` that attribute,
-or with the suffix ``::all`` all text below each element.
+A locator is a CSS selector made of tags, ``.class``, ``#id``, ``[name=value]``, ``:nth-of-type(n)``, ``:last-of-type``
+and ``:last-child``, joined by blanks, ``>`` or ``~``. It yields the direct text nodes of its elements, or with the
+suffix ``@name`` that attribute, or with the suffix ``::all`` all text below each element.
 """
 
 import re
@@ -37,7 +37,8 @@ _ATTRIBUTE_ENTITY = re.compile(r"&#?\w{1,32};")
 
 _LOCATOR = re.compile(r"\s*(.*?)\s*(?:@([\w-]+)|(::all))?\s*", re.DOTALL)
 _CONDITION = r"""\.[\w-]+|#[\w-]+|\[[\w-]+=[^\]]*\]"""
-_STEP = re.compile(rf"\s*([>~]?)\s*(?=[\w.#\[])([\w-]*)((?:{_CONDITION})*)(?::nth-of-type\((\d+)\))?")
+_PLACE = r":nth-of-type\((\d+)\)|:last-(child|of-type)(?![\w-])"
+_STEP = re.compile(rf"\s*([>~]?)\s*(?=[\w.#\[])([\w-]*)((?:{_CONDITION})*)(?:{_PLACE})?")
 
 # HTML's rules for omitted end tags: the elements without content, and those that an opening tag ends by itself unless
 # a list or table has begun inside them.
@@ -66,10 +67,11 @@ class Step(NamedTuple):
     classes: list[str]
     attributes: dict[str, str]
     place: int | None
+    last: str
 
 
-def _step(relation: str, tag: str, conditions: str, place: str) -> Step:
-    step = Step(relation, tag.lower(), [], {}, int(place) if place else None)
+def _step(relation: str, tag: str, conditions: str, place: str, last: str) -> Step:
+    step = Step(relation, tag.lower(), [], {}, int(place) if place else None, last)
     for condition in re.findall(_CONDITION, conditions):
         if condition[0] == ".":
             step.classes.append(condition[1:])
@@ -208,8 +210,17 @@ class Page:
             found = _related(fitting, step.relation, found)
             if step.place:
                 found = [element for element in found if self._is_nth_of_type(element, step.place)]
+            if step.last:
+                found = [element for element in found if self._is_last(element, step.last == "of-type")]
         return found
 
+    def _is_last(self, element: Element, of_type: bool) -> bool:
+        sibling = element
+        while sibling.end < len(self.elements) and (sibling := self.elements[sibling.end]).parent is element.parent:
+            if not of_type or sibling.tag == element.tag:
+                return False
+        return True
+
     def _is_nth_of_type(self, element: Element, place: int) -> bool:
         elder_siblings = 0
         for number in reversed(range(element.parent.number + 1, element.number)):

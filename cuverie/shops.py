@@ -8,6 +8,7 @@ from cuverie.functions import urls
 from cuverie.functions.arrays import first, label_fits, labelled, last, last_containing, last_labelled, nth
 from cuverie.functions.markup import Locator
 from cuverie.functions.numbers import double_text, integer, unit_price
+from cuverie.functions.sql import literal
 from cuverie.operators.extraction import Locators
 
 
@@ -53,7 +54,8 @@ class ListingLayout:
     """The product links and the pager of a listing page.
 
     ``next_url`` is an expression over ``url`` and ``pager``, the pager locator's first hit. ``root`` is put before each
-    link, and ``section`` gives the part of an address that all pages of one section share.
+    link, and ``section`` gives the part of an address that all pages of one section share. ``last_page`` may
+    locate the address of the section's last page.
     """
 
     links: str
@@ -61,6 +63,7 @@ class ListingLayout:
     next_url: str = "pager"
     root: str = ""
     section: Callable[[str], str] = urls.without_query
+    last_page: str | None = None
 
 
 def color_from_caption(caption: str) -> str:
@@ -316,8 +319,8 @@ CELLAR_FIELDS = {
 }
 
 
-def _with_query(parameter: str, page: str) -> str:
-    return f"concat({urls.without_query('url')}, '?{parameter}=', {page})"
+def with_query(parameter: str, page: str) -> str:
+    return f"concat({urls.without_query('url')}, {literal(f'?{parameter}=')}, {page})"
 
 
 _IN_BRACKETS = T.group("pager", r"(?s)\((.*)\)")
@@ -333,16 +336,16 @@ LISTING_LAYOUTS = {
     "market": ListingLayout(
         links="a.no-text-decoration.no_focus@href",
         pager="a.next_page_link@href",
-        next_url=_with_query("p", T.group("pager", "(?s)p=(.*)")),
+        next_url=with_query("p", T.group("pager", "(?s)p=(.*)")),
     ),
     "merchant": ListingLayout(
         links="a.inline-link@href",
         pager="ul.inline-list>li.active",
-        next_url=_with_query("page", following_page("pager")),
+        next_url=with_query("page", following_page("pager")),
         root="https://merchant.example/",
     ),
     "boutique": ListingLayout(
-        links="div.product-info>a@href", pager="li.current", next_url=_with_query("p", following_page("pager"))
+        links="div.product-info>a@href", pager="li.current", next_url=with_query("p", following_page("pager"))
     ),
     "cellar": ListingLayout(links="h3.product-title>a@href", pager="li.active~li a@href"),
     "curio": ListingLayout(links="span.image_zoom>a@href", pager="li.active~li a@href"),

@@ -247,6 +247,10 @@ def product_pages():
             ),
             ("cellar", "https://cellar.example/b", "<p>rien"),
             ("cellar", "https://cellar.example/c", cellar_page(json.dumps(bottle))),
+            ("curio", "https://curio.example/l'un", "<body><h1> L&#39;un\xa0</h1><div><p>non</p></div><p> 9 € </p>"),
+            ("curio", "https://curio.example/deux", "<body><!-- <h1>ancien</h1> --></body>"),
+            ("curio", "https://curio.example/long", f"<h1>{'é' * 401}</h1>"),
+            ("curio", "https://curio.example/perdu", "<h1>Perdu</h1>"),
         ]
     )
 
@@ -265,6 +269,12 @@ def listing_pages():
         pager = '<a class="next_page_link" href="/s?dir=asc&amp;p=2">Suite</a>'
         return f'{pager}<a class="no_focus" href="/no">+</a>{anchors}'
 
+    def curio(following, last, *products):
+        link = '<span class="image_zoom"><a href="https://curio.example/{}"></a></span>'
+        links = "".join(map(link.format, products))
+        pager = "".join(f'<li><a href="https://curio.example/t{end}">x</a></li>' for end in (following, last))
+        return f'{links}<ul class="pagination"><li class="active">1</li>{pager}</ul>'
+
     start, section = {"is_start": True}, "https://auction.example/s/"
     cellar = """<ul><li><a href="before">1</a></li><li class="active"><a href="#">2</a></li><li>…</li>
         <li><a href="https://cellar.example/s?page=3">3</a></li></ul><h3 class="product-title"><a href="c">v</a></h3>"""
@@ -293,6 +303,10 @@ def listing_pages():
             ("cellar", "https://cellar.example/s?page=3", cellar),
             ("curio", "https://curio.example/s", "<ul><li class='active'>1</li></ul><ul><li><a href='x'>x</a></ul>"),
             ("other", "https://other.example/s", cellar, start),
+            ("curio", "https://curio.example/t", curio("?page=2", "?a=1&amp;page=9", "l'un", "long"), start),
+            ("curio", "https://curio.example/t?page=2", curio("?page=3", "?page=12", "l'un")),
+            ("curio", "https://curio.example/t?page=3", curio("?page=4", "/17", "deux")),
+            ("curio", "https://curio.example/t?page=8", curio("?page=2", "?page=99", "l'un", "perdu")),
         ]
     )
 
