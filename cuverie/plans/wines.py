@@ -17,6 +17,7 @@ from cuverie.workspace import materialize, output_folder
 
 WINE = ("winery_key", "name_key", "vintage_year")
 NAMING_FIELDS = ("winery", "name", "ranking", "vintage")
+VOTED_FIELDS = ("country", "appellation", "color", "alcool")
 IS_KEYED = "winery_key <> '' AND name_key <> '' AND vintage_year IS NOT NULL"
 
 # An offer's size, taking a bottle of unknown size as a standard one, and its price per litre.
@@ -54,8 +55,8 @@ def keyed_offers(bottles: DataFrame, *fields: str) -> DataFrame:
     return offers.where(IS_KEYED).selectExpr("id", "website", *WINE, *fields)
 
 
-def rated_offers(bottles: DataFrame, responses: DataFrame, *fields: str) -> DataFrame:
-    """The keyed offers with the fields asked for, and the most rated vintage that has the same keys, if any."""
+def rated_vintages(responses: DataFrame) -> DataFrame:
+    """For the three keys of each wine that the rating service has, its number of vintages and the most rated one."""
     vintages = latest_matches(
         responses,
         winery=T.present("vintage.wine.winery.name"),
@@ -66,11 +67,38 @@ def rated_offers(bottles: DataFrame, responses: DataFrame, *fields: str) -> Data
         ratings_count="vintage.statistics.ratings_count",
     )
     most_rated = "max_by((vintage_id, rating, ratings_count), (ratings_count, ~vintage_id))"
-    rated = with_wine_keys(vintages).groupBy(*WINE).agg(*named(candidates="count(*)", chosen=most_rated))
-    linked = lookup(keyed_offers(bottles, *fields), rated, WINE)
+    return with_wine_keys(vintages).groupBy(*WINE).agg(*named(candidates="count(*)", chosen=most_rated))
+
+
+def rated_offers(bottles: DataFrame, responses: DataFrame, *fields: str) -> DataFrame:
+    """The keyed offers with the fields asked for, and the most rated vintage that has the same keys, if any."""
+    linked = lookup(keyed_offers(bottles, *fields), rated_vintages(responses), WINE)
     return linked.selectExpr("id", "coalesce(candidates, 0) AS candidates", "chosen.*", *fields)
 
 
+def golden_records(offers: DataFrame) -> DataFrame:
+    """One record per wine from keyed offers that have the ``VOTED_FIELDS``, each attribute chosen by their votes."""
+    ballots = {name: f"lower({name})" for name in ("country", "appellation", "color")}
+    ballots["alcohol_percent"] = f"string({N.alcohol_percent('alcool')})"
+    votes = (
+        offers.selectExpr("id", *WINE, stacked({"website": "website", **ballots}, "attribute", "value"))
+        .where("value IS NOT NULL")
+        .groupBy(*WINE, "attribute", "value")
+        .agg(*named(votes="count(*)", first_id="min(id)", last_id="max(id)"))
+    )
+    records = votes.groupBy(*WINE).agg(
+        *named(
+            wine_id="min(first_id)",
+            offers="sum(votes) FILTER (WHERE attribute = 'website')",
+            websites="array_sort(collect_list(value) FILTER (WHERE attribute = 'website'))",
+            **{name: f"max_by(value, (votes, last_id)) FILTER (WHERE attribute = '{name}')" for name in ballots},
+            conflicts=" + ".join(f"int(count_if(attribute = '{name}') > 1)" for name in ballots),
+        )
+    )
+    typed = records.withColumns(exprs(alcohol_percent="double(alcohol_percent)"))
+    return typed.selectExpr("wine_id", "* EXCEPT (wine_id)")
+
+
 @job
 def match_offers_across_shops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each offer with the wine that it is an offer of, and the number of shops that sell this wine.
@@ -114,26 +142,8 @@ def golden_wine_records(spark: SparkSession, data_dir: str, output_dir: str | No
 
     ``conflicts`` counts the attributes on which the offers disagreed.
     """
-    ballots = {name: f"lower({name})" for name in ("country", "appellation", "color")}
-    ballots["alcohol_percent"] = f"string({N.alcohol_percent('alcool')})"
-    votes = (
-        keyed_offers(load(spark, data_dir, "crawled_bottles"), "country", "appellation", "color", "alcool")
-        .selectExpr("id", *WINE, stacked({"website": "website", **ballots}, "attribute", "value"))
-        .where("value IS NOT NULL")
-        .groupBy(*WINE, "attribute", "value")
-        .agg(*named(votes="count(*)", first_id="min(id)", last_id="max(id)"))
-    )
-    records = votes.groupBy(*WINE).agg(
-        *named(
-            wine_id="min(first_id)",
-            offers="sum(votes) FILTER (WHERE attribute = 'website')",
-            websites="array_sort(collect_list(value) FILTER (WHERE attribute = 'website'))",
-            **{name: f"max_by(value, (votes, last_id)) FILTER (WHERE attribute = '{name}')" for name in ballots},
-            conflicts=" + ".join(f"int(count_if(attribute = '{name}') > 1)" for name in ballots),
-        )
-    )
-    typed = records.withColumns(exprs(alcohol_percent="double(alcohol_percent)"))
-    return publish(typed.selectExpr("wine_id", "* EXCEPT (wine_id)"), f"{output_folder(spark, output_dir)}/wines")
+    offers = keyed_offers(load(spark, data_dir, "crawled_bottles"), *VOTED_FIELDS)
+    return publish(golden_records(offers), f"{output_folder(spark, output_dir)}/wines")
 
 
 @job

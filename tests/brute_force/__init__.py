@@ -2,12 +2,12 @@
 
 import inspect
 
-from tests.brute_force import bottles, grapes, pages, ratings
+from tests.brute_force import bottles, catalogue, grapes, pages, ratings
 
 # A job's model is the function of that name whose only parameter is the tables.
 MODELS = {
     name: function
-    for module in (bottles, grapes, pages, ratings)
+    for module in (bottles, catalogue, grapes, pages, ratings)
     for name, function in vars(module).items()
     if inspect.isfunction(inspect.unwrap(function)) and list(inspect.signature(function).parameters) == ["tables"]
 }
