@@ -20,6 +20,16 @@ def is_object(document: str) -> str:
     return f"coalesce({braced} AND json_array_length(concat('[', {document}, ']')) = 1, false)"
 
 
+def is_document(document: str) -> str:
+    """Whether the text is exactly one value of any kind in strict JSON; never null.
+
+    The text is wrapped in an array, and a further element shows that it didn't close that array itself.
+    """
+    strict = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+    alone = f"array_size(from_json(concat('[', {document}, ']'), 'array<string>', {strict})) = 1"
+    return f"coalesce(json_array_length(concat('[', {document}, ',0]')) = 2 AND {alone}, false)"
+
+
 def parsed(document: str, fields: str) -> str:
     """A complete JSON object as a struct of the given fields, whose lists all hold objects.
 

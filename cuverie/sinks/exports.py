@@ -6,17 +6,10 @@ from pyspark.sql.types import ArrayType, StructType
 from cuverie.folders import Folder
 from cuverie.functions.sql import exprs, literal
 from cuverie.schemas import TEXT, record
+from cuverie.sources.csv_files import CSV, CSV_READING
 
-_CSV = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
-# Null is written as nothing and empty text as "". The reader tells them apart once null has a name that no value has.
-_CSV_READING = _CSV | {"multiLine": True, "nullValue": chr(0xFFFF) * 4}
+_CSV = CSV | {"lineSep": "\n"}
+_CSV_READING = _CSV | CSV_READING | {"multiLine": True}
 
 
 def _list_columns(schema: StructType) -> dict[str, str]:
@@ -40,9 +33,14 @@ def export(rows: DataFrame, path: str, file_format: str = "csv", folder_per: str
 
 
 def read_export(spark: SparkSession, path: str, schema: StructType, file_format: str = "csv") -> DataFrame:
-    """The rows of the export at ``path``, as they were given to ``export``."""
+    """The rows of the export at ``path``, as they were given to ``export``.
+
+    If a run was stopped just as it put a new export in the old one's place, the old one is read from where it is kept.
+    """
     if not Folder(spark, path).exists():
-        raise FileNotFoundError(f"nothing has been exported to {path}")
+        if not (earlier := Folder(spark, f"{path}_replaced").loads()):
+            raise FileNotFoundError(f"nothing has been exported to {path}")
+        path = earlier[-1].path
     lists, options = (_list_columns(schema), _CSV_READING) if file_format == "csv" else ({}, {})
     stored = record(**{field.name: TEXT if field.name in lists else field.dataType for field in schema})
     rows = spark.read.load(str(path), format=file_format, schema=stored, **options)

@@ -8,6 +8,13 @@ from cuverie.functions import text as T
 from cuverie.functions.arrays import nth
 from cuverie.functions.sql import named
 from cuverie.operators.groups import numbered_elements
+from cuverie.schemas import texts
+
+# Spark's options for CSV as RFC 4180 has it.
+CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+
+# Null is written as nothing and empty text as "". The reader tells them apart once null has a name that no value has.
+CSV_READING = CSV | {"nullValue": chr(0xFFFF) * 4}
 
 _QUOTED = '"((?:[^"]++|"")*+)"?'
 _PLAIN = r"((?:[^,\r\n]++|\r(?!\n))*+)"
@@ -15,6 +22,25 @@ _FIELD = f"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 
 
+def read_dump(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """A headed file of any size, with one record per line, as text columns under the given names.
+
+    Tasks split the file at line ends, so a damaged record never affects another. One with too few or too many fields is
+    kept whole in ``bad_record``; Spark knows that only while it reads all columns, so store the rows before choosing
+    any. An unquoted empty field is null, and all other text stays as it is.
+    """
+    reader = spark.read.schema(texts(" ".join([*names, "bad_record"])))
+    # Unless another character is named for escaping escapes, the parser takes NUL for it and drops that.
+    options = CSV_READING | {"columnNameOfCorruptRecord": "bad_record", "charToEscapeQuoteEscaping": chr(0xFFFF)}
+    return reader.options(**options).csv(path)
+
+
+def written_record(number: str, *values: str) -> str:
+    """A line of a dump: a bare number, then texts in quotes, with nothing for null."""
+    quoted = (f"""nvl('"' || replace({value}, '"', '""') || '"', '')""" for value in values)
+    return f"concat_ws(',', nvl(string({number}), ''), {', '.join(quoted)})"
+
+
 def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
     """Small CSV files as rows (list_id, fetched_at, csv_text), the form in which ``records`` takes them."""
     files = spark.read.format("binaryFile").load(path)
