@@ -4,6 +4,8 @@ Two blends overlap by the sum, over their common grapes, of the smaller share. A
 grapes holds them in about the same proportions, and as much of them as possible. So there is a shelf for each set of
 grapes and each rounding of their proportions, which keeps the few wines that hold the most of them, and a blend is
 compared only with the wines on its own shelves. The work is linear in the number of blends, however common a grape is.
+
+That finds nearly all of the closest wines. An exact search can follow, which looks only for wines that beat those.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cuverie.functions.sql import evaluated_once, exprs, named
 from cuverie.operators.groups import leading, lookup, numbered_elements, without_broadcast
 from cuverie.operators.matching import Matcher
+from cuverie.operators.ordered import in_slices
 from cuverie.plans.blends import checked_blends, resolved_components
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.plans.wines import WINE, keyed_offers
@@ -24,6 +27,8 @@ _MAIN_GRAPES = 5
 # Proportions are rounded to this many parts, from not at all to steps of 5%.
 _PARTS = (0, 3, 8, 20)
 
+_WINES_PER_TILE = 256
+
 _OVERLAP = """aggregate(blend, 0D, (total, own) -> total + aggregate(
     other.blend, 0D, (common, its) -> if(its.grape = own.grape, least(its.share, own.share), common)))"""
 
@@ -39,10 +44,11 @@ def wine_blends(bottles: DataFrame, matcher: Matcher) -> DataFrame:
     return wines.select("wine_id", "winery_key", "blend_id", "blend")
 
 
-def closest_wines(wines: DataFrame, count: int = 5) -> DataFrame:
+def closest_wines(wines: DataFrame, count: int = 5, exact: bool = False) -> DataFrame:
     """(wine_id, place, blend_id, similar_id, overlap) for ``count`` alternatives to each of the ``wine_blends``.
 
-    A wine with fewer alternatives gets all of them, since the shelf of a single grape misses none.
+    A wine with fewer alternatives gets all of them, since the shelf of a single grape misses none. With
+    ``exact`` they are the closest for sure, at a cost that can grow with the square of a grape's different blends.
     """
 
     def varied(rows: DataFrame, key: str, *merit: str) -> DataFrame:
@@ -50,21 +56,43 @@ def closest_wines(wines: DataFrame, count: int = 5) -> DataFrame:
         order = ", ".join([*merit, "other.wine_id"])
         return leading(leading(rows, [key, "other.winery_key"], order, count).drop("place"), [key], order, 2 * count)
 
+    def best_of(met: DataFrame) -> DataFrame:
+        choice = "struct(place, other.wine_id AS similar_id, other.winery_key, overlap)"
+        ranked = varied(met.withColumns(exprs(overlap=_OVERLAP)), "blend", "overlap DESC")
+        return ranked.groupBy("blend").agg(*named(best=f"sort_array(collect_list({choice}))"))
+
     wines = materialize(wines)
     offered = varied(wines.selectExpr("blend", "struct(wine_id, winery_key, blend) AS other"), "blend")
     stocked = varied(_on_shelves(offered.drop("place")), "shelf", "amount DESC")
     shelves = stocked.groupBy("shelf").agg(*named(others="collect_list(other)"))
     visits = lookup(_on_shelves(wines.select("blend").distinct()), without_broadcast(shelves), ["shelf"], "inner")
     met = visits.groupBy("blend").agg(*named(others="array_distinct(flatten(collect_list(others)))"))
-    scored = met.selectExpr("blend", "explode(others) AS other").withColumns(exprs(overlap=_OVERLAP))
-    choice = "struct(place, other.wine_id AS similar_id, other.winery_key, overlap)"
-    ranked = varied(scored, "blend", "overlap DESC").groupBy("blend")
-    ranked = ranked.agg(*named(best=f"sort_array(collect_list({choice}))"))
+    met = met.selectExpr("blend", "explode(others) AS other")
+    if exact:
+        met = materialize(met)
+        bars = best_of(met).selectExpr("blend", f"coalesce(get(best, {2 * count - 1}).overlap, 0) AS bar")
+        met = met.union(_above(bars, offered)).distinct()
     chosen = f"slice(filter(best, choice -> choice.winery_key <> winery_key), 1, {count})"
-    listed = numbered_elements(lookup(wines, ranked, ["blend"], "inner"), chosen, "choice", "wine_id", "blend_id")
+    ranked = lookup(wines, best_of(met), ["blend"], "inner")
+    listed = numbered_elements(ranked, chosen, "choice", "wine_id", "blend_id")
     return listed.selectExpr("wine_id", "position AS place", "blend_id", "choice.similar_id", "choice.overlap")
 
 
+def _above(bars: DataFrame, offered: DataFrame) -> DataFrame:
+    """(blend, other) for all wines that overlap a blend by more than its ``bar``.
+
+    A grape's wines are sorted by their share of it and cut into tiles. If that grape is the first of a blend that such
+    a wine has, the overlap is at most the smaller share plus the blend's later grapes, which rules out whole tiles.
+    """
+    tiles = in_slices(offered.selectExpr("other", "inline(blend)"), ["grape"], "share", _WINES_PER_TILE)
+    tiles = tiles.groupBy("grape", "_slice").agg(*named(others="collect_list(other)", top="max(share)"))
+    later = "aggregate(slice(blend, at + 2, size(blend)), 0D, (sum, one) -> sum + one.share) AS later"
+    asked = bars.selectExpr("*", "posexplode(blend) AS (at, held)").selectExpr("blend", "bar", "held.*", later)
+    visits = lookup(asked.where("share + later > bar"), without_broadcast(tiles), ["grape"], "inner")
+    beating = f"explode(filter(others, other -> {_OVERLAP} > bar)) AS other"
+    return visits.where("top + later > bar").selectExpr("blend", beating)
+
+
 def _on_shelves(blends: DataFrame) -> DataFrame:
     """Each row once per ``shelf`` of its blend, with the ``amount`` that it holds of the shelf's grapes."""
     masks = f"sequence(0, shiftleft(1, least(size(blend), {_MAIN_GRAPES})) - 1)"
@@ -78,7 +106,7 @@ def _on_shelves(blends: DataFrame) -> DataFrame:
 
 
 @job
-def similar_wines(spark: SparkSession, data_dir: str, alternatives: int = 5) -> DataFrame:
+def similar_wines(spark: SparkSession, data_dir: str, alternatives: int = 5, exact: bool = False) -> DataFrame:
     """For each wine with a complete blend, wines of other wineries whose blends overlap it the most, or nearly so."""
     matcher = grape_matcher(load(spark, data_dir, "business_grape"))
-    return closest_wines(wine_blends(load(spark, data_dir, "crawled_bottles"), matcher), alternatives)
+    return closest_wines(wine_blends(load(spark, data_dir, "crawled_bottles"), matcher), alternatives, exact)

@@ -10,7 +10,7 @@ from tests.brute_force.basics import grouped, mean, values
 from tests.comparing import rows_of
 
 
-def assert_close_to_the_best(rows, wines):
+def assert_close_to_the_best(rows, wines, exact=False):
     """``wines`` maps each wine's id to its winery, its blend's id and its shares by grape."""
     suggested, near_enough = grouped(rows, "wine_id"), []
     assert set(suggested) <= set(wines)
@@ -24,6 +24,7 @@ def assert_close_to_the_best(rows, wines):
         assert [(row["place"], row["blend_id"]) for row in own] == [(n + 1, blend_id) for n in range(len(best))]
         found = sorted((overlaps[other] for other in set(values(own, "similar_id"))), reverse=True)
         assert values(own, "overlap") == pytest.approx(found)
+        assert not exact or found == pytest.approx(best)
         near_enough += [overlap >= ideal - 5 for overlap, ideal in zip(found, best)]
     assert not near_enough or mean(near_enough) >= 0.98
 
@@ -40,7 +41,8 @@ def test_the_job(data, result, inputs):
     assert_close_to_the_best(result("similar_wines", data), wines)
 
 
-def test_many_grapes_in_any_proportions_and_one_winery_with_a_third_of_the_wines(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_many_grapes_in_any_proportions_and_one_winery_with_a_third_of_the_wines(exact, spark):
     chance, wines = random.Random(1), {}
     for wine in range(900):
         parts = {f"g{int(chance.expovariate(0.25))}": chance.random() for _ in range(1 + wine % 8)}
@@ -49,4 +51,4 @@ def test_many_grapes_in_any_proportions_and_one_winery_with_a_third_of_the_wines
     wines |= {900: ("large", 0, {"rare": 100.0}), 901: ("large", 0, {"rare": 100.0}), 902: ("w", 0, {"rare": 100.0})}
     rows = [(wine, *rest, sorted(zip(blend.values(), blend), reverse=True)) for wine, (*rest, blend) in wines.items()]
     schema = "wine_id long, winery_key string, blend_id long, blend array<struct<share: double, grape: string>>"
-    assert_close_to_the_best(rows_of(closest_wines(spark.createDataFrame(rows, schema))), wines)
+    assert_close_to_the_best(rows_of(closest_wines(spark.createDataFrame(rows, schema), exact=exact)), wines, exact)
