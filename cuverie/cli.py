@@ -12,12 +12,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cuverie import rules
 from cuverie.operators.extraction import Field, extract
-from cuverie.plans import cleaning, collection
+from cuverie.plans import cleaning, collection, imports
+from cuverie.plans.profiles import ShopProfile, collect_by_profile
+from cuverie.plans.publishing import TableNames, WineDatabase
+from cuverie.plans.recleaning import reclean
 from cuverie.plans.search import Search, catalogue_search_pages
 from cuverie.plans.vocabulary import grape_matcher
 from cuverie.registry import all_jobs
-from cuverie.schemas import VOCABULARY
+from cuverie.schemas import BOTTLES, TABLES, VOCABULARY
 from cuverie.session import build_session
 from cuverie.sinks.database import append_to_database
 from cuverie.sinks.exports import export
@@ -75,6 +79,10 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _collect(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Add the shops' captured product pages to a raw table."""
+    if args.profile:
+        listings = read_table(spark, args.listings, TABLES["listing_pages"], spread=True)
+        pages = read_table(spark, args.pages, TABLES["product_pages"])
+        return collect_by_profile(ShopProfile.from_data(args.profile), listings, pages, args.raw)
     if args.listings:
         raw = collection.collect_linked(spark, args.shops, args.listings, args.pages, args.raw)
     else:
@@ -89,6 +97,43 @@ def _clean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return cleaner.reconcile()
 
 
+def _reclean(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Repair a cleaned table after the grape vocabulary has changed."""
+    return reclean(spark, args.raw, args.cleaned, args.vocabulary)
+
+
+def _import(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load WARC archives, saved search responses, folders of app reviews or a CSV dump into a table."""
+    if args.kind == "dump":
+        return spark.createDataFrame([imports.import_dump(spark, args.source, args.table)])
+    if args.kind == "reviews":
+        return imports.import_reviews(spark, args.source, args.table, args.apps)
+    read = imports.import_archives if args.kind == "archives" else imports.import_responses
+    return read(spark, args.source, args.table)
+
+
+def _database(spark: SparkSession, args: argparse.Namespace) -> WineDatabase:
+    return WineDatabase(spark, args.database, TableNames(*args.names), args.location, args.buckets)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load new raw rows and the vocabulary into named tables, and publish the wines and their offers."""
+    tables = _database(spark, args)
+    if args.raw:
+        tables.raw.append_new(read_table(spark, args.raw, BOTTLES, verify=True))
+    if args.vocabulary:
+        tables.vocabulary.replace(read_table(spark, args.vocabulary, VOCABULARY, verify=True))
+    return tables.publish(read_table(spark, args.responses, TABLES["explore_responses"], spread=True))
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a statement that may call the cleaning rules by name and read the published tables."""
+    rules.register(spark)
+    if args.database:
+        rules.register_grape_rules(spark, grape_matcher(_database(spark, args).vocabulary.read()))
+    return spark.sql(args.statement)
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Search the gathered vintages. The word none lifts a criterion."""
     criteria = {field.name: getattr(args, field.name) for field in dataclasses.fields(Search)}
@@ -128,6 +173,14 @@ def _search_options(parser: argparse.ArgumentParser) -> None:
             parser.add_argument(option, default=field.default, type=kind, help="default: %(default)s")
 
 
+def _database_options(parser: argparse.ArgumentParser, required: bool) -> None:
+    names = vars(TableNames())
+    parser.add_argument("--database", required=required, help="a database of the session's catalog, created if missing")
+    parser.add_argument("--location", help="where that database lies, if not in the warehouse")
+    parser.add_argument("--names", nargs=len(names), default=names.values(), metavar=tuple(map(str.upper, names)))
+    parser.add_argument("--buckets", type=int, help="into how many buckets new tables are divided")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="cuverie", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
@@ -154,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     collect.add_argument("--shops", nargs="+", choices=collection.SHOPS, default=collection.SHOPS)
     collect.add_argument("--pages", required=True, help="the product captures")
     collect.add_argument("--listings", help="the listing captures; if given, only linked products are loaded")
+    collect.add_argument("--profile", type=_json_file, help="a JSON profile of another shop, to collect that instead")
     collect.add_argument(
         "--raw", required=True, type=_location, help="the raw table: a new one, or any Parquet folder with its columns"
     )
@@ -164,6 +218,27 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--vocabulary", help="the grape vocabulary, which the auction shop needs")
     clean.add_argument("--cleaned", required=True, help="the cleaned table, created if missing")
 
+    repair = command(_reclean)
+    repair.add_argument("--raw", required=True, help="the raw table")
+    repair.add_argument("--vocabulary", required=True, help="the grape vocabulary as it is now")
+    repair.add_argument("--cleaned", required=True, help="the cleaned table")
+
+    files = command(_import)
+    files.add_argument("kind", choices=["archives", "responses", "reviews", "dump"])
+    files.add_argument("source", type=_location, help="the folder of files, or the dump")
+    files.add_argument("table", help="the table to load, created if missing")
+    files.add_argument("--apps", nargs="+", help="the apps whose reviews to import; all by default")
+
+    publish = command(_publish)
+    _database_options(publish, required=True)
+    publish.add_argument("--raw", help="raw rows to load first")
+    publish.add_argument("--vocabulary", help="a grape vocabulary to load first")
+    publish.add_argument("--responses", required=True, help="the rating service's search responses")
+
+    sql = command(_sql)
+    sql.add_argument("statement")
+    _database_options(sql, required=False)
+
     search = command(_search)
     search.add_argument("--tables", required=True, help="the folder that holds explore_responses.parquet")
     _search_options(search)
@@ -210,7 +285,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} takes {', '.join(accepted) or 'no parameters'}")
     if args.command == "stream" and args.stream == "cleaned-bottles" and not args.vocabulary:
         parser.error("cleaned-bottles needs --vocabulary")
+    if args.command == "collect" and args.profile and not args.listings:
+        parser.error("--profile needs --listings")
     try:
         _deliver(args.action(SparkSession.getActiveSession() or build_session(), args), args)
-    except (AnalysisException, FileExistsError, ValueError) as refusal:
+    except (AnalysisException, FileExistsError, FileNotFoundError, ValueError) as refusal:
         parser.exit(1, f"cuverie: {refusal}\n")

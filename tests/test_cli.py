@@ -6,6 +6,7 @@ import pytest
 
 from cuverie.cli import main
 from tests.brute_force import MODELS
+from tests.brute_force.basics import FIELDS
 from tests.comparing import assert_same_rows, stored_rows
 from tests.odd_tables import write_table
 
@@ -77,3 +78,17 @@ def test_stream(cuverie, inputs, tmp_path):
     assert_same_rows(stored_rows(tmp_path / "newest"), MODELS["stream_clean_bottles"](inputs["odd"]))
     reasons = {row["reason"] for row in stored_rows(tmp_path / "newest_quarantine")}
     assert reasons == {"no url", "over 400 characters: soil", "over 400 characters: grape"}
+
+
+def test_import_publish_and_query(cuverie, tmp_path):
+    # A dump of one made-up bottle.
+    bottle = {"name": "Cuvée", "vintage": "2019", "winery": "Clos Un", "grape": "100% Merlott", "price": "7.5"}
+    fields = [(bottle | {"url": "u", "website": "auction"}).get(name, "") for name in FIELDS]
+    (tmp_path / "dump.csv").write_text(f"header\n1,{','.join(fields)}\nbad\n", encoding="utf-8")
+    cuverie("import dump OUT/dump.csv OUT/raw --save OUT/report")
+    assert stored_rows(tmp_path / "report") == [{"read": 2, "stored": 1, "known": 0, "set_aside": 1}]
+    inputs = "--raw OUT/raw --vocabulary IN/business_grape.parquet --responses IN/explore_responses.parquet"
+    cuverie(f"publish --database from_the_command_line --location OUT/db {inputs}")
+    statement = "SELECT title_case(grapes[0]) AS grape, lowest_per_litre FROM from_the_command_line.wines"
+    main(["sql", statement, "--database", "from_the_command_line", "--save", str(tmp_path / "answer")])
+    assert stored_rows(tmp_path / "answer") == [{"grape": "Merlot", "lowest_per_litre": 10.0}]
