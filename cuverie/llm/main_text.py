@@ -1,12 +1,14 @@
 """The main text of web pages, by the distribution of text over blocks of lines (Chen, 2010).
 
-With the markup stripped, a page is a column of lines, with blank ones where the layout passes from one container to
-another. The lengths of the text outside links are summed over a sliding window of lines. A stretch of the page begins
-where that sum rises from nothing and ends where it dives back, and it is content if the sum surges on the way. The
-weightiest such stretch is the article, and it is followed through the other stretches that continue it.
+With the markup stripped, a page is a column of all its lines, with blank ones where the layout passes from one
+container to another. The lengths of the text outside links are summed over a sliding window of lines, doubtful lines
+counting for less. A stretch of the page begins where that sum rises from nothing and ends where it dives back, and it
+is content if the sum surges on the way. The weightiest such stretch is the article, and it is followed through the
+other stretches that continue it.
 """
 
-from itertools import accumulate, groupby
+from collections.abc import Iterator
+from itertools import accumulate, groupby, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -16,18 +18,26 @@ from pyspark.sql import DataFrame
 from cuverie.llm import batches
 from cuverie.llm.page_lines import Element, Line, page_lines
 
-WINDOW_LINES = 3
+WINDOW_LINES = _BLANK_LINES = 3
 SURGE_CHARS = 80
 
 # How many times more a stretch weighs for lying in <article>, for lying in <main>, and for having the title.
 _PREFERENCE = 4
 
+# How many times less a line weighs for each doubt, up to three.
+_DOUBT = 32
+
+# Over how many doubtful lines, such as a row of sharing links, a heading still belongs to the text below.
+_HEADING_REACH = 32
+
 
 class Place(NamedTuple):
     """Where a line stands. A container of that line alone is a kind of ``paragraph`` in the container around it."""
 
     container: Element
     paragraph: str
+    suspect: Element | None
+    telltale: bool
 
 
 class Stretch(NamedTuple):
@@ -35,8 +45,8 @@ class Stretch(NamedTuple):
 
     start: int
     end: int
-    weight: int
-    peak: int
+    weight: float
+    peak: float
 
 
 def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> DataFrame:
@@ -57,54 +67,104 @@ def extract_main_text(pages: DataFrame, window: int = WINDOW_LINES, surge: int =
 
 def main_text(page: str, window: int = WINDOW_LINES, surge: int = SURGE_CHARS) -> str:
     lines = page_lines(page)
-    places = [_place(line.container) for line in lines]
-    found = stretches([line.weight for line in lines], places, window)
-    if not found:
+    places = list(map(_place, lines))
+    weights = [line.weight / _DOUBT ** min(line.element.doubts + line.telltale, 3) for line in lines]
+    if not (lead := _lead(lines, stretches(weights, places, window), surge)):
         return ""
 
-    def preference(stretch: Stretch) -> int:
-        container, headed = lines[stretch.start].container, _heading_above(lines, stretch.start)
-        titled = any(line.heading == "h1" for line in headed + lines[stretch.start : stretch.end])
-        return _PREFERENCE ** (container.in_article + container.in_main + titled)
+    # What encloses the article is no furniture after all, so the sums are taken again with only the other doubts.
+    inside = lines[lead.start].element
+    clear = [not place.telltale and (not place.suspect or place.suspect.holds(inside)) for place in places]
+    found = stretches([line.weight / (1 if sure else _DOUBT) for line, sure in zip(lines, clear)], places, window)
+    lead, found = _holding(found, lead.start), [one for one in found if clear[one.start] or one.peak >= surge]
+    parts = [lead, *_continuations(lines, places, [one for one in found if clear[one.start]], lead, surge)]
+    first, last = min(parts), max(parts)
+    kept = {number for part in (lead, *found) if first <= part <= last for number in range(part.start, part.end)}
+    for number in range(first.start, len(lines)):
+        if clear[number] and _stands_in_text(lines[number].element, places[lead.start].container):
+            kept.add(number)
+        elif clear[number] and number >= last.end:
+            break
+    kept.update(_heading_above(lines, first.start))
+    return "\n".join(lines[number].text for number in sorted(kept))
+
+
+def _holding(found: list[Stretch], number: int) -> Stretch:
+    return next(stretch for stretch in found if stretch.start <= number < stretch.end)
+
 
+def _lead(lines: list[Line], found: list[Stretch], surge: int) -> Stretch | None:
+    """The weightiest stretch that surges. A doubtful one must also have a heading and text enough for a surge."""
+    preferences = {}
+    for stretch in found:
+        first, own = lines[stretch.start], lines[stretch.start : stretch.end]
+        headings = {line.heading for line in (*own, *(lines[n] for n in _heading_above(lines, stretch.start)))}
+        if not first.element.doubts or (any(headings) and sum(line.weight for line in own) >= surge):
+            signs = first.container.in_article + first.container.in_main + ("h1" in headings)
+            preferences[stretch] = _PREFERENCE**signs
     # A page whose sums all stay low is a short one, and its highest counts as a surge.
-    needed = min(surge, max(stretch.peak * preference(stretch) for stretch in found))
-    surging = [stretch for stretch in found if stretch.peak * preference(stretch) >= needed]
-    lead = max(surging, key=lambda stretch: stretch.weight * preference(stretch))
-    home, leading = places[lead.start], lines[lead.start].container
+    needed = min(surge, max((stretch.peak * factor for stretch, factor in preferences.items()), default=0))
+    surging = [stretch for stretch, factor in preferences.items() if stretch.peak * factor >= needed]
+    return max(surging, key=lambda stretch: stretch.weight * preferences[stretch], default=None)
 
-    def continues(stretch: Stretch) -> bool:
-        """Whether it is a paragraph of the article's container, or surges beside that in one of the same kind."""
-        place, own = places[stretch.start], lines[stretch.start].container
-        if place == home:
-            return stretch == lead or stretch.peak >= surge or own.parent is not None
-        if home.paragraph and place.container is home.container:
-            return home.container.parent is not None and (stretch.peak >= surge or home.container.holds_title)
-        twins = (own.parent, own.tag, own.classes) == (leading.parent, leading.tag, leading.classes)
-        comparable = stretch.peak >= surge and (bool(own.classes) or 2 * stretch.weight >= lead.weight)
-        return twins and comparable and not own.in_article
 
-    parts = [stretch for stretch in found if continues(stretch)]
-    kept = [line for part in found if parts[0] <= part <= parts[-1] for line in lines[part.start : part.end]]
-    return "\n".join(line.text for line in _heading_above(lines, parts[0].start) + kept)
+def _continuations(
+    lines: list[Line], places: list[Place], found: list[Stretch], lead: Stretch, surge: int
+) -> Iterator[Stretch]:
+    """The other paragraphs of the lead's container, and what surges beside it in a like one or under the same title."""
+    home, leading = places[lead.start], lines[lead.start].container
+    titles = [number for one in found for number in range(one.start, one.end) if lines[number].heading == "h1"]
+    title = max((number for number in titles if number < lead.end), default=None)
+    scope = None if title is None or leading.in_article else _around(lines[title].element, home.container)
+    for stretch in found:
+        place, own, surges = places[stretch.start], lines[stretch.start].container, stretch.peak >= surge
+        comparable = 2 * stretch.weight >= lead.weight
+        if place[:2] == home[:2]:
+            continues = surges or own.parent is not None
+        elif home.paragraph and place.container is home.container:
+            continues = home.container.parent is not None and (surges or home.container.holds_title)
+        elif (own.parent, own.tag, own.classes) == (leading.parent, leading.tag, leading.classes):
+            continues = surges and (bool(own.classes) or comparable) and not own.in_article
+        else:
+            continues = False
+        if scope and scope.holds(own) and stretch.end > title and surges and not own.in_article:
+            continues |= stretch < lead or (stretch.end - stretch.start > 1 and (comparable or bool(scope.parent)))
+        if continues:
+            yield stretch
+
+
+def _around(title: Element, container: Element) -> Element | None:
+    """What holds the whole text of a title, if the container doesn't: <main>, or the first element around both."""
+    outer = container
+    while not outer.holds(title) or (outer.parent and outer.parent.in_main):
+        outer = outer.parent
+    return None if outer is container and outer.tag != "main" else outer
 
 
-def _heading_above(lines: list[Line], start: int) -> list[Line]:
+def _heading_above(lines: list[Line], start: int) -> list[int]:
     """The heading, if any, of the text from ``start`` on. It often stands apart, with a short byline between them."""
-    for line in reversed(lines[max(start - 2, 0) : start]):
-        if line.heading:
-            outranks = line.heading < (lines[start].heading or "text")
-            return [line] if outranks and line.container.in_article == lines[start].container.in_article else []
-        if line.weight >= SURGE_CHARS:
+    first, earlier = lines[start], reversed(range(max(start - _HEADING_REACH, 0), start))
+    as_sure = (n for n in earlier if not lines[n].telltale and lines[n].element.doubts <= first.element.doubts)
+    for number in islice(as_sure, 2):
+        if heading := lines[number].heading:
+            alike = lines[number].container.in_article == first.container.in_article
+            return [number] if alike and heading < (first.heading or "text") else []
+        if lines[number].weight >= SURGE_CHARS:
             break
     return []
 
 
-def stretches(weights: list[int], places: list, window: int) -> list[Stretch]:
-    """The runs of windows that hold text, as ranges of the given lines. A change of place leaves a blank window."""
-    column: list[int | None] = []
+def _stands_in_text(element: Element, container: Element) -> bool:
+    """Whether it is a paragraph, heading or cell of the article's container, which stays however little it weighs."""
+    in_place = element.container is container and (element.heading or element.block in ("p", "th", "caption"))
+    return bool(container.parent and (in_place or (element.block == "td" and container.holds(element))))
+
+
+def stretches(weights: list[float], places: list, window: int) -> list[Stretch]:
+    """The runs of windows that hold text, as ranges of the given lines. A change of place leaves blank lines."""
+    column: list[int | None] = [None] * window
     for number, place in enumerate(places):
-        column += [None] * (window if number == 0 or place != places[number - 1] else 0) + [number]
+        column += [None] * (_BLANK_LINES if place != places[number - 1] else 0) + [number]
     lengths = [0 if number is None else weights[number] for number in column] + [0] * window
     totals = list(accumulate(lengths, initial=0))
     sums = [after - before for before, after in zip(totals, totals[window:])]
@@ -119,8 +179,9 @@ def stretches(weights: list[int], places: list, window: int) -> list[Stretch]:
     return found
 
 
-def _place(container: Element) -> Place:
-    outer = container
-    while outer.lines == 1 and outer.parent and not outer.in_article:
+def _place(line: Line) -> Place:
+    outer = container = line.container
+    while outer.lines == 1 and outer.parent and not (outer.in_article or outer.furniture):
         outer = outer.parent.container
-    return Place(outer, "" if outer is container else f"{container.tag} {container.classes}")
+    paragraph = "" if outer is container else f"{container.tag} {container.classes}"
+    return Place(outer, paragraph, line.element.suspect, line.telltale)

@@ -1,21 +1,23 @@
 """Stripping a page's markup, which leaves one line for each block of its text.
 
-Scripts, styles and comments go with their content, and so does furniture: elements that say by their tag, role or name
-that they are menus, notices, adverts and the like, links that stand loose between paragraphs, and readers' comments
-under a heading that announces them. Broken markup is read leniently, in time linear in its length.
+Only what a reader doesn't see as text goes: scripts, styles, comments, hidden elements and controls. Every other block
+becomes a line. Where a tag, a name or the wording suggests a menu, a notice, an advert or readers' comments, the line
+is marked as doubtful, which only lowers its weight. Broken markup is read leniently, in time linear in its length.
 """
 
 import html
 import re
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
 
 # Tags, by how they affect the lines.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _CONTAINERS = frozenset("article main div section center td".split())
-_FURNITURE = frozenset("nav aside header footer form dialog menu button select label svg object audio video".split())
-_BLOCKS = _HEADINGS | _CONTAINERS | set("nav aside header footer form dialog menu address details summary".split())
+_FURNITURE = frozenset("nav aside header footer form dialog menu".split())
+_NOT_TEXT = frozenset("button select label svg object audio video".split())
+_BLOCKS = _HEADINGS | _CONTAINERS | _FURNITURE | {"address", "details", "summary"}
 _BLOCKS |= set("p br hr pre blockquote ul ol li dl dt dd table caption tr th figure figcaption fieldset".split())
 _NEVER_OPEN = frozenset("html head body area base br col embed hr img input link meta param source track wbr".split())
 
@@ -61,18 +63,22 @@ _LEAST_WRAPPED_CHARS = 200
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``chars`` counts an element's text outside inner links and furniture, and ``lines`` its lines that stay.
+    """``chars`` counts an element's text outside inner links and furniture, and ``lines`` its lines outside furniture.
 
     Elements are numbered in page order, so those inside one have the next ``descendants`` numbers after its own.
-    ``block`` is the tag of the nearest block, be it the element itself or one around it.
+    ``block`` is the tag of the nearest block, be it the element itself or one around it. Likewise ``suspect`` is the
+    nearest that looks like ``furniture``, and ``doubts`` counts all such.
     """
 
     tag: str = ""
     classes: str = ""
     parent: "Element | None" = field(default=None, repr=False)
     container: "Element | None" = field(default=None, repr=False)
+    suspect: "Element | None" = field(default=None, repr=False)
     furniture: bool = False
+    unseen: bool = False
     in_link: bool = False
+    in_code: bool = False
     in_main: bool = False
     in_article: bool = False
     named_article: bool = False
@@ -80,6 +86,7 @@ class Element:
     heading: str = ""
     holds_title: bool = False
     holds_main: bool = False
+    doubts: int = 0
     chars: int = 0
     lines: int = 0
     number: int = 0
@@ -90,16 +97,25 @@ class Element:
 
 
 class Line(NamedTuple):
-    """``weight`` is the length of the text outside links, and ``container`` the element that lays the line out."""
+    """``weight`` is the length of the text outside links. A line is ``telltale`` if it reads like furniture."""
 
     text: str
     weight: int
-    heading: str
-    container: Element
+    element: Element
+    telltale: bool = False
+
+    @property
+    def heading(self) -> str:
+        return self.element.heading
+
+    @property
+    def container(self) -> Element:
+        """The element that lays the line out."""
+        return self.element.container
 
 
 def page_lines(page: str) -> list[Line]:
-    """The blocks of text outside furniture, in page order, with references decoded and white space collapsed."""
+    """All visible blocks of text in page order, with references decoded and white space collapsed."""
     elements, blocks = _parse(page)
     for element in reversed(elements[1:]):
         if not element.furniture or element.holds_title or element.holds_main:
@@ -108,26 +124,24 @@ def page_lines(page: str) -> list[Line]:
         element.parent.holds_title |= element.holds_title
         element.parent.holds_main |= element.holds_main
     for number, element in enumerate(elements[1:], 1):
-        element.number = number
-        # A form around the whole page, or a menu that was never closed, must not take the article with it.
+        # A form around the whole page, or a menu that was never closed, casts no doubt on the article.
         wraps_page = element.holds_title and element.chars > max(elements[0].chars / 2, _LEAST_WRAPPED_CHARS)
-        element.furniture = element.parent.furniture or (element.furniture and not (wraps_page or element.holds_main))
+        element.furniture &= not (wraps_page or element.holds_main)
+        element.number, element.doubts = number, element.parent.doubts + element.furniture
+        element.suspect = element if element.furniture else element.parent.suspect
 
-    found = []
+    lines = []
     for block in blocks:
-        shown = [(text, element) for text, element in block if not element.furniture]
-        text = " ".join("".join(text for text, _ in shown).split())
-        if text and not _ADVERT_LABEL.fullmatch(text):
-            element = shown[0][1]
-            found.append((Line(text, _weight(text, shown), element.heading, element.container), element))
-    lines = _without_comments(_without_teasers(found))
-    # On a page without containers, only its wording tells the footer from the text above it.
-    while lines and lines[-1].container is elements[0] and _COPYRIGHT_CLAIM.fullmatch(lines[-1].text):
-        lines.pop()
+        if text := " ".join("".join(text for text, _ in block).split()):
+            element = min((element for part, element in block if part.strip()), key=lambda element: element.doubts)
+            lines.append(Line(text, _weight(text, block), element))
+    labels = (number for number, line in enumerate(lines) if _ADVERT_LABEL.fullmatch(line.text))
+    for number in {*labels, *_teasers(lines), *_comments(lines), *_closing_claims(lines)}:
+        lines[number] = lines[number]._replace(telltale=True)
     for line in lines:
-        line.container.lines += 1
+        line.element.lines += not line.telltale
     for element in reversed(elements[1:]):
-        element.parent.lines += element.lines
+        element.parent.lines += 0 if element.furniture else element.lines
     return lines
 
 
@@ -139,39 +153,42 @@ def _weight(text: str, parts: list[tuple[str, Element]]) -> int:
     return max(len(text) - linked, 0)
 
 
-def _without_teasers(found: list[tuple[Line, Element]]) -> list[tuple[Line, Element]]:
-    """Drop the lines of nothing but links that stand among paragraphs without being one, or a heading, item or cell."""
-    with_paragraphs = {line.container for line, element in found if element.block == "p"}
-    loose = _CONTAINERS - {"td"}
-    return [
-        (line, element)
-        for line, element in found
-        if line.weight or line.heading or element.block not in loose or line.container not in with_paragraphs
-    ]
+def _teasers(lines: list[Line]) -> Iterator[int]:
+    """The lines of nothing but links that stand among paragraphs without being one, or a heading, item or cell."""
+    with_paragraphs = {line.container for line in lines if line.element.block == "p"}
+    for number, line in enumerate(lines):
+        if not (line.weight or line.heading) and line.container in with_paragraphs:
+            if line.element.block in _CONTAINERS - {"td"}:
+                yield number
+
 
+def _closing_claims(lines: list[Line]) -> Iterator[int]:
+    """On a page without containers, only its wording tells the footer from the text above it."""
+    for number, line in reversed(list(enumerate(lines))):
+        if not line.element.doubts:
+            if line.container.parent or not _COPYRIGHT_CLAIM.fullmatch(line.text):
+                return
+            yield number
 
-def _without_comments(found: list[tuple[Line, Element]]) -> list[Line]:
-    """Drop the lines from a subheading that announces comments to the end of the element around it.
+
+def _comments(lines: list[Line]) -> Iterator[int]:
+    """The lines from a subheading that announces comments to the end of the element around it.
 
     Comments come last there. If an ordinary heading of at least that rank follows, they were a section of the text.
     """
-    kept, comments, around = [], [], None
-    for line, element in found:
-        if comments and not around.holds(element):
-            comments = []
+    start, around = 0, None
+    for number, line in enumerate(lines):
+        if around and not around.holds(line.element):
+            yield from range(start, number)
+            around = None
         announces = line.heading > "h1" and _COMMENTS_HEADING.fullmatch(line.text)
-        if comments:
-            comments.append(line)
-            if "h1" <= line.heading <= comments[0].heading and not announces:
-                kept += comments
-                comments = []
-        elif announces and kept:
-            comments, around = [line], element
+        if around and "h1" <= line.heading <= lines[start].heading and not (announces or line.element.doubts):
+            around = None
+        elif announces and number and not around:
+            start, around = number, line.element
             while around.heading:
                 around = around.parent
-        else:
-            kept.append(line)
-    return kept
+    yield from range(start, len(lines) if around else 0)
 
 
 def _parse(page: str) -> tuple[list[Element], list[list[tuple[str, Element]]]]:
@@ -181,6 +198,8 @@ def _parse(page: str) -> tuple[list[Element], list[list[tuple[str, Element]]]]:
     elements, blocks, open_tags, position = [current], [[]], Counter(), 0
 
     def add_text(source: str) -> None:
+        if current.unseen:
+            return
         text = html.unescape(_OVERLONG_NUMBER.sub(r"&#\1", source)) if "&" in source else source
         blocks[-1].append((text, current))
         current.chars += 0 if current.in_link else len(text.strip())
@@ -216,11 +235,14 @@ def _parse(page: str) -> tuple[list[Element], list[list[tuple[str, Element]]]]:
 
 def _opened(tag: str, source: str, parent: Element) -> Element:
     attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+    invisible = "style" in attributes and _INVISIBLE.search(attributes["style"])
     element = Element(
         tag,
         attributes.get("class", ""),
         parent,
         furniture=_is_furniture(tag, attributes, parent),
+        unseen=parent.unseen or tag in _NOT_TEXT or "hidden" in attributes or bool(invisible),
+        in_code=parent.in_code or tag in ("pre", "code"),
         in_link=parent.in_link or (tag == "a" and "href" in attributes),
         in_main=parent.in_main or tag == "main",
         in_article=parent.in_article or tag == "article",
@@ -242,10 +264,11 @@ def _is_furniture(tag: str, attributes: dict[str, str], parent: Element) -> bool
     harmless = {"header"} if in_content else set()
     if (tag in _FURNITURE and tag not in harmless) or (tag == "article" and parent.in_article):
         return True
-    if not attributes:
+    if not attributes or parent.in_code:
         return False
-    if "hidden" in attributes or _INVISIBLE.search(attributes.get("style", "")):
-        return True
+    if tag == "section" and in_content and not _FURNITURE_NAMES.fullmatch(attributes.get("id", "")):
+        # The ids of a text's sections are made from their headings, and may hold any word.
+        attributes = attributes | {"id": ""}
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
     marks = set(_FURNITURE_NAMES.findall(_DESCRIPTIVE_NAMES.sub("", _CAMEL_HUMP.sub("-", names).lower())))
     return tag not in _HEADINGS and bool(marks - harmless)

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from cuverie.llm import queries
+from cuverie.llm import page_lines, queries
 from cuverie.llm.main_text import Stretch, extract_main_text, main_text, stretches
 from tests.llm.corpora import bag, prose
 
@@ -81,6 +81,60 @@ def test_blocks_are_decoded_and_joined(markup, text):
     assert main_text(markup) == text
 
 
+def paragraphs(start, end):
+    return "".join(f"<p>{prose(seed, 30)}</p>" for seed in range(start, end))
+
+
+# Pages of which every word outside the menu and the footer is article.
+ALL_ARTICLE = {
+    "wrap": f'<div class="content-sidebar-wrap"><article><h2>{TITLE}</h2>{paragraphs(0, 3)}</article></div>',
+    "form": f"<form><div><h2>{TITLE}</h2>{paragraphs(0, 3)}</div></form>",
+    "open": f'<h1>{TITLE}</h1><div class="post comments-open">{paragraphs(0, 3)}</div>',
+    "anchors": f'<article>{BODY}<section id="social-history">{paragraphs(0, 1)}</section>'
+    f'<section id="market-share"><h2>Share</h2>{paragraphs(1, 2)}</section></article>',
+    "code": f'<article>{BODY}<pre>x = 1 <span class="hljs-comment"># one</span></pre></article>',
+    "lead": f'<h1>{TITLE}</h1><div class="lead">{paragraphs(0, 2)}</div><div class="body">{paragraphs(2, 8)}</div>',
+    "long body": f'<div><h1>{TITLE}</h1><div class=a>{paragraphs(0, 2)}</div><div>{paragraphs(2, 22)}</div></div>',
+    "sections": f"<main><section id=a><h1>{TITLE}</h1>{paragraphs(0, 4)}</section><section class=b>{paragraphs(4, 6)}"
+    "</section></main>",
+    "table": f"<div>{BODY}<table><tr><th>Year<th>Yield<tr><td>2019<td>41<tr><td>2020<td>38</table></div>",
+    "source": f"<article>{BODY}<p><a href=/study>The study</a></p></article>",
+}
+
+
+@pytest.mark.parametrize("page", ALL_ARTICLE.values(), ids=ALL_ARTICLE)
+def test_no_name_costs_an_article_any_of_its_text(page):
+    found = main_text(f"<nav>{LINKS}</nav>{page}<footer>{NOTICE}</footer>")
+    assert found.split() == re.sub("<[^>]*>", " ", page).split()
+
+
+def test_a_linked_heading_after_an_advert_stays():
+    page = f'<article>{BODY}<aside>Buy</aside><h2><a href="#more">More</a></h2><p>{FIRST}</article>'
+    assert main_text(page) == f"{ARTICLE}\nMore\n{FIRST}"
+
+
+def test_the_window_sums_decide_and_the_first_of_equal_stretches_wins():
+    page = f'<div class="ad">{NOTICE}</div><article>{BODY}</article><footer>Imprint</footer>'
+    assert len(page_lines.page_lines(page)) == 6 and main_text(page) == ARTICLE
+    assert main_text(page, window=50) == f"{NOTICE}\n{ARTICLE}\nImprint"
+    assert main_text(LAYOUTS["split"], surge=10**6) == f"{TITLE}\n{FIRST}"
+    assert main_text("<div class=a><p>one<p>two</div><div class=b><p>six<p>ten</div>") == "one\ntwo"
+
+
+@given(st.lists(st.sampled_from([0, 0, 0, 3, 90]), max_size=30), st.integers(1, 5))
+def test_stretches_equal_plainly_summed_windows(weights, window):
+    padded, expected = [0] * window + weights + [0] * window, []
+    for top in range(len(padded) - window):
+        filled = [number - window for number in range(top, top + window) if padded[number]]
+        if filled and not any(padded[top - 1 : top - 1 + window]):
+            expected.append(Stretch(filled[0], 0, 0, 0))
+        if filled:
+            start, _, _, peak = expected[-1]
+            end, total = filled[-1] + 1, sum(padded[top : top + window])
+            expected[-1] = Stretch(start, end, sum(weights[start:end]), max(peak, total))
+    assert stretches(weights, ["same"] * len(weights), window) == expected
+
+
 def test_an_article_about_comments_stays_whole():
     sections = f"<h1>Comments</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>Response</h2><p>{LAST}"
     assert main_text(f"<article>{sections}") == "\n".join(["Comments", FIRST, "Comments", SECOND, "Response", LAST])
@@ -118,6 +172,12 @@ def test_every_page_gets_a_row(spark):
     assert extract_main_text(pages.where("page_id = 9")).collect() == []
 
 
+def test_the_sample_articles_need_no_list_of_names_or_tags(sample, monkeypatch):
+    expected = {page: main_text(page) for (page,) in sample[1].sql("SELECT html FROM pages").fetchall()}
+    monkeypatch.setattr(page_lines, "_is_furniture", lambda *_: False)
+    assert {page: main_text(page) for page in expected} == expected
+
+
 def test_the_query_finds_each_sample_article_even_without_the_names_of_its_parts(spark, sample):
     folder, tables = sample
     expected = []
