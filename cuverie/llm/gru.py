@@ -1,12 +1,17 @@
-"""A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of a batch of windows.
+"""A bidirectional gated recurrent network (Cho et al., 2014) that labels every byte of whole texts.
 
 ``windows`` are always bytes with a row per position and a column per window. The two directions run in the same array
 operations, along a leading axis, the second of them over the reversed windows.
 
+A long text would be slow to follow byte by byte, so texts are laid end to end and cut into lanes that run side by side.
+Then each lane starts again from the state that its neighbour ended in, until it rejoins its earlier course. That takes
+a few dozen bytes, since the network forgets; if it didn't, the lanes would be run again until all agree.
+
 Gates and candidates are squashed by the softsign x / (1 + |x|) (Glorot and Bengio, 2010). It is plain arithmetic, while
 tanh would take most of the time on processors for which numpy has no fast one.
 """
 
+import math
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +20,11 @@ import numpy as np
 _DIRECTIONS, _GATES, _SYMBOLS = 2, 3, 256
 _TABLE_STARTS = _SYMBOLS * np.arange(_GATES * _DIRECTIONS).reshape(_GATES, _DIRECTIONS, 1)
 
+# Lanes compare their state with the earlier course this often, and have rejoined it if only rounding tells them apart.
+_CHECK_EVERY, _ROUNDING = 16, 1e-6
+_MOST_LANES = 384
+_VOTES_AT_ONCE = 1 << 22
+
 
 class _Step(NamedTuple):
     previous: np.ndarray
@@ -44,17 +54,31 @@ class BiGru(NamedTuple):
         recurrent, output = drawn(0.1, _GATES, _DIRECTIONS, hidden, hidden), drawn(0.3, _DIRECTIONS, classes, hidden)
         return cls(inputs, recurrent, output, drawn(0, classes, 1))
 
-    def probabilities(self, windows: np.ndarray) -> np.ndarray:
-        """The probability of each class, by position, class and window."""
-        votes = np.empty((len(windows), *self.output.shape[:2], windows.shape[1]), self.output.dtype)
-        for vote, step in zip(votes, self._steps(windows)):
-            np.matmul(self.output, step.state.swapaxes(1, 2), out=vote)
-        return self._softmax(votes)
-
-    def gradients(self, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> "BiGru":
-        """Backpropagation through time of the cross-entropy with each window's label, weighted per position."""
-        previous, reset, keep, recalled, candidate, states = map(np.stack, zip(*self._steps(windows)))
-        errors = self._softmax(self.output @ states.swapaxes(2, 3))
+    def probabilities(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """For the texts that meet at those offsets, the probabilities by class and byte, in bounded parts."""
+        size, carried = max(1, _VOTES_AT_ONCE // len(self.bias)), self.blank_states(1)[:, 0]
+        parts = [(data[start : start + size], offsets - start) for start in range(0, len(data), size)]
+        # The second direction needs to know first in what state it will reach each part from behind.
+        from_behind = [carried[1]]
+        for part in parts[:0:-1]:
+            from_behind.append(self._in_lanes(*part, np.stack([carried[0], from_behind[-1]]))[1][1])
+        for part in parts:
+            chances, carried = self._in_lanes(*part, np.stack([carried[0], from_behind.pop()]))
+            yield chances
+
+    def blank_states(self, windows: int) -> np.ndarray:
+        return np.zeros((_DIRECTIONS, windows, self.inputs.shape[-1]), self.inputs.dtype)
+
+    def gradients(self, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray, carried: np.ndarray) -> "BiGru":
+        """Backpropagation through time of the cross-entropy with each window's label, weighted per position.
+
+        The windows start from the ``carried`` states, which are then overwritten with those that they end in.
+        """
+        steps = self._steps(_both_ways(windows), carried)
+        previous, reset, keep, recalled, candidate, states = map(np.stack, zip(*steps))
+        carried[:] = states[-1]
+        votes = self.output @ states.swapaxes(2, 3)
+        errors = _softmax(votes[:, 0] + votes[::-1, 1] + self.bias)
         errors[:, labels, np.arange(len(labels))] -= 1
         errors = _both_ways(errors * weights[:, None])
         from_output = errors.swapaxes(2, 3) @ self.output
@@ -63,12 +87,12 @@ class BiGru(NamedTuple):
         via_candidate = (1 - keep) * (1 - np.abs(candidate)) ** 2
         via_reset, via_keep = via_candidate * recalled * _gate_slope(reset), (previous - candidate) * _gate_slope(keep)
         to_recurrent = np.stack([via_reset, via_keep, via_candidate * reset], axis=1)
-        backwards, carried = self.recurrent.swapaxes(2, 3).copy(), 0
+        backwards, from_later = self.recurrent.swapaxes(2, 3).copy(), 0
         for position in reversed(range(len(windows))):
-            to_state = carried + from_output[position]
+            to_state = from_later + from_output[position]
             to_recurrent[position] *= to_state
             via_candidate[position] *= to_state
-            carried = to_state * keep[position] + (to_recurrent[position] @ backwards).sum(axis=0)
+            from_later = to_state * keep[position] + (to_recurrent[position] @ backwards).sum(axis=0)
 
         to_inputs = np.concatenate([to_recurrent[:, :2], via_candidate[:, None]], axis=1)
         hidden = self.inputs.shape[-1]
@@ -80,12 +104,40 @@ class BiGru(NamedTuple):
             errors[:, 0].sum(axis=(0, 2))[:, None],
         )
 
-    def _steps(self, windows: np.ndarray) -> Iterator[_Step]:
+    def _in_lanes(self, data: np.ndarray, offsets: np.ndarray, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probabilities for some bytes, given each direction's state on entering them; and those on leaving."""
+        length = _CHECK_EVERY * math.ceil(max(len(data) / _MOST_LANES, math.sqrt(len(data))) / _CHECK_EVERY)
+        lanes, bounds = math.ceil(len(data) / length), np.zeros(len(data) + 1, bool)
+        bounds[offsets[(offsets >= 0) & (offsets <= len(data))]] = True
+
+        def laid_out(*directions: np.ndarray) -> np.ndarray:
+            padded = np.pad(directions, [(0, 0), (0, lanes * length - len(data))])
+            return padded.reshape(_DIRECTIONS, lanes, length).transpose(2, 0, 1).copy()
+
+        symbols, ends_text = laid_out(data, data[::-1]), laid_out(bounds[1:], bounds[-2::-1])
+        votes = np.empty((length, *self.output.shape[:2], lanes), self.output.dtype)
+        last, course = self.blank_states(lanes), {}
+        for _ in range(lanes):
+            first = np.concatenate([entering[:, None], last[:, :-1]], axis=1)
+            for position, (*_, state) in enumerate(self._steps(symbols, first)):
+                np.matmul(self.output, state.swapaxes(1, 2), out=votes[position])
+                state[ends_text[position]] = 0
+                if position == (len(data) - 1) % length:
+                    leaving = state[:, -1]
+                if (position + 1) % _CHECK_EVERY == 0:
+                    if rejoined := position in course and np.abs(state - course[position]).max() <= _ROUNDING:
+                        break
+                    course[position] = last = state
+            if rejoined:
+                break
+        forward, backward = votes.transpose(1, 2, 3, 0).reshape(*self.output.shape[:2], -1)[..., : len(data)]
+        return _softmax(forward + backward[:, ::-1] + self.bias), leaving
+
+    def _steps(self, both_ways: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
         # A gate is (1 + softsign(x / 2)) / 2, as steep at 0 as the logistic function. The weights take the halving.
         halves = np.array([0.5, 0.5, 1], self.inputs.dtype).reshape(_GATES, 1, 1, 1)
         table, recurrent = (self.inputs * halves).reshape(-1, self.inputs.shape[-1]), self.recurrent * halves
-        state = np.zeros((_DIRECTIONS, windows.shape[1], table.shape[1]), table.dtype)
-        for symbols in _both_ways(windows):
+        for symbols in both_ways:
             gates, recalled, previous = table.take(symbols + _TABLE_STARTS, axis=0), state @ recurrent, state
             switches, (reset, keep, candidate) = gates[:2], gates
             switches += recalled[:2]
@@ -99,12 +151,12 @@ class BiGru(NamedTuple):
             state += candidate
             yield _Step(previous, reset, keep, recalled[2], candidate, state)
 
-    def _softmax(self, votes: np.ndarray) -> np.ndarray:
-        logits = votes[:, 0] + votes[::-1, 1]
-        logits += self.bias
-        logits -= logits.max(axis=1, keepdims=True)
-        odds = np.exp(logits, out=logits)
-        return np.divide(odds, odds.sum(axis=1, keepdims=True), out=odds)
+
+def _softmax(logits: np.ndarray) -> np.ndarray:
+    """Turn the logits into probabilities along the last axis but one."""
+    logits -= logits.max(axis=-2, keepdims=True)
+    odds = np.exp(logits, out=logits)
+    return np.divide(odds, odds.sum(axis=-2, keepdims=True), out=odds)
 
 
 def _squash(values: np.ndarray) -> None:

@@ -1,7 +1,7 @@
 """Telling a document's language with a bidirectional recurrent network over its bytes.
 
-A text, with A-Z in lower case, is cut into windows of 64 bytes, so that texts of any length run side by side in arrays
-of a fixed size. The network labels every byte of every window, and a document's probabilities are the mean over them.
+The network reads each whole text in both directions, with A-Z in lower case. It labels every byte, and a document's
+probabilities are the mean over them.
 """
 
 from dataclasses import dataclass
@@ -19,20 +19,19 @@ from cuverie.llm.gru import BiGru
 UNDETERMINED = "und"
 MOST_LANGUAGES = 1024
 
-_WINDOW_BYTES = 64
-_WINDOWS_PER_STEP, _WINDOWS_AT_ONCE = 48, 512
+_WINDOW_BYTES, _WINDOWS_PER_STEP = 64, 48
+_CHUNK_BYTES = 3 << 18
 
 
 @dataclass(frozen=True)
 class Training:
-    """The network is fitted on at most ``sample_rows`` rows, in like numbers per language as far as those go.
+    """The network is fitted on at most ``sample_rows`` whole texts, in like numbers per language as far as those go.
 
-    Each gives at most ``windows_per_row`` windows, spaced evenly over its whole text. ``hidden`` is the size of the
-    state in each direction.
+    It learns from every byte of them, with gradients that reach over windows of 64 bytes. Windows are repeated where
+    a language has few, or where they would fill fewer than ``steps``. ``hidden`` is the size of each direction's state.
     """
 
-    sample_rows: int = 8192
-    windows_per_row: int = 8
+    sample_rows: int = 512
     hidden: int = 16
     steps: int = 300
     seed: int = 0
@@ -51,19 +50,23 @@ def train_language_identifier(docs: DataFrame, training: Training = Training())
     if not len(sample):
         return LanguageIdentifier([], None)
     languages, labels = np.unique(sample["lang"].to_numpy(), return_inverse=True)
-    windows, filled, rows = _windows(sample["excerpt"].combine_chunks())
+    windows, filled, rows = _windows(sample["text"].combine_chunks())
     labels, generator = labels[rows], np.random.default_rng(training.seed)
     network = BiGru.random(training.hidden, len(languages), generator)
-    # Every language is drawn equally often, however few its windows.
-    chances = 1 / (len(languages) * np.bincount(labels)[labels])
-    draws = iter(generator.choice(len(labels), (training.steps, _WINDOWS_PER_STEP), p=chances))
+    share = max(len(labels), training.steps * _WINDOWS_PER_STEP) // len(languages)
+    by_language = (generator.permutation(np.flatnonzero(labels == label)) for label in range(len(languages)))
+    order = generator.permutation(np.concatenate([np.resize(own, max(share, len(own))) for own in by_language]))
+    steps = -(-len(order) // _WINDOWS_PER_STEP)
+    # Every other window starts in the state that an unrelated one ended in, so the network learns to follow a change.
+    draws, carried = iter(np.resize(order, (steps, _WINDOWS_PER_STEP))), network.blank_states(_WINDOWS_PER_STEP)
 
     def gradients() -> BiGru:
         drawn = next(draws)
         weights = filled[:, drawn].astype(np.float32)
-        return network.gradients(windows[:, drawn], labels[drawn], weights / weights.sum())
+        carried[:, ::2] = 0
+        return network.gradients(windows[:, drawn], labels[drawn], weights / weights.sum(), carried)
 
-    adam.minimise(network, gradients, training.steps, rate=0.03)
+    adam.minimise(network, gradients, steps, rate=0.03)
     return LanguageIdentifier(languages.tolist(), network)
 
 
@@ -75,7 +78,7 @@ def identify_languages(docs: DataFrame, model: LanguageIdentifier) -> DataFrame:
     one by one, repeated or not, and other columns pass through unless a result has their name.
     """
     results = "lang_pred string, score double, lang_share double"
-    return batches.with_computed(docs, "text", results, lambda texts: _identify(texts, model))
+    return batches.with_computed(docs, "text", results, lambda texts: _identify(texts, model), _CHUNK_BYTES)
 
 
 def _sample(labelled: DataFrame, training: Training) -> pa.Table:
@@ -85,18 +88,9 @@ def _sample(labelled: DataFrame, training: Training) -> pa.Table:
     # Scaled by its language's size, a row's luck is about its rank in a shuffle of that language.
     luck = f"pmod(xxhash64({training.seed}, doc_id, text), {1 << 52}) / {1 << 52}"
     size = switch("lang", {language: f"{rows}L" for language, rows in sizes}, "0")
-    excerpt = _spaced_windows(training.windows_per_row)
-    ranked = labelled.selectExpr(f"{luck} * {size} AS rank", "lang", f"{excerpt} AS excerpt")
+    ranked = labelled.selectExpr(f"{luck} * {size} AS rank", "lang", "text")
     wanted = ranked.where(f"rank < {max(32, training.sample_rows // max(1, len(sizes)))}")
-    return wanted.orderBy("rank", "lang", "excerpt").limit(training.sample_rows).toArrow()
-
-
-def _spaced_windows(count: int) -> str:
-    """A window from each of ``count`` equal parts of ``text``, joined; all its bytes if they fill no more."""
-    part = f"greatest(octet_length(text) div {count}, {_WINDOW_BYTES})"
-    first = f"1 + pmod(hash(text), {part} - {_WINDOW_BYTES} + 1)"
-    window = f"substring(binary(text), {first} + number * {part}, {_WINDOW_BYTES})"
-    return f"aggregate(sequence(0, {count - 1}), X'', (joined, number) -> concat(joined, {window}))"
+    return wanted.orderBy("rank", "lang", "text").limit(training.sample_rows).toArrow()
 
 
 def _windows(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -117,14 +111,12 @@ def _identify(texts: pa.Array, model: LanguageIdentifier) -> list:
     pooled, labelled = np.zeros((2, len(texts), len(names)))
     if model.network:
         lettered = np.flatnonzero(pc.match_substring_regex(texts, r"\pL").fill_null(False))
-        windows, filled, owners = _windows(texts.take(lettered))
-        rows = lettered[owners]
-        for start in range(0, len(rows), _WINDOWS_AT_ONCE):
-            part = slice(start, start + _WINDOWS_AT_ONCE)
-            chances, counted = model.network.probabilities(windows[:, part].copy()), filled[:, None, part].copy()
-            labels = (chances == chances.max(axis=1, keepdims=True)) & counted
-            np.add.at(pooled[:, 1:], rows[part], (chances * counted).sum(axis=0).T)
-            np.add.at(labelled[:, 1:], rows[part], labels.sum(axis=0).T)
+        data, offsets = batches.as_bytes(pc.ascii_lower(texts.take(lettered)))
+        for chances in model.network.probabilities(data, offsets):
+            bounds, offsets = offsets.clip(0, chances.shape[1]), offsets - chances.shape[1]
+            present = np.flatnonzero(np.diff(bounds))
+            for table, values in ((pooled, chances), (labelled, chances == chances.max(axis=0))):
+                table[lettered[present], 1:] += np.add.reduceat(values, bounds[present], axis=1, dtype=np.float64).T
     best = pooled.argmax(axis=1)
     shares = (table[np.arange(len(texts)), best] / np.maximum(table.sum(axis=1), 1) for table in (pooled, labelled))
     return [names.take(best), *shares]
