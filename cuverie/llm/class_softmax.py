@@ -1,10 +1,11 @@
 """The output layer of the language model: a class-factored softmax over hashed sparse features.
 
-A leaf is predicted in three steps of 16 choices each: its class, its subclass and its place there. Each step is a
-maximum-entropy model whose logits are the log prior of the choices plus one row of weights per feature. The row is
+A leaf is predicted in steps of 16 choices each, usually three: its class, its subclass and its place there. Each step
+is a maximum-entropy model whose logits are the log prior of the choices plus one row of weights per feature. The row is
 found by hashing the feature with the choices made so far, so the table has a fixed size (Mikolov et al., 2011).
 """
 
+import math
 from typing import NamedTuple
 
 import numpy as np
@@ -16,25 +17,30 @@ LEAVES = WIDTH**LEVELS
 _BATCH_TOKENS = 1024
 _MOST_LOGIT = 40
 
-# Per level, how many leaves lie below one choice and the number of its first node.
-_SPANS = (WIDTH ** np.arange(LEVELS - 1, -1, -1))[:, None]
-_FIRST_NODES = ((WIDTH ** np.arange(LEVELS) - 1) // (WIDTH - 1))[:, None]
-_NODES = _FIRST_NODES + np.arange(LEAVES) // (_SPANS * WIDTH)
-_CHOICES = np.arange(LEAVES) // _SPANS % WIDTH
+# The typical share of the way to its best value that a row of weights goes per unit of step size.
+_PULL = 0.25
 
 
 class ClassSoftmax(NamedTuple):
-    """``features`` are always an array with a row per kind of feature and a column per token, holding hashes."""
+    """``features`` are always an array with a row per kind of feature and a column per token, holding hashes.
+
+    ``nodes`` and ``choices`` give, per level and leaf, the node that the way to the leaf passes and the choice there.
+    """
 
     log_priors: np.ndarray
     weights: np.ndarray
+    nodes: np.ndarray
+    choices: np.ndarray
 
     @classmethod
     def untrained(cls, masses: np.ndarray, table_bits: int) -> "ClassSoftmax":
         """The model that gives each leaf its share of the ``masses``, whatever the features."""
-        below = np.concatenate([masses.reshape(-1, WIDTH, span).sum(axis=2) for span in _SPANS.ravel()]) + 1e-30
+        nodes_per_level = WIDTH ** np.arange(round(math.log(len(masses), WIDTH)))[:, None]
+        leaves, spans = np.arange(len(masses)), nodes_per_level[::-1]
+        nodes = (nodes_per_level - 1) // (WIDTH - 1) + leaves // (spans * WIDTH)
+        below = np.concatenate([masses.reshape(-1, WIDTH, span).sum(axis=2) for span in spans.ravel()]) + 1e-30
         log_priors = np.log(below / below.sum(axis=1, keepdims=True)).astype(np.float32)
-        return cls(log_priors, np.zeros((1 << table_bits, WIDTH), np.float32))
+        return cls(log_priors, np.zeros((1 << table_bits, WIDTH), np.float32), nodes, leaves // spans % WIDTH)
 
     def working_copy(self) -> "ClassSoftmax":
         """A copy in which each row of weights fills one cache line. Arrow aligns its memory so, and numpy doesn't."""
@@ -47,7 +53,7 @@ class ClassSoftmax(NamedTuple):
         for batch in _batches(len(leaves)):
             odds, chosen = self._odds(self._rows(features[:, batch], leaves[batch]), leaves[batch])
             steps = odds.take(chosen) / (odds @ np.ones(WIDTH, np.float32))
-            result[batch] = np.log10(steps.reshape(LEVELS, -1).prod(axis=0, dtype=np.float64))
+            result[batch] = np.log10(steps.reshape(len(self.nodes), -1).prod(axis=0, dtype=np.float64))
         return result
 
     def learn(self, features: np.ndarray, leaves: np.ndarray, visits: np.ndarray, rate: float) -> None:
@@ -75,17 +81,22 @@ class ClassSoftmax(NamedTuple):
 
     def _rows(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """Per kind of feature, the row of weights for each step of each token."""
-        rows = (features[:, None] + _NODES.take(leaves, axis=1)) & (len(self.weights) - 1)
+        rows = (features[:, None] + self.nodes.take(leaves, axis=1)) & (len(self.weights) - 1)
         return rows.reshape(len(features), -1)
 
     def _odds(self, rows: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The unnormalised probabilities of each step's choices, and the flat positions of the right ones."""
-        logits = self.log_priors.take(_NODES.take(leaves, axis=1).ravel(), axis=0)
+        logits = self.log_priors.take(self.nodes.take(leaves, axis=1).ravel(), axis=0)
         for used in rows:
             logits += self.weights.take(used, axis=0)
-        chosen = WIDTH * np.arange(len(logits)) + _CHOICES.take(leaves, axis=1).ravel()
+        chosen = WIDTH * np.arange(len(logits)) + self.choices.take(leaves, axis=1).ravel()
         return np.exp(logits.clip(-_MOST_LOGIT, _MOST_LOGIT, out=logits), out=logits), chosen
 
 
+def progress(visits: np.ndarray, rate: float) -> np.ndarray:
+    """About what share of the way to its best value ``learn`` takes a row with that many uses."""
+    return -np.expm1(-_PULL * rate * visits / np.sqrt(visits + 16))
+
+
 def _batches(tokens: int) -> list[slice]:
     return [slice(start, start + _BATCH_TOKENS) for start in range(0, tokens, _BATCH_TOKENS)]

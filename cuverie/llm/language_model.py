@@ -10,6 +10,7 @@ vocabulary has no limit, and training starts from a unigram model with 0.1 added
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +23,9 @@ from cuverie.functions.sql import exprs, named
 from cuverie.llm import batches
 from cuverie.llm.array_sums import summed
 from cuverie.llm.batches import Words
-from cuverie.llm.class_softmax import LEAVES, WIDTH, ClassSoftmax
+from cuverie.llm.class_softmax import LEAVES, LEVELS, WIDTH, ClassSoftmax, progress
 from cuverie.operators.groups import lookup, without_broadcast
-from cuverie.workspace import materialize, measured
+from cuverie.workspace import materialize, measured, output_folder
 
 # No word is empty, so this can't be mistaken for one.
 END = ""
@@ -40,11 +41,12 @@ _GRAIN = 1 / 256
 
 @dataclass(frozen=True)
 class Training:
-    """The documents are dealt at random to ``syncs`` turns, and each turn's to shards of about ``tokens_per_shard``.
+    """The documents are dealt at random to turns, and each turn's to shards of about ``tokens_per_shard``.
 
-    In a turn, every shard follows the gradient from the same weights, and then their changes are averaged. Each
-    document is learned from exactly once. ``common_tokens`` bounds the counts that are sent to every task; the others
-    are joined, with the same result.
+    In a turn, every shard follows the gradient from the same weights, and then their changes are combined. There are
+    ``syncs`` turns, or as many more as keep a turn within ``most_shards``. Each document is learned from exactly once.
+    The ``own_leaves`` commonest tokens are predicted singly. ``common_tokens`` bounds the counts that are sent to every
+    task; the others are joined, with the same result.
     """
 
     table_bits: int = 18
@@ -52,6 +54,7 @@ class Training:
     tokens_per_shard: int = 2_000_000
     most_shards: int = 8192
     rate: float = 0.6
+    own_leaves: int = LEAVES - _SHARED_LEAVES
     common_tokens: int = 1 << 18
 
 
@@ -104,12 +107,17 @@ def train_language_model(docs: DataFrame, training: Training = Training()) -> La
     parts = docs.select("text").mapInArrow(_count_tokens, "token string, ending long, uses long")
     counts = parts.groupBy("token", "ending").agg(*named(uses="sum(uses)"))
     counts, totals = measured(counts, tokens="coalesce(sum(uses), 0)", kinds="count(*)")
-    vocabulary = _vocabulary(counts, training.common_tokens)
+    vocabulary = _vocabulary(counts, training.common_tokens, training.own_leaves)
     softmax = ClassSoftmax.untrained(vocabulary.leaves.masses, training.table_bits)
-    shards = min(1 + totals["tokens"] // (training.syncs * training.tokens_per_shard), training.most_shards)
-    dealt = docs.selectExpr("xxhash64(doc_id, text) AS luck", "text")
-    for turn in range(training.syncs):
-        share = dealt.where(f"pmod(luck, {training.syncs}) = {turn}")
+    turns = max(training.syncs, 1 + totals["tokens"] // (training.most_shards * training.tokens_per_shard))
+    shards = 1 + totals["tokens"] // (turns * training.tokens_per_shard)
+    dealt = docs.selectExpr("xxhash64(doc_id, text) AS luck", "text").withColumns(exprs(turn=f"pmod(luck, {turns})"))
+    if turns > training.syncs:
+        # Stored with a folder per turn, the texts are read once however many turns there are.
+        dealt.write.parquet(path := output_folder(docs.sparkSession), partitionBy="turn")
+        dealt = docs.sparkSession.read.schema(dealt.schema).parquet(path)
+    for turn in range(turns):
+        share = dealt.where(f"turn = {turn}")
         share = share.repartitionById(shards, F.hash("luck")).sortWithinPartitions("luck")
         softmax = _improved(softmax, vocabulary.leaves, share.select("text"), training.rate / math.sqrt(1 + turn))
     return LanguageModel(counts, totals["tokens"], totals["kinds"], vocabulary, softmax)
@@ -176,7 +184,7 @@ def _count_tokens(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"token": distinct, "ending": _ending_groups(distinct), "uses": np.bincount(codes)})
 
 
-def _vocabulary(counts: DataFrame, most_tokens: int) -> Vocabulary:
+def _vocabulary(counts: DataFrame, most_tokens: int, own_leaves: int) -> Vocabulary:
     """Collect at most ``most_tokens`` of the commonest tokens, and number the leaves by falling mass.
 
     The tokens are taken in whole bands of like counts, of which there are a few hundred, so nothing needs sorting.
@@ -191,19 +199,24 @@ def _vocabulary(counts: DataFrame, most_tokens: int) -> Vocabulary:
     shared = np.full(_SHARED_LEAVES, SMOOTHING)
     for ending, uses, kinds in counts.groupBy("ending").agg(F.sum("uses"), F.count("*")).collect():
         shared[ending] += uses + SMOOTHING * kinds
-    owners = common.slice(0, LEAVES - _SHARED_LEAVES)
+    owners = common.slice(0, own_leaves)
     own = owners["uses"].to_numpy() + SMOOTHING
     np.subtract.at(shared, owners["ending"].to_numpy(), own)
-    masses = np.concatenate([shared, own, np.zeros(LEAVES - len(shared) - len(own))])
+    levels = next(levels for levels in count(LEVELS) if WIDTH**levels >= len(shared) + len(own))
+    masses = np.concatenate([shared, own, np.zeros(WIDTH**levels - len(shared) - len(own))])
     by_mass = np.argsort(-masses, kind="stable")
-    shared_leaves, own_leaves, _ = np.split(np.argsort(by_mass), [len(shared), len(shared) + len(own)])
-    leaves = Leaves(pa.array(owners["token"].to_pylist(), pa.string()), own_leaves, shared_leaves, masses[by_mass])
+    by_ending, by_owner, _ = np.split(np.argsort(by_mass), [len(shared), len(shared) + len(own)])
+    leaves = Leaves(pa.array(owners["token"].to_pylist(), pa.string()), by_owner, by_ending, masses[by_mass])
     hashes, order = np.unique(batches.word_hashes(common["token"].combine_chunks()), return_index=True)
     return Vocabulary(leaves, hashes, common["token"].take(order).combine_chunks(), common["uses"].to_numpy()[order])
 
 
 def _improved(softmax: ClassSoftmax, leaves: Leaves, shards: DataFrame, rate: float) -> ClassSoftmax:
-    """Train a copy on each partition, and move each row of weights by its mean change in the copies that used it."""
+    """Train a copy on each partition, and combine the changes into about the one that a single pass would have made.
+
+    A row that every copy used often is near its best value in each, and moves by their mean. The changes of a seldom
+    used row add up. Both follow from scaling their sum by the ``progress`` of all uses over that of the single copies.
+    """
 
     def train_shard(rows: Iterator[pa.RecordBatch]) -> np.ndarray:
         local, visits = softmax.working_copy(), np.zeros(len(softmax.weights), np.int64)
@@ -211,10 +224,12 @@ def _improved(softmax: ClassSoftmax, leaves: Leaves, shards: DataFrame, rate: fl
             tokens = _tokens(texts)
             features = _features(tokens, batches.word_hashes(tokens.distinct))
             local.learn(features, leaves.of(tokens.distinct)[tokens.codes], visits, rate)
-        return np.column_stack([np.rint((local.weights - softmax.weights) / _GRAIN), visits > 0]).astype(np.int32)
+        changes = np.column_stack([local.weights - softmax.weights, progress(visits, rate).astype(np.float32)])
+        return np.column_stack([np.rint(changes / _GRAIN).astype(np.int32), visits.astype(np.int32)])
 
-    total = summed(shards, train_shard, (len(softmax.weights), WIDTH + 1))
-    change = _GRAIN * total[:, :WIDTH] / np.maximum(total[:, WIDTH:], 1)
+    total = summed(shards, train_shard, (len(softmax.weights), WIDTH + 2))
+    changes, made, visits = np.split(total, [WIDTH, WIDTH + 1], axis=1)
+    change = changes * (progress(visits, rate) / np.maximum(made, 1))
     return softmax._replace(weights=softmax.weights + change.astype(np.float32))
 
 

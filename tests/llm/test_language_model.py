@@ -4,9 +4,10 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cuverie.llm import queries
+from cuverie.llm import batches, language_model, queries
 from cuverie.llm.class_softmax import LEAVES, ClassSoftmax
 from cuverie.llm.language_model import Training, score_texts, train_language_model
 from tests.llm.corpora import AWKWARD, document, documents, lowered, words_of
@@ -68,6 +69,41 @@ def test_counts_are_exact_whether_sent_or_joined(spark, common_tokens):
     assert all(-math.inf < row.score < 0 for row in found)
 
 
+def plain_score(model, counts, text):
+    """The log10 probability of a text, one token and one choice at a time."""
+    split, (softmax, leaves) = language_model._tokens(pa.array([text])), (model.softmax, model.vocabulary.leaves)
+    features, total = language_model._features(split, batches.word_hashes(split.distinct)).T.tolist(), 0
+    for token, hashes in zip(tokens(text), features, strict=True):
+        (leaf,), node = leaves.of(pa.array([token or ""])).tolist(), 0
+        for digit in f"{leaf:0{len(softmax.nodes)}x}":
+            rows = [softmax.weights[(feature + node) % len(softmax.weights)] for feature in hashes]
+            odds = np.exp(softmax.log_priors[node] + sum(rows), dtype=float)
+            total, node = total + math.log10(odds[int(digit, 16)] / odds.sum()), 16 * node + 1 + int(digit, 16)
+        total += math.log10((counts[token] + 0.1) / leaves.masses[leaf])
+    return total
+
+
+@pytest.mark.parametrize(("own_leaves", "levels"), [(40, 3), (3000, 4)])
+def test_a_score_is_the_product_of_each_token_s_choices(own_leaves, levels, spark):
+    texts = [*map(skipping_text, range(20)), " ".join(map(str, range(3000)))]
+    training = Training(table_bits=14, syncs=1, tokens_per_shard=2000, most_shards=2, own_leaves=own_leaves)
+    model, scored = train_language_model(documents(spark, texts), training), [f"{skipping_text(99)} 17 unseen", ""]
+    counts = Counter(token for text in texts for token in tokens(text))
+    found = [row.score for row in sorted(score_texts(documents(spark, scored), model).collect())]
+    assert found == pytest.approx([plain_score(model, counts, text) for text in scored], rel=1e-5)
+    assert len(model.softmax.nodes) == levels and model.softmax.weights.any()
+
+
+def test_many_shards_learn_about_as_much_as_one(spark, sample):
+    docs, perplexities = spark.read.parquet(f"{sample[0]}/documents.parquet"), []
+    for tokens_per_shard in (10**9, 7500):
+        training = Training(table_bits=16, tokens_per_shard=tokens_per_shard)
+        model = train_language_model(docs.where("doc_id % 10 > 0"), training)
+        scored = score_texts(docs.where("doc_id % 10 = 0"), model)
+        perplexities += scored.selectExpr("pow(10, -sum(score) / sum(n_tokens))").first()
+    assert 1 + model.train_tokens // (3 * 7500) >= 16 and perplexities[1] < 1.1 * perplexities[0]
+
+
 def test_a_model_of_no_rows_still_scores(spark):
     model = train_language_model(documents(spark, []), SMALL)
     (row,) = score_texts(documents(spark, ["new words"]), model).collect()
