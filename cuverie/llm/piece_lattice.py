@@ -2,13 +2,17 @@
 
 For a unigram model the best path has the greatest sum of scores. For a BPE model it is the one path on which merging
 would leave every two neighbouring pieces as they are, which is exactly what merging the whole text would give.
+
+A text is indexed and relaxed in overlapping spans, with the path carried from one to the next. So a run of any length
+without a word boundary takes a few bytes of memory per byte, and gets the same ids.
 """
 
 import math
-from collections.abc import Iterable
+from array import array
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 
 from cuverie.llm import batches
@@ -19,6 +23,10 @@ SEPARATOR = 0xFF
 
 _ID_BITS = 22
 _MOST_REMEMBERED_PAIRS = 1 << 19
+_SPAN_BYTES = 1 << 17
+
+# This far into their words, the positions of all words are relaxed together. Few words are longer.
+_COMMON_DEPTH = 32
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -50,13 +58,23 @@ class Segmenter:
 
     def segment(self, text: np.ndarray) -> np.ndarray:
         """The ids of the pieces of a text that is not empty."""
-        relax = self._relax_scores if self.stable_pairs is None else self._relax_pairs
-        last_pieces = relax(zip(*map(memoryview, self.edges(text))), len(text))
-        path, position, lengths = [], len(text), self.lengths.tolist()
+        last_pieces = np.full(len(text) + 1, -1, np.int32)
+        last_pieces[0] = self.byte_ids[SEPARATOR]
+        totals = np.zeros(len(text) + 1 if self.stable_pairs is None else 0)
+        for start in range(0, len(text), _SPAN_BYTES):
+            origin = max(start - self.width, 0)
+            span = text[origin : start + _SPAN_BYTES + self.width]
+            edges = self.edges(span)
+            own = slice(*np.searchsorted(edges[1], [start - origin, start - origin + _SPAN_BYTES], side="right"))
+            if self.stable_pairs is None:
+                self._relax_scores(*(values[own] for values in edges), last_pieces[origin:], totals[origin:])
+            else:
+                self._relax_pairs(*(values[own] for values in edges), last_pieces[origin:], _depths(span))
+        path, position, lengths, last = array("i"), len(text), self.lengths.tolist(), memoryview(last_pieces)
         while position:
-            path.append(last_pieces[position])
-            position -= lengths[path[-1]]
-        return np.array(path[::-1], np.int32)
+            path.append(piece := last[position])
+            position -= lengths[piece]
+        return np.frombuffer(path, np.int32)[::-1]
 
     def edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The start, end and id of each occurrence of a piece, by end and then start. Bytes in none stand alone."""
@@ -75,21 +93,41 @@ class Segmenter:
         ends, pieces = keys >> 32, keys & (1 << _ID_BITS) - 1
         return ends - self.lengths[pieces], ends, pieces
 
-    def _relax_scores(self, edges: Iterable[tuple[int, int, int]], size: int) -> list[int]:
-        """For each position, the last piece of the highest-scoring path to it."""
-        scores, last_pieces, best = self.scores, [-1] * (size + 1), [0.0] + [-math.inf] * size
-        for start, end, piece in edges:
-            if (total := best[start] + scores[piece]) > best[end]:
-                best[end], last_pieces[end] = total, piece
-        return last_pieces
-
-    def _relax_pairs(self, edges: Iterable[tuple[int, int, int]], size: int) -> list[int]:
-        """For each position, the last piece of the path of stable pairs to it."""
-        stable, last_pieces = self.stable_pairs, [int(self.byte_ids[SEPARATOR])] + [-1] * size
-        for start, end, piece in edges:
-            if last_pieces[end] < 0 and stable[last_pieces[start] << _ID_BITS | piece]:
-                last_pieces[end] = piece
-        return last_pieces
+    def _relax_scores(
+        self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, last_pieces: np.ndarray, totals: np.ndarray
+    ) -> None:
+        """Note for each end the last piece of the highest-scoring path to it, and that path's total."""
+        scores, last, best = self.scores, memoryview(last_pieces), memoryview(totals)
+        for start, end, piece in zip(*map(memoryview, (starts, ends, pieces))):
+            if (total := best[start] + scores[piece]) > best[end] or last[end] < 0:
+                best[end], last[end] = total, piece
+
+    def _relax_pairs(
+        self, starts: np.ndarray, ends: np.ndarray, pieces: np.ndarray, last_pieces: np.ndarray, depths: np.ndarray
+    ) -> None:
+        """Note for each end the last piece of the path of stable pairs to it, trying the longest edges first."""
+        stable, is_longest, depths = self.stable_pairs, np.diff(ends, prepend=-1, append=-1) != 0, depths[ends]
+        longest = np.flatnonzero(is_longest[:-1] & (depths < _COMMON_DEPTH))
+        longest = longest[np.argsort(depths[longest], kind="stable")]
+        for tried in np.split(longest, np.flatnonzero(np.diff(depths[longest])) + 1):
+            while len(tried):
+                pairs = last_pieces[starts[tried]].astype(np.int64) << _ID_BITS | pieces[tried]
+                pairs = pa.array(pairs).dictionary_encode()
+                fits = np.fromiter(map(stable.__getitem__, pairs.dictionary.to_numpy().tolist()), bool)[pairs.indices]
+                last_pieces[ends[tried[fits]]] = pieces[tried[fits]]
+                shorter = tried[~fits] + 1
+                tried = shorter[~is_longest[shorter]]
+        last, deep = memoryview(last_pieces), depths == _COMMON_DEPTH
+        for start, end, piece in zip(*(memoryview(values[deep]) for values in (starts, ends, pieces))):
+            if last[end] < 0 and stable[last[start] << _ID_BITS | piece]:
+                last[end] = piece
+
+
+def _depths(text: np.ndarray) -> np.ndarray:
+    """For each position, the end included, how far it lies behind a separator or the start, up to the common depth."""
+    positions = np.arange(len(text) + 1)
+    behind = positions - np.maximum.accumulate(positions * np.append(True, text == SEPARATOR))
+    return np.minimum(behind, _COMMON_DEPTH).astype(np.int8)
 
 
 class _StablePairs(dict):

@@ -17,7 +17,7 @@ from cuverie.llm import batches
 from cuverie.llm.piece_lattice import SEPARATOR, Segmenter
 from cuverie.llm.piece_model import PieceModel
 
-_BATCH_BYTES, _INDEX_BYTES = 8 << 20, 1 << 18
+_BATCH_BYTES, _INDEX_BYTES = 8 << 20, 1 << 20
 _SPACE = ord(" ")
 
 

@@ -1,5 +1,6 @@
 import os
 import struct
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from cuverie.llm import queries
+from cuverie.llm import piece_lattice, queries
 from cuverie.llm.piece_lattice import suffix_array
 from cuverie.llm.piece_model import DEFAULT_FILE, load_piece_model
 from cuverie.llm.tokenization import Codec, decode_documents, encode_documents
@@ -65,7 +66,25 @@ def test_every_piece_alone_is_encoded_as_by_the_library(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
-def test_a_unigram_model_takes_the_best_scoring_path(tmp_path):
+@pytest.mark.parametrize("span_bytes", [7, 64])
+def test_the_path_is_carried_across_spans(span_bytes, codec, library, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_SPAN_BYTES", span_bytes)
+    texts = ["-" * 75 + " " * 41, "internationalization" * 3, "日本🙂международных" * 2]
+    assert codec.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+
+
+def test_memory_does_not_follow_the_edges_of_an_unbroken_run(codec, library, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_SPAN_BYTES", 1 << 12)
+    text, _ = "-" * 100_000, codec.segmenter
+    tracemalloc.start()
+    ids, (_, peak) = codec.encode(pa.array([text])), tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.to_pylist() == [library.encode(text)] and peak < 100 * len(text)
+
+
+@pytest.mark.parametrize("span_bytes", [1 << 17, 3])
+def test_a_unigram_model_takes_the_best_scoring_path(span_bytes, tmp_path, monkeypatch):
+    monkeypatch.setattr(piece_lattice, "_SPAN_BYTES", span_bytes)
     # A hand-written vocabulary in the layout of a model file: (text, score, kind).
     scores = {"▁": -2, "a": -3.5, "b": -3.25, "c": -4.125, "ab": -4.0625, "bc": -2.75, "▁a": -3, "▁abc": -9, "cab": -5}
     pieces = [("<unk>", 0, 2), *((f"<0x{byte:02X}>", 0, 6) for byte in range(256)), *((*p, 1) for p in scores.items())]
