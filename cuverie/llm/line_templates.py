@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cuverie.functions.sql import evaluated_once, exprs, named
 from cuverie.llm.columns import TEXT_KEY, packed, unpacked, words
-from cuverie.operators.groups import lookup, sieved, without_broadcast
+from cuverie.operators.groups import lookup, sieved, sparse_lookup, without_broadcast
 from cuverie.workspace import counted, materialize
 
 _LINES = r"split(text, '\n')"
@@ -29,14 +29,19 @@ class TemplateTree:
     """How templates are found.
 
     One or more ``leading_tokens`` choose a line's leaf. A template fixes them and at least ``fixed_percent`` of the
-    other tokens, and it recurs if ``min_documents`` different texts hold it. A leaf with more than ``lines_per_task``
-    is spread over the tasks, and more than ``broadcast_leaves`` crowded ones are joined by a shuffle, for which a
-    filter of a fixed size first rules out other lines. Neither changes the result.
+    other tokens, and it recurs if ``min_documents`` different texts hold it. Sentences that merely begin alike must not
+    become one, so each word that a template leaves free takes ``documents_per_free_word`` more, and no more than
+    ``longest_free_run`` may stand in a row. Masked tokens are not free words.
+
+    A leaf with more than ``lines_per_task`` is spread over the tasks, and more than ``broadcast_leaves`` crowded ones
+    are joined by a shuffle, for which a filter of a fixed size first rules out other lines. Neither changes the result.
     """
 
     leading_tokens: int = 2
     fixed_percent: int = 50
     min_documents: int = 3
+    documents_per_free_word: int = 2
+    longest_free_run: int = 2
     lines_per_task: int = 512
     broadcast_leaves: int = 2_000_000
 
@@ -58,7 +63,7 @@ def drop_recurring_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), k
         recurring = recurring.where("text_key <> first_use.text_key")
     cuts = recurring.groupBy("text_key").agg(*named(dropped="flatten(collect_list(line_numbers))"))
 
-    rows = lookup(packed(docs, text_key=TEXT_KEY), cuts, ["text_key"]).withColumns(exprs(text="row.text"))
+    rows = sparse_lookup(packed(docs, text_key=TEXT_KEY), cuts, ["text_key"]).withColumns(exprs(text="row.text"))
     rows = rows.selectExpr("row", "coalesce(dropped, array()) AS dropped", evaluated_once(_LINES, "lines"))
     remaining = "transform(array_except(sequence(0, array_size(lines) - 1), dropped), number -> lines[number])"
     return unpacked(
@@ -140,8 +145,11 @@ def _templates(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = lines.selectExpr("*", evaluated_once(f"get(sort_array(cells.support, false), {required} - 1)", "bar"))
     lines = lines.where(f"bar IS NOT NULL AND width > {tree.leading_tokens}")
     lines = lines.selectExpr("*", evaluated_once("filter(cells, cell -> cell.support >= bar)", "fixed"))
-    gap = "repeat('<*> ', cell.place - coalesce(get(fixed, i - 1).place, -1) - 1)"
-    end = "repeat(' <*>', width - 1 - element_at(fixed, -1).place)"
-    template = f"array_join(transform(fixed, (cell, i) -> {gap} || cell.token), ' ') || {end}"
+    gap, tail = "cell.place - coalesce(get(fixed, i - 1).place, -1) - 1", "width - 1 - try_element_at(fixed, -1).place"
+    longest_run = f"greatest(array_max(transform(fixed, (cell, i) -> {gap})), {tail})"
+    needed = f"{tree.min_documents} + {tree.documents_per_free_word} * (width - size(fixed))"
+    lines = lines.where(f"bar >= {needed} AND {longest_run} <= {tree.longest_free_run}")
+    parts = f"transform(fixed, (cell, i) -> repeat('<*> ', {gap}) || cell.token)"
+    template = f"array_join({parts}, ' ') || repeat(' <*>', {tail})"
     lines = lines.selectExpr("line_key", evaluated_once(template, "template"))
     return lines.where(r"template RLIKE r'\p{L}'").withColumns(exprs(template_key="xxhash64(template)"))

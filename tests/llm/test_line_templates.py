@@ -27,7 +27,9 @@ def plainly_deduplicated(rows):
         ranked = sorted((support[cell] for cell in cells(tokens)[2:]), reverse=True)
         bar = ranked[math.ceil(len(ranked) / 2) - 1] if ranked else 0
         generalised = tuple(cell[-1] if support[cell] >= bar else "<*>" for cell in cells(tokens))
-        return generalised if bar >= 3 and any(map(str.isalpha, "".join(generalised))) else tuple(tokens)
+        free = "".join("*" if support[cell] < bar else " " for cell in cells(tokens))
+        supported = bar >= 3 + 2 * free.count("*") and "***" not in free
+        return generalised if supported and any(map(str.isalpha, "".join(generalised))) else tuple(tokens)
 
     users = defaultdict(set)
     for tokens, texts in holders.items():
@@ -66,6 +68,15 @@ def test_only_recurring_lines_go(posts, keep_first):
     assert after == before | {day: prose(day, 12) + "\n" for day in range(keep_first, 5)}
 
 
+def test_sentences_that_only_begin_alike_stay_and_planted_templates_go(spark):
+    claims = ["vaccines cause autism", "Paris floods yearly", "cats hate water", *(prose(n, 3) for n in range(30))]
+    claims += ["pigs fly", "stones float", "fish sing"]
+    sentences = [f"It is not true that {claim}" for claim in claims]
+    texts = [f"{sentence}\nPosted by {prose(n, 2)} on {n} May in News" for n, sentence in enumerate(sentences)]
+    found = drop_recurring_lines(documents(spark, texts), keep_first=False)
+    assert [row.text for row in sorted(found.collect())] == sentences
+
+
 def test_copies_and_awkward_rows_stay_as_they_are(spark):
     rows = [*AWKWARD, *(document(20 + copy, "same text\nsame text\nsame text") for copy in range(5))]
     expected = [(*row, 0 if row[1] is None else row[1].count("\n") + 1, 0) for row in rows]
