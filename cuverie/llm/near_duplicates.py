@@ -7,6 +7,8 @@
    blocks of a large family together at a cost linear in its size.
 4. Bucket mates from different blocks that are still unconnected meet in tiles of two blocks, unless one of them has
    too many shingles of its own to be linked with anything. Only this remainder costs more than linear time.
+5. Where it is large, as with pages on one template, an exact prefix filter divides it into circles of texts that share
+   one of their rarest shingles, and only those meet.
 
 No bucket is capped and pairs are never listed, so a link is missed only if the two texts share no bucket.
 """
@@ -25,8 +27,8 @@ from cuverie.llm.columns import ROW_HASH, packed, unpacked
 from cuverie.llm.links import Forest, with_component_ids, with_components
 from cuverie.llm.min_max_hashing import ShingleSets, shingle_sets
 from cuverie.operators.graphs import connected_components
-from cuverie.operators.groups import among, earliest, lookup, without_broadcast
-from cuverie.workspace import materialize, measured
+from cuverie.operators.groups import among, earliest, lookup, salted_lookup, sparse_lookup, without_broadcast
+from cuverie.workspace import counted, materialize, measured
 
 _SET, _DOCUMENT = ["set_high", "set_low"], ["doc_id", "text_hash"]
 _DOCUMENT_KEY = "struct(doc_id, text_hash) AS key"
@@ -37,6 +39,12 @@ _BYTES_PER_NODE = 1024
 # The party of the components that are too small for blocks of their own.
 _POOLED = -1
 
+# The party of a circle's members that could only be the larger set of a link there, and so needn't meet each other.
+_GUESTS = -2
+
+# Up to this many blocks, letting all meet costs less than finding circles would.
+_FEW_BLOCKS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -72,13 +80,21 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row of each group of ``near_duplicate_groups``, with all its columns.
 
-    It has the smallest id. Among rows that share that id, such as repeated ones, a hash of the content decides.
+    It has the smallest id. Among rows that share that id, such as repeated ones, a hash of the content decides. The
+    choice is made on keys, and a row that stays isn't shuffled unless it shares both its id and its text with another.
     """
-    first = _grouped(docs, similarity).where("doc_id <=> component_id")
-    stays = first.groupBy("component", "doc_id").agg(*named(text_hash="min(text_hash)"))
-    rows = packed(docs, doc_id="doc_id", text_hash="xxhash64(text)").selectExpr("row", _DOCUMENT_KEY)
-    distinct = rows.groupBy("key").agg(*named(row=f"min_by(row, {ROW_HASH})"))
-    return unpacked(distinct.join(stays.selectExpr(_DOCUMENT_KEY), "key", "left_semi"))
+    copies = _grouped(docs, similarity).groupBy(*_DOCUMENT, "component", "component_id").agg(*named(rows="count(*)"))
+    copies = materialize(copies)
+    firsts = copies.where("doc_id <=> component_id")
+    ties = firsts.groupBy("component", "doc_id").agg(*named(chosen="min(text_hash)", tied="sum(rows)"))
+    tied, size = counted(lookup(firsts, ties.where("tied > 1"), ["component", "doc_id"], "inner"))
+    doubtful = copies.where("NOT doc_id <=> component_id").select(_DOCUMENT).union(tied.select(_DOCUMENT))
+    rows = packed(docs, doc_id="doc_id", text_hash="xxhash64(text)")
+    staying = sparse_lookup(rows, doubtful, _DOCUMENT, "left_anti")
+    if size:
+        chosen = among(rows, tied.where("text_hash = chosen"), _DOCUMENT).groupBy(_DOCUMENT)
+        staying = staying.unionByName(chosen.agg(*named(row=f"min_by(row, {ROW_HASH})")))
+    return unpacked(staying)
 
 
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -143,16 +159,70 @@ def _remaining_seats(members: DataFrame, similarity: Similarity) -> DataFrame:
     hopeful = members.drop("text", "blocks").join(_hopeless(members, similarity), "node", "left_anti")
     party = f"if(sum(weight) >= {similarity.block_bytes}, component, {_POOLED})"
     hopeful = lookup(hopeful, members.groupBy("component").agg(*named(party=party)), ["component"])
-    placed = materialize(_in_blocks(hopeful, ["hood", "party"], similarity))
+    placed = _in_blocks(hopeful, ["hood", "party"], similarity).withColumns(exprs(mingles=f"party = {_POOLED}"))
+    placed, figures = measured(placed, crowded=f"count_if(mingles AND blocks > {_FEW_BLOCKS})")
+    if figures["crowded"]:
+        placed = materialize(_in_circles(placed, members, similarity))
 
-    postings = placed.selectExpr("node", "party", "struct(hood, party, block) AS home", "explode(buckets) AS bucket")
+    home = "struct(hood, party, block) AS home"
+    postings = placed.selectExpr("node", "party", "mingles", home, "explode(buckets) AS bucket")
     homes = postings.selectExpr("bucket", "home AS other").distinct()
-    meetings = lookup(homes, without_broadcast(postings.select("bucket", "party").distinct()), ["bucket"], "inner")
-    meetings = meetings.where(f"party <> other.party OR party = {_POOLED}")
+    parties = postings.select("bucket", "party", "mingles").distinct()
+    meetings = lookup(homes, without_broadcast(parties), ["bucket"], "inner")
+    meetings = meetings.where("party <> other.party OR mingles").drop("mingles")
     visits = lookup(postings, without_broadcast(meetings), ["bucket", "party"], "inner")
     return visits.selectExpr("sort_array(array(home, other)) AS tile", "node")
 
 
+def _in_circles(placed: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Let the pooled nodes of a crowded neighbourhood mingle in circles instead, wherever that moves fewer bytes.
+
+    Each circle becomes a neighbourhood with buckets of its own.
+    """
+    crowded = placed.where(f"mingles AND blocks > {_FEW_BLOCKS}")
+    seats = _rarest_runs(among(members, crowded, ["node"]), similarity).join(crowded.drop("mingles"), "node")
+    seats = materialize(seats.withColumns(exprs(circle="xxhash64(hood, holders)")))
+    bytes_moved = f"sum(weight) * ceil(sum(if(mingles, weight, 0)) / {similarity.block_bytes})"
+    circles = seats.groupBy("hood", "circle").agg(*named(cost=bytes_moved, open="min(component) < max(component)"))
+    circles = circles.where("open AND cost > 0")
+    balance = circles.select("hood", "cost").union(crowded.selectExpr("hood", "-weight * blocks"))
+    cheaper = balance.groupBy("hood").agg(*named(circled="sum(cost) < 0")).where("circled")
+
+    seats = lookup(seats, lookup(circles, cheaper, ["hood"], "left_semi"), ["circle"], "left_semi")
+    buckets = "transform(buckets, bucket -> bucket ^ circle)"
+    own = exprs(hood="circle", party=f"if(mingles, {_POOLED}, {_GUESTS})", buckets=buckets)
+    others = lookup(placed, cheaper, ["hood"]).withColumns(exprs(mingles="mingles AND circled IS NULL"))
+    in_circles = _in_blocks(seats.drop("blocks").withColumns(own), ["hood", "party"], similarity)
+    return others.select(placed.columns).union(in_circles.select(placed.columns))
+
+
+def _rarest_runs(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """(node, holders, mingles) for each run of a node's shingles in which its first common one with a link could lie.
+
+    Shingles are ordered from rare to common, and a run is those that exactly the same nodes hold, whose hash is
+    ``holders``. The first common shingle of a link has the whole intersection from there on, which confines it to a
+    prefix of both sets, and to a shorter one, where the node ``mingles``, of the smaller set (Xiao et al., 2008).
+    """
+
+    def list_shingles(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows:
+            for part in batches.chunks(batch["text"]):
+                sets = shingle_sets(batch["text"][part], similarity.shingle_words)
+                nodes = batch["node"][part].take(batches.owners(sets.sizes))
+                yield pa.record_batch({"node": nodes, "shingle": sets.hashes.view(np.int64)})
+
+    held = materialize(members.select("node", "text").mapInArrow(list_shingles, "node long, shingle long"))
+    shared = held.groupBy("shingle").agg(*named(size="count(*)", holders="bit_xor(xxhash64(node))")).where("size > 1")
+    runs = salted_lookup(held, shared, ["shingle"], ["node"]).groupBy("node", "size", "holders").count()
+    figures = named(
+        total="sum(count) OVER (PARTITION BY node)",
+        rest="sum(count) OVER (PARTITION BY node ORDER BY size DESC NULLS LAST, holders DESC)",
+    )
+    prefixes = runs.select("*", *figures).where(f"size > 1 AND 100 * rest >= {similarity.percent} * total")
+    mingles = f"{100 + similarity.percent} * rest >= {2 * similarity.percent} * total AS mingles"
+    return prefixes.selectExpr("node", "holders", mingles)
+
+
 def _hopeless(members: DataFrame, similarity: Similarity) -> DataFrame:
     """The nodes with too many shingles that no other member has.
 

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cuverie.llm import queries
+from cuverie.llm import near_duplicates, queries
 from cuverie.llm.min_max_hashing import shingle_sets
 from cuverie.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpora import AWKWARD, bag, document, documents, lowered, prose, reworded, smallest_reachable, words_of
@@ -44,6 +44,23 @@ def test_groups_equal_a_comparison_of_all_pairs_at_any_block_size(spark, block_b
     assert bag(found.collect()) == bag(plain_groups(families()))
 
 
+def test_pages_on_one_template_take_seats_in_proportion_to_their_number(spark, monkeypatch):
+    def page(number):
+        words, chance = prose(0, 200).split(), random.Random(number - number % 2 * (number < 20))
+        for place in range(20, 200, 40):
+            words[place] = f"value{chance.randrange(150)}"
+        return document(number, " ".join(words + ["too"] * (number % 2)))
+
+    seats, confirmed = [], near_duplicates._confirmed
+    monkeypatch.setattr(near_duplicates, "_confirmed", lambda *given: seats.append(given[0]) or confirmed(*given))
+    for size in (300, 600):
+        rows = list(map(page, range(size)))
+        found = near_duplicate_groups(documents(spark, rows), Similarity(percent=85, block_bytes=24_000))
+    assert bag(found.collect()) == bag(plain_groups(rows)) and 10 <= found.where("NOT kept").count() < 100
+    fewer, more = (seats[number].distinct().count() for number in (1, 3))
+    assert more < 2.5 * fewer and more < 8 * len(rows)
+
+
 def test_awkward_rows_short_texts_and_the_exact_threshold(spark):
     words = [f"w{number}" for number in range(60)]
     texts = ["Two Words", "two\twords", "words two", "É", "é"]
