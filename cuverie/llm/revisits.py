@@ -112,7 +112,8 @@ def _described(captures: DataFrame) -> DataFrame:
 
 def _numbered(rows: DataFrame, first: str, end: str, per_task: int = 100_000) -> DataFrame:
     """Each row once for each ``twin`` from ``first`` to before ``end``. Very many twins are made by several tasks."""
-    stretches = rows.where(f"{first} < {end}").selectExpr("*", f"explode(sequence({first}, {end} - 1, {per_task})) AS at")
+    starts = f"explode(sequence({first}, {end} - 1, {per_task})) AS at"
+    stretches = rows.where(f"{first} < {end}").selectExpr("*", starts)
     twins = f"explode(sequence(at, least(at + {per_task}, {end}) - 1)) AS twin"
     return stretches.hint("rebalance").selectExpr("* EXCEPT (at)", twins)
 

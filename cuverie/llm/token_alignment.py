@@ -84,9 +84,9 @@ def align_documents(docs: DataFrame, tokenizers: TokenizerPair, counts: LinkCoun
     and ``n_best`` is the number of links whose pair is the commonest for its B id, ties included. A pair that
     ``counts`` has never seen counts 0. With ``details`` the lists ``a_ids``, ``b_ids`` and ``links`` are added too.
 
-    Texts are encoded whole. One that is null or empty, or that either tokenizer doesn't give back byte for byte, has
-    no tokens: zeros, and empty groups and lists. Rows are answered one by one, repeated or not, and other columns pass
-    through unless a result has their name.
+    Texts are encoded whole, a few megabytes of them at a time, or one if it is longer. One that is null or empty, or
+    that either tokenizer doesn't give back byte for byte, has no tokens: zeros, and empty groups and lists. Rows are
+    answered one by one, repeated or not, and other columns pass through unless a result has their name.
     """
 
     def align(texts: pa.Array) -> list:

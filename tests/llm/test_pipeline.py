@@ -39,6 +39,26 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert run(spark, str(tmp_path), f"{tmp_path}/out").count() == len(mixed) and sorted(tmp_path.rglob("*")) == files
 
 
+def test_a_stub_goes_and_another_input_is_never_answered_from_old_stages(spark, tmp_path):
+    banner = prose(99, 55)
+    texts = [f"{prose(number, words)}\n{banner}" for number, words in enumerate([20, 49, 50])]
+    shortened = stages_over(spark, documents(spark, texts), tmp_path)["line_dedup"]
+    assert sorted(row.doc_id for row in shortened.collect()) == [0, 2]
+    documents(spark, [document(7, prose(7, 80))]).write.parquet(f"{tmp_path}/other/documents.parquet")
+    assert [row.doc_id for row in run(spark, f"{tmp_path}/other", f"{tmp_path}/out").collect()] == [7]
+
+
+def test_the_order_of_the_mix_survives_however_its_files_are_read(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = documents(session, [document(n, prose(n, 5 + n % 50), source="abc"[n % 3]) for n in range(200)])
+    mix = STAGES[3][1](session, docs, "")
+    mix.write.option("maxRecordsPerFile", 20).parquet(f"{tmp_path}/mix")
+    tokenized = STAGES[4][1](session, session.read.parquet(f"{tmp_path}/mix"), "")
+    served = [row.doc_id for row in mix.collect()]
+    assert sorted(tokenized.select("mix_position", "doc_id").collect()) == list(enumerate(served))
+
+
 def test_awkward_rows_and_clashing_columns_pass_through_every_stage(spark):
     extras = [f"'{name}' AS {name}" for name in CLASHING]
     docs = documents(spark, AWKWARD).selectExpr("*", *extras, "map(1, 2) AS `a.b`")
