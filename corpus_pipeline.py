@@ -5,53 +5,70 @@ that they were given, whatever their names, and no rows for no rows.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuverie.folders import Folder
 from cuverie.llm import quality_rules
-from cuverie.llm.columns import packed, unpacked
-from cuverie.llm.line_templates import drop_recurring_lines
+from cuverie.llm.columns import packed, unpacked, word_count
+from cuverie.llm.line_templates import TemplateTree, drop_recurring_lines
 from cuverie.llm.mixing import plan_mix
-from cuverie.llm.near_duplicates import drop_near_duplicates
+from cuverie.llm.near_duplicates import Similarity, drop_near_duplicates
 from cuverie.llm.piece_model import load_piece_model
 from cuverie.llm.queries import cycling_weights
+from cuverie.llm.stages import stored_stage, with_stored_position
 from cuverie.llm.tables import load
 from cuverie.llm.tokenization import encode_documents
 from cuverie.session import build_session
-from cuverie.sinks.exports import export
+from cuverie.sources.tables import table_path
 from cuverie.workspace import output_folder
 
+# A text that line removal leaves with fewer words is a stub, which the quality rules would have rejected.
+LEAST_WORDS = 50
+
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the current quality policy accepts. Null and empty texts go; none is too long."""
+    """The documents that the current quality policy accepts, each judged alone and whole, repeated or not.
+
+    Null and empty texts go. None is too long, and a measure exactly at a rule's limit passes.
+    """
     return quality_rules.accepted(docs)
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents without their boilerplate lines.
+    """The documents without their boilerplate lines, which stay only in the text with the smallest id and then hash.
 
-    One that loses lines has its ``n_chars`` recounted, and goes if no word is left. Others stay as they are, also
-    those with a null or empty text.
+    One that loses lines has its ``n_chars`` recounted, and goes if only a stub is left. Others stay as they are, also
+    those with a null, empty or very long text. Repeated rows are treated alike.
     """
     cut = drop_recurring_lines(packed(docs, doc_id="doc_id", text="text"))
     recounted = {"n_chars": "if(n_dropped_lines = 0, row.n_chars, length(text))"} if "n_chars" in docs.columns else {}
-    return unpacked(cut.where(r"n_dropped_lines = 0 OR text RLIKE r'\S'"), text="text", **recounted)
+    staying = cut.where(f"n_dropped_lines = 0 OR {word_count('text')} >= {LEAST_WORDS}")
+    return unpacked(staying, text="text", **recounted)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of each group of near duplicates and repeated rows. Texts without words duplicate no other document."""
+    """One row of each group of near duplicates and repeated rows: that with the smallest id, and then hash.
+
+    Texts of any length are compared whole, and those without words duplicate no other document.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """A mix of as many words as were given, in training order: each document up to three times, none without words."""
+    """A mix of as many words as were given, in training order: each document up to three times, none without words.
+
+    A long text is taken whole or not at all, a repeated row counts as a further document, and ties go by id.
+    """
     return plan_mix(docs, cycling_weights(docs)).documents()
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row with ``token_ids``, ``n_tokens`` and ``round_trip`` in place of its text. A null text has null ids."""
-    return encode_documents(docs, load_piece_model(), verify=True).drop("text")
+    """Each row, repeated or not, with ``token_ids``, ``n_tokens`` and ``round_trip`` in place of its whole text.
+
+    A null text has null ids. ``mix_position`` numbers the rows from 0 in the order in which the mix stored them.
+    """
+    return encode_documents(with_stored_position(docs, "mix_position"), load_piece_model(), verify=True).drop("text")
 
 
 STAGES = [
@@ -67,13 +84,15 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     """Take the ``documents`` in ``sf_dir`` through all stages, and return the last one's rows.
 
     Each stage is written to a folder of its name in ``output_dir``, by default a new one in ``spark.checkpoint.dir``.
-    A stage appears there only once it is complete, and one that is there already isn't run again.
+    A stage appears there only once it is complete. One that is there already isn't run again, unless the files before
+    it or the parameters have changed.
     """
     docs, folder = load(spark, sf_dir, "documents"), output_folder(spark, output_dir)
+    source = table_path(sf_dir, "documents")
+    parameters = repr((quality_rules.POLICIES, TemplateTree(), LEAST_WORDS, Similarity(), load_piece_model()))
     for name, stage in STAGES:
-        if not Folder(spark, f"{folder}/{name}").exists():
-            export(stage(spark, docs, sf_dir), f"{folder}/{name}", "parquet")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        docs = stored_stage(spark, source, f"{folder}/{name}", parameters, partial(stage, spark, docs, sf_dir))
+        source = f"{folder}/{name}"
     return docs
 
 
