@@ -49,7 +49,8 @@ def import_archives(spark: SparkSession, folder: str, captures_path: str) -> Dat
 
     ``html`` is the body decoded by the charset that the HTTP header declares, whatever the markup says, and null if it
     is empty. Error pages are captures too. Records that break off, or that lack an id, address or date, go to
-    ``<captures_path>_quarantine`` with their file and offset. A file is opened again only if its size has changed.
+    ``<captures_path>_quarantine`` with their file and offset. A file is opened again only if its size has changed, and
+    stored captures are skipped. A record that two new files hold is stored as a copy, which the other jobs read once.
     """
     table = Table(spark, captures_path, CAPTURES)
     done = table.attached("files", _ARCHIVE).collect() if table.exists() else []

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from cuverie.functions.sql import evaluated_once
+from cuverie.functions.sql import evaluated_once, exprs
 from cuverie.operators.groups import latest
 from cuverie.operators.matching import Matcher
 from cuverie.plans.cleaning import CLEANED_COLUMNS, SHOPS, clean_bottles
@@ -14,7 +14,7 @@ from cuverie.schemas import BOTTLE, BOTTLE_FIELDS, LONG, record
 from cuverie.sinks.loading import overlong_reason
 from cuverie.sinks.tables import KeyedTable
 from cuverie.sources.tables import load
-from cuverie.streaming.runner import Refused, replay, start_with_state
+from cuverie.streaming.runner import replay, start_with_state
 from cuverie.workspace import output_folder
 
 
@@ -31,9 +31,10 @@ def keep_newest_cleaned(raw: DataFrame, matcher: Matcher, path: str, every: str
     table = newest_bottles_table(raw.sparkSession, path)
     reason = f"CASE WHEN url IS NULL THEN 'no url' ELSE {overlong_reason(BOTTLE_FIELDS)} END"
     cleaned = clean_bottles(raw, SHOPS, matcher).selectExpr(*CLEANED_COLUMNS, evaluated_once(reason, "reason"))
-    newest = latest(cleaned.where("reason IS NULL").drop("reason"), OFFER, ["raw_id"])
-    rejected = Refused(cleaned.where("reason IS NOT NULL"), f"{path}_quarantine", "raw_id")
-    return start_with_state(newest, table, table.upsert, every, rejected)
+    # A refused row is a group of its own, so that one pass of cleaning serves both outputs.
+    newest = latest(cleaned.withColumns(exprs(apart="nvl2(reason, raw_id, NULL)")), [*OFFER, "apart"], ["raw_id"])
+    changes = newest.withColumns(exprs(refused=f"nvl2(reason, struct({', '.join(cleaned.columns)}), NULL)"))
+    return start_with_state(changes, table, table.upsert, every, f"{path}_quarantine")
 
 
 @job

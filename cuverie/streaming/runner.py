@@ -2,7 +2,6 @@
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -37,33 +36,28 @@ def start(
     return writer.foreachBatch(lambda batch, number: write(batch, f"{_BATCH_TAG}{number}")).start()
 
 
-class Refused(NamedTuple):
-    """The rows of a stream that belong in the quarantine at ``path``, where ``key`` tells them apart."""
-
-    rows: DataFrame
-    path: str
-    key: str
-
-
 def start_with_state(
     changes: DataFrame,
     table: Table,
     store: Callable[[DataFrame, str], None],
     every: str | None = None,
-    refused: Refused | None = None,
+    quarantine: str | None = None,
 ) -> StreamingQuery:
-    """``start`` a stream that has state, and ``store`` each batch of its changes in the table exactly once."""
+    """``start`` a stream that has state, and ``store`` each batch of its changes in the table exactly once.
+
+    With the path of a ``quarantine``, the changes have a struct ``refused``. Where that isn't null it goes there
+    instead, and its first field tells it from the others.
+    """
 
     def write(batch: DataFrame, tag: str) -> None:
-        if refused:
-            batch, figures = measured(batch, refused="count(_refused)")
+        if quarantine:
+            batch, figures = measured(batch, refused="count(refused)")
             if figures["refused"]:
-                set_aside(batch.where("_refused IS NOT NULL").select("_refused.*"), refused.path, refused.key)
-            batch = batch.where("_refused IS NULL").drop("_refused")
-        store(batch, tag)
+                refused = batch.where("refused IS NOT NULL").select("refused.*")
+                set_aside(refused, quarantine, refused.columns[0])
+            batch = batch.where("refused IS NULL")
+        store(batch.select(table.schema.names), tag)
 
-    if refused:
-        changes = changes.unionByName(refused.rows.selectExpr("struct(*) AS _refused"), allowMissingColumns=True)
     with state_on_disk(changes.sparkSession):
         return start(changes, once_per_batch(table, write), table.folder.path, every)
 

@@ -14,7 +14,7 @@ from cuverie.registry import job
 from cuverie.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from cuverie.sinks.tables import KeyedTable, Table
 from cuverie.sources import ratings_api as api
-from cuverie.streaming.runner import Refused, once_per_batch, replay, start, start_with_state
+from cuverie.streaming.runner import once_per_batch, replay, start, start_with_state
 from cuverie.streaming.state import first_per_key, summary_per_key
 from cuverie.workspace import measured, output_folder
 
@@ -42,8 +42,9 @@ def pass_on_new_vintages(responses: DataFrame, path: str, every: str | None = No
     described = named(**{name: EXPORTED[name] for name in ("name", "winery", "rating", "price")})
     shown = api.matches(responses, api.KNOWN_MATCHES).where("vintage_id IS NOT NULL")
     firsts = first_per_key(shown.select("vintage_id", *_MATCH.names, *described), "vintage_id", _MATCH.names)
-    malformed = Refused(api.malformed_responses(responses), f"{path}_malformed", "response_id")
-    return start_with_state(firsts, table, table.append, every, malformed)
+    malformed = api.malformed_responses(responses).selectExpr("struct(response_id, * EXCEPT (response_id)) AS refused")
+    changes = firsts.unionByName(malformed, allowMissingColumns=True)
+    return start_with_state(changes, table, table.append, every, f"{path}_malformed")
 
 
 def prices_table(spark: SparkSession, path: str) -> KeyedTable:
@@ -69,7 +70,7 @@ def track_prices(responses: DataFrame, path: str, every: str | None = None) -> S
     priced = api.matches(responses).selectExpr("vintage_id", *api.MATCH_ORDER, "price.amount")
     sightings = priced.where("vintage_id IS NOT NULL AND amount > 0").select("vintage_id", *single)
     shown = exprs(seen_at="timestamp_micros(moment)", previous_price="if(sightings > 1, previous_price, NULL)")
-    prices = summary_per_key(sightings, combine).withColumns(shown).select(_PRICES.names)
+    prices = summary_per_key(sightings, combine).withColumns(shown)
     table = prices_table(responses.sparkSession, path)
     return start_with_state(prices, table, table.upsert, every)
 
