@@ -5,7 +5,7 @@ operations, along a leading axis, the second of them over the reversed windows.
 
 A long text would be slow to follow byte by byte, so texts are laid end to end and cut into lanes that run side by side.
 Then each lane starts again from the state that its neighbour ended in, until it rejoins its earlier course. That takes
-a few dozen bytes, since the network forgets; if it didn't, the lanes would be run again until all agree.
+a few hundred bytes, since the network forgets; if it didn't, the lanes would be run again until all agree.
 
 Gates and candidates are squashed by the softsign x / (1 + |x|) (Glorot and Bengio, 2010). It is plain arithmetic, while
 tanh would take most of the time on processors for which numpy has no fast one.
@@ -22,8 +22,8 @@ _TABLE_STARTS = _SYMBOLS * np.arange(_GATES * _DIRECTIONS).reshape(_GATES, _DIRE
 
 # Lanes compare their state with the earlier course this often, and have rejoined it if only rounding tells them apart.
 _CHECK_EVERY, _ROUNDING = 16, 1e-6
-_MOST_LANES = 384
-_VOTES_AT_ONCE = 1 << 22
+_MOST_LANES = 640
+_VOTES_AT_ONCE = 3 << 22
 
 
 class _Step(NamedTuple):
@@ -115,23 +115,29 @@ class BiGru(NamedTuple):
             return padded.reshape(_DIRECTIONS, lanes, length).transpose(2, 0, 1).copy()
 
         symbols, ends_text = laid_out(data, data[::-1]), laid_out(bounds[1:], bounds[-2::-1])
-        votes = np.empty((length, *self.output.shape[:2], lanes), self.output.dtype)
+        # Votes are gathered by step and filed by lane a few steps at a time, which suits the processor's cache.
+        votes = np.empty((*self.output.shape[:2], lanes, length), self.output.dtype)
+        recent, any_ends = np.empty((_CHECK_EVERY, *votes.shape[:3]), votes.dtype), ends_text.any(axis=(1, 2))
         last, course = self.blank_states(lanes), {}
         for _ in range(lanes):
             first = np.concatenate([entering[:, None], last[:, :-1]], axis=1)
             for position, (*_, state) in enumerate(self._steps(symbols, first)):
-                np.matmul(self.output, state.swapaxes(1, 2), out=votes[position])
-                state[ends_text[position]] = 0
+                np.matmul(self.output, state.swapaxes(1, 2), out=recent[position % _CHECK_EVERY])
+                if any_ends[position]:
+                    state[ends_text[position]] = 0
                 if position == (len(data) - 1) % length:
                     leaving = state[:, -1]
-                if (position + 1) % _CHECK_EVERY == 0:
-                    if rejoined := position in course and np.abs(state - course[position]).max() <= _ROUNDING:
+                if (done := position + 1) % _CHECK_EVERY == 0:
+                    votes[..., done - _CHECK_EVERY : done] = recent.transpose(1, 2, 3, 0)
+                    if rejoined := done in course and np.abs(state - course[done]).max() <= _ROUNDING:
                         break
-                    course[position] = last = state
+                    course[done] = last = state
             if rejoined:
                 break
-        forward, backward = votes.transpose(1, 2, 3, 0).reshape(*self.output.shape[:2], -1)[..., : len(data)]
-        return _softmax(forward + backward[:, ::-1] + self.bias), leaving
+        logits, backward = votes.reshape(*votes.shape[:2], -1)[..., : len(data)]
+        logits += backward[:, ::-1]
+        logits += self.bias
+        return _softmax(logits), leaving
 
     def _steps(self, both_ways: np.ndarray, state: np.ndarray) -> Iterator[_Step]:
         # A gate is (1 + softsign(x / 2)) / 2, as steep at 0 as the logistic function. The weights take the halving.

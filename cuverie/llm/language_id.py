@@ -20,7 +20,7 @@ UNDETERMINED = "und"
 MOST_LANGUAGES = 1024
 
 _WINDOW_BYTES, _WINDOWS_PER_STEP = 64, 48
-_CHUNK_BYTES = 3 << 18
+_CHUNK_BYTES = 2 << 20
 
 
 @dataclass(frozen=True)

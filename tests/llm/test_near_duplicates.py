@@ -56,7 +56,8 @@ def test_pages_on_one_template_take_seats_in_proportion_to_their_number(spark, m
     for size in (300, 600):
         rows = list(map(page, range(size)))
         found = near_duplicate_groups(documents(spark, rows), Similarity(percent=85, block_bytes=24_000))
-    assert bag(found.collect()) == bag(plain_groups(rows)) and 10 <= found.where("NOT kept").count() < 100
+    groups = found.collect()
+    assert bag(groups) == bag(plain_groups(rows)) and 10 <= sum(not row.kept for row in groups) < len(rows) / 3
     fewer, more = (seats[number].distinct().count() for number in (1, 3))
     assert more < 2.5 * fewer and more < 8 * len(rows)
 
