@@ -132,7 +132,8 @@ def test_a_stream_with_state_never_reads_its_table(name, spark, folders, inputs,
         file.write_bytes(content)
     expected = list(MODELS[name](inputs["odd"]))
     assert_same_rows(rows_of(open_table(spark, path).read()), expected)
-    assert stored and remembered == len(expected)
+    refused = stored_rows(tmp_path / "table_quarantine") if "clean" in name else []
+    assert stored and remembered == len(expected) + len(refused)
 
 
 def test_a_hot_key_is_combined_within_the_tasks_and_large_integers_stay_exact(spark, tmp_path):
