@@ -26,7 +26,7 @@ ENTRIES_PER_SHARD = NAMES_PER_TILE = 2048
 
 # The directory of shards stays about this small; beyond it the shards grow instead.
 _MOST_SHARDS = 1 << 16
-_BARS = (94, 84, 70, 1)
+_BARS = (100, 94, 84, 70, 1)
 
 # Classes of about equal frequency in European names. All other characters make a fifth.
 _LETTER_CLASSES = ("aou", "eiy", "lmnr", "cdpst")
