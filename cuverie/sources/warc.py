@@ -63,6 +63,12 @@ _BYTES_PER_ROW = 1024
 _SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def register(spark: SparkSession) -> None:
+    """Make the format ``warc`` known, and the session the calling thread's active one, where Spark looks it up."""
+    spark.dataSource.register(WarcSource)
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+
+
 def read_warc(spark: SparkSession, folder: str, as_text: bool = False, skip: Iterable[Sequence] = ()) -> DataFrame:
     """One row of ``RECORDS`` for each record of the ``.warc`` and ``.warc.gz`` files anywhere below ``folder``.
 
@@ -73,7 +79,7 @@ def read_warc(spark: SparkSession, folder: str, as_text: bool = False, skip: Ite
     location = Folder(spark, folder)
     if not location.exists():
         raise FileNotFoundError(f"there is no folder {folder}")
-    spark.dataSource.register(WarcSource)
+    register(spark)
     options = {"as_text": as_text, "skip": json.dumps(list(skip)), "tasks": task_count(spark)}
     return spark.read.load(location.full_path(), format=WarcSource.name(), schema=RECORDS, **options)
 
@@ -85,7 +91,7 @@ def write_warc(records: DataFrame, folder: str, compressed: bool = True, file_by
     one, so that an index can point into a file. Files appear only when all tasks have succeeded.
     """
     spark = records.sparkSession
-    spark.dataSource.register(WarcSource)
+    register(spark)
     writer = records.selectExpr("headers", "coalesce(binary(block), X'') AS block").write.format(WarcSource.name())
     writer.save(Folder(spark, folder).full_path(), mode="append", compressed=compressed, file_bytes=file_bytes)
 
