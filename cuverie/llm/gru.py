@@ -4,8 +4,8 @@
 operations, along a leading axis, the second of them over the reversed windows.
 
 A long text would be slow to follow byte by byte, so texts are laid end to end and cut into lanes that run side by side.
-Then each lane starts again from the state that its neighbour ended in, until it rejoins its earlier course. That takes
-a few hundred bytes, since the network forgets; if it didn't, the lanes would be run again until all agree.
+Then each lane starts again from the state that its neighbour ended in, and drops out once it rejoins its earlier
+course. Most soon do, since the network forgets. One that never does sends its neighbour off once more, until all agree.
 
 Gates and candidates are squashed by the softsign x / (1 + |x|) (Glorot and Bengio, 2010). It is plain arithmetic, while
 tanh would take most of the time on processors for which numpy has no fast one.
@@ -20,8 +20,8 @@ import numpy as np
 _DIRECTIONS, _GATES, _SYMBOLS = 2, 3, 256
 _TABLE_STARTS = _SYMBOLS * np.arange(_GATES * _DIRECTIONS).reshape(_GATES, _DIRECTIONS, 1)
 
-# Lanes compare their state with the earlier course this often, and have rejoined it if only rounding tells them apart.
-_CHECK_EVERY, _ROUNDING = 16, 1e-6
+# After each leg, a lane has rejoined its earlier course if only rounding tells the two states apart.
+_LEG_BYTES, _ROUNDING = 64, 1e-6
 _MOST_LANES = 640
 _VOTES_AT_ONCE = 3 << 22
 
@@ -106,7 +106,7 @@ class BiGru(NamedTuple):
 
     def _in_lanes(self, data: np.ndarray, offsets: np.ndarray, entering: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities for some bytes, given each direction's state on entering them; and those on leaving."""
-        length = _CHECK_EVERY * math.ceil(max(len(data) / _MOST_LANES, math.sqrt(len(data))) / _CHECK_EVERY)
+        length = _LEG_BYTES * math.ceil(max(len(data) / _MOST_LANES, math.sqrt(len(data))) / _LEG_BYTES)
         lanes, bounds = math.ceil(len(data) / length), np.zeros(len(data) + 1, bool)
         bounds[offsets[(offsets >= 0) & (offsets <= len(data))]] = True
 
@@ -114,25 +114,25 @@ class BiGru(NamedTuple):
             padded = np.pad(directions, [(0, 0), (0, lanes * length - len(data))])
             return padded.reshape(_DIRECTIONS, lanes, length).transpose(2, 0, 1).copy()
 
-        symbols, ends_text = laid_out(data, data[::-1]), laid_out(bounds[1:], bounds[-2::-1])
-        # Votes are gathered by step and filed by lane a few steps at a time, which suits the processor's cache.
-        votes = np.empty((*self.output.shape[:2], lanes, length), self.output.dtype)
-        recent, any_ends = np.empty((_CHECK_EVERY, *votes.shape[:3]), votes.dtype), ends_text.any(axis=(1, 2))
-        last, course = self.blank_states(lanes), {}
-        for _ in range(lanes):
-            first = np.concatenate([entering[:, None], last[:, :-1]], axis=1)
-            for position, (*_, state) in enumerate(self._steps(symbols, first)):
-                np.matmul(self.output, state.swapaxes(1, 2), out=recent[position % _CHECK_EVERY])
-                if any_ends[position]:
-                    state[ends_text[position]] = 0
-                if position == (len(data) - 1) % length:
-                    leaving = state[:, -1]
-                if (done := position + 1) % _CHECK_EVERY == 0:
-                    votes[..., done - _CHECK_EVERY : done] = recent.transpose(1, 2, 3, 0)
-                    if rejoined := done in course and np.abs(state - course[done]).max() <= _ROUNDING:
-                        break
-                    course[done] = last = state
-            if rejoined:
+        symbols, ends = laid_out(data, data[::-1]), laid_out(bounds[1:], bounds[-2::-1])
+        runner, votes = _Runner(self, lanes), np.empty((*self.output.shape[:2], lanes, length), self.output.dtype)
+        # The state in which each lane last began each of its legs, and that in which it ended.
+        course = np.zeros((length // _LEG_BYTES + 1, *self.blank_states(lanes).shape), votes.dtype)
+        last_leg, last_step = divmod((len(data) - 1) % length, _LEG_BYTES)
+        for attempt in range(lanes):
+            running, state = np.arange(lanes), np.concatenate([entering[:, None], course[-1, :, :-1]], axis=1)
+            for leg, earlier in enumerate(course):
+                if attempt:
+                    astray = np.abs(state - earlier[:, running]).max(axis=(0, 2)) > _ROUNDING
+                    running, state = running[astray], state.compress(astray, axis=1)
+                chosen = running if len(running) < lanes else slice(None)
+                earlier[:, chosen], span = state, slice(leg * _LEG_BYTES, (leg + 1) * _LEG_BYTES)
+                if not len(running) or span.start == length:
+                    break
+                votes[:, :, chosen, span], trail = runner.follow(state, symbols[span, :, chosen], ends[span, :, chosen])
+                if leg == last_leg and running[-1] == lanes - 1:
+                    leaving = trail[last_step]
+            if not len(running):
                 break
         logits, backward = votes.reshape(*votes.shape[:2], -1)[..., : len(data)]
         logits += backward[:, ::-1]
@@ -158,6 +158,45 @@ class BiGru(NamedTuple):
             yield _Step(previous, reset, keep, recalled[2], candidate, state)
 
 
+class _Runner:
+    """The network's steps without what backpropagation needs, in two buffers that stay in the processor's cache."""
+
+    def __init__(self, network: BiGru, most_lanes: int):
+        kind, hidden = network.inputs.dtype, network.inputs.shape[-1]
+        # Gates are left doubled. For the reset gate, the candidate's recurrent weights make up for that.
+        self._table = (network.inputs * np.array([0.5, 0.5, 1], kind).reshape(_GATES, 1, 1, 1)).reshape(-1, hidden)
+        self._recurrent, self._output = network.recurrent / 2, network.output
+        self._buffers = np.empty((2, _GATES * _DIRECTIONS * most_lanes * hidden), kind)
+
+    def follow(self, state: np.ndarray, symbols: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Move the lanes' ``state`` over the symbols in place, blanking it where a text ends.
+
+        The results are the votes by direction, class, lane and step, and the last lane's state after each step.
+        """
+        gates, recalled = (buffer[: _GATES * state.size].reshape(_GATES, *state.shape) for buffer in self._buffers)
+        switches, (reset, keep, candidate), for_switches, for_candidate = gates[:2], gates, recalled[:2], recalled[2]
+        votes = np.empty((len(symbols), *self._output.shape[:2], state.shape[1]), state.dtype)
+        trail, any_ends = np.empty((len(symbols), *state[:, -1].shape), state.dtype), ends.any(axis=(1, 2))
+        for step, current in enumerate(symbols):
+            self._table.take(current + _TABLE_STARTS, axis=0, out=gates, mode="clip")
+            np.matmul(state, self._recurrent, out=recalled)
+            switches += for_switches
+            _squash(switches, for_switches)
+            switches += 1
+            for_candidate *= reset
+            candidate += for_candidate
+            _squash(candidate, for_candidate)
+            state -= candidate
+            state *= keep
+            state *= 0.5
+            state += candidate
+            np.matmul(self._output, state.swapaxes(1, 2), out=votes[step])
+            if any_ends[step]:
+                state[ends[step]] = 0
+            trail[step] = state[:, -1]
+        return votes.transpose(1, 2, 3, 0), trail
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     """Turn the logits into probabilities along the last axis but one."""
     logits -= logits.max(axis=-2, keepdims=True)
@@ -165,9 +204,9 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return np.divide(odds, odds.sum(axis=-2, keepdims=True), out=odds)
 
 
-def _squash(values: np.ndarray) -> None:
+def _squash(values: np.ndarray, scratch: np.ndarray | None = None) -> None:
     """Replace the values by their softsign."""
-    divisors = np.abs(values)
+    divisors = np.abs(values, out=scratch)
     divisors += 1
     values /= divisors
 
