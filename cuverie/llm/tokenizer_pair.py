@@ -5,6 +5,8 @@ word of a batch is encoded and aligned only once, with exactly the ids that the
 """
 
 import json
+from array import array
+from collections.abc import Callable, Sequence
 from functools import cached_property
 from itertools import chain
 from pathlib import Path
@@ -25,6 +27,12 @@ BYTE_LEVEL_FILE = "byte_bpe_50k.json"
 _SPACE = ord(" ")
 _LINE_BYTES, _LONG_LINE_BYTES = 1 << 10, 1 << 14
 
+# A longer run is encoded in windows, each starting some tokens before the last one's end and repeating some of them.
+_WINDOW_BYTES, _OVERLAP_TOKENS, _SEAM_TOKENS = 1 << 15, 64, 16
+
+# Appended to a SentencePiece model, this protocol buffer field sets normalizer_spec.add_dummy_prefix to false.
+_WITHOUT_PREFIX = b"\x1a\x02\x18\x00"
+
 # How a byte-level tokenizer splits a text before it merges.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -69,6 +77,7 @@ class TokenizerPair:
         self.surfaces = _byte_level_surfaces(definition, a_path), pieces.surfaces
         self._lengths = [np.array(list(map(len, surfaces))) for surfaces in self.surfaces]
         self._ids_are_ranks = _ids_are_ranks(definition["model"])
+        self._b_merges_pairs = pieces.merges_pairs
 
     def align(self, texts: pa.Array) -> Alignment:
         """Encode a space and each text that isn't null or empty, and link the tokens that end at the same byte."""
@@ -113,18 +122,25 @@ class TokenizerPair:
             first = after
         return [np.fromiter(chain.from_iterable(line[side] for line in lines), np.int32) for side in (0, 1)], lossless
 
-    def _encoded_line(self, line: bytes) -> tuple[list[int], list[int]] | None:
+    def _encoded_line(self, line: bytes) -> tuple[Sequence[int], Sequence[int]] | None:
+        if len(line) > _WINDOW_BYTES and self._b_merges_pairs:
+            encoders = self._a_ids, self._b_midway.encode
+            if all(ids := tuple(_in_windows(line, *side) for side in zip(encoders, self.surfaces))):
+                return ids
         text = line.decode(errors="replace")
         # Merging by rank gives the same ids several times faster, but its library gives up on very long runs.
         if self._ids_are_ranks and len(line) < _LONG_LINE_BYTES:
             a_ids = self._a_by_rank.encode_ordinary(text)
         else:
-            a_ids = self._a.encode(text, add_special_tokens=False).ids
+            a_ids = self._a_ids(text)
         # B puts the space before the text itself, unless that is empty.
         ids = a_ids, self._b.encode(text[1:]) or [self._b.piece_to_id("▁")]
         spelled = (b"".join(map(surfaces.__getitem__, side)) for surfaces, side in zip(self.surfaces, ids))
         return ids if all(spelling == line for spelling in spelled) else None
 
+    def _a_ids(self, text: str) -> list[int]:
+        return self._a.encode(text, add_special_tokens=False).ids
+
     @cached_property
     def _a(self) -> Tokenizer:
         a = Tokenizer.from_str(self._a_file)
@@ -142,9 +158,38 @@ class TokenizerPair:
     def _b(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._b_file)
 
+    @cached_property
+    def _b_midway(self) -> SentencePieceProcessor:
+        return SentencePieceProcessor(model_proto=self._b_file + _WITHOUT_PREFIX)
+
     def __getstate__(self) -> dict:
         # A pickled tokenizer would forget that special tokens are text, so each process builds its own.
-        return {name: value for name, value in vars(self).items() if name not in ("_a", "_a_by_rank", "_b")}
+        built = "_a", "_a_by_rank", "_b", "_b_midway"
+        return {name: value for name, value in vars(self).items() if name not in built}
+
+
+def _in_windows(line: bytes, encode: Callable[[str], list[int]], surfaces: list[bytes]) -> array | None:
+    """The ids of a whole line, without the hundreds of bytes that merging it at once takes for each of its own.
+
+    Tokens are what merging gives for their text exactly if each two neighbours are for theirs. So two windows can be
+    joined wherever the second begins with the tokens that the first has there. If it doesn't, they start again wider.
+    The result is None if the tokens don't spell the line.
+    """
+    found, start, seam, size = array("i"), 0, [], _WINDOW_BYTES
+    while True:
+        ids = encode(text := line[start : start + size].decode(errors="ignore"))
+        spelled, is_last = [surfaces[number] for number in ids], start + size >= len(line)
+        if b"".join(spelled) != line[start : None if is_last else start + len(text.encode())]:
+            return None
+        fits = ids[: len(seam)] == seam
+        if fits and is_last:
+            return found + array("i", ids)
+        at_characters = (place for place in range(len(ids) - _OVERLAP_TOKENS, 0, -1) if spelled[place][0] >> 6 != 0b10)
+        if fits and (cut := next(at_characters, 0)):
+            found.extend(ids[:cut])
+            start, seam = start + sum(map(len, spelled[:cut])), ids[cut : cut + _SEAM_TOKENS]
+        else:
+            found, start, seam, size = array("i"), 0, [], 4 * size
 
 
 def _ids_are_ranks(model: dict) -> bool:

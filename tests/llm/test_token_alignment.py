@@ -1,6 +1,7 @@
 """Alignment against the two libraries run on whole texts. All texts here are made up for the tests."""
 
 import hashlib
+import random
 from collections import Counter
 from functools import cache
 from itertools import accumulate, pairwise
@@ -13,6 +14,7 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
+from cuverie.llm import tokenizer_pair
 from cuverie.llm.perfect_hash import PerfectHash
 from cuverie.llm.piece_model import tokenizer_file
 from cuverie.llm.queries import align_tokenizers
@@ -140,3 +142,30 @@ def test_the_query_equals_plain_alignment(spark, sample):
     found = align_tokenizers(spark, folder)
     assert found.columns == "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256".split()
     assert bag(found.collect()) == bag(expected)
+
+
+def ids_of(pair, text):
+    aligned = pair.align(pa.array([text]))
+    return [aligned.per_text(side).to_pylist()[0] for side in (aligned.a_ids, aligned.b_ids)]
+
+
+def plain_ids(text):
+    groups = plain_groups(text)
+    return [[number for group in groups for number in group[side]] for side in (0, 1)]
+
+
+@pytest.mark.parametrize("unit", ["-", " ", "\n", "a", "0", "ab", "'s", "語🙂", "▁"])
+def test_an_unbroken_run_is_encoded_in_windows_with_the_ids_of_the_whole(unit, pair, monkeypatch):
+    text, encode, sizes = unit * 100_001 + "x", pair._a_ids, []
+    monkeypatch.setattr(TokenizerPair, "_a_ids", lambda _, part: sizes.append(len(part.encode())) or encode(part))
+    assert ids_of(pair, text) == plain_ids(text)
+    assert unit == "▁" or max(sizes) <= tokenizer_pair._WINDOW_BYTES
+
+
+def test_windows_join_exactly_wherever_they_meet(pair, monkeypatch):
+    monkeypatch.setattr(tokenizer_pair, "_WINDOW_BYTES", 300)
+    chance, units = random.Random(0), [unit for unit in [*FRAGMENTS, "-", "=", "'ll", "in"] if " " not in unit]
+    for _ in range(150):
+        runs = (unit * chance.choice([1, 1, 2, 3, 40]) for unit in chance.choices(chance.sample(units, 5), k=150))
+        text = " " * chance.choice([0, 1, 3000]) + "".join(runs)
+        assert ids_of(pair, text) == plain_ids(text)
