@@ -50,6 +50,11 @@ def current(loads: list[Load]) -> list[Load]:
     return kept[::-1]
 
 
+def without_globbing(path: str) -> str:
+    """The pattern that matches only that path."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 def _next_name(loads: list[Load], tag: str) -> str:
     return f"load={loads[-1].number + 1 if loads else 1:06d}" + (f"-{tag}" if tag else "")
 
@@ -172,8 +177,7 @@ class Folder:
             self._files.delete(staging._root, True)
 
     def _matching(self, pattern: str):
-        escaped = re.sub(r"[][{}*?\\]", r"\\\g<0>", self.path)
-        return self._files.globStatus(self._as_path(f"{escaped}/{pattern}")) or []
+        return self._files.globStatus(self._as_path(f"{without_globbing(self.path)}/{pattern}")) or []
 
     def _java_class(self, name: str):
         return getattr(self.spark._jvm, name)

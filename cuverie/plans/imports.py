@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from cuverie.folders import Folder
 from cuverie.functions import json_text
 from cuverie.functions.sql import evaluated_once, exprs, named
-from cuverie.operators.groups import sparse_lookup
 from cuverie.plans.vintages import EXPORTED
 from cuverie.schemas import BOTTLE_FIELDS, BOTTLES, LONG, TABLES, TEXT, record, texts
 from cuverie.sinks.loading import overlong_reason, set_aside
@@ -74,10 +73,10 @@ def import_responses(spark: SparkSession, folder: str, matches_path: str) -> Dat
     A file with matches has the ``outcome`` 'match' and a row for each, numbered from 1, with the columns of the CSV
     export. Any other file has one row at position 0. It is 'malformed' unless it is exactly one JSON document, has
     'no_list' unless that lists matches, and else is 'empty'. The first two go to ``<matches_path>_quarantine`` with
-    their text, and empty pages are noted in ``<matches_path>_empty``.
+    their text, and empty pages are noted in ``<matches_path>_empty``. A file that is accounted for isn't opened again.
     """
-    bodies, names = read_documents(spark, folder)
-    table = Table(spark, matches_path, _response_rows(bodies).drop("body").schema)
+    no_files = spark.createDataFrame([], texts("file_name body"))
+    table = Table(spark, matches_path, _response_rows(no_files).drop("body").schema)
     quarantine = Table(spark, f"{table.folder.path}_quarantine", texts("file_name outcome body"))
     empty = Table(spark, f"{table.folder.path}_empty", texts("file_name outcome"))
 
@@ -85,9 +84,8 @@ def import_responses(spark: SparkSession, folder: str, matches_path: str) -> Dat
         matchless = quarantine.read().drop("body").union(empty.read()).withColumns(exprs(position="0"))
         return table.read().unionByName(matchless, allowMissingColumns=True)
 
-    if quarantine.exists():
-        known = materialize(account().select("file_name").distinct())
-        bodies, names = (sparse_lookup(files, known, ["file_name"], "left_anti") for files in (bodies, names))
+    known = account().where("position <= 1").select("file_name") if quarantine.exists() else None
+    bodies, names = read_documents(spark, folder, skip=known)
     read = materialize(_response_rows(bodies))
     unopened = names.join(read.where("position <= 1"), "file_name", "left_anti").selectExpr("*", "'malformed'", "''")
     quarantine.append(read.where("body IS NOT NULL").select(quarantine.schema.names).union(unopened))

@@ -6,10 +6,11 @@ from urllib.parse import unquote
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from cuverie.folders import Folder
+from cuverie.folders import Folder, without_globbing
 from cuverie.functions import text as T
 from cuverie.functions.sql import named
 from cuverie.schemas import INSTANT, INT, LONG, TEXT, record
+from cuverie.workspace import materialize
 
 # A review as the app store gives it.
 STORE_REVIEW = record(
@@ -24,17 +25,23 @@ _NAMELESS = "__HIVE_DEFAULT_PARTITION__"
 _STRICT_JSON = {"allowSingleQuotes": False, "allowNonNumericNumbers": False, "timeZone": "UTC"}
 
 
-def read_documents(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+def read_documents(spark: SparkSession, folder: str, skip: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """The ``.json`` files below a folder as rows (file_name, body), and the rows (file_name) of all those files.
 
     A name is relative to the folder. Spark never opens an empty file, so such a one is only among the names. Many small
     files share a task. The bodies are left as text, since Spark's JSON source ignores what follows a first value.
+    Files whose name is in ``skip`` are listed but not opened, so a folder that keeps growing costs only its new files.
     """
     files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     listed = spark.createDataFrame(pa.table({"uri": pa.array(files.inputFiles(), pa.string())}))
     root = Folder(spark, folder)
+    listed = listed.select("uri", *named(file_name=_name_below(root, "uri")))
+    if skip is not None:
+        listed = materialize(listed.join(skip, "file_name", "left_anti"))
+        new = listed.select("uri").toArrow()["uri"].to_pylist()
+        files = spark.read.text([without_globbing(unquote(uri)) for uri in new], wholetext=True)
     bodies = files.select(*named(file_name=_name_below(root, "_metadata.file_path"), body="value"))
-    return bodies, listed.select(*named(file_name=_name_below(root, "uri")))
+    return bodies, listed.select("file_name")
 
 
 def app_folders(spark: SparkSession, root: str, apps: Sequence[str] | None = None) -> list[str]:
