@@ -87,6 +87,16 @@ class NamedTable:
         self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {self._newest()}")
         self.spark.catalog.refreshTable(self.name)
 
+    def compact(self) -> bool:
+        """Merge the files that each load adds to every bucket, as a new version; and say if there was any to merge.
+
+        Until then a key join opens all files of a bucket. A table that this class didn't create is left as it is.
+        """
+        if not self._versions.loads() or len(self.read().inputFiles()) <= self._buckets:
+            return False
+        self.replace(self.read())
+        return True
+
     def _create(self) -> None:
         if not self._versions.loads():
             with self._versions.new_load(f"{_BUCKETS_TAG}{self._buckets}") as staging:

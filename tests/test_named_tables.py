@@ -63,6 +63,18 @@ def test_a_replacement_is_all_or_nothing_and_outlives_the_catalog(spark, databas
     assert keys(reopened) == [3, 4, 5]
 
 
+def test_compacting_leaves_a_file_per_bucket_and_survives_a_stop(spark, database, tmp_path):
+    table = NamedTable(spark, database, "pairs", PAIRS, "k", buckets=3)
+    for start in (0, 30):
+        table.append_new(pairs(spark, start, start + 30))
+    with stopping_before_publishing(f"file:{tmp_path}/a database/pairs.versions"):
+        table.compact()
+    assert len(table.read().inputFiles()) == 6
+    assert table.compact() and len(table.read().inputFiles()) == 3 and not table.compact()
+    table.append_new(pairs(spark, 50, 70))
+    assert keys(table) == list(range(70))
+
+
 def test_a_table_of_the_user_is_extended_unless_its_columns_differ(spark, database):
     spark.sql(f"CREATE TABLE {database}.mine USING parquet AS SELECT 1L AS k, 'v1' AS v")
     table = NamedTable(spark, database, "mine", PAIRS, "k")
@@ -72,7 +84,7 @@ def test_a_table_of_the_user_is_extended_unless_its_columns_differ(spark, databa
             NamedTable(spark, database, "mine", schema)
     with pytest.raises(ValueError, match="letters, digits and underscores"):
         NamedTable(spark, database, "../mine", PAIRS)
-    assert keys(table) == [0, 1, 2]
+    assert keys(table) == [0, 1, 2] and not NamedTable(spark, database, "mine", PAIRS, "k", buckets=1).compact()
 
 
 def test_publishing_again_replaces_wines_that_join_their_offers_in_place(spark, database, folders, inputs, plan_of):
