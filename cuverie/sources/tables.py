@@ -55,6 +55,15 @@ def load(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False)
 
 def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The rows of a standard input table, as Parquet files holding them appear anywhere below ``inbox``."""
-    reader = spark.readStream.schema(TABLES[name])
+    return _arriving(spark, inbox, TABLES[name])
+
+
+def read_key_stream(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """One column of a stored Parquet table: all that it holds in the first batch, and then whatever is appended."""
+    return _arriving(spark, path, spark.read.parquet(path, recursiveFileLookup=True).select(key).schema)
+
+
+def _arriving(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    reader = spark.readStream.schema(schema)
     # By default Spark ignores files that are a week older than the newest one seen, which would lose late deliveries.
     return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)

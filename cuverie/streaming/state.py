@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from cuverie.functions.sql import named
 from cuverie.schemas import FLAG, record
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -25,13 +26,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Combine = Callable[[tuple, tuple], tuple]
 
 
-def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def first_per_key(stream: DataFrame, key: str, order: Sequence[str], seen: DataFrame | None = None) -> DataFrame:
     """Each key's first row in ``order`` within the batch that first shows it. Later batches never revise it.
 
-    Only the keys are remembered. Neither they nor the ``order`` may be null.
+    Only the keys are remembered. Neither they nor the ``order`` may be null. ``seen`` is a second stream, of keys that
+    count as shown from their own batch on. They enter the state once, and null ones are ignored.
     """
     others = [name for name in stream.columns if name not in (key, *order)]
-    rows, width = stream.select(key, *order, *others), len(order)
+    rows, width = stream.select(key, *named(_new="true"), *order, *others), 1 + len(order)
+    if seen is not None:
+        settled = seen.selectExpr(f"cast({key} AS {rows.schema[key].dataType.simpleString()})", "false AS _new")
+        rows = rows.unionByName(settled.where(f"{key} IS NOT NULL"), allowMissingColumns=True)
 
     def earlier(one: tuple, other: tuple) -> tuple:
         return one if one[:width] <= other[:width] else other
@@ -40,9 +45,9 @@ def first_per_key(stream: DataFrame, key: str, order: Sequence[str]) -> DataFram
         if state.exists:
             return None
         state.update((True,))
-        return first
+        return first if first[0] else None
 
-    return _with_state(rows, earlier, unless_seen, record(seen=FLAG))
+    return _with_state(rows, earlier, unless_seen, record(seen=FLAG)).drop("_new")
 
 
 def summary_per_key(summaries: DataFrame, combine: Combine) -> DataFrame:

@@ -14,6 +14,7 @@ from cuverie.registry import job
 from cuverie.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from cuverie.sinks.tables import KeyedTable, Table
 from cuverie.sources import ratings_api as api
+from cuverie.sources.tables import read_key_stream
 from cuverie.streaming.runner import once_per_batch, replay, start, start_with_state
 from cuverie.streaming.state import first_per_key, summary_per_key
 from cuverie.workspace import measured, output_folder
@@ -33,15 +34,22 @@ def new_vintages_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema)
 
 
-def pass_on_new_vintages(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def pass_on_new_vintages(
+    responses: DataFrame, path: str, every: str | None = None, known: str | None = None
+) -> StreamingQuery:
     """Append each vintage once, from the first match that shows it. Malformed responses go to ``<path>_malformed``.
 
     The ids seen so far are in the stream's state, so the table is only ever written.
+
+    ``known`` is another Parquet table, whose ``vintage_id`` values are never passed on. With it the stream takes over
+    from a backfill, or from a stream whose checkpoint is lost. Each of its files is read once, into the state. It is
+    one of the checkpoint's sources, so give it at every start or at none.
     """
+    seen = read_key_stream(responses.sparkSession, known, "vintage_id") if known else None
     table = new_vintages_table(responses.sparkSession, path)
     described = named(**{name: EXPORTED[name] for name in ("name", "winery", "rating", "price")})
     shown = api.matches(responses, api.KNOWN_MATCHES).where("vintage_id IS NOT NULL")
-    firsts = first_per_key(shown.select("vintage_id", *_MATCH.names, *described), "vintage_id", _MATCH.names)
+    firsts = first_per_key(shown.select("vintage_id", *_MATCH.names, *described), "vintage_id", _MATCH.names, seen)
     malformed = api.malformed_responses(responses).selectExpr("struct(response_id, * EXCEPT (response_id)) AS refused")
     changes = firsts.unionByName(malformed, allowMissingColumns=True)
     return start_with_state(changes, table, table.append, every, f"{path}_malformed")

@@ -150,3 +150,26 @@ def test_a_hot_key_is_combined_within_the_tasks_and_large_integers_stay_exact(sp
     writer = writer.foreachBatch(lambda batch, _: seen.extend(batch.collect()))
     writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
     assert [(row.n, row.big, row.met) for row in seen] == [(3000, 2**62 + 2999, 1000)]
+
+
+def test_a_stream_takes_over_known_vintages_and_reads_them_only_once(spark, inputs, tmp_path):
+    rows, path, known = inputs["odd"].explore_responses, str(tmp_path / "table"), tmp_path / "known"
+    everything = list(MODELS["stream_new_vintages"](inputs["odd"]))
+    ids = [(row["vintage_id"],) for row in everything[::2]]
+    spark.createDataFrame([*ids, (None,), *ids], "vintage_id long").write.parquet(str(known / "load=000002"))
+    spark.createDataFrame([], "vintage_id long").write.parquet(str(known / "load=000001"))
+
+    def run(number, part):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "explore_responses", part)
+        responses = read_stream(spark, str(tmp_path / "inbox"), "explore_responses")
+        vintages.pass_on_new_vintages(responses, path, known=str(known)).awaitTermination()
+
+    with stopping_before_publishing(path):
+        run(0, rows[:5])
+    run(1, [])
+    for file in known.glob("load=000002/*.parquet"):
+        # Deliberately corrupted, so that reading it again would fail.
+        file.write_bytes(b"not Parquet")
+    run(2, rows)
+    assert ids and everything[1::2]
+    assert_same_rows(stored_rows(tmp_path / "table"), everything[1::2])
