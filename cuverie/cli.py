@@ -121,6 +121,8 @@ def _publish(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     tables = _database(spark, args)
     if args.raw:
         tables.raw.append_new(read_table(spark, args.raw, BOTTLES, verify=True))
+    if args.compact:
+        tables.raw.compact()
     if args.vocabulary:
         tables.vocabulary.replace(read_table(spark, args.vocabulary, VOCABULARY, verify=True))
     return tables.publish(read_table(spark, args.responses, TABLES["explore_responses"], spread=True))
@@ -156,7 +158,8 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     inputs = [read_stream(spark, f"{args.inbox}/{name}", name) for name in stream.inputs]
     if stream.start is bottles.keep_newest_cleaned:
         inputs.append(grape_matcher(read_table(spark, args.vocabulary, VOCABULARY)))
-    stream.start(*inputs, args.table, every=args.every).awaitTermination()
+    taken_over = {"known": args.known} if args.known else {}
+    stream.start(*inputs, args.table, every=args.every, **taken_over).awaitTermination()
     return stream.open_table(spark, args.table).read()
 
 
@@ -232,6 +235,7 @@ def _parser() -> argparse.ArgumentParser:
     publish = command(_publish)
     _database_options(publish, required=True)
     publish.add_argument("--raw", help="raw rows to load first")
+    publish.add_argument("--compact", action="store_true", help="merge the files that the raw table's loads have left")
     publish.add_argument("--vocabulary", help="a grape vocabulary to load first")
     publish.add_argument("--responses", required=True, help="the rating service's search responses")
 
@@ -259,6 +263,7 @@ def _parser() -> argparse.ArgumentParser:
         "--table", required=True, type=_location, help="the table to keep; its checkpoint lies beside it"
     )
     stream.add_argument("--vocabulary", help="the grape vocabulary, which cleaned-bottles needs")
+    stream.add_argument("--known", help="a table of vintages that new-vintages takes as already passed on")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running and look this often, such as "1 minute"')
     return parser
 
@@ -285,6 +290,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} takes {', '.join(accepted) or 'no parameters'}")
     if args.command == "stream" and args.stream == "cleaned-bottles" and not args.vocabulary:
         parser.error("cleaned-bottles needs --vocabulary")
+    if args.command == "stream" and args.known and args.stream != "new-vintages":
+        parser.error("only new-vintages takes --known")
     if args.command == "collect" and args.profile and not args.listings:
         parser.error("--profile needs --listings")
     try:
