@@ -6,44 +6,46 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 _CELLS_PER_BLOCK = 1 << 17
 _TASKS_PER_GROUP = 512
-_BLOCKS = "block long, task long, cells binary"
+_BLOCKS = "block long, task long, width long, cells binary"
 
 
 def summed(rows: DataFrame, measure: Callable[[Iterator[pa.RecordBatch]], np.ndarray], shape: tuple) -> np.ndarray:
     """The sum of the integer arrays that ``measure`` gives for each partition's batches; zeros if there are no rows.
 
     The arrays are cut into blocks, which are added in two stages across the cluster, and only the total is collected.
-    Integers make that total independent of the order in which the blocks arrive.
+    Integers make that total independent of the order in which the blocks arrive. Each travels in the narrowest type
+    that holds it.
     """
     size = int(np.prod(shape))
 
     def block_row(block: int, task: int, cells: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch({"block": [block], "task": [task], "cells": [pa.compress(cells, "zstd", asbytes=True)]})
+        width = np.min_scalar_type(min(int(cells.min()), ~int(cells.max()))).itemsize
+        stored = pa.compress(cells.astype(f"i{width}"), "zstd", asbytes=True)
+        return pa.record_batch({"block": [block], "task": [task], "width": [width], "cells": [stored]})
 
-    def cells_of(block: int, stored: bytes) -> np.ndarray:
-        count = min(_CELLS_PER_BLOCK, size - block * _CELLS_PER_BLOCK)
-        return np.frombuffer(pa.decompress(stored, 8 * count, "zstd"), np.int64)
+    def cells_of(row: Row | dict) -> np.ndarray:
+        count, width = min(_CELLS_PER_BLOCK, size - row["block"] * _CELLS_PER_BLOCK), row["width"]
+        return np.frombuffer(pa.decompress(row["cells"], width * count, "zstd"), f"i{width}").astype(np.int64)
 
     def measure_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if (first := next(batches, None)) is not None:
             cells, task = measure(chain([first], batches)).ravel(), TaskContext.get().partitionId()
             for block, start in enumerate(range(0, size, _CELLS_PER_BLOCK)):
-                yield block_row(block, task, cells[start : start + _CELLS_PER_BLOCK].astype(np.int64))
+                yield block_row(block, task, cells[start : start + _CELLS_PER_BLOCK])
 
     def add(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = key[0].as_py()
-        yield block_row(block, 0, sum(cells_of(block, part.as_py()) for batch in batches for part in batch["cells"]))
+        yield block_row(key[0].as_py(), 0, sum(cells_of(row) for batch in batches for row in batch.to_pylist()))
 
     groups = rows.mapInArrow(measure_task, _BLOCKS).groupBy("block", F.expr(f"task div {_TASKS_PER_GROUP}"))
     totals = groups.applyInArrow(add, _BLOCKS).groupBy("block").applyInArrow(add, _BLOCKS).collect()
     if not totals:
         return np.zeros(shape, np.int64)
-    return np.concatenate([cells_of(row.block, row.cells) for row in sorted(totals)]).reshape(shape)
+    return np.concatenate([cells_of(row) for row in sorted(totals)]).reshape(shape)
 
 
 def tree_summed(

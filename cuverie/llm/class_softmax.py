@@ -6,16 +6,19 @@ found by hashing the feature with the choices made so far, so the table has a fi
 """
 
 import math
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
 WIDTH, LEVELS = 16, 3
 LEAVES = WIDTH**LEVELS
 
 _BATCH_TOKENS = 1024
-_MOST_LOGIT = 40
+_ONES = np.ones(WIDTH, np.float32)
+
+# These keep the odds within single precision, as a sum's exponential and as a product of four features' factors.
+_MOST_LOGIT, _MOST_WEIGHT = 40, 12
 
 # The typical share of the way to its best value that a row of weights goes per unit of step size.
 _PULL = 0.25
@@ -43,18 +46,28 @@ class ClassSoftmax(NamedTuple):
         return cls(log_priors, np.zeros((1 << table_bits, WIDTH), np.float32), nodes, leaves // spans % WIDTH)
 
     def working_copy(self) -> "ClassSoftmax":
-        """A copy in which each row of weights fills one cache line. Arrow aligns its memory so, and numpy doesn't."""
-        weights = np.frombuffer(pa.allocate_buffer(self.weights.nbytes), np.float32).reshape(self.weights.shape)
-        weights[:] = self.weights
-        return self._replace(weights=weights)
-
-    def log10_probabilities(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
-        result = np.empty(len(leaves))
-        for batch in _batches(len(leaves)):
-            odds, chosen = self._odds(self._rows(features[:, batch], leaves[batch]), leaves[batch])
-            steps = odds.take(chosen) / (odds @ np.ones(WIDTH, np.float32))
-            result[batch] = np.log10(steps.reshape(len(self.nodes), -1).prod(axis=0, dtype=np.float64))
-        return result
+        return self._replace(weights=_aligned(self.weights))
+
+    def scorer(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """A function from features and leaves to log10 probabilities, under the weights as they are now.
+
+        The weights are exponentiated once, so that a token's odds are products and need no exponential of their own.
+        """
+        priors, factors = np.exp(self.log_priors.clip(-_MOST_LOGIT)), _aligned(self.weights)
+        np.exp(factors.clip(-_MOST_WEIGHT, _MOST_WEIGHT, out=factors), out=factors)
+
+        def log10_probabilities(features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+            result = np.empty(len(leaves))
+            for batch in _batches(len(leaves)):
+                nodes, chosen = self._ways(leaves[batch])
+                odds = priors.take(nodes.ravel(), axis=0)
+                for rows in self._rows(features[:, batch], nodes):
+                    odds *= factors.take(rows, axis=0)
+                steps = np.divide(odds.take(chosen), odds @ _ONES, dtype=np.float64)
+                result[batch] = steps.reshape(nodes.shape).prod(axis=0)
+            return np.log10(result, out=result)
+
+        return log10_probabilities
 
     def learn(self, features: np.ndarray, leaves: np.ndarray, visits: np.ndarray, rate: float) -> None:
         """One pass of mini-batch gradient ascent over the tokens, in a shuffled order.
@@ -63,34 +76,59 @@ class ClassSoftmax(NamedTuple):
         of a batch uses, as in a text of one repeated word, is slowed further so that its summed step can't overshoot.
         """
         order = np.random.default_rng(0).permutation(len(leaves))
-        features, leaves, batches = features.take(order, axis=1), leaves[order], _batches(len(leaves))
-        uses = sum(np.bincount(self._rows(kind[None], leaves)[0], minlength=len(visits)) for kind in features)
+        features, leaves, batches = features.take(order, axis=1), leaves.take(order), _batches(len(leaves))
+        passed = self.nodes.take(leaves, axis=1)
+        uses = sum(np.bincount(self._rows(kind[None], passed)[0], minlength=len(visits)) for kind in features)
         visits += uses
         steps = np.minimum(rate / np.sqrt(visits + 16), 2 * len(batches) / len(features) / np.maximum(uses, 1))
-        steps = steps.astype(np.float32)
-        # Adding pairs of weights as complex numbers halves the indexing, which is most of the cost.
-        columns = list(self.weights.view(np.complex64).T)
+        steps, marks = steps.astype(np.float32), np.empty(len(visits), np.int32)
         for batch in batches:
-            rows = self._rows(features[:, batch], leaves[batch])
-            gradient, chosen = self._odds(rows, leaves[batch])
-            gradient *= (-1 / (gradient @ np.ones(WIDTH, np.float32)))[:, None]
+            nodes, chosen = self._ways(leaves[batch])
+            rows = self._rows(features[:, batch], nodes)
+            held, logits = self.weights.take(rows, axis=0), self.log_priors.take(nodes.ravel(), axis=0)
+            for weights in held:
+                logits += weights
+            gradient = np.exp(logits.clip(-_MOST_LOGIT, _MOST_LOGIT, out=logits), out=logits)
+            gradient *= (-1 / (gradient @ _ONES))[:, None]
             gradient.ravel()[chosen] += 1
-            changes = np.einsum("fs,sc->fsc", steps.take(rows), gradient, order="C").reshape(-1, WIDTH)
-            for column, change in zip(columns, changes.view(np.complex64).T):
-                np.add.at(column, rows.ravel(), change)
+            changes = steps.take(rows).repeat(WIDTH).reshape(held.shape)
+            changes *= gradient
+            _add_rows(self.weights, rows.ravel(), held.reshape(-1, WIDTH), changes.reshape(-1, WIDTH), marks)
+
+    def _ways(self, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per level, the node that each token passes; and the flat positions of the right choices among all."""
+        nodes = self.nodes.take(leaves, axis=1)
+        return nodes, np.arange(0, WIDTH * nodes.size, WIDTH) + self.choices.take(leaves, axis=1).ravel()
 
-    def _rows(self, features: np.ndarray, leaves: np.ndarray) -> np.ndarray:
+    def _rows(self, features: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         """Per kind of feature, the row of weights for each step of each token."""
-        rows = (features[:, None] + self.nodes.take(leaves, axis=1)) & (len(self.weights) - 1)
+        rows = features[:, None] + nodes
+        rows &= len(self.weights) - 1
         return rows.reshape(len(features), -1)
 
-    def _odds(self, rows: np.ndarray, leaves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The unnormalised probabilities of each step's choices, and the flat positions of the right ones."""
-        logits = self.log_priors.take(self.nodes.take(leaves, axis=1).ravel(), axis=0)
-        for used in rows:
-            logits += self.weights.take(used, axis=0)
-        chosen = WIDTH * np.arange(len(logits)) + self.choices.take(leaves, axis=1).ravel()
-        return np.exp(logits.clip(-_MOST_LOGIT, _MOST_LOGIT, out=logits), out=logits), chosen
+
+def _aligned(weights: np.ndarray) -> np.ndarray:
+    """A copy in which each row fills one cache line."""
+    room = np.empty(weights.size + WIDTH, np.float32)
+    copy = room[-room.ctypes.data // room.itemsize % WIDTH :][: weights.size].reshape(weights.shape)
+    copy[:] = weights
+    return copy
+
+
+def _add_rows(weights: np.ndarray, rows: np.ndarray, held: np.ndarray, changes: np.ndarray, marks: np.ndarray) -> None:
+    """A faster ``np.add.at(weights, rows, changes)``. It overwrites ``marks`` and ``held``, the rows' weights.
+
+    Most rows occur once, and are put back whole. Of a repeated row that keeps the last change, so only the earlier
+    ones are added singly, two weights at a time as complex numbers.
+    """
+    places, whole_row = np.arange(len(rows), dtype=marks.dtype), f"V{weights.strides[0]}"
+    held += changes
+    weights.view(whole_row).put(rows, held.view(whole_row))
+    marks.put(rows, places)
+    earlier = np.flatnonzero(marks.take(rows) != places)
+    pairs = WIDTH // 2 * rows.take(earlier)[:, None] + np.arange(WIDTH // 2)
+    missed = changes.take(earlier, axis=0).view(np.complex64)
+    np.add.at(weights.view(np.complex64).ravel(), pairs.ravel(), missed.ravel())
 
 
 def progress(visits: np.ndarray, rate: float) -> np.ndarray:

@@ -8,8 +8,9 @@ vocabulary has no limit, and training starts from a unigram model with 0.1 added
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import count
 from typing import NamedTuple
 
@@ -84,7 +85,8 @@ class Vocabulary(NamedTuple):
         """The count of each token if it is a common one, else 0."""
         if not len(self.tokens):
             return np.zeros(len(tokens), np.int64)
-        places = np.searchsorted(self.hashes[:-1], hashes)
+        places, order = np.empty(len(hashes), np.int64), np.argsort(hashes)
+        places[order] = np.searchsorted(self.hashes[:-1], hashes[order])
         return self.uses[places] * pc.equal(self.tokens.take(places), tokens).to_numpy(zero_copy_only=False)
 
 
@@ -130,11 +132,9 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or empty text is scored as one end mark, and a model that has seen no rows knows no token but still scores.
     Every row is answered, whatever its id or length. Columns other than doc_id and text are ignored.
     """
-    vocabulary, softmax = model.vocabulary, model.softmax
+    scorer = _Scorer(model.vocabulary, model.softmax)
     results = "n_tokens long, n_common long, log_leaves double, log_common double, rare array<string>"
-    scored = batches.with_computed(
-        docs.select("doc_id", "text"), "text", results, lambda texts: _score(texts, vocabulary, softmax), _MODEL_BYTES
-    )
+    scored = batches.with_computed(docs.select("doc_id", "text"), "text", results, scorer, _MODEL_BYTES)
     scored = materialize(scored.drop("text").withColumns(exprs(row_id="monotonically_increasing_id()")))
     rare = scored.selectExpr("row_id", "explode(rare) AS token")
     rare = lookup(rare, without_broadcast(model.counts), ["token"], "inner")
@@ -167,13 +167,13 @@ def _ending_groups(tokens: pa.Array) -> np.ndarray:
 
 def _features(tokens: Words, hashes: np.ndarray) -> np.ndarray:
     """The hashed n-gram and skip features of each token. The context before a text's start is zeros."""
-    endings, places = batches.ending_hashes(tokens.distinct), batches.places(tokens.counts)
-
-    def earlier(values: np.ndarray, distance: int) -> np.ndarray:
-        return np.roll(batches.mixed(values + np.uint64(distance)).take(tokens.codes), distance) * (places >= distance)
-
-    last, second = earlier(hashes, 1), earlier(hashes, 2)
-    kinds = np.stack([last, last + second, second, earlier(endings, 1)])
+    endings, starts = batches.ending_hashes(tokens.distinct), batches.offsets_of(tokens.counts)[:-1]
+    last, both, second, ending = kinds = np.empty((4, len(tokens.codes)), np.uint64)
+    for kind, values, distance in (last, hashes, 1), (second, hashes, 2), (ending, endings, 1):
+        batches.mixed(values + np.uint64(distance)).take(tokens.codes[:-distance], out=kind[distance:], mode="clip")
+        for place in range(distance):
+            kind[starts[tokens.counts > place] + place] = 0
+    np.add(last, second, out=both)
     kinds += batches.mixed(np.arange(len(kinds), dtype=np.uint64))[:, None]
     return kinds.view(np.int64)
 
@@ -224,25 +224,35 @@ def _improved(softmax: ClassSoftmax, leaves: Leaves, shards: DataFrame, rate: fl
             tokens = _tokens(texts)
             features = _features(tokens, batches.word_hashes(tokens.distinct))
             local.learn(features, leaves.of(tokens.distinct)[tokens.codes], visits, rate)
-        changes = np.column_stack([local.weights - softmax.weights, progress(visits, rate).astype(np.float32)])
-        return np.column_stack([np.rint(changes / _GRAIN).astype(np.int32), visits.astype(np.int32)])
+        moves = (local.weights - softmax.weights).ravel(), progress(visits, rate)
+        return np.concatenate([*(np.rint(move / _GRAIN) for move in moves), visits], dtype=np.int32, casting="unsafe")
 
-    total = summed(shards, train_shard, (len(softmax.weights), WIDTH + 2))
-    changes, made, visits = np.split(total, [WIDTH, WIDTH + 1], axis=1)
-    change = changes * (progress(visits, rate) / np.maximum(made, 1))
+    total = summed(shards, train_shard, (WIDTH + 2, len(softmax.weights)))
+    changes, (made, visits) = total[:WIDTH].reshape(softmax.weights.shape), total[WIDTH:]
+    change = changes * (progress(visits, rate) / np.maximum(made, 1))[:, None]
     return softmax._replace(weights=softmax.weights + change.astype(np.float32))
 
 
-def _score(texts: pa.Array, vocabulary: Vocabulary, softmax: ClassSoftmax) -> list:
-    """All of each text's score that needs no join, and the rare tokens whose counts are still to be found."""
-    tokens = _tokens(texts)
-    hashes = batches.word_hashes(tokens.distinct)
-    leaves = vocabulary.leaves.of(tokens.distinct)[tokens.codes]
-    uses = vocabulary.uses_of(tokens.distinct, hashes)[tokens.codes]
-    log_leaves = softmax.log10_probabilities(_features(tokens, hashes), leaves)
-    log_leaves -= np.log10(vocabulary.leaves.masses[leaves])
-    common, starts = uses > 0, batches.offsets_of(tokens.counts)[:-1]
-    per_token = common.astype(np.int64), log_leaves, common * np.log10(uses + SMOOTHING)
-    n_common, *logs = (np.add.reduceat(values, starts) for values in per_token)
-    offsets, rare = batches.offsets_of(tokens.counts - n_common), tokens.distinct.take(tokens.codes[~common])
-    return [tokens.counts, n_common, *logs, pa.ListArray.from_arrays(offsets, rare)]
+@dataclass
+class _Scorer:
+    """Gives all of each text's score that needs no join, and the rare tokens whose counts are still to be found."""
+
+    vocabulary: Vocabulary
+    softmax: ClassSoftmax
+
+    @cached_property
+    def _log10_probabilities(self) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+        """Made within each task, since arrays lose their alignment on the way there."""
+        return self.softmax.scorer()
+
+    def __call__(self, texts: pa.Array) -> list:
+        distinct, codes, counts = tokens = _tokens(texts)
+        hashes, leaves = batches.word_hashes(distinct), self.vocabulary.leaves.of(distinct)
+        uses = self.vocabulary.uses_of(distinct, hashes)
+        log_leaves = self._log10_probabilities(_features(tokens, hashes), leaves.take(codes))
+        log_leaves -= np.log10(self.vocabulary.leaves.masses[leaves]).take(codes)
+        common, log_uses = (uses > 0).take(codes), ((uses > 0) * np.log10(uses + SMOOTHING)).take(codes)
+        starts, per_token = batches.offsets_of(counts)[:-1], (common.astype(np.int64), log_leaves, log_uses)
+        n_common, *logs = (np.add.reduceat(values, starts) for values in per_token)
+        rare = pa.ListArray.from_arrays(batches.offsets_of(counts - n_common), distinct.take(codes[~common]))
+        return [counts, n_common, *logs, rare]

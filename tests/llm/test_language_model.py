@@ -7,8 +7,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from cuverie.llm import batches, language_model, queries
-from cuverie.llm.class_softmax import LEAVES, ClassSoftmax
+from cuverie.llm import batches, class_softmax, language_model, queries
+from cuverie.llm.class_softmax import LEAVES, WIDTH, ClassSoftmax
 from cuverie.llm.language_model import Training, score_texts, train_language_model
 from tests.llm.corpora import AWKWARD, document, documents, lowered, words_of
 
@@ -41,7 +41,34 @@ def test_the_leaves_probabilities_add_up_to_one_in_any_context():
     softmax = ClassSoftmax.untrained(chance.random(LEAVES), 10)
     softmax.weights[:] = chance.normal(size=softmax.weights.shape)
     context = chance.integers(-(2**62), 2**62, (4, 1)).repeat(LEAVES, axis=1)
-    assert (10 ** softmax.log10_probabilities(context, np.arange(LEAVES))).sum() == pytest.approx(1, abs=1e-5)
+    assert (10 ** softmax.scorer()(context, np.arange(LEAVES))).sum() == pytest.approx(1, abs=1e-5)
+
+
+@pytest.mark.parametrize("distinct_rows", [1, 7, 5000])
+def test_every_change_of_a_repeated_row_is_added(distinct_rows):
+    chance = np.random.default_rng(0)
+    weights, changes = chance.integers(-9, 9, (2, 5000, WIDTH)).astype(np.float32)
+    rows, expected = chance.integers(distinct_rows, size=len(changes)), weights.copy()
+    np.add.at(expected, rows, changes)
+    class_softmax._add_rows(weights, rows, weights[rows], changes, np.zeros(len(weights), np.int32))
+    assert np.array_equal(weights, expected)
+
+
+def test_extreme_weights_give_finite_scores():
+    chance = np.random.default_rng(0)
+    softmax = ClassSoftmax.untrained(10.0 ** chance.integers(-1, 13, LEAVES), 10)
+    softmax.weights[:] = chance.choice([-500, 500], softmax.weights.shape)
+    scores = softmax.scorer()(chance.integers(2**62, size=(4, LEAVES)), np.arange(LEAVES))
+    assert np.isfinite(scores).all() and scores.max() <= 1e-6
+
+
+def test_no_context_reaches_from_one_text_into_the_next():
+    def features(*texts):
+        split = language_model._tokens(pa.array(texts, pa.string()))
+        return language_model._features(split, batches.word_hashes(split.distinct))
+
+    texts = [None, "one", "", "one two three", "", None, "two one"]
+    assert np.array_equal(features(*texts), np.hstack([features(text) for text in texts]))
 
 
 def test_skip_features_are_learned_and_the_layout_of_the_rows_does_not_matter(spark):
