@@ -263,7 +263,7 @@ def _parser() -> argparse.ArgumentParser:
         "--table", required=True, type=_location, help="the table to keep; its checkpoint lies beside it"
     )
     stream.add_argument("--vocabulary", help="the grape vocabulary, which cleaned-bottles needs")
-    stream.add_argument("--known", help="a table of vintages that new-vintages takes as already passed on")
+    stream.add_argument("--known", help="a backfill or an earlier stream's table, from which to fill the state")
     stream.add_argument("--every", metavar="INTERVAL", help='keep running and look this often, such as "1 minute"')
     return parser
 
@@ -290,8 +290,9 @@ def main(argv: Sequence[str] | None = None) -> None:
             parser.error(f"{args.job} takes {', '.join(accepted) or 'no parameters'}")
     if args.command == "stream" and args.stream == "cleaned-bottles" and not args.vocabulary:
         parser.error("cleaned-bottles needs --vocabulary")
-    if args.command == "stream" and args.known and args.stream != "new-vintages":
-        parser.error("only new-vintages takes --known")
+    if args.command == "stream" and args.known:
+        if "known" not in inspect.signature(STREAMS[args.stream].start).parameters:
+            parser.error(f"{args.stream} cannot take over a known table")
     if args.command == "collect" and args.profile and not args.listings:
         parser.error("--profile needs --listings")
     try:

@@ -1,7 +1,9 @@
 """Reading Parquet tables with their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from cuverie.folders import Folder
 from cuverie.schemas import TABLES
@@ -58,9 +60,13 @@ def read_stream(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     return _arriving(spark, inbox, TABLES[name])
 
 
-def read_key_stream(spark: SparkSession, path: str, key: str) -> DataFrame:
-    """One column of a stored Parquet table: all that it holds in the first batch, and then whatever is appended."""
-    return _arriving(spark, path, spark.read.parquet(path, recursiveFileLookup=True).select(key).schema)
+def read_table_stream(spark: SparkSession, path: str, columns: Sequence[str], *optional: StructField) -> DataFrame:
+    """Some columns of a stored Parquet table: all that it holds in the first batch, and then whatever is appended.
+
+    Superseded loads are read too. The ``optional`` columns are null in files that lack them.
+    """
+    stored = spark.read.parquet(path, recursiveFileLookup=True).select(*columns).schema
+    return _arriving(spark, path, StructType([*stored, *optional]))
 
 
 def _arriving(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:

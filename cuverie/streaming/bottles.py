@@ -12,9 +12,9 @@ from cuverie.plans.vocabulary import grape_matcher
 from cuverie.registry import job
 from cuverie.schemas import BOTTLE, BOTTLE_FIELDS, LONG, record
 from cuverie.sinks.loading import overlong_reason
-from cuverie.sinks.tables import KeyedTable
+from cuverie.sinks.tables import KeyedTable, conform
 from cuverie.sources.tables import load
-from cuverie.streaming.runner import replay, start_with_state
+from cuverie.streaming.runner import replay, start_with_state, taken_over
 from cuverie.workspace import output_folder
 
 
@@ -22,15 +22,23 @@ def newest_bottles_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, record(record(raw_id=LONG), BOTTLE), OFFER)
 
 
-def keep_newest_cleaned(raw: DataFrame, matcher: Matcher, path: str, every: str | None = None) -> StreamingQuery:
+def keep_newest_cleaned(
+    raw: DataFrame, matcher: Matcher, path: str, every: str | None = None, known: str | None = None
+) -> StreamingQuery:
     """Clean arriving raw rows and keep the one with the greatest id per shop address, in whatever order they come.
 
     The newest rows are in the stream's state, and a batch upserts the addresses that it shows without looking at the
     table. Rows without an address or with an overlong value go to ``<path>_quarantine``.
+
+    ``known`` is another table of cleaned bottles with their ``raw_id``, to be ``taken_over``. Its rows are not cleaned
+    again, and compete by that id like any others. Those without an id or an address are ignored.
     """
     table = newest_bottles_table(raw.sparkSession, path)
     reason = f"CASE WHEN url IS NULL THEN 'no url' ELSE {overlong_reason(BOTTLE_FIELDS)} END"
     cleaned = clean_bottles(raw, SHOPS, matcher).selectExpr(*CLEANED_COLUMNS, evaluated_once(reason, "reason"))
+    if known:
+        inherited = conform(taken_over(table, known, table.schema.names), table.schema)
+        cleaned = cleaned.unionByName(inherited.dropna(subset=["raw_id", *OFFER]), allowMissingColumns=True)
     # A refused row is a group of its own, so that one pass of cleaning serves both outputs.
     newest = latest(cleaned.withColumns(exprs(apart="nvl2(reason, raw_id, NULL)")), [*OFFER, "apart"], ["raw_id"])
     changes = newest.withColumns(exprs(refused=f"nvl2(reason, struct({', '.join(cleaned.columns)}), NULL)"))

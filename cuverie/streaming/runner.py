@@ -5,12 +5,13 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructField
 
 from cuverie.folders import Folder
 from cuverie.operators.ordered import key_ranges
 from cuverie.sinks.loading import set_aside
 from cuverie.sinks.tables import Table
-from cuverie.sources.tables import load, read_stream
+from cuverie.sources.tables import load, read_stream, read_table_stream
 from cuverie.workspace import measured, output_folder, task_count
 
 _BATCH_TAG = "batch-"
@@ -62,6 +63,18 @@ def start_with_state(
         return start(changes, once_per_batch(table, write), table.folder.path, every)
 
 
+def taken_over(table: Table, known: str, columns: Sequence[str], *optional: StructField) -> DataFrame:
+    """The rows of the Parquet table ``known``, as a stream that fills the state of the one which keeps ``table``.
+
+    So a stream takes over from a backfill, or from a stream whose checkpoint is lost. Each file is read once. The
+    table is one of the checkpoint's sources, so it must be given at every start or at none.
+    """
+    source, target = (f"{folder.full_path()}/" for folder in (Folder(table.spark, known), table.folder))
+    if target.startswith(source) or source.startswith(target):
+        raise ValueError(f"a stream would read its own output from {known}; let it keep a new table elsewhere")
+    return read_table_stream(table.spark, known, columns, *optional)
+
+
 def once_per_batch(table: Table, write: Callable[[DataFrame, str], None]) -> Callable[[DataFrame, str], None]:
     """Guard a ``write`` that adds one load with the batch's tag to ``table``, so a repeated batch adds nothing."""
 

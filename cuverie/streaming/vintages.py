@@ -12,10 +12,9 @@ from cuverie.operators.nearest import first_within
 from cuverie.plans.vintages import DETAIL_GRAPES, EXPORTED
 from cuverie.registry import job
 from cuverie.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
-from cuverie.sinks.tables import KeyedTable, Table
+from cuverie.sinks.tables import KeyedTable, Table, conform
 from cuverie.sources import ratings_api as api
-from cuverie.sources.tables import read_key_stream
-from cuverie.streaming.runner import once_per_batch, replay, start, start_with_state
+from cuverie.streaming.runner import once_per_batch, replay, start, start_with_state, taken_over
 from cuverie.streaming.state import first_per_key, summary_per_key
 from cuverie.workspace import measured, output_folder
 
@@ -27,6 +26,13 @@ _DETAIL = record(detail_id=LONG, alcohol=DOUBLE, grapes=TEXT)
 _PRICES = record(
     vintage_id=LONG, price=DOUBLE, seen_at=INSTANT, previous_price=DOUBLE, lowest_price=DOUBLE, sightings=LONG
 )
+_SIGHTING = record(record(moment=LONG), _MATCH)
+_LAST_SIGHTINGS = record(last_sighting=_SIGHTING, previous_sighting=_SIGHTING)
+_SUMMARY = record(
+    record(vintage_id=LONG, sightings=LONG, inherited=LONG, lowest_price=DOUBLE),
+    record(_SIGHTING, price=DOUBLE),
+    record(previous_moment=LONG, previous_response_id=LONG, previous_position=INT, previous_price=DOUBLE),
+)
 
 
 def new_vintages_table(spark: SparkSession, path: str) -> Table:
@@ -41,12 +47,10 @@ def pass_on_new_vintages(
 
     The ids seen so far are in the stream's state, so the table is only ever written.
 
-    ``known`` is another Parquet table, whose ``vintage_id`` values are never passed on. With it the stream takes over
-    from a backfill, or from a stream whose checkpoint is lost. Each of its files is read once, into the state. It is
-    one of the checkpoint's sources, so give it at every start or at none.
+    ``known`` is another table to be ``taken_over``, whose ``vintage_id`` values are never passed on.
     """
-    seen = read_key_stream(responses.sparkSession, known, "vintage_id") if known else None
     table = new_vintages_table(responses.sparkSession, path)
+    seen = taken_over(table, known, ["vintage_id"]) if known else None
     described = named(**{name: EXPORTED[name] for name in ("name", "winery", "rating", "price")})
     shown = api.matches(responses, api.KNOWN_MATCHES).where("vintage_id IS NOT NULL")
     firsts = first_per_key(shown.select("vintage_id", *_MATCH.names, *described), "vintage_id", _MATCH.names, seen)
@@ -59,28 +63,56 @@ def prices_table(spark: SparkSession, path: str) -> KeyedTable:
     return KeyedTable(spark, path, _PRICES, ["vintage_id"])
 
 
-def track_prices(responses: DataFrame, path: str, every: str | None = None) -> StreamingQuery:
+def track_prices(responses: DataFrame, path: str, every: str | None = None, known: str | None = None) -> StreamingQuery:
     """Keep each vintage's current, previous and lowest price, ordered by the time of fetching and not of arrival.
 
     The stream's state holds each vintage's tallies and its last two sightings, which is all that a late one must be
     compared with. A batch upserts the vintages that it shows, without looking at the table.
+
+    ``known`` is another table of prices to be ``taken_over``. This stream's files say when the last two sightings
+    were, so a successor places late ones exactly; in other tables, the previous price counts as seen just before the
+    current one. A response that ``known`` has already counted changes no price, but adds to ``sightings`` again.
     """
 
     def combine(*summaries: tuple) -> tuple:
-        # A summary is (sightings, lowest_price, *last, *previous); after one sighting, previous is a mere filler.
-        seen = [summary[2:6] for summary in summaries] + [summary[6:] for summary in summaries if summary[0] > 1]
-        last, previous, *_ = sorted(seen, reverse=True)
-        counts, lowest, *_ = zip(*summaries)
-        return sum(counts), min(lowest), *last, *previous
-
-    last = dict(moment="unix_micros(fetched_at)", response_id="response_id", position="position", price="amount")
-    single = named(sightings="1L", lowest_price="amount", **last, **{f"previous_{name}": last[name] for name in last})
+        # A summary is (sightings, inherited, lowest_price, *last, *previous); a single sighting is both of the two.
+        last, previous, *_ = sorted({seen for one in summaries for seen in (one[3:7], one[7:])}, reverse=True) * 2
+        counts, inherited, lowest, *_ = zip(*summaries)
+        # Each version of a known row counts what the earlier ones did, so the greatest count stands for all.
+        return sum(counts), max(inherited), min(lowest), *last, *previous
+
+    table = KeyedTable(responses.sparkSession, path, record(_PRICES, _LAST_SIGHTINGS), ["vintage_id"])
     priced = api.matches(responses).selectExpr("vintage_id", *api.MATCH_ORDER, "price.amount")
-    sightings = priced.where("vintage_id IS NOT NULL AND amount > 0").select("vintage_id", *single)
-    shown = exprs(seen_at="timestamp_micros(moment)", previous_price="if(sightings > 1, previous_price, NULL)")
-    prices = summary_per_key(sightings, combine).withColumns(shown)
-    table = prices_table(responses.sparkSession, path)
-    return start_with_state(prices, table, table.upsert, every)
+    seen = ["unix_micros(fetched_at)", *_MATCH.names, "amount"]
+    summaries = _summaries(priced.where("amount > 0"), "1", "0", "amount", *seen, *seen)
+    if known:
+        summaries = summaries.union(_inherited(taken_over(table, known, _PRICES.names, *_LAST_SIGHTINGS)))
+    shown = exprs(
+        seen_at="timestamp_micros(moment)",
+        previous_price="if(sightings + inherited > 1, previous_price, NULL)",
+        sightings="sightings + inherited",
+        last_sighting="struct(moment, response_id, position)",
+        previous_sighting="struct(previous_moment, previous_response_id, previous_position)",
+    )
+    return start_with_state(summary_per_key(summaries, combine).withColumns(shown), table, table.upsert, every)
+
+
+def _summaries(rows: DataFrame, *values: str) -> DataFrame:
+    fields = dict(zip(_SUMMARY.names, ["vintage_id", *values], strict=True))
+    return conform(rows.where("vintage_id IS NOT NULL").select(*named(**fields)), _SUMMARY)
+
+
+def _inherited(prices: DataFrame) -> DataFrame:
+    """Stored prices as summaries. An unrecorded sighting comes before any real one of its moment."""
+
+    def sighting(name: str, position: str) -> list[str]:
+        assumed = "unix_micros(seen_at)", f"sightings - {2**62}", position
+        return [f"coalesce({name}.{field}, {value})" for field, value in zip(_SIGHTING.names, assumed)]
+
+    last = *sighting("last_sighting", "1"), "price"
+    previous = *sighting("previous_sighting", "nvl2(previous_price, 0, 1)"), "coalesce(previous_price, price)"
+    usable = prices.where("price > 0 AND sightings > 0 AND seen_at IS NOT NULL")
+    return _summaries(usable, "0", "sightings", "least(lowest_price, previous_price, price)", *last, *previous)
 
 
 def pairs_table(spark: SparkSession, path: str) -> KeyedTable:

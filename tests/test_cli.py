@@ -79,6 +79,12 @@ def test_stream(cuverie, inputs, tmp_path):
     reasons = {row["reason"] for row in stored_rows(tmp_path / "newest_quarantine")}
     assert reasons == {"no url", "over 400 characters: soil", "over 400 characters: grape"}
 
+    successor = "--inbox OUT/inbox --table OUT/successor --known OUT/newest"
+    cuverie(f"stream cleaned-bottles {successor} --vocabulary IN/business_grape.parquet")
+    assert_same_rows(stored_rows(tmp_path / "successor"), stored_rows(tmp_path / "newest"))
+    with pytest.raises(SystemExit):
+        cuverie(f"stream fetch-health {successor}")
+
 
 def test_import_publish_and_query(cuverie, tmp_path):
     # A dump of one made-up bottle.
@@ -88,7 +94,7 @@ def test_import_publish_and_query(cuverie, tmp_path):
     cuverie("import dump OUT/dump.csv OUT/raw --save OUT/report")
     assert stored_rows(tmp_path / "report") == [{"read": 2, "stored": 1, "known": 0, "set_aside": 1}]
     inputs = "--raw OUT/raw --vocabulary IN/business_grape.parquet --responses IN/explore_responses.parquet"
-    cuverie(f"publish --database from_the_command_line --location OUT/db {inputs}")
+    cuverie(f"publish --database from_the_command_line --location OUT/db --compact {inputs}")
     statement = "SELECT title_case(grapes[0]) AS grape, lowest_per_litre FROM from_the_command_line.wines"
     main(["sql", statement, "--database", "from_the_command_line", "--save", str(tmp_path / "answer")])
     assert stored_rows(tmp_path / "answer") == [{"grape": "Merlot", "lowest_per_litre": 10.0}]

@@ -11,6 +11,7 @@ from cuverie.streaming import bottles, captures, vintages
 from cuverie.streaming.state import summary_per_key
 from tests.brute_force import MODELS
 from tests.brute_force.basics import only
+from tests.brute_force.catalogue import altered
 from tests.comparing import assert_same_rows, rows_of, stored_rows
 from tests.odd_tables import instant, write_table
 from tests.stopping import stopping_before_publishing
@@ -173,3 +174,43 @@ def test_a_stream_takes_over_known_vintages_and_reads_them_only_once(spark, inpu
     run(2, rows)
     assert ids and everything[1::2]
     assert_same_rows(stored_rows(tmp_path / "table"), everything[1::2])
+
+
+@pytest.mark.parametrize("name", ["stream_vintage_prices", "stream_clean_bottles"])
+def test_successors_of_a_lost_checkpoint_end_with_the_rows_of_one_stream(name, spark, folders, inputs, tmp_path):
+    start, (source,), open_table, _ = STREAMS[name]
+    data = "odd" if "clean" in name else "larger"
+    rows = getattr(inputs[data], source)
+    vocabulary = [grape_matcher(load(spark, folders[data], "business_grape"))] if "clean" in name else []
+
+    def run(number, table, known=None):
+        inbox = tmp_path / f"inbox_of_{table}"
+        write_table(inbox / f"{number}.parquet", source, rows[3 - number :: 4])
+        arriving, earlier = read_stream(spark, str(inbox), source), known and str(tmp_path / known)
+        start(arriving, *vocabulary, str(tmp_path / table), known=earlier).awaitTermination()
+
+    # The first table holds two versions of many keys, and every delivery has rows that are late for it.
+    run(0, "first")
+    run(1, "first")
+    run(2, "second", known="first")
+    run(3, "third", known="second")
+    assert_same_rows(rows_of(open_table(spark, str(tmp_path / "third")).read()), MODELS[name](inputs[data]))
+
+
+def test_prices_go_on_from_a_backfill_that_does_not_date_its_previous_prices(spark, inputs, tmp_path):
+    rows = sorted(inputs["larger"].explore_responses, key=lambda row: (row["fetched_at"], row["response_id"]))
+    model, table = MODELS["stream_vintage_prices"], vintages.prices_table(spark, str(tmp_path / "table"))
+    early = list(model(altered(inputs["larger"], explore_responses=rows[: len(rows) // 2])))
+    unusable = [early[0] | {"vintage_id": None}, early[0] | {"vintage_id": -5, "price": None}]
+    spark.createDataFrame([*early, *early, *unusable], table.schema).write.parquet(known := str(tmp_path / "known"))
+    write_table(tmp_path / "inbox" / "0.parquet", "explore_responses", rows[len(rows) // 2 :])
+    responses = read_stream(spark, str(tmp_path / "inbox"), "explore_responses")
+    vintages.track_prices(responses, table.folder.path, known=known).awaitTermination()
+    assert_same_rows(rows_of(table.read()), model(inputs["larger"]))
+
+
+@pytest.mark.parametrize("known", ["", "table", "table/load=000001"])
+def test_a_stream_refuses_to_take_over_its_own_output(known, spark, tmp_path):
+    responses = read_stream(spark, str(tmp_path), "explore_responses")
+    with pytest.raises(ValueError, match="its own output"):
+        vintages.track_prices(responses, str(tmp_path / "table"), known=str(tmp_path / known))
