@@ -28,6 +28,7 @@ from cuverie.sinks.exports import export
 from cuverie.sinks.tables import Table
 from cuverie.sources.database import read_database_table
 from cuverie.sources.tables import read_stream, read_table
+from cuverie.sources.warc import read_warc_stream
 from cuverie.streaming import bottles, captures, vintages
 
 
@@ -39,6 +40,7 @@ class Stream(NamedTuple):
 
 STREAMS = {
     "raw-bottles": Stream(captures.load_raw_bottles, ["product_pages"], captures.raw_bottles_table),
+    "archived-bottles": Stream(captures.load_archived_bottles, ["archives"], captures.raw_bottles_table),
     "fetch-health": Stream(captures.watch_fetches, ["product_pages"], captures.health_table),
     "cleaned-bottles": Stream(bottles.keep_newest_cleaned, ["crawled_bottles"], bottles.newest_bottles_table),
     "new-vintages": Stream(vintages.pass_on_new_vintages, ["explore_responses"], vintages.new_vintages_table),
@@ -153,9 +155,14 @@ def _pull(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Keep a table up to date from the Parquet files that arrive in <inbox>/<input table>/."""
+    """Keep a table up to date from the files that arrive: Parquet in <inbox>/<table>/, or WARC in <inbox>/archives/."""
+
+    def arriving(name: str) -> DataFrame:
+        folder = f"{args.inbox}/{name}"
+        return read_stream(spark, folder, name) if name in TABLES else read_warc_stream(spark, folder, as_text=True)
+
     stream = STREAMS[args.stream]
-    inputs = [read_stream(spark, f"{args.inbox}/{name}", name) for name in stream.inputs]
+    inputs = list(map(arriving, stream.inputs))
     if stream.start is bottles.keep_newest_cleaned:
         inputs.append(grape_matcher(read_table(spark, args.vocabulary, VOCABULARY)))
     taken_over = {"known": args.known} if args.known else {}

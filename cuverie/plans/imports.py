@@ -53,13 +53,7 @@ def import_archives(spark: SparkSession, folder: str, captures_path: str) -> Dat
     """
     table = Table(spark, captures_path, CAPTURES)
     done = table.attached("files", _ARCHIVE).collect() if table.exists() else []
-    records = read_warc(spark, folder, as_text=True, skip=done).where("record_type = 'response' OR problem IS NOT NULL")
-    reason = "coalesce(problem, if(capture_id IS NULL OR url IS NULL OR fetched_at IS NULL, 'unidentified', NULL))"
-    read = records.select(*_ARCHIVE.names, "offset", "problem", *named(**_FROM_RECORD))
-    read, figures = measured(read.withColumns(exprs(reason=reason)), refused="count(reason)")
-    if figures["refused"]:
-        refused = read.where("reason IS NOT NULL").select("file_name", "offset", "capture_id", "url", "reason")
-        set_aside(refused, f"{table.folder.path}_quarantine", ["file_name", "offset"])
+    read = sifted_responses(read_warc(spark, folder, as_text=True, skip=done), f"{table.folder.path}_quarantine")
     captures = read.where("reason IS NULL").select(CAPTURES.names)
     if table.exists():
         captures = not_among(captures, table.read(), "capture_id")
@@ -67,6 +61,21 @@ def import_archives(spark: SparkSession, folder: str, captures_path: str) -> Dat
     return table.read()
 
 
+def sifted_responses(records: DataFrame, quarantine: str) -> DataFrame:
+    """The responses among WARC records with ``text``, parsed once, with their file and the columns of ``CAPTURES``.
+
+    Broken and unidentified records are among them with a ``reason``, and are also listed in the ``quarantine``.
+    """
+    records = records.where("record_type = 'response' OR problem IS NOT NULL")
+    reason = "coalesce(problem, if(capture_id IS NULL OR url IS NULL OR fetched_at IS NULL, 'unidentified', NULL))"
+    read = records.select(*_ARCHIVE.names, "offset", "problem", *named(**_FROM_RECORD))
+    read, figures = measured(read.withColumns(exprs(reason=reason)), refused="count(reason)")
+    if figures["refused"]:
+        refused = read.where("reason IS NOT NULL").select("file_name", "offset", "capture_id", "url", "reason")
+        set_aside(refused, quarantine, ["file_name", "offset"])
+    return read
+
+
 def import_responses(spark: SparkSession, folder: str, matches_path: str) -> DataFrame:
     """Append the matches of the saved search responses below ``folder`` to a table, and account for every file so far.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from cuverie.folders import Folder
-from cuverie.schemas import TABLES
+from cuverie.schemas import BYTES, INSTANT, LONG, TABLES, TEXT, record
 
 # Spark cannot divide a Parquet row group, which writers make about this large.
 _ROW_GROUP_BYTES = 128 << 20
@@ -69,7 +69,13 @@ def read_table_stream(spark: SparkSession, path: str, columns: Sequence[str], *o
     return _arriving(spark, path, StructType([*stored, *optional]))
 
 
-def _arriving(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+def arriving_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The ``path`` and ``length`` of each file as it appears below ``inbox``, dealt to tasks by size, unopened."""
+    described = record(path=TEXT, modificationTime=INSTANT, length=LONG, content=BYTES)
+    return _arriving(spark, inbox, described, "binaryFile").select("path", "length")
+
+
+def _arriving(spark: SparkSession, inbox: str, schema: StructType, file_format: str = "parquet") -> DataFrame:
+    reader = spark.readStream.schema(schema).format(file_format)
     # By default Spark ignores files that are a week older than the newest one seen, which would lose late deliveries.
-    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(inbox)
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").load(inbox)

@@ -34,6 +34,7 @@ from pyspark.sql.types import MapType, StructType
 from cuverie.folders import Folder
 from cuverie.functions import warc_records
 from cuverie.schemas import BYTES, INT, LONG, TEXT, record
+from cuverie.sources.tables import arriving_files
 from cuverie.workspace import task_count
 
 # Tasks carry this module with them, so executors need not have the package installed.
@@ -84,6 +85,22 @@ def read_warc(spark: SparkSession, folder: str, as_text: bool = False, skip: Ite
     return spark.read.load(location.full_path(), format=WarcSource.name(), schema=RECORDS, **options)
 
 
+def read_warc_stream(spark: SparkSession, inbox: str, as_text: bool = False) -> DataFrame:
+    """The rows of ``read_warc``, as archives appear anywhere below ``inbox``.
+
+    The stream's checkpoint remembers the files, and each is read once. So write one under a name that starts with an
+    underscore or has another ending, such as ``.warc.gz.open``, and rename it when it is complete.
+    """
+    reader = _Reader(Folder(spark, inbox).full_path(), as_text, skip=set(), tasks=1)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrived = (file.values() for batch in batches for file in batch.to_pylist())
+        files = ((path.removeprefix(reader.location).lstrip("/"), size) for path, size in arrived)
+        return reader.read(InputPartition([file for file in files if _is_archive(file[0])]))
+
+    return arriving_files(spark, reader.location).mapInArrow(read, RECORDS)
+
+
 def write_warc(records: DataFrame, folder: str, compressed: bool = True, file_bytes: int = _FILE_BYTES) -> None:
     """Add files to ``folder`` that hold the rows (headers, block), in the order of each partition.
 

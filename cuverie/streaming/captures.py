@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from cuverie.functions.dates import utc_hour
 from cuverie.functions.sql import named
 from cuverie.plans.collection import load_captures, raw_table
+from cuverie.plans.imports import sifted_responses
 from cuverie.registry import job
-from cuverie.schemas import BOTTLE_FIELDS, INSTANT, LONG, TEXT, record
+from cuverie.schemas import BOTTLE_FIELDS, INSTANT, LONG, TABLES, TEXT, record
 from cuverie.sinks.loading import set_aside
 from cuverie.sinks.tables import KeyedTable, Table
 from cuverie.sources.captures import USABLE, once_each
@@ -31,12 +32,26 @@ def raw_bottles_table(spark: SparkSession, path: str) -> Table:
 
 def load_raw_bottles(captures: DataFrame, raw_path: str, every: str | None = None) -> StreamingQuery:
     """Append each arriving capture to the raw table once. Failed fetches are listed in ``<raw_path>_failed``."""
+    return start(captures, lambda batch, _: _load(batch, raw_path), raw_path, every)
+
+
+def load_archived_bottles(records: DataFrame, raw_path: str, every: str | None = None) -> StreamingQuery:
+    """Append each response of arriving crawl archives to the raw table once, also if several archives hold it.
+
+    ``records`` come from ``read_warc_stream`` with ``as_text``, and become captures as in ``import_archives``. Failed
+    fetches are listed in ``<raw_path>_failed``, and broken records in ``<raw_path>_broken`` with file and offset.
+    """
 
     def write(batch: DataFrame, tag: str) -> None:
-        set_aside(once_each(batch.where(f"NOT ({USABLE})").drop("html")), f"{raw_path}_failed", "capture_id")
-        load_captures(raw_table(batch.sparkSession, raw_path), batch)
+        intact = sifted_responses(batch, f"{raw_path}_broken").where("reason IS NULL")
+        _load(intact.select(TABLES["product_pages"].names), raw_path)
+
+    return start(records, write, raw_path, every)
+
 
-    return start(captures, write, raw_path, every)
+def _load(captures: DataFrame, raw_path: str) -> None:
+    set_aside(once_each(captures.where(f"NOT ({USABLE})").drop("html")), f"{raw_path}_failed", "capture_id")
+    load_captures(raw_table(captures.sparkSession, raw_path), captures)
 
 
 def health_table(spark: SparkSession, path: str) -> KeyedTable:
