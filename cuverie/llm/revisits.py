@@ -62,7 +62,8 @@ def read_resolved(spark: SparkSession, path: str, payloads: bool = False) -> Dat
     With ``payloads`` every row also has its full ``payload``.
 
     A revisit belongs to the response with its digest that has the smallest id. Archives that name digests in another
-    form, such as SHA-1, resolve alike, and the result has SHA-256 in any case. A revisit whose original is missing
+    form, such as SHA-1, resolve alike, and the result has SHA-256 in any case. A revisit without a digest, as after the
+    answer "not modified", belongs to the response whose record id it refers to. A revisit whose original is missing
     keeps its row, with nulls for all that the original would give.
     """
     records = read_warc(spark, path).where("record_type IN ('response', 'revisit') AND problem IS NULL")
@@ -78,11 +79,14 @@ def read_resolved(spark: SparkSession, path: str, payloads: bool = False) -> Dat
         "record_id": "headers['warc-record-id']",
         "file_name": "file_name",
     }
-    records = materialize(records.select(*named(**own, **content, digest="lower(headers['warc-payload-digest'])")))
+    referred = "if(record_type = 'revisit', headers['warc-refers-to'], NULL)"
+    link = f"coalesce(lower(headers['warc-payload-digest']), {referred})"
+    records = materialize(records.select(*named(**own, **content, link=link)))
     responses, revisits = (records.where(f"record_type = '{kind}'") for kind in ("response", "revisit"))
-    revisited = among(responses.where("digest IS NOT NULL"), revisits, ["digest"]).groupBy("digest")
+    known_as = responses.withColumns(exprs(link="explode(array(nvl(link, 'sha256:' || payload_digest), record_id))"))
+    revisited = among(known_as.where("link IS NOT NULL"), revisits, ["link"]).groupBy("link")
     first = f"min_by(struct({', '.join(content)}, page_id AS refers_to), struct(page_id IS NULL, page_id, record_id))"
-    resolved = salted_lookup(revisits.drop(*content), revisited.agg(*named(original=first)), ["digest"], ["record_id"])
+    resolved = salted_lookup(revisits.drop(*content), revisited.agg(*named(original=first)), ["link"], ["record_id"])
     return responses.selectExpr(*own, *content, "bigint(NULL) AS refers_to").union(resolved.select(*own, "original.*"))
 
 

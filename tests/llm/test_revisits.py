@@ -8,6 +8,7 @@ from datetime import datetime, timezone
 
 import pytest
 
+from cuverie.functions.warc_records import record_bytes
 from cuverie.llm.queries import archive_pages
 from cuverie.llm.revisits import deduplicate_archives, read_resolved, write_deduplicated
 from cuverie.operators import groups
@@ -109,3 +110,22 @@ def test_the_query_equals_its_sql(assert_matches_sql):
     assert assert_matches_sql(archive_pages) == (
         "struct<page_id:bigint,payload_bytes:bigint,payload_digest:string,record_type:string,refers_to:bigint>"
     )
+
+
+def test_records_without_digests_are_resolved_by_their_ids_and_payloads(spark, tmp_path):
+    def record(number, kind, block, **headers):
+        own = {"WARC-Type": kind, "WARC-Record-ID": f"<urn:X:{number}>", "WARC-Target-URI": "http://a.example/WARC/1.1"}
+        others = {f"WARC-{name.replace('_', '-')}": value for name, value in headers.items()}
+        return record_bytes((own | others | {"Page-ID": str(number)}).items(), block)
+
+    unchanged, digest = b"HTTP/1.1 304 Not Modified\r\n\r\n", hashlib.sha256(b"page").hexdigest()
+    records = [
+        record(1, "response", b"HTTP/1.1 200 OK\r\n\r\npage"),
+        record(2, "revisit", unchanged, Refers_To="<urn:X:1>"),
+        record(3, "revisit", b"", Payload_Digest=f"SHA256:{digest}"),
+        record(4, "revisit", unchanged, Refers_To="<urn:X:9>"),
+        record(5, "revisit", unchanged),
+    ]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(records))
+    found = read_resolved(spark, str(tmp_path), payloads=True).select("page_id", "payload", "refers_to").collect()
+    assert sorted(found) == [(1, b"page", None), (2, b"page", 1), (3, b"page", 1), (4, None, None), (5, None, None)]
