@@ -129,7 +129,7 @@ def _first_record(window: _Window) -> tuple[Record, int]:
     if not b"WARC/".startswith(data[:5]):
         return Record(window.offset, {}, problem="malformed"), 0
     head = data[: head_end + 2 if head_end >= 0 else _MOST_HEADER_BYTES]
-    if (successor := _VERSION.search(head, 1)) or head_end < 0:
+    if (successor := _next_header(head)) or head_end < 0:
         whole_lines = head[: successor.start() if successor else None].rpartition(b"\r\n")[0]
         return Record(window.offset, _fields(whole_lines.decode(errors="replace")), problem="truncated"), 0
     headers = _fields(head.decode(errors="replace"))
@@ -144,6 +144,12 @@ def _first_record(window: _Window) -> tuple[Record, int]:
     return Record(window.offset, headers, bytes(data[start:end])), min(len(data), end + len(_BLANK_LINE))
 
 
+def _next_header(head: bytearray) -> re.Match | None:
+    """Where another record begins within a header. An address may end like a version line, but no type follows it."""
+    version = _VERSION.search(head, 1)
+    return version if version and "warc-type" in _fields(head[version.end() :].decode(errors="replace")) else None
+
+
 def _fields(head: str) -> dict[str, str]:
     """Header fields by their names in lower case. Of a repeated name, the first value counts."""
     found = reversed(_FIELD.findall(head))
