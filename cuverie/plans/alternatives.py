@@ -10,8 +10,8 @@ That finds nearly all of the closest wines. An exact search can follow, which lo
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cuverie.functions.sql import evaluated_once, exprs, named
-from cuverie.operators.groups import leading, lookup, numbered_elements, without_broadcast
+from cuverie.functions.sql import exprs, named
+from cuverie.operators.groups import grouped_by_text, leading, lookup, numbered_elements, without_broadcast
 from cuverie.operators.matching import Matcher
 from cuverie.operators.ordered import in_slices
 from cuverie.plans.blends import checked_blends, resolved_components
@@ -32,6 +32,9 @@ _WINES_PER_TILE = 256
 _OVERLAP = """aggregate(blend, 0D, (total, own) -> total + aggregate(
     other.blend, 0D, (common, its) -> if(its.grape = own.grape, least(its.share, own.share), common)))"""
 
+# Another wine as a choice for a blend. Choices sort from the closest, whose ``distance`` is the negated overlap.
+_CHOICE = f"named_struct('distance', -{_OVERLAP}, 'similar_id', other.wine_id, 'winery_key', other.winery_key)"
+
 
 def wine_blends(bottles: DataFrame, matcher: Matcher) -> DataFrame:
     """(wine_id, winery_key, blend_id, blend) for the wines with a complete blend, taken from the newest such offer."""
@@ -51,31 +54,39 @@ def closest_wines(wines: DataFrame, count: int = 5, exact: bool = False) -> Data
     ``exact`` they are the closest for sure, at a cost that can grow with the square of a grape's different blends.
     """
 
-    def varied(rows: DataFrame, key: str, *merit: str) -> DataFrame:
+    def varied(rows: DataFrame, keys: list[str], *merit: str) -> DataFrame:
         """Enough of each group's first rows to leave its first ``count`` whichever winery is struck out."""
         order = ", ".join([*merit, "other.wine_id"])
-        return leading(leading(rows, [key, "other.winery_key"], order, count).drop("place"), [key], order, 2 * count)
+        return leading(leading(rows, [*keys, "other.winery_key"], order, count).drop("place"), keys, order, 2 * count)
 
-    def best_of(met: DataFrame) -> DataFrame:
-        choice = "struct(place, other.wine_id AS similar_id, other.winery_key, overlap)"
-        ranked = varied(met.withColumns(exprs(overlap=_OVERLAP)), "blend", "overlap DESC")
-        return ranked.groupBy("blend").agg(*named(best=f"sort_array(collect_list({choice}))"))
+    def best_of(scored: DataFrame) -> DataFrame:
+        """The ``varied`` choices of each blend, picked within one row from its few short lists of them."""
+        rivals = "size(filter(kept, earlier -> earlier.winery_key <=> choice.winery_key))"
+        fits = f"size(kept) < {2 * count} AND NOT (get(kept, size(kept) - 1) <=> choice) AND {rivals} < {count}"
+        take = f"(kept, choice) -> if({fits}, kept || array(choice), kept)"
+        best = f"aggregate(sort_array(flatten(lists)), slice(lists[0], 1, 0), {take}) AS choices"
+        return grouped_by_text(scored, ["blend"]).agg(*named(lists="collect_list(choices)")).selectExpr("blend", best)
 
     wines = materialize(wines)
-    offered = varied(wines.selectExpr("blend", "struct(wine_id, winery_key, blend) AS other"), "blend")
-    stocked = varied(_on_shelves(offered.drop("place")), "shelf", "amount DESC")
+    # Lists sort slowly, and with their hash ahead of them they are compared only to their copies.
+    hashed = wines.selectExpr("xxhash64(blend) AS _hash", "blend", "struct(wine_id, winery_key, blend) AS other")
+    blends = varied(hashed, ["_hash", "blend"]).groupBy("_hash", "blend").agg(*named(others="collect_list(other)"))
+    blends = materialize(blends.select("blend", "others", *named(shelves=_shelves())))
+    placed = blends.selectExpr("blend", "others", "inline(shelves)")
+    stocked = varied(placed.selectExpr("shelf", "amount", "explode(others) AS other"), ["shelf"], "amount DESC")
     shelves = stocked.groupBy("shelf").agg(*named(others="collect_list(other)"))
-    visits = lookup(_on_shelves(wines.select("blend").distinct()), without_broadcast(shelves), ["shelf"], "inner")
-    met = visits.groupBy("blend").agg(*named(others="array_distinct(flatten(collect_list(others)))"))
-    met = met.selectExpr("blend", "explode(others) AS other")
+    visits = lookup(placed.select("blend", "shelf"), without_broadcast(shelves), ["shelf"], "inner")
+    best = best_of(visits.selectExpr("blend", f"transform(others, other -> {_CHOICE}) AS choices"))
     if exact:
-        met = materialize(met)
-        bars = best_of(met).selectExpr("blend", f"coalesce(get(best, {2 * count - 1}).overlap, 0) AS bar")
-        met = met.union(_above(bars, offered)).distinct()
-    chosen = f"slice(filter(best, choice -> choice.winery_key <> winery_key), 1, {count})"
-    ranked = lookup(wines, best_of(met), ["blend"], "inner")
-    listed = numbered_elements(ranked, chosen, "choice", "wine_id", "blend_id")
-    return listed.selectExpr("wine_id", "position AS place", "blend_id", "choice.similar_id", "choice.overlap")
+        best = materialize(best)
+        bars = best.selectExpr("blend", f"coalesce(-get(choices, {2 * count - 1}).distance, 0) AS bar")
+        better = _above(bars, blends.selectExpr("blend", "explode(others) AS other")).distinct()
+        better = varied(better.withColumns(exprs(choice=_CHOICE)), ["blend"], "choice.distance")
+        best = best_of(best.union(better.selectExpr("blend", "array(choice) AS choices")))
+    chosen = f"slice(filter(choices, choice -> choice.winery_key <> winery_key), 1, {count})"
+    listed = numbered_elements(lookup(wines, best, ["blend"], "inner"), chosen, "choice", "wine_id", "blend_id")
+    found = "choice.similar_id", "-choice.distance AS overlap"
+    return listed.selectExpr("wine_id", "position AS place", "blend_id", *found)
 
 
 def _above(bars: DataFrame, offered: DataFrame) -> DataFrame:
@@ -93,16 +104,17 @@ def _above(bars: DataFrame, offered: DataFrame) -> DataFrame:
     return visits.where("top + later > bar").selectExpr("blend", beating)
 
 
-def _on_shelves(blends: DataFrame) -> DataFrame:
-    """Each row once per ``shelf`` of its blend, with the ``amount`` that it holds of the shelf's grapes."""
+def _shelves() -> str:
+    """Each ``shelf`` of a row's blend, with the ``amount`` that it holds of the shelf's grapes."""
     masks = f"sequence(0, shiftleft(1, least(size(blend), {_MAIN_GRAPES})) - 1)"
     members = f"filter(slice(blend, 1, {_MAIN_GRAPES}), (held, i) -> getbit(mask, i) = 1)"
     sets = f"transform(filter({masks}, mask -> bit_count(mask) > 1), mask -> {members})"
-    placed = blends.selectExpr("*", f"explode(transform(blend, held -> array(held)) || {sets}) AS grapes")
-    placed = placed.selectExpr("*", evaluated_once("aggregate(grapes, 0D, (sum, held) -> sum + held.share)", "amount"))
-    rounded = "sort_array(transform(grapes, held -> (held.grape, round(parts * held.share / amount))))"
-    shelves = f"transform(if(size(grapes) = 1, array(0), array{_PARTS}), parts -> xxhash64(parts, {rounded}))"
-    return placed.selectExpr("* EXCEPT (grapes)", f"explode({shelves}) AS shelf")
+    weigh = "grapes -> named_struct('grapes', grapes, 'amount', aggregate(grapes, 0D, (sum, held) -> sum + held.share))"
+    weighed = f"transform(transform(blend, held -> array(held)) || {sets}, {weigh})"
+    rounded = "sort_array(transform(mix.grapes, held -> (held.grape, round(parts * held.share / mix.amount))))"
+    shelf = f"named_struct('shelf', xxhash64(parts, {rounded}), 'amount', mix.amount)"
+    shelves = f"transform(if(size(mix.grapes) = 1, array(0), array{_PARTS}), parts -> {shelf})"
+    return f"flatten(transform({weighed}, mix -> {shelves}))"
 
 
 @job

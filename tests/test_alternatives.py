@@ -1,6 +1,7 @@
 """Suggested wines against the ranking of all pairs."""
 
 import random
+import re
 
 import pytest
 
@@ -52,3 +53,17 @@ def test_many_grapes_in_any_proportions_and_one_winery_with_a_third_of_the_wines
     rows = [(wine, *rest, sorted(zip(blend.values(), blend), reverse=True)) for wine, (*rest, blend) in wines.items()]
     schema = "wine_id long, winery_key string, blend_id long, blend array<struct<share: double, grape: string>>"
     assert_close_to_the_best(rows_of(closest_wines(spark.createDataFrame(rows, schema), exact=exact)), wines, exact)
+
+
+def test_candidates_are_ranked_within_their_blends_row_and_ties_go_to_the_lowest_id(spark, plan_of):
+    # The first winery has more of the closest wines than a shelf holds, and every wine is met on several shelves.
+    wines = {wine: ("large", wine, {"a": 60.0, "b": 40.0}) for wine in range(12)}
+    wines |= {wine: (f"w{wine}", wine, {"a": 55.0 + wine // 2, "b": 45.0 - wine // 2}) for wine in range(12, 18)}
+    rows = [(wine, *rest, sorted(zip(blend.values(), blend), reverse=True)) for wine, (*rest, blend) in wines.items()]
+    schema = "wine_id long, winery_key string, blend_id long, blend array<struct<share: double, grape: string>>"
+    closest = closest_wines(spark.createDataFrame(rows, schema))
+    assert not re.search(r"(Sort|Window) .*(overlap|distance)", plan_of(closest))
+    found = sorted(rows_of(closest), key=lambda row: row["place"])
+    assert_close_to_the_best(found, wines, exact=True)
+    suggested = {wine: values(own, "similar_id") for wine, own in grouped(found, "wine_id").items()}
+    assert (suggested[11], suggested[12]) == ([12, 13, 14, 15, 16], [13, 0, 1, 2, 3])
