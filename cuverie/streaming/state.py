@@ -5,19 +5,22 @@ with the checkpoint after a stop. Rows are reduced within each task first, so th
 sends only a few rows to its state. Keys never expire. The results are meant for the output mode ``update``.
 """
 
+import pickle
 import sys
 from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from cuverie.functions.sql import named
-from cuverie.schemas import FLAG, record
+from cuverie.operators.groups import earliest
+from cuverie.schemas import BYTES, record
 
 # Tasks carry this module with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -29,54 +32,44 @@ Combine = Callable[[tuple, tuple], tuple]
 def first_per_key(stream: DataFrame, key: str, order: Sequence[str], seen: DataFrame | None = None) -> DataFrame:
     """Each key's first row in ``order`` within the batch that first shows it. Later batches never revise it.
 
-    Only the keys are remembered. Neither they nor the ``order`` may be null. ``seen`` is a second stream, of keys that
-    count as shown from their own batch on. They enter the state once, and null ones are ignored.
+    One row per key is remembered. Neither the keys nor the ``order`` may be null. ``seen`` is a second stream, of keys
+    that count as shown from their own batch on. They enter the state once, and null ones are ignored.
     """
     others = [name for name in stream.columns if name not in (key, *order)]
-    rows, width = stream.select(key, *named(_new="true"), *order, *others), 1 + len(order)
+    rows = stream.select(key, *named(_new="true"), *order, *others)
     if seen is not None:
         settled = seen.selectExpr(f"cast({key} AS {rows.schema[key].dataType.simpleString()})", "false AS _new")
         rows = rows.unionByName(settled.where(f"{key} IS NOT NULL"), allowMissingColumns=True)
-
-    def earlier(one: tuple, other: tuple) -> tuple:
-        return one if one[:width] <= other[:width] else other
-
-    def unless_seen(first: tuple, state: GroupState) -> tuple | None:
-        if state.exists:
-            return None
-        state.update((True,))
-        return first if first[0] else None
-
-    return _with_state(rows, earlier, unless_seen, record(seen=FLAG)).drop("_new")
+    # Dropping duplicates alone would keep any row of a batch, and the aggregate alone would repeat a key in later ones.
+    return earliest(rows, [key], ["_new", *order]).dropDuplicates([key]).where("_new").drop("_new")
 
 
 def summary_per_key(summaries: DataFrame, combine: Combine) -> DataFrame:
-    """For each key of a batch, the combination of all its rows so far. The key comes first, and nothing may be null."""
-
-    def advance(new: tuple, state: GroupState) -> tuple:
-        total = combine(state.get, new) if state.exists else new
-        state.update(total)
-        return total
-
-    return _with_state(summaries, combine, advance, summaries.schema[1:])
+    """For each key of a batch, the combination of all its rows so far. The key comes first, and nothing may be null.
 
-
-def _with_state(
-    rows: DataFrame, combine: Combine, advance: Callable[[tuple, GroupState], tuple | None], remembered: StructType
-) -> DataFrame:
-    names = rows.columns
+    Spark builds a pandas series for every column of every key, so summaries pass the state packed into one column.
+    """
+    schema, packed = summaries.schema, record(_packed=BYTES)
+    keyed = record(schema[:1], packed)
+    arrow_schema, arrow_keyed, labels = to_arrow_schema(schema), to_arrow_schema(keyed), pd.Index(packed.names)
 
     def combine_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             held = {}
             for key, *values in zip(*(column.to_pylist() for column in batch.columns)):
                 held[key] = combine(held[key], tuple(values)) if key in held else tuple(values)
-            yield pa.record_batch([list(held), *zip(*held.values())], batch.schema)
+            yield pa.record_batch([list(held), list(map(pickle.dumps, held.values()))], arrow_keyed)
+
+    def advance(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        new = reduce(combine, (pickle.loads(summary) for part in parts for _, summary in part.to_numpy(object)))
+        total = combine(state.get, new) if state.exists else new
+        state.update(total)
+        yield pd.DataFrame(np.array([[pickle.dumps(key + total)]], object), columns=labels, dtype=object)
 
-    def update(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        summaries = (tuple(row[1:]) for part in parts for row in part.to_numpy(object).tolist())
-        if result := advance(reduce(combine, summaries), state):
-            yield pd.DataFrame([key + result], columns=names, dtype=object)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            yield pa.record_batch(list(zip(*map(pickle.loads, batch[0].to_pylist()))), arrow_schema)
 
-    by_key = rows.mapInArrow(combine_in_task, rows.schema).groupBy(names[0])
-    return by_key.applyInPandasWithState(update, rows.schema, remembered, "update", GroupStateTimeout.NoTimeout)
+    by_key = summaries.mapInArrow(combine_in_task, keyed).groupBy(schema.names[0])
+    totals = by_key.applyInPandasWithState(advance, packed, schema[1:], "update", GroupStateTimeout.NoTimeout)
+    return totals.mapInArrow(unpack, schema)

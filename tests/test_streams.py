@@ -1,6 +1,9 @@
 """The streams under awkward arrival orders, stops and repeated batches."""
 
+import re
 import shutil
+from concurrent.futures import ThreadPoolExecutor
+from threading import Event
 
 import pytest
 
@@ -8,7 +11,8 @@ from cuverie.operators.matching import Matcher
 from cuverie.plans.vocabulary import candidates, grape_matcher
 from cuverie.sources.tables import load, read_stream
 from cuverie.streaming import bottles, captures, vintages
-from cuverie.streaming.state import summary_per_key
+from cuverie.streaming.runner import state_on_disk
+from cuverie.streaming.state import first_per_key, summary_per_key
 from tests.brute_force import MODELS
 from tests.brute_force.basics import only
 from tests.brute_force.catalogue import altered
@@ -153,6 +157,43 @@ def test_a_hot_key_is_combined_within_the_tasks_and_large_integers_stay_exact(sp
     assert [(row.n, row.big, row.met) for row in seen] == [(3000, 2**62 + 2999, 1000)]
 
 
+def test_first_rows_are_chosen_without_python_and_never_revised(spark, plan_of, tmp_path):
+    schema, inbox, seen = "k long, at int, label string", str(tmp_path / "in"), []
+    for rows in ([(1, 7, "late"), (1, 5, None), (2, 9, "only")], [(1, 0, "earlier"), (3, 4, "late"), (3, 2, "first")]):
+        spark.createDataFrame(rows, schema).write.parquet(inbox, mode="append")
+        firsts = first_per_key(spark.readStream.schema(schema).parquet(inbox), "k", ["at"])
+        writer = firsts.writeStream.outputMode("update").trigger(availableNow=True)
+        writer = writer.foreachBatch(lambda batch, _: seen.append(sorted(map(tuple, batch.collect()))))
+        writer.start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert seen == [[(1, 5, None), (2, 9, "only")], [(3, 2, "first")]]
+    assert not re.search("Pandas|Arrow|Python", plan_of(firsts))
+
+
+def test_summaries_of_any_width_pass_their_state_as_one_column(spark, plan_of, tmp_path):
+    stream = spark.readStream.schema("k int, a long, b long, c double").parquet(str(tmp_path))
+    (arguments,) = re.findall(r"InPandasWithState \w+\((.*?)\)", plan_of(summary_per_key(stream, max)))
+    assert len(arguments.split(", ")) == 2
+
+
+def test_streams_started_side_by_side_leave_the_session_as_it_was(spark):
+    setting, entered, left = "spark.sql.streaming.stateStore.providerClass", Event(), Event()
+    before = spark.conf.get(setting)
+
+    def start_another():
+        with state_on_disk(spark):
+            entered.set()
+            left.wait(60)
+            return spark.conf.get(setting)
+
+    with ThreadPoolExecutor(1) as pool:
+        with state_on_disk(spark):
+            other = pool.submit(start_another)
+            entered.wait(1)
+        left.set()
+    assert "RocksDB" in other.result()
+    assert spark.conf.get(setting) == before
+
+
 def test_a_stream_takes_over_known_vintages_and_reads_them_only_once(spark, inputs, tmp_path):
     rows, path, known = inputs["odd"].explore_responses, str(tmp_path / "table"), tmp_path / "known"
     everything = list(MODELS["stream_new_vintages"](inputs["odd"]))
