@@ -99,6 +99,8 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
         "spark.sql.shuffle.partitions": task_count(spark),
         "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # Otherwise every store reserves megabytes of local disk ahead, however little it holds.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     }
     with _CHANGING_SETTINGS:
         before = {name: spark.conf.get(name, None) for name in settings}

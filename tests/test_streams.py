@@ -175,6 +175,13 @@ def test_summaries_of_any_width_pass_their_state_as_one_column(spark, plan_of, t
     assert len(arguments.split(", ")) == 2
 
 
+def test_state_stores_reserve_no_disk_ahead(spark):
+    setting = "spark.sql.streaming.stateStore.rocksdb.allowFAllocate"
+    with state_on_disk(spark):
+        assert spark.conf.get(setting, None) == "false"
+    assert spark.conf.get(setting, None) is None
+
+
 def test_streams_started_side_by_side_leave_the_session_as_it_was(spark):
     setting, entered, left = "spark.sql.streaming.stateStore.providerClass", Event(), Event()
     before = spark.conf.get(setting)
