@@ -1,5 +1,9 @@
 """JSON handling that ``from_json`` alone doesn't give: completeness, tolerant lists, and numbers as written."""
 
+from collections.abc import Sequence
+
+from pyspark.sql.types import StructType
+
 from cuverie.functions import text as T
 from cuverie.functions.sql import literal
 
@@ -47,6 +51,18 @@ def parsed(document: str, fields: str) -> str:
     return f"transform(array({read(document)}), found -> if(found.misfit IS NULL, found, {read(repaired)}))[0]"
 
 
+def pruned(schema: StructType, paths: Sequence[str]) -> StructType:
+    """The schema with only the fields at the dotted paths. The parser skips the others without building them.
+
+    Spark prunes the schema of a plain ``from_json`` by itself, but not that of a ``parsed`` document.
+    """
+    kept = StructType()
+    for name in dict.fromkeys(path.partition(".")[0] for path in paths):
+        below = [path.removeprefix(f"{name}.") for path in paths if path.startswith(f"{name}.")]
+        kept.add(name, schema[name].dataType if name in paths else pruned(schema[name].dataType, below))
+    return kept
+
+
 def numbers_as_strings(document: str) -> str:
     """The document with its numeric members quoted, so that parsing keeps ``14.0`` and ``1.50`` as they are."""
     return T.rewrite(document, f"({_KEY_END})({_NUMBER})", '$1"$2"')
@@ -55,4 +71,5 @@ def numbers_as_strings(document: str) -> str:
 def zeros_as_nulls(document: str, except_key: str) -> str:
     """The document with null for each member that is the number 0. The text ``"0"`` stays."""
     zero = r"-?0(?:\.0+)?(?:[eE][+-]?[0-9]+)?(?=\s*[,}])"
-    return T.rewrite(document, f'((?<!"{except_key}){_KEY_END}){zero}', "$1null")
+    # The quote comes first, so that the costly looks behind are not tried at every character.
+    return T.rewrite(document, rf'"(?<=\w")(?<!"{except_key}")(\s*:\s*){zero}', '"$1null')

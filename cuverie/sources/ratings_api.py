@@ -4,6 +4,7 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql.types import StructType
 
 from cuverie.functions import json_text
 from cuverie.functions.sql import evaluated_once, exprs, literal, named
@@ -52,9 +53,12 @@ def _detail_in(document: str, number: str = "double", count: str = "bigint") ->
     return json_text.parsed(document, f"vintage struct<id: {count}, wine: {wine}>") + ".vintage"
 
 
+# A ``body`` with null for the zeros that mean "unknown".
+KNOWN_BODY = json_text.zeros_as_nulls("body", except_key="id")
+
 # The matches in ``body``: with typed numbers; with null for the zeros that mean "unknown"; with numbers as written.
 MATCHES = _matches_in("body")
-KNOWN_MATCHES = _matches_in(json_text.zeros_as_nulls("body", except_key="id"))
+KNOWN_MATCHES = _matches_in(KNOWN_BODY)
 WRITTEN_MATCHES = _matches_in(json_text.numbers_as_strings("body"), "string", "string")
 
 # How many matches ``body`` lists, whatever they look like; null if it has no such list.
@@ -65,6 +69,12 @@ DETAIL = _detail_in("body")
 WRITTEN_DETAIL = _detail_in(json_text.numbers_as_strings("body"), "string", "string")
 
 
+def matches_with(*paths: str, document: str = "body") -> str:
+    """The matches in the ``document``, with only ``vintage.id`` and the declared fields at the dotted paths."""
+    declared = StructType.fromDDL(_match_schema("double", "bigint"))
+    return _listed(document, json_text.pruned(declared, ["vintage.id", *paths]).simpleString())
+
+
 def matches(responses: DataFrame, parsed: str = MATCHES) -> DataFrame:
     """One row per match of the well-formed search responses, with ``vintage_id``, ``vintage`` and ``price``."""
     kept = ("response_id", "page_no", "url", "fetched_at")

@@ -52,7 +52,8 @@ def pass_on_new_vintages(
     table = new_vintages_table(responses.sparkSession, path)
     seen = taken_over(table, known, ["vintage_id"]) if known else None
     described = named(**{name: EXPORTED[name] for name in ("name", "winery", "rating", "price")})
-    shown = api.matches(responses, api.KNOWN_MATCHES).where("vintage_id IS NOT NULL")
+    paths = "vintage.wine.name", "vintage.wine.winery.name", "vintage.statistics.ratings_average", "price.amount"
+    shown = api.matches(responses, api.matches_with(*paths, document=api.KNOWN_BODY)).where("vintage_id IS NOT NULL")
     firsts = first_per_key(shown.select("vintage_id", *_MATCH.names, *described), "vintage_id", _MATCH.names, seen)
     malformed = api.malformed_responses(responses).selectExpr("struct(response_id, * EXCEPT (response_id)) AS refused")
     changes = firsts.unionByName(malformed, allowMissingColumns=True)

@@ -1,5 +1,6 @@
 """The streams under awkward arrival orders, stops and repeated batches."""
 
+import json
 import re
 import shutil
 from concurrent.futures import ThreadPoolExecutor
@@ -182,6 +183,34 @@ def test_state_stores_reserve_no_disk_ahead(spark):
     assert spark.conf.get(setting, None) is None
 
 
+def response(number, *matches):
+    """A search response that is made up for the test."""
+    body = json.dumps({"explore_vintage": {"matches": matches}}, indent=number % 2 or None)
+    return {"response_id": number, "fetched_at": instant(minutes=number), "http_status": 200, "body": body}
+
+
+def test_new_vintages_parse_only_their_fields_and_keep_odd_matches(spark, capsys, tmp_path):
+    def match(key, name, amount, **wine):
+        return {"vintage": {"id": key, "wine": {**wine, "name": name}}, "price": {"amount": amount}}
+
+    first = response(1, match(0, 0, 0.0), 7, None, match(None, "no id", 1), match(5, "0", 2, style={"food": [1]}))
+    second = response(2, match(5, "again", 3), match(6, "", "free", winery={"name": "Cave"}, region=4))
+    rows = [first, first, second, response(3), response(4) | {"body": None}]
+    write_table(tmp_path / "inbox" / "0.parquet", "explore_responses", rows)
+    responses = read_stream(spark, str(tmp_path / "inbox"), "explore_responses")
+    query = vintages.pass_on_new_vintages(responses, str(tmp_path / "table"))
+    query.awaitTermination()
+    assert sorted(map(tuple, vintages.new_vintages_table(spark, str(tmp_path / "table")).read().collect())) == [
+        (0, 1, 1, None, None, None, None),
+        (5, 1, 5, "0", None, None, 2.0),
+        (6, 2, 2, None, "Cave", None, None),
+    ]
+    assert [row["response_id"] for row in stored_rows(tmp_path / "table_malformed")] == [4]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "ratings_average" in plan and "top_list_rankings" not in plan
+
+
 def test_streams_started_side_by_side_leave_the_session_as_it_was(spark):
     setting, entered, left = "spark.sql.streaming.stateStore.providerClass", Event(), Event()
     before = spark.conf.get(setting)
