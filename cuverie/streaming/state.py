@@ -14,7 +14,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.internal import InternalFunction
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -44,11 +46,23 @@ def first_per_key(stream: DataFrame, key: str, order: Sequence[str], seen: DataF
     return earliest(rows, [key], ["_new", *order]).dropDuplicates([key]).where("_new").drop("_new")
 
 
-def summary_per_key(summaries: DataFrame, combine: Combine) -> DataFrame:
-    """For each key of a batch, the combination of all its rows so far. The key comes first, and nothing may be null.
+def greatest_values(column: str, count: int) -> Column:
+    """The aggregate of a column's ``count`` greatest values, greatest first, with repeats and without nulls.
 
-    Spark builds a pandas series for every column of every key, so summaries pass the state packed into one column.
+    It never holds more than those. Spark 4.1 has it for its pandas API, but under no name in SQL.
     """
+    return InternalFunction.collect_top_k(F.col(column), count, False)
+
+
+def summary_per_key(summaries: DataFrame, combine: Combine | Sequence[Column]) -> DataFrame:
+    """For each key of a batch, the combination of all its rows so far. The key comes first.
+
+    ``combine`` is best a list of aggregates, which stay in the JVM. A function is called in Python for every key, and
+    then nothing may be null. Spark builds a pandas series for every column of every key, so such summaries pass the
+    state packed into one column.
+    """
+    if not callable(combine):
+        return summaries.groupBy(summaries.columns[0]).agg(*combine)
     schema, packed = summaries.schema, record(_packed=BYTES)
     keyed = record(schema[:1], packed)
     arrow_schema, arrow_keyed, labels = to_arrow_schema(schema), to_arrow_schema(keyed), pd.Index(packed.names)

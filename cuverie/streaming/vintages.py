@@ -15,7 +15,7 @@ from cuverie.schemas import DOUBLE, INSTANT, INT, LONG, TEXT, record
 from cuverie.sinks.tables import KeyedTable, Table, conform
 from cuverie.sources import ratings_api as api
 from cuverie.streaming.runner import once_per_batch, replay, start, start_with_state, taken_over
-from cuverie.streaming.state import first_per_key, summary_per_key
+from cuverie.streaming.state import first_per_key, greatest_values, summary_per_key
 from cuverie.workspace import measured, output_folder
 
 # A detail document answers a match if it is fetched at most this many microseconds later.
@@ -29,9 +29,7 @@ _PRICES = record(
 _SIGHTING = record(record(moment=LONG), _MATCH)
 _LAST_SIGHTINGS = record(last_sighting=_SIGHTING, previous_sighting=_SIGHTING)
 _SUMMARY = record(
-    record(vintage_id=LONG, sightings=LONG, inherited=LONG, lowest_price=DOUBLE),
-    record(_SIGHTING, price=DOUBLE),
-    record(previous_moment=LONG, previous_response_id=LONG, previous_position=INT, previous_price=DOUBLE),
+    vintage_id=LONG, sightings=LONG, inherited=LONG, lowest_price=DOUBLE, seen=record(_SIGHTING, price=DOUBLE)
 )
 
 
@@ -68,52 +66,54 @@ def track_prices(responses: DataFrame, path: str, every: str | None = None, know
     """Keep each vintage's current, previous and lowest price, ordered by the time of fetching and not of arrival.
 
     The stream's state holds each vintage's tallies and its last two sightings, which is all that a late one must be
-    compared with. A batch upserts the vintages that it shows, without looking at the table.
+    compared with. It also holds a short key for every sighting, to recognise those that are delivered again. A batch
+    upserts the vintages that it shows, without looking at the table.
 
     ``known`` is another table of prices to be ``taken_over``. This stream's files say when the last two sightings
     were, so a successor places late ones exactly; in other tables, the previous price counts as seen just before the
     current one. A response that ``known`` has already counted changes no price, but adds to ``sightings`` again.
     """
 
-    def combine(*summaries: tuple) -> tuple:
-        # A summary is (sightings, inherited, lowest_price, *last, *previous); a single sighting is both of the two.
-        last, previous, *_ = sorted({seen for one in summaries for seen in (one[3:7], one[7:])}, reverse=True) * 2
-        counts, inherited, lowest, *_ = zip(*summaries)
-        # Each version of a known row counts what the earlier ones did, so the greatest count stands for all.
-        return sum(counts), max(inherited), min(lowest), *last, *previous
-
     table = KeyedTable(responses.sparkSession, path, record(_PRICES, _LAST_SIGHTINGS), ["vintage_id"])
-    priced = api.matches(responses).selectExpr("vintage_id", *api.MATCH_ORDER, "price.amount")
-    seen = ["unix_micros(fetched_at)", *_MATCH.names, "amount"]
-    summaries = _summaries(priced.where("amount > 0"), "1", "0", "amount", *seen, *seen)
+    priced = api.matches(responses, api.matches_with("price.amount")).where("price.amount > 0")
+    tallies = _summaries(priced, sightings="1", lowest_price="price.amount")
+    sightings = _summaries(priced, seen="struct(unix_micros(fetched_at), response_id, position, price.amount)")
     if known:
-        summaries = summaries.union(_inherited(taken_over(table, known, _PRICES.names, *_LAST_SIGHTINGS)))
+        old_tallies, old_sightings = _inherited(taken_over(table, known, _PRICES.names, *_LAST_SIGHTINGS))
+        tallies, sightings = tallies.union(old_tallies), sightings.union(old_sightings)
+    # Each version of a known row counts what the earlier ones did, so the greatest count stands for all.
+    counts = named(sightings="coalesce(sum(sightings), 0) + coalesce(max(inherited), 0)")
+    figures = [*counts, *named(lowest_price="min(lowest_price)"), greatest_values("seen", 2).alias("newest")]
+    # A sighting that is delivered again counts, but must not become its own predecessor.
+    totals = summary_per_key(tallies.union(sightings.dropDuplicates(["vintage_id", "seen"])), figures)
+    ranked = totals.withColumns(exprs(last="get(newest, 0)", previous="coalesce(get(newest, 1), get(newest, 0))"))
     shown = exprs(
-        seen_at="timestamp_micros(moment)",
-        previous_price="if(sightings + inherited > 1, previous_price, NULL)",
-        sightings="sightings + inherited",
-        last_sighting="struct(moment, response_id, position)",
-        previous_sighting="struct(previous_moment, previous_response_id, previous_position)",
+        price="last.price",
+        seen_at="timestamp_micros(last.moment)",
+        previous_price="if(sightings > 1, previous.price, NULL)",
+        last_sighting="struct(last.moment, last.response_id, last.position)",
+        previous_sighting="struct(previous.moment, previous.response_id, previous.position)",
     )
-    return start_with_state(summary_per_key(summaries, combine).withColumns(shown), table, table.upsert, every)
+    return start_with_state(ranked.withColumns(shown), table, table.upsert, every)
 
 
-def _summaries(rows: DataFrame, *values: str) -> DataFrame:
-    fields = dict(zip(_SUMMARY.names, ["vintage_id", *values], strict=True))
-    return conform(rows.where("vintage_id IS NOT NULL").select(*named(**fields)), _SUMMARY)
+def _summaries(rows: DataFrame, **values: str) -> DataFrame:
+    return conform(rows.where("vintage_id IS NOT NULL").select("vintage_id", *named(**values)), _SUMMARY)
 
 
-def _inherited(prices: DataFrame) -> DataFrame:
-    """Stored prices as summaries. An unrecorded sighting comes before any real one of its moment."""
+def _inherited(prices: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored prices as tallies and as sightings. An unrecorded sighting comes before any real one of its moment."""
 
-    def sighting(name: str, position: str) -> list[str]:
+    def sighting(name: str, position: str, price: str) -> str:
         assumed = "unix_micros(seen_at)", f"sightings - {2**62}", position
-        return [f"coalesce({name}.{field}, {value})" for field, value in zip(_SIGHTING.names, assumed)]
+        place = ", ".join(f"coalesce({name}.{field}, {value})" for field, value in zip(_SIGHTING.names, assumed))
+        return f"cast(struct({place}, {price}) AS {_SUMMARY['seen'].dataType.simpleString()})"
 
-    last = *sighting("last_sighting", "1"), "price"
-    previous = *sighting("previous_sighting", "nvl2(previous_price, 0, 1)"), "coalesce(previous_price, price)"
+    last = sighting("last_sighting", "1", "price")
+    previous = sighting("previous_sighting", "nvl2(previous_price, 0, 1)", "coalesce(previous_price, price)")
     usable = prices.where("price > 0 AND sightings > 0 AND seen_at IS NOT NULL")
-    return _summaries(usable, "0", "sightings", "least(lowest_price, previous_price, price)", *last, *previous)
+    tallies = _summaries(usable, inherited="sightings", lowest_price="least(lowest_price, previous_price, price)")
+    return tallies, _summaries(usable, seen=f"explode(array({last}, {previous}))")
 
 
 def pairs_table(spark: SparkSession, path: str) -> KeyedTable:

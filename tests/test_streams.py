@@ -211,6 +211,28 @@ def test_new_vintages_parse_only_their_fields_and_keep_odd_matches(spark, capsys
     assert "ratings_average" in plan and "top_list_rankings" not in plan
 
 
+def test_prices_need_no_python_and_a_repeated_response_only_counts_again(spark, capsys, tmp_path):
+    def priced(number, *pairs):
+        return response(number, *({"vintage": {"id": key}, "price": {"amount": amount}} for key, amount in pairs))
+
+    newest, path = priced(9, (1, 30), (2, 8), (None, 5), (3, 0), (3, None), (4, 7)), str(tmp_path / "table")
+    deliveries = [[newest, newest, priced(1, (1, 10))], [newest, priced(5, (1, 20), (5, 2)), priced(6)], [newest]]
+    deliveries[2] += [priced(2, (4, 6), (4, 9)), priced(7) | {"body": None}]
+    for number, rows in enumerate(deliveries):
+        write_table(tmp_path / "inbox" / f"{number}.parquet", "explore_responses", rows)
+        query = vintages.track_prices(read_stream(spark, str(tmp_path / "inbox"), "explore_responses"), path)
+        query.awaitTermination()
+    assert sorted(map(tuple, vintages.prices_table(spark, path).read().drop("seen_at").collect())) == [
+        (1, 30.0, 20.0, 10.0, 6),
+        (2, 8.0, 8.0, 8.0, 4),
+        (4, 7.0, 9.0, 6.0, 6),
+        (5, 2.0, None, 2.0, 1),
+    ]
+    query.explain()
+    plan = capsys.readouterr().out
+    assert "StateStoreSave" in plan and not re.search("Pandas|Arrow|Python", plan)
+
+
 def test_streams_started_side_by_side_leave_the_session_as_it_was(spark):
     setting, entered, left = "spark.sql.streaming.stateStore.providerClass", Event(), Event()
     before = spark.conf.get(setting)
