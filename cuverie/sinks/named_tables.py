@@ -64,9 +64,12 @@ class NamedTable:
     def append_new(self, rows: DataFrame) -> None:
         """Insert the rows that the table is ``lacking``, so a replayed load adds nothing and a stopped one the rest.
 
-        Columns are matched by name as in ``conform``. The one shuffle serves both the comparison and the buckets.
+        Columns are matched by name as in ``conform``. The keys are compared alone first, so a replayed load reads and
+        shuffles no other column. Otherwise one shuffle of the rows serves both the comparison and the buckets.
         """
-        self.lacking(conform(rows, self.schema)).select(self.schema.names).write.insertInto(self.name)
+        rows = conform(rows, self.schema)
+        if not self.lacking(rows.select(self.key)).isEmpty():
+            self.lacking(rows).select(self.schema.names).write.insertInto(self.name)
 
     def replace(self, rows: DataFrame) -> None:
         """Write a new version and then point the table to it. Readers see the old rows or the new, never a mixture.

@@ -40,6 +40,21 @@ def test_loads_go_in_by_name_and_replays_add_nothing(spark, database):
         table.append_new(pairs(spark, 9, 10).withColumnRenamed("v", "w"))
 
 
+def test_a_replayed_load_reads_only_its_keys(spark, database):
+    table = NamedTable(spark, database, "pairs", PAIRS, "k", buckets=3)
+    table.append_new(pairs(spark, 0, 9))
+    table.append_new(pairs(spark, 2, 9).selectExpr("k", "if(k < 0, v, raise_error('v was read')) AS v"))
+    assert keys(table) == list(range(9))
+
+
+def test_null_keys_always_go_in_and_repeated_keys_only_with_their_first_load(spark, database):
+    table = NamedTable(spark, database, "pairs", PAIRS, "k", buckets=3)
+    repeated, unkeyed = [(1, "a"), (1, "a"), (1, "b"), (2, None)], [(None, "c")]
+    for rows in (repeated, repeated, repeated + unkeyed, unkeyed, []):
+        table.append_new(spark.createDataFrame(rows, PAIRS))
+    assert_same_rows(rows_of(table.read()), [dict(zip(PAIRS.names, row)) for row in repeated + unkeyed * 2])
+
+
 def test_a_key_join_shuffles_only_the_new_side(spark, database, plan_of):
     table = NamedTable(spark, database, "pairs", PAIRS, "k", buckets=3)
     table.append_new(pairs(spark, 0, 50))
